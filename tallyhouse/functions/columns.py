@@ -1,8 +1,7 @@
-"""Small helpers for passing columns around."""
+"""Small helpers for building expressions."""
 
+import re
 from collections.abc import Iterable
-from functools import reduce
-from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,29 +10,18 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+    return F.expr(value) if isinstance(value, str) else value
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(and_, conditions)
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions)
-
-
-def holds(condition: Column) -> Column:
-    """The condition with null read as false, so that it can be negated safely."""
-    return condition.eqNullSafe(True)
-
-
-def flag(condition: Column) -> Column:
-    """1 where the condition holds and 0 elsewhere, null included."""
-    return holds(condition).cast("int")
+def flag(condition: str) -> Column:
+    """1 where the SQL condition holds and 0 elsewhere, null included."""
+    return F.expr(f"if({condition}, 1, 0)")
 
 
 def sql_text(text: str) -> str:
-    """The text as a SQL constant. Hexadecimal needs no escaping, whatever the parser settings."""
+    """The text as a SQL constant. Anything that could need escaping is written in hexadecimal."""
+    if re.fullmatch(r"[\w .,:()/%-]*", text):
+        return f"'{text}'"
     return f"cast(X'{text.encode().hex()}' AS string)"
 
 

@@ -20,6 +20,11 @@ def epoch_seconds(time: ColumnOrName) -> Column:
     return seconds_between(F.expr(_ORIGIN), time)
 
 
+def utc_wall_clock(instant: ColumnOrName) -> Column:
+    """A timestamp with a zone as the time that a clock in UTC showed at that instant."""
+    return F.expr(_ORIGIN) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def epoch_unit(epoch: ColumnOrName) -> Column:
     """'seconds' for a number of 10 characters, 'milliseconds' for 13, otherwise null."""
     width = F.length(as_column(epoch).cast("string"))

@@ -1,49 +1,49 @@
-"""Money is decimal throughout, so totals do not depend on the order of the rows."""
+"""Money is decimal throughout, so totals do not depend on the order of the rows.
+
+Arguments are column names or SQL expressions. Journals have dozens of amounts, and handing Spark
+each expression in one piece makes their plans several times quicker to build.
+"""
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, as_column
-
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(38,2)"
 
 
-def or_zero(value: ColumnOrName) -> Column:
-    return F.coalesce(value, F.lit(0))
+def or_zero(value: str) -> Column:
+    return F.expr(f"coalesce({value}, 0)")
 
 
-def total(amount: ColumnOrName, where: Column | None = None) -> Column:
+def total(amount: str, where: str | None = None) -> Column:
     """Aggregate: the sum of the amounts that meet `where`; 0 if there are none."""
-    if where is not None:
-        amount = F.when(where, as_column(amount))
-    return or_zero(F.sum(amount)).cast(TOTAL)
+    summed = f"sum({amount})" if where is None else f"sum({amount}) FILTER (WHERE {where})"
+    return F.expr(f"cast(coalesce({summed}, 0) AS {TOTAL})")
 
 
-def total_or_null(amount: ColumnOrName) -> Column:
+def total_or_null(amount: str) -> Column:
     """Aggregate: the sum of the amounts; null if none is known."""
-    return F.sum(amount).cast(TOTAL)
+    return F.expr(f"cast(sum({amount}) AS {TOTAL})")
 
 
 def totals(names: Iterable[str]) -> list[Column]:
     """Aggregates: the `total` of each named column, under its own name."""
-    return [F.expr(f"cast(coalesce(sum(`{name}`), 0) AS {TOTAL}) AS `{name}`") for name in names]
+    return [total(name).alias(name) for name in names]
 
 
-def row_sum(names: Iterable[str]) -> Column:
-    """The sum across the named columns of one row, nulls counting as 0."""
-    return F.expr(" + ".join(f"coalesce(`{name}`, 0)" for name in names))
+def row_sum(names: Iterable[str]) -> str:
+    """SQL: the sum across the named columns of one row, nulls counting as 0."""
+    return f"({' + '.join(f'coalesce(`{name}`, 0)' for name in names)})"
 
 
-def safe_divide(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
+def safe_divide(numerator: str, denominator: str) -> Column:
     """A ratio that is never infinite or NaN.
 
     0/0 is 0. Any other division by 0 is null, as is input that is not a finite number.
     """
-    top = _finite(as_column(numerator).try_cast("double"))
-    bottom = _finite(as_column(denominator).try_cast("double"))
+    top, bottom = (_finite(F.expr(value).try_cast("double")) for value in (numerator, denominator))
     return F.when((top == 0) & (bottom == 0), 0.0).otherwise(_finite(F.try_divide(top, bottom)))
 
 

@@ -1,4 +1,7 @@
-"""Accounting months, written as yyyyMM text. Nothing here depends on the session's time zone."""
+"""Accounting months, written as yyyyMM text. Nothing here depends on the session's time zone.
+
+Arguments are column names or SQL expressions.
+"""
 
 from calendar import monthrange
 from collections.abc import Sequence
@@ -8,27 +11,23 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, as_column
-
 
-def month_of(time: ColumnOrName) -> Column:
+def month_of(time: str) -> Column:
     """The month of a date or wall-clock time; null for null."""
-    return F.lpad((F.year(time) * 100 + F.month(time)).cast("string"), 6, "0")
+    return F.expr(month_sql(time))
 
 
-def month_start(month: ColumnOrName) -> Column:
-    year, number = _year_and_number(month)
-    return F.make_date(year, number, F.lit(1))
+def month_sql(time: str) -> str:
+    return f"lpad(cast(year({time}) * 100 + month({time}) AS string), 6, '0')"
 
 
-def shift_month(month: ColumnOrName, months: Column | int) -> Column:
-    return month_of(F.add_months(month_start(month), months))
+def shift_month(month: str, months: int) -> Column:
+    return month_of(f"add_months({_first_day(month)}, {months:d})")
 
 
-def month_index(month: ColumnOrName) -> Column:
-    """A number that grows by one from each month to the next."""
-    year, number = _year_and_number(month)
-    return year * 12 + number
+def months_from(earlier: str, later: str) -> Column:
+    """The number of calendar months from one month to another; negative if they are reversed."""
+    return F.expr(_distance(earlier, later))
 
 
 def month_range(first: str, last: str, pattern: str = "%Y%m") -> tuple[str, ...]:
@@ -68,19 +67,24 @@ class Lookback:
         if self.steps < 1 or (self.step_days is not None and not 1 <= self.step_days <= 31):
             raise ValueError("a lookback takes at least one step, of 1 to 31 days or a month")
 
-    def covers(self, month: ColumnOrName, report_month: ColumnOrName) -> Column:
-        """Whether `month` is one of the earlier months that `report_month` looks back to."""
+    def covers(self, month: str) -> str:
+        """SQL: whether a row's report_month looks back to this earlier month."""
         if self.step_days is None:
-            return (month_index(report_month) - month_index(month)).between(1, self.steps)
-        origin, start = month_start(report_month), month_start(month)
-        first_hit = F.ceil(F.datediff(origin, F.last_day(start)) / self.step_days)
-        lands_inside = first_hit * self.step_days <= F.datediff(origin, start)
-        return first_hit.between(1, self.steps) & lands_inside
+            return f"({_distance(month, 'report_month')} BETWEEN 1 AND {self.steps:d})"
+        origin, start = _first_day("report_month"), _first_day(month)
+        first_hit = f"ceil(datediff({origin}, last_day({start})) / {self.step_days:d})"
+        lands_inside = f"{first_hit} * {self.step_days:d} <= datediff({origin}, {start})"
+        return f"({first_hit} BETWEEN 1 AND {self.steps:d} AND {lands_inside})"
+
+    def covers_or_is(self, month: str) -> str:
+        """SQL: as `covers`, and also true for the report month itself."""
+        return f"({month} = report_month OR {self.covers(month)})"
+
 
-    def covers_or_is(self, month: ColumnOrName, report_month: ColumnOrName) -> Column:
-        """As `covers`, and also true for the report month itself."""
-        return (as_column(month) == as_column(report_month)) | self.covers(month, report_month)
+def _first_day(month: str) -> str:
+    return f"make_date(int(left({month}, 4)), int(right({month}, 2)), 1)"
 
 
-def _year_and_number(month: ColumnOrName) -> tuple[Column, Column]:
-    return F.substring(month, 1, 4).cast("int"), F.substring(month, 5, 2).cast("int")
+def _distance(earlier: str, later: str) -> str:
+    years = f"int(left({later}, 4)) - int(left({earlier}, 4))"
+    return f"({years}) * 12 + int(substr({later}, 5)) - int(substr({earlier}, 5))"

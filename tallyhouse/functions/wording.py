@@ -1,9 +1,9 @@
-"""What the marketplace's own words mean for the books."""
+"""What the marketplace's own words mean for the books. No condition here is ever null."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, any_of, holds
+from tallyhouse.functions.columns import sql_text
 
 # Indonesian terms as the exports write them: cancelled, withdrawal, and the two descriptions
 # under which an order's money reaches the wallet (order income, compensation for a lost parcel).
@@ -13,26 +13,26 @@ WITHDRAWAL_PHRASE = "penarikan dana"
 ORDER_CREDIT_PHRASES = ("penghasilan dari pesanan", "kompensasi kehilangan")
 
 
-def mentions(text: ColumnOrName, *phrases: str) -> Column:
-    """Whether the lower-cased text contains one of the phrases; false for null."""
-    lowered = F.lower(text)
-    return holds(any_of(lowered.contains(phrase) for phrase in phrases))
+def mentions(text: str, *phrases: str) -> Column:
+    """Whether the named column, lower-cased, contains one of the phrases."""
+    found = " OR ".join(f"contains(lower({text}), {sql_text(phrase)})" for phrase in phrases)
+    return F.expr(f"{text} IS NOT NULL AND ({found})")
 
 
-def is_withdrawal(description: ColumnOrName = "description") -> Column:
+def is_withdrawal(description: str = "description") -> Column:
     return mentions(description, WITHDRAWAL_PHRASE)
 
 
-def is_order_credit(description: ColumnOrName = "description") -> Column:
+def is_order_credit(description: str = "description") -> Column:
     return mentions(description, *ORDER_CREDIT_PHRASES)
 
 
-def names_an_order(order_number: ColumnOrName = "order_number") -> Column:
-    """False for null and for one-character placeholders such as '-' and '0'."""
-    return holds(F.length(order_number) > 1)
+def names_an_order() -> Column:
+    """False where order_number is null or a one-character placeholder such as '-' or '0'."""
+    return F.expr("order_number IS NOT NULL AND length(order_number) > 1")
 
 
-def wording_of(description: ColumnOrName) -> Column:
+def wording_of(description: str) -> Column:
     """The description in lower case without the words that hold digits, such as order numbers."""
     words = F.regexp_extract_all(F.lower(description), F.lit("(?<![^ ])[^ 0-9]++(?![^ ])"), 0)
     return F.array_join(words, " ")

@@ -2,18 +2,19 @@
 
 import logging
 from dataclasses import dataclass, field
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import once
 from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.jobs.merge import replace_periods
 from tallyhouse.jobs.runs import Run, warn_about
 from tallyhouse.operators.bookkeeping import Bookkeeping
 from tallyhouse.operators.categories import RuleBook
 from tallyhouse.operators.reconcile import wide_order_journal
-from tallyhouse.operators.report import dashboard
+from tallyhouse.operators.report import dashboard, journal_report
 from tallyhouse.operators.skew import stack
 from tallyhouse.settings import Calendar
 from tallyhouse.sources.books import PERIOD_KEY, Books
@@ -38,20 +39,28 @@ class StoredBookkeeping(Bookkeeping):
 
     warehouse: Warehouse = field(kw_only=True)
 
-    @cached_property
+    @once
     def order_journal(self) -> DataFrame:
         table = self.warehouse.table("order_journal")
         return table.read() if table.exists() else super().order_journal
 
-    @cached_property
+    @once
     def order_dates(self) -> DataFrame:
         return self.order_journal
 
-    @cached_property
+    @once
     def history(self) -> DataFrame:
         in_reach = F.col("report_month").between(*self.calendar.months_in_reach)
         return self.warehouse.table("monthly_journal").read().filter(in_reach)
 
+    @once
+    def reported(self) -> DataFrame:
+        return self.history.filter(F.col("report_month").isin(*self.calendar.report_months))
+
+    @once
+    def reported_periods(self) -> DataFrame:
+        return self.reported.select(PERIOD_KEY).distinct()
+
 
 def close_months(
     warehouse: Warehouse, books: Books, stores: DataFrame, labels: RuleBook, calendar: Calendar
@@ -95,7 +104,9 @@ def write_order_journal(warehouse: Warehouse, work: Bookkeeping) -> DataFrame:
     return _replace_order_journal(warehouse.table("order_journal"), work.order_journal, work)
 
 
-def write_wide_order_journal(warehouse: Warehouse, work: Bookkeeping, labels: RuleBook) -> DataFrame:
+def write_wide_order_journal(
+    warehouse: Warehouse, work: Bookkeeping, labels: RuleBook
+) -> DataFrame:
     rows = wide_order_journal(work.order_scope, work.stores, labels)
     return _replace_order_journal(warehouse.table("order_journal_wide"), rows, work)
 
@@ -108,20 +119,21 @@ def write_monthly_journal(
     replace_periods(table, journal, periods.filter("complete"), batch)
     skipped = periods.filter("NOT complete").select(*PERIOD_KEY, "missing_sources")
     replace_periods(skipped_table, skipped, periods, batch)
-    warn_about(skipped, "store-months were skipped for an empty source")
+    warn_about(skipped, "store-months skipped for an empty source")
     return table.read()
 
 
 def write_report(warehouse: Warehouse, work: Bookkeeping, labels: RuleBook) -> DataFrame:
     """Replace the posted lines of the report months that have a monthly journal."""
     table = warehouse.table("journal_report")
-    replace_periods(table, work.report(labels), work.carry_months)
+    replace_periods(table, journal_report(work.lines(labels)), work.carry_months)
     return table.read(work.calendar.report_months)
 
 
-def write_dashboard(warehouse: Warehouse, work: Bookkeeping, report: DataFrame) -> DataFrame:
+def write_dashboard(warehouse: Warehouse, work: Bookkeeping, lines: DataFrame) -> DataFrame:
+    """Replace the dashboard rows of the same store-months by the sums of their lines."""
     table = warehouse.table("journal_dashboard")
-    replace_periods(table, dashboard(report), work.carry_months)
+    replace_periods(table, dashboard(lines), work.carry_months)
     return table.read(work.calendar.report_months)
 
 
@@ -141,7 +153,7 @@ def close_summary(warehouse: Warehouse, stores: DataFrame, calendar: Calendar) -
         .groupBy("folder_id")
         .agg(
             *(F.count_if(origin == name).alias(count) for name, count in _ROW_COUNTS.items()),
-            *(total("value_total", origin == name).alias(as_) for name, as_ in _VALUE_TOTALS.items()),
+            *(total("value_total", f"origin = '{t}'").alias(a) for t, a in _VALUE_TOTALS.items()),
             F.bool_or(origin == "stores").alias("configured"),
         )
         .filter("configured")

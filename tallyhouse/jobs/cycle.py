@@ -1,30 +1,22 @@
 """The whole scheduled cycle, from new export files to the dashboard."""
 
-from pyspark.sql import DataFrame
-
 from tallyhouse.jobs.close import perform_close
 from tallyhouse.jobs.ingest import WriteMode, load_tasks
 from tallyhouse.jobs.runs import Run
 from tallyhouse.operators.categories import RuleBook
-from tallyhouse.settings import FILES_PER_FOLDER, Calendar
+from tallyhouse.operators.validation import ExportTree
+from tallyhouse.settings import Calendar
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def run_cycle(
-    warehouse: Warehouse,
-    files: DataFrame,
-    stores: DataFrame,
-    labels: RuleBook,
-    calendar: Calendar,
-    files_per_folder: int = FILES_PER_FOLDER,
-) -> Run:
+def run_cycle(warehouse: Warehouse, tree: ExportTree, labels: RuleBook, calendar: Calendar) -> Run:
     """Merge the exports into the source tables, then close the calendar's months from them.
 
     Each table remembers the files that it merged last, so a restart merges nothing twice. The
     months are not closed unless all three merges succeeded.
     """
     run = Run(warehouse, "cycle")
-    merges = load_tasks(warehouse, files, stores, WriteMode.MERGE, files_per_folder)
+    merges = load_tasks(warehouse, tree, WriteMode.MERGE)
     run.perform(merges)
-    perform_close(run, warehouse.books(), stores, labels, calendar, needs=merges)
+    perform_close(run, warehouse.books(), tree.stores, labels, calendar, needs=merges)
     return run.finish()

@@ -1,23 +1,24 @@
 """Loads export files and pasted sheets into the warehouse's source tables."""
 
 import logging
+from collections.abc import Callable
 from enum import StrEnum
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.jobs.merge import upsert
-from tallyhouse.jobs.runs import Run, side_by_side, warn_about
+from tallyhouse.jobs.runs import Run, warn_about
 from tallyhouse.operators import mirror
 from tallyhouse.operators.manifest import EXPORT_FOLDER
 from tallyhouse.operators.sheets import check_sheets
 from tallyhouse.operators.skew import stack
-from tallyhouse.operators.stores import STORE_ATTRIBUTES, for_each_store, with_store_attributes
-from tallyhouse.operators.validation import ACCEPTED, CheckedExports, check_exports
-from tallyhouse.settings import FILES_PER_FOLDER
-from tallyhouse.sources.books import Books, with_months
+from tallyhouse.operators.stores import for_each_store, with_store_attributes
+from tallyhouse.operators.validation import ACCEPTED, CheckedExports, ExportTree
+from tallyhouse.sources.books import Books, in_layout, with_months
 from tallyhouse.sources.layouts import KINDS, LAYOUTS, Layout
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import Batch, Table
@@ -31,36 +32,25 @@ class WriteMode(StrEnum):
     MERGE = "merge"
 
 
-def loaded_columns(layout: Layout) -> list[str]:
-    """The columns of a loaded source table, apart from the wallet's txn_seq."""
-    return [*dict(layout.months), *STORE_ATTRIBUTES, "folder_id", *layout.names()]
-
-
 def ingest(
     warehouse: Warehouse,
-    files: DataFrame,
-    stores: DataFrame,
+    tree: ExportTree,
     remote_files: DataFrame | None = None,
     mode: WriteMode | str = WriteMode.REPLACE,
-    files_per_folder: int = FILES_PER_FOLDER,
 ) -> Run:
     """Plan the mirror sync and load all three kinds of export. Safe to repeat or restart."""
     run = Run(warehouse, "ingest")
-    tasks = load_tasks(warehouse, files, stores, WriteMode(mode), files_per_folder)
+    tasks = load_tasks(warehouse, tree, WriteMode(mode))
     if remote_files is not None:
-        tasks["mirror_plan"] = partial(plan_mirror_sync, warehouse, files, remote_files, stores)
+        tasks["mirror_plan"] = partial(plan_mirror_sync, warehouse, tree, remote_files)
     run.perform(tasks)
     return run.finish()
 
 
-def load_tasks(
-    warehouse: Warehouse, files: DataFrame, stores: DataFrame, mode: WriteMode, file_count: int
-) -> dict:
+def load_tasks(warehouse: Warehouse, tree: ExportTree, mode: WriteMode) -> dict[str, Callable]:
     """One `load_exports` task per kind, named after the table that it writes."""
-    return {
-        layout.table: partial(load_exports, warehouse, files, stores, layout, mode, file_count)
-        for layout in LAYOUTS
-    }
+    load = partial(load_exports, warehouse, tree, mode=mode)
+    return {layout.table: partial(load, layout) for layout in LAYOUTS}
 
 
 def ingest_summary(run: Run, stores: DataFrame) -> DataFrame:
@@ -90,50 +80,39 @@ def ingest_summary(run: Run, stores: DataFrame) -> DataFrame:
     )
 
 
-def plan_mirror_sync(
-    warehouse: Warehouse, files: DataFrame, remote_files: DataFrame, stores: DataFrame
-) -> None:
+def plan_mirror_sync(warehouse: Warehouse, tree: ExportTree, remote_files: DataFrame) -> None:
     """Write the uploads and downloads that would make the export tree and its mirror agree."""
-    comparison = stage(mirror.compare_with_mirror(files, remote_files, stores), "mirror")
+    comparison = stage(mirror.compare_with_mirror(tree.files, remote_files, tree.stores), "mirror")
     warehouse.table("mirror_plan").overwrite(mirror.sync_plan(comparison))
     log.info("mirror: %s", mirror.sync_counts(comparison).first().asDict())
 
 
-def validate_exports(
-    warehouse: Warehouse,
-    files: DataFrame,
-    stores: DataFrame,
-    layout: Layout,
-    files_per_folder: int = FILES_PER_FOLDER,
-) -> CheckedExports:
+def validate_exports(warehouse: Warehouse, tree: ExportTree, layout: Layout) -> CheckedExports:
     """Validate one kind of export; its rejected files replace that kind's quarantine."""
-    exports = check_exports(files, stores, layout, files_per_folder)
+    exports = tree.check(layout)
     warehouse.table("rejected_files").overwrite_partitions(exports.rejected, [layout.kind])
     return exports
 
 
 def load_exports(
     warehouse: Warehouse,
-    files: DataFrame,
-    stores: DataFrame,
+    tree: ExportTree,
     layout: Layout,
     mode: WriteMode | str = WriteMode.REPLACE,
-    files_per_folder: int = FILES_PER_FOLDER,
 ) -> CheckedExports:
     """Validate one kind of export, then replace its table with the accepted rows or merge them in.
 
     The table stays as it is when no file is accepted, or when it has just merged these very files.
     """
     mode, table = WriteMode(mode), warehouse.table(layout.table)
-    exports = validate_exports(warehouse, files, stores, layout, files_per_folder)
+    exports = validate_exports(warehouse, tree, layout)
     batch = Batch("exports", exports.fingerprint)
-    columns = loaded_columns(layout) + ["txn_seq"] * layout.sequenced
     if exports.accepted.isEmpty():
         log.warning("no %s export was accepted; %s is unchanged", layout.kind, layout.table)
     elif mode is WriteMode.REPLACE:
-        table.overwrite(exports.records().selectExpr(columns), batch)
+        table.overwrite(exports.records().selectExpr(layout.stored_columns), batch)
     else:
-        rows = exports.records(_last_seq(table, layout)).selectExpr(columns)
+        rows = exports.records(_last_seq(table, layout)).selectExpr(layout.stored_columns)
         counts = upsert(table, rows, layout.merge_key, layout.dated_by, batch=batch)
         log.info("%s: %d rows deleted, %d added", layout.table, *counts)
     return exports
@@ -149,14 +128,14 @@ def append_sheets(
     table = warehouse.table(layout.table)
     sheets = check_sheets(sheet_rows, layout)
     warehouse.table("rejected_sheets").overwrite_partitions(sheets.rejected, [layout.kind])
-    warn_about(sheets.rejected, "sheets were rejected")
+    warn_about(sheets.rejected, "rejected sheets")
     rows = sheets.records(_last_seq(table, layout))
     table.append(rows if stores is None else with_store_attributes(rows, stores))
 
 
 def adopt_table(warehouse: Warehouse, rows: DataFrame, layout: Layout) -> None:
     """Start a source table from rows that are already typed, such as those of an older system."""
-    warehouse.table(layout.table).overwrite(with_months(rows, layout))
+    warehouse.table(layout.table).overwrite(with_months(in_layout(rows, layout), layout))
 
 
 def adopt_books(warehouse: Warehouse, books: Books) -> None:

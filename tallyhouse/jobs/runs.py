@@ -4,16 +4,14 @@ import logging
 import time
 import uuid
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
 from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from tallyhouse.concurrency import side_by_side
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -48,8 +46,9 @@ class Run:
 
     def finish(self) -> "Run":
         """Add the outcomes to the warehouse's run_log."""
-        rows = pa.Table.from_pylist([self._identity | o._asdict() for o in self.outcomes])
-        self.warehouse.table("run_log").append(self.warehouse.spark.createDataFrame(rows).coalesce(1))
+        entries = [self._identity | outcome._asdict() for outcome in self.outcomes]
+        rows = self.warehouse.spark.createDataFrame(pa.Table.from_pylist(entries))
+        self.warehouse.table("run_log").append(rows.hint("rebalance"))
         return self
 
     def raise_if_failed(self) -> None:
@@ -57,22 +56,13 @@ class Run:
             raise RuntimeError("; ".join(failed))
 
     def _attempt(self, name: str, task: Callable) -> Outcome:
-        started = time.monotonic()
+        started, status, detail = time.monotonic(), DONE, ""
         try:
             self.results[name] = task()
         except Exception as error:
             log.exception("task %s failed", name)
-            return Outcome(name, FAILED, time.monotonic() - started, f"{type(error).__name__}: {error}")
-        return Outcome(name, DONE, time.monotonic() - started, "")
-
-
-def side_by_side[T](spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit each task's Spark jobs from its own thread, so that they fill each other's gaps."""
-    tasks = list(tasks)
-    with ThreadPoolExecutor(len(tasks)) as pool:
-        inheriting = [inheritable_thread_target(spark)(task) for task in tasks]
-        futures = [pool.submit(copy_context().run, task) for task in inheriting]
-        return [future.result() for future in futures]
+            status, detail = FAILED, f"{type(error).__name__}: {error}"
+        return Outcome(name, status, time.monotonic() - started, detail)
 
 
 def warn_about(rows: DataFrame, what: str) -> None:
@@ -80,4 +70,4 @@ def warn_about(rows: DataFrame, what: str) -> None:
     examples = rows.take(_EXAMPLES_IN_LOG)
     if examples:
         count = len(examples) if len(examples) < _EXAMPLES_IN_LOG else rows.count()
-        log.warning("%d %s, such as %s", count, what, [tuple(row) for row in examples])
+        log.warning("%s: %d, such as %s", what, count, [tuple(row) for row in examples])

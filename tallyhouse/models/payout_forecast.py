@@ -39,8 +39,8 @@ def forecast_payouts(order_lines: DataFrame, income: DataFrame, month: str) -> D
     stores = (
         paid.groupBy("folder_id")
         .agg(
-            total("paid", F.expr(f"start = add_months({start}, -1)")).alias("previous_total"),
-            total("paid", F.expr(f"start = {start}")).alias("actual_total"),
+            total("paid", f"start = add_months({start}, -1)").alias("previous_total"),
+            total("paid", f"start = {start}").alias("actual_total"),
             F.min("start").alias("first_paid"),
         )
         .filter(f"first_paid < {start}")
@@ -57,8 +57,10 @@ def forecast_payouts(order_lines: DataFrame, income: DataFrame, month: str) -> D
         predicted = stores.withColumn("prediction", F.col("previous_total").cast("double"))
     else:
         assemble = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform
-        fit = LinearRegression(solver="normal", weightCol="weight", fitIntercept=False, regParam=1e-6)
-        predicted = fit.fit(assemble(examples)).transform(assemble(stores))
+        regression = LinearRegression(
+            solver="normal", weightCol="weight", fitIntercept=False, regParam=1e-6
+        )
+        predicted = regression.fit(assemble(examples)).transform(assemble(stores))
     return predicted.selectExpr(
         "folder_id", "previous_total", "actual_total", "greatest(prediction, 0D) AS forecast_total"
     )
@@ -86,7 +88,11 @@ def _outlooks(order_lines: DataFrame, income: DataFrame, start: str) -> DataFram
         stack([placed, released])
         .filter(names_an_order())
         .groupBy(ORDER_KEY)
-        .agg(*map(F.expr, ["min(placed) placed", "min(released) released", "sum(turnover) turnover"]))
+        .agg(
+            F.min("placed").alias("placed"),
+            F.min("released").alias("released"),
+            F.sum("turnover").alias("turnover"),
+        )
         .filter("turnover IS NOT NULL")
         .selectExpr("*", f"explode({starts}) AS start")
         .withColumn("age", F.datediff("start", "placed"))

@@ -8,7 +8,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import holds
 from tallyhouse.functions.wording import wording_of
 from tallyhouse.operators.categories import RuleBook
 from tallyhouse.sources.scratch import stage
@@ -25,9 +24,11 @@ def suggest_categories(wallet: DataFrame, labels: RuleBook, trained_before: date
     never sees the rules' phrases. Movements are reduced to their distinct wordings first, so the
     cost of learning and predicting follows the number of those and not of the movements.
     """
-    is_training = holds(F.expr(f"rule_no IS NOT NULL AND transaction_date < DATE '{trained_before}'"))
-    movements = labels.categorize(wallet.filter("description IS NOT NULL")).select(
-        "txn_seq", "rule_no", wording_of("description").alias("wording"), is_training.alias("training")
+    is_training = f"rule_no IS NOT NULL AND transaction_date < DATE '{trained_before}'"
+    movements = (
+        labels.categorize(wallet.filter("description IS NOT NULL"))
+        .withColumn("wording", wording_of("description"))
+        .selectExpr("txn_seq", "rule_no", "wording", f"({is_training}) IS TRUE AS training")
     )
     wordings = stage(movements.groupBy("wording", "rule_no", "training").count(), "wordings")
     unseen = movements.filter("NOT training")

@@ -53,13 +53,13 @@ def classify(lines: DataFrame) -> DataFrame:
 
 def spread_accounts(rows: DataFrame) -> DataFrame:
     """Add one column per account: the row's own holds its value_total, the others 0."""
-    return rows.selectExpr(
-        "*",
-        *(
-            f"if(category_3 = '{account}', value_total, 0) AS {name}"
-            for name, account in ACCOUNT_COLUMNS.items()
-        ),
+    shares = ", ".join(
+        f"if(category_3 = '{account}', value_total, 0) AS {name}"
+        for name, account in ACCOUNT_COLUMNS.items()
     )
+    # Spark starts a new method at a generator. Without one, the code that it writes for a report
+    # line is too long for the JVM to compile, and runs at less than half the speed.
+    return rows.selectExpr("*", f"inline(array(struct({shares})))")
 
 
 def _look_up(key: str, entries: dict[str, str]) -> Column:

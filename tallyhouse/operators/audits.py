@@ -46,7 +46,7 @@ def mark_repeats(rows: DataFrame, keys: list[str]) -> DataFrame:
 def payout_mismatches(income: DataFrame, wallet: DataFrame) -> DataFrame:
     """Orders whose released income differs from what their wallet credits add up to."""
     payouts = income.selectExpr(*ORDER_KEY, "total_income", "true AS is_payout")
-    credits = wallet.filter(is_order_credit()).selectExpr(*ORDER_KEY, "amount", "false AS is_payout")
+    credits = wallet.filter(is_order_credit()).selectExpr(*ORDER_KEY, "amount", "false is_payout")
     problem = (
         F.when(F.bool_and("is_payout"), "no_credit")
         .when(~F.bool_or("is_payout"), "no_payout")
@@ -64,10 +64,10 @@ def payout_mismatches(income: DataFrame, wallet: DataFrame) -> DataFrame:
 def order_price_mismatches(order_lines: DataFrame, income: DataFrame) -> DataFrame:
     """Paid orders whose turnover differs from the price in their payouts."""
     price = row_sum(["original_product_price", "total_product_discount"])
-    lines = valid_lines(order_lines).select(*ORDER_KEY, row_sum(["total_product_price"]).alias("line"))
+    lines = valid_lines(order_lines).selectExpr(*ORDER_KEY, "coalesce(total_product_price, 0) line")
     return (
         _per_order(
-            [lines, income.select(*ORDER_KEY, price.alias("price"))],
+            [lines, income.selectExpr(*ORDER_KEY, f"{price} AS price")],
             F.count("line").alias("line_count"),
             F.count("price").alias("income_rows"),
             total("line").alias("ordered"),

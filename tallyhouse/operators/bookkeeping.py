@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import carry, monthly, reconcile, report
+from tallyhouse.concurrency import once, side_by_side
+from tallyhouse.operators import carry, monthly, reconcile
 from tallyhouse.operators.categories import RuleBook
 from tallyhouse.operators.postings import POSTING_RULES, postable_rows
-from tallyhouse.operators.reconcile import OrderScope
+from tallyhouse.operators.reconcile import HotOrders, OrderScope
+from tallyhouse.operators.report import dated_lines
 from tallyhouse.settings import Calendar
 from tallyhouse.sources.books import PERIOD_KEY, Books
 from tallyhouse.sources.scratch import stage
@@ -40,61 +42,74 @@ class Bookkeeping:
     calendar: Calendar
     without: Sequence[str] = ()
 
-    @cached_property
+    @once
     def order_scope(self) -> OrderScope:
         return OrderScope.of(self.books, self.calendar.start_date, self.calendar.run_date)
 
-    @cached_property
+    @once
+    def month_scope(self) -> Books:
+        return monthly.month_scope(self.books, self.calendar.report_months)
+
+    @once
     def order_journal(self) -> DataFrame:
         return reconcile.order_journal(self.order_scope, self.stores)
 
-    @cached_property
+    @once
     def order_dates(self) -> DataFrame:
         return self.order_scope.dates
 
-    @cached_property
-    def month_scope(self) -> Books:
-        return monthly.month_scope(self.books, self.calendar.report_months)
-
-    @cached_property
+    @once
     def periods(self) -> DataFrame:
         """Every store and report month, with whether it is complete."""
         grid = monthly.store_months(self.stores, self.calendar.report_months)
         return monthly.check_periods(self.month_scope, grid)
 
-    @cached_property
+    @once
+    def reconciled(self) -> DataFrame:
+        return monthly.reconcile_months(self.month_scope, HotOrders.of(self.month_scope))
+
+    @once
     def monthly_journal(self) -> DataFrame:
-        return monthly.monthly_journal(self.month_scope, self.periods).drop(*self.without)
+        return monthly.monthly_journal(*self._together("reconciled", "periods")).drop(*self.without)
 
-    @cached_property
+    @once
     def history(self) -> DataFrame:
         """The monthly journal of all months within reach. Carrying reads it several times."""
         return stage(self.monthly_journal, "monthly-journal")
 
-    @cached_property
+    @once
     def reported(self) -> DataFrame:
-        return self.history.filter(F.col("report_month").isin(*self.calendar.report_months))
+        """The monthly journal of the report months."""
+        return self.history
 
-    @cached_property
+    @once
+    def reported_periods(self) -> DataFrame:
+        return self.periods.filter("complete").select(PERIOD_KEY)
+
+    @once
     def carry_months(self) -> DataFrame:
-        """One row per store and report month that has a monthly journal."""
-        periods = self.reported.select(PERIOD_KEY).distinct()
-        wallet = self.books.wallet.filter(F.col("month_wallet").between(*self.calendar.months_in_reach))
-        return stage(carry.carry_months(wallet, periods, self.calendar.lookback), "carry-months")
+        in_reach = F.col("month_wallet").between(*self.calendar.months_in_reach)
+        wallet, lookback = self.books.wallet.filter(in_reach), self.calendar.lookback
+        return stage(carry.carry_months(wallet, self.reported_periods, lookback), "carry-months")
 
-    @cached_property
+    @once
     def collected(self) -> DataFrame:
-        return carry.collected_receivables(
-            self.history, self.order_journal, self.carry_months, self.calendar.lookback
-        )
+        inputs = self._together("history", "order_journal", "carry_months")
+        return carry.collected_receivables(*inputs, self.calendar.lookback)
 
-    @cached_property
+    @once
     def released(self) -> DataFrame:
-        return carry.released_movements(self.history, self.books.income, self.carry_months)
+        history, months = self._together("history", "carry_months")
+        return carry.released_movements(history, self.books.income, months)
 
-    @cached_property
+    @once
     def postable(self) -> DataFrame:
-        return postable_rows(self.reported, self.collected, self.released)
+        return postable_rows(*self._together("reported", "collected", "released"))
+
+    def lines(self, labels: RuleBook) -> DataFrame:
+        rows, dates = self._together("postable", "order_dates")
+        return dated_lines(rows, dates, labels, self.calendar.lookback)
 
-    def report(self, labels: RuleBook) -> DataFrame:
-        return report.journal_report(self.postable, self.order_dates, labels, self.calendar.lookback)
+    def _together(self, *steps: str) -> list[DataFrame]:
+        spark = self.stores.sparkSession
+        return side_by_side(spark, [partial(getattr, self, step) for step in steps])

@@ -3,54 +3,55 @@
 A month's journal depends on that month alone, so nothing here recurses. A small table of
 (report month, earlier wallet month) pairs per store bridges all months in one join. Results have
 the columns of the monthly journal that is passed in, so a narrow journal gives narrow work.
+Every array here holds months, so the calendar bounds it however large a store or an order is.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import holds
 from tallyhouse.functions.periods import Lookback, shift_month
 from tallyhouse.functions.wording import is_withdrawal, names_an_order
-from tallyhouse.operators.monthly import SHEET_FLAGS, WALLET_FLAGS
+from tallyhouse.operators.monthly import ORDER_IN_MONTH, SHEET_FLAGS, WALLET_FLAGS
 from tallyhouse.operators.reconcile import INCOME_COLUMNS, prefixed
 from tallyhouse.operators.skew import left_join, stack
 from tallyhouse.operators.withdrawals import WALLET_MONTH, month_activity
 from tallyhouse.sources.books import ORDER_KEY, PERIOD_KEY
 from tallyhouse.sources.scratch import stage
 
-_FLAGS = [*WALLET_FLAGS, *SHEET_FLAGS]
+# SQL: whether a released movement also settles its payout's sales and fees.
+BRINGS_PAYOUT = "wp_described_as_income = 1 AND month_income IS NOT NULL"
 
 
 def carry_months(wallet: DataFrame, periods: DataFrame, lookback: Lookback) -> DataFrame:
     """The wallet months whose open items each period takes over.
 
     Money piles up through a streak of active months without a withdrawal, and the month before
-    the streak, its edge, may have left some behind as well. The arrays hold months, so the
-    calendar bounds them however large a store is.
+    the streak, its edge, may have left some behind as well.
     """
-    activity = month_activity(wallet).groupBy("folder_id").agg(
-        F.collect_list("month_wallet").alias("active"),
-        F.expr("collect_list(if(withdrawals > 0, month_wallet, NULL)) AS withdrawing"),
+    activity = (
+        month_activity(wallet)
+        .groupBy("folder_id")
+        .agg(F.expr("sort_array(collect_list((month_wallet, withdrawals))) AS active"))
     )
-
-    def in_reach(months: str) -> Column:
-        return F.filter(months, lambda month: lookback.covers(month, "report_month"))
-
-    streak = "sort_array(filter(coalesce(active, array()), month -> month > coalesce(stop, '')))"
-    before_streak = shift_month(F.coalesce(F.array_min("streak_months"), "report_month"), -1)
+    streak = f"""aggregate(
+        filter(active, m -> {lookback.covers("m.month_wallet")}),
+        cast(array() AS array<string>),
+        (streak, m) -> if(m.withdrawals > 0, array(), array_append(streak, m.month_wallet))
+    )"""
     return (
-        periods.select(PERIOD_KEY)
-        .join(activity, "folder_id", "left")
-        .withColumns({"active": in_reach("active"), "stop": F.array_max(in_reach("withdrawing"))})
-        .withColumn("streak_months", F.expr(streak))
-        .withColumn("release_months", F.array_prepend("streak_months", before_streak))
+        periods.join(activity, "folder_id", "left")
+        .selectExpr(*PERIOD_KEY, f"coalesce({streak}, array()) AS streak_months")
+        .withColumns(
+            {
+                "edge_month": shift_month("get(streak_months, 0)", -1),
+                "previous_month": shift_month("report_month", -1),
+            }
+        )
         .selectExpr(
-            *PERIOD_KEY,
-            "streak_months",
-            "if(size(streak_months) > 0, release_months[0], NULL) AS edge_month",
-            "array_append(if(size(streak_months) > 0, release_months, array()), report_month)"
+            "* EXCEPT (previous_month)",
+            "array_compact(array(edge_month) || streak_months || array(report_month))"
             " AS collect_months",
-            "release_months",
+            "array(coalesce(edge_month, previous_month)) || streak_months AS release_months",
         )
     )
 
@@ -69,41 +70,39 @@ def collected_receivables(
         .groupBy(ORDER_KEY)
         .agg(F.collect_set("month_order").alias("open_months"))
     )
-    was_open = F.exists("open_months", lambda month: lookback.covers(month, "report_month"))
+    was_open = f"exists(open_months, opened -> {lookback.covers('opened')})"
     credits = (
         monthly.filter("wp_described_as_income = 1 AND sheet_piutang = 0")
         .filter(names_an_order())
-        .select(*ORDER_KEY, "month_wallet", *_FLAGS)
+        .select(*ORDER_KEY, "month_wallet", *WALLET_FLAGS, *SHEET_FLAGS)
         .join(_bridge(carry, "collect_months"), WALLET_MONTH)
         .drop("month_wallet")
         .join(receivable, ORDER_KEY)
         .filter(was_open)
     )
-    # One pass over the order journal serves both cases: the receivable itself, which has no
-    # report month yet, picks up the order's refunds.
-    is_credit = F.col("report_month").isNotNull()
-    paid_in_reach = lookback.covers_or_is("month_income", "report_month")
-    refunded = F.expr("i_total_income = 0 AND month_wallet IS NULL")
+    # One pass over the order journal serves both cases. A credit picks up its order's payouts;
+    # the receivable itself, which has no report month yet, picks up the order's refunds.
+    paid_in_reach = lookback.covers_or_is("month_income")
+    refunded = "i_total_income = 0 AND month_wallet IS NULL"
     found = stage(
         order_journal.filter("i_fund_release_date IS NOT NULL")
         .join(stack([credits, receivable]), ORDER_KEY)
-        .filter(F.when(is_credit, paid_in_reach).otherwise(refunded))
+        .filter(f"if(report_month IS NULL, {refunded}, {paid_in_reach})")
         .selectExpr(*monthly.columns, "edge_month", "open_months"),
         "receivables",
     )
-    settled = found.filter(is_credit)
+    settled = found.filter("report_month IS NOT NULL")
     collecting = settled.groupBy("folder_id").agg(F.collect_set("report_month").alias("months"))
     refunds = (
-        found.filter(~is_credit)
+        found.filter("report_month IS NULL")
         .join(collecting, "folder_id")
-        .withColumn("report_month", F.explode("months"))
-        .filter(was_open & (F.col("month_income") >= F.col("report_month")))
-        .join(settled.select(*PERIOD_KEY, "order_number").distinct(), [*PERIOD_KEY, "order_number"], "left_anti")
-        .withColumn("sheet_piutang", F.lit(1))
+        .withColumns({"report_month": F.explode("months"), "sheet_piutang": F.lit(1)})
+        .filter(f"month_income >= report_month AND {was_open}")
+        .join(settled.select(ORDER_IN_MONTH).distinct(), ORDER_IN_MONTH, "left_anti")
     )
     # What reached the wallet in the edge month was collected by that month's own withdrawal.
-    past_edge = settled.filter(~holds(F.col("month_wallet") == F.col("edge_month")))
-    return stack([past_edge, refunds]).selectExpr(monthly.columns)
+    past_edge = settled.filter("(month_wallet = edge_month) IS NOT TRUE")
+    return stack([past_edge, refunds]).drop("edge_month", "open_months", "months")
 
 
 def released_movements(monthly: DataFrame, income: DataFrame, carry: DataFrame) -> DataFrame:
@@ -113,7 +112,7 @@ def released_movements(monthly: DataFrame, income: DataFrame, carry: DataFrame)
     """
     withdrawing = monthly.filter(is_withdrawal("w_description")).select(PERIOD_KEY).distinct()
     bridge = _bridge(carry.join(withdrawing, PERIOD_KEY, "left_semi"), "release_months")
-    columns, months = monthly.columns, ["month_order", "month_income"]
+    months = ["month_order", "month_income"]
     waiting = (
         monthly.filter("wp_has_been_withdrawn = 0")
         .drop("report_month", *months, *INCOME_COLUMNS)
@@ -121,18 +120,13 @@ def released_movements(monthly: DataFrame, income: DataFrame, carry: DataFrame)
     )
     numbered = income.filter("order_number IS NOT NULL")
     payouts = prefixed(numbered, INCOME_COLUMNS, [*ORDER_KEY, *months])
-    return left_join(waiting, payouts, ORDER_KEY).selectExpr(columns)
-
-
-def brings_payout() -> Column:
-    """Whether a released movement also settles its payout's sales and fees."""
-    return holds(F.expr("wp_described_as_income = 1 AND month_income IS NOT NULL"))
+    return left_join(waiting, payouts, ORDER_KEY).selectExpr(monthly.columns)
 
 
 def by_basis(released: DataFrame) -> DataFrame:
     """Each released movement on the 'wallet' basis, and again on 'income' if it brings a payout."""
-    bases = F.when(brings_payout(), F.lit(["wallet", "income"])).otherwise(F.lit(["wallet"]))
-    return released.select(F.explode(bases).alias("basis"), "*")
+    bases = f"if({BRINGS_PAYOUT}, array('wallet', 'income'), array('wallet'))"
+    return released.selectExpr(f"explode({bases}) AS basis", "*")
 
 
 def _bridge(carry: DataFrame, months: str) -> DataFrame:

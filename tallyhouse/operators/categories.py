@@ -67,7 +67,8 @@ class RuleBook:
             columns[vocabulary] = F.coalesce(F.get(labels, "_winner"), description)
         # A generator keeps later filters from inlining, and so repeating, the change of case.
         lowered = rows.withColumn("_lowered", F.explode(F.array(F.lower(description))))
-        return lowered.withColumn("_winner", winner).withColumns(columns).drop("_lowered", "_winner")
+        labelled = lowered.withColumn("_winner", winner).withColumns(columns)
+        return labelled.drop("_lowered", "_winner")
 
     def numbers_sql(self, lowered: str | None = None, match: Match = Match.FLEXIBLE) -> str:
         """SQL for the array of rule numbers, with null for rules that do not match `lowered`."""
@@ -105,7 +106,7 @@ def rule_coverage(wallet: DataFrame, wallet_rules: DataFrame) -> DataFrame:
         wallet_rules.select("rule_no")
         .join(matches, "rule_no", "left")
         .groupBy("rule_no")
-        .agg(*counts, total("amount", F.expr(counted["flexible_wins"])).alias("won_amount"))
+        .agg(*counts, total("amount", counted["flexible_wins"]).alias("won_amount"))
         .withColumn("shadowed", F.expr("flexible_matches > 0 AND flexible_wins = 0"))
     )
 

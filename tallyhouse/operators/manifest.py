@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.ordered import OrderedGroups, row_number
-from tallyhouse.operators.stores import STORE_ATTRIBUTES, for_each_store
+from tallyhouse.operators.skew import hot_keys
+from tallyhouse.operators.stores import for_each_store
 from tallyhouse.sources.file_tree import with_size
 from tallyhouse.sources.layouts import KINDS
 
@@ -32,14 +33,14 @@ def of_kind(files: DataFrame, kind: str) -> DataFrame:
     return files.filter(F.col("file_path").startswith(f"{EXPORT_ROOT}/{kind}/"))
 
 
-def loadable_exports(files: DataFrame, stores: DataFrame) -> DataFrame:
-    """The exports of configured stores with their size and store, but without their content."""
-    return (
-        with_path_parts(with_size(files))
-        .filter(_path_problem().isNull())
-        .join(stores, "folder_id")
-        .select(*MANIFEST_COLUMNS, *STORE_ATTRIBUTES)
-    )
+def loadable_exports(files: DataFrame) -> DataFrame:
+    """The files whose place and name make them exports, without their content.
+
+    Callers rank these first and keep the configured stores afterwards. In the other order, the
+    join could gather all of a store's files in one task.
+    """
+    named = with_path_parts(with_size(files)).filter(_path_problem().isNull())
+    return named.select(MANIFEST_COLUMNS)
 
 
 def ignored_files(files: DataFrame, stores: DataFrame) -> DataFrame:
@@ -54,10 +55,15 @@ def ignored_files(files: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def with_recency(exports: DataFrame) -> DataFrame:
-    """Number the files of each folder from 1, newest first."""
-    ranked = OrderedGroups.of(exports, EXPORT_FOLDER, _newest_first()).scan(recency=row_number())
-    return ranked.rows.withColumn("recency", F.col("recency").cast("int"))
+def export_manifest(files: DataFrame, stores: DataFrame) -> DataFrame:
+    """The exports of configured stores, numbered from 1 within each folder, newest first."""
+    hot = hot_keys(with_path_parts(files), EXPORT_FOLDER)
+    folders = OrderedGroups.of(loadable_exports(files), EXPORT_FOLDER, _newest_first(), hot)
+    return (
+        folders.scan(recency=row_number())
+        .rows.join(stores, "folder_id", "left_semi")
+        .select(*MANIFEST_COLUMNS, F.col("recency").cast("int"))
+    )
 
 
 def newest_exports(exports: DataFrame, count: int) -> DataFrame:
@@ -66,10 +72,11 @@ def newest_exports(exports: DataFrame, count: int) -> DataFrame:
     return exports.withColumn("_rank", rank).filter(F.col("_rank") <= count).drop("_rank")
 
 
-def latest_exports(exports: DataFrame, stores: DataFrame) -> DataFrame:
+def latest_exports(files: DataFrame, stores: DataFrame) -> DataFrame:
     """Per store and kind: how many files there are and which is the newest, if any."""
+    exports = loadable_exports(files)
     counts = exports.groupBy(EXPORT_FOLDER).count()
-    newest = newest_exports(exports.select(*EXPORT_FOLDER, "file_path", "modified_at"), 1)
+    newest = newest_exports(exports, 1)
     return (
         for_each_store(stores, "kind", KINDS)
         .join(counts, EXPORT_FOLDER, "left")

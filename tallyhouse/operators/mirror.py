@@ -43,7 +43,8 @@ def compare_with_mirror(files: DataFrame, remote_files: DataFrame, stores: DataF
 
 
 def sync_plan(comparison: DataFrame) -> DataFrame:
-    return comparison.filter("direction IS NOT NULL").select("folder_path", "file_name", "direction")
+    moves = comparison.filter("direction IS NOT NULL")
+    return moves.select("folder_path", "file_name", "direction")
 
 
 def sync_counts(comparison: DataFrame, *by: str) -> DataFrame:

@@ -1,21 +1,21 @@
-"""The monthly journal: each store-month reconciled on its own, as it stood when the month ended."""
+"""The monthly journal: each store-month reconciled on its own, as it stood when it ended."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import flag, holds
+from tallyhouse.functions.columns import flag
 from tallyhouse.functions.periods import days_of, month_of, within_days
 from tallyhouse.functions.wording import names_an_order
 from tallyhouse.operators import reconcile
 from tallyhouse.operators.orders import order_totals, valid_lines
-from tallyhouse.operators.reconcile import INCOME_COLUMNS, MONTHS, WALLET_COLUMNS, prefixed
+from tallyhouse.operators.reconcile import INCOME_COLUMNS, WALLET_COLUMNS, HotOrders, prefixed
 from tallyhouse.operators.skew import stack
-from tallyhouse.operators.stores import STORE_ATTRIBUTES, for_each_store
+from tallyhouse.operators.stores import for_each_store
 from tallyhouse.operators.withdrawals import withdrawal_flags
 from tallyhouse.sources.books import ORDER_KEY, PERIOD_KEY, Books
-from tallyhouse.sources.layouts import KINDS, LAYOUTS
+from tallyhouse.sources.layouts import KINDS, LAYOUTS, STORE_ATTRIBUTES
 from tallyhouse.sources.scratch import stage
 
 WALLET_FLAGS = ["wp_has_been_withdrawn", "wp_this_month_order", "wp_described_as_income"]
@@ -23,7 +23,7 @@ WALLET_FLAGS = ["wp_has_been_withdrawn", "wp_this_month_order", "wp_described_as
 SHEET_FLAGS = ["sheet_omset", "sheet_wp", "sheet_piutang"]
 
 MONTHLY_JOURNAL_COLUMNS = [
-    *MONTHS,
+    *reconcile.MONTHS,
     "report_month",
     *STORE_ATTRIBUTES,
     "o_order_creation_time",
@@ -37,7 +37,8 @@ MONTHLY_JOURNAL_COLUMNS = [
     *SHEET_FLAGS,
 ]
 
-_MATCH_KEY = [*ORDER_KEY, "report_month"]
+ORDER_IN_MONTH = [*ORDER_KEY, "report_month"]
+_COUNTS = {kind: f"{kind}_count" for kind in KINDS}
 
 
 def store_months(stores: DataFrame, months: Sequence[str]) -> DataFrame:
@@ -48,6 +49,7 @@ def month_scope(books: Books, months: Sequence[str]) -> Books:
     """The rows that the journals of these months take, each with its report_month.
 
     A payout belongs to a month only if its order does, too. Later payouts are carried forward.
+    The filter on the month prunes partitions, and the one on the time prunes row groups.
     """
     counted = (
         valid_lines(books.order_lines),
@@ -57,9 +59,9 @@ def month_scope(books: Books, months: Sequence[str]) -> Books:
     first_day, last_day = days_of(months)
     return Books(
         *(
-            rows.filter(F.col(layout.month).isin(*months))
-            .filter(within_days(layout.dated_by, first_day, last_day))
-            .withColumn("report_month", F.col(layout.month))
+            rows.filter(within_days(layout.dated_by, first_day, last_day))
+            .filter(F.col(layout.month).isin(*months))
+            .selectExpr("*", f"{layout.month} AS report_month")
             for rows, layout in zip(counted, LAYOUTS)
         )
     )
@@ -72,43 +74,43 @@ def source_completeness(scope: Books, periods: DataFrame) -> DataFrame:
 
 def check_periods(scope: Books, periods: DataFrame) -> DataFrame:
     """The periods with `complete` and `missing_sources`. Needs no shuffle of the orders."""
-    counted = _count_sources(scope, periods).drop(*(f"{kind}_count" for kind in KINDS))
-    return stage(counted, "periods")
+    return stage(_count_sources(scope, periods).drop(*_COUNTS.values()), "periods")
 
 
-def monthly_journal(scope: Books, periods: DataFrame) -> DataFrame:
-    """Reconcile and flag the store-months that `check_periods` found complete."""
+def reconcile_months(scope: Books, hot: HotOrders) -> DataFrame:
+    """Match the three sources within every store-month, and flag the rows."""
     orders = _orders(scope)
-    income = prefixed(scope.income, INCOME_COLUMNS, _MATCH_KEY)
-    flagged = withdrawal_flags(scope.wallet)
-    wallet = prefixed(flagged, WALLET_COLUMNS, [*_MATCH_KEY, "txn_seq", "wp_has_been_withdrawn"])
+    income = prefixed(scope.income, INCOME_COLUMNS, ORDER_IN_MONTH)
+    keep = [*ORDER_IN_MONTH, "txn_seq", "wp_has_been_withdrawn"]
+    wallet = prefixed(withdrawal_flags(scope.wallet), WALLET_COLUMNS, keep)
     credits, others = reconcile.split_credits(wallet)
-    hot = reconcile.hot_orders(scope.income, scope.wallet)
-    matched = reconcile.match_sides(orders, income, credits, _MATCH_KEY, hot)
-    rows = reconcile.with_journal_months(stack([matched, _with_known_order(others, orders)]))
+    matched = reconcile.match_sides(orders, income, credits, ORDER_IN_MONTH, hot)
+    rows = stack([matched, _with_known_order(others, orders)])
+    return _with_settlement_flags(reconcile.with_journal_months(rows))
+
+
+def monthly_journal(reconciled: DataFrame, periods: DataFrame) -> DataFrame:
+    """The reconciled rows of the store-months that `check_periods` found complete."""
     complete = periods.filter("complete").select(*PERIOD_KEY, *STORE_ATTRIBUTES)
-    return settlement_flags(rows).join(complete, PERIOD_KEY).selectExpr(MONTHLY_JOURNAL_COLUMNS)
+    return reconciled.join(complete, PERIOD_KEY).selectExpr(MONTHLY_JOURNAL_COLUMNS)
 
 
-def settlement_flags(rows: DataFrame) -> DataFrame:
+def _with_settlement_flags(rows: DataFrame) -> DataFrame:
     """Flag reconciled rows as turnover, as settled and as receivable.
 
     An order is settled once its credit has been withdrawn, or when it was refunded in full. A
     side that is absent rules nothing out, which is what makes an unpaid order receivable.
     """
-    sold = F.col("o_order_creation_time").isNotNull()
+    sold = "o_order_creation_time IS NOT NULL"
+    closed = "(wp_has_been_withdrawn = 1 OR i_total_income = 0)"
     in_wallet = F.col("wp_has_been_withdrawn").isNotNull()
-    withdrawn = F.col("wp_has_been_withdrawn") == 1
-    credited = F.col("merge_helper") == 1
-    refunded = F.col("i_total_income") == 0
-    ordered_this_month = sold | F.col("_known_order")
     return rows.withColumns(
         {
-            "wp_this_month_order": F.when(in_wallet, flag(ordered_this_month)),
+            "wp_this_month_order": F.when(in_wallet, flag(f"{sold} OR _known_order")),
             "wp_described_as_income": F.when(in_wallet, F.col("merge_helper")),
             "sheet_omset": flag(sold),
-            "sheet_wp": flag((withdrawn & ordered_this_month & credited) | (sold & refunded)),
-            "sheet_piutang": flag(credited & ~holds(refunded | withdrawn)),
+            "sheet_wp": flag(f"{sold} AND {closed}"),
+            "sheet_piutang": flag(f"merge_helper = 1 AND {closed} IS NOT TRUE"),
         }
     )
 
@@ -124,22 +126,17 @@ def _orders(scope: Books) -> DataFrame:
 
 def _with_known_order(movements: DataFrame, orders: DataFrame) -> DataFrame:
     """Mark fees and corrections that name one of their month's orders."""
-    known = orders.select(_MATCH_KEY).distinct().selectExpr(
-        *PERIOD_KEY, "struct(order_number, 0L AS salt) AS _key", "true AS _known_order"
-    )
-    # Most of these rows share a placeholder number. They cannot match, so they are salted.
-    salt = F.when(names_an_order(), 0).otherwise(F.col("txn_seq")).alias("salt")
-    keyed = movements.withColumn("_key", F.struct("order_number", salt))
-    return keyed.join(known, [*PERIOD_KEY, "_key"], "left").drop("_key")
+    known = orders.selectExpr(*ORDER_IN_MONTH, "true AS _known_order").distinct()
+    return reconcile.look_up_order(movements, known, ORDER_IN_MONTH, salt="txn_seq")
 
 
 def _count_sources(sources: Sequence[DataFrame], periods: DataFrame) -> DataFrame:
-    tagged = [rows.select(*PERIOD_KEY, F.lit(kind).alias("kind")) for rows, kind in zip(sources, KINDS)]
-    counts = [F.expr(f"count_if(kind = '{kind}') AS {kind}_count") for kind in KINDS]
-    empty = [F.expr(f"if({kind}_count = 0, '{kind}', NULL)") for kind in KINDS]
+    tagged = [rows.selectExpr(*PERIOD_KEY, f"'{k}' AS kind") for rows, k in zip(sources, KINDS)]
+    counts = [F.expr(f"count_if(kind = '{kind}') AS {name}") for kind, name in _COUNTS.items()]
+    empty = [F.expr(f"if({name} = 0, '{kind}', NULL)") for kind, name in _COUNTS.items()]
     missing = F.concat_ws(",", *empty)
     return (
         periods.join(stack(tagged).groupBy(PERIOD_KEY).agg(*counts), PERIOD_KEY, "left")
-        .fillna(0, [f"{kind}_count" for kind in KINDS])
+        .fillna(0, list(_COUNTS.values()))
         .withColumns({"complete": missing == "", "missing_sources": missing})
     )

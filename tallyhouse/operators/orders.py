@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import holds, text_array
+from tallyhouse.functions.columns import text_array
 from tallyhouse.functions.money import TOTAL, total_or_null
 from tallyhouse.functions.wording import CANCELLED_STATUS, names_an_order
 from tallyhouse.operators.ordered import OrderedGroups, row_number
@@ -18,9 +18,9 @@ def order_day() -> Column:
 
 
 def is_valid_line() -> Column:
-    """Whether a line counts as a sale: it has a number, a time and a status other than cancelled."""
-    not_cancelled = holds(F.upper("order_status") != CANCELLED_STATUS)
-    return F.col("order_creation_time").isNotNull() & names_an_order() & not_cancelled
+    """Whether a line is a sale: it has a number, a time and a status other than cancelled."""
+    not_cancelled = f"order_status IS NOT NULL AND upper(order_status) != '{CANCELLED_STATUS}'"
+    return names_an_order() & F.expr(f"order_creation_time IS NOT NULL AND {not_cancelled}")
 
 
 def valid_lines(order_lines: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def order_totals(order_lines: DataFrame) -> DataFrame:
 
 def merge_status(*present: Column) -> Column:
     """Names the sources whose condition holds, as in 'ORDER,WALLET'."""
-    return F.concat_ws(",", *(F.when(has, name) for has, name in zip(present, SOURCES, strict=True)))
+    return F.concat_ws(",", *(F.when(has, name) for has, name in zip(present, SOURCES)))
 
 
 def order_timeline(books: Books) -> DataFrame:

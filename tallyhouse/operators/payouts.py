@@ -1,10 +1,10 @@
 """Checks and ratios that need only the released income."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL, row_sum, safe_divide, total, totals
-from tallyhouse.functions.periods import Lookback, month_index
+from tallyhouse.functions.periods import Lookback, months_from
 from tallyhouse.functions.wording import names_an_order
 from tallyhouse.operators.postings import POSTING_RULES
 from tallyhouse.sources.books import ORDER_KEY, with_months
@@ -27,12 +27,8 @@ PLATFORM_FEES = [
 
 def fee_ratios(income: DataFrame) -> DataFrame:
     """Each paid order's fees and payout as shares of its net sales."""
-    return _per_order(
-        income,
-        net_sales=row_sum(NET_SALES),
-        fees=-row_sum(PLATFORM_FEES),
-        payout=F.col("total_income"),
-    ).withColumns(
+    net_sales, fees = row_sum(NET_SALES), f"-{row_sum(PLATFORM_FEES)}"
+    return _per_order(income, net_sales=net_sales, fees=fees, payout="total_income").withColumns(
         {
             "fee_ratio": safe_divide("fees", "net_sales"),
             "payout_ratio": safe_divide("payout", "net_sales"),
@@ -46,12 +42,9 @@ def fee_rate_outliers(income: DataFrame, percent_of_median: int = 150) -> DataFr
     Rates are whole basis points, so the median comes from a histogram per store and no store's
     orders are ever sorted.
     """
+    fee_base = row_sum([*NET_SALES, "seller_borne_voucher_discount"])
     rates = (
-        _per_order(
-            income,
-            fee_base=row_sum([*NET_SALES, "seller_borne_voucher_discount"]),
-            fee=-F.col("administration_fee"),
-        )
+        _per_order(income, fee_base=fee_base, fee="-administration_fee")
         .filter("fee_base > 0 AND fee > 0")
         .withColumn("rate_bp", F.expr("(fee * 10000) div nullif(fee_base, 0)"))
     )
@@ -71,9 +64,9 @@ def fee_rate_outliers(income: DataFrame, percent_of_median: int = 150) -> DataFr
 
 def income_footing(income: DataFrame) -> DataFrame:
     """Payouts whose stated total is missing, or is not the sum of their components."""
-    component_sum = row_sum(COMPONENTS).cast(TOTAL).alias("component_sum")
+    component_sum = f"cast({row_sum(COMPONENTS)} AS {TOTAL}) AS component_sum"
     return (
-        income.select(*ORDER_KEY, "fund_release_date", "total_income", component_sum)
+        income.selectExpr(*ORDER_KEY, "fund_release_date", "total_income", component_sum)
         .filter("total_income IS DISTINCT FROM component_sum")
         .withColumn("difference", F.expr("total_income - component_sum"))
     )
@@ -86,14 +79,14 @@ def unposted_charges(income: DataFrame) -> DataFrame:
         .filter(" OR ".join(f"{name} != 0" for name in UNPOSTED_CHARGES))
         .groupBy("folder_id", "month_income")
         .agg(F.count("*").alias("payouts"), *totals(UNPOSTED_CHARGES))
-        .withColumn("unposted_total", row_sum(UNPOSTED_CHARGES))
+        .withColumn("unposted_total", F.expr(row_sum(UNPOSTED_CHARGES)))
     )
 
 
 def settlement_cohorts(income: DataFrame, lookback: Lookback = Lookback()) -> DataFrame:
     """How the payouts for each month's orders spread over the months after it."""
     cohort = ["folder_id", "month_order"]
-    months_later = month_index("month_income") - month_index("month_order")
+    months_later = months_from("month_order", "month_income")
     so_far = F.sum("released").over(Window.partitionBy(cohort).orderBy("months_later"))
     return (
         with_months(income.filter(names_an_order()), INCOME)
@@ -105,6 +98,6 @@ def settlement_cohorts(income: DataFrame, lookback: Lookback = Lookback()) -> Da
     )
 
 
-def _per_order(income: DataFrame, **amounts: Column) -> DataFrame:
+def _per_order(income: DataFrame, **amounts: str) -> DataFrame:
     sums = [total(amount).alias(name) for name, amount in amounts.items()]
     return income.filter(names_an_order()).groupBy(ORDER_KEY).agg(*sums)

@@ -6,9 +6,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import sql_text
-from tallyhouse.functions.money import TOTAL
-from tallyhouse.operators.carry import brings_payout
+from tallyhouse.functions.columns import sql_text, text_array
+from tallyhouse.functions.money import TOTAL, row_sum
+from tallyhouse.operators.carry import BRINGS_PAYOUT
 from tallyhouse.operators.categories import LABELS, RuleBook
 from tallyhouse.operators.skew import stack
 from tallyhouse.sources.books import PERIOD_KEY
@@ -26,7 +26,7 @@ _ORIGINS = ["this_month", "carried_payout", "carried_movement"]
 class PostingRule:
     """Posts the sum of `amounts` from every row that meets the SQL condition `applies_to`.
 
-    The line is pending if the SQL condition `pending` holds, and withdrawn otherwise. A rule
+    The line is pending if its row is receivable, and otherwise withdrawn. A rule
     `by_wallet_label` appends the movement's own label to its category.
     """
 
@@ -34,21 +34,17 @@ class PostingRule:
     category: str
     amounts: tuple[str, ...]
     applies_to: str
-    pending: str = "sheet_piutang = 1"
     negated: bool = False
+    always_pending: bool = False
     by_wallet_label: bool = False
 
-    def line_sql(self) -> str:
-        category, applies_to = sql_text(self.category), self.applies_to
+    @property
+    def amount_sql(self) -> str:
+        """The line's amount; null for a row that the rule does not apply to."""
+        applies = self.applies_to
         if self.by_wallet_label:
-            category = f"concat({category}, simple_label, ' (W)')"
-            applies_to = f"({applies_to}) AND simple_label != {sql_text(_ORDER_INCOME_LABEL)}"
-        amount = " + ".join(f"coalesce({name}, 0)" for name in self.amounts)
-        value = f"cast({'-' if self.negated else ''}({amount}) AS {TOTAL})"
-        return (
-            f"struct({self.sort_index} AS sort_index, {category} AS category_1, "
-            f"{self.pending} AS _pending, if({applies_to}, {value}, NULL) AS value_total)"
-        )
+            applies = f"({applies}) AND simple_label != {sql_text(_ORDER_INCOME_LABEL)}"
+        return f"if({applies}, {'-' if self.negated else ''}{row_sum(self.amounts)}, NULL)"
 
 
 # The categories and the payout columns behind them, as the accountants' books name them.
@@ -56,6 +52,7 @@ class PostingRule:
 
 _SOLD = "this_month AND sheet_omset = 1"
 _SETTLED = "this_month AND sheet_wp = 1"
+_WITHDRAWN = "this_month AND wp_has_been_withdrawn = 1"
 _SHIPPING = (
     "i_seller_borne_voucher_discount",
     "i_seller_borne_cashback_coins",
@@ -101,17 +98,15 @@ CARRIED_RULES = (
     ),
 )
 WALLET_RULES = (
+    PostingRule(9, "", ("w_amount",), _WITHDRAWN, by_wallet_label=True),
     PostingRule(
-        9,
-        "",
+        19,
+        CARRIED_PREFIX,
         ("w_amount",),
-        "this_month AND wp_has_been_withdrawn = 1",
-        pending="false",
+        "carried_movement",
+        always_pending=True,
         by_wallet_label=True,
     ),
-    PostingRule(
-        19, CARRIED_PREFIX, ("w_amount",), "carried_movement", pending="true", by_wallet_label=True
-    ),
 )
 POSTING_RULES = (*SALES_RULES, *SETTLEMENT_RULES, *WALLET_RULES, *CARRIED_RULES)
 
@@ -122,11 +117,14 @@ def postable_rows(
     released: DataFrame | None = None,
 ) -> DataFrame:
     """Stack journal rows and carried rows, marked with the origins that the rules ask for."""
-    yes, no = F.lit(True), F.lit(False)
-    parts = [(monthly, (yes, no, no)), (collected, (no, yes, no))]
-    parts.append((released, (no, brings_payout(), yes)))
+    marks = [(monthly, "true", "false", "false"), (collected, "false", "true", "false")]
+    marks.append((released, "false", BRINGS_PAYOUT, "true"))
     return stack(
-        [rows.withColumns(dict(zip(_ORIGINS, marks))) for rows, marks in parts if rows is not None]
+        [
+            rows.withColumns(dict(zip(_ORIGINS, map(F.expr, origins))))
+            for rows, *origins in marks
+            if rows is not None
+        ]
     )
 
 
@@ -137,20 +135,28 @@ def post(
 
     Each line keeps the columns of its row. Rules by wallet label need `labels`.
     """
-    if any(rule.by_wallet_label for rule in rules):
+    category = F.get(text_array(rule.category for rule in rules), "_rule")
+    if by_label := [place for place, rule in enumerate(rules) if rule.by_wallet_label]:
         if labels is None:
             raise ValueError("posting wallet movements needs a rule book for their labels")
         rows = labels.categorize(rows, "w_description")
-    lines = ", ".join(rule.line_sql() for rule in rules)
+        label = F.when(F.col("_rule").isin(by_label), F.expr("simple_label || ' (W)'"))
+        category = F.concat_ws("", category, label)
+    amounts = ", ".join(rule.amount_sql for rule in rules)
+    sort_indexes = ", ".join(str(rule.sort_index) for rule in rules)
+    always_pending = ", ".join(str(rule.always_pending) for rule in rules)
+    pending = f"sheet_piutang = 1 OR get(array({always_pending}), _rule)"
     return (
-        rows.selectExpr("*", f"inline(array({lines}))")
-        .filter("value_total != 0")
+        rows.selectExpr("*", f"posexplode(array({amounts})) AS (_rule, _amount)")
+        .filter("_amount != 0")
+        .withColumns({"category_1": category, "value_total": F.col("_amount").cast(TOTAL)})
         .selectExpr(
             "*",
-            "if(_pending, 0, value_total) AS value_withdrawn",
-            "if(_pending, value_total, 0) AS value_pending",
+            f"get(array({sort_indexes}), _rule) AS sort_index",
+            f"if({pending}, 0, value_total) AS value_withdrawn",
+            f"if({pending}, value_total, 0) AS value_pending",
             "greatest(value_total, 0) AS value_debit",
             "least(value_total, 0) AS value_credit",
         )
-        .drop("_pending", "rule_no", *LABELS, *_ORIGINS)
+        .drop("_rule", "_amount", "rule_no", *LABELS, *_ORIGINS)
     )

@@ -6,6 +6,7 @@ Keys compare exactly, and every combination gives a row: an order with two payou
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +17,11 @@ from tallyhouse.functions.wording import is_order_credit, names_an_order
 from tallyhouse.operators.categories import RuleBook
 from tallyhouse.operators.orders import merge_status, order_day
 from tallyhouse.operators.skew import HotKeys, full_join, hot_keys_by_side, stack
-from tallyhouse.operators.stores import STORE_ATTRIBUTES, with_store_attributes
+from tallyhouse.operators.stores import with_store_attributes
 from tallyhouse.operators.wallet_pivot import checked_wallet_by_order
 from tallyhouse.operators.withdrawals import dedupe_withdrawals
 from tallyhouse.sources.books import ORDER_KEY, Books
-from tallyhouse.sources.layouts import INCOME, LAYOUTS, WALLET, Form, Layout
+from tallyhouse.sources.layouts import INCOME, LAYOUTS, STORE_ATTRIBUTES, WALLET, Form, Layout
 
 # Each month of a journal row and the time it is taken from.
 MONTH_SOURCES = {
@@ -58,6 +59,18 @@ ORDER_JOURNAL_COLUMNS = [
 ]
 
 
+class HotOrders(NamedTuple):
+    """The orders that crowd the income or the wallet. Order lines are summed before any join."""
+
+    income: HotKeys
+    wallet: HotKeys
+
+    @classmethod
+    def of(cls, books: Books) -> "HotOrders":
+        sides = [rows.filter(names_an_order()) for rows in (books.income, books.wallet)]
+        return cls(*hot_keys_by_side(sides, ORDER_KEY))
+
+
 @dataclass(frozen=True)
 class OrderScope:
     """What the order journals cover: numbered rows within a range of days, of any status.
@@ -69,7 +82,7 @@ class OrderScope:
     order_lines: DataFrame
     income: DataFrame
     wallet: DataFrame
-    hot: Sequence[HotKeys]
+    hot: HotOrders
     empty_sources: tuple[str, ...]
 
     @classmethod
@@ -80,8 +93,8 @@ class OrderScope:
             for rows, time in zip(books, times)
         ]
         empty = tuple(layout.kind for layout, rows in zip(LAYOUTS, sources) if rows.isEmpty())
-        lines, income, wallet = (rows.limit(0) if empty else rows for rows in sources)
-        return cls(lines, income, dedupe_withdrawals(wallet), hot_orders(income, wallet), empty)
+        lines, income, wallet = ranged = Books(*(r.limit(0) if empty else r for r in sources))
+        return cls(lines, income, dedupe_withdrawals(wallet), HotOrders.of(ranged), empty)
 
     @property
     def orders(self) -> DataFrame:
@@ -128,9 +141,18 @@ def prefixed(rows: DataFrame, names: Sequence[str], keep: Sequence[str]) -> Data
     return rows.selectExpr(*keep, *(f"`{name.partition('_')[2]}` AS `{name}`" for name in names))
 
 
-def hot_orders(income: DataFrame, wallet: DataFrame) -> list[HotKeys]:
-    """The orders that crowd either source. Order lines are summed before they are joined."""
-    return hot_keys_by_side([rows.filter(names_an_order()) for rows in (income, wallet)], ORDER_KEY)
+def look_up_order(rows: DataFrame, facts: DataFrame, keys: list[str], salt: str) -> DataFrame:
+    """Left-join facts that have one row per order.
+
+    Many rows name no order and share a few placeholders instead. They cannot match, so they are
+    joined on the SQL expression `salt`, which spreads them over all tasks.
+    """
+    own = names_an_order()
+    number = F.when(own, F.col("order_number")).otherwise(F.expr(f"string({salt})"))
+    renamed = {key: f"_fact_{key}" for key in keys}
+    equal = [(number if k == "order_number" else F.col(k)) == F.col(renamed[k]) for k in keys]
+    joined = rows.join(facts.withColumnsRenamed(renamed), [*equal, own], "left")
+    return joined.drop(*renamed.values())
 
 
 def split_credits(wallet: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -146,16 +168,15 @@ def split_credits(wallet: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def match_sides(
-    orders: DataFrame, income: DataFrame, wallet: DataFrame, keys: list[str], hot: Sequence[HotKeys]
+    orders: DataFrame, income: DataFrame, wallet: DataFrame, keys: list[str], hot: HotOrders
 ) -> DataFrame:
     """The full join of the three sides, with merge_status naming those present in each row."""
-    hot_income, hot_wallet = hot
     # Income is by far the widest side. Joined last, it is shuffled once instead of twice.
     sides = {"_ordered": orders, "_credited": wallet, "_released": income}
     marked = [rows.withColumn(mark, F.lit(True)) for mark, rows in sides.items()]
     status = merge_status(F.col("_ordered"), F.col("_released"), F.col("_credited"))
     return (
-        full_join(marked, keys, [None, hot_wallet, hot_income])
+        full_join(marked, keys, [None, hot.wallet, hot.income])
         .withColumns({"merge_helper": F.lit(1), "merge_status": status})
         .drop(*sides)
     )

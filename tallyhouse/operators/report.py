@@ -1,32 +1,34 @@
 """The posted journal, line by line, and the dashboard that sums it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import totals
-from tallyhouse.functions.periods import Lookback, month_of
-from tallyhouse.functions.wording import names_an_order
+from tallyhouse.functions.periods import Lookback, month_sql
 from tallyhouse.operators.accounts import ACCOUNT_COLUMNS, CATEGORIES, classify, spread_accounts
 from tallyhouse.operators.categories import RuleBook
 from tallyhouse.operators.monthly import MONTHLY_JOURNAL_COLUMNS
 from tallyhouse.operators.postings import VALUES, post
-from tallyhouse.operators.reconcile import INCOME_AMOUNTS, MONTH_SOURCES, MONTHS
-from tallyhouse.operators.stores import STORE_ATTRIBUTES
+from tallyhouse.operators.reconcile import INCOME_AMOUNTS, MONTH_SOURCES, MONTHS, look_up_order
 from tallyhouse.sources.books import ORDER_KEY
+from tallyhouse.sources.layouts import STORE_ATTRIBUTES
 
 POSTED_COLUMNS = [*VALUES, "category_1", "sort_index", *CATEGORIES[1:], *ACCOUNT_COLUMNS]
 DASHBOARD_KEYS = [*MONTHS, "report_month", *STORE_ATTRIBUTES, "folder_id", *CATEGORIES]
+# SQL: whether a line has all its months and store attributes.
+ON_DASHBOARD = " AND ".join(f"{name} IS NOT NULL" for name in [*MONTHS, *STORE_ATTRIBUTES])
 
 
-def journal_report(
+def dated_lines(
     postable: DataFrame, order_dates: DataFrame, labels: RuleBook, lookback: Lookback
 ) -> DataFrame:
-    """Post all rules, with dates filled in and every line placed in the chart of accounts."""
-    journal_columns = postable.columns
-    lines = post(fill_dates(postable, order_dates, lookback), labels=labels)
-    return spread_accounts(classify(lines)).selectExpr(
-        *(name for name in MONTHLY_JOURNAL_COLUMNS if name in journal_columns), *POSTED_COLUMNS
-    )
+    """The lines of all rules, with dates filled in and their place in the chart of accounts."""
+    return classify(post(fill_dates(postable, order_dates, lookback), labels=labels))
+
+
+def journal_report(lines: DataFrame) -> DataFrame:
+    """Each of the `dated_lines` with its whole journal row and one column per account."""
+    return spread_accounts(lines).selectExpr(*MONTHLY_JOURNAL_COLUMNS, *POSTED_COLUMNS)
 
 
 def fill_dates(rows: DataFrame, order_dates: DataFrame, lookback: Lookback) -> DataFrame:
@@ -41,38 +43,27 @@ def fill_dates(rows: DataFrame, order_dates: DataFrame, lookback: Lookback) -> D
         F.min("i_fund_release_date").alias("_released"),
         F.min("w_transaction_date").alias("_moved"),
     )
-    # Rows without an order are many and share a few placeholders, so their key is salted.
-    salt = F.xxhash64("w_transaction_date", "w_amount", "w_ending_balance").cast("string")
-    keyed = rows.withColumn("_number", F.when(names_an_order(), F.col("order_number")).otherwise(salt))
-    in_reach = F.filter(
-        "_order_days", lambda day: lookback.covers_or_is(month_of(day), "report_month")
-    )
-    ordered = F.col("_ordered")
-    found = [F.when(ordered.isNotNull(), F.col(name)) for name in ("_ordered", "_released", "_moved")]
+    in_reach = f"filter(_order_days, day -> {lookback.covers_or_is(month_sql('day'))})"
     filled = {}
-    for (month, time), value in zip(MONTH_SOURCES.items(), found):
-        filled[time] = F.coalesce(time, value)
-        filled[month] = F.coalesce(month, month_of(value))
+    for (month, time), fact in zip(MONTH_SOURCES.items(), ("_ordered", "_released", "_moved")):
+        value = f"if(_ordered IS NULL, NULL, {fact})"
+        filled[time] = F.expr(f"coalesce({time}, {value})")
+        filled[month] = F.expr(f"coalesce({month}, {month_sql(value)})")
     return (
-        keyed.join(known.withColumnRenamed("order_number", "_number"), ["folder_id", "_number"], "left")
-        .withColumn("_ordered", F.when(names_an_order(), F.array_min(in_reach)))
+        look_up_order(rows, known, ORDER_KEY, salt="hash(w_transaction_date, w_ending_balance)")
+        .selectExpr("*", f"array_min({in_reach}) AS _ordered")
         .withColumns(filled)
-        .selectExpr(rows.columns)
+        .drop("_order_days", "_ordered", "_released", "_moved")
     )
 
 
-def on_dashboard() -> Column:
-    """Whether a line has all its months and store attributes."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in DASHBOARD_KEYS))
-
-
-def dashboard(report: DataFrame, keep_null_keys: bool = False) -> DataFrame:
-    """Sum the report by months, store and categories.
+def dashboard(lines: DataFrame, keep_null_keys: bool = False) -> DataFrame:
+    """Sum the report, or the `dated_lines` behind it, by months, store and categories.
 
     Lines with a null key, such as withdrawals and unpaid orders, are left out unless
     `keep_null_keys` is set; only then do the totals tie to the report. The o_, i_ and w_ amounts
     count once per line of their row, so only the value and account columns add up across rows.
     """
-    lines = report if keep_null_keys else report.filter(on_dashboard())
+    lines = lines if keep_null_keys else lines.filter(ON_DASHBOARD)
     sums = totals(["o_total_product_price", *INCOME_AMOUNTS, "w_amount", *VALUES])
     return spread_accounts(lines.groupBy(DASHBOARD_KEYS).agg(*sums))

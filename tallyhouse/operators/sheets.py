@@ -22,7 +22,7 @@ def sheet_records(sheet_rows: DataFrame) -> DataFrame:
     return (
         _data_rows(sheet_rows)
         .join(_header_rows(sheet_rows), _SHEET)
-        .select("sheet_id", "row_no", "header_cells", F.posexplode("cells").alias("at", "cell_text"))
+        .select("*", F.posexplode("cells").alias("at", "cell_text"))
         .filter("cell_text != ''")
         .selectExpr(
             "sheet_id",

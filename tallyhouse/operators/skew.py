@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 # Session setting: a key with no more rows than this is never worth splitting.
 MIN_HOT_ROWS = "spark.tallyhouse.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = 100_000
-_BUCKETS_PER_TASK = 16
+_BUCKETS_PER_SHARE = 16
 _MIN_TASKS = 8
+# However many tasks there are, a key below this fraction of the rows counts as ordinary.
+_MAX_SHARES = 4096
 
 
 @dataclass(frozen=True)
@@ -53,8 +55,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 def hot_keys_by_side(sides: Sequence[DataFrame], keys: Sequence[str]) -> list[HotKeys]:
     """Scan the key columns once. A bucket that is hot on several sides goes to its largest."""
     spark = sides[0].sparkSession
-    tasks = task_count(spark)
-    bucket_count = tasks * _BUCKETS_PER_TASK
+    shares = min(task_count(spark), _MAX_SHARES)
+    bucket_count = shares * _BUCKETS_PER_SHARE
     floor = int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
     bucket = _bucket(keys, bucket_count).alias("bucket")
     tagged = [side.select(F.lit(n).alias("side"), bucket) for n, side in enumerate(sides)]
@@ -63,7 +65,7 @@ def hot_keys_by_side(sides: Sequence[DataFrame], keys: Sequence[str]) -> list[Ho
     owners = {
         number: side
         for side, number, size in sorted(counts, key=lambda row: row["count"])
-        if size > max(floor, totals[side] / tasks)
+        if size > max(floor, totals[side] / shares)
     }
     return [
         HotKeys(tuple(keys), bucket_count, tuple(b for b, side in owners.items() if side == n))

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import holds, text_array
-
-STORE_ATTRIBUTES = ["store_id", "country", "currency", "platform", "store"]
+from tallyhouse.functions.columns import text_array
+from tallyhouse.sources.layouts import STORE_ATTRIBUTES
 
 _ENVELOPE = "stores map<string, array<string>>, ended boolean, _corrupt_record string"
 _STRICT_JSON = {
@@ -46,7 +45,7 @@ def with_store_attributes(rows: DataFrame, stores: DataFrame, strict: bool = Fal
     joined = rows.join(known, "folder_id", "left")
     if strict:
         complaint = F.concat(F.lit("store is not configured: "), "folder_id")
-        joined = joined.filter(F.assert_true(holds(F.col("_known")), complaint).isNull())
+        joined = joined.filter(F.assert_true("_known", complaint).isNull())
     return joined.drop("_known")
 
 

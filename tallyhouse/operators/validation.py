@@ -13,13 +13,13 @@ from tallyhouse.functions.money import or_zero
 from tallyhouse.operators import headers
 from tallyhouse.operators.manifest import loadable_exports, newest_exports, of_kind
 from tallyhouse.operators.sequencing import with_first_seq
-from tallyhouse.operators.stores import STORE_ATTRIBUTES
+from tallyhouse.settings import FILES_PER_FOLDER
 from tallyhouse.sources import decoding
 from tallyhouse.sources.books import with_months
-from tallyhouse.sources.layouts import Layout
+from tallyhouse.sources.layouts import MARKETPLACE, STORE_ATTRIBUTES, Layout
 from tallyhouse.sources.scratch import stage
 
-ACCEPTED = "accepted"
+ACCEPTED, UNREADABLE = "accepted", "unreadable"
 VERDICT_COLUMNS = ["file_path", "kind", "folder_id", "verdict", "data_rows"]
 ORIGIN_COLUMNS = ["file_path", "modified_at"]
 
@@ -65,7 +65,7 @@ class CheckedExports:
         return with_months(headers.typed_rows(rows, self.layout, keep), self.layout)
 
     def header_problems(self) -> DataFrame:
-        """Per used sheet, the headers that are missing, unexpected or repeated."""
+        """Per used sheet of a readable file, the headers missing, unexpected or repeated."""
         found, expected = F.col("headers"), text_array(self.layout.headers)
         again = F.filter(found, lambda header, at: F.array_position(found, header) <= at)
         problems = {
@@ -74,29 +74,44 @@ class CheckedExports:
             "repeated": F.array_intersect(expected, again),
         }
         entries = [part for name, listed in problems.items() for part in (F.lit(name), listed)]
-        return self.sheets.select(
-            "file_path", "sheet_name", F.explode(F.create_map(entries)).alias("problem", "listed")
-        ).select("file_path", "sheet_name", F.explode("listed").alias("header"), "problem")
-
-
-def check_exports(
-    files: DataFrame, stores: DataFrame, layout: Layout, files_per_folder: int | None
-) -> CheckedExports:
-    """Validate the newest exports of one kind in every store's folder, or all if None."""
-    files = of_kind(files, layout.kind)
-    listing = loadable_exports(files, stores)
-    if files_per_folder is not None:
-        listing = newest_exports(listing, files_per_folder)
-    listing = stage(listing, "export-listing")
-    size, fingerprint = listing.selectExpr(
-        "coalesce(sum(size_bytes), 0)",
-        "concat_ws(':', count(*), bit_xor(xxhash64(file_path, modified_at, size_bytes)))",
-    ).first()
-    picked = decoding.spread(files.join(listing, "file_path", "left_semi"), size)
-    grid = stage(decoding.decode_exports(picked), "export-grid")
-    sheets = stage(_used_sheets(grid, layout), "export-sheets")
-    verdicts = stage(_verdicts(listing, grid, sheets, layout), "export-verdicts")
-    return CheckedExports(layout, fingerprint, grid, sheets, verdicts)
+        readable = self.verdicts.filter(F.col("verdict") != UNREADABLE)
+        return (
+            self.sheets.join(readable, "file_path", "left_semi")
+            .select("*", F.explode(F.create_map(entries)).alias("problem", "listed"))
+            .select("file_path", "sheet_name", F.explode("listed").alias("header"), "problem")
+        )
+
+
+@dataclass(frozen=True)
+class ExportTree:
+    """The export files of the configured stores, of which a load picks the newest per folder.
+
+    `files` is a table with their content or a listing from `list_tree`. A `files_per_folder` of
+    None picks all. `marketplace` is the name by which the marketplace calls itself in headers.
+    """
+
+    files: DataFrame
+    stores: DataFrame
+    files_per_folder: int | None = FILES_PER_FOLDER
+    marketplace: str = MARKETPLACE
+
+    def check(self, layout: Layout) -> CheckedExports:
+        """Validate the picked exports of one kind. Only their content is shuffled and decoded."""
+        layout = layout.for_marketplace(self.marketplace)
+        files = of_kind(self.files, layout.kind)
+        listing = loadable_exports(files)
+        if self.files_per_folder is not None:
+            listing = newest_exports(listing, self.files_per_folder)
+        listing = stage(listing.join(self.stores, "folder_id"), "export-listing")
+        size, fingerprint = listing.selectExpr(
+            "coalesce(sum(size_bytes), 0)",
+            "concat_ws(':', count(*), bit_xor(xxhash64(file_path, modified_at, size_bytes)))",
+        ).first()
+        picked = decoding.spread(files.join(listing, "file_path", "left_semi"), size)
+        grid = stage(decoding.decode_exports(picked), "export-grid")
+        sheets = stage(_used_sheets(grid, layout), "export-sheets")
+        verdicts = stage(_verdicts(listing, grid, sheets, layout), "export-verdicts")
+        return CheckedExports(layout, fingerprint, grid, sheets, verdicts)
 
 
 def content_problems() -> list[tuple[str, Column]]:
@@ -165,8 +180,9 @@ def _verdicts(listing: DataFrame, grid: DataFrame, sheets: DataFrame, layout: La
         .join(columns, "file_path", "left")
         .join(rows, "file_path", "left")
     )
+    problems = [(UNREADABLE, unreadable), ("no_sheet", no_sheet), *content_problems()]
     return (
-        with_verdict(facts, [("unreadable", unreadable), ("no_sheet", no_sheet), *content_problems()])
+        with_verdict(facts, problems)
         .withColumn("data_rows", F.when(F.col("verdict") == ACCEPTED, or_zero("data_rows")))
         .drop("error", "missing", "bad_cell")
     )

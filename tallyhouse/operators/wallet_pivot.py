@@ -86,7 +86,7 @@ def control_totals(wallet: DataFrame, pivot: DataFrame) -> DataFrame:
     """Each store's total before and after the pivot, and the rows that the pivot does not take."""
     before = wallet.select("folder_id", "amount", (~_belongs_to_an_order()).alias("dropped"))
     amounts = [name for name in pivot.columns if name not in _KEYS]
-    after = pivot.select("folder_id", row_sum(amounts).alias("spread"))
+    after = pivot.selectExpr("folder_id", f"{row_sum(amounts)} AS spread")
     return (
         stack([before, after])
         .groupBy("folder_id")

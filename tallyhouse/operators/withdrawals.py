@@ -4,10 +4,10 @@ Movements are ordered by transaction_date and then txn_seq. Repeated withdrawals
 their type; everywhere else a withdrawal is recognised by its description.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import flag, holds
+from tallyhouse.functions.columns import flag
 from tallyhouse.functions.money import total
 from tallyhouse.functions.wording import WITHDRAWAL_TYPE, is_withdrawal
 from tallyhouse.operators.ordered import OrderedGroups, group_max, running_sum
@@ -16,6 +16,8 @@ from tallyhouse.sources.books import with_months
 from tallyhouse.sources.layouts import WALLET
 
 LEDGER_ORDER = ["transaction_date", "txn_seq"]
+# SQL for one value that sorts a store's movements from oldest to newest.
+LEDGER_PLACE = f"struct({', '.join(LEDGER_ORDER)})"
 WALLET_MONTH = ["folder_id", "month_wallet"]
 
 
@@ -23,11 +25,6 @@ def dated(wallet: DataFrame) -> DataFrame:
     return wallet.filter("transaction_date IS NOT NULL")
 
 
-def ledger_place() -> Column:
-    """A value that sorts a store's movements from oldest to newest."""
-    return F.struct(*LEDGER_ORDER)
-
-
 def dedupe_withdrawals(wallet: DataFrame) -> DataFrame:
     """The dated rows, without withdrawals that repeat an earlier row's store, day and amount.
 
@@ -35,12 +32,15 @@ def dedupe_withdrawals(wallet: DataFrame) -> DataFrame:
     withdrawals send their whole row through it.
     """
     wallet = dated(wallet)
-    withdrawal = F.col("transaction_type").eqNullSafe(WITHDRAWAL_TYPE)
-    first_of_day = wallet.groupBy("folder_id", F.col("transaction_date").cast("date"), "amount").agg(
-        F.min_by(F.when(withdrawal, F.struct("*")), ledger_place()).alias("withdrawal")
+    withdrawal = f"transaction_type <=> '{WITHDRAWAL_TYPE}'"
+    first_if_withdrawal = f"min_by(if({withdrawal}, struct(*), NULL), {LEDGER_PLACE}) AS kept"
+    withdrawals = (
+        wallet.groupBy("folder_id", F.expr("date(transaction_date)"), "amount")
+        .agg(F.expr(first_if_withdrawal))
+        .filter("kept IS NOT NULL")
+        .select("kept.*")
     )
-    kept = first_of_day.filter("withdrawal IS NOT NULL").select("withdrawal.*")
-    return wallet.filter(~withdrawal).unionByName(kept)
+    return wallet.filter(f"NOT {withdrawal}").unionByName(withdrawals)
 
 
 def withdrawal_flags(wallet: DataFrame) -> DataFrame:
@@ -48,48 +48,45 @@ def withdrawal_flags(wallet: DataFrame) -> DataFrame:
 
     The month's last withdrawal, the `cutoff`, takes along everything up to itself. If it left a
     balance that the movements just before it add up to exactly, those stayed behind; `left_from`
-    is the oldest of them.
+    is the oldest of them. An unknown amount ends the search for such a run.
     """
     wallet = with_months(dated(wallet), WALLET)
-    place, amount = ledger_place(), F.col("amount")
-    cutoff, balance = F.col("cutoff.place"), F.col("cutoff.ending_balance")
-    older = place < cutoff
-    adds_up = older & (balance > 0) & (F.col("_sum") == balance) & F.col("_unknown").isNull()
-    as_cutoff = F.struct(place.alias("place"), "ending_balance")
+    older = f"{LEDGER_PLACE} < cutoff.place"
+    adds_up = f"{older} AND cutoff.balance > 0 AND _sum = cutoff.balance AND _unknown = 0"
+    as_cutoff = F.expr(f"struct({LEDGER_PLACE} AS place, ending_balance AS balance)")
     newest_first = [F.desc(name) for name in LEDGER_ORDER]
     hot = hot_keys(wallet, WALLET_MONTH)
     months = (
         OrderedGroups.of(dedupe_withdrawals(wallet), WALLET_MONTH, newest_first, hot)
         .scan(cutoff=group_max(F.when(is_withdrawal(), as_cutoff)))
         .scan(
-            _sum=running_sum(F.when(older, amount)),
-            _unknown=running_sum(F.when(older & amount.isNull(), 1)),
+            _sum=running_sum(f"if({older}, amount, NULL)"),
+            _unknown=running_sum(flag(f"{older} AND amount IS NULL")),
         )
-        .scan(left_from=group_max(F.when(adds_up, place)))
+        .scan(left_from=group_max(f"if({adds_up}, {LEDGER_PLACE}, NULL)"))
     )
-    left_behind = holds(older & (place >= F.col("left_from")))
-    withdrawn = flag((place <= cutoff) & ~left_behind)
+    left_behind = f"{older} AND {LEDGER_PLACE} >= left_from"
+    withdrawn = flag(f"{LEDGER_PLACE} <= cutoff.place AND ({left_behind}) IS NOT TRUE")
     return months.rows.withColumn("wp_has_been_withdrawn", withdrawn).drop("_sum", "_unknown")
 
 
 def withdrawal_cutoffs(flagged: DataFrame) -> DataFrame:
     """Each store-month's last withdrawal and how it turned out, from `withdrawal_flags`."""
-    pending = F.col("wp_has_been_withdrawn") == 0
     outcome = (
         F.when(F.col("cutoff").isNull(), "none")
         .when(F.col("left_from").isNotNull(), "partial")
-        .when(F.col("cutoff.ending_balance") > 0, "unmatched")
+        .when(F.col("cutoff.balance") > 0, "unmatched")
         .otherwise("full")
     )
     return flagged.groupBy(
         *WALLET_MONTH,
         F.col("cutoff.place.txn_seq").alias("cutoff_txn_seq"),
-        F.col("cutoff.ending_balance").alias("cutoff_balance"),
+        F.col("cutoff.balance").alias("cutoff_balance"),
         outcome.alias("outcome"),
     ).agg(
-        F.count_if(~pending).alias("withdrawn_rows"),
-        F.count_if(pending).alias("pending_rows"),
-        total("amount", pending).alias("pending_amount"),
+        F.expr("count_if(wp_has_been_withdrawn = 1) AS withdrawn_rows"),
+        F.expr("count_if(wp_has_been_withdrawn = 0) AS pending_rows"),
+        total("amount", where="wp_has_been_withdrawn = 0").alias("pending_amount"),
     )
 
 

@@ -67,7 +67,7 @@ def journal_dashboard(
     """The posted journal summed by months, store and account classes."""
     data = Context(spark, folder)
     work = data.bookkeeping(calendar, without=INCOME_TEXTS)
-    table = close.write_dashboard(data.warehouse, work, work.report(data.labels))
+    table = close.write_dashboard(data.warehouse, work, work.lines(data.labels))
     return table.drop(*_PRO_RATA_AMOUNTS)
 
 
@@ -76,8 +76,8 @@ def complete_dashboard(
 ) -> DataFrame:
     """The dashboard with the lines that lack a month or store attribute, so that it ties."""
     data = Context(spark, folder)
-    report = data.bookkeeping(calendar, without=INCOME_TEXTS).report(data.labels)
-    return dashboard(report, keep_null_keys=True)
+    lines = data.bookkeeping(calendar, without=INCOME_TEXTS).lines(data.labels)
+    return dashboard(lines, keep_null_keys=True)
 
 
 def dashboard_export(
@@ -88,9 +88,9 @@ def dashboard_export(
 ) -> DataFrame:
     """Publish the dashboard as CSV files in place of the previous export, and read them back."""
     data = Context(spark, folder)
-    report = data.bookkeeping(calendar, without=INCOME_TEXTS).report(data.labels)
+    lines = data.bookkeeping(calendar, without=INCOME_TEXTS).lines(data.labels)
     export = CsvExport(spark, destination or scratch_path(spark, "dashboard-export"))
-    export.overwrite(dashboard(report))
+    export.overwrite(dashboard(lines))
     return export.read().drop(*_PRO_RATA_AMOUNTS)
 
 
@@ -120,8 +120,8 @@ def dashboard_tie_out(
 ) -> DataFrame:
     """Per account, how much of the posted journal the dashboard leaves out."""
     data = Context(spark, folder)
-    report = data.bookkeeping(calendar, without=DETAIL_COLUMNS).report(data.labels)
-    return statements.dashboard_tie_out(report)
+    lines = data.bookkeeping(calendar, without=DETAIL_COLUMNS).lines(data.labels)
+    return statements.dashboard_tie_out(lines)
 
 
 def receivables_rollforward(

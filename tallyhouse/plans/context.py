@@ -1,13 +1,14 @@
 """What the ready-made queries have in common."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.concurrency import once
 from tallyhouse.operators.bookkeeping import Bookkeeping
 from tallyhouse.operators.categories import RuleBook
 from tallyhouse.operators.stores import store_dimension
+from tallyhouse.operators.validation import ExportTree
 from tallyhouse.settings import Calendar
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.scratch import scratch_path
@@ -17,15 +18,19 @@ from tallyhouse.sources.warehouse import Warehouse
 class Context(Inputs):
     """An input folder with its settings read, and a fresh warehouse to write to."""
 
-    @cached_property
+    @once
     def stores(self) -> DataFrame:
         return store_dimension(self.read("store_config"))
 
-    @cached_property
+    @once
     def labels(self) -> RuleBook:
         return RuleBook.load(self.read("wallet_rules"))
 
-    @cached_property
+    @once
+    def exports(self) -> ExportTree:
+        return ExportTree(self.read("export_files"), self.stores)
+
+    @once
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, scratch_path(self.spark, "warehouse"))
 

@@ -17,7 +17,7 @@ from tallyhouse.sources.scratch import stage
 
 def store_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The configured stores, a later settings slot overriding an earlier one."""
-    warn_about(invalid_store_slots(spark, folder).select("slot_no"), "settings slots are invalid")
+    warn_about(invalid_store_slots(spark, folder).select("slot_no"), "invalid settings slots")
     return Context(spark, folder).stores
 
 
@@ -29,15 +29,13 @@ def invalid_store_slots(spark: SparkSession, folder: str) -> DataFrame:
 def export_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The loadable exports of every configured store, ranked from newest to oldest per folder."""
     data = Context(spark, folder)
-    exports = manifest.loadable_exports(data.read("export_files"), data.stores)
-    return manifest.with_recency(exports.select(manifest.MANIFEST_COLUMNS))
+    return manifest.export_manifest(data.read("export_files"), data.stores)
 
 
 def latest_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The newest export of each kind for every store, and the folders that have none."""
     data = Context(spark, folder)
-    exports = manifest.loadable_exports(data.read("export_files"), data.stores)
-    return manifest.latest_exports(exports, data.stores)
+    return manifest.latest_exports(data.read("export_files"), data.stores)
 
 
 def ignored_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,8 +47,7 @@ def ignored_files(spark: SparkSession, folder: str) -> DataFrame:
 def mirror_sync_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The files to upload and to download so that the export tree and its mirror agree."""
     data = Context(spark, folder)
-    files, remote_files = data.read("export_files"), data.read("remote_files")
-    plan_mirror_sync(data.warehouse, files, remote_files, data.stores)
+    plan_mirror_sync(data.warehouse, data.exports, data.read("remote_files"))
     return data.warehouse.table("mirror_plan").read()
 
 
@@ -90,5 +87,5 @@ def _decoded(data: Context, ending: str, decode: Callable[[DataFrame], DataFrame
     files = data.read("export_files").filter(F.col("file_path").endswith(ending))
     size = with_size(files).agg(F.sum("size_bytes")).first()[0] or 0
     grid = stage(decode(decoding.spread(files, size)), "export-grid")
-    warn_about(decoding.failures(grid), "files cannot be decoded")
+    warn_about(decoding.failures(grid), "files that cannot be decoded")
     return decoding.cell_rows(grid)

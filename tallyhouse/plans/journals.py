@@ -1,13 +1,16 @@
 """Reconciliation, across months and within each month, and what is carried between months."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.periods import Lookback
 from tallyhouse.jobs import close
 from tallyhouse.operators import carry, monthly, statements
 from tallyhouse.operators.reconcile import INCOME_AMOUNTS, INCOME_TEXTS
-from tallyhouse.operators.stores import STORE_ATTRIBUTES
 from tallyhouse.plans.context import Context
 from tallyhouse.settings import DEFAULT_CALENDAR, Calendar
+from tallyhouse.sources.layouts import STORE_ATTRIBUTES
 
 # Payout amounts that are notes on a payout and no part of its total.
 _MEMO_AMOUNTS = INCOME_AMOUNTS[INCOME_AMOUNTS.index("i_total_income") + 1 :]
@@ -67,6 +70,11 @@ def carry_months(
     return carry.carry_months(data.read("wallet_ledger"), periods, calendar.lookback)
 
 
+def carry_months_by_30_days(spark: SparkSession, folder: str) -> DataFrame:
+    """As `carry_months`, for books that look back in steps of 30 days and can skip February."""
+    return carry_months(spark, folder, replace(DEFAULT_CALENDAR, lookback=Lookback(step_days=30)))
+
+
 def collected_receivables(
     spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:

@@ -1,15 +1,16 @@
 """Validating export files and loading them into typed tables."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.concurrency import side_by_side
 from tallyhouse.jobs import ingest
 from tallyhouse.jobs.ingest import WriteMode
-from tallyhouse.jobs.runs import side_by_side
 from tallyhouse.operators.overlaps import overlap_groups
 from tallyhouse.operators.skew import stack
-from tallyhouse.operators.validation import VERDICT_COLUMNS, CheckedExports, check_exports
+from tallyhouse.operators.validation import VERDICT_COLUMNS, CheckedExports
 from tallyhouse.plans.context import Context
 from tallyhouse.settings import FILES_PER_FOLDER
 from tallyhouse.sources.layouts import INCOME, LAYOUTS, ORDERS, WALLET, Layout
@@ -23,8 +24,8 @@ def ingest_run(
 ) -> DataFrame:
     """Compare the mirror, load all three kinds of export, and report per store and kind."""
     data = Context(spark, folder)
-    files, remote_files = data.read("export_files"), data.read("remote_files")
-    run = ingest.ingest(data.warehouse, files, data.stores, remote_files, mode, files_per_folder)
+    tree = replace(data.exports, files_per_folder=files_per_folder)
+    run = ingest.ingest(data.warehouse, tree, data.read("remote_files"), mode)
     return ingest.ingest_summary(run, data.stores)
 
 
@@ -43,17 +44,14 @@ def rejected_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Headers that are missing, unknown or repeated, per export file and sheet."""
-    data = Context(spark, folder)
-    check = partial(check_exports, data.read("export_files"), data.stores)
-    checked = side_by_side(spark, [partial(check, layout, FILES_PER_FOLDER) for layout in LAYOUTS])
+    tree = Context(spark, folder).exports
+    checked = side_by_side(spark, [partial(tree.check, layout) for layout in LAYOUTS])
     return stack([exports.header_problems() for exports in checked])
 
 
 def overlapping_export_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of order exports that share orders, which loading them together counts twice."""
-    data = Context(spark, folder)
-    files = data.read("export_files")
-    return overlap_groups(check_exports(files, data.stores, ORDERS, FILES_PER_FOLDER))
+    return overlap_groups(Context(spark, folder).exports.check(ORDERS))
 
 
 def load_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,19 +85,16 @@ def upsert_wallet(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _validate_all(data: Context) -> list[CheckedExports]:
-    validate = partial(ingest.validate_exports, data.warehouse, data.read("export_files"), data.stores)
+    validate = partial(ingest.validate_exports, data.warehouse, data.exports)
     return side_by_side(data.spark, [partial(validate, layout) for layout in LAYOUTS])
 
 
 def _load(data: Context, layout: Layout) -> DataFrame:
-    exports = ingest.load_exports(data.warehouse, data.read("export_files"), data.stores, layout)
-    table = data.warehouse.table(layout.table)
-    rows = table.read() if table.exists() else exports.records()
-    return rows.selectExpr(ingest.loaded_columns(layout))
+    ingest.load_exports(data.warehouse, data.exports, layout)
+    return data.warehouse.source(layout).drop("txn_seq")
 
 
 def _merge(data: Context, layout: Layout) -> DataFrame:
     ingest.adopt_table(data.warehouse, data.read(layout.table), layout)
-    files = data.read("export_files")
-    ingest.load_exports(data.warehouse, files, data.stores, layout, WriteMode.MERGE)
-    return data.warehouse.table(layout.table).read().selectExpr("folder_id", *layout.names())
+    ingest.load_exports(data.warehouse, data.exports, layout, WriteMode.MERGE)
+    return data.warehouse.source(layout).selectExpr("folder_id", *layout.names())

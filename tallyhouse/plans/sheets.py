@@ -25,7 +25,7 @@ def sheet_wallet_append(spark: SparkSession, folder: str) -> DataFrame:
     data = Context(spark, folder)
     adopt_table(data.warehouse, data.read(WALLET.table), WALLET)
     append_sheets(data.warehouse, data.read("sheet_rows"), WALLET)
-    return data.warehouse.table(WALLET.table).read().select("folder_id", *WALLET.names())
+    return data.warehouse.source(WALLET).select("folder_id", *WALLET.names())
 
 
 def text_to_epoch(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,8 @@ WITH candidates AS (
 )
 SELECT * EXCLUDE (edge_month, collect_months, oldest_month)
 FROM (
-    (FROM monthly_journal LIMIT 0) UNION ALL BY NAME (FROM settled) UNION ALL BY NAME (FROM refunded)
+    (FROM monthly_journal LIMIT 0)
+    UNION ALL BY NAME (FROM settled)
+    UNION ALL BY NAME (FROM refunded)
 )
 WHERE (month_wallet = edge_month) IS NOT TRUE

@@ -4,7 +4,8 @@ SELECT
     count(*) FILTER (source = 'order') AS order_versions,
     count(*) FILTER (source = 'income') AS income_rows,
     count(*) FILTER (source = 'wallet') AS credit_rows,
-    greatest(order_versions, 1) * greatest(income_rows, 1) * greatest(credit_rows, 1) AS combinations
+    greatest(order_versions, 1) * greatest(income_rows, 1) * greatest(credit_rows, 1)
+        AS combinations
 FROM (
     SELECT folder_id, order_number, 'order' AS source
     FROM order_lines

@@ -36,7 +36,8 @@ SELECT
     concat_ws(',', ordered, released, moved) AS merge_status,
     (ordered IS NOT NULL)::INT AS sheet_omset,
     CASE
-        WHEN wp_has_been_withdrawn = 1 AND wp_this_month_order = 1 AND wp_described_as_income = 1 THEN 1
+        WHEN wp_has_been_withdrawn = 1 AND wp_this_month_order = 1 AND wp_described_as_income = 1
+            THEN 1
         WHEN sheet_omset = 1 AND i_total_income = 0 THEN 1
         ELSE 0
     END AS sheet_wp,

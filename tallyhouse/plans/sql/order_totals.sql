@@ -4,5 +4,7 @@ SELECT
     count(*) AS line_count,
     sum(total_product_price) AS total_product_price
 FROM order_lines
-WHERE upper(order_status) <> 'BATAL' AND length(order_number) > 1 AND order_creation_time IS NOT NULL
+WHERE upper(order_status) <> 'BATAL'
+    AND length(order_number) > 1
+    AND order_creation_time IS NOT NULL
 GROUP BY ALL

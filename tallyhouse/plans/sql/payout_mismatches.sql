@@ -4,8 +4,9 @@ SELECT
     coalesce(released, 0) AS income_total,
     coalesce(credited, 0) AS wallet_total,
     wallet_total - income_total AS difference,
-    CASE WHEN credits IS NULL THEN 'no_credit' WHEN payouts IS NULL THEN 'no_payout' ELSE 'amount' END
-        AS problem
+    CASE
+        WHEN credits IS NULL THEN 'no_credit' WHEN payouts IS NULL THEN 'no_payout' ELSE 'amount'
+    END AS problem
 FROM (
     SELECT folder_id, order_number, count(*) AS payouts, sum(total_income) AS released
     FROM income_released GROUP BY ALL

@@ -11,7 +11,8 @@ WITH flows AS (
 SELECT
     folder_id, report_month,
     coalesce(sum(opened - cleared) OVER (
-        PARTITION BY folder_id ORDER BY report_month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        PARTITION BY folder_id ORDER BY report_month
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     ), 0) AS opening_balance,
     opened, cleared,
     opening_balance + opened - cleared AS closing_balance

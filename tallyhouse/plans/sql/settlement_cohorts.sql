@@ -11,6 +11,7 @@ WITH cohorts AS (
 )
 SELECT
     *,
-    sum(released) OVER (PARTITION BY folder_id, month_order ORDER BY months_later) AS released_so_far,
+    sum(released) OVER (PARTITION BY folder_id, month_order ORDER BY months_later)
+        AS released_so_far,
     months_later > 12 AS beyond_lookback
 FROM cohorts

@@ -3,7 +3,8 @@ WITH counted AS (
     SELECT
         folder_id, report_month,
         (SELECT count(*) FROM order_totals AS o
-         WHERE o.folder_id = m.folder_id AND strftime(order_day, '%Y%m') = m.report_month) AS order_count,
+         WHERE o.folder_id = m.folder_id
+            AND strftime(order_day, '%Y%m') = m.report_month) AS order_count,
         (SELECT count(*) FROM same_month_income AS i
          WHERE i.folder_id = m.folder_id AND i.report_month = m.report_month) AS income_count,
         (SELECT count(*) FROM movements AS w

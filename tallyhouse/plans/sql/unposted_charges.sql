@@ -10,5 +10,6 @@ SELECT
         AS unposted_total
 FROM income_released
 WHERE fund_release_date IS NOT NULL
-    AND (premium_fee <> 0 OR credit_card_fee <> 0 OR campaign_fee <> 0 OR import_vat_income_tax <> 0)
+    AND (premium_fee <> 0 OR credit_card_fee <> 0
+        OR campaign_fee <> 0 OR import_vat_income_tax <> 0)
 GROUP BY ALL

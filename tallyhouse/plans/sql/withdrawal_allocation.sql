@@ -17,5 +17,6 @@ SELECT
     debit.is_withdrawal
 FROM stretches AS credit
 JOIN stretches AS debit
-    ON credit.folder_id = debit.folder_id AND credit.begins < debit.ends AND debit.begins < credit.ends
+    ON credit.folder_id = debit.folder_id
+    AND credit.begins < debit.ends AND debit.begins < credit.ends
 WHERE credit.amount > 0 AND debit.amount < 0

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs.ingest import loaded_columns
 from tallyhouse.operators.reconcile import INCOME_TEXTS
 from tallyhouse.plans.context import Context
 from tallyhouse.settings import DEFAULT_CALENDAR, Calendar
@@ -15,7 +14,7 @@ def stream_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
     data = Context(spark, folder)
     files = data.stream("export_files")
     exports.follow_order_exports(data.warehouse, files, data.stores).awaitTermination()
-    return data.warehouse.table("newest_order_lines").read().selectExpr(loaded_columns(ORDERS))
+    return data.warehouse.table("newest_order_lines").read().selectExpr(ORDERS.stored_columns)
 
 
 def stream_wallet_dedupe(spark: SparkSession, folder: str) -> DataFrame:

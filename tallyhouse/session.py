@@ -10,10 +10,17 @@ DEFAULTS = {
     # costs the next step another shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting wherever every partition turns out small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A close compiles more classes than the default cache holds, and a stream needs them again.
+    "spark.sql.codegen.cache.maxEntries": "3000",
     # Recording a Python call site per expression dominates the time to plan a wide journal.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Worth giving to the executors' JVMs: wide journals make Spark generate much and long code.
+JAVA_OPTIONS = "-XX:+UseParallelGC -XX:-DontCompileHugeMethods -XX:ReservedCodeCacheSize=512m"
+
 
 def build_session(app_name: str = "tallyhouse", settings: dict | None = None) -> SparkSession:
     """Start or join a session. The master and the resources are left to `spark-submit`."""

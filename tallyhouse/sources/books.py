@@ -3,9 +3,11 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.epochs import utc_wall_clock
 from tallyhouse.functions.periods import month_of
-from tallyhouse.sources.layouts import LAYOUTS, Layout
+from tallyhouse.sources.layouts import LAYOUTS, Form, Layout
 
 ORDER_KEY = ["folder_id", "order_number"]
 PERIOD_KEY = ["folder_id", "report_month"]
@@ -23,6 +25,21 @@ class Books(NamedTuple):
         return cls(*map(with_months, (order_lines, income, wallet), LAYOUTS))
 
 
+def in_layout(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Rows from another system in the layout's columns and types.
+
+    Floating-point money becomes decimal, and times with a zone become wall-clock times in UTC.
+    A ledger that has no txn_seq is numbered in the order in which it is read.
+    """
+    types = dict(rows.dtypes)
+    zoned = [name for name in layout.names(Form.TIME) if types.get(name) == "timestamp"]
+    changes = {name: utc_wall_clock(name) for name in zoned}
+    if layout.sequenced and "txn_seq" not in types:
+        changes["txn_seq"] = F.monotonically_increasing_id()
+    casts = (f"cast({name} AS {sql_type}) AS {name}" for name, sql_type in layout.types.items())
+    return rows.withColumns(changes).selectExpr(*casts)
+
+
 def with_months(rows: DataFrame, layout: Layout) -> DataFrame:
     """Put the layout's month columns in front. Stored ones are kept: they prune partitions."""
     present = rows.columns

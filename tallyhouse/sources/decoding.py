@@ -106,10 +106,6 @@ def cell_rows(grid: DataFrame) -> DataFrame:
     return grid.filter("row_no > 0").drop("error")
 
 
-def sheet_list(grid: DataFrame) -> DataFrame:
-    return grid.filter("row_no = 0").select("file_path", "sheet_no", "sheet_name")
-
-
 def failures(grid: DataFrame) -> DataFrame:
     return grid.filter("error IS NOT NULL").select("file_path", "error")
 

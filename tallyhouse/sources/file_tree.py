@@ -27,7 +27,8 @@ def list_tree(spark: SparkSession, tree: str) -> DataFrame:
     for _ in range(3):
         folders = [entry for entry in entries if entry.type == fs.FileType.Directory]
         entries = [entry for entry in entries if entry.is_file]
-        entries += [child for f in folders for child in system.get_file_info(fs.FileSelector(f.path))]
+        for folder in folders:
+            entries += system.get_file_info(fs.FileSelector(folder.path))
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(tree)
@@ -36,9 +37,10 @@ def list_tree(spark: SparkSession, tree: str) -> DataFrame:
             if not found[0].is_file:
                 found = system.get_file_info(fs.FileSelector(path, True, recursive=True))
             files = [entry for entry in found if entry.is_file]
+            relative = [posixpath.relpath(file.path, root) for file in files]
             yield pa.record_batch(
                 {
-                    "file_path": pa.array([posixpath.relpath(f.path, root) for f in files], "string"),
+                    "file_path": pa.array(relative, "string"),
                     "modified_at": pa.array([f.mtime_ns // 1000 for f in files], "timestamp[us]"),
                     "size_bytes": pa.array([f.size for f in files], "int64"),
                     "tree": pa.array([tree] * len(files), "string"),

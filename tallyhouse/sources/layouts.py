@@ -1,11 +1,16 @@
 """The three kinds of export: where the headers stand, what they mean and how rows are keyed."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 from typing import NamedTuple
 
 from tallyhouse.functions.money import AMOUNT
 
+# Stands for the marketplace's own name wherever a header mentions it.
+MARKETPLACE = "platform"
+
+STORE_ATTRIBUTES = ["store_id", "country", "currency", "platform", "store"]
+
 
 class Form(Enum):
     """How the cells of a column are written."""
@@ -69,12 +74,32 @@ class Layout:
         """Column names in export order: those of the given forms, or all."""
         return [field.name for field in self.fields_of(*forms)]
 
+    def for_marketplace(self, name: str) -> "Layout":
+        """The layout with this marketplace's name in its headers. Column names stay."""
+        fields = (
+            field._replace(header=field.header.replace(MARKETPLACE, name.lower()))
+            for field in self.fields
+        )
+        return replace(self, fields=tuple(fields))
+
+    @property
+    def types(self) -> dict[str, str]:
+        """The columns of the typed rows, without derived months and store attributes."""
+        order = {"txn_seq": "bigint"} if self.sequenced else {}
+        return order | {"folder_id": "string"} | {f.name: f.form.sql_type for f in self.fields}
+
+    @property
+    def added_columns(self) -> list[str]:
+        """The text columns that a load puts in front of the typed rows."""
+        return [*dict(self.months), *STORE_ATTRIBUTES]
+
+    @property
+    def stored_columns(self) -> list[str]:
+        return [*self.added_columns, *self.types]
+
     @property
     def schema(self) -> str:
-        """The typed rows, without derived months and store attributes."""
-        columns = ["txn_seq bigint"] if self.sequenced else []
-        columns += ["folder_id string", *(f"{f.name} {f.form.sql_type}" for f in self.fields)]
-        return ", ".join(columns)
+        return ", ".join(f"{name} {sql_type}" for name, sql_type in self.types.items())
 
 
 def _fields(*rows: tuple[str, Form, str]) -> tuple[Field, ...]:

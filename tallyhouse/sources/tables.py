@@ -48,10 +48,10 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
-        self._commits = Location(spark, f"{self.path}/commits")
+        self._commits = Location(spark, f"{self.path}/commits/[0-9]*.json")
 
     def exists(self) -> bool:
-        return bool(self._commits.names())
+        return self._commits.last_match() is not None
 
     def has_applied(self, batch: Batch | None) -> bool:
         """Whether this batch is the last one that its feed committed here."""
@@ -127,11 +127,8 @@ class Table:
             commit_file.create_text(json.dumps(asdict(after)))
 
     def _latest(self) -> _Commit:
-        names = self._commits.names()
-        if not names:
-            return _Commit()
-        text = Location(self.spark, f"{self.path}/commits/{names[-1]}").read_text()
-        return _Commit(**json.loads(text))
+        newest = self._commits.last_match()
+        return _Commit(**json.loads(newest.read_text())) if newest else _Commit()
 
     def _folders_of(self, write: str) -> list[str]:
         if not self.partition_by:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.books import Books
-from tallyhouse.sources.layouts import LAYOUTS
+from tallyhouse.sources.layouts import LAYOUTS, Layout
 from tallyhouse.sources.storage import Location
 from tallyhouse.sources.tables import Table, no_rows
 
@@ -41,16 +41,16 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}", TABLES[name])
 
+    def source(self, layout: Layout) -> DataFrame:
+        """The rows of a source table; none if it has never been loaded."""
+        table = self.table(layout.table)
+        if table.exists():
+            return table.read()
+        added = "".join(f"{name} string, " for name in layout.added_columns)
+        return no_rows(self.spark, StructType.fromDDL(added + layout.schema))
+
     def books(self) -> Books:
-        """The three source tables. One that has never been loaded is empty."""
-        sources = []
-        for layout in LAYOUTS:
-            table = self.table(layout.table)
-            if table.exists():
-                sources.append(table.read())
-            else:
-                sources.append(no_rows(self.spark, StructType.fromDDL(layout.schema)))
-        return Books.of(*sources)
+        return Books(*map(self.source, LAYOUTS))
 
     def sql(self, query: str, parameters: dict | None = None) -> DataFrame:
         """Run a query over the stored tables, which become views under their names.

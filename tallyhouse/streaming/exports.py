@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.jobs.merge import fold_in
 from tallyhouse.operators.manifest import of_kind
-from tallyhouse.operators.validation import check_exports
-from tallyhouse.sources.layouts import ORDERS
+from tallyhouse.operators.validation import ExportTree
+from tallyhouse.sources.layouts import MARKETPLACE, ORDERS
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import Batch
 from tallyhouse.sources.warehouse import Warehouse
@@ -15,7 +15,11 @@ from tallyhouse.streaming.feeds import start_feed
 
 
 def follow_order_exports(
-    warehouse: Warehouse, files: DataFrame, stores: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    files: DataFrame,
+    stores: DataFrame,
+    every: str | None = None,
+    marketplace: str = MARKETPLACE,
 ) -> StreamingQuery:
     """Keep newest_order_lines: for each order and day, the lines of its newest export.
 
@@ -23,7 +27,7 @@ def follow_order_exports(
     """
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
-        exports = check_exports(arrived, stores, ORDERS, files_per_folder=None)
+        exports = ExportTree(arrived, stores, None, marketplace).check(ORDERS)
         warehouse.table("rejected_files").append(exports.rejected, batch)
         lines = stage(exports.records(), "arrived-lines")
         fold_in(warehouse.table("newest_order_lines"), lines, from_newest_file, batch)

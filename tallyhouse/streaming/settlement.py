@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.money import total_or_null
 from tallyhouse.functions.wording import is_order_credit, names_an_order
 from tallyhouse.jobs.merge import fold_in
 from tallyhouse.jobs.refresh import restate_periods
-from tallyhouse.jobs.runs import side_by_side
 from tallyhouse.operators.orders import SOURCES, merge_status
 from tallyhouse.operators.skew import stack
 from tallyhouse.sources.books import ORDER_KEY, Books

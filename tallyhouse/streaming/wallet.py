@@ -8,7 +8,7 @@ from tallyhouse.functions.money import total, totals
 from tallyhouse.functions.wording import is_withdrawal
 from tallyhouse.jobs.merge import fold_in, partitions_of
 from tallyhouse.operators.categories import RuleBook
-from tallyhouse.operators.withdrawals import LEDGER_ORDER, WALLET_MONTH, dated, ledger_place
+from tallyhouse.operators.withdrawals import LEDGER_ORDER, LEDGER_PLACE, WALLET_MONTH, dated
 from tallyhouse.sources.books import with_months
 from tallyhouse.sources.layouts import WALLET
 from tallyhouse.sources.scratch import stage
@@ -74,11 +74,11 @@ def follow_unwithdrawn_balances(
         if not table.has_applied(batch):
             stored = table.read() if table.exists() else arrived.limit(0)
             withdrawals = stored.unionByName(arrived).filter("is_withdrawal").groupBy("folder_id")
-            newest = stage(withdrawals.agg(F.max(ledger_place()).alias("cutoff")), "cutoffs")
-            closed = ledger_place() < F.col("cutoff")
+            newest = stage(withdrawals.agg(F.expr(f"max({LEDGER_PLACE}) AS cutoff")), "cutoffs")
+            closed = f"({LEDGER_PLACE} < cutoff)"
             months = partitions_of(table, stored.join(newest, "folder_id").filter(closed))
             rows = table.read(months).unionByName(arrived) if months else arrived
-            still_open = rows.join(newest, "folder_id", "left").filter(~closed.eqNullSafe(True))
+            still_open = rows.join(newest, "folder_id", "left").filter(f"{closed} IS NOT TRUE")
             table.overwrite_partitions(still_open.drop("cutoff"), months, batch)
         warehouse.table("unwithdrawn_balances").overwrite(_balances(table.read()))
 
@@ -93,5 +93,5 @@ def _balances(open_movements: DataFrame) -> DataFrame:
         F.expr("max(txn_seq) FILTER (WHERE is_withdrawal) AS withdrawal_txn_seq"),
         F.expr("max(transaction_date) FILTER (WHERE is_withdrawal) AS withdrawn_at"),
         F.expr("count_if(NOT is_withdrawal) AS pending_rows"),
-        total("amount", ~F.col("is_withdrawal")).alias("pending_amount"),
+        total("amount", where="NOT is_withdrawal").alias("pending_amount"),
     )
