@@ -18,6 +18,11 @@ def flag(condition: str) -> Column:
     return F.expr(f"if({condition}, 1, 0)")
 
 
+def computed_once(value: ColumnOrName) -> Column:
+    """A costly value as a generator of one row, which Spark cannot copy into later filters."""
+    return F.explode(F.array(as_column(value)))
+
+
 def sql_text(text: str) -> str:
     """The text as a SQL constant. Anything that could need escaping is written in hexadecimal."""
     if re.fullmatch(r"[\w .,:()/%-]*", text):

@@ -13,9 +13,9 @@ from tallyhouse.jobs.merge import replace_periods
 from tallyhouse.jobs.runs import Run, warn_about
 from tallyhouse.operators.bookkeeping import Bookkeeping
 from tallyhouse.operators.categories import RuleBook
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.reconcile import wide_order_journal
 from tallyhouse.operators.report import dashboard, journal_report
-from tallyhouse.operators.skew import stack
 from tallyhouse.settings import Calendar
 from tallyhouse.sources.books import PERIOD_KEY, Books
 from tallyhouse.sources.tables import Batch, Table

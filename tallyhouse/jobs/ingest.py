@@ -13,9 +13,9 @@ from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.jobs.merge import upsert
 from tallyhouse.jobs.runs import Run, warn_about
 from tallyhouse.operators import mirror
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.manifest import EXPORT_FOLDER
 from tallyhouse.operators.sheets import check_sheets
-from tallyhouse.operators.skew import stack
 from tallyhouse.operators.stores import for_each_store, with_store_attributes
 from tallyhouse.operators.validation import ACCEPTED, CheckedExports, ExportTree
 from tallyhouse.sources.books import Books, in_layout, with_months

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import total
 from tallyhouse.functions.periods import days_of
 from tallyhouse.functions.wording import names_an_order
-from tallyhouse.operators.skew import stack
+from tallyhouse.operators.frames import stack
 from tallyhouse.sources.books import ORDER_KEY
 from tallyhouse.sources.scratch import stage
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import row_sum, total
 from tallyhouse.functions.periods import within_days
 from tallyhouse.functions.wording import is_order_credit, names_an_order
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.orders import is_valid_line, order_day, order_totals, valid_lines
-from tallyhouse.operators.skew import stack
+from tallyhouse.operators.skew import hot_keys, salted_join
 from tallyhouse.sources.books import ORDER_KEY, Books
 
 # The oldest age in days that each band holds; anything older is in the last band.
@@ -40,7 +41,7 @@ def duplicate_keys(books: Books) -> DataFrame:
 def mark_repeats(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Every row whose key occurs more than once, with the number of rows that share it."""
     repeated = rows.groupBy(keys).agg(F.count("*").alias("key_rows")).filter("key_rows > 1")
-    return rows.join(repeated, keys)
+    return salted_join(rows, repeated, keys, "inner", hot_keys(rows, keys))
 
 
 def payout_mismatches(income: DataFrame, wallet: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import once, side_by_side
 from tallyhouse.operators import carry, monthly, reconcile
+from tallyhouse.operators.accounts import classify
 from tallyhouse.operators.categories import RuleBook
-from tallyhouse.operators.postings import POSTING_RULES, postable_rows
+from tallyhouse.operators.postings import POSTING_RULES, post, postable_rows
 from tallyhouse.operators.reconcile import HotOrders, OrderScope
-from tallyhouse.operators.report import dated_lines
+from tallyhouse.operators.report import fill_dates
 from tallyhouse.settings import Calendar
 from tallyhouse.sources.books import PERIOD_KEY, Books
 from tallyhouse.sources.scratch import stage
@@ -50,6 +51,11 @@ class Bookkeeping:
     def month_scope(self) -> Books:
         return monthly.month_scope(self.books, self.calendar.report_months)
 
+    @once
+    def hot_orders(self) -> HotOrders:
+        """Of any date, and with placeholder numbers, which journal rows carry along."""
+        return HotOrders.of(self.books.income, self.books.wallet)
+
     @once
     def order_journal(self) -> DataFrame:
         return reconcile.order_journal(self.order_scope, self.stores)
@@ -66,7 +72,7 @@ class Bookkeeping:
 
     @once
     def reconciled(self) -> DataFrame:
-        return monthly.reconcile_months(self.month_scope, HotOrders.of(self.month_scope))
+        return monthly.reconcile_months(self.month_scope)
 
     @once
     def monthly_journal(self) -> DataFrame:
@@ -94,21 +100,22 @@ class Bookkeeping:
 
     @once
     def collected(self) -> DataFrame:
-        inputs = self._together("history", "order_journal", "carry_months")
+        inputs = self._together("history", "order_journal", "carry_months", "hot_orders")
         return carry.collected_receivables(*inputs, self.calendar.lookback)
 
     @once
     def released(self) -> DataFrame:
-        history, months = self._together("history", "carry_months")
-        return carry.released_movements(history, self.books.income, months)
+        history, months, hot = self._together("history", "carry_months", "hot_orders")
+        return carry.released_movements(history, self.books.income, months, hot)
 
     @once
     def postable(self) -> DataFrame:
         return postable_rows(*self._together("reported", "collected", "released"))
 
     def lines(self, labels: RuleBook) -> DataFrame:
-        rows, dates = self._together("postable", "order_dates")
-        return dated_lines(rows, dates, labels, self.calendar.lookback)
+        """The lines of all rules, with dates filled in and their place in the chart of accounts."""
+        inputs = self._together("postable", "order_dates", "hot_orders")
+        return classify(post(fill_dates(*inputs, self.calendar.lookback), labels=labels))
 
     def _together(self, *steps: str) -> list[DataFrame]:
         spark = self.stores.sparkSession

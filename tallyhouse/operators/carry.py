@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import Lookback, shift_month
 from tallyhouse.functions.wording import is_withdrawal, names_an_order
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.monthly import ORDER_IN_MONTH, SHEET_FLAGS, WALLET_FLAGS
-from tallyhouse.operators.reconcile import INCOME_COLUMNS, prefixed
-from tallyhouse.operators.skew import left_join, stack
+from tallyhouse.operators.reconcile import INCOME_COLUMNS, HotOrders, prefixed
+from tallyhouse.operators.skew import left_join, salted_join
 from tallyhouse.operators.withdrawals import WALLET_MONTH, month_activity
 from tallyhouse.sources.books import ORDER_KEY, PERIOD_KEY
 from tallyhouse.sources.scratch import stage
@@ -57,7 +58,11 @@ def carry_months(wallet: DataFrame, periods: DataFrame, lookback: Lookback) -> D
 
 
 def collected_receivables(
-    monthly: DataFrame, order_journal: DataFrame, carry: DataFrame, lookback: Lookback
+    monthly: DataFrame,
+    order_journal: DataFrame,
+    carry: DataFrame,
+    hot: HotOrders,
+    lookback: Lookback,
 ) -> DataFrame:
     """Order journal rows of earlier receivables, in the report months that collect them.
 
@@ -71,10 +76,12 @@ def collected_receivables(
         .agg(F.collect_set("month_order").alias("open_months"))
     )
     was_open = f"exists(open_months, opened -> {lookback.covers('opened')})"
+    # Credits that agree in all that matters here travel as one row with their count.
     credits = (
         monthly.filter("wp_described_as_income = 1 AND sheet_piutang = 0")
         .filter(names_an_order())
-        .select(*ORDER_KEY, "month_wallet", *WALLET_FLAGS, *SHEET_FLAGS)
+        .groupBy(*ORDER_KEY, "month_wallet", *WALLET_FLAGS, *SHEET_FLAGS)
+        .count()
         .join(_bridge(carry, "collect_months"), WALLET_MONTH)
         .drop("month_wallet")
         .join(receivable, ORDER_KEY)
@@ -84,11 +91,12 @@ def collected_receivables(
     # the receivable itself, which has no report month yet, picks up the order's refunds.
     paid_in_reach = lookback.covers_or_is("month_income")
     refunded = "i_total_income = 0 AND month_wallet IS NULL"
+    paid = order_journal.filter("i_fund_release_date IS NOT NULL")
+    paid = paid.drop(*set(paid.columns) - set(monthly.columns))
     found = stage(
-        order_journal.filter("i_fund_release_date IS NOT NULL")
-        .join(stack([credits, receivable]), ORDER_KEY)
+        salted_join(paid, stack([credits, receivable]), ORDER_KEY, "inner", hot.either)
         .filter(f"if(report_month IS NULL, {refunded}, {paid_in_reach})")
-        .selectExpr(*monthly.columns, "edge_month", "open_months"),
+        .selectExpr(*monthly.columns, "edge_month", "open_months", "count"),
         "receivables",
     )
     settled = found.filter("report_month IS NOT NULL")
@@ -98,14 +106,18 @@ def collected_receivables(
         .join(collecting, "folder_id")
         .withColumns({"report_month": F.explode("months"), "sheet_piutang": F.lit(1)})
         .filter(f"month_income >= report_month AND {was_open}")
-        .join(settled.select(ORDER_IN_MONTH).distinct(), ORDER_IN_MONTH, "left_anti")
     )
+    credited = settled.select(ORDER_IN_MONTH).distinct()
+    refunds = salted_join(refunds, credited, ORDER_IN_MONTH, "left_anti", hot.income)
     # What reached the wallet in the edge month was collected by that month's own withdrawal.
     past_edge = settled.filter("(month_wallet = edge_month) IS NOT TRUE")
-    return stack([past_edge, refunds]).drop("edge_month", "open_months", "months")
+    once_per_credit = past_edge.selectExpr("*", "explode(sequence(1, count))")
+    return stack([once_per_credit, refunds]).selectExpr(monthly.columns)
 
 
-def released_movements(monthly: DataFrame, income: DataFrame, carry: DataFrame) -> DataFrame:
+def released_movements(
+    monthly: DataFrame, income: DataFrame, carry: DataFrame, hot: HotOrders
+) -> DataFrame:
     """Movements that were still waiting in the wallet, in the month whose withdrawal took them.
 
     Their own month's journal may lack the payout, so it is looked up again in all of `income`.
@@ -118,9 +130,10 @@ def released_movements(monthly: DataFrame, income: DataFrame, carry: DataFrame)
         .drop("report_month", *months, *INCOME_COLUMNS)
         .join(bridge, WALLET_MONTH)
     )
-    numbered = income.filter("order_number IS NOT NULL")
-    payouts = prefixed(numbered, INCOME_COLUMNS, [*ORDER_KEY, *months])
-    return left_join(waiting, payouts, ORDER_KEY).selectExpr(monthly.columns)
+    columns = monthly.columns
+    wanted = [name for name in INCOME_COLUMNS if name in columns]
+    payouts = prefixed(income, wanted, [*ORDER_KEY, *months])
+    return left_join(waiting, payouts, ORDER_KEY, hot.either, hot.income).selectExpr(columns)
 
 
 def by_basis(released: DataFrame) -> DataFrame:

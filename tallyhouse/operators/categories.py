@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import sql_text, text_array
+from tallyhouse.functions.columns import computed_once, sql_text, text_array
 from tallyhouse.functions.money import total
 from tallyhouse.functions.wording import wording_of
 
@@ -65,8 +65,7 @@ class RuleBook:
         for vocabulary in LABELS:
             labels = text_array(rule.label(vocabulary) for rule in self.rules)
             columns[vocabulary] = F.coalesce(F.get(labels, "_winner"), description)
-        # A generator keeps later filters from inlining, and so repeating, the change of case.
-        lowered = rows.withColumn("_lowered", F.explode(F.array(F.lower(description))))
+        lowered = rows.withColumn("_lowered", computed_once(F.lower(description)))
         labelled = lowered.withColumn("_winner", winner).withColumns(columns)
         return labelled.drop("_lowered", "_winner")
 
@@ -83,7 +82,7 @@ def rule_coverage(wallet: DataFrame, wallet_rules: DataFrame) -> DataFrame:
     """How often each rule matches and wins. A rule that matches but never wins is shadowed."""
     book = RuleBook.load(wallet_rules)
     patterns = (
-        wallet.selectExpr("lower(description) AS lowered", "amount")
+        wallet.withColumn("lowered", computed_once("lower(description)"))
         .groupBy(
             F.expr(book.numbers_sql("lowered", Match.STRICT)).alias("strict"),
             F.expr(book.numbers_sql("lowered", Match.FLEXIBLE)).alias("flexible"),

@@ -1,10 +1,11 @@
 """Suggests pairs of wallet credits and payouts that their order numbers failed to match."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.epochs import seconds_between
 from tallyhouse.functions.wording import is_order_credit, names_an_order
+from tallyhouse.operators.skew import HotKeys, hot_keys_by_side, salted_join
 from tallyhouse.sources.books import ORDER_KEY
 
 _SPAN = ["folder_id", "amount", "span"]
@@ -24,17 +25,18 @@ def suggest_matches(income: DataFrame, wallet: DataFrame, max_hours: int = 72) -
     payouts = income.selectExpr(
         *ORDER_KEY, "total_income AS amount", "fund_release_date AS time", "0L AS txn_seq"
     )
-    credit_ends = _span_ends(_loose(credits, payouts), max_hours).selectExpr(
+    hot_credits, hot_payouts = hot_keys_by_side([credits, payouts], ORDER_KEY)
+    credit_ends = _span_ends(_loose(credits, payouts, hot_credits), max_hours).selectExpr(
         "folder_id", "amount", "explode(array(span - 1, span)) AS span", "entry AS credit"
     )
-    payout_ends = _span_ends(_loose(payouts, credits), max_hours).selectExpr(
+    payout_ends = _span_ends(_loose(payouts, credits, hot_payouts), max_hours).selectExpr(
         *_SPAN, "entry AS payout"
     )
     candidates = credit_ends.join(payout_ends, _SPAN).filter(
         f"credit.time BETWEEN payout.time AND payout.time + INTERVAL {max_hours:d} HOURS"
     )
 
-    def candidates_of(side: str, other: str):
+    def candidates_of(side: str, other: str) -> Column:
         own = Window.partitionBy("folder_id", "amount", f"{side}.time")
         return F.sum(f"{other}.copies").over(own)
 
@@ -54,9 +56,9 @@ def suggest_matches(income: DataFrame, wallet: DataFrame, max_hours: int = 72) -
     )
 
 
-def _loose(rows: DataFrame, others: DataFrame) -> DataFrame:
+def _loose(rows: DataFrame, others: DataFrame, hot: HotKeys) -> DataFrame:
     matched = others.filter(names_an_order()).select(ORDER_KEY).distinct()
-    return rows.dropna(subset=["amount", "time"]).join(matched, ORDER_KEY, "left_anti")
+    return salted_join(rows.dropna(subset=["amount", "time"]), matched, ORDER_KEY, "left_anti", hot)
 
 
 def _span_ends(rows: DataFrame, hours: int) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.manifest import EXPORT_ROOT, with_path_parts
-from tallyhouse.operators.skew import stack
 from tallyhouse.operators.stores import for_each_store
 from tallyhouse.sources.layouts import KINDS
 

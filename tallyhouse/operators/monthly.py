@@ -9,9 +9,10 @@ from tallyhouse.functions.columns import flag
 from tallyhouse.functions.periods import days_of, month_of, within_days
 from tallyhouse.functions.wording import names_an_order
 from tallyhouse.operators import reconcile
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.orders import order_totals, valid_lines
 from tallyhouse.operators.reconcile import INCOME_COLUMNS, WALLET_COLUMNS, HotOrders, prefixed
-from tallyhouse.operators.skew import stack
+from tallyhouse.operators.skew import hot_keys_by_side, salted_join
 from tallyhouse.operators.stores import for_each_store
 from tallyhouse.operators.withdrawals import withdrawal_flags
 from tallyhouse.sources.books import ORDER_KEY, PERIOD_KEY, Books
@@ -77,16 +78,19 @@ def check_periods(scope: Books, periods: DataFrame) -> DataFrame:
     return stage(_count_sources(scope, periods).drop(*_COUNTS.values()), "periods")
 
 
-def reconcile_months(scope: Books, hot: HotOrders) -> DataFrame:
+def reconcile_months(scope: Books) -> DataFrame:
     """Match the three sources within every store-month, and flag the rows."""
     orders = _orders(scope)
     income = prefixed(scope.income, INCOME_COLUMNS, ORDER_IN_MONTH)
-    keep = [*ORDER_IN_MONTH, "txn_seq", "wp_has_been_withdrawn"]
-    wallet = prefixed(withdrawal_flags(scope.wallet), WALLET_COLUMNS, keep)
-    credits, others = reconcile.split_credits(wallet)
-    matched = reconcile.match_sides(orders, income, credits, ORDER_IN_MONTH, hot)
-    rows = stack([matched, _with_known_order(others, orders)])
-    return _with_settlement_flags(reconcile.with_journal_months(rows))
+    flagged = withdrawal_flags(scope.wallet)
+    wallet = prefixed(flagged, WALLET_COLUMNS, [*ORDER_IN_MONTH, "wp_has_been_withdrawn"])
+    credits, others = reconcile.split_credits(stage(wallet, "flagged-wallet"))
+    *hot, hot_others = hot_keys_by_side([income, credits, others], ORDER_KEY)
+    matched = reconcile.match_sides(orders, income, credits, ORDER_IN_MONTH, HotOrders(*hot))
+    # Fees and corrections stay apart from their order, but note whether it is one of the month's.
+    known = orders.selectExpr(*ORDER_IN_MONTH, "true AS _known_order").distinct()
+    others = salted_join(others, known, ORDER_IN_MONTH, "left", hot_others)
+    return _with_settlement_flags(reconcile.with_journal_months(stack([matched, others])))
 
 
 def monthly_journal(reconciled: DataFrame, periods: DataFrame) -> DataFrame:
@@ -124,12 +128,6 @@ def _orders(scope: Books) -> DataFrame:
     )
 
 
-def _with_known_order(movements: DataFrame, orders: DataFrame) -> DataFrame:
-    """Mark fees and corrections that name one of their month's orders."""
-    known = orders.selectExpr(*ORDER_IN_MONTH, "true AS _known_order").distinct()
-    return reconcile.look_up_order(movements, known, ORDER_IN_MONTH, salt="txn_seq")
-
-
 def _count_sources(sources: Sequence[DataFrame], periods: DataFrame) -> DataFrame:
     tagged = [rows.selectExpr(*PERIOD_KEY, f"'{k}' AS kind") for rows, k in zip(sources, KINDS)]
     counts = [F.expr(f"count_if(kind = '{kind}') AS {name}") for kind, name in _COUNTS.items()]

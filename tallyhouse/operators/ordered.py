@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
-from tallyhouse.operators.skew import HotKeys, hot_keys, task_count
+from tallyhouse.operators.skew import HotKeys, hot_keys, piece_count
 from tallyhouse.sources.scratch import stage
 
 _SLICE, _POSITION = "_slice", "_position"
@@ -128,7 +128,7 @@ class OrderedGroups:
                 F.coalesce(carried, own) if whole_group else scan.fold.merge(own, carried)
             )
         # Only the first and the last group of a slice can reach beyond it, so this table has at
-        # most two rows per task, whatever the data.
+        # most two rows per slice, whatever the data.
         carried_in = (
             self.sliced.groupBy(*self.group, _SLICE)
             .agg(*summaries)
@@ -139,8 +139,10 @@ class OrderedGroups:
             )
             .filter("_slices > 1")
         )
+        # Copies compress so well that Spark, left to choose, would merge their slices again.
         return (
-            self.sliced.withColumns({name: scan.over(within) for name, scan in scans.items()})
+            self.sliced.repartition(piece_count(self.sliced.sparkSession), _SLICE)
+            .withColumns({name: scan.over(within) for name, scan in scans.items()})
             .withColumn("_place", place)
             .join(F.broadcast(carried_in), "_place", "left")
             .withColumns(results)
@@ -156,7 +158,7 @@ def _slice(rows: DataFrame, order: list[ColumnOrName]) -> DataFrame:
     """
     numbered = stage(rows.withColumn(_POSITION, F.monotonically_increasing_id()), "hot-rows")
     in_order = (
-        numbered.repartitionByRange(task_count(rows.sparkSession), *order, _POSITION)
+        numbered.repartitionByRange(piece_count(rows.sparkSession), *order, _POSITION)
         .sortWithinPartitions(*order, _POSITION)
         .withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
     )

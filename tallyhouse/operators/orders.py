@@ -1,13 +1,17 @@
 """Orders as a whole: their turnover, and the history of their money."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import text_array
 from tallyhouse.functions.money import TOTAL, total_or_null
 from tallyhouse.functions.wording import CANCELLED_STATUS, names_an_order
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.ordered import OrderedGroups, row_number
-from tallyhouse.operators.skew import hot_keys, stack
+from tallyhouse.operators.skew import hot_keys_by_side
 from tallyhouse.sources.books import ORDER_KEY, Books
 
 SOURCES = ("ORDER", "INCOME", "WALLET")
@@ -67,7 +71,7 @@ def order_timeline(books: Books) -> DataFrame:
             events(wallet, "WALLET", "transaction_date", "amount", "description"),
         ]
     )
-    hot = hot_keys(stack([rows.select(ORDER_KEY) for rows in (lines, income, wallet)]), ORDER_KEY)
+    hot = reduce(or_, hot_keys_by_side([lines, income, wallet], ORDER_KEY))
     order = [F.asc_nulls_last(name) for name in ("event_time", "source", "amount", "description")]
     numbered = OrderedGroups.of(history, ORDER_KEY, order, hot).scan(step_no=row_number())
     return numbered.rows.select(

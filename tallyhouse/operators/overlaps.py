@@ -1,16 +1,14 @@
 """Groups order exports that cover the same orders, directly or through other files."""
 
-import pandas as pd
+from collections import Counter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.wording import names_an_order
 from tallyhouse.operators.validation import CheckedExports
 
-_GROUPS = (
-    "file_path string, group_path string, group_files bigint, key_count bigint, shared_keys bigint"
-)
-
 
 def overlap_groups(exports: CheckedExports) -> DataFrame:
     """One row per accepted file, with its group and how many of its orders other files have.
@@ -33,8 +31,9 @@ def overlap_groups(exports: CheckedExports) -> DataFrame:
         .agg(F.count("*").alias("key_count"), F.expr("count_if(holders > 1) AS shared_keys"))
     )
 
-    def close_links(folder: pd.DataFrame) -> pd.DataFrame:
-        leader = {path: path for path in folder["file_path"]}
+    def close_links(folder: pa.Table) -> pa.Table:
+        paths, firsts = folder["file_path"].to_pylist(), folder["first"].to_pylist()
+        leader = {path: path for path in paths}
 
         def find(path: str) -> str:
             while leader[path] != path:
@@ -42,15 +41,20 @@ def overlap_groups(exports: CheckedExports) -> DataFrame:
                 path = leader[path]
             return path
 
-        for pair in zip(folder["file_path"], folder["first"]):
+        for pair in zip(paths, firsts):
             smaller, larger = sorted(map(find, pair))
             leader[larger] = smaller
-        files = folder.groupby("file_path", as_index=False)[["key_count", "shared_keys"]].sum()
-        files["group_path"] = files["file_path"].map(find)
-        files["group_files"] = files.groupby("group_path")["file_path"].transform("size")
-        return files
+        sizes, groups = Counter(map(find, leader)), [find(path) for path in paths]
+        grouped = folder.append_column("group_path", [groups])
+        return grouped.append_column("group_files", [[sizes[group] for group in groups]])
 
-    groups = links.groupBy("folder_id").applyInPandas(close_links, _GROUPS)
+    schema = f"{links.schema.toNullable().toDDL()}, group_path string, group_files bigint"
+    groups = (
+        links.groupBy("folder_id")
+        .applyInArrow(close_links, schema)
+        .groupBy("file_path", "group_path", "group_files")
+        .agg(F.sum("key_count").alias("key_count"), F.sum("shared_keys").alias("shared_keys"))
+    )
     return exports.accepted.join(groups, "file_path", "left").selectExpr(
         "file_path",
         "coalesce(group_path, file_path) AS group_path",

@@ -10,7 +10,7 @@ from tallyhouse.functions.columns import sql_text, text_array
 from tallyhouse.functions.money import TOTAL, row_sum
 from tallyhouse.operators.carry import BRINGS_PAYOUT
 from tallyhouse.operators.categories import LABELS, RuleBook
-from tallyhouse.operators.skew import stack
+from tallyhouse.operators.frames import stack
 from tallyhouse.sources.books import PERIOD_KEY
 
 CARRIED_PREFIX = "Previous Month - "

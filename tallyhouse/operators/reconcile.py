@@ -15,8 +15,9 @@ from tallyhouse.functions.money import total_or_null
 from tallyhouse.functions.periods import month_of, within_days
 from tallyhouse.functions.wording import is_order_credit, names_an_order
 from tallyhouse.operators.categories import RuleBook
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.orders import merge_status, order_day
-from tallyhouse.operators.skew import HotKeys, full_join, hot_keys_by_side, stack
+from tallyhouse.operators.skew import HotKeys, full_join, hot_keys_by_side
 from tallyhouse.operators.stores import with_store_attributes
 from tallyhouse.operators.wallet_pivot import checked_wallet_by_order
 from tallyhouse.operators.withdrawals import dedupe_withdrawals
@@ -66,9 +67,13 @@ class HotOrders(NamedTuple):
     wallet: HotKeys
 
     @classmethod
-    def of(cls, books: Books) -> "HotOrders":
-        sides = [rows.filter(names_an_order()) for rows in (books.income, books.wallet)]
-        return cls(*hot_keys_by_side(sides, ORDER_KEY))
+    def of(cls, income: DataFrame, wallet: DataFrame) -> "HotOrders":
+        return cls(*hot_keys_by_side([income, wallet], ORDER_KEY))
+
+    @property
+    def either(self) -> HotKeys:
+        """The orders that crowd a journal."""
+        return self.income | self.wallet
 
 
 @dataclass(frozen=True)
@@ -93,8 +98,8 @@ class OrderScope:
             for rows, time in zip(books, times)
         ]
         empty = tuple(layout.kind for layout, rows in zip(LAYOUTS, sources) if rows.isEmpty())
-        lines, income, wallet = ranged = Books(*(r.limit(0) if empty else r for r in sources))
-        return cls(lines, income, dedupe_withdrawals(wallet), HotOrders.of(ranged), empty)
+        lines, income, wallet = (rows.limit(0) if empty else rows for rows in sources)
+        return cls(lines, income, dedupe_withdrawals(wallet), HotOrders.of(income, wallet), empty)
 
     @property
     def orders(self) -> DataFrame:
@@ -131,7 +136,8 @@ def wide_order_journal(scope: OrderScope, stores: DataFrame, rules: RuleBook) ->
     wallet_columns = [f"w_{name}" for name in pivot.columns if name not in ORDER_KEY]
     income = prefixed(scope.income, INCOME_COLUMNS, ORDER_KEY)
     wallet = prefixed(pivot, wallet_columns, ORDER_KEY)
-    rows = with_journal_months(match_sides(scope.orders, income, wallet, ORDER_KEY, scope.hot))
+    hot = scope.hot._replace(wallet=HotKeys(tuple(ORDER_KEY)))
+    rows = with_journal_months(match_sides(scope.orders, income, wallet, ORDER_KEY, hot))
     columns = [*_ORDER_HEAD, *INCOME_COLUMNS, *wallet_columns, "merge_status"]
     return with_store_attributes(rows, stores).selectExpr(columns).fillna(0)
 
@@ -141,20 +147,6 @@ def prefixed(rows: DataFrame, names: Sequence[str], keep: Sequence[str]) -> Data
     return rows.selectExpr(*keep, *(f"`{name.partition('_')[2]}` AS `{name}`" for name in names))
 
 
-def look_up_order(rows: DataFrame, facts: DataFrame, keys: list[str], salt: str) -> DataFrame:
-    """Left-join facts that have one row per order.
-
-    Many rows name no order and share a few placeholders instead. They cannot match, so they are
-    joined on the SQL expression `salt`, which spreads them over all tasks.
-    """
-    own = names_an_order()
-    number = F.when(own, F.col("order_number")).otherwise(F.expr(f"string({salt})"))
-    renamed = {key: f"_fact_{key}" for key in keys}
-    equal = [(number if k == "order_number" else F.col(k)) == F.col(renamed[k]) for k in keys]
-    joined = rows.join(facts.withColumnsRenamed(renamed), [*equal, own], "left")
-    return joined.drop(*renamed.values())
-
-
 def split_credits(wallet: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The movements that bring an order's money, and all others as finished journal rows.
 

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import computed_once
 from tallyhouse.functions.money import totals
 from tallyhouse.functions.periods import Lookback, month_sql
-from tallyhouse.operators.accounts import ACCOUNT_COLUMNS, CATEGORIES, classify, spread_accounts
-from tallyhouse.operators.categories import RuleBook
+from tallyhouse.operators.accounts import ACCOUNT_COLUMNS, CATEGORIES, spread_accounts
 from tallyhouse.operators.monthly import MONTHLY_JOURNAL_COLUMNS
-from tallyhouse.operators.postings import VALUES, post
-from tallyhouse.operators.reconcile import INCOME_AMOUNTS, MONTH_SOURCES, MONTHS, look_up_order
+from tallyhouse.operators.postings import VALUES
+from tallyhouse.operators.reconcile import INCOME_AMOUNTS, MONTH_SOURCES, MONTHS, HotOrders
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.sources.books import ORDER_KEY
 from tallyhouse.sources.layouts import STORE_ATTRIBUTES
 
@@ -19,19 +20,14 @@ DASHBOARD_KEYS = [*MONTHS, "report_month", *STORE_ATTRIBUTES, "folder_id", *CATE
 ON_DASHBOARD = " AND ".join(f"{name} IS NOT NULL" for name in [*MONTHS, *STORE_ATTRIBUTES])
 
 
-def dated_lines(
-    postable: DataFrame, order_dates: DataFrame, labels: RuleBook, lookback: Lookback
-) -> DataFrame:
-    """The lines of all rules, with dates filled in and their place in the chart of accounts."""
-    return classify(post(fill_dates(postable, order_dates, lookback), labels=labels))
-
-
 def journal_report(lines: DataFrame) -> DataFrame:
-    """Each of the `dated_lines` with its whole journal row and one column per account."""
+    """Each classified line with its whole journal row and one column per account."""
     return spread_accounts(lines).selectExpr(*MONTHLY_JOURNAL_COLUMNS, *POSTED_COLUMNS)
 
 
-def fill_dates(rows: DataFrame, order_dates: DataFrame, lookback: Lookback) -> DataFrame:
+def fill_dates(
+    rows: DataFrame, order_dates: DataFrame, hot: HotOrders, lookback: Lookback
+) -> DataFrame:
     """Fill null times and months from what is known about the order across months.
 
     A row takes its order's first day within reach of the report month, first payout and first
@@ -50,15 +46,15 @@ def fill_dates(rows: DataFrame, order_dates: DataFrame, lookback: Lookback) -> D
         filled[time] = F.expr(f"coalesce({time}, {value})")
         filled[month] = F.expr(f"coalesce({month}, {month_sql(value)})")
     return (
-        look_up_order(rows, known, ORDER_KEY, salt="hash(w_transaction_date, w_ending_balance)")
-        .selectExpr("*", f"array_min({in_reach}) AS _ordered")
+        salted_join(rows, known, ORDER_KEY, "left", hot.either)
+        .withColumn("_ordered", computed_once(f"array_min({in_reach})"))
         .withColumns(filled)
         .drop("_order_days", "_ordered", "_released", "_moved")
     )
 
 
 def dashboard(lines: DataFrame, keep_null_keys: bool = False) -> DataFrame:
-    """Sum the report, or the `dated_lines` behind it, by months, store and categories.
+    """Sum the report, or the dated and classified lines behind it, by months, store and categories.
 
     Lines with a null key, such as withdrawals and unpaid orders, are left out unless
     `keep_null_keys` is set; only then do the totals tie to the report. The o_, i_ and w_ amounts

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import cells
 from tallyhouse.functions.money import TOTAL, total_or_null
 from tallyhouse.operators import headers, validation
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.sequencing import with_first_seq
-from tallyhouse.operators.skew import stack
 from tallyhouse.sources.books import with_months
 from tallyhouse.sources.layouts import LAYOUTS, Form, Layout
 from tallyhouse.sources.scratch import stage

@@ -1,8 +1,7 @@
-"""Finds keys that hold too many rows for one task, and joins around them.
+"""Finds keys that hold too many rows for one task, and salts the joins on them.
 
-Adaptive execution splits a skewed partition on either side of an inner join and on the kept side
-of a left join. It cannot split a full join, or the optional side of a left join. The joins here
-restate those two, for the hot keys only, as joins that it can split.
+Adaptive execution alone is not enough. It cannot split a full join, the optional side of a left
+join, or a mass of copies that one task read. Without hot keys, the joins here are plain joins.
 """
 
 from collections.abc import Sequence
@@ -12,40 +11,40 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import stack
+
 # Session setting: a key with no more rows than this is never worth splitting.
 MIN_HOT_ROWS = "spark.tallyhouse.minHotRows"
-_DEFAULT_MIN_HOT_ROWS = 100_000
+_DEFAULT_MIN_HOT_ROWS = 50_000
+# Bounds on the number of tasks that rows are shared among, and so on the number of hot keys.
+_MIN_SHARES, _MAX_SHARES = 8, 4096
 _BUCKETS_PER_SHARE = 16
-_MIN_TASKS = 8
-# However many tasks there are, a key below this fraction of the rows counts as ordinary.
-_MAX_SHARES = 4096
+_PIECES_PER_SHARE = 4
+# Salts reach their tasks by hashing, and too few of them would land unevenly.
+_MIN_SALTS = 256
+_SALT = "_salt"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hash buckets of `keys` that hold more than one task's share of the rows.
+    """The values of `keys` that hold more than one task's share of the rows, by their hash.
 
-    Counting buckets instead of keys keeps the count tiny however many keys there are. The few
-    ordinary keys that share a bucket with a hot one are simply treated as hot, too.
+    An ordinary key with the same hash is simply split as well; no result depends on this set.
     """
 
     keys: tuple[str, ...]
-    bucket_count: int
-    buckets: tuple[int, ...]
+    hashes: frozenset[int] = frozenset()
 
     def __bool__(self) -> bool:
-        return bool(self.buckets)
+        return bool(self.hashes)
+
+    def __or__(self, other: "HotKeys") -> "HotKeys":
+        return HotKeys(self.keys, self.hashes | other.hashes)
 
     @property
     def matches(self) -> Column:
         """Whether a row has a hot key; never null."""
-        return _bucket(self.keys, self.bucket_count).isin(*self.buckets)
-
-
-def task_count(spark: SparkSession) -> int:
-    """How many tasks the cluster spreads a shuffle over."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism, _MIN_TASKS)
+        return F.xxhash64(*self.keys).isin(sorted(self.hashes))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -53,55 +52,86 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
 
 def hot_keys_by_side(sides: Sequence[DataFrame], keys: Sequence[str]) -> list[HotKeys]:
-    """Scan the key columns once. A bucket that is hot on several sides goes to its largest."""
+    """The hot keys of each side, from a scan of the key columns.
+
+    Rows are first counted in a fixed number of hash buckets, which takes next to no shuffle
+    however many keys there are. Only if a bucket is overfull are the keys within it counted.
+    """
     spark = sides[0].sparkSession
-    shares = min(task_count(spark), _MAX_SHARES)
-    bucket_count = shares * _BUCKETS_PER_SHARE
+    shares = _shares(spark)
     floor = int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
-    bucket = _bucket(keys, bucket_count).alias("bucket")
-    tagged = [side.select(F.lit(n).alias("side"), bucket) for n, side in enumerate(sides)]
-    counts = stack(tagged).groupBy("side", "bucket").count().collect()
-    totals = [sum(size for side, _, size in counts if side == n) for n in range(len(sides))]
-    owners = {
-        number: side
-        for side, number, size in sorted(counts, key=lambda row: row["count"])
-        if size > max(floor, totals[side] / shares)
-    }
+    key_hash = f"xxhash64({', '.join(keys)})"
+    columns = [f"{key_hash} AS hash", f"pmod({key_hash}, {shares * _BUCKETS_PER_SHARE}) AS bucket"]
+    hashed = stack([rows.selectExpr(f"{n} AS side", *columns) for n, rows in enumerate(sides)])
+
+    sizes = hashed.groupBy("side", "bucket").count().collect()
+    totals = (sum(size for side, _, size in sizes if side == n) for n in range(len(sides)))
+    limits = [max(floor, rows // shares) for rows in totals]
+    overfull = {bucket for side, bucket, size in sizes if size > limits[side]}
+    found = []
+    if overfull:
+        counted = hashed.filter(F.col("bucket").isin(overfull)).groupBy("side", "hash").count()
+        found = counted.filter(F.col("count") > F.get(F.lit(limits), "side")).collect()
     return [
-        HotKeys(tuple(keys), bucket_count, tuple(b for b, side in owners.items() if side == n))
+        HotKeys(tuple(keys), frozenset(row.hash for row in found if row.side == n))
         for n in range(len(sides))
     ]
 
 
+def piece_count(spark: SparkSession) -> int:
+    """How many pieces hot rows are cut into: several per task, so that the tasks even out."""
+    return _shares(spark) * _PIECES_PER_SHARE
+
+
+def salted_join(
+    rows: DataFrame, partners: DataFrame, keys: list[str], how: str, hot: HotKeys
+) -> DataFrame:
+    """An inner, left, semi or anti join in which some keys are `hot` among the rows.
+
+    Their rows are dealt out over many salts, and their partners are copied to each salt.
+    """
+    if not hot:
+        return rows.join(partners, keys, how)
+    salts = max(piece_count(rows.sparkSession), _MIN_SALTS)
+    # Identical rows can be told apart only by their position. Sorting first makes a task that has
+    # to run again deal out its rows exactly as it did before, so that none is lost or doubled.
+    own_salt = F.when(hot.matches, F.monotonically_increasing_id() % salts).otherwise(0)
+    dealt = rows.sortWithinPartitions(rows.columns).withColumn(_SALT, own_salt)
+    every_salt = F.sequence(F.lit(0), F.when(hot.matches, salts - 1).otherwise(0).cast("bigint"))
+    copied = partners.withColumn(_SALT, F.explode(every_salt))
+    return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def left_join(
+    rows: DataFrame, partners: DataFrame, keys: list[str], hot_rows: HotKeys, hot_partners: HotKeys
+) -> DataFrame:
+    """A left join in which either side may have hot keys."""
+    parts = []
+    if hot_partners:
+        few, many = rows.filter(hot_partners.matches), partners.filter(hot_partners.matches)
+        parts = [salted_join(many, few, keys, "inner", hot_partners), _unmatched(few, many, keys)]
+        rows, partners = rows.filter(~hot_partners.matches), partners.filter(~hot_partners.matches)
+    return stack([salted_join(rows, partners, keys, "left", hot_rows), *parts])
+
+
 def full_join(
     sides: Sequence[DataFrame], keys: list[str], hot: Sequence[HotKeys | None]
 ) -> DataFrame:
     """Join all sides on the keys, keeping every unmatched row. `hot` has one entry per side."""
     sides, parts = list(sides), []
     for index, crowd in enumerate(hot):
-        if not crowd:
-            continue
-        others = [side.filter(crowd.matches) for side in sides]
-        heavy = others.pop(index)
-        partners = _full_join(others, keys)
-        parts += [heavy.join(partners, keys, "left"), _unmatched(partners, heavy, keys)]
-        sides = [side.filter(~crowd.matches) for side in sides]
+        if crowd:
+            others = [side.filter(crowd.matches) for side in sides]
+            many = others.pop(index)
+            few = _full_join(others, keys)
+            parts += [salted_join(many, few, keys, "left", crowd), _unmatched(few, many, keys)]
+            sides = [side.filter(~crowd.matches) for side in sides]
     return stack([_full_join(sides, keys), *parts])
 
 
-def left_join(rows: DataFrame, partners: DataFrame, keys: list[str]) -> DataFrame:
-    """A left join in which one key may have a large share of the partners."""
-    hot = hot_keys(partners, keys)
-    if not hot:
-        return rows.join(partners, keys, "left")
-    ordinary = rows.filter(~hot.matches).join(partners.filter(~hot.matches), keys, "left")
-    rows, partners = rows.filter(hot.matches), partners.filter(hot.matches)
-    return stack([ordinary, rows.join(partners, keys), _unmatched(rows, partners, keys)])
-
-
-def stack(frames: Sequence[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+def _shares(spark: SparkSession) -> int:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(partitions, spark.sparkContext.defaultParallelism, _MIN_SHARES), _MAX_SHARES)
 
 
 def _full_join(sides: Sequence[DataFrame], keys: list[str]) -> DataFrame:
@@ -110,7 +140,3 @@ def _full_join(sides: Sequence[DataFrame], keys: list[str]) -> DataFrame:
 
 def _unmatched(rows: DataFrame, partners: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(partners.select(keys).distinct(), keys, "left_anti")
-
-
-def _bucket(keys: Sequence[str], bucket_count: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(bucket_count))

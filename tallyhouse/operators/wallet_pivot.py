@@ -11,7 +11,7 @@ from tallyhouse.functions.columns import text_array
 from tallyhouse.functions.money import TOTAL, row_sum, total
 from tallyhouse.functions.wording import names_an_order, wording_of
 from tallyhouse.operators.categories import RuleBook
-from tallyhouse.operators.skew import stack
+from tallyhouse.operators.frames import stack
 from tallyhouse.sources.books import ORDER_KEY
 from tallyhouse.sources.scratch import stage
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.jobs import ingest
 from tallyhouse.jobs.ingest import WriteMode
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.overlaps import overlap_groups
-from tallyhouse.operators.skew import stack
 from tallyhouse.operators.validation import VERDICT_COLUMNS, CheckedExports
 from tallyhouse.plans.context import Context
 from tallyhouse.settings import FILES_PER_FOLDER

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.skew import stack
+from tallyhouse.operators.frames import stack
 from tallyhouse.sources.books import Books
 from tallyhouse.sources.layouts import LAYOUTS
 from tallyhouse.sources.scratch import short_lived_scratch, stage

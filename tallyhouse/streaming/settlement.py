@@ -12,8 +12,8 @@ from tallyhouse.functions.money import total_or_null
 from tallyhouse.functions.wording import is_order_credit, names_an_order
 from tallyhouse.jobs.merge import fold_in
 from tallyhouse.jobs.refresh import restate_periods
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.orders import SOURCES, merge_status
-from tallyhouse.operators.skew import stack
 from tallyhouse.sources.books import ORDER_KEY, Books
 from tallyhouse.sources.layouts import LAYOUTS
 from tallyhouse.sources.tables import Batch

@@ -23,7 +23,7 @@ def crowded(session, value: str, hot, seed: int, size: int = 600):
 def test_only_keys_above_a_task_share_and_the_floor_are_hot(spark, strained):
     rows = crowded(strained, "a", hot=7, seed=1)
     hot = skew.hot_keys(rows, ["key"])
-    assert len(hot.buckets) == 1 and rows.filter(~hot.matches).filter("key = 7").isEmpty()
+    assert rows.filter(hot.matches).select("key").distinct().collect() == [(7,)]
     assert not skew.hot_keys(rows, ["a_at"])
     assert not skew.hot_keys(crowded(spark, "a", hot=7, seed=1), ["key"])
 
@@ -72,7 +72,27 @@ def test_full_join_around_hot_keys_equals_a_plain_one(strained, hot):
     assert_same_rows(skew.full_join(sides, ["key"], crowds), expected)
 
 
-@pytest.mark.parametrize("hot", [7, 500])
+@pytest.mark.parametrize("hot", [7, 500, None])
 def test_left_join_around_hot_partners_equals_a_plain_one(strained, hot):
     rows, partners = crowded(strained, "a", 7, 6, 60), crowded(strained, "b", hot, 7, 100)
-    assert_same_rows(skew.left_join(rows, partners, ["key"]), rows.join(partners, "key", "left"))
+    crowds = skew.hot_keys_by_side([rows, partners], ["key"])
+    expected = rows.join(partners, "key", "left")
+    assert_same_rows(skew.left_join(rows, partners, ["key"], *crowds), expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(strained, how):
+    rows, partners = crowded(strained, "a", 7, 8, 200), crowded(strained, "b", 7, 9, 6)
+    salted = skew.salted_join(rows, partners, ["key"], how, skew.hot_keys(rows, ["key"]))
+    assert_same_rows(salted, rows.join(partners, "key", how))
+
+
+def test_copies_that_one_task_read_are_joined_by_many(strained):
+    session = strained.newSession()
+    session.conf.set(skew.MIN_HOT_ROWS, "0")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    copies = session.range(8000, numPartitions=1).selectExpr("id div 8000 AS key")
+    partners = session.range(5).toDF("key").hint("merge")
+    joined = skew.salted_join(copies, partners, ["key"], "inner", skew.hot_keys(copies, ["key"]))
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8000 and max(sizes) <= 2000
