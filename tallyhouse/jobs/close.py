@@ -1,6 +1,7 @@
 """Closes report months: writes the order journals, monthly journal, report and dashboard."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -8,16 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import once
-from tallyhouse.functions.money import TOTAL, total
+from tallyhouse.functions.money import total
 from tallyhouse.jobs.merge import replace_periods
 from tallyhouse.jobs.runs import Run, warn_about
 from tallyhouse.operators.bookkeeping import Bookkeeping
 from tallyhouse.operators.categories import RuleBook
-from tallyhouse.operators.frames import stack
+from tallyhouse.operators.frames import tabulate
 from tallyhouse.operators.reconcile import wide_order_journal
 from tallyhouse.operators.report import dashboard, journal_report
 from tallyhouse.settings import Calendar
 from tallyhouse.sources.books import PERIOD_KEY, Books
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import Batch, Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -35,7 +37,10 @@ _VALUE_TOTALS = {"journal_report": "report_total", "journal_dashboard": "dashboa
 
 @dataclass(frozen=True)
 class StoredBookkeeping(Bookkeeping):
-    """Posts from the journals in a warehouse, so that earlier months need not be rebuilt."""
+    """Posts from the journals in a warehouse, so that earlier months need not be rebuilt.
+
+    A table is read when it is first needed, and not when this object is made.
+    """
 
     warehouse: Warehouse = field(kw_only=True)
 
@@ -59,7 +64,7 @@ class StoredBookkeeping(Bookkeeping):
 
     @once
     def reported_periods(self) -> DataFrame:
-        return self.reported.select(PERIOD_KEY).distinct()
+        return stage(self.reported.select(PERIOD_KEY).distinct(), "reported-periods")
 
 
 def close_months(
@@ -76,7 +81,12 @@ def close_months(
 
 
 def perform_close(
-    run: Run, books: Books, stores: DataFrame, labels: RuleBook, calendar: Calendar, needs=()
+    run: Run,
+    books: Books,
+    stores: DataFrame,
+    labels: RuleBook,
+    calendar: Calendar,
+    needs: Iterable[str] = (),
 ) -> None:
     """The tasks of `close_months`, as part of a run whose tasks `needs` must have succeeded."""
     warehouse = run.warehouse
@@ -101,12 +111,14 @@ def perform_close(
 
 
 def write_order_journal(warehouse: Warehouse, work: Bookkeeping) -> DataFrame:
+    """Replace the order journal, unless a source is empty, and return the table's rows."""
     return _replace_order_journal(warehouse.table("order_journal"), work.order_journal, work)
 
 
 def write_wide_order_journal(
     warehouse: Warehouse, work: Bookkeeping, labels: RuleBook
 ) -> DataFrame:
+    """As `write_order_journal`, for the journal with one wallet column per category."""
     rows = wide_order_journal(work.order_scope, work.stores, labels)
     return _replace_order_journal(warehouse.table("order_journal_wide"), rows, work)
 
@@ -126,39 +138,31 @@ def write_monthly_journal(
 def write_report(warehouse: Warehouse, work: Bookkeeping, labels: RuleBook) -> DataFrame:
     """Replace the posted lines of the report months that have a monthly journal."""
     table = warehouse.table("journal_report")
-    replace_periods(table, journal_report(work.lines(labels)), work.carry_months)
+    replace_periods(table, journal_report(work.lines(labels)), work.reported_periods)
     return table.read(work.calendar.report_months)
 
 
 def write_dashboard(warehouse: Warehouse, work: Bookkeeping, lines: DataFrame) -> DataFrame:
     """Replace the dashboard rows of the same store-months by the sums of their lines."""
     table = warehouse.table("journal_dashboard")
-    replace_periods(table, dashboard(lines), work.carry_months)
+    replace_periods(table, dashboard(lines), work.reported_periods)
     return table.read(work.calendar.report_months)
 
 
 def close_summary(warehouse: Warehouse, stores: DataFrame, calendar: Calendar) -> DataFrame:
     """Per store: its rows in the order journals, and its rows and totals in the report months."""
-    nothing = f"cast(NULL AS {TOTAL}) AS value_total"
-    facts = [stores.selectExpr("folder_id", "'stores' AS origin", nothing)]
-    for name in _ROW_COUNTS:
+    figures = []
+    for name, count in _ROW_COUNTS.items():
         table = warehouse.table(name)
         if table.exists():
             rows = table.read(calendar.report_months if table.partition_by in PERIOD_KEY else None)
-            value = "value_total" if name in _VALUE_TOTALS else nothing
-            facts.append(rows.selectExpr("folder_id", f"'{name}' AS origin", value))
-    origin = F.col("origin")
-    return (
-        stack(facts)
-        .groupBy("folder_id")
-        .agg(
-            *(F.count_if(origin == name).alias(count) for name, count in _ROW_COUNTS.items()),
-            *(total("value_total", f"origin = '{t}'").alias(a) for t, a in _VALUE_TOTALS.items()),
-            F.bool_or(origin == "stores").alias("configured"),
-        )
-        .filter("configured")
-        .selectExpr("* EXCEPT (configured)", "monthly_rows = 0 AS skipped")
-    )
+            sums = [F.count("*").alias(count)]
+            if name in _VALUE_TOTALS:
+                sums.append(total("value_total").alias(_VALUE_TOTALS[name]))
+            figures.append(rows.groupBy("folder_id").agg(*sums))
+    counts, amounts = list(_ROW_COUNTS.values()), list(_VALUE_TOTALS.values())
+    summary = tabulate(stores.select("folder_id"), figures, counts, amounts)
+    return summary.withColumn("skipped", F.col("monthly_rows") == 0)
 
 
 def _replace_order_journal(table: Table, rows: DataFrame, work: Bookkeeping) -> DataFrame:

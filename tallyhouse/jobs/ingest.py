@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import side_by_side
-from tallyhouse.functions.money import TOTAL, total
+from tallyhouse.functions.money import total
 from tallyhouse.jobs.merge import upsert
 from tallyhouse.jobs.runs import Run, warn_about
 from tallyhouse.operators import mirror
-from tallyhouse.operators.frames import stack
+from tallyhouse.operators.frames import tabulate
 from tallyhouse.operators.manifest import EXPORT_FOLDER
 from tallyhouse.operators.sheets import check_sheets
 from tallyhouse.operators.stores import for_each_store, with_store_attributes
-from tallyhouse.operators.validation import ACCEPTED, CheckedExports, ExportTree
+from tallyhouse.operators.validation import CheckedExports, ExportTree
+from tallyhouse.operators.verdicts import is_accepted
 from tallyhouse.sources.books import Books, in_layout, with_months
 from tallyhouse.sources.layouts import KINDS, LAYOUTS, Layout
 from tallyhouse.sources.scratch import stage
@@ -55,29 +56,17 @@ def load_tasks(warehouse: Warehouse, tree: ExportTree, mode: WriteMode) -> dict[
 
 def ingest_summary(run: Run, stores: DataFrame) -> DataFrame:
     """Per store and kind: the files that a run picked and rejected, and what its tables hold."""
-    nothing = f"cast(NULL AS {TOTAL}) AS amount"
-    folders = for_each_store(stores, "kind", KINDS)
-    facts = [folders.selectExpr(*EXPORT_FOLDER, "'folder' AS what", nothing)]
+    files = [F.count("*").alias("files_picked"), F.count_if(~is_accepted()).alias("files_rejected")]
+    figures = []
     for layout in LAYOUTS:
+        rows = run.warehouse.source(layout).withColumn("kind", F.lit(layout.kind))
+        amount = total(layout.control_amount).alias("amount_total")
+        figures.append(rows.groupBy(EXPORT_FOLDER).agg(F.count("*").alias("rows_loaded"), amount))
         if exports := run.results.get(layout.table):
-            what = f"if(verdict = '{ACCEPTED}', 'accepted', 'rejected') AS what"
-            facts.append(exports.verdicts.selectExpr(*EXPORT_FOLDER, what))
-        if (table := run.warehouse.table(layout.table)).exists():
-            columns = [f"'{layout.kind}' AS kind", f"{layout.control_amount} AS amount"]
-            facts.append(table.read().selectExpr("folder_id", "'row' AS what", *columns))
-    return (
-        stack(facts)
-        .groupBy(EXPORT_FOLDER)
-        .agg(
-            F.expr("count_if(what IN ('accepted', 'rejected')) AS files_picked"),
-            F.expr("count_if(what = 'rejected') AS files_rejected"),
-            F.expr("count_if(what = 'row') AS rows_loaded"),
-            total("amount").alias("amount_total"),
-            F.expr("bool_or(what = 'folder') AS configured"),
-        )
-        .filter("configured")
-        .drop("configured")
-    )
+            figures.append(exports.verdicts.groupBy(EXPORT_FOLDER).agg(*files))
+    folders = for_each_store(stores, "kind", KINDS).select(EXPORT_FOLDER)
+    counts = ["files_picked", "files_rejected", "rows_loaded"]
+    return tabulate(folders, figures, counts, ["amount_total"])
 
 
 def plan_mirror_sync(warehouse: Warehouse, tree: ExportTree, remote_files: DataFrame) -> None:
@@ -100,13 +89,19 @@ def load_exports(
     layout: Layout,
     mode: WriteMode | str = WriteMode.REPLACE,
 ) -> CheckedExports:
-    """Validate one kind of export, then replace its table with the accepted rows or merge them in.
+    """Validate one kind of export and store its accepted rows."""
+    exports = validate_exports(warehouse, tree, layout)
+    store_exports(warehouse, exports, WriteMode(mode))
+    return exports
+
+
+def store_exports(warehouse: Warehouse, exports: CheckedExports, mode: WriteMode) -> None:
+    """Replace the exports' table with the accepted rows, or merge them into it.
 
     The table stays as it is when no file is accepted, or when it has just merged these very files.
     """
-    mode, table = WriteMode(mode), warehouse.table(layout.table)
-    exports = validate_exports(warehouse, tree, layout)
-    batch = Batch("exports", exports.fingerprint)
+    layout = exports.layout
+    table, batch = warehouse.table(layout.table), Batch("exports", exports.fingerprint)
     if exports.accepted.isEmpty():
         log.warning("no %s export was accepted; %s is unchanged", layout.kind, layout.table)
     elif mode is WriteMode.REPLACE:
@@ -115,7 +110,6 @@ def load_exports(
         rows = exports.records(_last_seq(table, layout)).selectExpr(layout.stored_columns)
         counts = upsert(table, rows, layout.merge_key, layout.dated_by, batch=batch)
         log.info("%s: %d rows deleted, %d added", layout.table, *counts)
-    return exports
 
 
 def append_sheets(

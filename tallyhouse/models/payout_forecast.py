@@ -18,6 +18,9 @@ _MIN_EXAMPLES = 30
 _OPEN_DAYS = 18
 # The pace of sales is averaged twice, with weights that fade over these numbers of days.
 _PACE_DAYS = (21, 90)
+# More lines than this in an order, or payouts at more than this multiple of the pace, come from
+# rows that were loaded many times over. They would mislead the fit for every store.
+_PLAUSIBLE_LINES, _PLAUSIBLE_PACES = 50, 5
 _FEATURES = ["open_turnover", *(f"pace_{days}" for days in _PACE_DAYS)]
 
 
@@ -52,6 +55,7 @@ def forecast_payouts(order_lines: DataFrame, income: DataFrame, month: str) -> D
         outlooks.filter(f"start < {start} AND {_FEATURES[-1]} >= 1")
         .join(paid, ["folder_id", "start"], "left")
         .selectExpr("*", "double(coalesce(paid, 0)) AS label", f"1 / {_FEATURES[-1]} AS weight")
+        .filter(f"abs(label) * weight < {_PLAUSIBLE_PACES}")
     )
     if examples.count() < _MIN_EXAMPLES:
         predicted = stores.withColumn("prediction", F.col("previous_total").cast("double"))
@@ -91,7 +95,7 @@ def _outlooks(order_lines: DataFrame, income: DataFrame, start: str) -> DataFram
         .agg(
             F.min("placed").alias("placed"),
             F.min("released").alias("released"),
-            F.sum("turnover").alias("turnover"),
+            F.expr(f"avg(turnover) * least(count(turnover), {_PLAUSIBLE_LINES}) AS turnover"),
         )
         .filter("turnover IS NOT NULL")
         .selectExpr("*", f"explode({starts}) AS start")

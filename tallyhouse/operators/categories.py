@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from enum import Enum
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import computed_once, sql_text, text_array
@@ -61,7 +61,7 @@ class RuleBook:
             for place, rule in enumerate(self.rules)
         )
         winner = F.expr(f"cast(CASE WHEN _lowered IS NULL THEN NULL {branches}END AS int)")
-        columns = {"rule_no": F.get(F.expr(self.numbers_sql()), "_winner")}
+        columns = {"rule_no": F.get(_numbers(str(rule.rule_no) for rule in self.rules), "_winner")}
         for vocabulary in LABELS:
             labels = text_array(rule.label(vocabulary) for rule in self.rules)
             columns[vocabulary] = F.coalesce(F.get(labels, "_winner"), description)
@@ -69,13 +69,9 @@ class RuleBook:
         labelled = lowered.withColumn("_winner", winner).withColumns(columns)
         return labelled.drop("_lowered", "_winner")
 
-    def numbers_sql(self, lowered: str | None = None, match: Match = Match.FLEXIBLE) -> str:
-        """SQL for the array of rule numbers, with null for rules that do not match `lowered`."""
-        numbers = (
-            f"if({rule.condition(lowered, match) if lowered else 'true'}, {rule.rule_no}L, NULL)"
-            for rule in self.rules
-        )
-        return f"cast(array({', '.join(numbers)}) AS array<bigint>)"
+    def matching(self, lowered: str, match: Match) -> Column:
+        """The array of rule numbers, with null for the rules that do not match this column."""
+        return _numbers(f"if({r.condition(lowered, match)}, {r.rule_no}, NULL)" for r in self.rules)
 
 
 def rule_coverage(wallet: DataFrame, wallet_rules: DataFrame) -> DataFrame:
@@ -84,8 +80,8 @@ def rule_coverage(wallet: DataFrame, wallet_rules: DataFrame) -> DataFrame:
     patterns = (
         wallet.withColumn("lowered", computed_once("lower(description)"))
         .groupBy(
-            F.expr(book.numbers_sql("lowered", Match.STRICT)).alias("strict"),
-            F.expr(book.numbers_sql("lowered", Match.FLEXIBLE)).alias("flexible"),
+            book.matching("lowered", Match.STRICT).alias("strict"),
+            book.matching("lowered", Match.FLEXIBLE).alias("flexible"),
         )
         .agg(F.count("*").alias("movements"), F.sum("amount").alias("amount"))
     )
@@ -124,3 +120,7 @@ def uncategorized_descriptions(wallet: DataFrame, rules: RuleBook) -> DataFrame:
             F.max("transaction_date").alias("last_seen"),
         )
     )
+
+
+def _numbers(expressions: Iterable[str]) -> Column:
+    return F.expr(f"cast(array({', '.join(expressions)}) AS array<bigint>)")

@@ -4,8 +4,25 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.money import TOTAL
 
 
 def stack(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def tabulate(
+    keys: DataFrame, figures: Sequence[DataFrame], counts: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
+    """One row per row of `keys` with the counts and amounts that the figures hold for it, or 0."""
+    zeros = [f"0L AS {name}" for name in counts]
+    zeros += [f"cast(0 AS {TOTAL}) AS {name}" for name in amounts]
+    return (
+        stack([keys.selectExpr("*", *zeros), *figures])
+        .groupBy(keys.columns)
+        .agg(*(F.sum(name).alias(name) for name in (*counts, *amounts)))
+        .join(keys, keys.columns, "left_semi")
+    )

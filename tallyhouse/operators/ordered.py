@@ -3,7 +3,7 @@
 A plain window sorts each group in one task, and one store can hold a third of a ledger. So hot
 groups are cut into consecutive slices by range partitioning. The window then runs within each
 slice, and a table of one row per slice carries in what the other slices contribute. Ordinary
-groups take the plain window, and pay nothing for this.
+groups take the plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
-from tallyhouse.operators.skew import HotKeys, hot_keys, piece_count
+from tallyhouse.operators.skew import HotKeys, hot_keys
 from tallyhouse.sources.scratch import stage
 
 _SLICE, _POSITION = "_slice", "_position"
@@ -83,7 +83,8 @@ class OrderedGroups:
     group: tuple[str, ...]
     order: tuple[ColumnOrName, ...]
     whole: DataFrame
-    sliced: DataFrame | None
+    sliced: DataFrame | None = None
+    slice_count: int = 0
 
     @classmethod
     def of(
@@ -96,9 +97,9 @@ class OrderedGroups:
         """Pass `hot` when the hot groups can be found from something cheaper than `rows`."""
         hot = hot_keys(rows, group) if hot is None else hot
         if not hot:
-            return cls(tuple(group), tuple(order), rows, None)
-        sliced = _slice(rows.filter(hot.matches), [*group, *order])
-        return cls(tuple(group), tuple(order), rows.filter(~hot.matches), sliced)
+            return cls(tuple(group), tuple(order), rows)
+        sliced = _slice(rows.filter(hot.matches), [*group, *order], hot.pieces)
+        return cls(tuple(group), tuple(order), rows.filter(~hot.matches), sliced, hot.pieces)
 
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """Add one column per scan. Later calls can use the columns of earlier ones."""
@@ -141,7 +142,7 @@ class OrderedGroups:
         )
         # Copies compress so well that Spark, left to choose, would merge their slices again.
         return (
-            self.sliced.repartition(piece_count(self.sliced.sparkSession), _SLICE)
+            self.sliced.repartition(self.slice_count, _SLICE)
             .withColumns({name: scan.over(within) for name, scan in scans.items()})
             .withColumn("_place", place)
             .join(F.broadcast(carried_in), "_place", "left")
@@ -150,7 +151,7 @@ class OrderedGroups:
         )
 
 
-def _slice(rows: DataFrame, order: list[ColumnOrName]) -> DataFrame:
+def _slice(rows: DataFrame, order: list[ColumnOrName], count: int) -> DataFrame:
     """Number consecutive slices of the rows, and the rows in their order.
 
     Row ids let even identical rows fall into different slices. The ids and the sampled slice
@@ -158,7 +159,7 @@ def _slice(rows: DataFrame, order: list[ColumnOrName]) -> DataFrame:
     """
     numbered = stage(rows.withColumn(_POSITION, F.monotonically_increasing_id()), "hot-rows")
     in_order = (
-        numbered.repartitionByRange(piece_count(rows.sparkSession), *order, _POSITION)
+        numbered.repartitionByRange(count, *order, _POSITION)
         .sortWithinPartitions(*order, _POSITION)
         .withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
     )

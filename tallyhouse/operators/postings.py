@@ -117,12 +117,15 @@ def postable_rows(
     released: DataFrame | None = None,
 ) -> DataFrame:
     """Stack journal rows and carried rows, marked with the origins that the rules ask for."""
-    marks = [(monthly, "true", "false", "false"), (collected, "false", "true", "false")]
-    marks.append((released, "false", BRINGS_PAYOUT, "true"))
+    origins = (
+        (monthly, {"this_month": "true"}),
+        (collected, {"carried_payout": "true"}),
+        (released, {"carried_payout": BRINGS_PAYOUT, "carried_movement": "true"}),
+    )
     return stack(
         [
-            rows.withColumns(dict(zip(_ORIGINS, map(F.expr, origins))))
-            for rows, *origins in marks
+            rows.withColumns({name: F.expr(marks.get(name, "false")) for name in _ORIGINS})
+            for rows, marks in origins
             if rows is not None
         ]
     )

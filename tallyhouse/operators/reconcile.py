@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total_or_null
@@ -103,18 +103,16 @@ class OrderScope:
 
     @property
     def orders(self) -> DataFrame:
-        midnight = order_day().cast("timestamp_ntz").alias("o_order_creation_time")
         return self.order_lines.groupBy(
-            *ORDER_KEY, midnight, F.col("order_status").alias("o_order_status")
+            *ORDER_KEY, _placed_on(), F.col("order_status").alias("o_order_status")
         ).agg(total_or_null("total_product_price").alias("o_total_product_price"))
 
     @property
     def dates(self) -> DataFrame:
         """The times that the order journals hold for each order, without joining anything."""
-        midnight = order_day().cast("timestamp_ntz").alias("o_order_creation_time")
         return stack(
             [
-                self.order_lines.select(*ORDER_KEY, midnight),
+                self.order_lines.select(*ORDER_KEY, _placed_on()),
                 prefixed(self.income, ["i_fund_release_date"], ORDER_KEY),
                 prefixed(self.wallet, ["w_transaction_date"], ORDER_KEY),
             ]
@@ -136,6 +134,7 @@ def wide_order_journal(scope: OrderScope, stores: DataFrame, rules: RuleBook) ->
     wallet_columns = [f"w_{name}" for name in pivot.columns if name not in ORDER_KEY]
     income = prefixed(scope.income, INCOME_COLUMNS, ORDER_KEY)
     wallet = prefixed(pivot, wallet_columns, ORDER_KEY)
+    # The pivot has one row per order, so no order crowds it.
     hot = scope.hot._replace(wallet=HotKeys(tuple(ORDER_KEY)))
     rows = with_journal_months(match_sides(scope.orders, income, wallet, ORDER_KEY, hot))
     columns = [*_ORDER_HEAD, *INCOME_COLUMNS, *wallet_columns, "merge_status"]
@@ -176,3 +175,7 @@ def match_sides(
 
 def with_journal_months(rows: DataFrame) -> DataFrame:
     return rows.withColumns({month: month_of(time) for month, time in MONTH_SOURCES.items()})
+
+
+def _placed_on() -> Column:
+    return order_day().cast("timestamp_ntz").alias("o_order_creation_time")

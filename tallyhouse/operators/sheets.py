@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import cells
 from tallyhouse.functions.money import TOTAL, total_or_null
-from tallyhouse.operators import headers, validation
+from tallyhouse.operators import headers, verdicts
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.sequencing import with_first_seq
 from tallyhouse.sources.books import with_months
@@ -75,12 +75,11 @@ class CheckedSheets:
 
     @property
     def rejected(self) -> DataFrame:
-        rejected = self.verdicts.filter(F.col("verdict") != validation.ACCEPTED)
-        return rejected.select(*_SHEET, "verdict", "reason")
+        return self.verdicts.filter(~verdicts.is_accepted()).select(*_SHEET, "verdict", "reason")
 
     def records(self, after_seq: int = 0) -> DataFrame:
         """The typed rows of the accepted sheets. Wallet rows are numbered from `after_seq` on."""
-        sheets, keep = self.verdicts.filter(F.col("verdict") == validation.ACCEPTED), ["folder_id"]
+        sheets, keep = self.verdicts.filter(verdicts.is_accepted()), ["folder_id"]
         if self.layout.sequenced:
             rows = self.rows.join(with_first_seq(sheets, "sheet_id", after_seq), _SHEET)
             rows = rows.withColumn("txn_seq", F.expr("first_seq - row_no"))
@@ -104,10 +103,10 @@ def check_sheets(sheet_rows: DataFrame, layout: Layout) -> CheckedSheets:
             *headers.column_positions("headers", layout),
         )
     )
-    checks = rows.join(sheets, _SHEET).groupBy(_SHEET).agg(*validation.row_checks(layout))
+    checks = verdicts.check_rows(rows.join(sheets, _SHEET), _SHEET, layout)
     facts = sheets.join(checks, _SHEET, "left")
-    verdicts = validation.with_verdict(facts, validation.content_problems())
-    return CheckedSheets(layout, rows, stage(verdicts, "sheet-verdicts"))
+    judged = verdicts.with_verdict(facts, verdicts.MISSING_COLUMN, verdicts.BAD_NUMBER)
+    return CheckedSheets(layout, rows, stage(judged, "sheet-verdicts"))
 
 
 def _header_row_numbers() -> Column:

@@ -4,6 +4,7 @@ Adaptive execution alone is not enough. It cannot split a full join, the optiona
 join, or a mass of copies that one task read. Without hot keys, the joins here are plain joins.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -30,16 +31,18 @@ class HotKeys:
     """The values of `keys` that hold more than one task's share of the rows, by their hash.
 
     An ordinary key with the same hash is simply split as well; no result depends on this set.
+    Cut into `pieces`, their rows are small enough for tasks to even out.
     """
 
     keys: tuple[str, ...]
     hashes: frozenset[int] = frozenset()
+    pieces: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
     def __or__(self, other: "HotKeys") -> "HotKeys":
-        return HotKeys(self.keys, self.hashes | other.hashes)
+        return HotKeys(self.keys, self.hashes | other.hashes, self.pieces + other.pieces)
 
     @property
     def matches(self) -> Column:
@@ -66,21 +69,19 @@ def hot_keys_by_side(sides: Sequence[DataFrame], keys: Sequence[str]) -> list[Ho
 
     sizes = hashed.groupBy("side", "bucket").count().collect()
     totals = (sum(size for side, _, size in sizes if side == n) for n in range(len(sides)))
-    limits = [max(floor, rows // shares) for rows in totals]
+    limits = [max(floor, rows // shares, 1) for rows in totals]
     overfull = {bucket for side, bucket, size in sizes if size > limits[side]}
     found = []
     if overfull:
         counted = hashed.filter(F.col("bucket").isin(overfull)).groupBy("side", "hash").count()
         found = counted.filter(F.col("count") > F.get(F.lit(limits), "side")).collect()
-    return [
-        HotKeys(tuple(keys), frozenset(row.hash for row in found if row.side == n))
-        for n in range(len(sides))
-    ]
 
+    def of_side(n: int) -> HotKeys:
+        crowds = {key: size for side, key, size in found if side == n}
+        pieces = math.ceil(sum(crowds.values()) / limits[n] * _PIECES_PER_SHARE)
+        return HotKeys(tuple(keys), frozenset(crowds), pieces)
 
-def piece_count(spark: SparkSession) -> int:
-    """How many pieces hot rows are cut into: several per task, so that the tasks even out."""
-    return _shares(spark) * _PIECES_PER_SHARE
+    return [of_side(n) for n in range(len(sides))]
 
 
 def salted_join(
@@ -92,7 +93,7 @@ def salted_join(
     """
     if not hot:
         return rows.join(partners, keys, how)
-    salts = max(piece_count(rows.sparkSession), _MIN_SALTS)
+    salts = max(hot.pieces, _MIN_SALTS)
     # Identical rows can be told apart only by their position. Sorting first makes a task that has
     # to run again deal out its rows exactly as it did before, so that none is lost or doubled.
     own_salt = F.when(hot.matches, F.monotonically_increasing_id() % salts).otherwise(0)

@@ -5,7 +5,7 @@ A file is accepted or rejected whole: half a payout statement would look like mi
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import text_array
@@ -13,17 +13,33 @@ from tallyhouse.functions.money import or_zero
 from tallyhouse.operators import headers
 from tallyhouse.operators.manifest import loadable_exports, newest_exports, of_kind
 from tallyhouse.operators.sequencing import with_first_seq
+from tallyhouse.operators.verdicts import (
+    BAD_NUMBER,
+    MISSING_COLUMN,
+    Problem,
+    check_rows,
+    is_accepted,
+    with_verdict,
+)
 from tallyhouse.settings import FILES_PER_FOLDER
 from tallyhouse.sources import decoding
 from tallyhouse.sources.books import with_months
 from tallyhouse.sources.layouts import MARKETPLACE, STORE_ATTRIBUTES, Layout
 from tallyhouse.sources.scratch import stage
 
-ACCEPTED, UNREADABLE = "accepted", "unreadable"
 VERDICT_COLUMNS = ["file_path", "kind", "folder_id", "verdict", "data_rows"]
 ORIGIN_COLUMNS = ["file_path", "modified_at"]
 
 _SHEET = ["file_path", "sheet_no"]
+_UNREADABLE = Problem(
+    "unreadable",
+    """CASE
+        WHEN size_bytes = 0 THEN 'the file is empty'
+        WHEN endswith(file_path, '.xls') THEN 'the old .xls format is not supported'
+        ELSE error
+    END""",
+)
+_NO_SHEET = Problem("no_sheet", "if(missing IS NULL, 'no sheet holds ' || kind || ' rows', NULL)")
 
 
 @dataclass(frozen=True)
@@ -41,12 +57,12 @@ class CheckedExports:
 
     @property
     def accepted(self) -> DataFrame:
-        return self.verdicts.filter(F.col("verdict") == ACCEPTED)
+        return self.verdicts.filter(is_accepted())
 
     @property
     def rejected(self) -> DataFrame:
         columns = ["file_path", "kind", "folder_id", "modified_at", "verdict", "reason"]
-        return self.verdicts.filter(F.col("verdict") != ACCEPTED).select(columns)
+        return self.verdicts.filter(~is_accepted()).select(columns)
 
     def records(self, after_seq: int = 0) -> DataFrame:
         """The typed rows of the accepted files, with months, store and the file they came from.
@@ -74,7 +90,7 @@ class CheckedExports:
             "repeated": F.array_intersect(expected, again),
         }
         entries = [part for name, listed in problems.items() for part in (F.lit(name), listed)]
-        readable = self.verdicts.filter(F.col("verdict") != UNREADABLE)
+        readable = self.verdicts.filter(F.col("verdict") != _UNREADABLE.verdict)
         return (
             self.sheets.join(readable, "file_path", "left_semi")
             .select("*", F.explode(F.create_map(entries)).alias("problem", "listed"))
@@ -114,38 +130,6 @@ class ExportTree:
         return CheckedExports(layout, fingerprint, grid, sheets, verdicts)
 
 
-def content_problems() -> list[tuple[str, Column]]:
-    """Verdicts and reasons that follow from the columns `missing` and `bad_cell`."""
-    return [
-        (
-            "missing_column",
-            F.expr("if(size(missing) > 0, 'no header ' || array_join(missing, '; '), NULL)"),
-        ),
-        ("bad_number", F.expr("bad_cell.name || ' in row ' || cast(bad_cell.row_no AS string)")),
-    ]
-
-
-def row_checks(layout: Layout) -> list[Column]:
-    """Aggregates over data rows: their number, the last one, and the first bad number."""
-    bad = F.struct("row_no", headers.first_bad_number(layout).alias("name"))
-    return [
-        F.count("*").alias("data_rows"),
-        F.max("row_no").alias("last_row"),
-        F.min(F.when(bad["name"].isNotNull(), bad)).alias("bad_cell"),
-    ]
-
-
-def with_verdict(rows: DataFrame, problems: list[tuple[str, Column]]) -> DataFrame:
-    """Add the verdict and reason of the first problem whose reason is not null."""
-    verdicts = [F.when(reason.isNotNull(), verdict) for verdict, reason in problems]
-    return rows.withColumns(
-        {
-            "verdict": F.coalesce(*verdicts, F.lit(ACCEPTED)),
-            "reason": F.coalesce(*(reason for _, reason in problems)),
-        }
-    )
-
-
 def _used_sheets(grid: DataFrame, layout: Layout) -> DataFrame:
     chosen = F.col("sheet_name").isin(*layout.sheets) if layout.sheets else F.col("sheet_no") == 1
     return (
@@ -168,21 +152,14 @@ def _verdicts(listing: DataFrame, grid: DataFrame, sheets: DataFrame, layout: La
     columns = sheets.groupBy("file_path").agg(
         headers.missing_headers(all_headers, layout).alias("missing")
     )
-    rows = _data_rows(grid, sheets, layout).groupBy("file_path").agg(*row_checks(layout))
-    unreadable = (
-        F.when(F.col("size_bytes") == 0, "the file is empty")
-        .when(F.col("file_path").endswith(".xls"), "the old .xls format is not supported")
-        .otherwise(F.col("error"))
-    )
-    no_sheet = F.when(F.col("missing").isNull(), f"no sheet holds {layout.kind} rows")
+    rows = check_rows(_data_rows(grid, sheets, layout), ["file_path"], layout)
     facts = (
         listing.join(decoding.failures(grid), "file_path", "left")
         .join(columns, "file_path", "left")
         .join(rows, "file_path", "left")
     )
-    problems = [(UNREADABLE, unreadable), ("no_sheet", no_sheet), *content_problems()]
     return (
-        with_verdict(facts, problems)
-        .withColumn("data_rows", F.when(F.col("verdict") == ACCEPTED, or_zero("data_rows")))
+        with_verdict(facts, _UNREADABLE, _NO_SHEET, MISSING_COLUMN, BAD_NUMBER)
+        .withColumn("data_rows", F.when(is_accepted(), or_zero("data_rows")))
         .drop("error", "missing", "bad_cell")
     )

@@ -130,7 +130,7 @@ def receivables_rollforward(
     """Each store's receivables from month to month: opening, new, cleared and closing."""
     work = Context(spark, folder).bookkeeping(calendar, without=DETAIL_COLUMNS)
     lines = post(work.postable, [postings.RECEIVABLE_OPENED, postings.RECEIVABLE_CLEARED])
-    return statements.receivables_rollforward(lines, work.carry_months)
+    return statements.receivables_rollforward(lines, work.reported_periods)
 
 
 def _classified_lines(data: Context, calendar: Calendar) -> DataFrame:

@@ -95,6 +95,8 @@ def _load(data: Context, layout: Layout) -> DataFrame:
 
 
 def _merge(data: Context, layout: Layout) -> DataFrame:
-    ingest.adopt_table(data.warehouse, data.read(layout.table), layout)
-    ingest.load_exports(data.warehouse, data.exports, layout, WriteMode.MERGE)
+    adopt = partial(ingest.adopt_table, data.warehouse, data.read(layout.table), layout)
+    validate = partial(ingest.validate_exports, data.warehouse, data.exports, layout)
+    _, exports = side_by_side(data.spark, [adopt, validate])
+    ingest.store_exports(data.warehouse, exports, WriteMode.MERGE)
     return data.warehouse.source(layout).selectExpr("folder_id", *layout.names())

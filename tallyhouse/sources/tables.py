@@ -9,8 +9,8 @@ is ever deleted; `superseded_folders` names what a retention policy may expire.
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources.storage import Location
 
+# Some values of the partition column, or None for the whole table.
+Partitions = Collection[str | None] | None
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COMMIT_LOCK = threading.Lock()
 
@@ -40,8 +43,8 @@ class _Commit:
 class Table:
     """A stored table, optionally partitioned by a month or another short code.
 
-    A table without a partition column is the single partition None. Only one writer at a time
-    may change a partition.
+    A table without a partition column has the single partition value None. Only one writer at a
+    time may change a partition.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
@@ -57,35 +60,47 @@ class Table:
         """Whether this batch is the last one that its feed committed here."""
         return batch is not None and self._latest().last_batches.get(batch.feed) == batch.id
 
-    def read(self, partitions: Iterable[str | None] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows as of now, or those of some partitions. Later writes do not affect them."""
         commit = self._latest()
         if commit.schema is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         schema = StructType.fromJson(commit.schema)
-        folders = commit.folders
-        if partitions is not None:
-            folders = filter(self._within(partitions), folders)
-        paths = [f"{self.path}/data/{folder}" for folder in folders]
+        paths = [f"{self.path}/data/{folder}" for folder in self._folders_in(commit, partitions)]
         if not paths:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return self._load(reader, paths).selectExpr(*(f"`{name}`" for name in schema.names))
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Replace the table's rows and columns."""
-        self._write(rows, lambda folder: True, batch)
+        """Replace the table's rows and columns. Batches applied before are forgotten with them."""
+        self._write(rows, batch, keep=lambda current: _Commit(current.version))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows without looking at the stored ones, unless the batch was applied already."""
         self.overwrite_partitions(rows, [], batch)
 
     def overwrite_partitions(
-        self, rows: DataFrame, partitions: Iterable[str | None], batch: Batch | None = None
+        self, rows: DataFrame, partitions: Partitions, batch: Batch | None = None
     ) -> None:
-        """Empty the given partitions and add the rows, whichever partitions they belong to."""
-        if not self.has_applied(batch):
-            self._write(self.conform(rows), self._within(partitions), batch)
+        """Empty the given partitions, or all, and add the rows, wherever they belong.
+
+        Fails, and changes nothing, if another writer changed those partitions in the meantime.
+        """
+        if self.has_applied(batch):
+            return
+        replaced = self._folders_in(self._latest(), partitions)
+
+        def keep(current: _Commit) -> _Commit:
+            if self._folders_in(current, partitions) != replaced:
+                raise RuntimeError(f"another writer changed {self.path} during this write")
+            return replace(current, folders=sorted(set(current.folders) - set(replaced)))
+
+        self._write(self.conform(rows), batch, keep)
+
+    def compact(self, partitions: Partitions = None) -> None:
+        """Rewrite the many small files that appends leave behind as a few large ones."""
+        self.overwrite_partitions(self.read(partitions), partitions)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's columns. Extra columns are dropped; missing ones are an error."""
@@ -95,7 +110,7 @@ class Table:
         return rows.selectExpr(*_casts(StructType.fromJson(schema), "`{}`"))
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that the table no longer uses, or that an unfinished write left behind."""
+        """Data folders that are not part of the table. Those of a running write are among them."""
         live = set(self._latest().folders)
         writes = Location(self.spark, f"{self.path}/data").names()
         folders = (folder for write in writes for folder in self._folders_of(write))
@@ -107,7 +122,10 @@ class Table:
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         writer.parquet(path)
 
-    def _write(self, rows: DataFrame, replaces: Callable[[str], bool], batch: Batch | None) -> None:
+    def _write(
+        self, rows: DataFrame, batch: Batch | None, keep: Callable[[_Commit], _Commit]
+    ) -> None:
+        """Write the rows, then commit them on top of what `keep` leaves of the table."""
         write = f"write_id=w{uuid.uuid4().hex}"
         writer = rows.write
         if self.partition_by:
@@ -116,12 +134,12 @@ class Table:
         self._save(writer, f"{self.path}/data/{write}")
         added = self._folders_of(write)
         with _COMMIT_LOCK:
-            before = self._latest()
+            kept = keep(self._latest())
             after = _Commit(
-                version=before.version + 1,
+                version=kept.version + 1,
                 schema=rows.schema.toNullable().jsonValue(),
-                folders=[folder for folder in before.folders if not replaces(folder)] + added,
-                last_batches=before.last_batches | dict([batch] if batch else []),
+                folders=sorted(kept.folders + added),
+                last_batches=kept.last_batches | ({batch.feed: batch.id} if batch else {}),
             )
             commit_file = Location(self.spark, f"{self.path}/commits/{after.version:010d}.json")
             commit_file.create_text(json.dumps(asdict(after)))
@@ -136,12 +154,14 @@ class Table:
         names = Location(self.spark, f"{self.path}/data/{write}").names()
         return [f"{write}/{name}" for name in names]
 
-    def _within(self, partitions: Iterable[str | None]) -> Callable[[str], bool]:
+    def _folders_in(self, commit: _Commit, partitions: Partitions) -> list[str]:
+        if partitions is None:
+            return commit.folders
         wanted = {
             f"{self.partition_by}={value or _NULL_PARTITION}" if self.partition_by else ""
             for value in partitions
         }
-        return lambda folder: folder.partition("/")[2] in wanted
+        return [folder for folder in commit.folders if folder.partition("/")[2] in wanted]
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

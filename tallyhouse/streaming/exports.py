@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.jobs.merge import fold_in
 from tallyhouse.operators.manifest import of_kind
+from tallyhouse.operators.skew import hot_keys, salted_join
 from tallyhouse.operators.validation import ExportTree
 from tallyhouse.sources.layouts import MARKETPLACE, ORDERS
 from tallyhouse.sources.scratch import stage
@@ -43,7 +44,7 @@ def from_newest_file(lines: DataFrame) -> DataFrame:
     newest_first = "struct(TIMESTAMP_NTZ '1970-01-01' - modified_at, file_path)"
     winners = keyed.groupBy(*key).agg(F.expr(f"min_by(file_path, {newest_first}) AS _winner"))
     return (
-        keyed.join(winners, list(key), "left")
+        salted_join(keyed, winners, list(key), "left", hot_keys(keyed, list(key)))
         .filter("_winner IS NULL OR _winner = file_path")
         .drop("_winner", *key)
     )

@@ -63,6 +63,28 @@ def test_a_batch_is_applied_once(table, rows):
     assert tags(table) == [1, 3]
 
 
+def test_compacting_remembers_the_last_batch_and_replacing_forgets_it(table, rows):
+    for n in range(3):
+        table.append(rows(("A", "202401", n)), Batch("feed", str(n)))
+    table.compact()
+    assert tags(table) == [0, 1, 2] and len(table.read().inputFiles()) == 1
+    assert table.has_applied(Batch("feed", "2"))
+    table.overwrite(rows())
+    assert not table.has_applied(Batch("feed", "2"))
+
+
+def test_a_write_that_would_lose_another_writers_rows_fails(table, rows, monkeypatch):
+    def save_while_another_appends(*arguments):
+        Table._save(table, *arguments)
+        Table(table.spark, table.path, table.partition_by).append(rows(("B", "202401", 2)))
+
+    table.overwrite(rows(("A", "202401", 1)))
+    monkeypatch.setattr(table, "_save", save_while_another_appends)
+    with pytest.raises(RuntimeError, match="another writer"):
+        table.compact()
+    assert tags(table) == [1, 2]
+
+
 def test_upsert_ignores_case_keeps_repeats_and_never_matches_null(table, rows):
     table.overwrite(rows(("ab", "202401", 1), ("ab", "202402", 2), ("ab ", "202401", 3)))
     table.append(rows((None, "202401", 4)))
