@@ -23,6 +23,8 @@ PLATFORM_FEES = [
     "service_fee_incl_vat_11_percent",
     "program_fee",
 ]
+# A rate that does not fit a bigint is reported as this one, instead of wrapping around.
+_LARGEST_RATE = 2**63 - 1
 
 
 def fee_ratios(income: DataFrame) -> DataFrame:
@@ -43,10 +45,12 @@ def fee_rate_outliers(income: DataFrame, percent_of_median: int = 150) -> DataFr
     orders are ever sorted.
     """
     fee_base = row_sum([*NET_SALES, "seller_borne_voucher_discount"])
+    exact = "(fee * 10000) div nullif(fee_base, 0)"
+    too_large = f"double(fee) * 10000 >= double(fee_base) * {_LARGEST_RATE}"
     rates = (
         _per_order(income, fee_base=fee_base, fee="-administration_fee")
         .filter("fee_base > 0 AND fee > 0")
-        .withColumn("rate_bp", F.expr("(fee * 10000) div nullif(fee_base, 0)"))
+        .withColumn("rate_bp", F.expr(f"if({too_large}, {_LARGEST_RATE}, {exact})"))
     )
     store = Window.partitionBy("folder_id")
     past_half = 2 * F.sum("count").over(store.orderBy("rate_bp")) >= F.sum("count").over(store)

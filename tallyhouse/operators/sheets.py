@@ -105,8 +105,8 @@ def check_sheets(sheet_rows: DataFrame, layout: Layout) -> CheckedSheets:
     )
     checks = verdicts.check_rows(rows.join(sheets, _SHEET), _SHEET, layout)
     facts = sheets.join(checks, _SHEET, "left")
-    judged = verdicts.with_verdict(facts, verdicts.MISSING_COLUMN, verdicts.BAD_NUMBER)
-    return CheckedSheets(layout, rows, stage(judged, "sheet-verdicts"))
+    checked = verdicts.with_verdict(facts, verdicts.MISSING_COLUMN, verdicts.BAD_NUMBER)
+    return CheckedSheets(layout, rows, stage(checked, "sheet-verdicts"))
 
 
 def _header_row_numbers() -> Column:

@@ -1,4 +1,4 @@
-"""What files and pasted sheets are judged by. A verdict always covers the whole export."""
+"""What files and pasted sheets are checked for. A verdict always covers the whole export."""
 
 from typing import NamedTuple
 

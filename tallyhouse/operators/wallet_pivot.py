@@ -64,7 +64,7 @@ def wallet_by_seen_category(
 
     A description that no rule labels is a category of its own, without its numbers. Free text
     could call for any number of columns, so beyond `max_columns` the rarest wordings share
-    other_amount. No movement is left out, and every order still adds up.
+    other_amount, and a further column, rare_categories, lists each order's amount under each.
     """
     category = F.when(F.col("rule_no").isNull(), wording_of("description"))
     movements = rules.categorize(wallet.filter(_belongs_to_an_order())).withColumn(
@@ -77,9 +77,18 @@ def wallet_by_seen_category(
         .orderBy(F.asc_nulls_last("rule_no"), F.desc("movements"), "category")
         .take(max_columns + 1)
     )
-    if len(seen) > max_columns:
-        log.warning("more than %d categories: the rarest are in %s", max_columns, OTHER_AMOUNT)
-    return _spread(movements, "category", _column_names([r.category for r in seen[:max_columns]]))
+    columns = _column_names([row.category for row in seen[:max_columns]])
+    pivot = _spread(movements, "category", columns)
+    if len(seen) <= max_columns:
+        return pivot
+    rare = (
+        movements.filter(~F.col("category").isin("", *columns))
+        .groupBy(*ORDER_KEY, "category")
+        .agg(total("amount").alias("amount"))
+        .groupBy(ORDER_KEY)
+        .agg(F.expr("sort_array(collect_list((category, amount))) AS rare_categories"))
+    )
+    return pivot.join(rare, ORDER_KEY, "left")
 
 
 def control_totals(wallet: DataFrame, pivot: DataFrame) -> DataFrame:

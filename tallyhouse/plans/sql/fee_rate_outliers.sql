@@ -10,7 +10,9 @@ WITH fees AS (
     WHERE length(order_number) > 1
     GROUP BY folder_id, order_number
 ), rates AS (
-    SELECT *, ((fee * 1000000)::HUGEINT // (fee_base * 100)::HUGEINT)::BIGINT AS rate_bp
+    SELECT *, least(
+        (fee * 1000000)::HUGEINT // (fee_base * 100)::HUGEINT, 9223372036854775807
+    )::BIGINT AS rate_bp
     FROM fees
     WHERE fee_base > 0 AND fee > 0
 ), medians AS (

@@ -6,49 +6,59 @@ Both occur among real exports, so tasks list and read the tree themselves.
 
 import posixpath
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_LISTING = "file_path string, modified_at timestamp_ntz, size_bytes bigint, tree string"
+_ENTRIES = "file_path string, is_file boolean, modified_at timestamp_ntz, size_bytes bigint"
+# The stores' folders lie this deep, at raw/KIND/FOLDER_ID.
+_STORE_DEPTH = 3
 
 
 def list_tree(spark: SparkSession, tree: str) -> DataFrame:
     """Every file below `tree`, an absolute path or a URI, with its path relative to it.
 
-    Only the top three levels, down to the stores' folders, are listed here; tasks list the rest.
-    No content is read. Modification times are in UTC.
+    One task finds the stores' folders, and these are dealt out to all. No content is read.
+    Modification times are in UTC.
     """
-    system, root = fs.FileSystem.from_uri(tree)
-    entries = [system.get_file_info(root)]
-    if entries[0].type != fs.FileType.Directory:
-        raise FileNotFoundError(f"{tree} is not a folder")
-    for _ in range(3):
-        folders = [entry for entry in entries if entry.type == fs.FileType.Directory]
-        entries = [entry for entry in entries if entry.is_file]
-        for folder in folders:
-            entries += system.get_file_info(fs.FileSelector(folder.path))
-
-    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+    def list_folders(batches: Iterable[pa.RecordBatch], deep: bool) -> Iterator[pa.RecordBatch]:
+        """Replace each folder by what it holds."""
         system, root = fs.FileSystem.from_uri(tree)
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            found = [system.get_file_info(path)]
-            if not found[0].is_file:
-                found = system.get_file_info(fs.FileSelector(path, True, recursive=True))
-            files = [entry for entry in found if entry.is_file]
-            relative = [posixpath.relpath(file.path, root) for file in files]
-            yield pa.record_batch(
-                {
-                    "file_path": pa.array(relative, "string"),
-                    "modified_at": pa.array([f.mtime_ns // 1000 for f in files], "timestamp[us]"),
-                    "size_bytes": pa.array([f.size for f in files], "int64"),
-                    "tree": pa.array([tree] * len(files), "string"),
-                }
-            )
-
-    paths = spark.createDataFrame(pa.table({"path": pa.array([e.path for e in entries], "string")}))
-    return paths.mapInArrow(describe, _LISTING)
+        for batch in batches:
+            yield batch.filter(batch["is_file"])
+            for entry in batch.to_pylist():
+                if not entry["is_file"]:
+                    folder = posixpath.normpath(posixpath.join(root, entry["file_path"]))
+                    yield describe(system.get_file_info(fs.FileSelector(folder, False, deep)), root)
+
+    def describe(found: list[fs.FileInfo], root: str) -> pa.RecordBatch:
+        micros = [entry.mtime_ns // 1000 if entry.is_file else None for entry in found]
+        return pa.record_batch(
+            {
+                "file_path": pa.array([posixpath.relpath(e.path, root) for e in found], "string"),
+                "is_file": pa.array([entry.is_file for entry in found], "bool"),
+                "modified_at": pa.array(micros, "timestamp[us]"),
+                "size_bytes": pa.array([entry.size for entry in found], "int64"),
+            }
+        )
+
+    def down_to_stores(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for _ in range(_STORE_DEPTH):
+            batches = list_folders(batches, deep=False)
+        return batches
+
+    return (
+        spark.createDataFrame([(".", False, None, None)], _ENTRIES)
+        .mapInArrow(down_to_stores, _ENTRIES)
+        .repartition(spark.sparkContext.defaultParallelism, "file_path")
+        .mapInArrow(partial(list_folders, deep=True), _ENTRIES)
+        .filter("is_file")
+        .select("file_path", "modified_at", "size_bytes", F.lit(tree).alias("tree"))
+    )
 
 
 def with_content(files: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def read_sheet(sheet: Sheet, layout: Layout) -> list[dict]:
     ]
 
 
-def judge(sheets: list[Sheet], layout: Layout) -> tuple[str, list[dict]]:
+def verdict_on(sheets: list[Sheet], layout: Layout) -> tuple[str, list[dict]]:
     """The verdict on these sheets together, and their typed rows if they are accepted."""
     if not sheets:
         return "no_sheet", []
@@ -142,5 +142,5 @@ def _load_file(listing: dict, content: bytes, layout: Layout) -> LoadedFile:
             used = {name: sheet for name, sheet in sheets.items() if name in wanted}
     except Exception:
         return LoadedFile(listing, "unreadable")
-    verdict, rows = judge(list(used.values()), layout)
+    verdict, rows = verdict_on(list(used.values()), layout)
     return LoadedFile(listing, verdict, used, rows)

@@ -52,7 +52,7 @@ def test_seen_categories_get_distinct_plain_column_names(spark):
         ("other_amount", 192),
     ]
     narrow = wallet_pivot.wallet_by_seen_category(wallet, RULES, max_columns=2)
-    assert narrow.first()[3:] == (1, 6, 248)
+    assert narrow.first()[3:] == (1, 6, 248, [("fee a`b", 8), ("folder id", 16), ("🙂", 32)])
 
 
 def test_the_dynamic_pivot_agrees_with_the_fixed_one(spark, tangled):

@@ -4,7 +4,7 @@ import pytest
 
 from tallyhouse.plans import sheets
 from tallyhouse.sources.layouts import WALLET, Form
-from tests.support.plain_loader import LAYOUT_OF, MALFORMED, judge, read_sheet
+from tests.support.plain_loader import LAYOUT_OF, MALFORMED, read_sheet, verdict_on
 from tests.support.tables import assert_same_rows, pick, read_inputs
 
 
@@ -41,6 +41,6 @@ def test_wallet_sheets_are_appended_whole_or_not_at_all(spark, folder):
     expected = read_inputs(folder)["wallet_ledger"]
     for (_, kind, folder_id), sheet in pasted_sheets(folder).items():
         if kind == WALLET.kind:
-            expected += [row | {"folder_id": folder_id} for row in judge([sheet], WALLET)[1]]
+            expected += [row | {"folder_id": folder_id} for row in verdict_on([sheet], WALLET)[1]]
     columns = ["folder_id", *WALLET.names()]
     assert_same_rows(sheets.sheet_wallet_append(spark, folder), pick(expected, columns))
