@@ -90,14 +90,14 @@ def _cycle(spark: SparkSession, args: Namespace) -> Run:
 
 def _refresh(spark: SparkSession, args: Namespace) -> Run:
     """Merge new exports, then rebuild only the orders and store-months that they touch."""
-    house = Warehouse(spark, args.warehouse)
-    return refresh.refresh_journals(house, _export_tree(spark, args), _calendar(args))
+    house, labels = Warehouse(spark, args.warehouse), Context(spark, args.inputs).labels
+    return refresh.refresh_journals(house, _export_tree(spark, args), labels, _calendar(args))
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current as Parquet files land in the input folder."""
-    house, data = Warehouse(spark, args.warehouse), Context(spark, args.inputs)
-    _STREAMS[args.table](house, data, args).awaitTermination()
+    data = Context(spark, args.inputs, args.files_per_batch)
+    _STREAMS[args.table](Warehouse(spark, args.warehouse), data, args).awaitTermination()
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -185,6 +185,7 @@ def _parser() -> ArgumentParser:
     following = command(_follow, house, inputs, headers)
     following.add_argument("table", choices=list(_STREAMS))
     following.add_argument("--every", help="such as '1 minute'; by default, stop when caught up")
+    following.add_argument("--files-per-batch", type=int, help="by default, all that have arrived")
     following.add_argument("--months", type=_months, help="report months of the monthly journal")
     publishing = command(_publish, house)
     publishing.add_argument("table", choices=list(TABLES), metavar="TABLE")

@@ -4,7 +4,7 @@ Keys compare exactly, and every combination gives a row: an order with two payou
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import NamedTuple
 
@@ -16,6 +16,7 @@ from tallyhouse.functions.periods import month_of, within_days
 from tallyhouse.functions.wording import is_order_credit, names_an_order
 from tallyhouse.operators.categories import RuleBook
 from tallyhouse.operators.frames import stack
+from tallyhouse.operators.keys import KeySet
 from tallyhouse.operators.orders import merge_status, order_day
 from tallyhouse.operators.skew import HotKeys, full_join, hot_keys_by_side
 from tallyhouse.operators.stores import with_store_attributes
@@ -101,6 +102,10 @@ class OrderScope:
         lines, income, wallet = (rows.limit(0) if empty else rows for rows in sources)
         return cls(lines, income, dedupe_withdrawals(wallet), HotOrders.of(income, wallet), empty)
 
+    def only(self, orders: KeySet) -> "OrderScope":
+        lines, income, wallet = map(orders.among, (self.order_lines, self.income, self.wallet))
+        return replace(self, order_lines=lines, income=income, wallet=wallet)
+
     @property
     def orders(self) -> DataFrame:
         return self.order_lines.groupBy(

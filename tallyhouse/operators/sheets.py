@@ -36,7 +36,8 @@ def sheet_records(sheet_rows: DataFrame) -> DataFrame:
 
 def cell_audit(sheet_rows: DataFrame) -> DataFrame:
     """How the cells of each amount, quantity and time column would parse. Rejects nothing."""
-    audited = stack([_audited_columns(sheet_rows, layout) for layout in LAYOUTS])
+    header_rows = _header_rows(sheet_rows)
+    audited = stack([_audited_columns(header_rows, layout) for layout in LAYOUTS])
     cell, form = F.col("cell"), F.col("form")
     numbers = [
         F.when(form == each.value, headers.PARSERS[each](cell).cast(TOTAL))
@@ -103,6 +104,7 @@ def check_sheets(sheet_rows: DataFrame, layout: Layout) -> CheckedSheets:
             *headers.column_positions("headers", layout),
         )
     )
+    sheets = stage(sheets, "sheet-columns")
     checks = verdicts.check_rows(rows.join(sheets, _SHEET), _SHEET, layout)
     facts = sheets.join(checks, _SHEET, "left")
     checked = verdicts.with_verdict(facts, verdicts.MISSING_COLUMN, verdicts.BAD_NUMBER)
@@ -120,16 +122,20 @@ def _data_rows(sheet_rows: DataFrame) -> DataFrame:
 
 
 def _header_rows(sheet_rows: DataFrame) -> DataFrame:
-    """Per sheet and kind, the cells of the row that rows of this kind take their headers from."""
-    return (
+    """Per sheet and kind, the cells of the row that rows of this kind take their headers from.
+
+    They are staged so that Spark sees how few they are, and need not shuffle the data rows.
+    """
+    return stage(
         sheet_rows.filter(F.col("row_no").isin([layout.header_row for layout in LAYOUTS]))
         .select("sheet_id", "row_no", "cells", F.explode(_header_row_numbers()).alias("kind", "n"))
         .filter("row_no = n")
-        .selectExpr(*_SHEET, "cells AS header_cells")
+        .selectExpr(*_SHEET, "cells AS header_cells"),
+        "sheet-headers",
     )
 
 
-def _audited_columns(sheet_rows: DataFrame, layout: Layout) -> DataFrame:
+def _audited_columns(header_rows: DataFrame, layout: Layout) -> DataFrame:
     """Per sheet, the name, form and index of each column that it has and that is not text."""
     entries = ", ".join(
         f"named_struct('name', '{name}', 'form', '{form.value}', 'at', {form.value}_at[{place}])"
@@ -137,8 +143,7 @@ def _audited_columns(sheet_rows: DataFrame, layout: Layout) -> DataFrame:
         for place, name in enumerate(layout.names(form))
     )
     return (
-        _header_rows(sheet_rows)
-        .filter(F.col("kind") == layout.kind)
+        header_rows.filter(F.col("kind") == layout.kind)
         .withColumn("headers", headers.header_names("header_cells", layout))
         .select(*_SHEET, *headers.column_positions("headers", layout))
         .selectExpr(*_SHEET, f"filter(array({entries}), entry -> entry.at >= 0) AS audited")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import text_array
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators import headers
+from tallyhouse.operators.grids import decode_listed
 from tallyhouse.operators.manifest import loadable_exports, newest_exports, of_kind
 from tallyhouse.operators.sequencing import with_first_seq
 from tallyhouse.operators.verdicts import (
@@ -123,8 +124,7 @@ class ExportTree:
             "coalesce(sum(size_bytes), 0)",
             "concat_ws(':', count(*), bit_xor(xxhash64(file_path, modified_at, size_bytes)))",
         ).first()
-        picked = decoding.spread(files.join(listing, "file_path", "left_semi"), size)
-        grid = stage(decoding.decode_exports(picked), "export-grid")
+        grid = decode_listed(files, listing, size)
         sheets = stage(_used_sheets(grid, layout), "export-sheets")
         verdicts = stage(_verdicts(listing, grid, sheets, layout), "export-verdicts")
         return CheckedExports(layout, fingerprint, grid, sheets, verdicts)

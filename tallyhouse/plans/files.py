@@ -9,6 +9,7 @@ from tallyhouse.functions import epochs
 from tallyhouse.jobs.ingest import plan_mirror_sync
 from tallyhouse.jobs.runs import warn_about
 from tallyhouse.operators import manifest, mirror, stores
+from tallyhouse.operators.grids import decode_listed
 from tallyhouse.plans.context import Context
 from tallyhouse.sources import decoding
 from tallyhouse.sources.file_tree import with_size
@@ -85,7 +86,7 @@ def csv_export_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def _decoded(data: Context, ending: str, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:
     files = data.read("export_files").filter(F.col("file_path").endswith(ending))
-    size = with_size(files).agg(F.sum("size_bytes")).first()[0] or 0
-    grid = stage(decode(decoding.spread(files, size)), "export-grid")
+    listing = stage(with_size(files).select("file_path", "size_bytes"), "export-listing")
+    grid = decode_listed(files, listing, listing.agg(F.sum("size_bytes")).first()[0] or 0, decode)
     warn_about(decoding.failures(grid), "files that cannot be decoded")
     return decoding.cell_rows(grid)

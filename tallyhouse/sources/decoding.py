@@ -34,26 +34,19 @@ _ARROW_GRID = pa.schema(
     }
 )
 _ROWS_PER_BATCH = 4096
-_BYTES_PER_TASK = 16 * 1024 * 1024
 
 # A CSV field is an optional quoted part followed by plain text. All repetition is possessive,
 # so matching takes linear time and no stack, however long a field or a file is.
 _QUOTED = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_WELL_FORMED = rf"\A(?:{_FIELD}(?:,|\r?\n))*+{_FIELD}\z"
+_RECORD = rf"\G{_FIELD}(?:,{_FIELD})*+(?:\r?\n|\z)"
+_EMPTY_RECORD = r'\A(?:"")?+(?:,(?:"")?+)*+(?:\r?\n)?\z'
 
 # The workbook reader travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(workbook)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def spread(files: DataFrame, total_bytes: int) -> DataFrame:
-    """Deal the files out to tasks. Decoding is slow, so each gets far less than in a scan."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(cores, total_bytes // _BYTES_PER_TASK), "file_path")
-
-
 def decode_exports(files: DataFrame) -> DataFrame:
     """The grid of all workbooks and CSV files. Files of other types give no rows."""
     return decode_workbooks(files).unionByName(decode_csv(files))
@@ -73,23 +66,25 @@ def decode_csv(files: DataFrame) -> DataFrame:
     """The grid of the .csv files, each being one sheet with an empty name.
 
     Spark's CSV source neither numbers records nor counts empty ones, and the place of the
-    header depends on both. So the text is split by expressions instead.
+    header depends on both. So the text is split by expressions instead: into records by the task
+    that holds the file, and into fields, which is the slow part, by all tasks.
     """
     raw = F.col("file_bytes").cast("string")
     text = F.when(F.is_valid_utf8(raw), F.regexp_replace(raw, r"\A\uFEFF", ""))
+    # Splitting stops at a quote that is never closed, and the records then fall short of the text.
     error = (
         F.when(F.col("text").isNull(), "not valid UTF-8")
-        .when(~F.col("text").rlike(_WELL_FORMED), "a quote is never closed")
+        .when(F.array_join("records", "") != F.col("text"), "a quote is never closed")
     )
-    readable = F.when(F.col("error").isNull(), F.col("text")).otherwise("")
-    records = F.regexp_extract_all(readable, F.lit(_RECORD), 1)
-    marker = F.array(F.lit(None).cast("string"))
+    after_marker = "array_prepend(if(error IS NULL, records, array()), NULL)"
     return (
         with_content(files.filter(F.col("file_path").endswith(".csv")))
         .select("file_path", text.alias("text"))
+        .withColumn("records", F.regexp_extract_all("text", F.lit(_RECORD), 0))
         .withColumn("error", error)
-        .select("file_path", "error", F.posexplode(F.concat(marker, records)).alias("n", "record"))
-        .filter((F.col("n") == 0) | ~F.col("record").rlike(r'\A(?:"")?+(?:,(?:"")?+)*+\z'))
+        .selectExpr("file_path", "error", f"posexplode({after_marker}) AS (n, record)")
+        .filter((F.col("n") == 0) | ~F.col("record").rlike(_EMPTY_RECORD))
+        .repartition("file_path", F.expr(f"n div {_ROWS_PER_BATCH}"))
         .select(
             "file_path",
             F.expr("if(error IS NULL, 1, NULL) AS sheet_no"),
@@ -120,7 +115,8 @@ def _csv_cells(record: Column) -> Column:
             .otherwise(field)
         )
 
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    line = F.concat(F.regexp_replace(record, r"\r?\n\z", ""), F.lit(","))
+    fields = F.regexp_extract_all(line, F.lit(rf"\G({_FIELD}),"), 1)
     return F.transform(fields, unquoted)
 
 

@@ -26,8 +26,11 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Inputs:
+    """A stream takes `files_per_batch` new files at a time, or all if that is None."""
+
     spark: SparkSession
     folder: str
+    files_per_batch: int | None = None
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
@@ -35,19 +38,19 @@ class Inputs:
     def books(self) -> Books:
         return Books.of(*(self.read(layout.table) for layout in LAYOUTS))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """The table as a stream, which takes up new Parquet files as they land in its folder."""
         path = self._path(name)
         if Location(self.spark, path).is_file():
             # A file stream takes a folder or a pattern, but not the plain name of a file.
             path = f"{path[:-1]}[{path[-1]}]"
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(path)
 
-    def book_streams(self, files_per_batch: int | None = None) -> Books:
-        return Books.of(*(self.stream(layout.table, files_per_batch) for layout in LAYOUTS))
+    def book_streams(self) -> Books:
+        return Books.of(*(self.stream(layout.table) for layout in LAYOUTS))
 
     def _path(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"

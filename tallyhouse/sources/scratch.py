@@ -26,15 +26,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{folder.path}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
+def stage(
+    rows: DataFrame, purpose: str, spark: SparkSession | None = None, rows_per_file: int = 2_000_000
+) -> DataFrame:
     """Compute the rows once, and continue from a Parquet copy, optionally in another session.
 
     The copy outlives any executor. Unlike a checkpoint, it can be read column by column, and
-    Spark knows its true size when it decides whether to broadcast it.
+    Spark knows its true size when it decides whether to broadcast it. Files are limited in rows,
+    since a great many copies of one row fit into the bytes that one task reads.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

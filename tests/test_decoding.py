@@ -4,10 +4,12 @@ from datetime import datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.grids import deal_out
 from tallyhouse.plans import files
 from tallyhouse.sources import decoding
-from tallyhouse.sources.file_tree import list_tree, with_content
+from tallyhouse.sources.file_tree import list_tree, with_content, with_size
 from tallyhouse.sources.workbook import Workbook
 from tests.support.exports import csv_bytes, export_file, raw_workbook, workbook_bytes
 from tests.support.plain_loader import csv_sheet
@@ -138,6 +140,16 @@ def test_workbooks_keep_tab_order_and_damaged_ones_give_no_rows(spark, tmp_path,
     assert "cut.xlsx" in caplog.text and "late.xlsx" in caplog.text
 
 
+def test_every_task_gets_one_large_file_and_its_share_of_small_ones(spark):
+    cores = spark.sparkContext.defaultParallelism
+    sizes = [10_000, 100, 100, 0] * cores
+    contents = [export_file(str(n), b"x" * size) for n, size in enumerate(sizes)]
+    table = frame(spark, "export_files", contents)
+    dealt = with_size(deal_out(table, with_size(table), sum(sizes)))
+    loads = dealt.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("size_bytes")).collect()
+    assert [load[1:] for load in loads] == [(4, 10_200)] * cores
+
+
 def test_a_file_tree_is_listed_and_read_without_skipping_any_file(strained, tmp_path):
     contents = {
         "top.txt": b"1",

@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from tallyhouse.jobs import close, ingest
+from tallyhouse.jobs import close, ingest, refresh
 from tallyhouse.jobs.cycle import run_cycle
 from tallyhouse.operators.reconcile import INCOME_TEXTS
 from tallyhouse.operators.statements import monthly_statement
@@ -95,6 +95,17 @@ def test_order_journal_refresh(spark, tangled, merged):
     assert_same_rows(operations.order_journal_refresh(spark, tangled), expected)
 
 
+def test_refreshing_the_wide_journal_equals_rebuilding_it(spark, warehouse, sample, tmp_path):
+    data = Context(spark, sample)
+    ingest.adopt_books(warehouse, data.books())
+    close.write_wide_order_journal(warehouse, data.bookkeeping(DEFAULT_CALENDAR), data.labels)
+    given = (warehouse, refresh.merge_exports(warehouse, data.exports), data.stores)
+    deleted, added = refresh.refresh_wide_order_journal(*given, DEFAULT_CALENDAR, data.labels)
+    expected = defined("order_journal_wide", write_inputs(tmp_path, **merged_inputs(sample)))
+    assert_same_rows(warehouse.table("order_journal_wide").read().select(*expected[0]), expected)
+    assert 0 < deleted < added < len(expected)
+
+
 def test_restate_periods(spark, tangled, merged):
     def receivable(rows: list[dict]):
         return sum(row["o_total_product_price"] or 0 for row in rows if row["sheet_piutang"])
