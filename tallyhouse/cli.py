@@ -20,14 +20,14 @@ from tallyhouse.session import build_session
 from tallyhouse.settings import FILES_PER_FOLDER, Calendar
 from tallyhouse.sources.csv_export import CsvExport
 from tallyhouse.sources.file_tree import list_tree
-from tallyhouse.sources.layouts import LAYOUTS, MARKETPLACE
+from tallyhouse.sources.layouts import LAYOUTS, Dialect
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import TABLES, Warehouse
 from tallyhouse.streaming import exports, settlement, wallet
 
 _STREAMS = {
     "newest_order_lines": lambda house, data, args: exports.follow_order_exports(
-        house, data.stream("export_files"), data.stores, args.every, args.marketplace
+        house, data.stream("export_files"), data.stores, args.every, _dialect(args)
     ),
     "wallet_movements": lambda house, data, args: wallet.follow_distinct_movements(
         house, data.stream("wallet_ledger"), args.every
@@ -128,7 +128,11 @@ def _export_tree(spark: SparkSession, args: Namespace) -> ExportTree:
     data = Context(spark, args.inputs)
     warn_about(invalid_slots(data.read("store_config")).select("slot_no"), "invalid settings slots")
     files = stage(list_tree(spark, args.tree), "tree") if args.tree else data.read("export_files")
-    return ExportTree(files, data.stores, args.files_per_folder, args.marketplace)
+    return ExportTree(files, data.stores, args.files_per_folder, _dialect(args))
+
+
+def _dialect(args: Namespace) -> Dialect:
+    return Dialect(args.marketplace, tuple(args.time_format))
 
 
 def _calendar(args: Namespace) -> Calendar:
@@ -154,10 +158,11 @@ def _parameter(text: str) -> tuple[str, str]:
 
 
 def _parser() -> ArgumentParser:
-    house, inputs, headers, picking, dates, out = (ArgumentParser(add_help=False) for _ in range(6))
+    house, inputs, dialect, picking, dates, out = (ArgumentParser(add_help=False) for _ in range(6))
     house.add_argument("--warehouse", required=True, help="folder of the stored tables")
     inputs.add_argument("--inputs", required=True, help="folder of the input tables")
-    headers.add_argument("--marketplace", default=MARKETPLACE, help="its name in export headers")
+    dialect.add_argument("--marketplace", default=Dialect().marketplace, help="its name in headers")
+    dialect.add_argument("--time-format", action="append", default=[], help="such as dd/MM/yyyy")
     picking.add_argument("--tree", help="folder that holds raw/, instead of the export_files table")
     picking.add_argument("--files-per-folder", type=int, default=FILES_PER_FOLDER)
     dates.add_argument("--months", required=True, type=_months, help="202412 or 202401..202412")
@@ -176,13 +181,13 @@ def _parser() -> ArgumentParser:
         return sub
 
     command(_adopt, house, inputs)
-    loading = command(_ingest, house, inputs, headers, picking)
+    loading = command(_ingest, house, inputs, dialect, picking)
     loading.add_argument("--mode", choices=list(ingest.WriteMode), default=ingest.WriteMode.MERGE)
     loading.add_argument("--mirror", action="store_true", help="also plan the mirror sync")
     command(_close, house, inputs, dates)
-    command(_cycle, house, inputs, headers, picking, dates)
-    command(_refresh, house, inputs, headers, picking, dates)
-    following = command(_follow, house, inputs, headers)
+    command(_cycle, house, inputs, dialect, picking, dates)
+    command(_refresh, house, inputs, dialect, picking, dates)
+    following = command(_follow, house, inputs, dialect)
     following.add_argument("table", choices=list(_STREAMS))
     following.add_argument("--every", help="such as '1 minute'; by default, stop when caught up")
     following.add_argument("--files-per-batch", type=int, help="by default, all that have arrived")

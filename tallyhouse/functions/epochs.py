@@ -25,6 +25,12 @@ def utc_wall_clock(instant: ColumnOrName) -> Column:
     return F.expr(_ORIGIN) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
 
 
+def parse_time_as(text: Column, pattern: str) -> Column:
+    """A wall-clock time written in a Spark datetime pattern; null for any other text."""
+    in_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    return utc_wall_clock(in_utc)
+
+
 def epoch_unit(epoch: ColumnOrName) -> Column:
     """'seconds' for a number of 10 characters, 'milliseconds' for 13, otherwise null."""
     width = F.length(as_column(epoch).cast("string"))

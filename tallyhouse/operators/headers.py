@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import cells
 from tallyhouse.functions.columns import ColumnOrName, text_array
+from tallyhouse.functions.epochs import parse_time_as
 from tallyhouse.sources.layouts import Form, Layout
 
 PARSERS = {
@@ -74,7 +75,13 @@ def first_bad_number(layout: Layout) -> Column:
 
 def typed_rows(rows: DataFrame, layout: Layout, keep: list[str]) -> DataFrame:
     """The `keep` columns followed by the layout's. Cells that cannot be read become null."""
-    parsed = [cells_in_form(form, PARSERS[form]).alias(form.value) for form in _forms(layout)]
+
+    def read_time(cell: Column) -> Column:
+        others = (parse_time_as(cell, pattern) for pattern in layout.time_formats)
+        return F.coalesce(cells.parse_time(cell), *others)
+
+    parsers = PARSERS | {Form.TIME: read_time}
+    parsed = [cells_in_form(form, parsers[form]).alias(form.value) for form in _forms(layout)]
     columns = [
         f"`{field.form.value}`[{layout.fields_of(field.form).index(field)}] AS {field.name}"
         for field in layout.fields

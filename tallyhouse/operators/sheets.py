@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import cells
 from tallyhouse.functions.money import TOTAL, total_or_null
-from tallyhouse.operators import headers, verdicts
+from tallyhouse.operators import headers
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.sequencing import with_first_seq
+from tallyhouse.operators.verdicts import (
+    BAD_NUMBER,
+    MISSING_COLUMN,
+    check_rows,
+    is_accepted,
+    with_verdict,
+)
 from tallyhouse.sources.books import with_months
 from tallyhouse.sources.layouts import LAYOUTS, Form, Layout
 from tallyhouse.sources.scratch import stage
@@ -76,11 +83,11 @@ class CheckedSheets:
 
     @property
     def rejected(self) -> DataFrame:
-        return self.verdicts.filter(~verdicts.is_accepted()).select(*_SHEET, "verdict", "reason")
+        return self.verdicts.filter(~is_accepted()).select(*_SHEET, "verdict", "reason")
 
     def records(self, after_seq: int = 0) -> DataFrame:
         """The typed rows of the accepted sheets. Wallet rows are numbered from `after_seq` on."""
-        sheets, keep = self.verdicts.filter(verdicts.is_accepted()), ["folder_id"]
+        sheets, keep = self.verdicts.filter(is_accepted()), ["folder_id"]
         if self.layout.sequenced:
             rows = self.rows.join(with_first_seq(sheets, "sheet_id", after_seq), _SHEET)
             rows = rows.withColumn("txn_seq", F.expr("first_seq - row_no"))
@@ -91,6 +98,7 @@ class CheckedSheets:
 
 
 def check_sheets(sheet_rows: DataFrame, layout: Layout) -> CheckedSheets:
+    """Give each sheet of one kind its verdict. One without a header row lacks every column."""
     of_kind = sheet_rows.filter(F.col("kind") == layout.kind)
     rows = _data_rows(of_kind)
     sheets = (
@@ -105,9 +113,9 @@ def check_sheets(sheet_rows: DataFrame, layout: Layout) -> CheckedSheets:
         )
     )
     sheets = stage(sheets, "sheet-columns")
-    checks = verdicts.check_rows(rows.join(sheets, _SHEET), _SHEET, layout)
+    checks = check_rows(rows.join(sheets, _SHEET), _SHEET, layout)
     facts = sheets.join(checks, _SHEET, "left")
-    checked = verdicts.with_verdict(facts, verdicts.MISSING_COLUMN, verdicts.BAD_NUMBER)
+    checked = with_verdict(facts, MISSING_COLUMN, BAD_NUMBER)
     return CheckedSheets(layout, rows, stage(checked, "sheet-verdicts"))
 
 

@@ -23,7 +23,7 @@ _BUCKETS_PER_SHARE = 16
 _PIECES_PER_SHARE = 4
 # Salts reach their tasks by hashing, and too few of them would land unevenly.
 _MIN_SALTS = 256
-_SALT = "_salt"
+SALT = "_salt"
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,10 @@ class HotKeys:
     def __or__(self, other: "HotKeys") -> "HotKeys":
         return HotKeys(self.keys, self.hashes | other.hashes, self.pieces + other.pieces)
 
+    @property
+    def salts(self) -> int:
+        return max(self.pieces, _MIN_SALTS)
+
     @property
     def matches(self) -> Column:
         """Whether a row has a hot key; never null."""
@@ -93,14 +97,20 @@ def salted_join(
     """
     if not hot:
         return rows.join(partners, keys, how)
-    salts = max(hot.pieces, _MIN_SALTS)
-    # Identical rows can be told apart only by their position. Sorting first makes a task that has
-    # to run again deal out its rows exactly as it did before, so that none is lost or doubled.
-    own_salt = F.when(hot.matches, F.monotonically_increasing_id() % salts).otherwise(0)
-    dealt = rows.sortWithinPartitions(rows.columns).withColumn(_SALT, own_salt)
-    every_salt = F.sequence(F.lit(0), F.when(hot.matches, salts - 1).otherwise(0).cast("bigint"))
-    copied = partners.withColumn(_SALT, F.explode(every_salt))
-    return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
+    last_salt = F.when(hot.matches, hot.salts - 1).otherwise(0).cast("bigint")
+    copied = partners.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    return with_salt(rows, hot).join(copied, [*keys, SALT], how).drop(SALT)
+
+
+def with_salt(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """Deal the rows of hot keys over all salts in turn; other rows get salt 0.
+
+    Identical rows can be told apart only by their position. Sorting first makes a task that has
+    to run again deal exactly as it did before, so that no row is lost or doubled. The leading
+    hash only makes that sort cheap.
+    """
+    in_turn = F.when(hot.matches, F.monotonically_increasing_id() % hot.salts).otherwise(0)
+    return rows.sortWithinPartitions(F.xxhash64(*hot.keys), *rows.columns).withColumn(SALT, in_turn)
 
 
 def left_join(

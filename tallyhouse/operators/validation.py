@@ -25,7 +25,7 @@ from tallyhouse.operators.verdicts import (
 from tallyhouse.settings import FILES_PER_FOLDER
 from tallyhouse.sources import decoding
 from tallyhouse.sources.books import with_months
-from tallyhouse.sources.layouts import MARKETPLACE, STORE_ATTRIBUTES, Layout
+from tallyhouse.sources.layouts import STORE_ATTRIBUTES, Dialect, Layout
 from tallyhouse.sources.scratch import stage
 
 VERDICT_COLUMNS = ["file_path", "kind", "folder_id", "verdict", "data_rows"]
@@ -104,17 +104,17 @@ class ExportTree:
     """The export files of the configured stores, of which a load picks the newest per folder.
 
     `files` is a table with their content or a listing from `list_tree`. A `files_per_folder` of
-    None picks all. `marketplace` is the name by which the marketplace calls itself in headers.
+    None picks all.
     """
 
     files: DataFrame
     stores: DataFrame
     files_per_folder: int | None = FILES_PER_FOLDER
-    marketplace: str = MARKETPLACE
+    dialect: Dialect = Dialect()
 
     def check(self, layout: Layout) -> CheckedExports:
         """Validate the picked exports of one kind. Only their content is shuffled and decoded."""
-        layout = layout.for_marketplace(self.marketplace)
+        layout = layout.in_dialect(self.dialect)
         files = of_kind(self.files, layout.kind)
         listing = loadable_exports(files)
         if self.files_per_folder is not None:

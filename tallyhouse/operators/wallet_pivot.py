@@ -44,6 +44,7 @@ CATEGORY_COLUMNS = (
     "subsidy_revoked",
 )
 OTHER_AMOUNT = "other_amount"
+RARE_CATEGORIES = "rare_categories"
 
 _KEYS = [*ORDER_KEY, "transaction_date"]
 _MAX_NAME_LENGTH = 64
@@ -86,7 +87,7 @@ def wallet_by_seen_category(
         .groupBy(*ORDER_KEY, "category")
         .agg(total("amount").alias("amount"))
         .groupBy(ORDER_KEY)
-        .agg(F.expr("sort_array(collect_list((category, amount))) AS rare_categories"))
+        .agg(F.expr("sort_array(collect_list((category, amount)))").alias(RARE_CATEGORIES))
     )
     return pivot.join(rare, ORDER_KEY, "left")
 
@@ -147,7 +148,7 @@ def _spread(movements: DataFrame, category: str, columns: dict[str, str]) -> Dat
 
 def _column_names(categories: Sequence[str]) -> dict[str, str]:
     """A distinct name in lower-case letters, digits and underscores for each category."""
-    names, taken = {}, {*_KEYS, OTHER_AMOUNT}
+    names, taken = {}, {*_KEYS, OTHER_AMOUNT, RARE_CATEGORIES}
     for category in categories:
         words = re.findall("[a-z0-9]+", category.lower())
         name = stem = "_".join(words)[:_MAX_NAME_LENGTH] or "category"

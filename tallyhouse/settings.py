@@ -13,7 +13,9 @@ FILES_PER_FOLDER = 1000
 class Calendar:
     """The order journals span `start_date` to `run_date`; `report_months` get a monthly journal.
 
-    The run date is a setting and not today's date, so that any run can be repeated.
+    Open items are carried only from months that have a journal: the report months, and in a
+    warehouse also those closed earlier. The run date is a setting and not today's date, so that
+    any run can be repeated.
     """
 
     start_date: date

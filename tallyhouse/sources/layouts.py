@@ -7,7 +7,7 @@ from typing import NamedTuple
 from tallyhouse.functions.money import AMOUNT
 
 # Stands for the marketplace's own name wherever a header mentions it.
-MARKETPLACE = "platform"
+_MARKETPLACE = "platform"
 
 STORE_ATTRIBUTES = ["store_id", "country", "currency", "platform", "store"]
 
@@ -35,6 +35,13 @@ class Field(NamedTuple):
     header: str
 
 
+class Dialect(NamedTuple):
+    """What a marketplace calls itself in headers, and how it writes times besides the ISO way."""
+
+    marketplace: str = _MARKETPLACE
+    time_formats: tuple[str, ...] = ()
+
+
 @dataclass(frozen=True)
 class Layout:
     """One kind of export and the table that it is loaded into.
@@ -54,6 +61,7 @@ class Layout:
     control_amount: str
     sheets: tuple[str, ...] = ()
     sequenced: bool = False
+    time_formats: tuple[str, ...] = ()
 
     @property
     def month(self) -> str:
@@ -74,13 +82,13 @@ class Layout:
         """Column names in export order: those of the given forms, or all."""
         return [field.name for field in self.fields_of(*forms)]
 
-    def for_marketplace(self, name: str) -> "Layout":
-        """The layout with this marketplace's name in its headers. Column names stay."""
+    def in_dialect(self, dialect: Dialect) -> "Layout":
+        """The layout as this marketplace writes it. Column names stay."""
         fields = (
-            field._replace(header=field.header.replace(MARKETPLACE, name.lower()))
+            field._replace(header=field.header.replace(_MARKETPLACE, dialect.marketplace.lower()))
             for field in self.fields
         )
-        return replace(self, fields=tuple(fields))
+        return replace(self, fields=tuple(fields), time_formats=dialect.time_formats)
 
     @property
     def types(self) -> dict[str, str]:

@@ -8,7 +8,7 @@ from tallyhouse.jobs.merge import fold_in
 from tallyhouse.operators.manifest import of_kind
 from tallyhouse.operators.skew import hot_keys, salted_join
 from tallyhouse.operators.validation import ExportTree
-from tallyhouse.sources.layouts import MARKETPLACE, ORDERS
+from tallyhouse.sources.layouts import ORDERS, Dialect
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import Batch
 from tallyhouse.sources.warehouse import Warehouse
@@ -20,7 +20,7 @@ def follow_order_exports(
     files: DataFrame,
     stores: DataFrame,
     every: str | None = None,
-    marketplace: str = MARKETPLACE,
+    dialect: Dialect = Dialect(),
 ) -> StreamingQuery:
     """Keep newest_order_lines: for each order and day, the lines of its newest export.
 
@@ -28,7 +28,7 @@ def follow_order_exports(
     """
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
-        exports = ExportTree(arrived, stores, None, marketplace).check(ORDERS)
+        exports = ExportTree(arrived, stores, None, dialect).check(ORDERS)
         warehouse.table("rejected_files").append(exports.rejected, batch)
         lines = stage(exports.records(), "arrived-lines")
         fold_in(warehouse.table("newest_order_lines"), lines, from_newest_file, batch)

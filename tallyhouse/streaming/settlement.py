@@ -78,5 +78,6 @@ def _combine_states(states: DataFrame) -> DataFrame:
         merge_status(*seen).alias("merge_status"),
         *(total_or_null(name).alias(name) for name in _TOTALS),
         F.min("credited_at").alias("credited_at"),
+        # A minimum over text would make Spark sort all rows; over a number it can hash them.
         F.expr("lpad(cast(min(cast(first_month AS int)) AS string), 6, '0') AS first_month"),
     )

@@ -9,7 +9,7 @@ import pytest
 from tallyhouse.jobs import ingest
 from tallyhouse.plans import loading
 from tallyhouse.plans.context import Context
-from tallyhouse.sources.layouts import LAYOUTS, ORDERS, WALLET
+from tallyhouse.sources.layouts import LAYOUTS, ORDERS, WALLET, Dialect
 from tests.support.exports import csv_bytes, export_file, export_grid, store_slots, workbook_bytes
 from tests.support.plain_loader import headers_of, load_files, loaded_rows, merge_key, merged_inputs
 from tests.support.tables import assert_same_rows, defined, pick, rows_of, write_inputs
@@ -158,13 +158,14 @@ def test_the_table_is_left_alone_when_no_file_is_accepted(spark, warehouse, tmp_
     assert warehouse.table(WALLET.table).read().select("amount").collect() == [(7,)]
 
 
-def test_headers_may_name_the_marketplace(spark, tmp_path):
-    grid = export_grid(ORDERS, [{"platform_discount": "1.500", "payment_time": "2025-04-01 09:30"}])
+def test_a_dialect_names_the_marketplace_and_its_time_formats(strained, tmp_path):
+    times = ["10/03/2024 02:30", "2024-03-10 02:30", "31/02/2024 02:30"]
+    grid = export_grid(ORDERS, [{"platform_discount": "1.500", "payment_time": t} for t in times])
     grid[0] = [header.replace("Platform", "Bazaar") for header in grid[0]]
-    tree = tree_of(spark, tmp_path, [export_file("raw/order/A/a.csv", csv_bytes(grid))])
-    lines = replace(tree, marketplace="Bazaar").check(ORDERS).records()
-    expected = (1500, datetime(2025, 4, 1, 9, 30))
-    assert lines.select("platform_discount", "payment_time").collect() == [expected]
+    tree = tree_of(strained, tmp_path, [export_file("raw/order/A/a.csv", csv_bytes(grid))])
+    lines = replace(tree, dialect=Dialect("Bazaar", ("dd/MM/yyyy HH:mm",))).check(ORDERS).records()
+    read = Counter(lines.select("platform_discount", "payment_time").collect())
+    assert read == {(1500, datetime(2024, 3, 10, 2, 30)): 2, (1500, None): 1}
 
 
 def test_an_unknown_write_mode_is_refused(spark, warehouse, sample):

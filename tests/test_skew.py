@@ -96,3 +96,10 @@ def test_copies_that_one_task_read_are_joined_by_many(strained):
     joined = skew.salted_join(copies, partners, ["key"], "inner", skew.hot_keys(copies, ["key"]))
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 8000 and max(sizes) <= 2000
+
+
+def test_a_task_that_gets_its_rows_in_another_order_salts_them_alike(strained):
+    rows = crowded(strained, "a", hot=7, seed=10).drop("a_at").coalesce(1)
+    hot, salts = skew.hot_keys(rows, ["key"]), strained.range(1000).toDF(skew.SALT)
+    arrivals = [rows, strained.createDataFrame(rows.collect()[::-1], rows.schema).coalesce(1)]
+    assert_same_rows(*(skew.with_salt(rows, hot).join(salts, skew.SALT) for rows in arrivals))
