@@ -1,6 +1,6 @@
 """Wires the operators together, from the three sources to the posted journal."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,24 +11,29 @@ from tallyhouse.concurrency import once, side_by_side
 from tallyhouse.operators import carry, monthly, reconcile
 from tallyhouse.operators.accounts import classify
 from tallyhouse.operators.categories import RuleBook
-from tallyhouse.operators.postings import POSTING_RULES, post, postable_rows
+from tallyhouse.operators.postings import PostingRule, post, postable_rows
 from tallyhouse.operators.reconcile import HotOrders, OrderScope
 from tallyhouse.operators.report import fill_dates
 from tallyhouse.settings import Calendar
 from tallyhouse.sources.books import PERIOD_KEY, Books
+from tallyhouse.sources.layouts import STORE_ATTRIBUTES
 from tallyhouse.sources.scratch import stage
 
-_POSTED = {"i_total_income", *(name for rule in POSTING_RULES for name in rule.amounts)}
+# Journal columns that neither carrying nor posting looks at, unless a rule posts them.
+_OPTIONAL_COLUMNS = {
+    *STORE_ATTRIBUTES,
+    "o_order_creation_time",
+    "o_total_product_price",
+    *reconcile.INCOME_COLUMNS,
+    *reconcile.WALLET_COLUMNS,
+    "merge_helper",
+    "merge_status",
+} - {"i_total_income", "w_description"}
 
-# Source columns that journals show, but that no posting, flag or date depends on.
-DETAIL_COLUMNS = (
-    *reconcile.INCOME_TEXTS,
-    *(name for name in reconcile.INCOME_AMOUNTS if name not in _POSTED),
-    "i_order_creation_time",
-    "w_transaction_type",
-    "w_transaction_category",
-    "w_status",
-)
+
+def not_needed_for(rules: Sequence[PostingRule], keep: Iterable[str] = ()) -> set[str]:
+    """The journal columns that posting these rules can do `without`."""
+    return _OPTIONAL_COLUMNS - {name for rule in rules for name in rule.amounts} - set(keep)
 
 
 @dataclass(frozen=True)
@@ -41,7 +46,7 @@ class Bookkeeping:
     books: Books
     stores: DataFrame
     calendar: Calendar
-    without: Sequence[str] = ()
+    without: Collection[str] = ()
 
     @once
     def order_scope(self) -> OrderScope:

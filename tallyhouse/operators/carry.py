@@ -16,7 +16,7 @@ from tallyhouse.operators.monthly import ORDER_IN_MONTH, SHEET_FLAGS, WALLET_FLA
 from tallyhouse.operators.reconcile import INCOME_COLUMNS, HotOrders, prefixed
 from tallyhouse.operators.skew import left_join, salted_join
 from tallyhouse.operators.withdrawals import WALLET_MONTH, month_activity
-from tallyhouse.sources.books import ORDER_KEY, PERIOD_KEY
+from tallyhouse.sources.books import BY_ORDER, PERIOD_KEY
 from tallyhouse.sources.scratch import stage
 
 # SQL: whether a released movement also settles its payout's sales and fees.
@@ -72,7 +72,7 @@ def collected_receivables(
     """
     receivable = (
         monthly.filter("sheet_piutang = 1 AND month_order IS NOT NULL")
-        .groupBy(ORDER_KEY)
+        .groupBy(BY_ORDER)
         .agg(F.collect_set("month_order").alias("open_months"))
     )
     was_open = f"exists(open_months, opened -> {lookback.covers('opened')})"
@@ -80,11 +80,11 @@ def collected_receivables(
     credits = (
         monthly.filter("wp_described_as_income = 1 AND sheet_piutang = 0")
         .filter(names_an_order())
-        .groupBy(*ORDER_KEY, "month_wallet", *WALLET_FLAGS, *SHEET_FLAGS)
+        .groupBy(*BY_ORDER, "month_wallet", *WALLET_FLAGS, *SHEET_FLAGS)
         .count()
         .join(_bridge(carry, "collect_months"), WALLET_MONTH)
         .drop("month_wallet")
-        .join(receivable, ORDER_KEY)
+        .join(receivable, BY_ORDER)
         .filter(was_open)
     )
     # One pass over the order journal serves both cases. A credit picks up its order's payouts;
@@ -94,7 +94,7 @@ def collected_receivables(
     paid = order_journal.filter("i_fund_release_date IS NOT NULL")
     paid = paid.drop(*set(paid.columns) - set(monthly.columns))
     found = stage(
-        salted_join(paid, stack([credits, receivable]), ORDER_KEY, "inner", hot.either)
+        salted_join(paid, stack([credits, receivable]), BY_ORDER, "inner", hot.either)
         .filter(f"if(report_month IS NULL, {refunded}, {paid_in_reach})")
         .selectExpr(*monthly.columns, "edge_month", "open_months", "count"),
         "receivables",
@@ -132,8 +132,8 @@ def released_movements(
     )
     columns = monthly.columns
     wanted = [name for name in INCOME_COLUMNS if name in columns]
-    payouts = prefixed(income, wanted, [*ORDER_KEY, *months])
-    return left_join(waiting, payouts, ORDER_KEY, hot.either, hot.income).selectExpr(columns)
+    payouts = prefixed(income, wanted, [*BY_ORDER, *months])
+    return left_join(waiting, payouts, BY_ORDER, hot.either, hot.income).selectExpr(columns)
 
 
 def by_basis(released: DataFrame) -> DataFrame:

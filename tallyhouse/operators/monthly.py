@@ -15,7 +15,7 @@ from tallyhouse.operators.reconcile import INCOME_COLUMNS, WALLET_COLUMNS, HotOr
 from tallyhouse.operators.skew import hot_keys_by_side, salted_join
 from tallyhouse.operators.stores import for_each_store
 from tallyhouse.operators.withdrawals import withdrawal_flags
-from tallyhouse.sources.books import ORDER_KEY, PERIOD_KEY, Books
+from tallyhouse.sources.books import BY_ORDER, ORDER_KEY, PERIOD_KEY, Books
 from tallyhouse.sources.layouts import KINDS, LAYOUTS, STORE_ATTRIBUTES
 from tallyhouse.sources.scratch import stage
 
@@ -38,7 +38,7 @@ MONTHLY_JOURNAL_COLUMNS = [
     *SHEET_FLAGS,
 ]
 
-ORDER_IN_MONTH = [*ORDER_KEY, "report_month"]
+ORDER_IN_MONTH = [*BY_ORDER, "report_month"]
 _COUNTS = {kind: f"{kind}_count" for kind in KINDS}
 
 

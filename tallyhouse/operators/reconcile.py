@@ -22,7 +22,7 @@ from tallyhouse.operators.skew import HotKeys, full_join, hot_keys_by_side
 from tallyhouse.operators.stores import with_store_attributes
 from tallyhouse.operators.wallet_pivot import checked_wallet_by_order
 from tallyhouse.operators.withdrawals import dedupe_withdrawals
-from tallyhouse.sources.books import ORDER_KEY, Books
+from tallyhouse.sources.books import BY_ORDER, ORDER_KEY, Books
 from tallyhouse.sources.layouts import INCOME, LAYOUTS, STORE_ATTRIBUTES, WALLET, Form, Layout
 
 # Each month of a journal row and the time it is taken from.
@@ -128,7 +128,7 @@ def order_journal(scope: OrderScope, stores: DataFrame) -> DataFrame:
     """Every order with its payouts and wallet credits, in whichever months they came."""
     income = prefixed(scope.income, INCOME_COLUMNS, ORDER_KEY)
     credits, others = split_credits(prefixed(scope.wallet, WALLET_COLUMNS, ORDER_KEY))
-    matched = match_sides(scope.orders, income, credits, ORDER_KEY, scope.hot)
+    matched = match_sides(scope.orders, income, credits, BY_ORDER, scope.hot)
     rows = with_journal_months(stack([matched, others]))
     return with_store_attributes(rows, stores).selectExpr(ORDER_JOURNAL_COLUMNS)
 
@@ -141,7 +141,7 @@ def wide_order_journal(scope: OrderScope, stores: DataFrame, rules: RuleBook) ->
     wallet = prefixed(pivot, wallet_columns, ORDER_KEY)
     # The pivot has one row per order, so no order crowds it.
     hot = scope.hot._replace(wallet=HotKeys(tuple(ORDER_KEY)))
-    rows = with_journal_months(match_sides(scope.orders, income, wallet, ORDER_KEY, hot))
+    rows = with_journal_months(match_sides(scope.orders, income, wallet, BY_ORDER, hot))
     columns = [*_ORDER_HEAD, *INCOME_COLUMNS, *wallet_columns, "merge_status"]
     return with_store_attributes(rows, stores).selectExpr(columns).fillna(0)
 

@@ -11,7 +11,7 @@ from tallyhouse.operators.monthly import MONTHLY_JOURNAL_COLUMNS
 from tallyhouse.operators.postings import VALUES
 from tallyhouse.operators.reconcile import INCOME_AMOUNTS, MONTH_SOURCES, MONTHS, HotOrders
 from tallyhouse.operators.skew import salted_join
-from tallyhouse.sources.books import ORDER_KEY
+from tallyhouse.sources.books import BY_ORDER
 from tallyhouse.sources.layouts import STORE_ATTRIBUTES
 
 POSTED_COLUMNS = [*VALUES, "category_1", "sort_index", *CATEGORIES[1:], *ACCOUNT_COLUMNS]
@@ -34,7 +34,7 @@ def fill_dates(
     wallet movement. `order_dates` is either order journal, or just the dates of their scope.
     This runs before posting, so each row is looked up once and not once per line.
     """
-    known = order_dates.groupBy(ORDER_KEY).agg(
+    known = order_dates.groupBy(BY_ORDER).agg(
         F.collect_set("o_order_creation_time").alias("_order_days"),
         F.min("i_fund_release_date").alias("_released"),
         F.min("w_transaction_date").alias("_moved"),
@@ -46,7 +46,7 @@ def fill_dates(
         filled[time] = F.expr(f"coalesce({time}, {value})")
         filled[month] = F.expr(f"coalesce({month}, {month_sql(value)})")
     return (
-        salted_join(rows, known, ORDER_KEY, "left", hot.either)
+        salted_join(rows, known, BY_ORDER, "left", hot.either)
         .withColumn("_ordered", computed_once(f"array_min({in_reach})"))
         .withColumns(filled)
         .drop("_order_days", "_ordered", "_released", "_moved")

@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.jobs import close
 from tallyhouse.operators import postings, statements
 from tallyhouse.operators.accounts import classify
-from tallyhouse.operators.bookkeeping import DETAIL_COLUMNS
+from tallyhouse.operators.bookkeeping import not_needed_for
 from tallyhouse.operators.postings import LINE_COLUMNS, post, postable_rows
-from tallyhouse.operators.reconcile import INCOME_AMOUNTS, INCOME_TEXTS
+from tallyhouse.operators.reconcile import INCOME_AMOUNTS, INCOME_TEXTS, MONTH_SOURCES
 from tallyhouse.operators.report import dashboard
 from tallyhouse.plans.context import Context
 from tallyhouse.settings import DEFAULT_CALENDAR, Calendar
 from tallyhouse.sources.csv_export import CsvExport
+from tallyhouse.sources.layouts import STORE_ATTRIBUTES
 from tallyhouse.sources.scratch import scratch_path
 
 _PRO_RATA_AMOUNTS = [name for name in INCOME_AMOUNTS if name.startswith("i_pro_rat")]
@@ -38,7 +39,7 @@ def wallet_postings(
 ) -> DataFrame:
     """Withdrawals, advertising and other wallet movements, this month's and carried ones."""
     data = Context(spark, folder)
-    work = data.bookkeeping(calendar, without=[*DETAIL_COLUMNS, *INCOME_AMOUNTS])
+    work = data.bookkeeping(calendar, not_needed_for(postings.WALLET_RULES))
     rows = postable_rows(work.reported, released=work.released)
     return post(rows, postings.WALLET_RULES, data.labels).select(LINE_COLUMNS)
 
@@ -47,7 +48,7 @@ def carried_postings(
     spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Sales, refunds and fees of earlier orders, in the month that collects them."""
-    work = Context(spark, folder).bookkeeping(calendar, without=DETAIL_COLUMNS)
+    work = Context(spark, folder).bookkeeping(calendar, not_needed_for(postings.CARRIED_RULES))
     rows = postable_rows(collected=work.collected, released=work.released)
     return post(rows, postings.CARRIED_RULES).select(LINE_COLUMNS)
 
@@ -120,20 +121,21 @@ def dashboard_tie_out(
 ) -> DataFrame:
     """Per account, how much of the posted journal the dashboard leaves out."""
     data = Context(spark, folder)
-    lines = data.bookkeeping(calendar, without=DETAIL_COLUMNS).lines(data.labels)
-    return statements.dashboard_tie_out(lines)
+    keys_and_times = [*STORE_ATTRIBUTES, *MONTH_SOURCES.values()]
+    work = data.bookkeeping(calendar, not_needed_for(postings.POSTING_RULES, keep=keys_and_times))
+    return statements.dashboard_tie_out(work.lines(data.labels))
 
 
 def receivables_rollforward(
     spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Each store's receivables from month to month: opening, new, cleared and closing."""
-    work = Context(spark, folder).bookkeeping(calendar, without=DETAIL_COLUMNS)
-    lines = post(work.postable, [postings.RECEIVABLE_OPENED, postings.RECEIVABLE_CLEARED])
-    return statements.receivables_rollforward(lines, work.reported_periods)
+    rules = [postings.RECEIVABLE_OPENED, postings.RECEIVABLE_CLEARED]
+    work = Context(spark, folder).bookkeeping(calendar, not_needed_for(rules))
+    return statements.receivables_rollforward(post(work.postable, rules), work.reported_periods)
 
 
 def _classified_lines(data: Context, calendar: Calendar) -> DataFrame:
     """All posted lines. No sum depends on their dates, so those are not filled in."""
-    work = data.bookkeeping(calendar, without=DETAIL_COLUMNS)
+    work = data.bookkeeping(calendar, not_needed_for(postings.POSTING_RULES))
     return classify(post(work.postable, labels=data.labels))

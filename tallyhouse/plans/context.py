@@ -1,6 +1,6 @@
 """What the ready-made queries have in common."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
@@ -34,5 +34,5 @@ class Context(Inputs):
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, scratch_path(self.spark, "warehouse"))
 
-    def bookkeeping(self, calendar: Calendar, without: Sequence[str] = ()) -> Bookkeeping:
+    def bookkeeping(self, calendar: Calendar, without: Collection[str] = ()) -> Bookkeeping:
         return Bookkeeping(self.books(), self.stores, calendar, without)

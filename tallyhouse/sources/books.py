@@ -10,6 +10,8 @@ from tallyhouse.functions.periods import month_of
 from tallyhouse.sources.layouts import LAYOUTS, Form, Layout
 
 ORDER_KEY = ["folder_id", "order_number"]
+# The same key for large joins, which sort it. With the store first, most comparisons are ties.
+BY_ORDER = ["order_number", "folder_id"]
 PERIOD_KEY = ["folder_id", "report_month"]
 
 
