@@ -138,7 +138,9 @@ def write_monthly_journal(
 def write_report(warehouse: Warehouse, work: Bookkeeping, labels: RuleBook) -> DataFrame:
     """Replace the posted lines of the report months that have a monthly journal."""
     table = warehouse.table("journal_report")
-    replace_periods(table, journal_report(work.lines(labels)), work.reported_periods)
+    # A row becomes several wider lines, so it goes to its writer first and is posted there.
+    lines = journal_report(table.arrange(work.dated), labels)
+    replace_periods(table, lines, work.reported_periods, arranged=True)
     return table.read(work.calendar.report_months)
 
 

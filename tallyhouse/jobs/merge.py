@@ -49,15 +49,21 @@ def upsert(
 
 
 def replace_periods(
-    table: Table, rows: DataFrame, periods: DataFrame, batch: Batch | None = None
+    table: Table,
+    rows: DataFrame,
+    periods: DataFrame,
+    batch: Batch | None = None,
+    arranged: bool = False,
 ) -> None:
     """Replace exactly these store-months, also those for which there are no rows any more."""
+    rows = rows if arranged else table.arrange(rows)
     if not table.exists():
-        table.overwrite(rows, batch)
+        table.overwrite(rows, batch, arranged=True)
     elif not table.has_applied(batch):
         months = partitions_of(table, periods)
-        kept = table.read(months).join(periods, PERIOD_KEY, "left_anti")
-        table.overwrite_partitions(kept.unionByName(table.conform(rows)), months, batch)
+        kept = table.arrange(table.read(months).join(periods, PERIOD_KEY, "left_anti"))
+        together = kept.unionByName(table.conform(rows))
+        table.overwrite_partitions(together, months, batch, arranged=True)
 
 
 def fold_in(

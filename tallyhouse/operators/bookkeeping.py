@@ -117,10 +117,15 @@ class Bookkeeping:
     def postable(self) -> DataFrame:
         return postable_rows(*self._together("reported", "collected", "released"))
 
+    @once
+    def dated(self) -> DataFrame:
+        """The postable rows with their missing dates filled in."""
+        inputs = self._together("postable", "order_dates", "hot_orders")
+        return fill_dates(*inputs, self.calendar.lookback)
+
     def lines(self, labels: RuleBook) -> DataFrame:
         """The lines of all rules, with dates filled in and their place in the chart of accounts."""
-        inputs = self._together("postable", "order_dates", "hot_orders")
-        return classify(post(fill_dates(*inputs, self.calendar.lookback), labels=labels))
+        return classify(post(self.dated, labels=labels))
 
     def _together(self, *steps: str) -> list[DataFrame]:
         spark = self.stores.sparkSession

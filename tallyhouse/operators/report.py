@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import computed_once
 from tallyhouse.functions.money import totals
 from tallyhouse.functions.periods import Lookback, month_sql
-from tallyhouse.operators.accounts import ACCOUNT_COLUMNS, CATEGORIES, spread_accounts
+from tallyhouse.operators.accounts import ACCOUNT_COLUMNS, CATEGORIES, classify, spread_accounts
+from tallyhouse.operators.categories import RuleBook
 from tallyhouse.operators.monthly import MONTHLY_JOURNAL_COLUMNS
-from tallyhouse.operators.postings import VALUES
+from tallyhouse.operators.postings import VALUES, post
 from tallyhouse.operators.reconcile import INCOME_AMOUNTS, MONTH_SOURCES, MONTHS, HotOrders
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.sources.books import BY_ORDER
@@ -20,8 +21,9 @@ DASHBOARD_KEYS = [*MONTHS, "report_month", *STORE_ATTRIBUTES, "folder_id", *CATE
 ON_DASHBOARD = " AND ".join(f"{name} IS NOT NULL" for name in [*MONTHS, *STORE_ATTRIBUTES])
 
 
-def journal_report(lines: DataFrame) -> DataFrame:
-    """Each classified line with its whole journal row and one column per account."""
+def journal_report(rows: DataFrame, labels: RuleBook) -> DataFrame:
+    """Each line posted from these dated rows, with its whole row and one column per account."""
+    lines = classify(post(rows, labels=labels))
     return spread_accounts(lines).selectExpr(*MONTHLY_JOURNAL_COLUMNS, *POSTED_COLUMNS)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import text_array
+from tallyhouse.functions.columns import computed_once, text_array
 from tallyhouse.sources.layouts import STORE_ATTRIBUTES
 
 _ENVELOPE = "stores map<string, array<string>>, ended boolean, _corrupt_record string"
@@ -62,5 +62,5 @@ def _parse(store_config: DataFrame) -> DataFrame:
         "AND forall(map_values(document.stores), entry -> entry IS NOT NULL)"
     )
     return store_config.withColumn(
-        "document", F.from_json(envelope, _ENVELOPE, _STRICT_JSON)
+        "document", computed_once(F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
     ).selectExpr("slot_no", "store_json", f"if({valid}, document.stores, NULL) AS stores")

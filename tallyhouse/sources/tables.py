@@ -23,6 +23,8 @@ Partitions = Collection[str | None] | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COMMIT_LOCK = threading.Lock()
+# Enough shuffle partitions that two months seldom share one. Spark then merges or splits them.
+_MONTH_SLOTS = 200
 
 
 class Batch(NamedTuple):
@@ -72,8 +74,20 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return self._load(reader, paths).selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that files are well sized, and a large month is written by many tasks.
+
+        Every write does this unless it is told that its rows are `arranged` already.
+        """
+        if not self.partition_by:
+            return rows
+        return rows.hint("rebalance", _MONTH_SLOTS, self.partition_by)
+
+    def overwrite(
+        self, rows: DataFrame, batch: Batch | None = None, arranged: bool = False
+    ) -> None:
         """Replace the table's rows and columns. Batches applied before are forgotten with them."""
+        rows = rows if arranged else self.arrange(rows)
         self._write(rows, batch, keep=lambda current: _Commit(current.version))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -81,7 +95,11 @@ class Table:
         self.overwrite_partitions(rows, [], batch)
 
     def overwrite_partitions(
-        self, rows: DataFrame, partitions: Partitions, batch: Batch | None = None
+        self,
+        rows: DataFrame,
+        partitions: Partitions,
+        batch: Batch | None = None,
+        arranged: bool = False,
     ) -> None:
         """Empty the given partitions, or all, and add the rows, wherever they belong.
 
@@ -96,7 +114,8 @@ class Table:
                 raise RuntimeError(f"another writer changed {self.path} during this write")
             return replace(current, folders=sorted(set(current.folders) - set(replaced)))
 
-        self._write(self.conform(rows), batch, keep)
+        rows = self.conform(rows)
+        self._write(rows if arranged else self.arrange(rows), batch, keep)
 
     def compact(self, partitions: Partitions = None) -> None:
         """Rewrite the many small files that appends leave behind as a few large ones."""
@@ -127,10 +146,7 @@ class Table:
     ) -> None:
         """Write the rows, then commit them on top of what `keep` leaves of the table."""
         write = f"write_id=w{uuid.uuid4().hex}"
-        writer = rows.write
-        if self.partition_by:
-            # Rebalancing gives well-sized files, and spreads a large month over many tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        writer = rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
         self._save(writer, f"{self.path}/data/{write}")
         added = self._folders_of(write)
         with _COMMIT_LOCK:
