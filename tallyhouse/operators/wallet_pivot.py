@@ -44,7 +44,7 @@ CATEGORY_COLUMNS = (
     "subsidy_revoked",
 )
 OTHER_AMOUNT = "other_amount"
-RARE_CATEGORIES = "rare_categories"
+RARE_CATEGORY = "rare_category"
 
 _KEYS = [*ORDER_KEY, "transaction_date"]
 _MAX_NAME_LENGTH = 64
@@ -64,8 +64,8 @@ def wallet_by_seen_category(
     """As `wallet_by_order`, with a column for every category in the data.
 
     A description that no rule labels is a category of its own, without its numbers. Free text
-    could call for any number of columns, so beyond `max_columns` the rarest wordings share
-    other_amount, and a further column, rare_categories, lists each order's amount under each.
+    could call for any number of columns, so beyond `max_columns` the rarest wordings get rows
+    instead: one more per order and wording, named in rare_category and summed in other_amount.
     """
     category = F.when(F.col("rule_no").isNull(), wording_of("description"))
     movements = rules.categorize(wallet.filter(_belongs_to_an_order())).withColumn(
@@ -79,23 +79,17 @@ def wallet_by_seen_category(
         .take(max_columns + 1)
     )
     columns = _column_names([row.category for row in seen[:max_columns]])
-    pivot = _spread(movements, "category", columns)
     if len(seen) <= max_columns:
-        return pivot
-    rare = (
-        movements.filter(~F.col("category").isin("", *columns))
-        .groupBy(*ORDER_KEY, "category")
-        .agg(total("amount").alias("amount"))
-        .groupBy(ORDER_KEY)
-        .agg(F.expr("sort_array(collect_list((category, amount)))").alias(RARE_CATEGORIES))
-    )
-    return pivot.join(rare, ORDER_KEY, "left")
+        return _spread(movements, "category", columns)
+    rare = F.when(~F.col("category").isin("", *columns), F.col("category"))
+    movements = movements.withColumn(RARE_CATEGORY, rare)
+    return _spread(movements, "category", columns, [*ORDER_KEY, RARE_CATEGORY])
 
 
 def control_totals(wallet: DataFrame, pivot: DataFrame) -> DataFrame:
     """Each store's total before and after the pivot, and the rows that the pivot does not take."""
     before = wallet.select("folder_id", "amount", (~_belongs_to_an_order()).alias("dropped"))
-    amounts = [name for name in pivot.columns if name not in _KEYS]
+    amounts = [name for name in pivot.columns if name not in (*_KEYS, RARE_CATEGORY)]
     after = pivot.selectExpr("folder_id", f"{row_sum(amounts)} AS spread")
     return (
         stack([before, after])
@@ -128,7 +122,9 @@ def _belongs_to_an_order() -> Column:
     return F.col("transaction_date").isNotNull() & names_an_order()
 
 
-def _spread(movements: DataFrame, category: str, columns: dict[str, str]) -> DataFrame:
+def _spread(
+    movements: DataFrame, category: str, columns: dict[str, str], key: list[str] = ORDER_KEY
+) -> DataFrame:
     """Pivot through a sparse map: an order has few categories, so few sums cross the shuffle."""
     slot = F.coalesce(F.array_position(text_array(columns), F.col(category)), F.lit(0))
     names = {**dict(enumerate(columns.values(), start=1)), 0: OTHER_AMOUNT}
@@ -138,17 +134,17 @@ def _spread(movements: DataFrame, category: str, columns: dict[str, str]) -> Dat
     ]
     earliest = F.min("transaction_date").alias("transaction_date")
     return (
-        movements.groupBy(*ORDER_KEY, slot.alias("slot"))
+        movements.groupBy(*key, slot.alias("slot"))
         .agg(earliest, F.sum("amount").alias("amount"))
-        .groupBy(ORDER_KEY)
+        .groupBy(key)
         .agg(earliest, F.expr("map_from_entries(collect_list((slot, amount))) AS amounts"))
-        .selectExpr(*_KEYS, *amounts)
+        .selectExpr(*key, "transaction_date", *amounts)
     )
 
 
 def _column_names(categories: Sequence[str]) -> dict[str, str]:
     """A distinct name in lower-case letters, digits and underscores for each category."""
-    names, taken = {}, {*_KEYS, OTHER_AMOUNT, RARE_CATEGORIES}
+    names, taken = {}, {*_KEYS, OTHER_AMOUNT, RARE_CATEGORY}
     for category in categories:
         words = re.findall("[a-z0-9]+", category.lower())
         name = stem = "_".join(words)[:_MAX_NAME_LENGTH] or "category"

@@ -52,7 +52,14 @@ def test_seen_categories_get_distinct_plain_column_names(spark):
         ("other_amount", 192),
     ]
     narrow = wallet_pivot.wallet_by_seen_category(wallet, RULES, max_columns=2)
-    assert narrow.first()[3:] == (1, 6, 248, [("fee a`b", 8), ("folder id", 16), ("🙂", 32)])
+    rows = narrow.drop("folder_id", "order_number", "transaction_date").orderBy("rare_category")
+    assert rows.collect() == [
+        (None, 1, 6, 192),
+        ("fee a`b", 0, 0, 8),
+        ("folder id", 0, 0, 16),
+        ("🙂", 0, 0, 32),
+    ]
+    assert not wallet_pivot.control_totals(wallet, narrow).first().alert
 
 
 def test_the_dynamic_pivot_agrees_with_the_fixed_one(spark, tangled):
