@@ -1,8 +1,11 @@
 """Stops a job at its most awkward moment."""
 
+import threading
 from contextlib import contextmanager
 from unittest.mock import patch
 
+from pyspark.sql import SparkSession
+
 from tallyhouse.sources.tables import Table
 
 
@@ -18,3 +21,29 @@ def failing_commits(name: str):
 
     with patch.object(Table, "_save", save_and_stop):
         yield
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, every_seconds: float = 1.5):
+    """Spark keeps losing all shuffle output, as it does with an executor, and must redo the work.
+
+    Yields a set that gathers the stages seen in a second or later attempt.
+    """
+    environment = spark.sparkContext._jsc.sc().env()
+    status, repeated, ended = spark.sparkContext.statusTracker(), set(), threading.Event()
+
+    def keep_losing() -> None:
+        while not ended.wait(every_seconds):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    earlier_jobs = set(status.getJobIdsForGroup())
+    thread = threading.Thread(target=keep_losing)
+    thread.start()
+    try:
+        yield repeated
+    finally:
+        ended.set()
+        thread.join()
+    jobs = map(status.getJobInfo, set(status.getJobIdsForGroup()) - earlier_jobs)
+    stages = (status.getStageInfo(number) for job in jobs if job for number in job.stageIds)
+    repeated.update(stage.stageId for stage in stages if stage and stage.currentAttemptId > 0)
