@@ -20,7 +20,7 @@ from tallyhouse.session import build_session
 from tallyhouse.settings import FILES_PER_FOLDER, Calendar
 from tallyhouse.sources.csv_export import CsvExport
 from tallyhouse.sources.file_tree import list_tree
-from tallyhouse.sources.layouts import LAYOUTS, Dialect
+from tallyhouse.sources.layouts import KINDS, LAYOUTS, Dialect
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import TABLES, Warehouse
 from tallyhouse.streaming import exports, settlement, wallet
@@ -76,6 +76,19 @@ def _ingest(spark: SparkSession, args: Namespace) -> Run:
     return ingest.ingest(Warehouse(spark, args.warehouse), tree, remote_files, args.mode)
 
 
+def _preview(spark: SparkSession, args: Namespace) -> None:
+    """Show what merging the exports would delete, add and change, without doing it."""
+    books = Warehouse(spark, args.warehouse).books()
+    _deliver(ingest.preview_merge(books, _export_tree(spark, args)), args.out)
+
+
+def _paste(spark: SparkSession, args: Namespace) -> None:
+    """Append the exports of one kind that staff pasted into spreadsheets, without a key check."""
+    house, data = Warehouse(spark, args.warehouse), Context(spark, args.inputs)
+    layout = LAYOUTS[KINDS.index(args.kind)].in_dialect(_dialect(args))
+    ingest.append_sheets(house, data.read("sheet_rows"), layout, data.stores)
+
+
 def _close(spark: SparkSession, args: Namespace) -> Run:
     """Rebuild the order journals, and the journal, report and dashboard of some months."""
     house, data = Warehouse(spark, args.warehouse), Context(spark, args.inputs)
@@ -85,13 +98,14 @@ def _close(spark: SparkSession, args: Namespace) -> Run:
 def _cycle(spark: SparkSession, args: Namespace) -> Run:
     """Merge new exports, then close some months."""
     house, labels = Warehouse(spark, args.warehouse), Context(spark, args.inputs).labels
-    return run_cycle(house, _export_tree(spark, args), labels, _calendar(args))
+    return run_cycle(house, _export_tree(spark, args), labels, _calendar(args), args.mode)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> Run:
     """Merge new exports, then rebuild only the orders and store-months that they touch."""
     house, labels = Warehouse(spark, args.warehouse), Context(spark, args.inputs).labels
-    return refresh.refresh_journals(house, _export_tree(spark, args), labels, _calendar(args))
+    tree = _export_tree(spark, args)
+    return refresh.refresh_journals(house, tree, labels, _calendar(args), args.mode)
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
@@ -107,6 +121,18 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     print(*export.files(), sep="\n")
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a table's small files as large ones. Stop whatever writes to it first."""
+    Warehouse(spark, args.warehouse).table(args.table).compact(args.months)
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the data folders that no table uses. Those of a running job are among them."""
+    for table in Warehouse(spark, args.warehouse).stored_tables().values():
+        for folder in table.superseded_folders():
+            print(folder)
+
+
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL over the stored tables."""
     _deliver(Warehouse(spark, args.warehouse).sql(args.query, dict(args.set)), args.out)
@@ -158,13 +184,20 @@ def _parameter(text: str) -> tuple[str, str]:
 
 
 def _parser() -> ArgumentParser:
-    house, inputs, dialect, picking, dates, out = (ArgumentParser(add_help=False) for _ in range(6))
+    shared = (ArgumentParser(add_help=False) for _ in range(7))
+    house, inputs, dialect, picking, mode, dates, out = shared
     house.add_argument("--warehouse", required=True, help="folder of the stored tables")
     inputs.add_argument("--inputs", required=True, help="folder of the input tables")
     dialect.add_argument("--marketplace", default=Dialect().marketplace, help="its name in headers")
     dialect.add_argument("--time-format", action="append", default=[], help="such as dd/MM/yyyy")
     picking.add_argument("--tree", help="folder that holds raw/, instead of the export_files table")
     picking.add_argument("--files-per-folder", type=int, default=FILES_PER_FOLDER)
+    mode.add_argument(
+        "--mode",
+        choices=list(ingest.WriteMode),
+        default=ingest.WriteMode.MERGE,
+        help="incremental merges only the files that it has not loaded before",
+    )
     dates.add_argument("--months", required=True, type=_months, help="202412 or 202401..202412")
     dates.add_argument("--start-date", required=True, type=date.fromisoformat)
     dates.add_argument("--run-date", type=date.fromisoformat, default=date.today())
@@ -181,12 +214,13 @@ def _parser() -> ArgumentParser:
         return sub
 
     command(_adopt, house, inputs)
-    loading = command(_ingest, house, inputs, dialect, picking)
-    loading.add_argument("--mode", choices=list(ingest.WriteMode), default=ingest.WriteMode.MERGE)
+    loading = command(_ingest, house, inputs, dialect, picking, mode)
     loading.add_argument("--mirror", action="store_true", help="also plan the mirror sync")
+    command(_preview, house, inputs, dialect, picking, out)
+    command(_paste, house, inputs, dialect).add_argument("kind", choices=KINDS)
     command(_close, house, inputs, dates)
-    command(_cycle, house, inputs, dialect, picking, dates)
-    command(_refresh, house, inputs, dialect, picking, dates)
+    command(_cycle, house, inputs, dialect, picking, mode, dates)
+    command(_refresh, house, inputs, dialect, picking, mode, dates)
     following = command(_follow, house, inputs, dialect)
     following.add_argument("table", choices=list(_STREAMS))
     following.add_argument("--every", help="such as '1 minute'; by default, stop when caught up")
@@ -195,6 +229,10 @@ def _parser() -> ArgumentParser:
     publishing = command(_publish, house)
     publishing.add_argument("table", choices=list(TABLES), metavar="TABLE")
     publishing.add_argument("--to", required=True, help="folder of the export")
+    compacting = command(_compact, house)
+    compacting.add_argument("table", choices=list(TABLES), metavar="TABLE")
+    compacting.add_argument("--months", type=_months, help="by default, the whole table")
+    command(_superseded, house)
     asking = command(_sql, house, out)
     asking.add_argument("query")
     asking.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE")

@@ -1,7 +1,7 @@
 """The whole scheduled cycle, from new export files to the dashboard."""
 
 from tallyhouse.jobs.close import perform_close
-from tallyhouse.jobs.ingest import WriteMode, load_tasks
+from tallyhouse.jobs.ingest import WriteMode, finish_loading, load_tasks
 from tallyhouse.jobs.runs import Run
 from tallyhouse.operators.categories import RuleBook
 from tallyhouse.operators.validation import ExportTree
@@ -9,14 +9,20 @@ from tallyhouse.settings import Calendar
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def run_cycle(warehouse: Warehouse, tree: ExportTree, labels: RuleBook, calendar: Calendar) -> Run:
+def run_cycle(
+    warehouse: Warehouse,
+    tree: ExportTree,
+    labels: RuleBook,
+    calendar: Calendar,
+    mode: WriteMode | str = WriteMode.MERGE,
+) -> Run:
     """Merge the exports into the source tables, then close the calendar's months from them.
 
     Each table remembers the files that it merged last, so a restart merges nothing twice. The
     months are not closed unless all three merges succeeded.
     """
     run = Run(warehouse, "cycle")
-    merges = load_tasks(warehouse, tree, WriteMode.MERGE)
+    merges = load_tasks(warehouse, tree, WriteMode(mode))
     run.perform(merges)
     perform_close(run, warehouse.books(), tree.stores, labels, calendar, needs=merges)
-    return run.finish()
+    return finish_loading(run, mode)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 from enum import StrEnum
 from functools import partial
 
@@ -13,11 +14,12 @@ from tallyhouse.functions.money import total
 from tallyhouse.jobs.merge import upsert
 from tallyhouse.jobs.runs import Run, warn_about
 from tallyhouse.operators import mirror
-from tallyhouse.operators.frames import tabulate
+from tallyhouse.operators.frames import stack, tabulate
 from tallyhouse.operators.manifest import EXPORT_FOLDER
+from tallyhouse.operators.previews import merge_effects
 from tallyhouse.operators.sheets import check_sheets
 from tallyhouse.operators.stores import for_each_store, with_store_attributes
-from tallyhouse.operators.validation import CheckedExports, ExportTree
+from tallyhouse.operators.validation import FILE_VERSION, CheckedExports, ExportTree
 from tallyhouse.operators.verdicts import is_accepted
 from tallyhouse.sources.books import Books, in_layout, with_months
 from tallyhouse.sources.layouts import KINDS, LAYOUTS, Layout
@@ -29,8 +31,16 @@ log = logging.getLogger(__name__)
 
 
 class WriteMode(StrEnum):
+    """How the picked exports get into a source table.
+
+    REPLACE makes them the whole table. MERGE replaces the stored rows that share their keys.
+    INCREMENTAL merges only files that no earlier incremental run has loaded, so that its cost
+    follows what arrived; their rows replace those of earlier files instead of standing beside them.
+    """
+
     REPLACE = "replace"
     MERGE = "merge"
+    INCREMENTAL = "incremental"
 
 
 def ingest(
@@ -45,7 +55,7 @@ def ingest(
     if remote_files is not None:
         tasks["mirror_plan"] = partial(plan_mirror_sync, warehouse, tree, remote_files)
     run.perform(tasks)
-    return run.finish()
+    return finish_loading(run, mode)
 
 
 def load_tasks(warehouse: Warehouse, tree: ExportTree, mode: WriteMode) -> dict[str, Callable]:
@@ -54,6 +64,32 @@ def load_tasks(warehouse: Warehouse, tree: ExportTree, mode: WriteMode) -> dict[
     return {layout.table: partial(load, layout) for layout in LAYOUTS}
 
 
+def finish_loading(run: Run, mode: WriteMode | str) -> Run:
+    """End a run that performed the `load_tasks`. An incremental one notes the files it loaded.
+
+    That comes last, and only if every task succeeded, so a restart finds the same files new.
+    Rejected files are never noted: they stay in quarantine until they are mended or removed.
+    """
+
+    def note_files() -> None:
+        accepted = stack([run.results[layout.table].accepted for layout in LAYOUTS])
+        run.warehouse.table("loaded_files").append(accepted.select("kind", *FILE_VERSION))
+
+    if mode == WriteMode.INCREMENTAL:
+        run.perform({"loaded_files": note_files}, needs=[done.task for done in run.outcomes])
+    return run.finish()
+
+
+def preview_merge(books: Books, tree: ExportTree) -> DataFrame:
+    """What merging the exports would do to each source. No table is changed."""
+
+    def preview(stored: DataFrame, layout: Layout) -> DataFrame:
+        return merge_effects(stored, tree.check(layout).records(), layout)
+
+    previews = [partial(preview, *pair) for pair in zip(books, LAYOUTS)]
+    return stack(side_by_side(tree.files.sparkSession, previews))
+
+
 def ingest_summary(run: Run, stores: DataFrame) -> DataFrame:
     """Per store and kind: the files that a run picked and rejected, and what its tables hold."""
     files = [F.count("*").alias("files_picked"), F.count_if(~is_accepted()).alias("files_rejected")]
@@ -90,6 +126,9 @@ def load_exports(
     mode: WriteMode | str = WriteMode.REPLACE,
 ) -> CheckedExports:
     """Validate one kind of export and store its accepted rows."""
+    loaded = warehouse.table("loaded_files")
+    if mode == WriteMode.INCREMENTAL and loaded.exists():
+        tree = replace(tree, loaded=loaded.read([layout.kind]))
     exports = validate_exports(warehouse, tree, layout)
     store_exports(warehouse, exports, WriteMode(mode))
     return exports
@@ -102,7 +141,7 @@ def store_exports(warehouse: Warehouse, exports: CheckedExports, mode: WriteMode
     """
     layout = exports.layout
     table, batch = warehouse.table(layout.table), Batch("exports", exports.fingerprint)
-    if exports.accepted.isEmpty():
+    if exports.fingerprint is None:
         log.warning("no %s export was accepted; %s is unchanged", layout.kind, layout.table)
     elif mode is WriteMode.REPLACE:
         table.overwrite(exports.records().selectExpr(layout.stored_columns), batch)
@@ -129,6 +168,10 @@ def append_sheets(
 
 def adopt_table(warehouse: Warehouse, rows: DataFrame, layout: Layout) -> None:
     """Start a source table from rows that are already typed, such as those of an older system."""
+    loaded = warehouse.table("loaded_files")
+    if loaded.exists():
+        # The rows of the files loaded so far are about to go, so those files count as new again.
+        loaded.overwrite_partitions(loaded.read().limit(0), [layout.kind])
     warehouse.table(layout.table).overwrite(with_months(in_layout(rows, layout), layout))
 
 

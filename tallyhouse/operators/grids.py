@@ -16,23 +16,21 @@ _ROWS_PER_GRID_FILE = 50_000
 
 
 def decode_listed(
-    files: DataFrame,
-    listing: DataFrame,
-    total_bytes: int,
-    decode: Callable[[DataFrame], DataFrame] = decode_exports,
+    files: DataFrame, listing: DataFrame, decode: Callable[[DataFrame], DataFrame] = decode_exports
 ) -> DataFrame:
     """The grid of the listed files, written down so that nothing is decoded twice."""
-    grid = decode(deal_out(files, listing, total_bytes))
+    grid = decode(deal_out(files, listing))
     return stage(grid, "export-grid", rows_per_file=_ROWS_PER_GRID_FILE)
 
 
-def deal_out(files: DataFrame, listing: DataFrame, total_bytes: int) -> DataFrame:
+def deal_out(files: DataFrame, listing: DataFrame) -> DataFrame:
     """The listed files dealt to the tasks like cards, from the largest to the smallest.
 
     Hashing would now and then give one task several of a large store's files, and leave the
     cluster waiting for it.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
+    total_bytes = listing.agg(F.sum("size_bytes")).first()[0] or 0
     tasks = max(cores, total_bytes // _BYTES_PER_TASK)
     sizes = listing.selectExpr("file_path", "size_bytes", "true AS listed")
     queue = OrderedGroups.of(sizes, ["listed"], [F.desc("size_bytes"), "file_path"])

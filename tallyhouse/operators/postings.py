@@ -110,6 +110,9 @@ WALLET_RULES = (
 )
 POSTING_RULES = (*SALES_RULES, *SETTLEMENT_RULES, *WALLET_RULES, *CARRIED_RULES)
 
+# SQL: whether the rules book the refunds and fees of a postable row's payout.
+POSTS_PAYOUT = f"({_SETTLED}) OR carried_payout"
+
 
 def postable_rows(
     monthly: DataFrame | None = None,

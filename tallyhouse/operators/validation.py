@@ -4,6 +4,7 @@ A file is accepted or rejected whole: half a payout statement would look like mi
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ from tallyhouse.sources.scratch import stage
 
 VERDICT_COLUMNS = ["file_path", "kind", "folder_id", "verdict", "data_rows"]
 ORIGIN_COLUMNS = ["file_path", "modified_at"]
+# A file that agrees with an earlier one in these columns is taken to be unchanged.
+FILE_VERSION = [*ORIGIN_COLUMNS, "size_bytes"]
 
 _SHEET = ["file_path", "sheet_no"]
 _UNREADABLE = Problem(
@@ -45,13 +48,9 @@ _NO_SHEET = Problem("no_sheet", "if(missing IS NULL, 'no sheet holds ' || kind |
 
 @dataclass(frozen=True)
 class CheckedExports:
-    """The exports of one kind after validation.
-
-    `fingerprint` is the same whenever files of the same paths, times and sizes were picked.
-    """
+    """The exports of one kind after validation."""
 
     layout: Layout
-    fingerprint: str
     grid: DataFrame
     sheets: DataFrame
     verdicts: DataFrame
@@ -65,6 +64,13 @@ class CheckedExports:
         columns = ["file_path", "kind", "folder_id", "modified_at", "verdict", "reason"]
         return self.verdicts.filter(~is_accepted()).select(columns)
 
+    @cached_property
+    def fingerprint(self) -> str | None:
+        """The same whenever the same files are accepted and read alike; None if there are none."""
+        versions = F.bit_xor(F.xxhash64(*FILE_VERSION, text_array(self.layout.time_formats)))
+        count, checksum = self.accepted.agg(F.count("*"), versions).first()
+        return f"{count}:{checksum}" if count else None
+
     def records(self, after_seq: int = 0) -> DataFrame:
         """The typed rows of the accepted files, with months, store and the file they came from.
 
@@ -104,13 +110,14 @@ class ExportTree:
     """The export files of the configured stores, of which a load picks the newest per folder.
 
     `files` is a table with their content or a listing from `list_tree`. A `files_per_folder` of
-    None picks all.
+    None picks all. Of the picked files, those whose version is listed in `loaded` are passed over.
     """
 
     files: DataFrame
     stores: DataFrame
     files_per_folder: int | None = FILES_PER_FOLDER
     dialect: Dialect = Dialect()
+    loaded: DataFrame | None = None
 
     def check(self, layout: Layout) -> CheckedExports:
         """Validate the picked exports of one kind. Only their content is shuffled and decoded."""
@@ -119,15 +126,13 @@ class ExportTree:
         listing = loadable_exports(files)
         if self.files_per_folder is not None:
             listing = newest_exports(listing, self.files_per_folder)
+        if self.loaded is not None:
+            listing = listing.join(self.loaded, FILE_VERSION, "left_anti")
         listing = stage(listing.join(self.stores, "folder_id"), "export-listing")
-        size, fingerprint = listing.selectExpr(
-            "coalesce(sum(size_bytes), 0)",
-            "concat_ws(':', count(*), bit_xor(xxhash64(file_path, modified_at, size_bytes)))",
-        ).first()
-        grid = decode_listed(files, listing, size)
+        grid = decode_listed(files, listing)
         sheets = stage(_used_sheets(grid, layout), "export-sheets")
         verdicts = stage(_verdicts(listing, grid, sheets, layout), "export-verdicts")
-        return CheckedExports(layout, fingerprint, grid, sheets, verdicts)
+        return CheckedExports(layout, grid, sheets, verdicts)
 
 
 def _used_sheets(grid: DataFrame, layout: Layout) -> DataFrame:

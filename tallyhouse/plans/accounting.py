@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import close
-from tallyhouse.operators import postings, statements
+from tallyhouse.operators import controls, postings, statements
 from tallyhouse.operators.accounts import classify
 from tallyhouse.operators.bookkeeping import not_needed_for
 from tallyhouse.operators.postings import LINE_COLUMNS, post, postable_rows
@@ -135,6 +135,22 @@ def receivables_rollforward(
     return statements.receivables_rollforward(post(work.postable, rules), work.reported_periods)
 
 
+def misposted_payouts(
+    spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Orders whose payouts the journal has posted more than once, only in part or not at all."""
+    work = Context(spark, folder).bookkeeping(calendar, not_needed_for([]))
+    return controls.misposted_payouts(work.postable, work.books.income, calendar.report_months)
+
+
+def skipped_money(
+    spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """The money of store-months without a journal, for an unknown store or an empty source."""
+    work = Context(spark, folder).bookkeeping(calendar)
+    return controls.skipped_money(work.month_scope, work.stores)
+
+
 def _classified_lines(data: Context, calendar: Calendar) -> DataFrame:
     """All posted lines. No sum depends on their dates, so those are not filled in."""
     work = data.bookkeeping(calendar, not_needed_for(postings.POSTING_RULES))

@@ -87,6 +87,6 @@ def csv_export_rows(spark: SparkSession, folder: str) -> DataFrame:
 def _decoded(data: Context, ending: str, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:
     files = data.read("export_files").filter(F.col("file_path").endswith(ending))
     listing = stage(with_size(files).select("file_path", "size_bytes"), "export-listing")
-    grid = decode_listed(files, listing, listing.agg(F.sum("size_bytes")).first()[0] or 0, decode)
+    grid = decode_listed(files, listing, decode)
     warn_about(decoding.failures(grid), "files that cannot be decoded")
     return decoding.cell_rows(grid)

@@ -69,6 +69,12 @@ def load_wallet(spark: SparkSession, folder: str) -> DataFrame:
     return _load(Context(spark, folder), WALLET)
 
 
+def merge_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """What merging the exports would delete, add and change in each store-month of the sources."""
+    data = Context(spark, folder)
+    return ingest.preview_merge(data.books(), data.exports)
+
+
 def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The stored order lines after new exports have replaced the orders they hold again."""
     return _merge(Context(spark, folder), ORDERS)

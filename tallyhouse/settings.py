@@ -23,6 +23,12 @@ class Calendar:
     report_months: tuple[str, ...]
     lookback: Lookback = Lookback()
 
+    def __post_init__(self):
+        if not self.report_months or len(set(self.report_months)) < len(self.report_months):
+            raise ValueError("a calendar needs at least one report month, and each only once")
+        if self.start_date > self.run_date:
+            raise ValueError(f"the start date {self.start_date} is after the run date")
+
     @property
     def months_in_reach(self) -> tuple[str, str]:
         """The first and last month that can have a bearing on the report months."""

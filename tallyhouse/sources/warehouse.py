@@ -20,6 +20,7 @@ TABLES = {
     "journal_report": "report_month",
     "journal_dashboard": "report_month",
     "mirror_plan": None,
+    "loaded_files": "kind",
     "rejected_files": "kind",
     "rejected_sheets": "kind",
     "skipped_periods": None,
@@ -41,6 +42,11 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}", TABLES[name])
 
+    def stored_tables(self) -> dict[str, Table]:
+        """The tables that have been written, by name."""
+        names = (name for name in Location(self.spark, self.root).names() if name in TABLES)
+        return {name: table for name in names if (table := self.table(name)).exists()}
+
     def source(self, layout: Layout) -> DataFrame:
         """The rows of a source table; none if it has never been loaded."""
         table = self.table(layout.table)
@@ -57,7 +63,6 @@ class Warehouse:
 
         Parameters are written :name in the query, and are bound as values, never as SQL.
         """
-        for name in Location(self.spark, self.root).names():
-            if name in TABLES and self.table(name).exists():
-                self.table(name).read().createOrReplaceTempView(name)
+        for name, table in self.stored_tables().items():
+            table.read().createOrReplaceTempView(name)
         return self.spark.sql(query, args=parameters)

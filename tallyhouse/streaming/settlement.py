@@ -14,8 +14,9 @@ from tallyhouse.jobs.merge import fold_in
 from tallyhouse.jobs.refresh import restate_periods
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.orders import SOURCES, merge_status
+from tallyhouse.operators.stores import with_store_attributes
 from tallyhouse.sources.books import ORDER_KEY, Books
-from tallyhouse.sources.layouts import LAYOUTS
+from tallyhouse.sources.layouts import LAYOUTS, Layout
 from tallyhouse.sources.tables import Batch
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.feeds import as_books, as_one_stream, start_feed
@@ -62,10 +63,14 @@ def follow_monthly_journal(
     patched.
     """
 
+    def append(rows: DataFrame, layout: Layout, batch: Batch) -> None:
+        table = warehouse.table(layout.table)
+        # A table that a load of exports began has the store attributes; any other drops them.
+        table.append(with_store_attributes(rows, stores) if table.exists() else rows, batch)
+
     def apply(rows: DataFrame, batch: Batch) -> None:
         arrived = as_books(rows)
-        tables = (warehouse.table(layout.table) for layout in LAYOUTS)
-        appends = [partial(table.append, new, batch) for table, new in zip(tables, arrived)]
+        appends = [partial(append, *pair, batch) for pair in zip(arrived, LAYOUTS)]
         side_by_side(warehouse.spark, appends)
         restate_periods(warehouse, arrived, stores, report_months, batch)
 

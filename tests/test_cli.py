@@ -39,7 +39,11 @@ def test_from_files_on_disk_to_a_published_dashboard(spark, tmp_path, capsys):
 
     with failing_commits("wallet_ledger"):
         assert main(["ingest", *house, *inputs, *tree]) == 1
-    assert main(["refresh", *house, *inputs, *tree, *dates]) == 0
+    assert main(["preview", *house, *inputs, *tree, "--out", str(tmp_path / "preview")]) == 0
+    effects = spark.read.parquet(str(tmp_path / "preview")).select("kind", "effect")
+    assert dict(effects.collect()) == {"order": "same", "income": "same", "wallet": "unkeyed"}
+    assert main(["refresh", *house, *inputs, *tree, *dates, "--mode", "incremental"]) == 0
+    assert "loaded_files         done" in capsys.readouterr().out
     assert main(["close", *house, *inputs, *dates]) == 0
 
     question = "SELECT merge_status FROM order_journal WHERE order_number = :number"
@@ -64,6 +68,23 @@ def test_following_a_table_stops_when_caught_up(warehouse, sample):
     assert_same_rows(daily, defined("stream_wallet_daily", sample))
 
 
+def test_pasted_sheets_are_appended_and_compacted(warehouse, tmp_path, capsys):
+    sheet = [
+        {"sheet_id": 1, "row_no": n, "kind": "wallet", "folder_id": "A", "cells": cells}
+        for n, cells in enumerate(export_grid(WALLET, [SALE]), start=1)
+    ]
+    inputs = write_inputs(tmp_path / "inputs", sheet_rows=sheet, store_config=store_slots("A"))
+    house = ["--warehouse", warehouse.root]
+    for _ in range(2):
+        assert main(["paste", "wallet", *house, "--inputs", inputs]) == 0
+    assert main(["compact", "wallet_ledger", *house, "--months", "202504"]) == 0
+    ledger = warehouse.source(WALLET)
+    assert ledger.select("store", "amount").collect() == [("A", 47500)] * 2
+    assert len(ledger.inputFiles()) == 1
+    assert main(["superseded", *house]) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 2
+
+
 @pytest.mark.parametrize("months", ["202413", "202404..202401"])
 def test_impossible_months_are_refused(months):
     with pytest.raises(SystemExit):

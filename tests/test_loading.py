@@ -1,6 +1,6 @@
 """The loaders against a version that works through one file and one cell at a time."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import datetime
 
@@ -11,8 +11,9 @@ from tallyhouse.plans import loading
 from tallyhouse.plans.context import Context
 from tallyhouse.sources.layouts import LAYOUTS, ORDERS, WALLET, Dialect
 from tests.support.exports import csv_bytes, export_file, export_grid, store_slots, workbook_bytes
+from tests.support.failures import failing_commits
 from tests.support.plain_loader import headers_of, load_files, loaded_rows, merge_key, merged_inputs
-from tests.support.tables import assert_same_rows, defined, pick, rows_of, write_inputs
+from tests.support.tables import assert_same_rows, defined, pick, read_inputs, rows_of, write_inputs
 
 LOADS = dict(zip(LAYOUTS, (loading.load_orders, loading.load_income, loading.load_wallet)))
 MERGES = dict(zip(LAYOUTS, (loading.upsert_orders, loading.upsert_income, loading.upsert_wallet)))
@@ -45,6 +46,29 @@ def test_merge(spark, tangled, layout):
     assert_same_rows(MERGES[layout](spark, tangled), expected)
 
 
+def test_merge_preview(spark, folder):
+    expected = defaultdict(lambda: (0, 0, 0))
+    for layout in LAYOUTS:
+        stored, arriving = defaultdict(list), defaultdict(list)
+        for row in read_inputs(folder)[layout.table]:
+            stored[merge_key(row, layout)].append(row)
+        for row in loaded_rows(folder, layout):
+            texts = (row[name] and row[name].upper() for name in layout.merge_key)
+            arriving[*texts, row[layout.dated_by] and row[layout.dated_by].date()].append(row)
+        for key, new in arriving.items():
+            old, amount = stored[key], layout.control_amount
+            change = sum(row[amount] or 0 for row in new) - sum(row[amount] or 0 for row in old)
+            if old:
+                effect = "same" if len(old) == len(new) and not change else "changed"
+            else:
+                effect = "unkeyed" if None in key else "new"
+            store = min(row["folder_id"] for row in new)
+            group = (layout.kind, store, new[0][layout.month], effect)
+            expected[group] = tuple(map(sum, zip(expected[group], (len(old), len(new), change))))
+    assert len({effect for *_, effect in expected}) >= 3
+    assert {row[:4]: row[4:] for row in loading.merge_preview(spark, folder).collect()} == expected
+
+
 def test_verdicts(spark, folder):
     expected = [
         pick([file.listing], ["file_path", "kind", "folder_id"])[0]
@@ -158,6 +182,31 @@ def test_the_table_is_left_alone_when_no_file_is_accepted(spark, warehouse, tmp_
     assert warehouse.table(WALLET.table).read().select("amount").collect() == [(7,)]
 
 
+def test_a_new_rejected_file_does_not_make_the_others_merge_again(spark, warehouse, tmp_path):
+    good, bad = statement("a", "7"), statement("b", "x")
+    for name, files in {"before": [good], "after": [good, bad]}.items():
+        ingest.load_exports(warehouse, tree_of(spark, tmp_path / name, files), WALLET, "merge")
+    assert warehouse.table(WALLET.table).read().select("amount").collect() == [(7,)]
+
+
+def test_an_incremental_load_reads_each_accepted_file_once(spark, warehouse, tmp_path):
+    def load(name: str, *files: dict) -> tuple[str, list]:
+        """The first letters of the files that were read, and the amounts in the ledger."""
+        tree = tree_of(spark, tmp_path / name, list(files))
+        read = ingest.ingest(warehouse, tree, mode="incremental").results[WALLET.table].verdicts
+        names = sorted(row.file_name[0] for row in read.collect())
+        return "".join(names), sorted(row.amount for row in warehouse.source(WALLET).collect())
+
+    # These rows have nulls in their key, so loading a file twice would double them.
+    first, second, bad = statement("a", "1"), statement("b", "2"), statement("c", "x")
+    with failing_commits("loaded_files"):
+        assert load("stopped", first, bad) == ("ac", [1])
+    assert load("restarted", first, bad) == ("ac", [1])
+    assert load("next", first, second, bad) == ("bc", [1, 2])
+    ingest.adopt_table(warehouse, warehouse.source(WALLET).limit(0), WALLET)
+    assert load("started_over", first, second) == ("ab", [1, 2])
+
+
 def test_a_dialect_names_the_marketplace_and_its_time_formats(strained, tmp_path):
     times = ["10/03/2024 02:30", "2024-03-10 02:30", "31/02/2024 02:30"]
     grid = export_grid(ORDERS, [{"platform_discount": "1.500", "payment_time": t} for t in times])

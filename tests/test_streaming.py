@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.operators.stores import with_store_attributes
 from tallyhouse.plans.context import Context
 from tallyhouse.plans.streams import stream_export_ingest
 from tallyhouse.settings import DEFAULT_CALENDAR
-from tallyhouse.sources.layouts import ORDERS
+from tallyhouse.sources.layouts import ORDERS, WALLET
 from tallyhouse.streaming import exports, settlement, wallet
 from tests.support.failures import failing_commits
 from tests.support.plain_loader import load_files, merge_key
@@ -102,5 +103,14 @@ def test_shuffled_deliveries_with_stops_end_in_the_batch_result(
     assert_same_rows(warehouse.table(name).read().select(*expected[0]), expected)
 
 
+def test_a_stream_continues_a_source_table_that_has_store_attributes(spark, warehouse, sample):
+    data = Context(spark, sample)
+    loaded = with_store_attributes(data.books().wallet, data.stores).select(WALLET.stored_columns)
+    warehouse.table(WALLET.table).overwrite(loaded.limit(0))
+    start, _ = STREAMS["monthly_journal"]
+    start(warehouse, data, data).awaitTermination()
+    assert_same_rows(warehouse.source(WALLET), loaded)
+
+
 def test_sample_exports_streamed_at_once(spark, sample):
     assert_same_rows(stream_export_ingest(spark, sample), newest_lines(sample))
