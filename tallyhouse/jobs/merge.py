@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.keys import KeySet
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.books import PERIOD_KEY
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import Batch, Table
@@ -61,7 +62,7 @@ def replace_periods(
         table.overwrite(rows, batch, arranged=True)
     elif not table.has_applied(batch):
         months = partitions_of(table, periods)
-        kept = table.arrange(table.read(months).join(periods, PERIOD_KEY, "left_anti"))
+        kept = table.arrange(lookup_join(table.read(months), periods, PERIOD_KEY, "left_anti"))
         together = kept.unionByName(table.conform(rows))
         table.overwrite_partitions(together, months, batch, arranged=True)
 

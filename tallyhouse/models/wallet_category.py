@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.wording import wording_of
 from tallyhouse.operators.categories import RuleBook
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.scratch import stage
 
 _FEATURES = 1 << 14
@@ -33,7 +34,7 @@ def suggest_categories(wallet: DataFrame, labels: RuleBook, trained_before: date
     wordings = stage(movements.groupBy("wording", "rule_no", "training").count(), "wordings")
     unseen = movements.filter("NOT training")
     predictions = _predict(wordings.filter("training"), wordings.filter("NOT training"))
-    return unseen.join(predictions, "wording", "left").select(
+    return lookup_join(unseen, predictions, ["wording"], "left").select(
         "txn_seq", "rule_no", "predicted_rule_no", "confidence"
     )
 

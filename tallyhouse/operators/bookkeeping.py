@@ -81,7 +81,8 @@ class Bookkeeping:
 
     @once
     def monthly_journal(self) -> DataFrame:
-        return monthly.monthly_journal(*self._together("reconciled", "periods")).drop(*self.without)
+        inputs = self._together("month_scope", "reconciled", "periods")
+        return monthly.monthly_journal(*inputs).drop(*self.without)
 
     @once
     def history(self) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyhouse.functions.wording import is_withdrawal, names_an_order
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.monthly import ORDER_IN_MONTH, SHEET_FLAGS, WALLET_FLAGS
 from tallyhouse.operators.reconcile import INCOME_COLUMNS, HotOrders, prefixed
-from tallyhouse.operators.skew import left_join, salted_join
+from tallyhouse.operators.skew import left_join, lookup_join, salted_join
 from tallyhouse.operators.withdrawals import WALLET_MONTH, month_activity
 from tallyhouse.sources.books import BY_ORDER, PERIOD_KEY
 from tallyhouse.sources.scratch import stage
@@ -76,13 +76,13 @@ def collected_receivables(
         .agg(F.collect_set("month_order").alias("open_months"))
     )
     was_open = f"exists(open_months, opened -> {lookback.covers('opened')})"
+    settling = monthly.filter("wp_described_as_income = 1 AND sheet_piutang = 0")
     # Credits that agree in all that matters here travel as one row with their count.
     credits = (
-        monthly.filter("wp_described_as_income = 1 AND sheet_piutang = 0")
-        .filter(names_an_order())
+        settling.filter(names_an_order())
         .groupBy(*BY_ORDER, "month_wallet", *WALLET_FLAGS, *SHEET_FLAGS)
         .count()
-        .join(_bridge(carry, "collect_months"), WALLET_MONTH)
+        .transform(lookup_join, _bridge(carry, "collect_months"), WALLET_MONTH, like=settling)
         .drop("month_wallet")
         .join(receivable, BY_ORDER)
         .filter(was_open)
@@ -102,8 +102,7 @@ def collected_receivables(
     settled = found.filter("report_month IS NOT NULL")
     collecting = settled.groupBy("folder_id").agg(F.collect_set("report_month").alias("months"))
     refunds = (
-        found.filter("report_month IS NULL")
-        .join(collecting, "folder_id")
+        lookup_join(found.filter("report_month IS NULL"), collecting, ["folder_id"])
         .withColumns({"report_month": F.explode("months"), "sheet_piutang": F.lit(1)})
         .filter(f"month_income >= report_month AND {was_open}")
     )
@@ -128,7 +127,7 @@ def released_movements(
     waiting = (
         monthly.filter("wp_has_been_withdrawn = 0")
         .drop("report_month", *months, *INCOME_COLUMNS)
-        .join(bridge, WALLET_MONTH)
+        .transform(lookup_join, bridge, WALLET_MONTH)
     )
     columns = monthly.columns
     wanted = [name for name in INCOME_COLUMNS if name in columns]

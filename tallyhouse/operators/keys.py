@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import lookup_join
+
 
 class KeySet:
     """The distinct values that some expressions take on a set of rows. Null matches nothing."""
@@ -30,4 +32,4 @@ class KeySet:
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         keyed = rows.select("*", *self._columns)
-        return keyed.join(self._values, self._names, how).drop(*self._names)
+        return lookup_join(keyed, self._values, self._names, how).drop(*self._names)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.ordered import OrderedGroups, row_number
-from tallyhouse.operators.skew import hot_keys
+from tallyhouse.operators.skew import hot_keys, lookup_join
 from tallyhouse.operators.stores import for_each_store
 from tallyhouse.sources.file_tree import with_size
 from tallyhouse.sources.layouts import KINDS
@@ -34,11 +34,7 @@ def of_kind(files: DataFrame, kind: str) -> DataFrame:
 
 
 def loadable_exports(files: DataFrame) -> DataFrame:
-    """The files whose place and name make them exports, without their content.
-
-    Callers rank these first and keep the configured stores afterwards. In the other order, the
-    join could gather all of a store's files in one task.
-    """
+    """The files whose place and name make them exports, without their content."""
     named = with_path_parts(with_size(files)).filter(_path_problem().isNull())
     return named.select(MANIFEST_COLUMNS)
 
@@ -48,8 +44,7 @@ def ignored_files(files: DataFrame, stores: DataFrame) -> DataFrame:
     known = stores.select("folder_id", F.lit(True).alias("known"))
     reason = F.coalesce(_path_problem(), F.when(F.col("known").isNull(), "unknown_store"))
     return (
-        with_path_parts(files)
-        .join(known, "folder_id", "left")
+        lookup_join(with_path_parts(files), known, ["folder_id"], "left")
         .select("file_path", "kind", "folder_id", "modified_at", reason.alias("reason"))
         .filter("reason IS NOT NULL")
     )
@@ -59,11 +54,9 @@ def export_manifest(files: DataFrame, stores: DataFrame) -> DataFrame:
     """The exports of configured stores, numbered from 1 within each folder, newest first."""
     hot = hot_keys(with_path_parts(files), EXPORT_FOLDER)
     folders = OrderedGroups.of(loadable_exports(files), EXPORT_FOLDER, _newest_first(), hot)
-    return (
-        folders.scan(recency=row_number())
-        .rows.join(stores, "folder_id", "left_semi")
-        .select(*MANIFEST_COLUMNS, F.col("recency").cast("int"))
-    )
+    ranked = folders.scan(recency=row_number()).rows
+    configured = lookup_join(ranked, stores, ["folder_id"], "left_semi", with_path_parts(files))
+    return configured.select(*MANIFEST_COLUMNS, F.col("recency").cast("int"))
 
 
 def newest_exports(exports: DataFrame, count: int) -> DataFrame:

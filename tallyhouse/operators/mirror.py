@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.manifest import EXPORT_ROOT, with_path_parts
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.stores import for_each_store
 from tallyhouse.sources.layouts import KINDS
 
@@ -28,15 +29,15 @@ def compare_with_mirror(files: DataFrame, remote_files: DataFrame, stores: DataF
         F.when(F.col("local_files") == 0, "download")
         .when((F.col("remote_files") == 0) & (F.col("subfolders") == 0), "upload")
     )
+    both = stack([local, remote])
     return (
-        stack([local, remote])
-        .groupBy("folder_path", "file_name")
+        both.groupBy("folder_path", "file_name")
         .agg(
             F.count("subfolders").alias("local_files"),
             F.count("file_id").alias("remote_files"),
             F.min("subfolders").alias("subfolders"),
         )
-        .join(folders, "folder_path", "left_semi")
+        .transform(lookup_join, folders, ["folder_path"], "left_semi", like=both)
         .withColumn("direction", direction)
         .drop("subfolders")
     )

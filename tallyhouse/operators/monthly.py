@@ -12,7 +12,7 @@ from tallyhouse.operators import reconcile
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.orders import order_totals, valid_lines
 from tallyhouse.operators.reconcile import INCOME_COLUMNS, WALLET_COLUMNS, HotOrders, prefixed
-from tallyhouse.operators.skew import hot_keys_by_side, salted_join
+from tallyhouse.operators.skew import hot_keys_by_side, lookup_join, salted_join
 from tallyhouse.operators.stores import for_each_store
 from tallyhouse.operators.withdrawals import withdrawal_flags
 from tallyhouse.sources.books import BY_ORDER, ORDER_KEY, PERIOD_KEY, Books
@@ -93,10 +93,12 @@ def reconcile_months(scope: Books) -> DataFrame:
     return _with_settlement_flags(reconcile.with_journal_months(stack([matched, others])))
 
 
-def monthly_journal(reconciled: DataFrame, periods: DataFrame) -> DataFrame:
-    """The reconciled rows of the store-months that `check_periods` found complete."""
+def monthly_journal(scope: Books, reconciled: DataFrame, periods: DataFrame) -> DataFrame:
+    """The scope's reconciled rows in the store-months that `check_periods` found complete."""
     complete = periods.filter("complete").select(*PERIOD_KEY, *STORE_ATTRIBUTES)
-    return reconciled.join(complete, PERIOD_KEY).selectExpr(MONTHLY_JOURNAL_COLUMNS)
+    sources = stack([rows.select(PERIOD_KEY) for rows in scope])
+    rows = lookup_join(reconciled, complete, PERIOD_KEY, like=sources)
+    return rows.selectExpr(MONTHLY_JOURNAL_COLUMNS)
 
 
 def _with_settlement_flags(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from tallyhouse.functions.money import TOTAL, row_sum, safe_divide, total, total
 from tallyhouse.functions.periods import Lookback, months_from
 from tallyhouse.functions.wording import names_an_order
 from tallyhouse.operators.postings import POSTING_RULES
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.books import ORDER_KEY, with_months
 from tallyhouse.sources.layouts import INCOME, Form
 
@@ -63,7 +64,7 @@ def fee_rate_outliers(income: DataFrame, percent_of_median: int = 150) -> DataFr
         .agg(F.min("rate_bp").alias("median_bp"))
     )
     far_above = f"rate_bp * 100.0 > median_bp * {percent_of_median:d}.0"
-    return rates.join(medians, "folder_id").filter(far_above)
+    return lookup_join(rates, medians, ["folder_id"], like=income).filter(far_above)
 
 
 def income_footing(income: DataFrame) -> DataFrame:

@@ -130,7 +130,7 @@ def order_journal(scope: OrderScope, stores: DataFrame) -> DataFrame:
     credits, others = split_credits(prefixed(scope.wallet, WALLET_COLUMNS, ORDER_KEY))
     matched = match_sides(scope.orders, income, credits, BY_ORDER, scope.hot)
     rows = with_journal_months(stack([matched, others]))
-    return with_store_attributes(rows, stores).selectExpr(ORDER_JOURNAL_COLUMNS)
+    return with_store_attributes(rows, stores, like=scope.dates).selectExpr(ORDER_JOURNAL_COLUMNS)
 
 
 def wide_order_journal(scope: OrderScope, stores: DataFrame, rules: RuleBook) -> DataFrame:
@@ -143,7 +143,7 @@ def wide_order_journal(scope: OrderScope, stores: DataFrame, rules: RuleBook) ->
     hot = scope.hot._replace(wallet=HotKeys(tuple(ORDER_KEY)))
     rows = with_journal_months(match_sides(scope.orders, income, wallet, BY_ORDER, hot))
     columns = [*_ORDER_HEAD, *INCOME_COLUMNS, *wallet_columns, "merge_status"]
-    return with_store_attributes(rows, stores).selectExpr(columns).fillna(0)
+    return with_store_attributes(rows, stores, like=scope.dates).selectExpr(columns).fillna(0)
 
 
 def prefixed(rows: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:

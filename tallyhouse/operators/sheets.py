@@ -10,6 +10,7 @@ from tallyhouse.functions.money import TOTAL, total_or_null
 from tallyhouse.operators import headers
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.sequencing import with_first_seq
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.verdicts import (
     BAD_NUMBER,
     MISSING_COLUMN,
@@ -27,8 +28,7 @@ _SHEET = ["sheet_id", "kind"]
 def sheet_records(sheet_rows: DataFrame) -> DataFrame:
     """One row per non-empty cell below the header row, with its header as written."""
     return (
-        _data_rows(sheet_rows)
-        .join(_header_rows(sheet_rows), _SHEET)
+        lookup_join(_data_rows(sheet_rows), _header_rows(sheet_rows), _SHEET)
         .select("*", F.posexplode("cells").alias("at", "cell_text"))
         .filter("cell_text != ''")
         .selectExpr(
@@ -51,8 +51,7 @@ def cell_audit(sheet_rows: DataFrame) -> DataFrame:
         for each in headers.NUMBER_FORMS
     ]
     parsed = (
-        _data_rows(sheet_rows)
-        .join(audited, _SHEET)
+        lookup_join(_data_rows(sheet_rows), audited, _SHEET)
         .selectExpr("kind", "inline(transform(audited, c -> (c.name, c.form, get(cells, c.at))))")
         .toDF("kind", "column_name", "form", "cell")
         .select(
@@ -89,11 +88,11 @@ class CheckedSheets:
         """The typed rows of the accepted sheets. Wallet rows are numbered from `after_seq` on."""
         sheets, keep = self.verdicts.filter(is_accepted()), ["folder_id"]
         if self.layout.sequenced:
-            rows = self.rows.join(with_first_seq(sheets, "sheet_id", after_seq), _SHEET)
+            rows = lookup_join(self.rows, with_first_seq(sheets, "sheet_id", after_seq), _SHEET)
             rows = rows.withColumn("txn_seq", F.expr("first_seq - row_no"))
             keep.append("txn_seq")
         else:
-            rows = self.rows.join(sheets, _SHEET)
+            rows = lookup_join(self.rows, sheets, _SHEET)
         return with_months(headers.typed_rows(rows, self.layout, keep), self.layout)
 
 
@@ -113,7 +112,7 @@ def check_sheets(sheet_rows: DataFrame, layout: Layout) -> CheckedSheets:
         )
     )
     sheets = stage(sheets, "sheet-columns")
-    checks = check_rows(rows.join(sheets, _SHEET), _SHEET, layout)
+    checks = check_rows(lookup_join(rows, sheets, _SHEET), _SHEET, layout)
     facts = sheets.join(checks, _SHEET, "left")
     checked = with_verdict(facts, MISSING_COLUMN, BAD_NUMBER)
     return CheckedSheets(layout, rows, stage(checked, "sheet-verdicts"))

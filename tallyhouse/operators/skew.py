@@ -1,7 +1,8 @@
-"""Finds keys that hold too many rows for one task, and salts the joins on them.
+"""Finds keys that hold too many rows for one task, and keeps joins from gathering them in one.
 
 Adaptive execution alone is not enough. It cannot split a full join, the optional side of a left
-join, or a mass of copies that one task read. Without hot keys, the joins here are plain joins.
+join, a join to an aggregate on the same key, or a mass of copies that one task read. Without hot
+keys, the joins here are plain joins.
 """
 
 import math
@@ -88,6 +89,26 @@ def hot_keys_by_side(sides: Sequence[DataFrame], keys: Sequence[str]) -> list[Ho
     return [of_side(n) for n in range(len(sides))]
 
 
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join to a table that has at most a few rows per key.
+
+    A table that is small enough is broadcast whole. Of a larger one, only the rows of hot keys
+    are: there are at most `_MAX_SHARES` such keys, and their many partners then stay where they
+    are. Pass as `like` something cheaper to scan than `rows` in which the same keys are hot.
+    """
+    hot = None if _fits_broadcast(table) else hot_keys(rows if like is None else like, keys)
+    if not hot:
+        return rows.join(table, keys, how)
+    crowded = rows.filter(hot.matches).join(F.broadcast(table.filter(hot.matches)), keys, how)
+    return rows.filter(~hot.matches).join(table, keys, how).unionByName(crowded)
+
+
 def salted_join(
     rows: DataFrame, partners: DataFrame, keys: list[str], how: str, hot: HotKeys
 ) -> DataFrame:
@@ -140,6 +161,12 @@ def full_join(
     return stack([_full_join(sides, keys), *parts])
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark finds the table to be within spark.sql.autoBroadcastJoinThreshold."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _shares(spark: SparkSession) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return min(max(partitions, spark.sparkContext.defaultParallelism, _MIN_SHARES), _MAX_SHARES)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import computed_once, text_array
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.layouts import STORE_ATTRIBUTES
 
 _ENVELOPE = "stores map<string, array<string>>, ended boolean, _corrupt_record string"
@@ -36,13 +37,15 @@ def invalid_slots(store_config: DataFrame) -> DataFrame:
     return parsed.select("slot_no", "store_json")
 
 
-def with_store_attributes(rows: DataFrame, stores: DataFrame, strict: bool = False) -> DataFrame:
+def with_store_attributes(
+    rows: DataFrame, stores: DataFrame, strict: bool = False, like: DataFrame | None = None
+) -> DataFrame:
     """Add the five attributes. An unknown store gets nulls, or fails the job if `strict`.
 
-    The dimension grows with the business, so Spark decides from its size whether to broadcast it.
+    The dimension grows with the business, hence `lookup_join`, which also explains `like`.
     """
     known = stores.select("folder_id", *STORE_ATTRIBUTES, F.lit(True).alias("_known"))
-    joined = rows.join(known, "folder_id", "left")
+    joined = lookup_join(rows, known, ["folder_id"], "left", like)
     if strict:
         complaint = F.concat(F.lit("store is not configured: "), "folder_id")
         joined = joined.filter(F.assert_true("_known", complaint).isNull())

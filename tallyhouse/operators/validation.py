@@ -15,6 +15,7 @@ from tallyhouse.operators import headers
 from tallyhouse.operators.grids import decode_listed
 from tallyhouse.operators.manifest import loadable_exports, newest_exports, of_kind
 from tallyhouse.operators.sequencing import with_first_seq
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.verdicts import (
     BAD_NUMBER,
     MISSING_COLUMN,
@@ -81,10 +82,11 @@ class CheckedExports:
         rows = _data_rows(self.grid, self.sheets, self.layout)
         if self.layout.sequenced:
             files = with_first_seq(files, "file_path", after_seq).select(*keep, "first_seq")
-            rows = rows.join(files, "file_path").withColumn("txn_seq", F.expr("first_seq - row_no"))
+            rows = lookup_join(rows, files, ["file_path"])
+            rows = rows.withColumn("txn_seq", F.expr("first_seq - row_no"))
             keep.append("txn_seq")
         else:
-            rows = rows.join(files.select(keep), "file_path")
+            rows = lookup_join(rows, files.select(keep), ["file_path"])
         return with_months(headers.typed_rows(rows, self.layout, keep), self.layout)
 
     def header_problems(self) -> DataFrame:
@@ -128,7 +130,7 @@ class ExportTree:
             listing = newest_exports(listing, self.files_per_folder)
         if self.loaded is not None:
             listing = listing.join(self.loaded, FILE_VERSION, "left_anti")
-        listing = stage(listing.join(self.stores, "folder_id"), "export-listing")
+        listing = stage(lookup_join(listing, self.stores, ["folder_id"]), "export-listing")
         grid = decode_listed(files, listing)
         sheets = stage(_used_sheets(grid, layout), "export-sheets")
         verdicts = stage(_verdicts(listing, grid, sheets, layout), "export-verdicts")
@@ -149,7 +151,7 @@ def _used_sheets(grid: DataFrame, layout: Layout) -> DataFrame:
 
 def _data_rows(grid: DataFrame, sheets: DataFrame, layout: Layout) -> DataFrame:
     below_header = grid.filter(F.col("row_no") > layout.header_row)
-    return below_header.join(sheets.drop("sheet_name", "headers"), _SHEET)
+    return lookup_join(below_header, sheets.drop("sheet_name", "headers"), _SHEET)
 
 
 def _verdicts(listing: DataFrame, grid: DataFrame, sheets: DataFrame, layout: Layout) -> DataFrame:

@@ -8,6 +8,7 @@ from tallyhouse.functions.money import total, totals
 from tallyhouse.functions.wording import is_withdrawal
 from tallyhouse.jobs.merge import fold_in, partitions_of
 from tallyhouse.operators.categories import RuleBook
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.withdrawals import LEDGER_ORDER, LEDGER_PLACE, WALLET_MONTH, dated
 from tallyhouse.sources.books import with_months
 from tallyhouse.sources.layouts import WALLET
@@ -76,10 +77,11 @@ def follow_unwithdrawn_balances(
             withdrawals = stored.unionByName(arrived).filter("is_withdrawal").groupBy("folder_id")
             newest = stage(withdrawals.agg(F.expr(f"max({LEDGER_PLACE}) AS cutoff")), "cutoffs")
             closed = f"({LEDGER_PLACE} < cutoff)"
-            months = partitions_of(table, stored.join(newest, "folder_id").filter(closed))
+            months = partitions_of(table, lookup_join(stored, newest, ["folder_id"]).filter(closed))
             rows = table.read(months).unionByName(arrived) if months else arrived
-            still_open = rows.join(newest, "folder_id", "left").filter(f"{closed} IS NOT TRUE")
-            table.overwrite_partitions(still_open.drop("cutoff"), months, batch)
+            rows = lookup_join(rows, newest, ["folder_id"], "left")
+            still_open = rows.filter(f"{closed} IS NOT TRUE").drop("cutoff")
+            table.overwrite_partitions(still_open, months, batch)
         warehouse.table("unwithdrawn_balances").overwrite(_balances(table.read()))
 
     movements = with_months(dated(ledger), WALLET).select(

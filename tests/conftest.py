@@ -16,7 +16,8 @@ def spark():
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": JAVA_OPTIONS,
+        # On tables this small, the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": f"{JAVA_OPTIONS} -XX:TieredStopAtLevel=1",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tallyhouse-tests", settings)
@@ -33,6 +34,15 @@ def strained(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def outgrown(spark):
+    """A session that treats tiny keys as hot, and to which no whole table fits a broadcast."""
+    session = spark.newSession()
+    session.conf.set(MIN_HOT_ROWS, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample data sets sf0.001, sf0.01 and sf0.1."""

@@ -10,6 +10,17 @@ from tests.support.tables import assert_same_rows, defined, rows_of, write_input
 
 QUERIES = catalog()
 DEFINED = [name for name in QUERIES if name in portable_sql.names()]
+LOOKING_UP = [
+    "journal_report",
+    "stream_monthly_journal",
+    "order_journal_wide",
+    "stream_unwithdrawn_balance",
+    "fee_rate_outliers",
+    "export_manifest",
+    "ignored_files",
+    "mirror_sync_plan",
+    "sheet_records",
+]
 
 
 @pytest.fixture(scope="class")
@@ -42,6 +53,19 @@ class TestOnTangledDataWithHotKeys(TestOnSampleData):
         return strained, tangled
 
 
+class TestWithHotKeysAndNoWholeBroadcast:
+    """Between them, these queries look rows up by store, store-month, folder and sheet."""
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def setting(cls, outgrown, tangled):
+        return outgrown, tangled
+
+    @pytest.mark.parametrize("name", LOOKING_UP)
+    def test_query_matches_its_definition(self, name, setting, results):
+        assert_same_rows(results[name].result(), defined(name, setting[1]))
+
+
 class TestOnEmptyTables:
     @pytest.fixture(scope="class")
     @classmethod

@@ -46,6 +46,11 @@ def test_merge(spark, tangled, layout):
     assert_same_rows(MERGES[layout](spark, tangled), expected)
 
 
+def test_merge_of_a_batch_too_large_to_broadcast(outgrown, tangled):
+    expected = pick(merged_inputs(tangled)[WALLET.table], ["folder_id", *WALLET.names()])
+    assert_same_rows(loading.upsert_wallet(outgrown, tangled), expected)
+
+
 def test_merge_preview(spark, folder):
     expected = defaultdict(lambda: (0, 0, 0))
     for layout in LAYOUTS:

@@ -87,6 +87,26 @@ def test_a_salted_join_equals_a_plain_one(strained, how):
     assert_same_rows(salted, rows.join(partners, "key", how))
 
 
+@pytest.mark.parametrize("hot", [7, 500, None])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_around_hot_keys_equals_a_plain_join(outgrown, how, hot):
+    rows = crowded(outgrown, "a", hot, 11, 200)
+    table = outgrown.range(60).selectExpr("int(nullif(id % 40, 0)) AS key", "id AS b")
+    assert_same_rows(skew.lookup_join(rows, table, ["key"], how), rows.join(table, "key", how))
+
+
+def test_a_lookup_in_a_large_aggregate_does_not_gather_the_hot_key(outgrown):
+    rows = outgrown.range(8000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    joined = skew.lookup_join(rows, rows.groupBy("key").count(), ["key"])
+    tasks = joined.select("key", "count", F.spark_partition_id()).collect()
+    assert len(tasks) == 8000 and len({task for key, _, task in tasks if key == 0}) == 8
+
+
+def test_a_lookup_in_a_small_table_does_not_scan_for_hot_keys(strained):
+    unreadable = strained.range(9).selectExpr("bigint(raise_error('scanned')) AS key")
+    assert skew.lookup_join(unreadable, strained.range(9).toDF("key"), ["key"]).columns == ["key"]
+
+
 def test_copies_that_one_task_read_are_joined_by_many(strained):
     session = strained.newSession()
     session.conf.set(skew.MIN_HOT_ROWS, "0")
