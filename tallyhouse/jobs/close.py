@@ -14,7 +14,9 @@ from tallyhouse.jobs.merge import replace_periods
 from tallyhouse.jobs.runs import Run, warn_about
 from tallyhouse.operators.bookkeeping import Bookkeeping
 from tallyhouse.operators.categories import RuleBook
+from tallyhouse.operators.copies import one_per_copy
 from tallyhouse.operators.frames import tabulate
+from tallyhouse.operators.monthly import MonthlyJournal
 from tallyhouse.operators.reconcile import wide_order_journal
 from tallyhouse.operators.report import dashboard, journal_report
 from tallyhouse.settings import Calendar
@@ -94,7 +96,7 @@ def perform_close(
     stored = StoredBookkeeping(books, stores, calendar, warehouse=warehouse)
 
     def write_month() -> DataFrame:
-        return write_monthly_journal(warehouse, fresh.monthly_journal, fresh.periods)
+        return write_monthly_journal(warehouse, fresh.monthly_journal)
 
     def sum_report() -> DataFrame:
         return write_dashboard(warehouse, stored, run.results["journal_report"])
@@ -124,11 +126,12 @@ def write_wide_order_journal(
 
 
 def write_monthly_journal(
-    warehouse: Warehouse, journal: DataFrame, periods: DataFrame, batch: Batch | None = None
+    warehouse: Warehouse, journal: MonthlyJournal, batch: Batch | None = None
 ) -> DataFrame:
     """Replace the complete periods. The others keep their rows and are recorded as skipped."""
     table, skipped_table = warehouse.table("monthly_journal"), warehouse.table("skipped_periods")
-    replace_periods(table, journal, periods.filter("complete"), batch)
+    rows, periods = table.arrange(journal.rows, journal.hot.crowded), journal.periods
+    replace_periods(table, rows, periods.filter("complete"), batch, arranged=True)
     skipped = periods.filter("NOT complete").select(*PERIOD_KEY, "missing_sources")
     replace_periods(skipped_table, skipped, periods, batch)
     warn_about(skipped, "store-months skipped for an empty source")
@@ -139,8 +142,8 @@ def write_report(warehouse: Warehouse, work: Bookkeeping, labels: RuleBook) -> D
     """Replace the posted lines of the report months that have a monthly journal."""
     table = warehouse.table("journal_report")
     # A row becomes several wider lines, so it goes to its writer first and is posted there.
-    lines = journal_report(table.arrange(work.dated), labels)
-    replace_periods(table, lines, work.reported_periods, arranged=True)
+    rows = table.arrange(one_per_copy(work.dated), work.hot_orders.crowded)
+    replace_periods(table, journal_report(rows, labels), work.reported_periods, arranged=True)
     return table.read(work.calendar.report_months)
 
 
@@ -171,5 +174,5 @@ def _replace_order_journal(table: Table, rows: DataFrame, work: Bookkeeping) ->
     if empty := work.order_scope.empty_sources:
         log.warning("no %s rows in the date range; %s is unchanged", " or ".join(empty), table.path)
     else:
-        table.overwrite(rows)
+        table.overwrite(table.arrange(rows, work.order_scope.hot.crowded), arranged=True)
     return table.read() if table.exists() else rows

@@ -144,6 +144,7 @@ def store_exports(warehouse: Warehouse, exports: CheckedExports, mode: WriteMode
     if exports.fingerprint is None:
         log.warning("no %s export was accepted; %s is unchanged", layout.kind, layout.table)
     elif mode is WriteMode.REPLACE:
+        _forget_loaded_files(warehouse, layout)
         table.overwrite(exports.records().selectExpr(layout.stored_columns), batch)
     else:
         rows = exports.records(_last_seq(table, layout)).selectExpr(layout.stored_columns)
@@ -168,10 +169,7 @@ def append_sheets(
 
 def adopt_table(warehouse: Warehouse, rows: DataFrame, layout: Layout) -> None:
     """Start a source table from rows that are already typed, such as those of an older system."""
-    loaded = warehouse.table("loaded_files")
-    if loaded.exists():
-        # The rows of the files loaded so far are about to go, so those files count as new again.
-        loaded.overwrite_partitions(loaded.read().limit(0), [layout.kind])
+    _forget_loaded_files(warehouse, layout)
     warehouse.table(layout.table).overwrite(with_months(in_layout(rows, layout), layout))
 
 
@@ -180,6 +178,13 @@ def adopt_books(warehouse: Warehouse, books: Books) -> None:
     side_by_side(warehouse.spark, copies)
 
 
+def _forget_loaded_files(warehouse: Warehouse, layout: Layout) -> None:
+    """Before a source table starts over, make all its files count as new again."""
+    loaded = warehouse.table("loaded_files")
+    if loaded.exists():
+        loaded.overwrite_partitions(loaded.read().limit(0), [layout.kind])
+
+
 def _last_seq(table: Table, layout: Layout) -> int:
     if not (layout.sequenced and table.exists()):
         return 0

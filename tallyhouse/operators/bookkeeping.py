@@ -40,7 +40,7 @@ def not_needed_for(rules: Sequence[PostingRule], keep: Iterable[str] = ()) -> se
 class Bookkeeping:
     """Every step for a calendar's report months, each worked out at most once and only on demand.
 
-    Columns named in `without` are left out of the monthly journal and all that follows from it.
+    Columns named in `without` are left out of the `history`, and of all that follows from it.
     """
 
     books: Books
@@ -70,24 +70,14 @@ class Bookkeeping:
         return self.order_scope.dates
 
     @once
-    def periods(self) -> DataFrame:
-        """Every store and report month, with whether it is complete."""
-        grid = monthly.store_months(self.stores, self.calendar.report_months)
-        return monthly.check_periods(self.month_scope, grid)
-
-    @once
-    def reconciled(self) -> DataFrame:
-        return monthly.reconcile_months(self.month_scope)
-
-    @once
-    def monthly_journal(self) -> DataFrame:
-        inputs = self._together("month_scope", "reconciled", "periods")
-        return monthly.monthly_journal(*inputs).drop(*self.without)
+    def monthly_journal(self) -> monthly.MonthlyJournal:
+        periods = monthly.store_months(self.stores, self.calendar.report_months)
+        return monthly.monthly_journal(self.month_scope, periods)
 
     @once
     def history(self) -> DataFrame:
         """The monthly journal of all months within reach. Carrying reads it several times."""
-        return stage(self.monthly_journal, "monthly-journal")
+        return stage(self.monthly_journal.rows.drop(*self.without), "monthly-journal")
 
     @once
     def reported(self) -> DataFrame:
@@ -96,7 +86,7 @@ class Bookkeeping:
 
     @once
     def reported_periods(self) -> DataFrame:
-        return self.periods.filter("complete").select(PERIOD_KEY)
+        return self.monthly_journal.periods.filter("complete").select(PERIOD_KEY)
 
     @once
     def carry_months(self) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import Lookback, shift_month
 from tallyhouse.functions.wording import is_withdrawal, names_an_order
+from tallyhouse.operators.copies import COPIES
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.monthly import ORDER_IN_MONTH, SHEET_FLAGS, WALLET_FLAGS
 from tallyhouse.operators.reconcile import INCOME_COLUMNS, HotOrders, prefixed
@@ -68,7 +69,8 @@ def collected_receivables(
 
     An order is collected by a wallet credit that is no longer receivable, whose flags it takes.
     A month that collects anything also takes over orders that were refunded in full, then or
-    later, without ever reaching the wallet.
+    later, without ever reaching the wallet. A row that equal credits collect several times is
+    returned once, with its number of `copies`.
     """
     receivable = (
         monthly.filter("sheet_piutang = 1 AND month_order IS NOT NULL")
@@ -81,7 +83,7 @@ def collected_receivables(
     credits = (
         settling.filter(names_an_order())
         .groupBy(*BY_ORDER, "month_wallet", *WALLET_FLAGS, *SHEET_FLAGS)
-        .count()
+        .agg(F.count("*").alias(COPIES))
         .transform(lookup_join, _bridge(carry, "collect_months"), WALLET_MONTH, like=settling)
         .drop("month_wallet")
         .join(receivable, BY_ORDER)
@@ -96,7 +98,7 @@ def collected_receivables(
     found = stage(
         salted_join(paid, stack([credits, receivable]), BY_ORDER, "inner", hot.either)
         .filter(f"if(report_month IS NULL, {refunded}, {paid_in_reach})")
-        .selectExpr(*monthly.columns, "edge_month", "open_months", "count"),
+        .selectExpr(*monthly.columns, "edge_month", "open_months", COPIES),
         "receivables",
     )
     settled = found.filter("report_month IS NOT NULL")
@@ -110,8 +112,7 @@ def collected_receivables(
     refunds = salted_join(refunds, credited, ORDER_IN_MONTH, "left_anti", hot.income)
     # What reached the wallet in the edge month was collected by that month's own withdrawal.
     past_edge = settled.filter("(month_wallet = edge_month) IS NOT TRUE")
-    once_per_credit = past_edge.selectExpr("*", "explode(sequence(1, count))")
-    return stack([once_per_credit, refunds]).selectExpr(monthly.columns)
+    return stack([past_edge, refunds.fillna(1, [COPIES])]).selectExpr(*monthly.columns, COPIES)
 
 
 def released_movements(

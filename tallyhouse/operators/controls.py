@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
 from tallyhouse.functions.wording import names_an_order
+from tallyhouse.operators.copies import COPIES, count_copies, weighed
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.postings import POSTS_PAYOUT
 from tallyhouse.sources.books import ORDER_KEY, PERIOD_KEY, Books
@@ -22,7 +23,9 @@ def misposted_payouts(postable: DataFrame, income: DataFrame, months: Sequence[s
     """
     columns = [*ORDER_KEY, "month_income"]
     released = income.selectExpr(*columns, "total_income", "false AS posted")
-    posted = postable.filter(POSTS_PAYOUT).selectExpr(*columns, "i_total_income", "true AS posted")
+    posted = weighed(postable.filter(POSTS_PAYOUT), ["i_total_income"]).selectExpr(
+        *columns, "i_total_income", COPIES, "true AS posted"
+    )
     problem = (
         F.when(F.col("postings") == 0, "not_posted")
         .when(F.col("postings") < F.col("payouts"), "partly_posted")
@@ -34,7 +37,7 @@ def misposted_payouts(postable: DataFrame, income: DataFrame, months: Sequence[s
         .groupBy(ORDER_KEY)
         .agg(
             F.expr("count_if(NOT posted) AS payouts"),
-            F.expr("count_if(posted) AS postings"),
+            count_copies(where="posted").alias("postings"),
             total("total_income").alias("released_total"),
             total("i_total_income").alias("posted_total"),
         )

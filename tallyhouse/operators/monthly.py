@@ -1,10 +1,13 @@
 """The monthly journal: each store-month reconciled on its own, as it stood when it ended."""
 
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.columns import flag
 from tallyhouse.functions.periods import days_of, month_of, within_days
 from tallyhouse.functions.wording import names_an_order
@@ -12,7 +15,7 @@ from tallyhouse.operators import reconcile
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.orders import order_totals, valid_lines
 from tallyhouse.operators.reconcile import INCOME_COLUMNS, WALLET_COLUMNS, HotOrders, prefixed
-from tallyhouse.operators.skew import hot_keys_by_side, lookup_join, salted_join
+from tallyhouse.operators.skew import lookup_join, salted_join
 from tallyhouse.operators.stores import for_each_store
 from tallyhouse.operators.withdrawals import withdrawal_flags
 from tallyhouse.sources.books import BY_ORDER, ORDER_KEY, PERIOD_KEY, Books
@@ -42,6 +45,14 @@ ORDER_IN_MONTH = [*BY_ORDER, "report_month"]
 _COUNTS = {kind: f"{kind}_count" for kind in KINDS}
 
 
+class MonthlyJournal(NamedTuple):
+    """A journal's rows, and every store-month asked for, with `complete` and `missing_sources`."""
+
+    rows: DataFrame
+    periods: DataFrame
+    hot: HotOrders
+
+
 def store_months(stores: DataFrame, months: Sequence[str]) -> DataFrame:
     return for_each_store(stores, "report_month", months)
 
@@ -73,32 +84,41 @@ def source_completeness(scope: Books, periods: DataFrame) -> DataFrame:
     return _count_sources([_orders(scope), scope.income, scope.wallet], periods)
 
 
-def check_periods(scope: Books, periods: DataFrame) -> DataFrame:
-    """The periods with `complete` and `missing_sources`. Needs no shuffle of the orders."""
+def monthly_journal(scope: Books, periods: DataFrame) -> MonthlyJournal:
+    """Reconcile those of the store-months in which all three sources have rows."""
+    preparations = [
+        partial(_checked_periods, scope, periods),
+        partial(_flagged_wallet, scope),
+        partial(HotOrders.of, scope.income, scope.wallet.filter(names_an_order())),
+    ]
+    periods, wallet, hot = side_by_side(periods.sparkSession, preparations)
+    complete = periods.filter("complete").select(*PERIOD_KEY, *STORE_ATTRIBUTES)
+    sources = stack([rows.select(PERIOD_KEY) for rows in scope])
+    rows = lookup_join(_reconciled(scope, wallet, hot), complete, PERIOD_KEY, like=sources)
+    return MonthlyJournal(rows.selectExpr(MONTHLY_JOURNAL_COLUMNS), periods, hot)
+
+
+def _checked_periods(scope: Books, periods: DataFrame) -> DataFrame:
+    """As `source_completeness` without the counts, which spares a shuffle of the orders."""
     return stage(_count_sources(scope, periods).drop(*_COUNTS.values()), "periods")
 
 
-def reconcile_months(scope: Books) -> DataFrame:
+def _flagged_wallet(scope: Books) -> DataFrame:
+    keep = [*ORDER_IN_MONTH, "wp_has_been_withdrawn"]
+    return stage(prefixed(withdrawal_flags(scope.wallet), WALLET_COLUMNS, keep), "flagged-wallet")
+
+
+def _reconciled(scope: Books, wallet: DataFrame, hot: HotOrders) -> DataFrame:
     """Match the three sources within every store-month, and flag the rows."""
     orders = _orders(scope)
     income = prefixed(scope.income, INCOME_COLUMNS, ORDER_IN_MONTH)
-    flagged = withdrawal_flags(scope.wallet)
-    wallet = prefixed(flagged, WALLET_COLUMNS, [*ORDER_IN_MONTH, "wp_has_been_withdrawn"])
-    credits, others = reconcile.split_credits(stage(wallet, "flagged-wallet"))
-    *hot, hot_others = hot_keys_by_side([income, credits, others], ORDER_KEY)
-    matched = reconcile.match_sides(orders, income, credits, ORDER_IN_MONTH, HotOrders(*hot))
+    credits, others = reconcile.split_credits(wallet)
+    matched = reconcile.match_sides(orders, income, credits, ORDER_IN_MONTH, hot)
     # Fees and corrections stay apart from their order, but note whether it is one of the month's.
     known = orders.selectExpr(*ORDER_IN_MONTH, "true AS _known_order").distinct()
-    others = salted_join(others, known, ORDER_IN_MONTH, "left", hot_others)
-    return _with_settlement_flags(reconcile.with_journal_months(stack([matched, others])))
-
-
-def monthly_journal(scope: Books, reconciled: DataFrame, periods: DataFrame) -> DataFrame:
-    """The scope's reconciled rows in the store-months that `check_periods` found complete."""
-    complete = periods.filter("complete").select(*PERIOD_KEY, *STORE_ATTRIBUTES)
-    sources = stack([rows.select(PERIOD_KEY) for rows in scope])
-    rows = lookup_join(reconciled, complete, PERIOD_KEY, like=sources)
-    return rows.selectExpr(MONTHLY_JOURNAL_COLUMNS)
+    fees = salted_join(others.filter(names_an_order()), known, ORDER_IN_MONTH, "left", hot.wallet)
+    rows = stack([matched, fees, others.filter(~names_an_order())])
+    return _with_settlement_flags(reconcile.with_journal_months(rows))
 
 
 def _with_settlement_flags(rows: DataFrame) -> DataFrame:

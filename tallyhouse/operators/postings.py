@@ -10,6 +10,7 @@ from tallyhouse.functions.columns import sql_text, text_array
 from tallyhouse.functions.money import TOTAL, row_sum
 from tallyhouse.operators.carry import BRINGS_PAYOUT
 from tallyhouse.operators.categories import LABELS, RuleBook
+from tallyhouse.operators.copies import with_copies
 from tallyhouse.operators.frames import stack
 from tallyhouse.sources.books import PERIOD_KEY
 
@@ -119,7 +120,10 @@ def postable_rows(
     collected: DataFrame | None = None,
     released: DataFrame | None = None,
 ) -> DataFrame:
-    """Stack journal rows and carried rows, marked with the origins that the rules ask for."""
+    """Stack journal rows and carried rows, marked with the origins that the rules ask for.
+
+    Each row has a number of `copies`, which the lines posted from it keep.
+    """
     origins = (
         (monthly, {"this_month": "true"}),
         (collected, {"carried_payout": "true"}),
@@ -127,7 +131,7 @@ def postable_rows(
     )
     return stack(
         [
-            rows.withColumns({name: F.expr(marks.get(name, "false")) for name in _ORIGINS})
+            with_copies(rows).withColumns({o: F.expr(marks.get(o, "false")) for o in _ORIGINS})
             for rows, marks in origins
             if rows is not None
         ]

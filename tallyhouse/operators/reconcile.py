@@ -6,11 +6,13 @@ Keys compare exactly, and every combination gives a row: an order with two payou
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.money import total_or_null
 from tallyhouse.functions.periods import month_of, within_days
 from tallyhouse.functions.wording import is_order_credit, names_an_order
@@ -23,7 +25,7 @@ from tallyhouse.operators.stores import with_store_attributes
 from tallyhouse.operators.wallet_pivot import checked_wallet_by_order
 from tallyhouse.operators.withdrawals import dedupe_withdrawals
 from tallyhouse.sources.books import BY_ORDER, ORDER_KEY, Books
-from tallyhouse.sources.layouts import INCOME, LAYOUTS, STORE_ATTRIBUTES, WALLET, Form, Layout
+from tallyhouse.sources.layouts import INCOME, KINDS, STORE_ATTRIBUTES, WALLET, Form, Layout
 
 # Each month of a journal row and the time it is taken from.
 MONTH_SOURCES = {
@@ -76,6 +78,11 @@ class HotOrders(NamedTuple):
         """The orders that crowd a journal."""
         return self.income | self.wallet
 
+    @property
+    def crowded(self) -> Column | None:
+        """The condition that picks those orders' rows; None if there are no such orders."""
+        return self.either.matches if self.either else None
+
 
 @dataclass(frozen=True)
 class OrderScope:
@@ -98,9 +105,11 @@ class OrderScope:
             rows.filter(names_an_order() & within_days(time, first_day, last_day))
             for rows, time in zip(books, times)
         ]
-        empty = tuple(layout.kind for layout, rows in zip(LAYOUTS, sources) if rows.isEmpty())
+        probes = [partial(HotOrders.of, *sources[1:]), *(rows.isEmpty for rows in sources)]
+        hot, *are_empty = side_by_side(books.wallet.sparkSession, probes)
+        empty = tuple(kind for kind, is_empty in zip(KINDS, are_empty) if is_empty)
         lines, income, wallet = (rows.limit(0) if empty else rows for rows in sources)
-        return cls(lines, income, dedupe_withdrawals(wallet), HotOrders.of(income, wallet), empty)
+        return cls(lines, income, dedupe_withdrawals(wallet), hot, empty)
 
     def only(self, orders: KeySet) -> "OrderScope":
         lines, income, wallet = map(orders.among, (self.order_lines, self.income, self.wallet))

@@ -8,6 +8,7 @@ from tallyhouse.functions.money import totals
 from tallyhouse.functions.periods import Lookback, month_sql
 from tallyhouse.operators.accounts import ACCOUNT_COLUMNS, CATEGORIES, classify, spread_accounts
 from tallyhouse.operators.categories import RuleBook
+from tallyhouse.operators.copies import weighed
 from tallyhouse.operators.monthly import MONTHLY_JOURNAL_COLUMNS
 from tallyhouse.operators.postings import VALUES, post
 from tallyhouse.operators.reconcile import INCOME_AMOUNTS, MONTH_SOURCES, MONTHS, HotOrders
@@ -22,7 +23,10 @@ ON_DASHBOARD = " AND ".join(f"{name} IS NOT NULL" for name in [*MONTHS, *STORE_A
 
 
 def journal_report(rows: DataFrame, labels: RuleBook) -> DataFrame:
-    """Each line posted from these dated rows, with its whole row and one column per account."""
+    """Each line posted from these dated rows, with its whole row and one column per account.
+
+    The report lists every line, so the rows must come `one_per_copy`.
+    """
     lines = classify(post(rows, labels=labels))
     return spread_accounts(lines).selectExpr(*MONTHLY_JOURNAL_COLUMNS, *POSTED_COLUMNS)
 
@@ -63,5 +67,5 @@ def dashboard(lines: DataFrame, keep_null_keys: bool = False) -> DataFrame:
     count once per line of their row, so only the value and account columns add up across rows.
     """
     lines = lines if keep_null_keys else lines.filter(ON_DASHBOARD)
-    sums = totals(["o_total_product_price", *INCOME_AMOUNTS, "w_amount", *VALUES])
-    return spread_accounts(lines.groupBy(DASHBOARD_KEYS).agg(*sums))
+    amounts = ["o_total_product_price", *INCOME_AMOUNTS, "w_amount", *VALUES]
+    return spread_accounts(weighed(lines, amounts).groupBy(DASHBOARD_KEYS).agg(*totals(amounts)))

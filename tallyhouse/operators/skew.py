@@ -120,7 +120,10 @@ def salted_join(
         return rows.join(partners, keys, how)
     last_salt = F.when(hot.matches, hot.salts - 1).otherwise(0).cast("bigint")
     copied = partners.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return with_salt(rows, hot).join(copied, [*keys, SALT], how).drop(SALT)
+    # Copies compress so well that Spark, left to choose, would merge their salts again.
+    tasks = max(_partitions(rows.sparkSession), hot.pieces)
+    dealt = with_salt(rows, hot).repartition(tasks, *keys, SALT)
+    return dealt.join(copied, [*keys, SALT], how).drop(SALT)
 
 
 def with_salt(rows: DataFrame, hot: HotKeys) -> DataFrame:
@@ -167,9 +170,13 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _shares(spark: SparkSession) -> int:
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(partitions, spark.sparkContext.defaultParallelism, _MIN_SHARES), _MAX_SHARES)
+    tasks = max(_partitions(spark), spark.sparkContext.defaultParallelism)
+    return min(max(tasks, _MIN_SHARES), _MAX_SHARES)
 
 
 def _full_join(sides: Sequence[DataFrame], keys: list[str]) -> DataFrame:

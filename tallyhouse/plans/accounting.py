@@ -6,6 +6,7 @@ from tallyhouse.jobs import close
 from tallyhouse.operators import controls, postings, statements
 from tallyhouse.operators.accounts import classify
 from tallyhouse.operators.bookkeeping import not_needed_for
+from tallyhouse.operators.copies import one_per_copy
 from tallyhouse.operators.postings import LINE_COLUMNS, post, postable_rows
 from tallyhouse.operators.reconcile import INCOME_AMOUNTS, INCOME_TEXTS, MONTH_SOURCES
 from tallyhouse.operators.report import dashboard
@@ -22,7 +23,7 @@ def sales_postings(
     spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Gross sales, and the contra entry for the share that is still receivable."""
-    rows = postable_rows(Context(spark, folder).bookkeeping(calendar).monthly_journal)
+    rows = postable_rows(Context(spark, folder).bookkeeping(calendar).monthly_journal.rows)
     return post(rows, postings.SALES_RULES).select(LINE_COLUMNS)
 
 
@@ -30,7 +31,7 @@ def settlement_postings(
     spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Refunds, subsidies, shipping and fees of orders settled within their own month."""
-    rows = postable_rows(Context(spark, folder).bookkeeping(calendar).monthly_journal)
+    rows = postable_rows(Context(spark, folder).bookkeeping(calendar).monthly_journal.rows)
     return post(rows, postings.SETTLEMENT_RULES).select(LINE_COLUMNS)
 
 
@@ -50,7 +51,7 @@ def carried_postings(
     """Sales, refunds and fees of earlier orders, in the month that collects them."""
     work = Context(spark, folder).bookkeeping(calendar, not_needed_for(postings.CARRIED_RULES))
     rows = postable_rows(collected=work.collected, released=work.released)
-    return post(rows, postings.CARRIED_RULES).select(LINE_COLUMNS)
+    return one_per_copy(post(rows, postings.CARRIED_RULES)).select(LINE_COLUMNS)
 
 
 def journal_report(

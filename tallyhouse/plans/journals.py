@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.periods import Lookback
 from tallyhouse.jobs import close
 from tallyhouse.operators import carry, monthly, statements
+from tallyhouse.operators.copies import one_per_copy
 from tallyhouse.operators.reconcile import INCOME_AMOUNTS, INCOME_TEXTS
 from tallyhouse.plans.context import Context
 from tallyhouse.settings import DEFAULT_CALENDAR, Calendar
@@ -48,8 +49,7 @@ def monthly_journal(
 ) -> DataFrame:
     """Each store-month reconciled, every row flagged as turnover, settled or receivable."""
     data = Context(spark, folder)
-    work = data.bookkeeping(calendar)
-    table = close.write_monthly_journal(data.warehouse, work.monthly_journal, work.periods)
+    table = close.write_monthly_journal(data.warehouse, data.bookkeeping(calendar).monthly_journal)
     return table.drop(*INCOME_TEXTS)
 
 
@@ -58,7 +58,7 @@ def reconciliation_summary(
 ) -> DataFrame:
     """How much was sold, settled and is still receivable, per store, month and match status."""
     work = Context(spark, folder).bookkeeping(calendar)
-    return statements.reconciliation_summary(work.monthly_journal)
+    return statements.reconciliation_summary(work.monthly_journal.rows)
 
 
 def carry_months(
@@ -79,7 +79,8 @@ def collected_receivables(
     spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Earlier receivables that each report month settled, or that were refunded unpaid."""
-    return Context(spark, folder).bookkeeping(calendar, without=INCOME_TEXTS).collected
+    work = Context(spark, folder).bookkeeping(calendar, without=INCOME_TEXTS)
+    return one_per_copy(work.collected)
 
 
 def released_pending(

@@ -6,8 +6,8 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # One store can hold a large share of the rows: split its join partitions even when that
-    # costs the next step another shuffle.
+    # Stores below the size of a hot key can still make joins uneven: split their partitions
+    # even when that costs the next step another shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting wherever every partition turns out small enough.

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources.storage import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# Files are limited in rows, since very many copies of one row fit into the bytes that a task reads.
+ROWS_PER_FILE = 2_000_000
 
 _application_folders: dict[str, OwnFolder] = {}
 _current_folder: ContextVar[OwnFolder | None] = ContextVar("scratch_folder", default=None)
@@ -27,13 +29,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(
-    rows: DataFrame, purpose: str, spark: SparkSession | None = None, rows_per_file: int = 2_000_000
+    rows: DataFrame,
+    purpose: str,
+    spark: SparkSession | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Compute the rows once, and continue from a Parquet copy, optionally in another session.
 
     The copy outlives any executor. Unlike a checkpoint, it can be read column by column, and
-    Spark knows its true size when it decides whether to broadcast it. Files are limited in rows,
-    since a great many copies of one row fit into the bytes that one task reads.
+    Spark knows its true size when it decides whether to broadcast it.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, purpose)

@@ -13,9 +13,11 @@ from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.scratch import ROWS_PER_FILE
 from tallyhouse.sources.storage import Location
 
 # Some values of the partition column, or None for the whole table.
@@ -74,14 +76,19 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return self._load(reader, paths).selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def arrange(self, rows: DataFrame, crowded: Column | None = None) -> DataFrame:
         """Shuffle rows so that files are well sized, and a large month is written by many tasks.
 
-        Every write does this unless it is told that its rows are `arranged` already.
+        Every write does this unless it is told that its rows are `arranged` already. Spark splits
+        a month by its bytes, and a mass of copies has few. So rows that are `crowded` stay apart
+        as the tasks before held them.
         """
         if not self.partition_by:
             return rows
-        return rows.hint("rebalance", _MONTH_SLOTS, self.partition_by)
+        if crowded is None:
+            return rows.hint("rebalance", _MONTH_SLOTS, self.partition_by)
+        in_lanes = rows.withColumn("_lane", F.when(crowded, F.spark_partition_id()))
+        return in_lanes.hint("rebalance", _MONTH_SLOTS, self.partition_by, "_lane").drop("_lane")
 
     def overwrite(
         self, rows: DataFrame, batch: Batch | None = None, arranged: bool = False
@@ -139,7 +146,7 @@ class Table:
         return reader.parquet(*paths)
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
-        writer.parquet(path)
+        writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)
 
     def _write(
         self, rows: DataFrame, batch: Batch | None, keep: Callable[[_Commit], _Commit]

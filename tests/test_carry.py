@@ -4,10 +4,9 @@ from datetime import datetime
 
 import pytest
 
-from tallyhouse.plans.context import Context
-from tallyhouse.settings import DEFAULT_CALENDAR
+from tallyhouse.plans import accounting, journals
 from tests.support.exports import store_slots
-from tests.support.tables import write_inputs
+from tests.support.tables import assert_same_rows, defined, write_inputs
 
 # Per store, its orders: number, and the months (from January 2024) of placing, payout and wallet
 # credit. An order without a credit was refunded in full.
@@ -49,7 +48,7 @@ def collected(spark, tmp_path_factory) -> dict[str, list[tuple]]:
         wallet_ledger=[row | {"txn_seq": n} for n, row in enumerate(wallet)],
         store_config=store_slots(*STORES),
     )
-    rows = Context(spark, folder).bookkeeping(DEFAULT_CALENDAR).collected.collect()
+    rows = journals.collected_receivables(spark, folder).collect()
     return {
         store: sorted((r.order_number, r.report_month) for r in rows if r.folder_id == store)
         for store in STORES
@@ -73,3 +72,38 @@ def test_a_receivable_is_collected_after_twelve_months_but_not_after_thirteen(co
 
 def test_each_credit_collects_each_journal_row_of_its_order(collected):
     assert collected["credited_twice"] == [("P1", "202402")] * 4
+
+
+def credited_many_times(folder, times: int) -> str:
+    """Books in which an order of January for 7 reaches the wallet in February, so many times."""
+    orders = [
+        {"folder_id": "A", "order_number": number, "order_status": "Selesai"}
+        | {"order_creation_time": day_in(placed, 1), "fund_release_date": day_in(paid, 2)}
+        | {"total_product_price": 7, "original_product_price": 7, "total_income": 7}
+        for number, placed, paid in [("P1", 1, 2), ("M1", 1, 1), ("M2", 2, 2)]
+    ]
+    credit = orders[0] | {"description": "Penghasilan dari Pesanan", "amount": 7}
+    withdrawal = {"folder_id": "A", "description": "Penarikan Dana"}
+    wallet = [
+        row | {"txn_seq": n, "transaction_date": day_in(month, 3)}
+        for n, (row, month) in enumerate([(withdrawal, 1), *[(credit, 2)] * times, (withdrawal, 2)])
+    ]
+    tables = {"order_lines": orders, "income_released": orders, "wallet_ledger": wallet}
+    return write_inputs(folder, store_config=store_slots("A"), **tables)
+
+
+def test_the_dashboard_sums_every_copy_of_a_collected_row(spark, tmp_path):
+    folder = credited_many_times(tmp_path, 3)
+    expected = defined("complete_dashboard", folder)
+    assert 7 * 3 * 3 in [row["w_amount"] for row in expected]
+    assert_same_rows(accounting.complete_dashboard(spark, folder), expected)
+
+
+def test_hundreds_of_millions_of_collected_rows_are_summed_without_being_made(spark, tmp_path):
+    times = 20_000
+    balances = accounting.trial_balance(spark, credited_many_times(tmp_path, times))
+    february = balances.filter("report_month = '202402'").first()
+    # No rule labels the credits as order income, so each also posts a wallet line of its own.
+    # February's own order adds two lines that cancel.
+    sevens = times**2 + times
+    assert (february.line_count, february.imbalance) == (sevens + 2, 7 * sevens)

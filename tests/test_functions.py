@@ -9,6 +9,7 @@ from tallyhouse.functions.columns import text_array
 from tallyhouse.functions.money import safe_divide
 from tallyhouse.functions.periods import Lookback
 from tallyhouse.functions.wording import wording_of
+from tallyhouse.settings import Calendar
 
 
 def results(session, build, inputs, sql_type="string") -> dict:
@@ -114,3 +115,9 @@ def test_lookback_in_steps_of_days_covers_the_months_that_it_lands_in(spark, rep
     first_day, _ = periods.days_of([report_month])
     landings = {f"{first_day - timedelta(days=30 * step):%Y%m}" for step in range(1, 13)}
     assert months_covered(spark, Lookback(step_days=30), report_month) == landings
+
+
+@pytest.mark.parametrize("day, months", [(1, ()), (1, ("202401", "202401")), (3, ("202401",))])
+def test_a_calendar_that_would_double_or_lose_rows_is_refused(day, months):
+    with pytest.raises(ValueError):
+        Calendar(date(2024, 1, day), date(2024, 1, 2), months)

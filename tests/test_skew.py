@@ -107,10 +107,11 @@ def test_a_lookup_in_a_small_table_does_not_scan_for_hot_keys(strained):
     assert skew.lookup_join(unreadable, strained.range(9).toDF("key"), ["key"]).columns == ["key"]
 
 
-def test_copies_that_one_task_read_are_joined_by_many(strained):
+@pytest.mark.parametrize("adaptive", ["false", "true"])
+def test_copies_that_one_task_read_are_joined_by_many(strained, adaptive):
     session = strained.newSession()
     session.conf.set(skew.MIN_HOT_ROWS, "0")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
     copies = session.range(8000, numPartitions=1).selectExpr("id div 8000 AS key")
     partners = session.range(5).toDF("key").hint("merge")
     joined = skew.salted_join(copies, partners, ["key"], "inner", skew.hot_keys(copies, ["key"]))

@@ -43,6 +43,17 @@ def test_a_table_keeps_column_order_types_and_null_partitions(table, rows):
     assert table.read().dtypes == written.dtypes and tags(table) == []
 
 
+def test_crowded_rows_are_not_gathered_for_writing(spark, table):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbers = session.range(800, numPartitions=8)
+    months = numbers.selectExpr("id", "string(202401 + id % 2) AS report_month")
+    table.overwrite(table.arrange(months, months.report_month == "202401"), arranged=True)
+    assert len(table.read(["202401"]).inputFiles()) > 4
+    assert len(table.read(["202402"]).inputFiles()) == 1
+    assert_same_rows(table.read(), months)
+
+
 def test_a_missing_table_cannot_be_read(table):
     with pytest.raises(FileNotFoundError):
         table.read()
