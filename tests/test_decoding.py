@@ -145,7 +145,7 @@ def test_every_task_gets_one_large_file_and_its_share_of_small_ones(spark):
     sizes = [10_000, 100, 100, 0] * cores
     contents = [export_file(str(n), b"x" * size) for n, size in enumerate(sizes)]
     table = frame(spark, "export_files", contents)
-    dealt = with_size(deal_out(table, with_size(table), sum(sizes)))
+    dealt = with_size(deal_out(table, with_size(table)))
     loads = dealt.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("size_bytes")).collect()
     assert [load[1:] for load in loads] == [(4, 10_200)] * cores
 
