@@ -55,19 +55,22 @@ class HotKeys:
         return F.xxhash64(*self.keys).isin(sorted(self.hashes))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    return hot_keys_by_side([rows], keys)[0]
+def hot_keys(rows: DataFrame, keys: Sequence[str], floor: int | None = None) -> HotKeys:
+    return hot_keys_by_side([rows], keys, floor)[0]
 
 
-def hot_keys_by_side(sides: Sequence[DataFrame], keys: Sequence[str]) -> list[HotKeys]:
-    """The hot keys of each side, from a scan of the key columns.
+def hot_keys_by_side(
+    sides: Sequence[DataFrame], keys: Sequence[str], floor: int | None = None
+) -> list[HotKeys]:
+    """The hot keys of each side, from a scan of the key columns. `floor` overrides MIN_HOT_ROWS.
 
     Rows are first counted in a fixed number of hash buckets, which takes next to no shuffle
     however many keys there are. Only if a bucket is overfull are the keys within it counted.
     """
     spark = sides[0].sparkSession
     shares = _shares(spark)
-    floor = int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
+    if floor is None:
+        floor = int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
     key_hash = f"xxhash64({', '.join(keys)})"
     columns = [f"{key_hash} AS hash", f"pmod({key_hash}, {shares * _BUCKETS_PER_SHARE}) AS bucket"]
     hashed = stack([rows.selectExpr(f"{n} AS side", *columns) for n, rows in enumerate(sides)])

@@ -4,9 +4,9 @@ Everything lies in one uniquely named subfolder that this process creates and th
 the application ends. Nothing else in the shared folder is ever touched.
 """
 
-import tempfile
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources.storage import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# Environment variable: where a local session without a checkpoint folder keeps its scratch files.
+# If that is not set either, they go to Spark's SQL warehouse folder.
+LOCAL_SCRATCH = "TALLYHOUSE_LOCAL_SCRATCH"
 # Files are limited in rows, since very many copies of one row fit into the bytes that a task reads.
 ROWS_PER_FILE = 2_000_000
 
@@ -45,6 +48,15 @@ def stage(
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_outcome(spark: SparkSession, purpose: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `build` returns, and discard whatever it staged on the way there."""
+    path = scratch_path(spark, purpose)
+    with short_lived_scratch(spark):
+        rows = build()
+        rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Discard what is staged inside the block when it ends, as a long-running stream must."""
@@ -72,6 +84,5 @@ def _shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-        folder = context.getCheckpointDir()
+        folder = os.environ.get(LOCAL_SCRATCH) or spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
