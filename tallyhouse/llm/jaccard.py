@@ -25,7 +25,7 @@ from tallyhouse.llm.token_groups import (
     GROUP_SCHEMA,
     build_group,
     describe_sets,
-    is_link,
+    linked_to_leader,
     open_groups,
     prefix_tokens,
     probed_tokens,
@@ -66,12 +66,17 @@ class JaccardJoin:
         families are formed then, so a mass of near copies takes quadratic time, block by block.
         """
         texts = texts_of(docs)
-        rows = stage(self._describe(texts, with_tokens=False), "set-digests")
+        describe = partial(describe_sets, width=self.width, percent=self.percent)
+        rows = stage(texts.mapInArrow(describe, _SET_SCHEMA), "set-digests")
         linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
         sets = (
             rows.filter(linkable)
             .groupBy("digest", "n_shingles", "n_probed")
-            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+            .agg(
+                F.min("doc_id").alias("doc_id"),
+                F.min_by("row_key", "doc_id").alias("row_key"),
+                F.count("*").alias("copies"),
+            )
         )
         known = texts.filter("doc_id IS NOT NULL")
         classes = stage_outcome(
@@ -91,24 +96,17 @@ class JaccardJoin:
         verdicts = self.classes(docs).withColumn("kept", F.expr("doc_id <=> component_id"))
         return kept_rows(docs, verdicts, once=True)
 
-    def _describe(self, texts: DataFrame, with_tokens: bool) -> DataFrame:
-        describe = partial(
-            describe_sets, width=self.width, percent=self.percent, with_tokens=with_tokens
-        )
-        schema = f"{_SET_SCHEMA}, tokens array<bigint>" if with_tokens else _SET_SCHEMA
-        return texts.mapInArrow(describe, schema)
-
     def _classify(self, texts: DataFrame, sets: DataFrame, count_links: bool) -> DataFrame:
         """Per distinct set: digest, least_id of its component, and n_links of each copy."""
         nodes = stage(self._contenders(texts, sets), "nodes")
-        holders = texts.join(broadcast_if_short(nodes.select("doc_id")), "doc_id", "left_semi")
-        tokens = self._describe(holders, with_tokens=True).dropDuplicates(["digest"])
-        members = tokens.select("digest", "tokens").join(nodes, "digest")
-        members = stage(members.select("node", "copies", "tokens"), "sets")
+        wanted = broadcast_if_short(nodes.select("doc_id", "row_key", "node", "copies"))
+        members = texts.join(wanted, ["doc_id", "row_key"]).select("node", "copies", "text")
+        members = stage(members.dropDuplicates(["node"]), "node-texts")
 
         families = None if count_links else self._families(nodes, members)
         groups = stage(self._groups(nodes, members, families), "groups")
-        opened = stage(self._open(groups, self._candidates(groups)), "links")
+        candidates = stage(self._candidates(groups), "group-pairs")
+        opened = stage(self._open(groups, candidates), "links")
         links = opened.select("node", "reached")
         roots = component_roots(links if families is None else links.union(families))
 
@@ -148,6 +146,7 @@ class JaccardJoin:
                 F.monotonically_increasing_id().alias("node"),
                 "digest",
                 "doc_id",
+                "row_key",
                 "copies",
                 F.coalesce("keys", F.array(F.xxhash64("digest"))).alias("keys"),
                 F.expr(f"greatest(n_shingles, {self.group_tokens // _MEMBERS_PER_GROUP}) AS load"),
@@ -166,11 +165,10 @@ class JaccardJoin:
         if leaders.isEmpty():
             return None
         pairs = keyed.join(leaders, "key").select("node", "leader").distinct()
-        theirs = members.selectExpr("node AS leader", "tokens AS theirs")
-        common = F.size(F.array_intersect("tokens", "theirs")).cast("bigint")
-        linked = is_link(common, F.size("tokens"), F.size("theirs"), self.percent)
+        theirs = members.selectExpr("node AS leader", "text AS theirs")
         compared = pairs.join(members, "node").join(theirs, "leader")
-        return component_roots(compared.filter(linked).select("node", "leader"))
+        compare = partial(linked_to_leader, width=self.width, percent=self.percent)
+        return component_roots(compared.mapInArrow(compare, "node bigint, leader bigint"))
 
     def _groups(
         self, nodes: DataFrame, members: DataFrame, families: DataFrame | None
@@ -185,8 +183,9 @@ class JaccardJoin:
         seats = pooled.join(stage(pooled.groupBy("pool").agg(slices), "pools"), "pool").selectExpr(
             "node", "family", "pool", "pmod(xxhash64(node), slices) AS slice"
         )
+        width = self.width
         seated = members.join(seats, "node").groupBy("family", "pool", "slice")
-        return seated.applyInArrow(build_group, GROUP_SCHEMA)
+        return seated.applyInArrow(lambda group: build_group(group, width), GROUP_SCHEMA)
 
     def _candidates(self, groups: DataFrame) -> DataFrame:
         """The pairs of groups that meet in the matrix on a rare token; the lighter is the guest."""
@@ -230,7 +229,8 @@ class JaccardJoin:
 
     def _open(self, groups: DataFrame, candidates: DataFrame) -> DataFrame:
         content = F.struct(*GROUP_CONTENT)
-        contents = groups.select("group", content)
+        named = candidates.selectExpr("stack(2, guest_id, host_id) AS group")
+        contents = groups.join(broadcast_if_short(named), "group", "left_semi").select("group", content)
         visits = candidates.join(contents.toDF("guest_id", "guest"), "guest_id")
         between = visits.join(contents.toDF("host_id", "host"), "host_id").select("guest", "host")
         within = groups.filter("NOT connected").select(content, content)

@@ -54,26 +54,36 @@ def probed_tokens(texts: pa.Array, width: int, percent: int) -> tuple[np.ndarray
     return tokens[probed].view(np.uint64), rows, np.zeros(len(probed), np.int32)
 
 
-def describe_sets(batches: Iterable, width: int, percent: int, with_tokens: bool) -> Iterator:
+def describe_sets(batches: Iterable, width: int, percent: int) -> Iterator:
     for batch in small_batches(batches):
         tokens, offsets = shingle_sets(batch["text"], width)
         probed = np.flatnonzero(_is_probed(tokens, percent))
-        columns = {
+        yield pa.record_batch({
             "doc_id": batch["doc_id"],
             "row_key": batch["row_key"],
             "n_shingles": np.diff(offsets),
             "n_probed": np.diff(np.searchsorted(probed, offsets)),
             "digest": [xxhash.xxh3_128_digest(tokens[a:b]) for a, b in pairwise(offsets.tolist())],
-        }
-        if with_tokens:
-            columns["tokens"] = pa.ListArray.from_arrays(offsets, tokens)
-        yield pa.record_batch(columns)
+        })
 
 
-def build_group(members: pa.Table) -> pa.Table:
+def linked_to_leader(batches: Iterable, width: int, percent: int) -> Iterator:
+    """The (node, leader) of the rows whose `text` links with `theirs`."""
+    for batch in small_batches(batches):
+        leaders = batch["theirs"].dictionary_encode()
+        own, theirs = (
+            np.split(tokens, offsets[1:-1])
+            for tokens, offsets in (shingle_sets(t, width) for t in (batch["text"], leaders.dictionary))
+        )
+        pairs = zip(own, (theirs[number] for number in leaders.indices.to_numpy()))
+        linked = [is_link(len(np.intersect1d(a, b, True)), len(a), len(b), percent) for a, b in pairs]
+        yield batch.select(["node", "leader"]).filter(pa.array(linked))
+
+
+def build_group(members: pa.Table, width: int) -> pa.Table:
     """One row: the members' token union, and their sets as positions in it."""
-    sets = members["tokens"].combine_chunks()
-    tokens, cells = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    sets, offsets = shingle_sets(members["text"].combine_chunks(), width)
+    tokens, cells = np.unique(sets, return_inverse=True)
     nodes, family = members["node"].to_numpy(), members["family"][0].as_py()
     return pa.table({
         "group": [nodes.min()],
@@ -81,7 +91,7 @@ def build_group(members: pa.Table) -> pa.Table:
         "connected": [family is not None or len(nodes) == 1],
         "nodes": [nodes],
         "copies": [members["copies"].to_numpy()],
-        "sizes": [sets.value_lengths().to_numpy().astype(np.int64)],
+        "sizes": [np.diff(offsets)],
         "tokens": [tokens],
         "cells": [cells.astype(np.int32)],
     })
