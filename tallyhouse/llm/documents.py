@@ -41,7 +41,8 @@ def group_key(*columns: str) -> Column:
 
 def texts_of(docs: DataFrame, *more: str | Column) -> DataFrame:
     """Just doc_id, row_key and text, so that no other column can clash. A null text is empty."""
-    doc_id = F.col("doc_id").cast("bigint")
+    # Even a cast that changes nothing can keep Spark from reusing a shuffle of the texts.
+    doc_id = "doc_id" if ("doc_id", "bigint") in docs.dtypes else F.col("doc_id").cast("bigint")
     return docs.select(doc_id, row_key("text"), text_or_empty().alias("text"), *more)
 
 

@@ -17,6 +17,9 @@ from tallyhouse.llm.words import run_starts, scrambled, small_batches
 # A fingerprint with this many occurrences is crowded: they should not be gathered in one task.
 CROWD = 256
 _ENTRIES_PER_DEAL = 2_000_000
+# There are about as many deals as this share of the buckets.
+_DEALS_PER_BUCKET = 1 / 8
+_PLACES_PER_HOME = 64
 _FIELDS = {"doc_id": np.int64, "place": np.int32, "mark": np.int32, "crowded": np.bool_}
 
 # For a batch of texts: 64-bit fingerprints, the number of each one's text, and its place there.
@@ -29,16 +32,19 @@ def repeated_fingerprints(
     """One row per occurrence of a repeated fingerprint among `texts`, which all have a doc_id.
 
     Columns: doc_id, place, mark (32 bits of the fingerprint), crowded (the same for all its
-    occurrences) and elsewhere (false only if no other doc_id holds it).
+    occurrences), elsewhere (false only if no other doc_id holds it) and home, a hash of the part
+    of a document where it first occurs. Each occurrence of a crowded one is at home where it is.
     """
-    deal = partial(_deal, fingerprinter=fingerprinter, buckets=buckets, crowd=crowd)
+    # The more deals there are, the fewer equal entries each may send to one bucket.
+    local_crowd = min(crowd, max(2, int(_ENTRIES_PER_DEAL / (buckets * _DEALS_PER_BUCKET))))
+    deal = partial(_deal, fingerprinter=fingerprinter, buckets=buckets, crowd=local_crowd)
     # The sort makes a task that runs again deal its entries exactly as it did before.
     blocks = texts.sortWithinPartitions("doc_id", "row_key").mapInArrow(
         deal, "bucket bigint, block binary"
     )
     return blocks.groupBy("bucket").applyInArrow(
         lambda bucket: _repeats(bucket, crowd),
-        "doc_id bigint, place int, mark int, crowded boolean, elsewhere boolean",
+        "doc_id bigint, place int, mark int, crowded boolean, elsewhere boolean, home int",
     )
 
 
@@ -97,8 +103,18 @@ def _repeats(blocks: pa.Table, crowd: int) -> pa.Table:
 
     starts = run_starts(entries["mark"])
     counts = np.diff(starts, append=len(order))
-    holders = entries["doc_id"]
-    several = np.minimum.reduceat(holders, starts) < np.maximum.reduceat(holders, starts)
-    crowded = np.logical_or.reduceat(entries["crowded"], starts) | (counts >= crowd)
-    verdicts = {"crowded": crowded, "elsewhere": crowded | several}
-    return pa.table(entries | {name: np.repeat(flags, counts) for name, flags in verdicts.items()})
+
+    def per_mark(fold: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return np.repeat(fold.reduceat(values, starts), counts)
+
+    holders, places = entries["doc_id"], entries["place"]
+    crowded = per_mark(np.logical_or, entries["crowded"]) | np.repeat(counts >= crowd, counts)
+    first = per_mark(np.minimum, holders)
+    first_place = per_mark(np.minimum, np.where(holders == first, places, places.max(initial=0)))
+    host = scrambled(np.where(crowded, holders, first).view(np.uint64))
+    part = np.where(crowded, places, first_place).astype(np.uint64) // _PLACES_PER_HOME
+    return pa.table(entries | {
+        "crowded": crowded,
+        "elsewhere": crowded | (first < per_mark(np.maximum, holders)),
+        "home": scrambled(host + part).astype(np.int32),
+    })

@@ -1,15 +1,15 @@
 """Removes passages that an earlier document already holds, with an FM-index per shard.
 
-Streaming every document past every shard would be quadratic, so shards are cut by content. Each
-window of words has an anchor, the least hash of its shorter grams. Neighbouring windows with the
-same anchor form a passage, which goes to the anchor's shard. Equal windows thus always meet, and
-a passage whose anchor is in no other document need not travel. A shard indexes its distinct
-passages, streams its passages through that index, and reports where the matching statistics
-reach the window's width. Hashes only route; the index compares the words themselves.
-
-The passages of a crowded anchor would overload its shard. They are sharded by document instead,
-where nearly all of them find an earlier holder. The windows that do not, one per shard at most,
-then meet by their own hash.
+Streaming every document past every shard would be quadratic, so text goes only where it may match.
+Each window of words has an anchor, the least hash of its shorter grams, and travels to the shard of
+the document in which that anchor first occurs. Equal windows thus always meet, neighbours mostly
+travel together as one passage, and a window whose anchor is in no other document stays behind.
+A shard indexes its distinct passages, streams its passages through that index, and reports where
+the matching statistics reach the window's width. Hashes only route; the index compares words.
+
+The windows of a crowded anchor would overload one shard. They go to that of their own document
+instead, where nearly all of them find an earlier holder. Those that do not, one holder per shard
+at most, then meet by their own hash.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,21 +24,21 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.documents import part_count, texts_of
 from tallyhouse.llm.fm_index import FMIndex
-from tallyhouse.llm.repeats import CROWD, repeated_fingerprints
+from tallyhouse.llm.repeats import repeated_fingerprints
 from tallyhouse.llm.words import Words, ranges, run_starts, scrambled, small_batches
 
 _WINDOWS_PER_PASSAGE = 64
 # Words `start` to `end` of a document: a passage to search, or, without text, a repeated interval.
-# The version tells apart texts that share a doc_id.
+# The version tells apart texts that share a doc_id. If `crowded`, other shards hold its words too.
 _STRETCH = pa.schema(
     {"doc_id": pa.int64()}
     | dict.fromkeys(["version", "start", "end", "shard"], pa.int32())
-    | {"text": pa.string()}
+    | {"crowded": pa.bool_(), "text": pa.string()}
 )
 
 
 def remove_repeats(
-    docs: DataFrame, width: int = 13, crowd: int = CROWD, fan_in: int = 4096
+    docs: DataFrame, width: int = 13, crowd: int = 2048, fan_in: int = 4096
 ) -> DataFrame:
     """Drop each word inside a run of `width` words that a document with a smaller doc_id holds.
 
@@ -57,26 +57,23 @@ def remove_repeats(
     known = texts.filter("doc_id IS NOT NULL")
     shards = part_count(known)
     anchors = repeated_fingerprints(known, partial(_anchors, width=width), shards, crowd)
-
-    def passages(crowded: bool) -> DataFrame:
-        wanted = anchors.filter(F.col("elsewhere") & (F.col("crowded") == crowded))
-        places = wanted.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-        cut = partial(_cut_passages, width=width, shards=shards, by_document=crowded)
-        return known.join(places, "doc_id").mapInArrow(cut, from_arrow_schema(_STRETCH))
+    # A route is one number: the anchor's place, then 31 bits of its home, then whether it is crowded.
+    route = F.expr("shiftleft(bigint(place), 32) + (home & 2147483647L) * 2 + int(crowded)")
+    routes = anchors.filter("elsewhere").groupBy("doc_id").agg(F.collect_set(route).alias("routes"))
+    cut, schema = partial(_cut_passages, width=width, shards=shards), from_arrow_schema(_STRETCH)
 
     def search(stretches: DataFrame, last: bool) -> DataFrame:
-        return stretches.groupBy("shard").applyInArrow(
-            lambda shard: _search_shard(shard, width, last), from_arrow_schema(_STRETCH)
-        )
+        by_shard = stretches.groupBy("shard")
+        return by_shard.applyInArrow(lambda shard: _search_shard(shard, width, last), schema)
 
     holders = shards
-    crowded = search(passages(crowded=True), last=holders == 1)
+    stretches = search(known.join(routes, "doc_id").mapInArrow(cut, schema), last=holders == 1)
     while holders > 1:
         holders = -(-holders // fan_in)
-        crowded = search(crowded.withColumn("shard", _next_shard(holders, shards)), holders == 1)
+        gathered = stretches.withColumn("shard", _next_shard(holders, shards))
+        stretches = search(gathered, last=holders == 1)
 
-    intervals = search(passages(crowded=False), last=True).unionByName(crowded)
-    found = intervals.groupBy("doc_id").agg(
+    found = stretches.groupBy("doc_id").agg(
         F.collect_list(F.struct("version", "start", "end")).alias("found")
     )
     return (
@@ -104,7 +101,7 @@ class _Passages:
         runs = run_starts(windows - np.arange(len(windows)), rows, labels)
         pieces = -(-np.diff(runs, append=len(windows)) // _WINDOWS_PER_PASSAGE)
         heads = np.repeat(runs, pieces) + ranges(0, pieces) * _WINDOWS_PER_PASSAGE
-        self.starts, self.rows, self.labels = windows[heads], rows[heads], scrambled(labels[heads])
+        self.starts, self.rows, self.labels = windows[heads], rows[heads], labels[heads]
         self.windows = np.diff(heads, append=len(windows))
 
     @classmethod
@@ -120,36 +117,45 @@ class _Passages:
 
 def _anchors(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     passages = _Passages.by_anchor(Words(texts), width)
-    return passages.labels, passages.rows, ranges(0, np.bincount(passages.rows))
+    return scrambled(passages.labels), passages.rows, ranges(0, np.bincount(passages.rows))
 
 
 def _versions(batch: pa.RecordBatch) -> np.ndarray:
     return batch["row_key"].to_numpy().astype(np.int32)
 
 
-def _cut_passages(batches: Iterable, width: int, shards: int, by_document: bool) -> Iterator:
+def _cut_passages(batches: Iterable, width: int, shards: int) -> Iterator:
     for batch in small_batches(batches):
-        words, doc_ids = Words(batch["text"]), batch["doc_id"].to_numpy()
+        words = Words(batch["text"])
         passages = _Passages.by_anchor(words, width)
         first = np.searchsorted(passages.rows, np.arange(len(batch) + 1))
-        rows = pc.list_parent_indices(batch["places"]).to_numpy()
-        chosen = first[rows] + batch["places"].flatten().to_numpy()
+        rows = pc.list_parent_indices(batch["routes"]).to_numpy()
+        routes = batch["routes"].flatten().to_numpy()
+        chosen = first[rows] + (routes >> 32)
         # A place beyond the end belongs to another text with the same doc_id.
-        chosen = np.sort(chosen[chosen < first[rows + 1]])
-        if by_document:
-            counts = passages.windows[chosen]
-            rows = np.repeat(passages.rows[chosen], counts)
-            windows = ranges(passages.starts[chosen], counts)
-            passages, chosen = _Passages(windows, rows, doc_ids[rows].view(np.uint64)), slice(None)
-        rows, starts = passages.rows[chosen], passages.starts[chosen]
-        lengths, place = passages.windows[chosen] + width - 1, starts - words.first[rows]
-        shard, text = passages.labels[chosen] % shards, words.joined(ranges(starts, lengths), lengths)
-        columns = [doc_ids[rows], _versions(batch)[rows], place, place + lengths, shard, text]
-        yield pa.record_batch(columns, _STRETCH.names).cast(_STRETCH)
+        valid = np.flatnonzero(chosen < first[rows + 1])
+        valid = valid[np.lexsort((routes[valid], rows[valid]))]
+        counts = passages.windows[chosen[valid]]
+        passages = _Passages(
+            ranges(passages.starts[chosen[valid]], counts),
+            np.repeat(rows[valid], counts),
+            np.repeat(routes[valid] & 0xFFFFFFFF, counts),
+        )
+        rows, lengths = passages.rows, passages.windows + width - 1
+        places = passages.starts - words.first[rows]
+        yield pa.record_batch({
+            "doc_id": batch["doc_id"].take(rows),
+            "version": _versions(batch)[rows],
+            "start": places,
+            "end": places + lengths,
+            "shard": (passages.labels >> 1) % shards,
+            "crowded": passages.labels & 1 == 1,
+            "text": words.joined(ranges(passages.starts, lengths), lengths),
+        }).cast(_STRETCH)
 
 
 def _search_shard(shard: pa.Table, width: int, last: bool) -> pa.Table:
-    """The shard's repeated intervals and, unless it has the last say, its unmatched windows."""
+    """The shard's repeated intervals and, unless it is the last, its open crowded windows."""
     results = [shard.filter(shard["text"].is_null()).cast(_STRETCH)]
     passages = shard.filter(shard["text"].is_valid())
     if not len(passages):
@@ -179,16 +185,15 @@ def _search_shard(shard: pa.Table, width: int, last: bool) -> pa.Table:
     matched = answers[(doc_ids > earliest[wording]).astype(int)[rows], windows]
 
     def stretches(heads: np.ndarray, lengths: np.ndarray, text: pa.Array) -> pa.Table:
-        owners = passages.select(["doc_id", "version", "shard"]).take(rows[heads])
-        doc_id, version, home = owners.columns
-        columns = [doc_id, version, places[heads], places[heads] + lengths, home, text]
-        return pa.table(columns, _STRETCH.names).cast(_STRETCH)
+        owners = passages.drop_columns("text").take(rows[heads])
+        narrowed = {"start": places[heads], "end": places[heads] + lengths, "text": text}
+        return pa.table(dict(zip(owners.column_names, owners.columns)) | narrowed).cast(_STRETCH)
 
     runs = run_starts(rows, matched)
     lengths = (np.diff(runs, append=len(rows)) + width - 1)[matched[runs]]
     results.append(stretches(runs[matched[runs]], lengths, pa.nulls(len(lengths))))
     if not last:
-        heads = np.flatnonzero(~matched)
+        heads = np.flatnonzero(~matched & passages["crowded"].to_numpy()[rows])
         lengths = np.full(len(heads), width)
         text = words.joined(ranges(windows[heads], lengths), lengths)
         results.append(stretches(heads, lengths, text))

@@ -41,7 +41,7 @@ def plainly_removed(rows, width):
         yield doc_id, len(words), len(gone), " ".join(w for n, w in enumerate(words) if n not in gone)
 
 
-@pytest.mark.parametrize("width, tuning", [(13, {}), (13, {"crowd": 4, "fan_in": 3}), (2, {})])
+@pytest.mark.parametrize("width, tuning", [(13, {}), (13, {"crowd": 4, "fan_in": 3}), (2, {"crowd": 99})])
 def test_removal_equals_brute_force(spark, width, tuning):
     chance, passage = random.Random(1), prose("passage", 150)
     rows = [(n, f"{prose(n, n % 20)} {edited(passage, n, n % 5)}") for n in range(40, 0, -1)]
