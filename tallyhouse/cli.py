@@ -17,7 +17,7 @@ from tallyhouse.operators.validation import ExportTree
 from tallyhouse.plans.catalog import catalog
 from tallyhouse.plans.context import Context
 from tallyhouse.session import build_session
-from tallyhouse.settings import FILES_PER_FOLDER, Calendar
+from tallyhouse.settings import Calendar
 from tallyhouse.sources.csv_export import CsvExport
 from tallyhouse.sources.file_tree import list_tree
 from tallyhouse.sources.layouts import KINDS, LAYOUTS, Dialect
@@ -191,7 +191,7 @@ def _parser() -> ArgumentParser:
     dialect.add_argument("--marketplace", default=Dialect().marketplace, help="its name in headers")
     dialect.add_argument("--time-format", action="append", default=[], help="such as dd/MM/yyyy")
     picking.add_argument("--tree", help="folder that holds raw/, instead of the export_files table")
-    picking.add_argument("--files-per-folder", type=int, default=FILES_PER_FOLDER)
+    picking.add_argument("--files-per-folder", type=int, help="only the newest; by default, all")
     mode.add_argument(
         "--mode",
         choices=list(ingest.WriteMode),

@@ -39,15 +39,20 @@ def loadable_exports(files: DataFrame) -> DataFrame:
     return named.select(MANIFEST_COLUMNS)
 
 
-def ignored_files(files: DataFrame, stores: DataFrame) -> DataFrame:
-    """The files that no load will ever look at, each with the reason."""
+def ignored_files(files: DataFrame, stores: DataFrame, files_per_folder: int | None) -> DataFrame:
+    """The files that a load with this limit, or none, does not look at, each with the reason."""
     known = stores.select("folder_id", F.lit(True).alias("known"))
     reason = F.coalesce(_path_problem(), F.when(F.col("known").isNull(), "unknown_store"))
-    return (
+    columns = ["file_path", "kind", "folder_id", "modified_at"]
+    unloadable = (
         lookup_join(with_path_parts(files), known, ["folder_id"], "left")
-        .select("file_path", "kind", "folder_id", "modified_at", reason.alias("reason"))
+        .select(*columns, reason.alias("reason"))
         .filter("reason IS NOT NULL")
     )
+    if files_per_folder is None:
+        return unloadable
+    too_old = export_manifest(files, stores).filter(F.col("recency") > files_per_folder)
+    return unloadable.union(too_old.select(*columns, F.lit("beyond_limit")))
 
 
 def export_manifest(files: DataFrame, stores: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 A file is accepted or rejected whole: half a payout statement would look like missing money.
 """
 
+import logging
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,7 +14,7 @@ from tallyhouse.functions.columns import text_array
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators import headers
 from tallyhouse.operators.grids import decode_listed
-from tallyhouse.operators.manifest import loadable_exports, newest_exports, of_kind
+from tallyhouse.operators.manifest import EXPORT_FOLDER, loadable_exports, newest_exports, of_kind
 from tallyhouse.operators.sequencing import with_first_seq
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.verdicts import (
@@ -24,12 +25,13 @@ from tallyhouse.operators.verdicts import (
     is_accepted,
     with_verdict,
 )
-from tallyhouse.settings import FILES_PER_FOLDER
 from tallyhouse.sources import decoding
 from tallyhouse.sources.books import with_months
 from tallyhouse.sources.layouts import STORE_ATTRIBUTES, Dialect, Layout
 from tallyhouse.sources.scratch import stage
 
+log = logging.getLogger(__name__)
+
 VERDICT_COLUMNS = ["file_path", "kind", "folder_id", "verdict", "data_rows"]
 ORIGIN_COLUMNS = ["file_path", "modified_at"]
 # A file that agrees with an earlier one in these columns is taken to be unchanged.
@@ -109,15 +111,16 @@ class CheckedExports:
 
 @dataclass(frozen=True)
 class ExportTree:
-    """The export files of the configured stores, of which a load picks the newest per folder.
+    """The export files of the configured stores.
 
-    `files` is a table with their content or a listing from `list_tree`. A `files_per_folder` of
-    None picks all. Of the picked files, those whose version is listed in `loaded` are passed over.
+    `files` is a table with their content or a listing from `list_tree`. Those whose version is
+    listed in `loaded` are passed over. Of the others a load picks all, or, if asked to, the newest
+    `files_per_folder` of each folder; it then logs how many it leaves.
     """
 
     files: DataFrame
     stores: DataFrame
-    files_per_folder: int | None = FILES_PER_FOLDER
+    files_per_folder: int | None = None
     dialect: Dialect = Dialect()
     loaded: DataFrame | None = None
 
@@ -126,10 +129,11 @@ class ExportTree:
         layout = layout.in_dialect(self.dialect)
         files = of_kind(self.files, layout.kind)
         listing = loadable_exports(files)
-        if self.files_per_folder is not None:
-            listing = newest_exports(listing, self.files_per_folder)
         if self.loaded is not None:
             listing = listing.join(self.loaded, FILE_VERSION, "left_anti")
+        if self.files_per_folder is not None:
+            _warn_beyond_limit(listing, self.files_per_folder, layout.kind)
+            listing = newest_exports(listing, self.files_per_folder)
         listing = stage(lookup_join(listing, self.stores, ["folder_id"]), "export-listing")
         grid = decode_listed(files, listing)
         sheets = stage(_used_sheets(grid, layout), "export-sheets")
@@ -137,6 +141,12 @@ class ExportTree:
         return CheckedExports(layout, grid, sheets, verdicts)
 
 
+def _warn_beyond_limit(listing: DataFrame, limit: int, kind: str) -> None:
+    overfull = listing.groupBy(EXPORT_FOLDER).count().filter(F.col("count") > limit)
+    if left := overfull.agg(F.sum(F.col("count") - limit)).first()[0]:
+        log.warning("%d older %s exports are beyond the limit of %d per folder", left, kind, limit)
+
+
 def _used_sheets(grid: DataFrame, layout: Layout) -> DataFrame:
     chosen = F.col("sheet_name").isin(*layout.sheets) if layout.sheets else F.col("sheet_no") == 1
     return (

@@ -9,7 +9,7 @@ from tallyhouse.operators.bookkeeping import Bookkeeping
 from tallyhouse.operators.categories import RuleBook
 from tallyhouse.operators.stores import store_dimension
 from tallyhouse.operators.validation import ExportTree
-from tallyhouse.settings import Calendar
+from tallyhouse.settings import FILES_PER_FOLDER, Calendar
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.warehouse import Warehouse
@@ -28,7 +28,7 @@ class Context(Inputs):
 
     @once
     def exports(self) -> ExportTree:
-        return ExportTree(self.read("export_files"), self.stores)
+        return ExportTree(self.read("export_files"), self.stores, FILES_PER_FOLDER)
 
     @once
     def warehouse(self) -> Warehouse:

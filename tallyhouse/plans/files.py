@@ -11,6 +11,7 @@ from tallyhouse.jobs.runs import warn_about
 from tallyhouse.operators import manifest, mirror, stores
 from tallyhouse.operators.grids import decode_listed
 from tallyhouse.plans.context import Context
+from tallyhouse.settings import FILES_PER_FOLDER
 from tallyhouse.sources import decoding
 from tallyhouse.sources.file_tree import with_size
 from tallyhouse.sources.scratch import stage
@@ -39,10 +40,12 @@ def latest_exports(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.latest_exports(data.read("export_files"), data.stores)
 
 
-def ignored_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Files that lie where no load will find them, or have a name that it passes over."""
+def ignored_files(
+    spark: SparkSession, folder: str, files_per_folder: int | None = FILES_PER_FOLDER
+) -> DataFrame:
+    """Files that a load passes over, for their place, their name or the limit on their folder."""
     data = Context(spark, folder)
-    return manifest.ignored_files(data.read("export_files"), data.stores)
+    return manifest.ignored_files(data.read("export_files"), data.stores, files_per_folder)
 
 
 def mirror_sync_plan(spark: SparkSession, folder: str) -> DataFrame:

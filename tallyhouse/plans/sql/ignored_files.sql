@@ -14,3 +14,7 @@ SELECT
     END AS reason
 FROM (SELECT *, string_split(file_path, '/') AS parts FROM export_files)
 ANTI JOIN export_manifest USING (file_path)
+UNION ALL
+SELECT file_path, kind, folder_id, modified_at, 'beyond_limit'
+FROM export_manifest
+WHERE recency > 1000

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 from tallyhouse.functions.periods import Lookback, days_of, month_range
 
-# How many of the newest exports a load takes from each store's folder.
+# How many of the newest exports the ready-made loads take from each folder. Jobs take all.
 FILES_PER_FOLDER = 1000
 
 

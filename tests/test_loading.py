@@ -9,6 +9,7 @@ import pytest
 from tallyhouse.jobs import ingest
 from tallyhouse.plans import loading
 from tallyhouse.plans.context import Context
+from tallyhouse.plans.files import ignored_files
 from tallyhouse.sources.layouts import LAYOUTS, ORDERS, WALLET, Dialect
 from tests.support.exports import csv_bytes, export_file, export_grid, store_slots, workbook_bytes
 from tests.support.failures import failing_commits
@@ -225,3 +226,13 @@ def test_a_dialect_names_the_marketplace_and_its_time_formats(strained, tmp_path
 def test_an_unknown_write_mode_is_refused(spark, warehouse, sample):
     with pytest.raises(ValueError):
         ingest.ingest(warehouse, Context(spark, sample).exports, mode="overwrite")
+
+
+def test_files_beyond_a_limit_are_reported_and_loaded_next(spark, warehouse, tmp_path, caplog):
+    tree = tree_of(spark, tmp_path / "inputs", [statement(f"{n:04}", str(n)) for n in range(1005)])
+    ignored = ignored_files(spark, str(tmp_path / "inputs")).select("file_path", "reason").collect()
+    assert sorted(ignored) == [(f"raw/wallet/A/{n}.csv", "beyond_limit") for n in range(1000, 1005)]
+    for loaded in (1000, 1005):
+        ingest.ingest(warehouse, tree, mode="incremental").raise_if_failed()
+        assert sorted(row.amount for row in warehouse.source(WALLET).collect()) == [*range(loaded)]
+    assert "5 older wallet exports" in caplog.text
