@@ -44,10 +44,9 @@ CATEGORY_COLUMNS = (
     "subsidy_revoked",
 )
 OTHER_AMOUNT = "other_amount"
-RARE_CATEGORY = "rare_category"
+UNMATCHED_AMOUNTS = "unmatched_amounts"
 
 _KEYS = [*ORDER_KEY, "transaction_date"]
-_MAX_NAME_LENGTH = 64
 
 
 def wallet_by_order(
@@ -55,41 +54,29 @@ def wallet_by_order(
 ) -> DataFrame:
     """Each order's earliest movement and its sum per database label; the rest is other_amount."""
     movements = rules.categorize(wallet.filter(_belongs_to_an_order()))
-    return _spread(movements, "database_label", {name: name for name in categories})
+    return _spread(movements, {name: name for name in categories})
 
 
-def wallet_by_seen_category(
-    wallet: DataFrame, rules: RuleBook, max_columns: int = 500
-) -> DataFrame:
-    """As `wallet_by_order`, with a column for every category in the data.
+def wallet_by_seen_category(wallet: DataFrame, rules: RuleBook) -> DataFrame:
+    """As `wallet_by_order`, with a column for every label that the rules give in this data.
 
     A description that no rule labels is a category of its own, without its numbers. Free text
-    could call for any number of columns, so beyond `max_columns` the rarest wordings get rows
-    instead: one more per order and wording, named in rare_category and summed in other_amount.
+    could call for any number of columns, so unmatched_amounts maps each such wording of an order
+    to its part of other_amount.
     """
-    category = F.when(F.col("rule_no").isNull(), wording_of("description"))
-    movements = rules.categorize(wallet.filter(_belongs_to_an_order())).withColumn(
-        "category", category.otherwise(F.col("database_label"))
-    )
-    seen = (
-        movements.filter("category != ''")
-        .groupBy("category")
-        .agg(F.min("rule_no").alias("rule_no"), F.count("*").alias("movements"))
-        .orderBy(F.asc_nulls_last("rule_no"), F.desc("movements"), "category")
-        .take(max_columns + 1)
-    )
-    columns = _column_names([row.category for row in seen[:max_columns]])
-    if len(seen) <= max_columns:
-        return _spread(movements, "category", columns)
-    rare = F.when(~F.col("category").isin("", *columns), F.col("category"))
-    movements = movements.withColumn(RARE_CATEGORY, rare)
-    return _spread(movements, "category", columns, [*ORDER_KEY, RARE_CATEGORY])
+    movements = rules.categorize(wallet.filter(_belongs_to_an_order()))
+    labelled = movements.filter("rule_no IS NOT NULL AND database_label != ''")
+    seen = labelled.groupBy("database_label").min("rule_no").collect()
+    columns = _column_names([label for label, _ in sorted(seen, key=lambda row: row[1])])
+    unmatched = F.col("rule_no").isNull()
+    movements = movements.withColumn("database_label", F.when(~unmatched, F.col("database_label")))
+    return _spread(movements, columns, F.when(unmatched, wording_of("description")))
 
 
 def control_totals(wallet: DataFrame, pivot: DataFrame) -> DataFrame:
     """Each store's total before and after the pivot, and the rows that the pivot does not take."""
     before = wallet.select("folder_id", "amount", (~_belongs_to_an_order()).alias("dropped"))
-    amounts = [name for name in pivot.columns if name not in (*_KEYS, RARE_CATEGORY)]
+    amounts = [name for name in pivot.columns if name not in (*_KEYS, UNMATCHED_AMOUNTS)]
     after = pivot.selectExpr("folder_id", f"{row_sum(amounts)} AS spread")
     return (
         stack([before, after])
@@ -123,31 +110,40 @@ def _belongs_to_an_order() -> Column:
 
 
 def _spread(
-    movements: DataFrame, category: str, columns: dict[str, str], key: list[str] = ORDER_KEY
+    movements: DataFrame, columns: dict[str, str], wording: Column | None = None
 ) -> DataFrame:
     """Pivot through a sparse map: an order has few categories, so few sums cross the shuffle."""
-    slot = F.coalesce(F.array_position(text_array(columns), F.col(category)), F.lit(0))
+    slot = F.coalesce(F.array_position(text_array(columns), F.col("database_label")), F.lit(0))
     names = {**dict(enumerate(columns.values(), start=1)), 0: OTHER_AMOUNT}
     amounts = [
         f"cast(coalesce(try_element_at(amounts, {number}L), 0) AS {TOTAL}) AS `{name}`"
         for number, name in names.items()
     ]
     earliest = F.min("transaction_date").alias("transaction_date")
+    per_slot = [earliest, F.sum("amount").alias("amount")]
+    per_order = [earliest, F.expr("map_from_entries(collect_list((slot, amount))) AS amounts")]
+    movements = movements.withColumn("slot", slot)
+    if wording is not None:
+        movements = movements.groupBy(*ORDER_KEY, "slot", wording.alias("wording")).agg(*per_slot)
+        entry = f"struct(wording, cast(coalesce(amount, 0) AS {TOTAL}))"
+        per_slot.append(F.expr(f"collect_list(if(wording != '', {entry}, NULL)) AS wordings"))
+        per_order.append(F.expr("sort_array(flatten(collect_list(wordings))) AS wordings"))
+        amounts.append(f"map_from_entries(wordings) AS {UNMATCHED_AMOUNTS}")
     return (
-        movements.groupBy(*key, slot.alias("slot"))
-        .agg(earliest, F.sum("amount").alias("amount"))
-        .groupBy(key)
-        .agg(earliest, F.expr("map_from_entries(collect_list((slot, amount))) AS amounts"))
-        .selectExpr(*key, "transaction_date", *amounts)
+        movements.groupBy(*ORDER_KEY, "slot")
+        .agg(*per_slot)
+        .groupBy(ORDER_KEY)
+        .agg(*per_order)
+        .selectExpr(*_KEYS, *amounts)
     )
 
 
 def _column_names(categories: Sequence[str]) -> dict[str, str]:
     """A distinct name in lower-case letters, digits and underscores for each category."""
-    names, taken = {}, {*_KEYS, OTHER_AMOUNT, RARE_CATEGORY}
+    names, taken = {}, {*_KEYS, OTHER_AMOUNT, UNMATCHED_AMOUNTS}
     for category in categories:
         words = re.findall("[a-z0-9]+", category.lower())
-        name = stem = "_".join(words)[:_MAX_NAME_LENGTH] or "category"
+        name = stem = "_".join(words) or "category"
         suffix = 1
         while name in taken:
             suffix += 1

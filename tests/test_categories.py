@@ -39,27 +39,28 @@ def test_a_rule_table_beyond_its_bound_is_refused(spark, monkeypatch):
         RuleBook.load(frame(spark, "wallet_rules", [rule._asdict() for rule in RULES.rules]))
 
 
-def test_seen_categories_get_distinct_plain_column_names(spark):
-    amounts = {"Penarikan Dana": 1, "Fee a.b 17": 2, "FEE A.B 18": 4, "fee a`b": 8}
-    wallet = wallet_of(spark, amounts | {"Folder ID": 16, "🙂": 32, None: 64, "99": 128})
-    (row,) = rows_of(wallet_pivot.wallet_by_seen_category(wallet, RULES))
+def test_seen_labels_get_distinct_plain_columns_and_other_wordings_a_map(spark):
+    labels = {"one": "Fee a.b", "two": "fee a`b", "three": "Folder ID", "four": "🙂", "no": "unseen"}
+    rules = [Rule(n, text, "x", database_label=labels[text]) for n, text in enumerate(labels)]
+    amounts = {"one": 1, "two": 2, "three": 4, "four": 8, "Tip 17": 16, "TIP 18": 32}
+    wallet = wallet_of(spark, amounts | {None: 64, "99": 128, "Folder ID": 256})
+    row = wallet_pivot.wallet_by_seen_category(wallet, RuleBook(rules)).first().asDict()
     assert list(row.items())[3:] == [
-        ("withdrawal", 1),
-        ("fee_a_b", 6),
-        ("fee_a_b_2", 8),
-        ("folder_id_2", 16),
-        ("category", 32),
-        ("other_amount", 192),
+        ("fee_a_b", 1),
+        ("fee_a_b_2", 2),
+        ("folder_id_2", 4),
+        ("category", 8),
+        ("other_amount", 496),
+        ("unmatched_amounts", {"tip": 48, "folder id": 256}),
     ]
-    narrow = wallet_pivot.wallet_by_seen_category(wallet, RULES, max_columns=2)
-    rows = narrow.drop("folder_id", "order_number", "transaction_date").orderBy("rare_category")
-    assert rows.collect() == [
-        (None, 1, 6, 192),
-        ("fee a`b", 0, 0, 8),
-        ("folder id", 0, 0, 16),
-        ("🙂", 0, 0, 32),
-    ]
-    assert not wallet_pivot.control_totals(wallet, narrow).first().alert
+
+
+def test_an_order_with_600_wordings_stays_one_row(spark):
+    amounts = {f"fee {'x' * n}": n for n in range(1, 601)}
+    wallet = wallet_of(spark, amounts)
+    pivot = wallet_pivot.wallet_by_seen_category(wallet, RULES)
+    assert [row.unmatched_amounts for row in pivot.collect()] == [amounts]
+    assert not wallet_pivot.control_totals(wallet, pivot).first().alert
 
 
 def test_the_dynamic_pivot_agrees_with_the_fixed_one(spark, tangled):
@@ -68,7 +69,7 @@ def test_the_dynamic_pivot_agrees_with_the_fixed_one(spark, tangled):
         return Counter((*v[:3], sum(v[3:]), row["order_income"]) for v, row in zip(values, rows))
 
     expected = sums(defined("wallet_by_order", tangled))
-    assert sums(rows_of(wallet_pivot_dynamic(spark, tangled))) == expected
+    assert sums(rows_of(wallet_pivot_dynamic(spark, tangled).drop("unmatched_amounts"))) == expected
 
 
 def test_a_pivot_that_loses_money_is_reported_without_failing(spark, caplog):
