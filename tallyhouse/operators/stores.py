@@ -9,7 +9,7 @@ from tallyhouse.functions.columns import computed_once, text_array
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.layouts import STORE_ATTRIBUTES
 
-_ENVELOPE = "stores map<string, array<string>>, ended boolean, _corrupt_record string"
+_ENVELOPE = "stores map<string, array<string>>, ended string, _corrupt_record string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -58,12 +58,15 @@ def for_each_store(stores: DataFrame, name: str, values: Sequence[str]) -> DataF
 
 
 def _parse(store_config: DataFrame) -> DataFrame:
-    # Spark ignores whatever follows a JSON value. Inside an envelope, such text is an error.
-    envelope = F.concat(F.lit('{"stores":'), "store_json", F.lit(',"ended":true}'))
+    # Spark ignores whatever follows a JSON value. Inside an envelope, such text is an error, a
+    # further key or a false end. The true end holds the text's digest, which no text can foresee.
+    parts = ('{"stores":', F.col("store_json"), ',"ended":"', F.sha2("store_json", 256), '"}')
+    store_config = store_config.withColumn("envelope", F.concat(*map(F.lit, parts)))
     valid = (
-        "document.ended AND document._corrupt_record IS NULL "
+        "document.ended = sha2(store_json, 256) AND document._corrupt_record IS NULL "
+        "AND json_object_keys(envelope) = array('stores', 'ended') "
         "AND forall(map_values(document.stores), entry -> entry IS NOT NULL)"
     )
     return store_config.withColumn(
-        "document", computed_once(F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
+        "document", computed_once(F.from_json("envelope", _ENVELOPE, _STRICT_JSON))
     ).selectExpr("slot_no", "store_json", f"if({valid}, document.stores, NULL) AS stores")

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 
 from tallyhouse.operators import categories, wallet_pivot
 from tallyhouse.operators.categories import Match, Rule, RuleBook
-from tallyhouse.operators.stores import store_dimension, with_store_attributes
+from tallyhouse.operators.stores import invalid_slots, store_dimension, with_store_attributes
 from tallyhouse.plans.wallet import wallet_pivot_dynamic
 from tests.support.exports import store_slots
 from tests.support.tables import defined, frame, rows_of
@@ -86,3 +86,12 @@ def test_an_unknown_store_gets_nulls_or_fails(spark):
     assert with_store_attributes(wallet, stores).first().store is None
     with pytest.raises(PySparkException, match="not configured: A"):
         with_store_attributes(wallet, stores, strict=True).collect()
+
+
+@pytest.mark.parametrize("tail", [',"B":["2"]', ',"stores":{"B":["2"]}', ',"ended":true}', "}", " x"])
+def test_a_slot_with_text_after_its_object_is_skipped_and_reported(spark, tail):
+    # The broken settings are made up for the test.
+    slots = [*store_slots("A"), {"slot_no": 2, "store_json": '{"A":["9"]}' + tail}]
+    settings = frame(spark, "store_config", slots)
+    assert store_dimension(settings).select("folder_id", "store_id").collect() == [("A", "01")]
+    assert [row.slot_no for row in invalid_slots(settings).collect()] == [2]
