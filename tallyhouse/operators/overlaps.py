@@ -1,64 +1,48 @@
 """Groups order exports that cover the same orders, directly or through other files."""
 
-from collections import Counter
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.wording import names_an_order
+from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.validation import CheckedExports
+from tallyhouse.sources.scratch import stage
+
+_KEY = ["folder_id", "number", "day"]
 
 
 def overlap_groups(exports: CheckedExports) -> DataFrame:
     """One row per accepted file, with its group and how many of its orders other files have.
 
-    Each order links its files to the first of them only, never pairwise, and the links are summed
-    up per file. What is left is a graph of file names within one store's folder, whose size the
-    load's limit on files per folder bounds. A task closes that graph in a single pass.
+    Each order links its files to the first of them only, never pairwise. The groups are the
+    connected components of those links.
     """
-    files_per_key = (
+    held = (
         exports.records()
         .filter(names_an_order() & F.col("order_creation_time").isNotNull())
-        .groupBy("folder_id", F.upper("order_number"), F.col("order_creation_time").cast("date"))
-        .agg(F.collect_set("file_path").alias("files"))
+        .selectExpr("folder_id", "upper(order_number)", "date(order_creation_time)", "file_path")
+        .toDF(*_KEY, "file_path")
     )
-    links = (
-        files_per_key.selectExpr(
-            "folder_id", "explode(files) file_path", "array_min(files) first", "size(files) holders"
-        )
-        .groupBy("folder_id", "file_path", "first")
-        .agg(F.count("*").alias("key_count"), F.expr("count_if(holders > 1) AS shared_keys"))
+    held = stage(held.distinct(), "keys-per-file")
+    holders = held.groupBy(_KEY).agg(F.min("file_path").alias("first"), F.count("*").alias("files"))
+    links = held.join(stage(holders.filter("files > 1"), "shared-keys"), _KEY, "left")
+    links = stage(links.groupBy("file_path", "first").count(), "file-links")
+
+    roots = component_roots(links.select("file_path", "first")).toDF("file_path", "root")
+    others = roots.groupBy(F.col("root").alias("group_path")).agg(F.count("*").alias("others"))
+    keys = links.groupBy("file_path").agg(
+        F.expr("sum(count) AS key_count"), F.expr("sum(if(first IS NULL, 0, count)) AS shared_keys")
     )
-
-    def close_links(folder: pa.Table) -> pa.Table:
-        paths, firsts = folder["file_path"].to_pylist(), folder["first"].to_pylist()
-        leader = {path: path for path in paths}
-
-        def find(path: str) -> str:
-            while leader[path] != path:
-                leader[path] = leader[leader[path]]
-                path = leader[path]
-            return path
-
-        for pair in zip(paths, firsts):
-            smaller, larger = sorted(map(find, pair))
-            leader[larger] = smaller
-        sizes, groups = Counter(map(find, leader)), [find(path) for path in paths]
-        grouped = folder.append_column("group_path", [groups])
-        return grouped.append_column("group_files", [[sizes[group] for group in groups]])
-
-    schema = f"{links.schema.toNullable().toDDL()}, group_path string, group_files bigint"
-    groups = (
-        links.groupBy("folder_id")
-        .applyInArrow(close_links, schema)
-        .groupBy("file_path", "group_path", "group_files")
-        .agg(F.sum("key_count").alias("key_count"), F.sum("shared_keys").alias("shared_keys"))
-    )
-    return exports.accepted.join(groups, "file_path", "left").selectExpr(
-        "file_path",
-        "coalesce(group_path, file_path) AS group_path",
-        "coalesce(group_files, 1) AS group_files",
-        "coalesce(key_count, 0) AS key_count",
-        "coalesce(shared_keys, 0) AS shared_keys",
+    return (
+        exports.accepted.join(keys, "file_path", "left")
+        .join(roots, "file_path", "left")
+        .withColumn("group_path", F.coalesce("root", "file_path"))
+        .join(others, "group_path", "left")
+        .selectExpr(
+            "file_path",
+            "group_path",
+            "1 + coalesce(others, 0) AS group_files",
+            "coalesce(key_count, 0) AS key_count",
+            "coalesce(shared_keys, 0) AS shared_keys",
+        )
     )

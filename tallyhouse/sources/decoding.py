@@ -7,8 +7,11 @@ A grid holds three sorts of rows:
 * one failure per file that cannot be decoded, with an `error` and nothing else.
 """
 
+import re
 import sys
-from collections.abc import Iterable, Iterator
+from codecs import BOM_UTF8
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import chain, islice
 
 import pyarrow as pa
@@ -34,13 +37,14 @@ _ARROW_GRID = pa.schema(
     }
 )
 _ROWS_PER_BATCH = 4096
+_BATCHES_HELD = 32
 
 # A CSV field is an optional quoted part followed by plain text. All repetition is possessive,
 # so matching takes linear time and no stack, however long a field or a file is.
 _QUOTED = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G{_FIELD}(?:,{_FIELD})*+(?:\r?\n|\z)"
-_EMPTY_RECORD = r'\A(?:"")?+(?:,(?:"")?+)*+(?:\r?\n)?\z'
+_RECORD = re.compile(rf"{_FIELD}(?:,{_FIELD})*+(?:\r?\n|\Z)".encode())
+_EMPTY_RECORD = re.compile(rb'(?:"")?+(?:,(?:"")?+)*+(?:\r?\n)?')
 
 # The workbook reader travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(workbook)
@@ -59,40 +63,21 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     million rows. The work spreads over the partitions of `files`.
     """
     workbooks = with_content(files.filter(F.col("file_path").endswith(".xlsx")))
-    return workbooks.mapInArrow(_read_workbooks, GRID_SCHEMA)
+    return workbooks.mapInArrow(partial(_read_files, rows_of=_workbook_rows), GRID_SCHEMA)
 
 
 def decode_csv(files: DataFrame) -> DataFrame:
     """The grid of the .csv files, each being one sheet with an empty name.
 
     Spark's CSV source neither numbers records nor counts empty ones, and the place of the
-    header depends on both. So the text is split by expressions instead: into records by the task
-    that holds the file, and into fields, which is the slow part, by all tasks.
+    header depends on both. So the task that holds a file only passes on its records, a batch at a
+    time. Splitting them into fields, which is the slow part, is spread over all tasks.
     """
-    raw = F.col("file_bytes").cast("string")
-    text = F.when(F.is_valid_utf8(raw), F.regexp_replace(raw, r"\A\uFEFF", ""))
-    # Splitting stops at a quote that is never closed, and the records then fall short of the text.
-    error = (
-        F.when(F.col("text").isNull(), "not valid UTF-8")
-        .when(F.array_join("records", "") != F.col("text"), "a quote is never closed")
-    )
-    after_marker = "array_prepend(if(error IS NULL, records, array()), NULL)"
     return (
         with_content(files.filter(F.col("file_path").endswith(".csv")))
-        .select("file_path", text.alias("text"))
-        .withColumn("records", F.regexp_extract_all("text", F.lit(_RECORD), 0))
-        .withColumn("error", error)
-        .selectExpr("file_path", "error", f"posexplode({after_marker}) AS (n, record)")
-        .filter((F.col("n") == 0) | ~F.col("record").rlike(_EMPTY_RECORD))
-        .repartition("file_path", F.expr(f"n div {_ROWS_PER_BATCH}"))
-        .select(
-            "file_path",
-            F.expr("if(error IS NULL, 1, NULL) AS sheet_no"),
-            F.expr("if(error IS NULL, '', NULL) AS sheet_name"),
-            F.expr("if(error IS NULL, n, NULL) AS row_no"),
-            _csv_cells(F.col("record")).alias("cells"),
-            "error",
-        )
+        .mapInArrow(partial(_read_files, rows_of=_csv_records), GRID_SCHEMA)
+        .repartition("file_path", F.expr(f"row_no div {_ROWS_PER_BATCH}"))
+        .withColumn("cells", _csv_cells(F.get("cells", 0)))
         .withColumn("cells", _without_empty_tail(F.col("cells")))
     )
 
@@ -125,12 +110,26 @@ def _without_empty_tail(cells: Column) -> Column:
     return F.slice(cells, 1, width)
 
 
-def _read_workbooks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(
+    batches: Iterable[pa.RecordBatch], rows_of: Callable[[bytes], Iterator[tuple]]
+) -> Iterator[pa.RecordBatch]:
+    """Damage may show only at a file's end, so nothing leaves before that is reached.
+
+    The rows of a small file are held until then. A large one is read a second time instead.
+    """
+
+    def in_batches(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
+        rows = ((path, *row, None) for row in rows_of(content))
+        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*chunk)), schema=_ARROW_GRID)
+
     for batch in batches:
         for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
             try:
-                # Damage may show only in the last sheet, so nothing leaves before that is read.
-                decoded = list(_workbook_batches(path, content.as_py()))
+                reading = in_batches(path, content.as_py())
+                decoded = list(islice(reading, _BATCHES_HELD))
+                if sum(map(len, reading)):
+                    decoded = in_batches(path, content.as_py())
             except MemoryError:
                 raise
             except Exception as error:
@@ -139,11 +138,19 @@ def _read_workbooks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield from decoded
 
 
-def _workbook_batches(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
-    rows = (
-        (path, sheet_no, name, row_no, cells, None)
-        for sheet_no, (name, sheet) in enumerate(workbook.Workbook(content).sheets(), start=1)
-        for row_no, cells in chain([(0, None)], sheet)
-    )
-    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-        yield pa.record_batch(list(zip(*chunk)), schema=_ARROW_GRID)
+def _workbook_rows(content: bytes) -> Iterator[tuple]:
+    for sheet_no, (name, sheet) in enumerate(workbook.Workbook(content).sheets(), start=1):
+        for row_no, cells in chain([(0, None)], sheet):
+            yield sheet_no, name, row_no, cells
+
+
+def _csv_records(content: bytes) -> Iterator[tuple]:
+    """The sheet's marker, and each record that is not empty as a row of a single cell."""
+    yield 1, "", 0, None
+    position, number = len(BOM_UTF8) * content.startswith(BOM_UTF8), 0
+    while position < len(content):
+        if not (record := _RECORD.match(content, position)):
+            raise ValueError("a quote is never closed")
+        position, number = record.end(), number + 1
+        if not _EMPTY_RECORD.fullmatch(record[0]):
+            yield 1, "", number, [record[0].decode()]

@@ -17,7 +17,7 @@ from xml.etree.ElementTree import Element
 # Built-in number formats of Office Open XML that show a date or a time.
 _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
-_ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
+_ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _DOUBLE_DIGITS = 17
 
 SheetRow = tuple[int, list[str | None]]
@@ -77,7 +77,7 @@ class Workbook:
         if kind == "b":
             return "FALSE" if value == "0" else "TRUE"
         if kind == "d":
-            return value.replace("T", " ")[: len("yyyy-MM-dd HH:mm:ss")]
+            return _iso_date_text(value)
         return _unescape(value)
 
     def _joined_text(self, item: Element) -> str:
@@ -141,7 +141,18 @@ def _number_text(stored: str) -> str:
     return format(number, "f") if number else "0"
 
 
+def _iso_date_text(stored: str) -> str:
+    """The wall-clock time to the nearest second. What is no date, such as a duration, stays."""
+    try:
+        moment = datetime.fromisoformat(stored) + timedelta(seconds=0.5)
+    except (ValueError, OverflowError):
+        return stored
+    return moment.replace(tzinfo=None).isoformat(" ", "seconds")
+
+
 def _unescape(text: str) -> str:
-    if "_x00" not in text:
+    if "_x" not in text:
         return text
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    # The escapes are UTF-16 code units, so an emoji comes as a pair of them.
+    units = _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")

@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 
 from tallyhouse.jobs import ingest
+from tallyhouse.operators.overlaps import overlap_groups
 from tallyhouse.plans import loading
 from tallyhouse.plans.context import Context
 from tallyhouse.plans.files import ignored_files
@@ -137,13 +138,12 @@ def test_overlap_groups(spark, folder):
 def test_a_long_chain_of_overlaps_is_one_group(spark, tmp_path):
     def link(n: int) -> dict:
         lines = [{"order_number": f"K{k}", "order_creation_time": "2025-04-01"} for k in (n, n + 1)]
-        shuffled_name = f"raw/order/A/{n * 37 % 60:02}.csv"
+        shuffled_name = f"raw/order/A/{n * 37 % 1100:04}.csv"
         return export_file(shuffled_name, csv_bytes(export_grid(ORDERS, lines)))
 
-    files = [link(n) for n in range(60)]
-    folder = write_inputs(tmp_path, export_files=files, store_config=store_slots("A"))
-    groups = loading.overlapping_export_groups(spark, folder).select("group_path", "group_files")
-    assert groups.collect() == [("raw/order/A/00.csv", 60)] * 60
+    tree = replace(tree_of(spark, tmp_path, [link(n) for n in range(1100)]), files_per_folder=None)
+    groups = overlap_groups(tree.check(ORDERS)).select("group_path", "group_files")
+    assert groups.collect() == [("raw/order/A/0000.csv", 1100)] * 1100
 
 
 def test_quarantine_says_what_is_wrong(spark, tmp_path):
