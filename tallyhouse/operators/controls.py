@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
 from tallyhouse.functions.wording import names_an_order
-from tallyhouse.operators.copies import COPIES, count_copies, weighed
+from tallyhouse.operators.copies import COPIES, count_copies, with_copies
 from tallyhouse.operators.frames import stack
+from tallyhouse.operators.monthly import month_scope
 from tallyhouse.operators.postings import POSTS_PAYOUT
 from tallyhouse.sources.books import ORDER_KEY, PERIOD_KEY, Books
 from tallyhouse.sources.layouts import KINDS, LAYOUTS
@@ -19,44 +20,54 @@ def misposted_payouts(postable: DataFrame, income: DataFrame, months: Sequence[s
 
     A payout is posted again when it is both collected and released, or carried by several months.
     It is not posted while it waits in the wallet, and may never be if its order's month has no
-    journal or lies beyond the lookback.
+    journal or lies beyond the lookback. Payouts are told apart by release time and amount, so
+    that one posted twice does not hide another that is missing.
     """
+    payout = ["fund_release_date", "total_income"]
     columns = [*ORDER_KEY, "month_income"]
-    released = income.selectExpr(*columns, "total_income", "false AS posted")
-    posted = weighed(postable.filter(POSTS_PAYOUT), ["i_total_income"]).selectExpr(
-        *columns, "i_total_income", COPIES, "true AS posted"
+    released = income.selectExpr(*columns, *payout, "false AS posted")
+    posted = with_copies(postable.filter(POSTS_PAYOUT)).selectExpr(
+        *columns, *(f"i_{name} AS {name}" for name in payout), COPIES, "true AS posted"
     )
     problem = (
-        F.when(F.col("postings") == 0, "not_posted")
-        .when(F.col("postings") < F.col("payouts"), "partly_posted")
-        .otherwise("posted_again")
+        F.when(F.sum("postings") == 0, "not_posted")
+        .when(F.expr("bool_and(postings <= payouts)"), "partly_posted")
+        .when(F.expr("bool_and(postings >= payouts)"), "posted_again")
+        .otherwise("partly_posted_and_again")
     )
     return (
         stack([released, posted])
         .filter(names_an_order() & F.col("month_income").isin(*months))
+        .groupBy(*ORDER_KEY, *payout)
+        .agg(F.expr("count_if(NOT posted) AS payouts"), count_copies("posted").alias("postings"))
         .groupBy(ORDER_KEY)
         .agg(
-            F.expr("count_if(NOT posted) AS payouts"),
-            count_copies(where="posted").alias("postings"),
-            total("total_income").alias("released_total"),
-            total("i_total_income").alias("posted_total"),
+            F.sum("payouts").alias("payouts"),
+            F.sum("postings").alias("postings"),
+            total("total_income * payouts").alias("released_total"),
+            total("total_income * postings").alias("posted_total"),
+            F.when(F.expr("bool_or(postings != payouts)"), problem).alias("problem"),
         )
-        .filter("postings != payouts")
-        .withColumn("problem", problem)
+        .filter("problem IS NOT NULL")
     )
 
 
-def skipped_money(scope: Books, stores: DataFrame) -> DataFrame:
+def skipped_money(books: Books, stores: DataFrame, months: Sequence[str]) -> DataFrame:
     """The turnover, payouts and wallet movements of store-months that get no monthly journal.
 
-    `scope` is what `month_scope` gives. The reason is 'unknown_store' or 'empty_source'.
+    The reason is 'unknown_store' or 'empty_source'. All payouts released in the month are summed,
+    although only those for its own orders keep the income from counting as empty.
     """
+    scope = month_scope(books, months)
+    released = books.income.filter(names_an_order() & F.col("month_income").isin(*months))
     amounts = [
-        rows.selectExpr(*PERIOD_KEY, f"'{layout.kind}' AS kind", f"{layout.control_amount} amount")
-        for rows, layout in zip(scope, LAYOUTS)
+        scope.order_lines.selectExpr(*PERIOD_KEY, "'order' AS kind", "total_product_price"),
+        scope.income.selectExpr(*PERIOD_KEY, "'income' AS kind"),
+        scope.wallet.selectExpr(*PERIOD_KEY, "'wallet' AS kind", "amount"),
+        released.selectExpr("folder_id", "month_income AS report_month", "total_income"),
     ]
-    complete = " AND ".join(f"bool_or(kind = '{kind}')" for kind in KINDS)
-    sums = {f"{kind}_total": total("amount", f"kind = '{kind}'") for kind in KINDS}
+    complete = " AND ".join(f"bool_or(kind <=> '{kind}')" for kind in KINDS)
+    sums = {f"{layout.kind}_total": total(layout.control_amount) for layout in LAYOUTS}
     reason = F.when(F.isnull("known"), "unknown_store").when(~F.col("complete"), "empty_source")
     return (
         stack(amounts)

@@ -15,12 +15,14 @@ _ROW_COUNTS = ["rows_deleted", "rows_added"]
 def merge_effects(stored: DataFrame, arriving: DataFrame, layout: Layout) -> DataFrame:
     """The rows deleted and added, and the change in money, per store, month and effect.
 
-    The effect on a merge key is 'new' if nothing is stored under it, 'same' if its number of rows
-    and its amount stay, and otherwise 'changed'. Rows with a null in the key are 'unkeyed': they
-    replace nothing, and every further merge of their file adds them again.
+    The effect on a merge key is 'new' if nothing is stored under it, 'same' if its rows stay as
+    they are in every column and as many, and otherwise 'changed'. Rows with a null in the key are
+    'unkeyed': they replace nothing. Where a row stands in its export or ledger does not count.
     """
     key, month, amount = layout.merge_key, layout.month, layout.control_amount
-    columns = [*key, layout.dated_by, month, amount]
+    content = F.struct("folder_id", *(name for name in layout.names() if name != "row_index"))
+    checksum = F.xxhash64(F.to_json(content)).cast("decimal(20,0)").alias("checksum")
+    columns = [*key, layout.dated_by, month, amount, checksum]
     arriving = stage(arriving.select(columns), "arriving-keys")
     replaced = KeySet.ignoring_case(arriving, key, layout.dated_by).among(stored.select(columns))
     unkeyed = " OR ".join(f"{name} IS NULL" for name in [*key, layout.dated_by])
@@ -32,13 +34,14 @@ def merge_effects(stored: DataFrame, arriving: DataFrame, layout: Layout) -> Dat
             F.expr(f"bool_or({unkeyed}) AS unkeyed"),
             F.expr("count_if(sign < 0) AS rows_deleted"),
             F.expr("count_if(sign > 0) AS rows_added"),
+            F.expr("sum(sign * checksum) = 0 AS alike"),
             total(f"sign * {amount}").alias("amount_change"),
         )
     )
     effect = (
         F.when(F.col("unkeyed"), "unkeyed")
         .when(F.col("rows_deleted") == 0, "new")
-        .when(F.expr("rows_deleted = rows_added AND amount_change = 0"), "same")
+        .when(F.expr("rows_deleted = rows_added AND alike"), "same")
         .otherwise("changed")
     )
     return (

@@ -140,7 +140,7 @@ def misposted_payouts(
     spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Orders whose payouts the journal has posted more than once, only in part or not at all."""
-    work = Context(spark, folder).bookkeeping(calendar, not_needed_for([]))
+    work = Context(spark, folder).bookkeeping(calendar, not_needed_for([], ["i_fund_release_date"]))
     return controls.misposted_payouts(work.postable, work.books.income, calendar.report_months)
 
 
@@ -148,8 +148,8 @@ def skipped_money(
     spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """The money of store-months without a journal, for an unknown store or an empty source."""
-    work = Context(spark, folder).bookkeeping(calendar)
-    return controls.skipped_money(work.month_scope, work.stores)
+    data = Context(spark, folder)
+    return controls.skipped_money(data.books(), data.stores, calendar.report_months)
 
 
 def _classified_lines(data: Context, calendar: Calendar) -> DataFrame:

@@ -66,7 +66,9 @@ def test_merge_preview(spark, folder):
             old, amount = stored[key], layout.control_amount
             change = sum(row[amount] or 0 for row in new) - sum(row[amount] or 0 for row in old)
             if old:
-                effect = "same" if len(old) == len(new) and not change else "changed"
+                names = {"folder_id", *layout.names()} - {"row_index"}
+                was, now = (Counter(tuple(map(row.get, names)) for row in v) for v in (old, new))
+                effect = "same" if was == now else "changed"
             else:
                 effect = "unkeyed" if None in key else "new"
             store = min(row["folder_id"] for row in new)
