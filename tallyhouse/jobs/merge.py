@@ -1,6 +1,6 @@
 """Keyed writes: delete the stored rows that have certain keys and add new ones, in one commit.
 
-Only partitions that lose rows are rewritten. A key is no uniqueness rule: repeats among the new
+Only the cells that lose rows are rewritten. A key is no uniqueness rule: repeats among the new
 rows, and among the stored rows that are not replaced, all stay. A null in a key never matches.
 """
 
@@ -13,7 +13,7 @@ from tallyhouse.operators.keys import KeySet
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.books import PERIOD_KEY
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.tables import Batch, Table
+from tallyhouse.sources.tables import Batch, Cell, Table
 
 
 class MergeCounts(NamedTuple):
@@ -61,10 +61,10 @@ def replace_periods(
     if not table.exists():
         table.overwrite(rows, batch, arranged=True)
     elif not table.has_applied(batch):
-        months = partitions_of(table, periods)
-        kept = table.arrange(lookup_join(table.read(months), periods, PERIOD_KEY, "left_anti"))
+        cells = partitions_of(table, periods)
+        kept = table.arrange(lookup_join(table.read(cells), periods, PERIOD_KEY, "left_anti"))
         together = kept.unionByName(table.conform(rows))
-        table.overwrite_partitions(together, months, batch, arranged=True)
+        table.overwrite_partitions(together, cells, batch, arranged=True)
 
 
 def fold_in(
@@ -81,17 +81,25 @@ def fold_in(
     if not table.exists():
         table.overwrite(combine(rows), batch)
     elif not table.has_applied(batch):
-        touched = table.read().join(rows, find_by, "left_semi") if find_by else rows
+        touched = rows
+        if find_by:
+            touched = table.read(buckets_of(table, rows)).join(rows, find_by, "left_semi")
         partitions = partitions_of(table, touched)
         together = table.read(partitions).unionByName(rows)
         table.overwrite_partitions(combine(together), partitions, batch)
 
 
-def partitions_of(table: Table, rows: DataFrame) -> list[str | None]:
-    """The table's partitions that these rows belong to; the calendar bounds their number."""
+def partitions_of(table: Table, rows: DataFrame) -> list[Cell]:
+    """The table's cells that these rows belong to; the calendar and the buckets bound them."""
     return list(_rows_per_partition(table, rows))
 
 
-def _rows_per_partition(table: Table, rows: DataFrame) -> dict[str | None, int]:
-    values = rows.selectExpr(f"{table.partition_by or 'NULL'} AS value")
-    return dict(values.groupBy("value").count().collect())
+def buckets_of(table: Table, rows: DataFrame) -> list[int]:
+    if table.buckets() == 1:
+        return [0]
+    return [bucket for (bucket,) in rows.select(table.bucket()).distinct().collect()]
+
+
+def _rows_per_partition(table: Table, rows: DataFrame) -> dict[Cell, int]:
+    cells = rows.select(F.expr(table.partition_by or "NULL"), table.bucket()).toDF("value", "bucket")
+    return {(value, bucket): n for value, bucket, n in cells.groupBy(cells.columns).count().collect()}

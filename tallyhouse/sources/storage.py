@@ -10,7 +10,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def is_file(self) -> bool:
@@ -23,11 +23,6 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def last_match(self) -> "Location | None":
-        """Of the files that match this path as a pattern, the one whose name sorts last."""
-        matches = self._fs.globStatus(self._path)
-        return Location(self._spark, matches[-1].getPath().toString()) if matches else None
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

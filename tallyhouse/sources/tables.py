@@ -9,7 +9,7 @@ is ever deleted; `superseded_folders` names what a retention policy may expire.
 import json
 import threading
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
@@ -20,11 +20,20 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources.scratch import ROWS_PER_FILE
 from tallyhouse.sources.storage import Location
 
-# Some values of the partition column, or None for the whole table.
-Partitions = Collection[str | None] | None
+# Session setting: the buckets of a new table. By default there is one for every eight cores.
+BUCKETS = "spark.tallyhouse.buckets"
+_CORES_PER_BUCKET, _MAX_DEFAULT_BUCKETS = 8, 256
+_BUCKET = "bucket_no"
+
+# The unit that a write replaces: a value of the partition column, and a bucket.
+Cell = tuple[str | None, int]
+# Some values of the partition column, bucket numbers or cells; or None for the whole table.
+Partitions = Collection[str | None | int | Cell] | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COMMIT_LOCK = threading.Lock()
+# The newest version seen of each table, so that its commits are listed only once.
+_seen_versions: dict[str, int] = {}
 # Enough shuffle partitions that two months seldom share one. Spark then merges or splits them.
 _MONTH_SLOTS = 200
 
@@ -42,27 +51,53 @@ class _Commit:
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     last_batches: dict[str, str] = field(default_factory=dict)
+    buckets: int = 1
 
 
 class Table:
     """A stored table, optionally partitioned by a month or another short code.
 
-    A table without a partition column has the single partition value None. Only one writer at a
-    time may change a partition.
+    A table without a partition column has the single partition value None. Each partition is
+    split into buckets by a hash of `bucket_by`, ignoring case, so that a change to a few keys
+    reads and rewrites only their share of it. Only one writer at a time may change a cell.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        bucket_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
-        self._commits = Location(spark, f"{self.path}/commits/[0-9]*.json")
+        self.bucket_by = bucket_by
 
     def exists(self) -> bool:
-        return self._commits.last_match() is not None
+        return self._version() > 0
+
+    def buckets(self) -> int:
+        """The number of buckets, which is settled by the table's first write."""
+        if not self.bucket_by:
+            return 1
+        if self.exists():
+            return self._latest().buckets
+        fitting = self.spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET
+        return max(int(self.spark.conf.get(BUCKETS, str(min(fitting, _MAX_DEFAULT_BUCKETS)))), 1)
+
+    def bucket(self) -> Column:
+        """The bucket that a row belongs to."""
+        if (count := self.buckets()) == 1:
+            return F.lit(0)
+        return F.pmod(F.xxhash64(*map(F.upper, self.bucket_by)), F.lit(count))
+
+    def last_batch(self, feed: str) -> str | None:
+        return self._latest().last_batches.get(feed)
 
     def has_applied(self, batch: Batch | None) -> bool:
         """Whether this batch is the last one that its feed committed here."""
-        return batch is not None and self._latest().last_batches.get(batch.feed) == batch.id
+        return batch is not None and self.last_batch(batch.feed) == batch.id
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows as of now, or those of some partitions. Later writes do not affect them."""
@@ -83,12 +118,15 @@ class Table:
         a month by its bytes, and a mass of copies has few. So rows that are `crowded` stay apart
         as the tasks before held them.
         """
-        if not self.partition_by:
+        if not (levels := self._levels()):
             return rows
-        if crowded is None:
-            return rows.hint("rebalance", _MONTH_SLOTS, self.partition_by)
-        in_lanes = rows.withColumn("_lane", F.when(crowded, F.spark_partition_id()))
-        return in_lanes.hint("rebalance", _MONTH_SLOTS, self.partition_by, "_lane").drop("_lane")
+        added = {_BUCKET: self.bucket()} if _BUCKET in levels else {}
+        if crowded is not None:
+            added["_lane"] = F.when(crowded, F.spark_partition_id())
+        if not added:
+            return rows.hint("rebalance", _MONTH_SLOTS, *levels)
+        slots, keys = max(_MONTH_SLOTS, 16 * self.buckets()), dict.fromkeys([*levels, *added])
+        return rows.withColumns(added).hint("rebalance", slots, *keys).drop(*added)
 
     def overwrite(
         self, rows: DataFrame, batch: Batch | None = None, arranged: bool = False
@@ -152,9 +190,9 @@ class Table:
         self, rows: DataFrame, batch: Batch | None, keep: Callable[[_Commit], _Commit]
     ) -> None:
         """Write the rows, then commit them on top of what `keep` leaves of the table."""
-        write = f"write_id=w{uuid.uuid4().hex}"
-        writer = rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
-        self._save(writer, f"{self.path}/data/{write}")
+        write, levels, buckets = self._new_write(), self._levels(), self.buckets()
+        writer = (rows.withColumn(_BUCKET, self.bucket()) if buckets > 1 else rows).write
+        self._save(writer.partitionBy(levels) if levels else writer, f"{self.path}/data/{write}")
         added = self._folders_of(write)
         with _COMMIT_LOCK:
             kept = keep(self._latest())
@@ -163,28 +201,53 @@ class Table:
                 schema=rows.schema.toNullable().jsonValue(),
                 folders=sorted(kept.folders + added),
                 last_batches=kept.last_batches | ({batch.feed: batch.id} if batch else {}),
+                buckets=buckets,
             )
-            commit_file = Location(self.spark, f"{self.path}/commits/{after.version:010d}.json")
-            commit_file.create_text(json.dumps(asdict(after)))
+            self._commit_file(after.version).create_text(json.dumps(asdict(after)))
+
+    def _new_write(self) -> str:
+        return f"write_id=w{uuid.uuid4().hex}"
+
+    def _commit_file(self, version: int) -> Location:
+        return Location(self.spark, f"{self.path}/commits/{version:010d}.json")
+
+    def _version(self) -> int:
+        version = _seen_versions.get(self.path, 0)
+        if not self._commit_file(version).is_file():
+            names = Location(self.spark, f"{self.path}/commits").names()
+            version = int(names[-1].removesuffix(".json")) if names else 0
+        while self._commit_file(version + 1).is_file():
+            version += 1
+        _seen_versions[self.path] = version
+        return version
 
     def _latest(self) -> _Commit:
-        newest = self._commits.last_match()
-        return _Commit(**json.loads(newest.read_text())) if newest else _Commit()
+        version = self._version()
+        return _Commit(**json.loads(self._commit_file(version).read_text()) if version else {})
+
+    def _levels(self) -> list[str]:
+        """The columns that name the folders within a write."""
+        return [self.partition_by] * bool(self.partition_by) + [_BUCKET] * (self.buckets() > 1)
 
     def _folders_of(self, write: str) -> list[str]:
-        if not self.partition_by:
-            return [write]
-        names = Location(self.spark, f"{self.path}/data/{write}").names()
-        return [f"{write}/{name}" for name in names]
+        folders = [write]
+        for _ in self._levels():
+            inside = ((f, Location(self.spark, f"{self.path}/data/{f}").names()) for f in folders)
+            folders = [f"{folder}/{name}" for folder, names in inside for name in names]
+        return folders
 
     def _folders_in(self, commit: _Commit, partitions: Partitions) -> list[str]:
         if partitions is None:
             return commit.folders
-        wanted = {
-            f"{self.partition_by}={value or _NULL_PARTITION}" if self.partition_by else ""
-            for value in partitions
-        }
-        return [folder for folder in commit.folders if folder.partition("/")[2] in wanted]
+        wanted = {part if part != "" else None for part in partitions}
+
+        def is_wanted(folder: str) -> bool:
+            named = dict(level.split("=") for level in folder.split("/"))
+            value, bucket = named.get(self.partition_by), int(named.get(_BUCKET, 0))
+            value = None if value == _NULL_PARTITION else value
+            return not wanted.isdisjoint([value, bucket, (value, bucket)])
+
+        return list(filter(is_wanted, commit.folders))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.books import Books
+from tallyhouse.sources.books import ORDER_KEY, Books
 from tallyhouse.sources.layouts import LAYOUTS, Layout
 from tallyhouse.sources.storage import Location
-from tallyhouse.sources.tables import Table, no_rows
+from tallyhouse.sources.tables import Partitions, Table, no_rows
 
 # Every table and the column that partitions it. No table is partitioned by store: there can be
 # any number of stores, and most of them are far too small to fill a file.
@@ -21,6 +21,7 @@ TABLES = {
     "journal_dashboard": "report_month",
     "mirror_plan": None,
     "loaded_files": "kind",
+    "merged_files": "kind",
     "rejected_files": "kind",
     "rejected_sheets": "kind",
     "skipped_periods": None,
@@ -32,6 +33,12 @@ TABLES = {
     "open_movements": "month_wallet",
     "unwithdrawn_balances": None,
 }
+# Tables that are changed a few keys at a time are also bucketed by these.
+BUCKETED = {
+    **{name: ["folder_id"] for name, column in TABLES.items() if "month" in (column or "")},
+    "unwithdrawn_balances": ["folder_id"],
+    "order_states": ORDER_KEY,
+}
 
 
 @dataclass(frozen=True)
@@ -40,18 +47,18 @@ class Warehouse:
     root: str
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", TABLES[name])
+        return Table(self.spark, f"{self.root}/{name}", TABLES[name], BUCKETED.get(name, ()))
 
     def stored_tables(self) -> dict[str, Table]:
         """The tables that have been written, by name."""
         names = (name for name in Location(self.spark, self.root).names() if name in TABLES)
         return {name: table for name in names if (table := self.table(name)).exists()}
 
-    def source(self, layout: Layout) -> DataFrame:
+    def source(self, layout: Layout, partitions: Partitions = None) -> DataFrame:
         """The rows of a source table; none if it has never been loaded."""
         table = self.table(layout.table)
         if table.exists():
-            return table.read()
+            return table.read(partitions)
         added = "".join(f"{name} string, " for name in layout.added_columns)
         return no_rows(self.spark, StructType.fromDDL(added + layout.schema))
 

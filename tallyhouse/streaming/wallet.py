@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.money import total, totals
 from tallyhouse.functions.wording import is_withdrawal
-from tallyhouse.jobs.merge import fold_in, partitions_of
+from tallyhouse.jobs.merge import buckets_of, fold_in, partitions_of
 from tallyhouse.operators.categories import RuleBook
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.withdrawals import LEDGER_ORDER, LEDGER_PLACE, WALLET_MONTH, dated
@@ -69,20 +69,22 @@ def follow_unwithdrawn_balances(
     A late withdrawal can fall anywhere among the pending movements, so those are kept, in
     open_movements. The newest withdrawal only ever moves forward, so older ones are let go.
     """
-    table = warehouse.table("open_movements")
+    table, balances = warehouse.table("open_movements"), warehouse.table("unwithdrawn_balances")
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
+        buckets = buckets_of(table, arrived)
         if not table.has_applied(batch):
-            stored = table.read() if table.exists() else arrived.limit(0)
+            stored = table.read(buckets) if table.exists() else arrived.limit(0)
             withdrawals = stored.unionByName(arrived).filter("is_withdrawal").groupBy("folder_id")
             newest = stage(withdrawals.agg(F.expr(f"max({LEDGER_PLACE}) AS cutoff")), "cutoffs")
             closed = f"({LEDGER_PLACE} < cutoff)"
-            months = partitions_of(table, lookup_join(stored, newest, ["folder_id"]).filter(closed))
-            rows = table.read(months).unionByName(arrived) if months else arrived
+            cells = partitions_of(table, lookup_join(stored, newest, ["folder_id"]).filter(closed))
+            rows = table.read(cells).unionByName(arrived) if cells else arrived
             rows = lookup_join(rows, newest, ["folder_id"], "left")
             still_open = rows.filter(f"{closed} IS NOT TRUE").drop("cutoff")
-            table.overwrite_partitions(still_open, months, batch)
-        warehouse.table("unwithdrawn_balances").overwrite(_balances(table.read()))
+            table.overwrite_partitions(still_open, cells, batch)
+        changed = buckets if balances.exists() and balances.buckets() == table.buckets() else None
+        balances.overwrite_partitions(_balances(table.read(changed)), changed)
 
     movements = with_months(dated(ledger), WALLET).select(
         *WALLET_MONTH, *LEDGER_ORDER, "amount", is_withdrawal().alias("is_withdrawal")

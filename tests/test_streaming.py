@@ -1,7 +1,9 @@
 """Streams must end in the batch result, whatever the arrival order and wherever they stop."""
 
 import random
+from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +14,10 @@ from tallyhouse.plans.context import Context
 from tallyhouse.plans.streams import stream_export_ingest
 from tallyhouse.settings import DEFAULT_CALENDAR
 from tallyhouse.sources.layouts import ORDERS, WALLET
+from tallyhouse.sources.tables import BUCKETS, Table
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import exports, settlement, wallet
+from tests.support.exports import csv_bytes, export_file, export_grid
 from tests.support.failures import failing_commits
 from tests.support.plain_loader import load_files, merge_key
 from tests.support.tables import arrow_table, assert_same_rows, defined, read_inputs
@@ -74,12 +79,21 @@ def deliver(source: str, landing: Path, number: int) -> None:
         pq.write_table(arrow_table(name, rows[number::DELIVERIES]), folder / f"{number}.parquet")
 
 
+def late_arrival(table: str, folder: str) -> dict:
+    store = min(row["folder_id"] for row in defined("monthly_journal", folder))
+    if table == "export_files":
+        lines = [{"order_number": "LATE", "order_creation_time": "2025-04-01"}]
+        return export_file(f"raw/order/{store}/late.csv", csv_bytes(export_grid(ORDERS, lines)))
+    credit = {"description": "Penghasilan dari pesanan", "order_number": "LATE", "amount": 5}
+    return credit | {"txn_seq": -1, "folder_id": store, "transaction_date": datetime(2025, 1, 9)}
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_deliveries_with_stops_end_in_the_batch_result(
-    spark, warehouse, tangled, tmp_path, name
-):
+def test_shuffled_deliveries_with_stops_end_in_the_batch_result(spark, tangled, tmp_path, name):
     start, definition = STREAMS[name]
-    landing = tmp_path / "landing"
+    spark = spark.newSession()
+    spark.conf.set(BUCKETS, "3")
+    landing, warehouse = tmp_path / "landing", Warehouse(spark, str(tmp_path / "warehouse"))
 
     def catch_up() -> None:
         start(warehouse, Context(spark, str(landing)), Context(spark, tangled)).awaitTermination()
@@ -102,6 +116,17 @@ def test_shuffled_deliveries_with_stops_end_in_the_batch_result(
     expected = defined(definition, tangled) if definition else newest_lines(tangled)
     assert_same_rows(warehouse.table(name).read().select(*expected[0]), expected)
 
+    # One more row, or file, reads and writes a single bucket of each table.
+    source = "export_files" if name == "newest_order_lines" else "wallet_ledger"
+    late = arrow_table(source, [late_arrival(source, tangled)])
+    pq.write_table(late, landing / f"{source}.parquet" / "late.parquet")
+    before = set(Path(warehouse.root).rglob("bucket_no=*"))
+    with patch.object(Table, "_load", autospec=True, side_effect=Table._load) as loads:
+        catch_up()
+    read = {Path(path) for call in loads.call_args_list for path in call.args[2]} & before
+    written = set(Path(warehouse.root).rglob("bucket_no=*")) - before
+    assert len({path.name for path in read | written}) == 1 < len({path.name for path in before})
+
 
 def test_a_stream_continues_a_source_table_that_has_store_attributes(spark, warehouse, sample):
     data = Context(spark, sample)
