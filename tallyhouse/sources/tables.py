@@ -176,7 +176,7 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """Data folders that are not part of the table. Those of a running write are among them."""
         live = set(self._latest().folders)
-        writes = Location(self.spark, f"{self.path}/data").names()
+        writes = (name for name in Location(self.spark, f"{self.path}/data").names() if "=" in name)
         folders = (folder for write in writes for folder in self._folders_of(write))
         return [f"{self.path}/data/{folder}" for folder in folders if folder not in live]
 

@@ -159,7 +159,10 @@ def test_csv_export_keeps_every_character_and_replaces_the_previous_one(spark, t
     report = spark.createDataFrame(values, "store string, total decimal(38,2)")
     export = CsvExport(spark, str(tmp_path))
     export.overwrite(spark.createDataFrame([("stale",)], "old string"))
-    export.overwrite(report)
+    (tmp_path / "data" / "notes.csv").write_text("not ours")
+    CsvExport(spark, str(tmp_path)).overwrite(report)
+    current = {Path(urlparse(file).path) for file in export.files()}
+    assert set(tmp_path.rglob("*.csv")) == {*current, tmp_path / "data" / "notes.csv"}
     assert_same_rows(export.read(), report)
     written = [Path(urlparse(file).path).read_text() for file in export.files()]
     assert all(text.startswith("store,total\n") for text in written)
