@@ -18,7 +18,7 @@ def run_cycle(
 ) -> Run:
     """Merge the exports into the source tables, then close the calendar's months from them.
 
-    Each table remembers the files that it merged last, so a restart merges nothing twice. The
+    Each table remembers the files that it has merged, so a restart merges nothing twice. The
     months are not closed unless all three merges succeeded.
     """
     run = Run(warehouse, "cycle")

@@ -138,6 +138,8 @@ def store_exports(warehouse: Warehouse, exports: CheckedExports, mode: WriteMode
     """Replace the exports' table with the accepted rows, or merge them into it.
 
     The table stays as it is when no file is accepted, or when it has just merged these very files.
+    Rows with a null in their key replace nothing, so they are taken only the first time that their
+    file is merged. A restart thus doubles no row, even if further files have arrived.
     """
     layout = exports.layout
     table, batch = warehouse.table(layout.table), Batch("exports", exports.fingerprint)
@@ -145,9 +147,16 @@ def store_exports(warehouse: Warehouse, exports: CheckedExports, mode: WriteMode
         log.warning("no %s export was accepted; %s is unchanged", layout.kind, layout.table)
     elif mode is WriteMode.REPLACE:
         _forget_loaded_files(warehouse, layout)
+        _list_files(warehouse, exports, batch, adding=False)
         table.overwrite(exports.records().selectExpr(layout.stored_columns), batch)
-    else:
-        rows = exports.records(_last_seq(table, layout)).selectExpr(layout.stored_columns)
+    elif not table.has_applied(batch):
+        rows = exports.records(_last_seq(table, layout))
+        if earlier := _list_files(warehouse, exports, batch, adding=True):
+            again = earlier.intersect(exports.accepted.select(FILE_VERSION))
+            keyed = " AND ".join(f"{c} IS NOT NULL" for c in [*layout.merge_key, layout.dated_by])
+            marks = again.selectExpr("file_path", "true AS again")
+            rows = lookup_join(rows, marks, ["file_path"], "left").filter(f"again IS NULL OR {keyed}")
+        rows = rows.selectExpr(layout.stored_columns)
         counts = upsert(table, rows, layout.merge_key, layout.dated_by, batch=batch)
         log.info("%s: %d rows deleted, %d added", layout.table, *counts)
 
@@ -185,6 +194,25 @@ def _forget_loaded_files(warehouse: Warehouse, layout: Layout) -> None:
         loaded.overwrite_partitions(loaded.read().limit(0), [layout.kind])
 
 
+def _list_files(
+    warehouse: Warehouse, exports: CheckedExports, batch: Batch, adding: bool
+) -> DataFrame | None:
+    """Note which files the source table will hold after this batch; return those it holds now.
+
+    Both lists are kept, each under its batch. The table's own commit then decides which is true.
+    """
+    lists, kind = warehouse.table("merged_files"), exports.layout.kind
+    current = warehouse.table(exports.layout.table).last_batch(batch.feed)
+    files = {batch.id: exports.accepted.select(FILE_VERSION)}
+    if current not in (None, batch.id) and lists.exists():
+        files[current] = lists.read([kind]).filter(F.col("batch") == current).select(FILE_VERSION)
+        if adding:
+            files[batch.id] = files[batch.id].union(files[current]).distinct()
+    listed = stack([rows.withColumn("batch", F.lit(name)) for name, rows in files.items()])
+    lists.overwrite_partitions(listed.withColumn("kind", F.lit(kind)), [kind], arranged=True)
+    return files.get(current)
+
+
 def _last_seq(table: Table, layout: Layout) -> int:
     if not (layout.sequenced and table.exists()):
         return 0

@@ -238,3 +238,16 @@ def test_files_beyond_a_limit_are_reported_and_loaded_next(spark, warehouse, tmp
         ingest.ingest(warehouse, tree, mode="incremental").raise_if_failed()
         assert sorted(row.amount for row in warehouse.source(WALLET).collect()) == [*range(loaded)]
     assert "5 older wallet exports" in caplog.text
+
+
+def test_a_file_that_arrives_before_a_restart_doubles_no_row(spark, warehouse, tmp_path):
+    def merge(name: str, *files: dict) -> list:
+        ingest.load_exports(warehouse, tree_of(spark, tmp_path / name, [*files]), WALLET, "merge")
+        return sorted(row.amount for row in warehouse.source(WALLET).collect())
+
+    # These rows have nulls in their key, so they replace nothing.
+    first, second, third = statement("a", "1"), statement("b", "2"), statement("c", "3")
+    assert merge("committed", first) == [1]
+    with failing_commits(WALLET.table), pytest.raises(OSError):
+        merge("stopped", first, second)
+    assert merge("restarted", first, second, third) == [1, 2, 3]
