@@ -4,6 +4,7 @@ import argparse
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = parser.parse_args(arguments)
     if args.job is _follow and args.table == "monthly_journal" and not args.months:
         parser.error("following monthly_journal needs --months")
+    if args.job is _ingest and args.store and args.mode == ingest.WriteMode.REPLACE:
+        parser.error("--store with --mode replace would drop the rows of all other stores")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     run = args.job(build_session(), args)
@@ -70,8 +73,10 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> Run:
-    """Validate and load the exports of all stores."""
+    """Validate and load the exports of all stores, or of those named."""
     tree = _export_tree(spark, args)
+    if args.store:
+        tree = replace(tree, stores=_named(tree.stores, args.store))
     remote_files = Context(spark, args.inputs).read("remote_files") if args.mirror else None
     return ingest.ingest(Warehouse(spark, args.warehouse), tree, remote_files, args.mode)
 
@@ -92,7 +97,8 @@ def _paste(spark: SparkSession, args: Namespace) -> None:
 def _close(spark: SparkSession, args: Namespace) -> Run:
     """Rebuild the order journals, and the journal, report and dashboard of some months."""
     house, data = Warehouse(spark, args.warehouse), Context(spark, args.inputs)
-    return close.close_months(house, house.books(), data.stores, data.labels, _calendar(args))
+    extent = close.Extent(_named(data.stores, args.store) if args.store else None, args.append)
+    return close.close_months(house, house.books(), data.stores, data.labels, _calendar(args), extent)
 
 
 def _cycle(spark: SparkSession, args: Namespace) -> Run:
@@ -157,6 +163,10 @@ def _export_tree(spark: SparkSession, args: Namespace) -> ExportTree:
     return ExportTree(files, data.stores, args.files_per_folder, _dialect(args))
 
 
+def _named(stores: DataFrame, folder_ids: Sequence[str]) -> DataFrame:
+    return stage(stores.filter(stores["folder_id"].isin(*folder_ids)), "named-stores")
+
+
 def _dialect(args: Namespace) -> Dialect:
     return Dialect(args.marketplace, tuple(args.time_format))
 
@@ -218,7 +228,10 @@ def _parser() -> ArgumentParser:
     loading.add_argument("--mirror", action="store_true", help="also plan the mirror sync")
     command(_preview, house, inputs, dialect, picking, out)
     command(_paste, house, inputs, dialect).add_argument("kind", choices=KINDS)
-    command(_close, house, inputs, dates)
+    closing = command(_close, house, inputs, dates)
+    closing.add_argument("--append", action="store_true", help="keep orders before the start date")
+    for scoped in (loading, closing):
+        scoped.add_argument("--store", action="append", metavar="FOLDER_ID", help="by default, all")
     command(_cycle, house, inputs, dialect, picking, mode, dates)
     command(_refresh, house, inputs, dialect, picking, mode, dates)
     following = command(_follow, house, inputs, dialect)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import once
 from tallyhouse.functions.money import total
-from tallyhouse.jobs.merge import replace_periods
+from tallyhouse.jobs.merge import replace_periods, replace_stores, upsert
 from tallyhouse.jobs.runs import Run, warn_about
 from tallyhouse.operators.bookkeeping import Bookkeeping
 from tallyhouse.operators.categories import RuleBook
@@ -19,8 +19,9 @@ from tallyhouse.operators.frames import tabulate
 from tallyhouse.operators.monthly import MonthlyJournal
 from tallyhouse.operators.reconcile import wide_order_journal
 from tallyhouse.operators.report import dashboard, journal_report
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.settings import Calendar
-from tallyhouse.sources.books import PERIOD_KEY, Books
+from tallyhouse.sources.books import ORDER_KEY, PERIOD_KEY, Books
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import Batch, Table
 from tallyhouse.sources.warehouse import Warehouse
@@ -37,19 +38,39 @@ _ROW_COUNTS = {
 _VALUE_TOTALS = {"journal_report": "report_total", "journal_dashboard": "dashboard_total"}
 
 
+@dataclass(frozen=True)
+class Extent:
+    """How much of the stored tables a close replaces.
+
+    With `stores`, a table of folder_id, the rows of all other stores stay as they are. With
+    `append`, so do the orders that do not occur between the calendar's start and run date.
+    """
+
+    stores: DataFrame | None = None
+    append: bool = False
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        if self.stores is None:
+            return rows
+        return lookup_join(rows, self.stores, ["folder_id"], "left_semi").select(rows.columns)
+
+
 @dataclass(frozen=True)
 class StoredBookkeeping(Bookkeeping):
     """Posts from the journals in a warehouse, so that earlier months need not be rebuilt.
 
-    A table is read when it is first needed, and not when this object is made.
+    A table is read when it is first needed, and not when this object is made. If the stored order
+    journal is `outdated`, that one is worked out from the sources instead.
     """
 
     warehouse: Warehouse = field(kw_only=True)
+    extent: Extent = field(default=Extent(), kw_only=True)
+    outdated: bool = field(default=False, kw_only=True)
 
     @once
     def order_journal(self) -> DataFrame:
         table = self.warehouse.table("order_journal")
-        return table.read() if table.exists() else super().order_journal
+        return table.read() if table.exists() and not self.outdated else super().order_journal
 
     @once
     def order_dates(self) -> DataFrame:
@@ -58,7 +79,7 @@ class StoredBookkeeping(Bookkeeping):
     @once
     def history(self) -> DataFrame:
         in_reach = F.col("report_month").between(*self.calendar.months_in_reach)
-        return self.warehouse.table("monthly_journal").read().filter(in_reach)
+        return self.extent.narrow(self.warehouse.table("monthly_journal").read().filter(in_reach))
 
     @once
     def reported(self) -> DataFrame:
@@ -70,7 +91,12 @@ class StoredBookkeeping(Bookkeeping):
 
 
 def close_months(
-    warehouse: Warehouse, books: Books, stores: DataFrame, labels: RuleBook, calendar: Calendar
+    warehouse: Warehouse,
+    books: Books,
+    stores: DataFrame,
+    labels: RuleBook,
+    calendar: Calendar,
+    extent: Extent = Extent(),
 ) -> Run:
     """Rebuild both order journals, and the calendar's report months in the other three tables.
 
@@ -78,7 +104,7 @@ def close_months(
     replaces whole slices, so the run can be repeated or restarted at any point.
     """
     run = Run(warehouse, "close")
-    perform_close(run, books, stores, labels, calendar)
+    perform_close(run, books, stores, labels, calendar, extent=extent)
     return run.finish()
 
 
@@ -89,40 +115,41 @@ def perform_close(
     labels: RuleBook,
     calendar: Calendar,
     needs: Iterable[str] = (),
+    extent: Extent = Extent(),
 ) -> None:
     """The tasks of `close_months`, as part of a run whose tasks `needs` must have succeeded."""
     warehouse = run.warehouse
-    fresh = Bookkeeping(books, stores, calendar)
-    stored = StoredBookkeeping(books, stores, calendar, warehouse=warehouse)
-
-    def write_month() -> DataFrame:
-        return write_monthly_journal(warehouse, fresh.monthly_journal)
-
-    def sum_report() -> DataFrame:
-        return write_dashboard(warehouse, stored, run.results["journal_report"])
-
+    given = (Books(*map(extent.narrow, books)), extent.narrow(stores), calendar)
+    fresh = Bookkeeping(*given)
     journals = {
-        "order_journal": partial(write_order_journal, warehouse, fresh),
-        "order_journal_wide": partial(write_wide_order_journal, warehouse, fresh, labels),
-        "monthly_journal": write_month,
+        "order_journal": partial(write_order_journal, warehouse, fresh, extent),
+        "order_journal_wide": partial(write_wide_order_journal, warehouse, fresh, labels, extent),
+        "monthly_journal": lambda: write_monthly_journal(warehouse, fresh.monthly_journal),
     }
     run.perform(journals, needs)
-    posting = partial(write_report, warehouse, stored, labels)
-    run.perform({"journal_report": posting}, needs=["order_journal", "monthly_journal"])
-    run.perform({"journal_dashboard": sum_report}, needs=["journal_report"])
+
+    outdated = "order_journal" not in run.results
+    stored = StoredBookkeeping(*given, warehouse=warehouse, extent=extent, outdated=outdated)
+    # The calendar of an append lacks the older orders, so nothing can stand in for their journal.
+    posted_from = ["monthly_journal", "order_journal"] if extent.append else ["monthly_journal"]
+    run.perform({"journal_report": partial(write_report, warehouse, stored, labels)}, posted_from)
+    summing = partial(write_dashboard, warehouse, stored, run.results.get("journal_report"))
+    run.perform({"journal_dashboard": summing}, needs=["journal_report"])
 
 
-def write_order_journal(warehouse: Warehouse, work: Bookkeeping) -> DataFrame:
+def write_order_journal(
+    warehouse: Warehouse, work: Bookkeeping, extent: Extent = Extent()
+) -> DataFrame:
     """Replace the order journal, unless a source is empty, and return the table's rows."""
-    return _replace_order_journal(warehouse.table("order_journal"), work.order_journal, work)
+    return _replace_order_journal(warehouse.table("order_journal"), work.order_journal, work, extent)
 
 
 def write_wide_order_journal(
-    warehouse: Warehouse, work: Bookkeeping, labels: RuleBook
+    warehouse: Warehouse, work: Bookkeeping, labels: RuleBook, extent: Extent = Extent()
 ) -> DataFrame:
     """As `write_order_journal`, for the journal with one wallet column per category."""
     rows = wide_order_journal(work.order_scope, work.stores, labels)
-    return _replace_order_journal(warehouse.table("order_journal_wide"), rows, work)
+    return _replace_order_journal(warehouse.table("order_journal_wide"), rows, work, extent)
 
 
 def write_monthly_journal(
@@ -170,9 +197,15 @@ def close_summary(warehouse: Warehouse, stores: DataFrame, calendar: Calendar) -
     return summary.withColumn("skipped", F.col("monthly_rows") == 0)
 
 
-def _replace_order_journal(table: Table, rows: DataFrame, work: Bookkeeping) -> DataFrame:
+def _replace_order_journal(
+    table: Table, rows: DataFrame, work: Bookkeeping, extent: Extent
+) -> DataFrame:
     if empty := work.order_scope.empty_sources:
         log.warning("no %s rows in the date range; %s is unchanged", " or ".join(empty), table.path)
+    elif extent.append:
+        upsert(table, rows, ORDER_KEY)
+    elif extent.stores is not None and table.exists():
+        replace_stores(table, rows, extent.stores)
     else:
         table.overwrite(table.arrange(rows, work.order_scope.hot.crowded), arranged=True)
     return table.read() if table.exists() else rows

@@ -2,8 +2,10 @@
 
 from collections import defaultdict
 from dataclasses import replace
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs import close, ingest, refresh
 from tallyhouse.jobs.cycle import run_cycle
@@ -15,7 +17,7 @@ from tallyhouse.settings import DEFAULT_CALENDAR
 from tallyhouse.sources.layouts import LAYOUTS
 from tests.support.failures import failing_commits
 from tests.support.plain_loader import loaded_rows, merged_inputs
-from tests.support.tables import assert_same_rows, defined, pick, write_inputs
+from tests.support.tables import assert_same_rows, defined, pick, rows_of, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -160,3 +162,47 @@ def test_a_failed_load_is_recorded_and_does_not_stop_the_others(spark, warehouse
     assert written == {task: task != "order_lines" for task in written} and len(written) == 4
     failed = warehouse.sql("SELECT task FROM run_log WHERE status = :how", {"how": "failed"})
     assert failed.collect() == [("order_lines",)]
+
+
+def test_the_report_is_right_although_the_order_journal_failed(spark, warehouse, sample):
+    data = Context(spark, sample)
+    stale = data.bookkeeping(DEFAULT_CALENDAR).order_journal.limit(0)
+    warehouse.table("order_journal").overwrite(stale)
+    with failing_commits("order_journal"):
+        run = close.close_months(warehouse, data.books(), data.stores, data.labels, DEFAULT_CALENDAR)
+    assert list(statuses(run).values()) == ["failed", *["done"] * 4]
+    expected = defined("journal_dashboard", sample)
+    assert_same_rows(warehouse.table("journal_dashboard").read().select(*expected[0]), expected)
+
+
+def test_the_caller_of_a_close_sees_a_failed_task(spark, tmp_path):
+    with failing_commits("journal_dashboard"), pytest.raises(RuntimeError, match="dashboard"):
+        operations.month_end_close(spark, write_inputs(tmp_path))
+
+
+def test_closing_one_store_leaves_the_others_as_they_are(spark, warehouse, sample):
+    data, names = Context(spark, sample), ["order_journal", "monthly_journal", "journal_dashboard"]
+    given = (data.labels, DEFAULT_CALENDAR)
+    close.close_months(warehouse, data.books(), data.stores, *given).raise_if_failed()
+    before = {name: rows_of(warehouse.table(name).read()) for name in names}
+
+    chosen = before["journal_dashboard"][0]["folder_id"]
+    renamed = data.stores.withColumn("store", F.lit("new"))
+    extent = close.Extent(data.stores.filter(F.col("folder_id") == chosen))
+    close.close_months(warehouse, data.books(), renamed, *given, extent).raise_if_failed()
+    for name, rows in before.items():
+        expected = [row | {"store": "new"} if row["folder_id"] == chosen else row for row in rows]
+        assert_same_rows(warehouse.table(name).read(), expected)
+
+
+def test_an_append_keeps_the_orders_before_its_start_date(spark, sample):
+    def journal(**dates) -> dict[tuple, list[dict]]:
+        work = Context(spark, sample).bookkeeping(replace(DEFAULT_CALENDAR, **dates))
+        return grouped(rows_of(work.order_journal), "folder_id", "order_number")
+
+    old, new = journal(run_date=date(2025, 1, 31)), journal(start_date=date(2025, 1, 1))
+    replaced = {tuple(map(str.upper, key)) for key in new}
+    kept = [rows for key, rows in old.items() if tuple(map(str.upper, key)) not in replaced]
+    assert 0 < len(kept) < len(old)
+    expected = [row for rows in (*kept, *new.values()) for row in rows]
+    assert_same_rows(operations.order_journal_append(spark, sample), expected)
