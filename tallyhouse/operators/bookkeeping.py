@@ -50,7 +50,8 @@ class Bookkeeping:
 
     @once
     def order_scope(self) -> OrderScope:
-        return OrderScope.of(self.books, self.calendar.start_date, self.calendar.run_date)
+        days = self.calendar.start_date, self.calendar.run_date
+        return OrderScope.of(self.books, *days, lambda: self.hot_orders)
 
     @once
     def month_scope(self) -> Books:
@@ -72,7 +73,7 @@ class Bookkeeping:
     @once
     def monthly_journal(self) -> monthly.MonthlyJournal:
         periods = monthly.store_months(self.stores, self.calendar.report_months)
-        return monthly.monthly_journal(self.month_scope, periods)
+        return monthly.monthly_journal(self.month_scope, periods, lambda: self.hot_orders)
 
     @once
     def history(self) -> DataFrame:

@@ -84,12 +84,14 @@ def source_completeness(scope: Books, periods: DataFrame) -> DataFrame:
     return _count_sources([_orders(scope), scope.income, scope.wallet], periods)
 
 
-def monthly_journal(scope: Books, periods: DataFrame) -> MonthlyJournal:
+def monthly_journal(
+    scope: Books, periods: DataFrame, profile: reconcile.KeyProfile | None = None
+) -> MonthlyJournal:
     """Reconcile those of the store-months in which all three sources have rows."""
     preparations = [
         partial(_checked_periods, scope, periods),
         partial(_flagged_wallet, scope),
-        partial(HotOrders.of, scope.income, scope.wallet.filter(names_an_order())),
+        profile or partial(HotOrders.of, scope.income, scope.wallet.filter(names_an_order())),
     ]
     periods, wallet, hot = side_by_side(periods.sparkSession, preparations)
     complete = periods.filter("complete").select(*PERIOD_KEY, *STORE_ATTRIBUTES)

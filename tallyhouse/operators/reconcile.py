@@ -3,7 +3,7 @@
 Keys compare exactly, and every combination gives a row: an order with two payouts appears twice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -84,6 +84,10 @@ class HotOrders(NamedTuple):
         return self.either.matches if self.either else None
 
 
+# Gives the hot orders, for a caller that finds them once for several journals.
+KeyProfile = Callable[[], HotOrders]
+
+
 @dataclass(frozen=True)
 class OrderScope:
     """What the order journals cover: numbered rows within a range of days, of any status.
@@ -99,13 +103,16 @@ class OrderScope:
     empty_sources: tuple[str, ...]
 
     @classmethod
-    def of(cls, books: Books, first_day: date, last_day: date) -> "OrderScope":
+    def of(
+        cls, books: Books, first_day: date, last_day: date, profile: KeyProfile | None = None
+    ) -> "OrderScope":
         times = ("order_creation_time", "order_creation_time", "transaction_date")
         sources = [
             rows.filter(names_an_order() & within_days(time, first_day, last_day))
             for rows, time in zip(books, times)
         ]
-        probes = [partial(HotOrders.of, *sources[1:]), *(rows.isEmpty for rows in sources)]
+        profile = profile or partial(HotOrders.of, *sources[1:])
+        probes = [profile, *(rows.isEmpty for rows in sources)]
         hot, *are_empty = side_by_side(books.wallet.sparkSession, probes)
         empty = tuple(kind for kind, is_empty in zip(KINDS, are_empty) if is_empty)
         lines, income, wallet = (rows.limit(0) if empty else rows for rows in sources)

@@ -29,14 +29,26 @@ def dedupe_withdrawals(wallet: DataFrame) -> DataFrame:
     """The dated rows, without withdrawals that repeat an earlier row's store, day and amount.
 
     This is an aggregate and not a window, so copies collapse before the shuffle, and only
-    withdrawals send their whole row through it.
+    withdrawals send their whole row through it. It has to sort, so it gets only the rows that
+    share their key's hash with a withdrawal.
     """
     wallet = dated(wallet)
     withdrawal = f"transaction_type <=> '{WITHDRAWAL_TYPE}'"
-    first_if_withdrawal = f"min_by(if({withdrawal}, struct(*), NULL), {LEDGER_PLACE}) AS kept"
+    key = ["folder_id", "day", "amount"]
+    entries = wallet.selectExpr(
+        "folder_id",
+        "date(transaction_date) AS day",
+        "amount",
+        f"{LEDGER_PLACE} AS place",
+        f"if({withdrawal}, struct(*), NULL) AS withdrawal",
+    ).withColumn("mark", F.xxhash64(*key))
+    marks = wallet.filter(withdrawal).selectExpr(
+        "xxhash64(folder_id, date(transaction_date), amount) AS mark"
+    )
     withdrawals = (
-        wallet.groupBy("folder_id", F.expr("date(transaction_date)"), "amount")
-        .agg(F.expr(first_if_withdrawal))
+        entries.join(marks, "mark", "left_semi")
+        .groupBy(key)
+        .agg(F.min_by("withdrawal", "place").alias("kept"))
         .filter("kept IS NOT NULL")
         .select("kept.*")
     )
