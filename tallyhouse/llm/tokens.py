@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.documents import texts_of
 from tallyhouse.llm.words import cut_bytes, offsets_of, ranges, raw_bytes, small_batches
 
-_REMEMBERED_WORDS = 750_000
+_REMEMBERED_WORDS = 500_000
 # First bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -34,7 +34,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     def cut(batches: Iterable) -> Iterator:
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        for batch in small_batches(batches, 8 << 20):
+        for batch in small_batches(batches, 4 << 20):
             ids, bounds = shared.value["encoder"].encode(batch["text"])
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             counts = -(-sizes // capacity)
