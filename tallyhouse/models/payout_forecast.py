@@ -1,8 +1,10 @@
 """Forecasts each store's payouts for a month from what was known when that month began."""
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from datetime import date
+from itertools import pairwise
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
@@ -12,24 +14,27 @@ from tallyhouse.operators.frames import stack
 from tallyhouse.sources.books import ORDER_KEY
 from tallyhouse.sources.scratch import stage
 
-_TRAINING_MONTHS = 9
-_MIN_EXAMPLES = 30
-# An order that is unpaid after this many days was most likely cancelled.
-_OPEN_DAYS = 18
+# Unpaid orders are summed in bands of age, in days. How much of each band is paid out is learned.
+_AGE_BANDS = list(pairwise([0, 7, 14, 21, 35, date.max.toordinal()]))
 # The pace of sales is averaged twice, with weights that fade over these numbers of days.
 _PACE_DAYS = (21, 90)
-# More lines than this in an order, or payouts at more than this multiple of the pace, come from
-# rows that were loaded many times over. They would mislead the fit for every store.
-_PLAUSIBLE_LINES, _PLAUSIBLE_PACES = 50, 5
-_FEATURES = ["open_turnover", *(f"pace_{days}" for days in _PACE_DAYS)]
+_FEATURES = [
+    "previous",
+    *(f"pace_{days}" for days in _PACE_DAYS),
+    *(f"open_{youngest}" for youngest, _ in _AGE_BANDS),
+]
+# The fit is drawn towards "the same as last month", which is the forecast without any history.
+_PRIOR, _RIDGE = np.eye(len(_FEATURES))[0], 0.02
+# A store-month counts half if it has this many recent orders, or is off by this share of its size.
+_FEW_ORDERS, _USUAL_ERROR = 30, 0.15
+_REWEIGHTINGS = 3
 
 
 def forecast_payouts(order_lines: DataFrame, income: DataFrame, month: str) -> DataFrame:
     """For each store with an earlier payout: last month's total, this month's, and its forecast.
 
     A month's payouts come from the orders that are open when it begins and from those placed early
-    in it. How much each contributes is fitted across all stores by replaying earlier months. With
-    too little history for that, the forecast is last month's total.
+    in it. How much each contributes is fitted by replaying all earlier months of all stores.
     """
     start = f"DATE '{days_of([month])[0]}'"
     paid = stage(
@@ -38,8 +43,15 @@ def forecast_payouts(order_lines: DataFrame, income: DataFrame, month: str) -> D
         ),
         "monthly-payouts",
     )
-    outlooks = stage(_outlooks(order_lines, income, start), "outlooks")
-    stores = (
+    facts = [
+        _outlooks(order_lines, income, start),
+        paid.selectExpr("folder_id", "add_months(start, 1) AS start", "double(paid) AS previous"),
+        paid.selectExpr("folder_id", "start", "double(paid) AS label"),
+    ]
+    sums = (F.expr(f"coalesce(sum({c}), 0) AS {c}") for c in [*_FEATURES, "orders", "label"])
+    months = stage(stack(facts).groupBy("folder_id", "start").agg(*sums), "outlooks")
+    forecast = _predicted(_fit(months.filter(f"start < {start}"))).alias("forecast")
+    return (
         paid.groupBy("folder_id")
         .agg(
             total("paid", f"start = add_months({start}, -1)").alias("previous_total"),
@@ -47,60 +59,67 @@ def forecast_payouts(order_lines: DataFrame, income: DataFrame, month: str) -> D
             F.min("start").alias("first_paid"),
         )
         .filter(f"first_paid < {start}")
-        .join(outlooks.filter(f"start = {start}"), "folder_id", "left")
-        .fillna(0, _FEATURES)
-    )
-    # A store's total varies with the square root of its size, hence the weights.
-    examples = (
-        outlooks.filter(f"start < {start} AND {_FEATURES[-1]} >= 1")
-        .join(paid, ["folder_id", "start"], "left")
-        .selectExpr("*", "double(coalesce(paid, 0)) AS label", f"1 / {_FEATURES[-1]} AS weight")
-        .filter(f"abs(label) * weight < {_PLAUSIBLE_PACES}")
-    )
-    if examples.count() < _MIN_EXAMPLES:
-        predicted = stores.withColumn("prediction", F.col("previous_total").cast("double"))
-    else:
-        assemble = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform
-        regression = LinearRegression(
-            solver="normal", weightCol="weight", fitIntercept=False, regParam=1e-6
-        )
-        predicted = regression.fit(assemble(examples)).transform(assemble(stores))
-    return predicted.selectExpr(
-        "folder_id", "previous_total", "actual_total", "greatest(prediction, 0D) AS forecast_total"
+        .join(months.filter(f"start = {start}").select("folder_id", forecast), "folder_id", "left")
+        .withColumn("forecast_total", F.expr("greatest(forecast, 0D)"))
+        .drop("first_paid", "forecast")
     )
 
 
+def _predicted(coefficients: np.ndarray) -> Column:
+    return sum(value * F.col(name) for value, name in zip(coefficients.tolist(), _FEATURES))
+
+
+def _fit(months: DataFrame) -> np.ndarray:
+    """Ridge regression with a Cauchy loss, by reweighted least squares; each pass is one sum.
+
+    Errors are relative to a store-month's size. So neither a large store nor rows that were loaded
+    many times over can dominate, and no example has to be left out.
+    """
+    size = sum(F.abs(name) for name in _FEATURES[:-1]) + 1
+    products = (f"sum(weight * {a} * {b})" for a in _FEATURES for b in [*_FEATURES, "label"])
+    moments, coefficients = F.expr(f"array({', '.join(products)})"), _PRIOR
+    for _ in range(_REWEIGHTINGS):
+        error = (F.col("label") - _predicted(coefficients)) / _USUAL_ERROR
+        weight = F.col("orders") / (F.col("orders") + _FEW_ORDERS) / (size**2 + error**2)
+        sums = np.array(months.withColumn("weight", weight).agg(moments).first()[0], float)
+        sums = np.nan_to_num(sums).reshape(len(_FEATURES), -1)
+        penalty = _RIDGE * np.eye(len(_FEATURES))
+        coefficients = np.linalg.solve(sums[:, :-1] + penalty, sums[:, -1] + penalty @ _PRIOR)
+    return coefficients
+
+
 def _outlooks(order_lines: DataFrame, income: DataFrame, start: str) -> DataFrame:
-    """Each store's features on the first day of the forecast month and of the months before it."""
+    """Each store's sales as seen on the first day of the forecast month and of all before it."""
     placed = order_lines.filter(f"order_creation_time < {start}").selectExpr(
         *ORDER_KEY, "date(order_creation_time) AS placed", "double(total_product_price) AS turnover"
     )
     released = income.filter(f"fund_release_date < {start}").selectExpr(
-        *ORDER_KEY, "date(fund_release_date) AS released"
+        *ORDER_KEY, "trunc(date(fund_release_date), 'month') AS released"
+    )
+    starts = f"sequence(add_months(trunc(placed, 'month'), 1), {start}, INTERVAL 1 MONTH)"
+    unpaid = "(released IS NULL OR released >= start)"
+    bands = (
+        f"sum(if({unpaid} AND age > {youngest} AND age <= {oldest}, turnover, 0)) AS open_{youngest}"
+        for youngest, oldest in _AGE_BANDS
     )
-    starts = f"sequence(add_months({start}, -{_TRAINING_MONTHS}), {start}, INTERVAL 1 MONTH)"
-    is_open = f"age <= {_OPEN_DAYS} AND (released IS NULL OR released >= start)"
     # A young store's pace is taken over the days it has existed, not over the whole horizon.
-    paces = [
-        F.expr(
-            f"sum(turnover * exp(-age / {days})) / ({days} * (1 - exp(-max(age) / {days})))"
-            f" * (day(last_day(start)) - {_OPEN_DAYS // 2}) AS pace_{days}"
-        )
+    paces = (
+        f"sum(turnover * exp(-age / {days})) / ({days} * (1 - exp(-max(age) / {days})))"
+        f" * day(last_day(start)) AS pace_{days}"
         for days in _PACE_DAYS
-    ]
+    )
+    orders = f"sum(orders * exp(-age / {_PACE_DAYS[0]})) AS orders"
+    turnover = F.sum("turnover").alias("turnover")
     return (
         stack([placed, released])
         .filter(names_an_order())
         .groupBy(ORDER_KEY)
-        .agg(
-            F.min("placed").alias("placed"),
-            F.min("released").alias("released"),
-            F.expr(f"avg(turnover) * least(count(turnover), {_PLAUSIBLE_LINES}) AS turnover"),
-        )
+        .agg(F.min("placed").alias("placed"), F.min("released").alias("released"), turnover)
         .filter("turnover IS NOT NULL")
+        .groupBy("folder_id", "placed", "released")
+        .agg(turnover, F.count("*").alias("orders"))
         .selectExpr("*", f"explode({starts}) AS start")
         .withColumn("age", F.datediff("start", "placed"))
-        .filter("age > 0")
         .groupBy("folder_id", "start")
-        .agg(F.expr(f"sum(if({is_open}, turnover, 0)) AS open_turnover"), *paces)
+        .agg(*map(F.expr, [*bands, *paces, orders]))
     )

@@ -1,54 +1,73 @@
 """Predicts how many days a new order stays receivable before its payout is released."""
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.orders import valid_lines
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.books import ORDER_KEY
 from tallyhouse.sources.scratch import stage
 
-# What is known when an order is placed. Its status, later times and payouts are not.
+# What is known when an order is placed, besides its store. Its status, later times and payouts are not.
 TRAITS = {
-    "store": "folder_id",
     "shipping": "shipping_option",
     "payment": "payment_method",
     "province": "province",
     "time_of_day": "hour(order_creation_time) div 3",
 }
-# The most common trait values get a coefficient each; rarer ones count as average.
-_COEFFICIENTS = 512
+_EVERY_VALUE = 2**31 - 1
 _RIDGE = 0.02
-# Disputes hold a few payouts back for months. Learning is capped at this quantile of the delays.
-_USUAL_SHARE = 0.97
+# A store's effect is averaged as if it had this many further orders without any.
+_STORE_SMOOTHING = 3
+# Disputes hold a few payouts back for months. An order that is off by this many days counts half.
+_USUAL_ERROR = 4
+_REWEIGHTINGS = 2
 
 
 def predict_release_delay(order_lines: DataFrame, income: DataFrame, cutoff: date) -> DataFrame:
     """Learn from orders placed and paid before the cutoff day, and predict for those since.
 
-    The delay is modelled as a sum of one effect per trait, fitted by ridge regression in one pass.
+    The delay is a sum of one effect per trait, fitted by ridge regression, and one of the store,
+    which is its smoothed mean residual, so there may be any number of stores. The two are fitted
+    in turn, each time with less weight on the orders that the last fit missed by far.
     """
     orders = stage(_orders_with_delay(order_lines, income), "order-delays")
     new = orders.filter(F.col("order_day") >= cutoff)
     training = orders.filter((F.col("order_day") < cutoff) & (F.col("release_day") < cutoff))
-    usual = training.approxQuantile("actual_days", [1 - _USUAL_SHARE, _USUAL_SHARE], 0.001)
-    if len(set(usual)) < 2:
-        predicted = new.withColumn("prediction", F.lit(usual[0] if usual else 0.0))
-    else:
-        capped = F.greatest(F.least("actual_days", F.lit(usual[1])), F.lit(min(usual[0], 0.0)))
-        stages = [
-            CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_COEFFICIENTS),
-            LinearRegression(solver="normal", regParam=_RIDGE),
-        ]
-        predicted = Pipeline(stages=stages).fit(training.withColumn("label", capped)).transform(new)
-    whole_days = F.greatest(F.round("prediction"), F.lit(0.0)).alias("predicted_days")
+    median, varies = training.selectExpr("median(actual_days)", "std(actual_days) > 0").first()
+    predicted = _fit(training, median)(new) if varies else new.withColumn("delay", F.lit(median))
+    whole_days = F.greatest(F.round("delay"), F.lit(0.0)).alias("predicted_days")
     return predicted.select(*ORDER_KEY, "order_day", "actual_days", whole_days)
 
 
+def _fit(training: DataFrame, median: float) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds the expected `delay` to orders."""
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_EVERY_VALUE)
+    encode = encoder.fit(training).transform
+
+    def predict(orders: DataFrame) -> DataFrame:
+        joined = lookup_join(orders, stores, ["folder_id"], "left").fillna(0, "store_effect")
+        delay = F.expr("prediction + store_effect")
+        return traits.transform(encode(joined)).withColumn("delay", delay).drop("prediction")
+
+    fitted = encode(training).withColumns({"delay": F.lit(median), "store_effect": F.lit(0.0)})
+    weight = F.expr(f"1 / (1 + pow((actual_days - delay) / {_USUAL_ERROR}, 2))")
+    effect = F.expr(f"sum(weight * (actual_days - prediction)) / (sum(weight) + {_STORE_SMOOTHING})")
+    for _ in range(_REWEIGHTINGS):
+        label = F.expr("actual_days - store_effect")
+        examples = fitted.withColumns({"weight": weight, "label": label})
+        traits = LinearRegression(regParam=_RIDGE, weightCol="weight").fit(examples)
+        by_store = traits.transform(examples).groupBy("folder_id")
+        stores = stage(by_store.agg(effect.alias("store_effect")), "store-effects")
+        fitted = predict(training)
+    return predict
+
+
 def _orders_with_delay(order_lines: DataFrame, income: DataFrame) -> DataFrame:
     traits = ", ".join(f"concat_ws('=', '{name}', {value})" for name, value in TRAITS.items())
     first_line = F.expr(f"min(struct(order_creation_time, array({traits}) AS traits)) AS first")
