@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.keys import KeySet
 from tallyhouse.operators.skew import lookup_join
@@ -108,5 +109,6 @@ def buckets_of(table: Table, rows: DataFrame) -> list[int]:
 
 
 def _rows_per_partition(table: Table, rows: DataFrame) -> dict[Cell, int]:
-    cells = rows.select(F.expr(table.partition_by or "NULL"), table.bucket()).toDF("value", "bucket")
-    return {(value, bucket): n for value, bucket, n in cells.groupBy(cells.columns).count().collect()}
+    cells = rows.select(F.expr(table.partition_by or "NULL"), table.bucket())
+    counts = cells.toDF("value", "bucket").groupBy("value", "bucket").count().collect()
+    return {(value, bucket): count for value, bucket, count in counts}
