@@ -72,8 +72,10 @@ def test_csv_corners(spark):
 
 
 def test_csv_of_any_length_is_read_whole(spark):
-    grid = [['say ""\n' * 100_000, "x\ry" * 100_000], *([str(n)] * 3 for n in range(50_000))]
-    assert decode(spark, {"long.csv": csv_bytes(grid)}) == {"long.csv": filled_rows(grid)}
+    grid = [['say ""\n' * 100_000, "x\ry" * 100_000], *([str(n)] * 3 for n in range(140_000))]
+    # The damage at the very end is made up for the test.
+    contents = {"long.csv": csv_bytes(grid), "torn.csv": csv_bytes(grid) + b'"'}
+    assert decode(spark, contents) == {"long.csv": filled_rows(grid), "torn.csv": None}
 
 
 def test_sample_csv_exports_match_the_standard_library(spark, sample):
@@ -113,6 +115,12 @@ def test_every_sort_of_cell():
     assert first_row(cells, strings=strings) == expected
 
 
+def test_all_escapes_are_undone_and_iso_times_rounded():
+    stored = {"str": "a_x0020_b_xD83D__xDE42__x005F_x0041_", "d": "2025-04-06T23:59:59.5Z"}
+    cells = "".join(f'<c t="{kind}"><v>{text}</v></c>' for kind, text in stored.items())
+    assert first_row(cells) == ["a b🙂_x0041_", "2025-04-07 00:00:00"]
+
+
 def test_dates_are_recognised_by_their_format():
     styles = (
         '<numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>'

@@ -11,6 +11,7 @@ from tallyhouse.operators.categories import Rule, RuleBook
 from tallyhouse.operators.monthly import SHEET_FLAGS
 from tallyhouse.operators.report import dashboard
 from tallyhouse.operators.withdrawals import dedupe_withdrawals, withdrawal_flags
+from tallyhouse.plans.catalog import catalog
 from tallyhouse.plans.context import Context
 from tallyhouse.settings import DEFAULT_CALENDAR
 from tallyhouse.sources.scratch import stage
@@ -22,7 +23,7 @@ LABELS = RuleBook(
     [
         Rule(1, "isi ulang saldo iklan", "Saldo Iklan"),
         Rule(2, "penarikan dana", "Penarikan Dana"),
-        Rule(3, "penghasilan dari pesanan", "Penghasilan Dari Pesanan"),
+        Rule(3, "penghasilan dari pesanan", "Penghasilan Dari Pesanan", None, "order_income"),
     ]
 )
 
@@ -65,7 +66,7 @@ def movements(entries: list[tuple]) -> list[dict]:
 
 
 @pytest.fixture(scope="module")
-def work(spark, tmp_path_factory):
+def folder(tmp_path_factory):
     lines, payouts = [], []
     for number, placed, prices, paid, refunded in ORDERS:
         order = {"folder_id": "A", "order_number": number, "order_creation_time": on(placed)}
@@ -76,13 +77,18 @@ def work(spark, tmp_path_factory):
             amounts = {"original_product_price": price, "total_income": price + refund + fee}
             amounts |= {"buyer_refund_amount": refund, "administration_fee": fee}
             payouts.append(order | amounts | {"fund_release_date": on(paid)})
-    folder = write_inputs(
+    return write_inputs(
         tmp_path_factory.mktemp("example"),
         order_lines=lines,
         income_released=payouts,
         wallet_ledger=movements(LEDGER),
         store_config=store_slots("A"),
+        wallet_rules=[rule._asdict() for rule in LABELS.rules],
     )
+
+
+@pytest.fixture(scope="module")
+def work(spark, folder):
     return Context(spark, folder).bookkeeping(DEFAULT_CALENDAR)
 
 
@@ -174,3 +180,48 @@ def test_a_month_without_movements_neither_joins_nor_ends_a_streak(spark):
     assert months.collect() == [
         ("A", "202410", released[1:], "202406", [*released, "202410"], released)
     ]
+
+
+JANUARY_REPORTS = {
+    "source_completeness": [(6, 4, 6, True, "")],
+    "withdrawal_cutoffs": [(3, 47500, "partial", 3, 3, 110000)],
+    "reconciliation_summary": [
+        ("ORDER", 2, 45000, 0, 45000, 0, 0),
+        ("ORDER,INCOME", 1, 10000, 10000, 0, 0, 0),
+        ("ORDER,INCOME,WALLET", 3, 220000, 100000, 120000, 209000, 209000),
+        ("WALLET", 3, 0, 0, 0, 0, -99000),
+    ],
+    "account_hierarchy": [
+        ("Biaya Admin", "Expense", 1, -5000),
+        ("Penarikan Dana", "Others", 1, -85000),
+        ("Pengembalian Dana", "Expense", 1, -10000),
+        ("Piutang", "Others", 4, -165000),
+        ("Saldo Iklan", "Expense", 1, -10000),
+        ("Total Penjualan", "Income", 6, 275000),
+    ],
+    "monthly_statement": [(-85000, -165000, 0, 0, 275000, -25000, 250000)],
+    "dashboard_tie_out": [
+        ("Biaya Admin", -5000, -5000, 0, 0),
+        ("Penarikan Dana", -85000, 0, 1, -85000),
+        ("Pengembalian Dana", -10000, 0, 1, -10000),
+        ("Piutang", -165000, -150000, 1, -15000),
+        ("Saldo Iklan", -10000, 0, 1, -10000),
+        ("Total Penjualan", 275000, 250000, 2, 25000),
+    ],
+}
+
+
+@pytest.mark.parametrize("name", JANUARY_REPORTS)
+def test_the_last_columns_of_a_report_for_january(spark, folder, name):
+    expected, rows = JANUARY_REPORTS[name], catalog()[name](spark, folder).collect()
+    assert sorted(row[-len(expected[0]) :] for row in rows if row[1] == "202401") == expected
+
+
+def test_the_wide_journal_has_cancelled_orders_and_no_null_amounts(spark, folder):
+    journal = catalog()["order_journal_wide"](spark, folder)
+    rows = journal.select("order_number", "i_total_income", "w_order_income", "merge_status")
+    assert sorted(rows.collect())[3:6] == [
+        ("DD", 28500, 28500, "ORDER,INCOME,WALLET"),
+        ("EE", 0, 0, "ORDER"),
+        ("FF", 0, 0, "ORDER,INCOME"),
+    ]
