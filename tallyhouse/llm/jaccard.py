@@ -230,7 +230,8 @@ class JaccardJoin:
     def _open(self, groups: DataFrame, candidates: DataFrame) -> DataFrame:
         content = F.struct(*GROUP_CONTENT)
         named = candidates.selectExpr("stack(2, guest_id, host_id) AS group")
-        contents = groups.join(broadcast_if_short(named), "group", "left_semi").select("group", content)
+        visited = groups.join(broadcast_if_short(named), "group", "left_semi")
+        contents = visited.select("group", content)
         visits = candidates.join(contents.toDF("guest_id", "guest"), "guest_id")
         between = visits.join(contents.toDF("host_id", "host"), "host_id").select("guest", "host")
         within = groups.filter("NOT connected").select(content, content)

@@ -1,4 +1,4 @@
-"""Rejects documents whose text statistics are far from those usual for their language and source."""
+"""Rejects documents whose text statistics are unusual for their language and source."""
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -118,7 +118,9 @@ def _count_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lines = pa.table({"row": pc.list_parent_indices(split), "line": split.flatten()})
     lines = lines.filter(pc.not_equal(pc.ascii_ltrim(lines["line"], WHITESPACE.decode()), ""))
     distinct = lines.group_by(["row", "line"], use_threads=False).aggregate([])
-    every, once = (np.bincount(t["row"].to_numpy(), minlength=len(texts)) for t in (lines, distinct))
+    every, once = (
+        np.bincount(table["row"].to_numpy(), minlength=len(texts)) for table in (lines, distinct)
+    )
     return every, every - once
 
 

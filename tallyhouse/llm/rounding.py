@@ -23,7 +23,7 @@ def copies() -> Column:
 
 
 def with_rounding(units: DataFrame, sources: DataFrame, rate: Column) -> DataFrame:
-    """Add to `sources` (key, target) the `cut` below which tickets are served, and the `closers`."""
+    """Add to `sources` (key, target) the `cut` below which tickets are served, and `closers`."""
 
     def rated(table: DataFrame) -> DataFrame:
         joined = lookup_join(units, table, ["key"])

@@ -37,7 +37,7 @@ _MAX_CUES = 500
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """A fitted scanner: known words, context words that raise or lower suspicion, and the forest."""
+    """A fitted scanner: known words, words that raise or lower suspicion, and the forest."""
 
     dictionary: Sequence[str]
     alarming: Sequence[str]
@@ -68,7 +68,7 @@ class SecretScanner:
             f"translate(candidate, '{string.ascii_letters}{string.digits}', "
             f"'{'a' * 26}{'A' * 26}{'0' * 10}')"
         )
-        # The letters from each position on, and from these the longest known word that starts there.
+        # The letters from each position on, and the longest known word that starts there.
         ahead = f"regexp_extract_all(lower(candidate), '(?s)(?=([a-z]{{0,{_LONGEST_WORD}}})).', 1)"
         longest = f"""transform({ahead}, letters -> if(length(letters) < {_SHORTEST_WORD}, 0,
             coalesce(array_max(filter(sequence({_SHORTEST_WORD}, length(letters)),

@@ -55,7 +55,8 @@ class ShardTree:
     def even(cls, shards: int, regions: int, racks_per_region: int) -> "ShardTree":
         """Shards of equal weight, dealt out over the regions and their racks in turn."""
         places = ((n, n % regions, n // regions % racks_per_region) for n in range(shards))
-        return cls(tuple(Shard(n, f"region-{region}", f"rack-{rack}") for n, region, rack in places))
+        named = (Shard(n, f"region-{region}", f"rack-{rack}") for n, region, rack in places)
+        return cls(tuple(named))
 
     def grown(self, region: str, rack: str, weights: Sequence[float] = (1.0,)) -> "ShardTree":
         """This layout with a new generation: one further shard for each weight."""

@@ -57,7 +57,7 @@ def remove_repeats(
     known = texts.filter("doc_id IS NOT NULL")
     shards = part_count(known)
     anchors = repeated_fingerprints(known, partial(_anchors, width=width), shards, crowd)
-    # A route is one number: the anchor's place, then 31 bits of its home, then whether it is crowded.
+    # A route is one number: the anchor's place, 31 bits of its home, and whether it is crowded.
     route = F.expr("shiftleft(bigint(place), 32) + (home & 2147483647L) * 2 + int(crowded)")
     routes = anchors.filter("elsewhere").groupBy("doc_id").agg(F.collect_set(route).alias("routes"))
     cut, schema = partial(_cut_passages, width=width, shards=shards), from_arrow_schema(_STRETCH)

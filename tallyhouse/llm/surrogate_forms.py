@@ -24,7 +24,7 @@ class _Script(NamedTuple):
     male: str
     given: str
     surname: str
-    female_surname: str
+    female_surname: str = ""
 
 
 _SCRIPTS = {
@@ -32,17 +32,17 @@ _SCRIPTS = {
         "бвгдзклмнпрст", "аеиоу", "лина рина мила", "мир слав дим", "ша ня", "нов рин", "нова рина"
     ),
     "Greek": _Script(
-        "βγδκλμνπρστ", "αειο", "λία νίκη ρίνα", "λάος νίκος τρης", "ρι", "πουλος δάκης", "πούλου δάκη"
+        "βγδκλμνπρστ", "αειο", "λία νίκη ρίνα", "λάος τρης", "ρι", "πουλος δάκης", "πούλου δάκη"
     ),
     "Latin": _Script(
-        "bdfgklmnprstv", "aeiou", "lina bella nette", "bert mund rico", "ley ryn", "son ton ford", ""
+        "bdfgklmnprstv", "aeiou", "lina bella nette", "bert mund rico", "ley ryn", "son ton ford"
     ),
 }
 _FEMALE_SURNAME = "(?:а|ая|ου|[ηήα])$"
 
 
 def proposal(kind: Column, value: Column, seed: Column, attempt: int) -> Column:
-    """A surrogate for the entity. Later attempts draw from ever more values, so one will be free."""
+    """A surrogate for the entity. Later attempts draw from ever more values, until one is free."""
     swapped = _swap_characters(value, seed)
     # The first digit stays: it tells a card's network, or a mobile from a fixed line.
     number = F.concat(F.left(value, F.lit(1)), F.substr(swapped, F.lit(2)))

@@ -69,14 +69,17 @@ def describe_sets(batches: Iterable, width: int, percent: int) -> Iterator:
 
 def linked_to_leader(batches: Iterable, width: int, percent: int) -> Iterator:
     """The (node, leader) of the rows whose `text` links with `theirs`."""
+
+    def sets_of(texts: pa.Array) -> list[np.ndarray]:
+        tokens, offsets = shingle_sets(texts, width)
+        return np.split(tokens, offsets[1:-1])
+
     for batch in small_batches(batches):
         leaders = batch["theirs"].dictionary_encode()
-        own, theirs = (
-            np.split(tokens, offsets[1:-1])
-            for tokens, offsets in (shingle_sets(t, width) for t in (batch["text"], leaders.dictionary))
-        )
+        own, theirs = sets_of(batch["text"]), sets_of(leaders.dictionary)
         pairs = zip(own, (theirs[number] for number in leaders.indices.to_numpy()))
-        linked = [is_link(len(np.intersect1d(a, b, True)), len(a), len(b), percent) for a, b in pairs]
+        sizes = ((len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b)) for a, b in pairs)
+        linked = [is_link(*counts, percent) for counts in sizes]
         yield batch.select(["node", "leader"]).filter(pa.array(linked))
 
 

@@ -116,7 +116,8 @@ def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     blanks = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
     blanks = blanks[blanks >= 3]
     is_lead = np.isin(np.arange(256), _WIDE_SPACE_LEADS)
-    doubtful = (data[blanks - 1] <= ord(" ")) | is_lead[data[blanks - 2]] | is_lead[data[blanks - 3]]
+    doubtful = data[blanks - 1] <= ord(" ")
+    doubtful |= is_lead[data[blanks - 2]] | is_lead[data[blanks - 3]]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[blanks[~doubtful]] = is_cut[bounds] = True
     return np.flatnonzero(is_cut)

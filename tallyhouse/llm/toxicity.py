@@ -11,12 +11,10 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import texts_of
-from tallyhouse.llm.gru import sigmoid
 from tallyhouse.llm.toxicity_model import WITNESSES, Reading, ToxicityModel
 from tallyhouse.llm.words import Words, offsets_of, ranges, run_starts, small_batches
 from tallyhouse.sources.scratch import short_lived_scratch, stage
@@ -87,7 +85,7 @@ def _lowered(docs: DataFrame) -> DataFrame:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
-    """Labelled texts. Of copies and near copies one is used, or all their words would look toxic."""
+    """Labelled texts. Of near copies only one is used, or all their words would look toxic."""
     verdict = F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic")
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(verdict)
     clean, toxic = (

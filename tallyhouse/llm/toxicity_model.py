@@ -136,7 +136,7 @@ class ToxicityModel:
             optimiser.step(grads | {"embeddings": d_embeddings})
 
     def _known(self, reading: Reading) -> tuple[np.ndarray, np.ndarray]:
-        """The features in a reading, and their slots: 2w for word w itself, 2w + 1 for its grams."""
+        """The features in a reading, and their slots: 2w for word w, 2w + 1 for its grams."""
         grams, owners = reading.grams()
         features = pd.Index(self.features).get_indexer(np.concatenate([reading.hashes, grams]))
         slots = np.concatenate([2 * np.arange(len(reading.hashes)), 2 * owners + 1])

@@ -27,7 +27,8 @@ def fold(text: str | None) -> str:
 def prose(seed: object, length: int) -> str:
     chance = random.Random(str(seed))
     syllables = "ka lo mi re su ta ne vo pi é ñu dra".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(length))
+    words = ("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(length))
+    return " ".join(words)
 
 
 def edited(text: str, seed: object, edits: int) -> str:

@@ -11,7 +11,10 @@ from tests.llm.corpus import documents, edited, fold, odd_rows, prose, words_of
 def all_pairs(rows, width, percent):
     """Per row: doc_id, set size, least reachable doc_id and number of links."""
     split = [words_of(fold(text)) for _, text, *_ in rows]
-    sets = [{tuple(w[n : n + width]) for n in range(max(len(w) - width + 1, 1)) if w} for w in split]
+    sets = [
+        {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, 1)) if words}
+        for words in split
+    ]
     live = [n for n, row in enumerate(rows) if row[0] is not None and sets[n]]
     links = {n: set() for n in range(len(rows))}
     for a in live:

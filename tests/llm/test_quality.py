@@ -22,7 +22,8 @@ def plain_statistics(text):
 
 def test_statistics_equal_plain_counting(spark):
     distinct = [f"w{n}" for n in range(100)]
-    texts = [" ".join(distinct[:n] + distinct[:m]) for n, m in ((49, 0), (50, 0), (75, 25), (74, 25))]
+    borders = (49, 0), (50, 0), (75, 25), (74, 25)
+    texts = [" ".join(distinct[:first] + distinct[:again]) for first, again in borders]
     texts += ["a b\n\n \na b\na b \n\na b\r\n<é> #|", "a a a a", "a a a", "a b c x a b c"]
     rows = [*enumerate(texts), *odd_rows()]
     judged = QualityRules().judge(documents(spark, rows))

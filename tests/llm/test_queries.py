@@ -4,8 +4,10 @@ import pytest
 from tallyhouse.llm import definitions, queries
 from tests.support.tables import assert_same_rows
 
+DEFINED = ["exact_duplicates", "near_duplicate_classes", "repeated_passages"]
 
-@pytest.mark.parametrize("name", ["exact_duplicates", "near_duplicate_classes", "repeated_passages"])
+
+@pytest.mark.parametrize("name", DEFINED)
 def test_a_report_equals_its_definition(spark, sample, name):
     connection = duckdb.connect()
     connection.sql(f"CREATE VIEW documents AS FROM '{sample}/documents.parquet'")

@@ -37,11 +37,13 @@ def plainly_removed(rows, width):
     for doc_id, text, *_ in rows:
         own = windows(text) if doc_id is not None else []
         gone = {n + k for n, run in enumerate(own) if first[run] < doc_id for k in range(width)}
-        words = words_of(text)
-        yield doc_id, len(words), len(gone), " ".join(w for n, w in enumerate(words) if n not in gone)
+        kept = [word for n, word in enumerate(words_of(text)) if n not in gone]
+        yield doc_id, len(kept) + len(gone), len(gone), " ".join(kept)
 
 
-@pytest.mark.parametrize("width, tuning", [(13, {}), (13, {"crowd": 4, "fan_in": 3}), (2, {"crowd": 99})])
+@pytest.mark.parametrize(
+    "width, tuning", [(13, {}), (13, {"crowd": 4, "fan_in": 3}), (2, {"crowd": 99})]
+)
 def test_removal_equals_brute_force(spark, width, tuning):
     chance, passage = random.Random(1), prose("passage", 150)
     rows = [(n, f"{prose(n, n % 20)} {edited(passage, n, n % 5)}") for n in range(40, 0, -1)]
