@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences, in five stages.
+"""From raw documents to the manifest of their packed training sequences, in five stages.
 
 Each stage takes all that the one before it kept, and all but the last return the columns they were
 given, extra ones included. In all of them a null text counts as empty, texts of any length are
@@ -26,7 +26,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of similar texts, keep the smallest doc_id. Rows without one are in no class."""
+    """Of each class of similar texts, keep the smallest doc_id. Rows without one all stay."""
     return JaccardJoin(width=5, percent=75).representatives(docs)
 
 
