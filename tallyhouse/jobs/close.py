@@ -141,7 +141,8 @@ def write_order_journal(
     warehouse: Warehouse, work: Bookkeeping, extent: Extent = Extent()
 ) -> DataFrame:
     """Replace the order journal, unless a source is empty, and return the table's rows."""
-    return _replace_order_journal(warehouse.table("order_journal"), work.order_journal, work, extent)
+    table = warehouse.table("order_journal")
+    return _replace_order_journal(table, work.order_journal, work, extent)
 
 
 def write_wide_order_journal(

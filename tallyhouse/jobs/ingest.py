@@ -18,6 +18,7 @@ from tallyhouse.operators.frames import stack, tabulate
 from tallyhouse.operators.manifest import EXPORT_FOLDER
 from tallyhouse.operators.previews import merge_effects
 from tallyhouse.operators.sheets import check_sheets
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.stores import for_each_store, with_store_attributes
 from tallyhouse.operators.validation import FILE_VERSION, CheckedExports, ExportTree
 from tallyhouse.operators.verdicts import is_accepted
@@ -155,7 +156,8 @@ def store_exports(warehouse: Warehouse, exports: CheckedExports, mode: WriteMode
             again = earlier.intersect(exports.accepted.select(FILE_VERSION))
             keyed = " AND ".join(f"{c} IS NOT NULL" for c in [*layout.merge_key, layout.dated_by])
             marks = again.selectExpr("file_path", "true AS again")
-            rows = lookup_join(rows, marks, ["file_path"], "left").filter(f"again IS NULL OR {keyed}")
+            rows = lookup_join(rows, marks, ["file_path"], "left")
+            rows = rows.filter(f"again IS NULL OR {keyed}")
         rows = rows.selectExpr(layout.stored_columns)
         counts = upsert(table, rows, layout.merge_key, layout.dated_by, batch=batch)
         log.info("%s: %d rows deleted, %d added", layout.table, *counts)

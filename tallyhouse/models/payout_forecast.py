@@ -21,7 +21,7 @@ _PACE_DAYS = (21, 90)
 _FEATURES = [
     "previous",
     *(f"pace_{days}" for days in _PACE_DAYS),
-    *(f"open_{youngest}" for youngest, _ in _AGE_BANDS),
+    *(f"open_{above}" for above, _ in _AGE_BANDS),
 ]
 # The fit is drawn towards "the same as last month", which is the forecast without any history.
 _PRIOR, _RIDGE = np.eye(len(_FEATURES))[0], 0.02
@@ -99,8 +99,8 @@ def _outlooks(order_lines: DataFrame, income: DataFrame, start: str) -> DataFram
     starts = f"sequence(add_months(trunc(placed, 'month'), 1), {start}, INTERVAL 1 MONTH)"
     unpaid = "(released IS NULL OR released >= start)"
     bands = (
-        f"sum(if({unpaid} AND age > {youngest} AND age <= {oldest}, turnover, 0)) AS open_{youngest}"
-        for youngest, oldest in _AGE_BANDS
+        f"sum(if({unpaid} AND age > {above} AND age <= {up_to}, turnover, 0)) AS open_{above}"
+        for above, up_to in _AGE_BANDS
     )
     # A young store's pace is taken over the days it has existed, not over the whole horizon.
     paces = (

@@ -13,7 +13,7 @@ from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.books import ORDER_KEY
 from tallyhouse.sources.scratch import stage
 
-# What is known when an order is placed, besides its store. Its status, later times and payouts are not.
+# What is known of a new order besides its store. Its status, later times and payouts are not.
 TRAITS = {
     "shipping": "shipping_option",
     "payment": "payment_method",
@@ -57,7 +57,8 @@ def _fit(training: DataFrame, median: float) -> Callable[[DataFrame], DataFrame]
 
     fitted = encode(training).withColumns({"delay": F.lit(median), "store_effect": F.lit(0.0)})
     weight = F.expr(f"1 / (1 + pow((actual_days - delay) / {_USUAL_ERROR}, 2))")
-    effect = F.expr(f"sum(weight * (actual_days - prediction)) / (sum(weight) + {_STORE_SMOOTHING})")
+    effect = F.expr("sum(weight * (actual_days - prediction))")
+    effect /= F.sum("weight") + _STORE_SMOOTHING
     for _ in range(_REWEIGHTINGS):
         label = F.expr("actual_days - store_effect")
         examples = fitted.withColumns({"weight": weight, "label": label})

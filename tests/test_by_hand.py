@@ -130,7 +130,8 @@ def test_an_order_with_repeats_in_every_source(answer):
 
 def test_payouts_against_their_credits(answer):
     income = [payout("K1", 5), payout("K2", 5), payout("K3", 0), payout("K5", 5), payout("-", 5)]
-    wallet = [move(4, number="K1"), move(5, "fee", "K2"), move(2, number="K4"), move(5, number="K5")]
+    wallet = [move(4, number="K1"), move(5, "fee", "K2")]
+    wallet += [move(2, number="K4"), move(5, number="K5")]
     assert answer("payout_mismatches", income=income, wallet=wallet) == [
         ("A", "K1", 5, 4, -1, "amount"),
         ("A", "K2", 5, 0, -5, "no_credit"),
@@ -164,8 +165,8 @@ def test_receivables_age_up_to_the_end_of_the_reporting_day(answer):
 
 
 def test_fee_ratios_and_their_outliers(answer):
-    fees = enumerate([9, 10, 10, 15, 16, 20])
-    income = [payout(f"K{n}", 50, original_product_price=100, administration_fee=-f) for n, f in fees]
+    fees, price = enumerate([9, 10, 10, 15, 16, 20]), {"original_product_price": 100}
+    income = [payout(f"K{n}", 50, administration_fee=-fee, **price) for n, fee in fees]
     income.append(payout("K9", None, program_fee=-3))
     assert answer("fee_ratios", income=income)[-2:] == [
         ("A", "K5", 100, 20, 50, 0.2, 0.5),

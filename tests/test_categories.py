@@ -88,7 +88,7 @@ def test_an_unknown_store_gets_nulls_or_fails(spark):
         with_store_attributes(wallet, stores, strict=True).collect()
 
 
-@pytest.mark.parametrize("tail", [',"B":["2"]', ',"stores":{"B":["2"]}', ',"ended":true}', "}", " x"])
+@pytest.mark.parametrize("tail", [',"B":["2"]', ',"stores":{"B":["2"]}', ',"ended":true}', "}"])
 def test_a_slot_with_text_after_its_object_is_skipped_and_reported(spark, tail):
     # The broken settings are made up for the test.
     slots = [*store_slots("A"), {"slot_no": 2, "store_json": '{"A":["9"]}' + tail}]

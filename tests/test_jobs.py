@@ -168,8 +168,9 @@ def test_the_report_is_right_although_the_order_journal_failed(spark, warehouse,
     data = Context(spark, sample)
     stale = data.bookkeeping(DEFAULT_CALENDAR).order_journal.limit(0)
     warehouse.table("order_journal").overwrite(stale)
+    given = (data.books(), data.stores, data.labels, DEFAULT_CALENDAR)
     with failing_commits("order_journal"):
-        run = close.close_months(warehouse, data.books(), data.stores, data.labels, DEFAULT_CALENDAR)
+        run = close.close_months(warehouse, *given)
     assert list(statuses(run).values()) == ["failed", *["done"] * 4]
     expected = defined("journal_dashboard", sample)
     assert_same_rows(warehouse.table("journal_dashboard").read().select(*expected[0]), expected)
