@@ -92,7 +92,7 @@ def late_arrival(table: str, folder: str) -> dict:
 def test_shuffled_deliveries_with_stops_end_in_the_batch_result(spark, tangled, tmp_path, name):
     start, definition = STREAMS[name]
     spark = spark.newSession()
-    spark.conf.set(BUCKETS, "3")
+    spark.conf.set(BUCKETS, "5")
     landing, warehouse = tmp_path / "landing", Warehouse(spark, str(tmp_path / "warehouse"))
 
     def catch_up() -> None:
