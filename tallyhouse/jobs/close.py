@@ -133,8 +133,11 @@ def perform_close(
     # The calendar of an append lacks the older orders, so nothing can stand in for their journal.
     posted_from = ["monthly_journal", "order_journal"] if extent.append else ["monthly_journal"]
     run.perform({"journal_report": partial(write_report, warehouse, stored, labels)}, posted_from)
-    summing = partial(write_dashboard, warehouse, stored, run.results.get("journal_report"))
-    run.perform({"journal_dashboard": summing}, needs=["journal_report"])
+
+    def sum_report() -> DataFrame:
+        return write_dashboard(warehouse, stored, extent.narrow(run.results["journal_report"]))
+
+    run.perform({"journal_dashboard": sum_report}, needs=["journal_report"])
 
 
 def write_order_journal(
