@@ -158,7 +158,7 @@ def write_wide_order_journal(
 
 def write_monthly_journal(
     warehouse: Warehouse, journal: MonthlyJournal, batch: Batch | None = None
-) -> DataFrame:
+) -> None:
     """Replace the complete periods. The others keep their rows and are recorded as skipped."""
     table, skipped_table = warehouse.table("monthly_journal"), warehouse.table("skipped_periods")
     rows, periods = table.arrange(journal.rows, journal.hot.crowded), journal.periods
@@ -166,7 +166,6 @@ def write_monthly_journal(
     skipped = periods.filter("NOT complete").select(*PERIOD_KEY, "missing_sources")
     replace_periods(skipped_table, skipped, periods, batch)
     warn_about(skipped, "store-months skipped for an empty source")
-    return table.read()
 
 
 def write_report(warehouse: Warehouse, work: Bookkeeping, labels: RuleBook) -> DataFrame:

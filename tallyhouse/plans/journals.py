@@ -49,8 +49,8 @@ def monthly_journal(
 ) -> DataFrame:
     """Each store-month reconciled, every row flagged as turnover, settled or receivable."""
     data = Context(spark, folder)
-    table = close.write_monthly_journal(data.warehouse, data.bookkeeping(calendar).monthly_journal)
-    return table.drop(*INCOME_TEXTS)
+    close.write_monthly_journal(data.warehouse, data.bookkeeping(calendar).monthly_journal)
+    return data.warehouse.table("monthly_journal").read().drop(*INCOME_TEXTS)
 
 
 def reconciliation_summary(
