@@ -11,7 +11,7 @@ from tallyhouse.functions.columns import flag
 from tallyhouse.functions.money import total
 from tallyhouse.functions.wording import WITHDRAWAL_TYPE, is_withdrawal
 from tallyhouse.operators.ordered import OrderedGroups, group_max, running_sum
-from tallyhouse.operators.skew import hot_keys
+from tallyhouse.operators.skew import hot_keys, lookup_join
 from tallyhouse.sources.books import with_months
 from tallyhouse.sources.layouts import WALLET
 
@@ -46,7 +46,7 @@ def dedupe_withdrawals(wallet: DataFrame) -> DataFrame:
         "xxhash64(folder_id, date(transaction_date), amount) AS mark"
     )
     withdrawals = (
-        entries.join(marks, "mark", "left_semi")
+        lookup_join(entries, marks.distinct(), ["mark"], "left_semi")
         .groupBy(key)
         .agg(F.min_by("withdrawal", "place").alias("kept"))
         .filter("kept IS NOT NULL")

@@ -12,6 +12,7 @@ QUERIES = catalog()
 DEFINED = [name for name in QUERIES if name in portable_sql.names()]
 LOOKING_UP = [
     "journal_report",
+    "dedupe_withdrawals",
     "stream_monthly_journal",
     "order_journal_wide",
     "stream_unwithdrawn_balance",
