@@ -15,7 +15,7 @@ from tallyhouse.jobs.runs import Run, warn_about
 from tallyhouse.operators.bookkeeping import Bookkeeping
 from tallyhouse.operators.categories import RuleBook
 from tallyhouse.operators.copies import one_per_copy
-from tallyhouse.operators.frames import tabulate
+from tallyhouse.operators.frames import stack, tabulate
 from tallyhouse.operators.monthly import MonthlyJournal
 from tallyhouse.operators.reconcile import wide_order_journal
 from tallyhouse.operators.report import dashboard, journal_report
@@ -200,13 +200,30 @@ def close_summary(warehouse: Warehouse, stores: DataFrame, calendar: Calendar) -
     return summary.withColumn("skipped", F.col("monthly_rows") == 0)
 
 
+def table_totals(warehouse: Warehouse) -> DataFrame:
+    """Rows and money of the five tables per store and report month, or 'ALL' if there is none."""
+    figures = [
+        table.read().selectExpr(
+            f"'{name}' AS table_name",
+            "folder_id",
+            "report_month" if table.partition_by in PERIOD_KEY else "'ALL' AS report_month",
+            f"{'value_total' if name in _VALUE_TOTALS else 'o_total_product_price'} AS amount",
+        )
+        for name, table in warehouse.stored_tables().items()
+        if name in _ROW_COUNTS
+    ]
+    return stack(figures).groupBy("table_name", *PERIOD_KEY).agg(
+        F.count("*").alias("row_count"), total("amount").alias("amount_total")
+    )
+
+
 def _replace_order_journal(
     table: Table, rows: DataFrame, work: Bookkeeping, extent: Extent
 ) -> DataFrame:
     if empty := work.order_scope.empty_sources:
         log.warning("no %s rows in the date range; %s is unchanged", " or ".join(empty), table.path)
     elif extent.append:
-        upsert(table, rows, ORDER_KEY)
+        log.info("%s: %d rows deleted, %d added", table.path, *upsert(table, rows, ORDER_KEY))
     elif extent.stores is not None and table.exists():
         replace_stores(table, rows, extent.stores)
     else:

@@ -1,6 +1,8 @@
 """The whole scheduled cycle, from new export files to the dashboard."""
 
-from tallyhouse.jobs.close import perform_close
+from dataclasses import replace
+
+from tallyhouse.jobs.close import Extent, perform_close
 from tallyhouse.jobs.ingest import WriteMode, finish_loading, load_tasks
 from tallyhouse.jobs.runs import Run
 from tallyhouse.operators.categories import RuleBook
@@ -15,6 +17,7 @@ def run_cycle(
     labels: RuleBook,
     calendar: Calendar,
     mode: WriteMode | str = WriteMode.MERGE,
+    extent: Extent = Extent(),
 ) -> Run:
     """Merge the exports into the source tables, then close the calendar's months from them.
 
@@ -22,7 +25,8 @@ def run_cycle(
     months are not closed unless all three merges succeeded.
     """
     run = Run(warehouse, "cycle")
+    tree = replace(tree, stores=extent.narrow(tree.stores))
     merges = load_tasks(warehouse, tree, WriteMode(mode))
     run.perform(merges)
-    perform_close(run, warehouse.books(), tree.stores, labels, calendar, needs=merges)
+    perform_close(run, warehouse.books(), tree.stores, labels, calendar, merges, extent)
     return finish_loading(run, mode)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
+from tallyhouse.functions.periods import month_of
 from tallyhouse.functions.wording import names_an_order
 from tallyhouse.operators.copies import COPIES, count_copies, with_copies
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.monthly import month_scope
 from tallyhouse.operators.postings import POSTS_PAYOUT
 from tallyhouse.sources.books import ORDER_KEY, PERIOD_KEY, Books
-from tallyhouse.sources.layouts import KINDS, LAYOUTS
+from tallyhouse.sources.layouts import KINDS, LAYOUTS, Form
 
 
 def misposted_payouts(postable: DataFrame, income: DataFrame, months: Sequence[str]) -> DataFrame:
@@ -77,3 +78,20 @@ def skipped_money(books: Books, stores: DataFrame, months: Sequence[str]) -> Dat
         .select(*PERIOD_KEY, reason.alias("reason"), *sums)
         .filter("reason IS NOT NULL")
     )
+
+
+def totals_by_time(books: Books) -> DataFrame:
+    """Rows, span and money of each source per store and month, by each of its time columns."""
+    dated = []
+    for rows, layout in zip(books, LAYOUTS):
+        times = ", ".join(f"'{name}', {name}" for name in layout.names(Form.TIME))
+        kind, amount = f"'{layout.kind}' AS kind", f"{layout.control_amount} AS amount"
+        moments = f"explode(map({times})) AS (time_column, moment)"
+        dated.append(rows.selectExpr(kind, moments, "folder_id", amount))
+    month = F.coalesce(month_of("moment"), F.lit("none")).alias("month")
+    return stack(dated).groupBy("kind", "time_column", "folder_id", month).agg(
+        F.count("*").alias("row_count"),
+        F.min("moment").alias("first_time"),
+        F.max("moment").alias("last_time"),
+        total("amount").alias("amount_total"),
+    )

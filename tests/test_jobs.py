@@ -201,9 +201,11 @@ def test_an_append_keeps_the_orders_before_its_start_date(spark, sample):
         work = Context(spark, sample).bookkeeping(replace(DEFAULT_CALENDAR, **dates))
         return grouped(rows_of(work.order_journal), "folder_id", "order_number")
 
-    old, new = journal(run_date=date(2025, 1, 31)), journal(start_date=date(2025, 1, 1))
+    old, new = journal(run_date=date(2024, 12, 31)), journal(start_date=date(2024, 12, 1))
     replaced = {tuple(map(str.upper, key)) for key in new}
     kept = [rows for key, rows in old.items() if tuple(map(str.upper, key)) not in replaced]
     assert 0 < len(kept) < len(old)
     expected = [row for rows in (*kept, *new.values()) for row in rows]
-    assert_same_rows(operations.order_journal_append(spark, sample), expected)
+    appended = operations.order_journal_append(spark, sample).filter("journal = 'order'")
+    appended = appended.drop("journal").withColumnRenamed("wallet_amount", "w_amount")
+    assert_same_rows(appended, pick(expected, appended.columns))
