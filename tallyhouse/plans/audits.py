@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.wording import names_an_order
-from tallyhouse.operators import audits, matching, orders, payouts
+from tallyhouse.operators import audits, matching, orders, payouts, products
 from tallyhouse.plans.context import Context
 from tallyhouse.sources.books import ORDER_KEY
 
@@ -95,3 +95,9 @@ def settlement_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _income(spark: SparkSession, folder: str) -> DataFrame:
     return Context(spark, folder).read("income_released")
+
+
+def product_proceeds(spark: SparkSession, folder: str) -> DataFrame:
+    """What each product sold per store and month, with its share of fees and payouts."""
+    order_lines, income, _ = Context(spark, folder).books()
+    return products.product_proceeds(order_lines, income)

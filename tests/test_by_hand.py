@@ -185,6 +185,16 @@ def test_payouts_that_do_not_add_up_or_hold_unposted_charges(answer):
     assert answer("unposted_charges", income=income) == [("A", "202401", 2, -2, 0, -1, 0, -3)]
 
 
+def test_lines_share_their_order_by_price_or_else_equally(answer):
+    sold = [("K1", 30, "a"), ("K1", 10, None), ("K2", -1, "a"), ("K2", None, None), ("K3", 7, "a")]
+    lines = [line(*sale) | {"sku_reference_number": sku, "quantity": 1} for *sale, sku in sold]
+    income = [payout("K1", 32, program_fee=-8), payout("K2", 6)]
+    assert answer("product_proceeds", lines=lines, income=income) == [
+        ("A", "202401", "", 2, 2, 0, 10, 0, 2.0, 11.0),
+        ("A", "202401", "a", 3, 3, 0, 36, 7, 6.0, 27.0),
+    ]
+
+
 def test_cohorts_count_calendar_months(answer):
     released = [datetime(2023, 12, 31), datetime(2025, 1, 31), datetime(2025, 2, 1), None]
     income = [payout("K1", 2**n, time) for n, time in enumerate(released)] + [payout("-", 99)]
