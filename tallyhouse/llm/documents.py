@@ -1,7 +1,10 @@
 """What the operators have in common on the DataFrame side."""
 
-from collections.abc import Sequence
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_ROWS = 500_000
 _TEXT_BYTES_PER_PART = 4 << 20
 _SPLIT_GROUPS_ABOVE = 1000
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -46,6 +50,25 @@ def texts_of(docs: DataFrame, *more: str | Column) -> DataFrame:
     return docs.select(doc_id, row_key("text"), text_or_empty().alias("text"), *more)
 
 
+def map_texts(texts: DataFrame, function: Callable[[Iterable], Iterator], schema: str) -> DataFrame:
+    """`mapInArrow` for wide rows, with little memory outside the executor's heap.
+
+    A batch is held several times over on its way to Python, so a session that sets no size for
+    them gets a small one. Workers outlive their tasks, and hand back what a task has freed.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(ARROW_BATCH_BYTES, None) is None:
+        settings.set(ARROW_BATCH_BYTES, str(_TEXT_BYTES_PER_PART))
+
+    def task(batches: Iterable) -> Iterator:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(0)
+
+    return texts.mapInArrow(task, schema)
+
+
 def part_count(docs: DataFrame) -> int:
     """Into how many parts to hash work that grows with the texts, so that each fits in memory."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

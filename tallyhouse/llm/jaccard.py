@@ -18,7 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import broadcast_if_short, kept_rows, part_count, texts_of
+from tallyhouse.llm.documents import broadcast_if_short, kept_rows, map_texts, part_count, texts_of
 from tallyhouse.llm.repeats import repeated_fingerprints
 from tallyhouse.llm.token_groups import (
     GROUP_CONTENT,
@@ -67,7 +67,7 @@ class JaccardJoin:
         """
         texts = texts_of(docs)
         describe = partial(describe_sets, width=self.width, percent=self.percent)
-        rows = stage(texts.mapInArrow(describe, _SET_SCHEMA), "set-digests")
+        rows = stage(map_texts(texts, describe, _SET_SCHEMA), "set-digests")
         linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
         sets = (
             rows.filter(linkable)
@@ -168,7 +168,7 @@ class JaccardJoin:
         theirs = members.selectExpr("node AS leader", "text AS theirs")
         compared = pairs.join(members, "node").join(theirs, "leader")
         compare = partial(linked_to_leader, width=self.width, percent=self.percent)
-        return component_roots(compared.mapInArrow(compare, "node bigint, leader bigint"))
+        return component_roots(map_texts(compared, compare, "node bigint, leader bigint"))
 
     def _groups(
         self, nodes: DataFrame, members: DataFrame, families: DataFrame | None
@@ -207,7 +207,8 @@ class JaccardJoin:
             F.struct(*GROUP_CONTENT).alias("content"),
             "shared",
         )
-        prefixes = described.mapInArrow(
+        prefixes = map_texts(
+            described,
             partial(prefix_tokens, percent=self.percent),
             "group bigint, party bigint, smallest bigint, largest bigint, weight int, "
             "token bigint, asks boolean",
@@ -235,7 +236,8 @@ class JaccardJoin:
         visits = candidates.join(contents.toDF("guest_id", "guest"), "guest_id")
         between = visits.join(contents.toDF("host_id", "host"), "host_id").select("guest", "host")
         within = groups.filter("NOT connected").select(content, content)
-        return between.union(within).mapInArrow(
+        return map_texts(
+            between.union(within),
             partial(open_groups, percent=self.percent),
             "node bigint, reached bigint, partners bigint",
         )

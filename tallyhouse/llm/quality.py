@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import group_key, kept_rows, row_key, text_or_empty
+from tallyhouse.llm.documents import group_key, kept_rows, map_texts, row_key, text_or_empty
 from tallyhouse.llm.mcd import chi_square_quantile, robust_estimates, squared_distance
 from tallyhouse.llm.words import WHITESPACE, Words, offsets_of, raw_bytes, small_batches
 from tallyhouse.operators.skew import lookup_join
@@ -68,7 +68,7 @@ class QualityRules:
         )
         # On a binary grid, sums are exact in any order, so that every run gives the same verdicts.
         axes = (F.expr(f"rint({axis} / {unit} * 16) / 16") for axis, unit in _COORDINATES.items())
-        measured = texts.mapInArrow(_measure, ", ".join(schema)).withColumns(
+        measured = map_texts(texts, _measure, ", ".join(schema)).withColumns(
             {"base_failed": failed, "point": F.when(~failed, F.array(*axes))}
         )
         measured = stage(measured, "text-statistics")

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallyhouse.llm.documents import map_texts
 from tallyhouse.llm.words import run_starts, scrambled, small_batches
 
 # A fingerprint with this many occurrences is crowded: they should not be gathered in one task.
@@ -39,9 +40,8 @@ def repeated_fingerprints(
     local_crowd = min(crowd, max(2, int(_ENTRIES_PER_DEAL / (buckets * _DEALS_PER_BUCKET))))
     deal = partial(_deal, fingerprinter=fingerprinter, buckets=buckets, crowd=local_crowd)
     # The sort makes a task that runs again deal its entries exactly as it did before.
-    blocks = texts.sortWithinPartitions("doc_id", "row_key").mapInArrow(
-        deal, "bucket bigint, block binary"
-    )
+    in_order = texts.sortWithinPartitions("doc_id", "row_key")
+    blocks = map_texts(in_order, deal, "bucket bigint, block binary")
     return blocks.groupBy("bucket").applyInArrow(
         lambda bucket: _repeats(bucket, crowd),
         "doc_id bigint, place int, mark int, crowded boolean, elsewhere boolean, home int",

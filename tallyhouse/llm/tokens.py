@@ -1,19 +1,22 @@
 """Turns documents into pieces of token ids that fit a training sequence."""
 
 import json
+import os
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.documents import texts_of
+from tallyhouse.llm.documents import map_texts, texts_of
 from tallyhouse.llm.words import cut_bytes, offsets_of, ranges, raw_bytes, small_batches
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 500_000, 32
+_WORDS_PER_CALL = 2000
 # First bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -33,8 +36,10 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
 
     def cut(batches: Iterable) -> Iterator:
         if "encoder" not in shared.value:
+            # A task has one core, and every further thread would keep a heap of its own.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        for batch in small_batches(batches, 4 << 20):
+        for batch in small_batches(batches, 5 << 20):
             ids, bounds = shared.value["encoder"].encode(batch["text"])
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             counts = -(-sizes // capacity)
@@ -50,7 +55,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
             })
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return texts_of(docs).drop("row_key").mapInArrow(cut, schema)
+    return map_texts(texts_of(docs).drop("row_key"), cut, schema)
 
 
 class Encoder:
@@ -65,7 +70,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _starts_tokens_at_blanks(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the offsets between texts."""
@@ -73,21 +78,29 @@ class Encoder:
         if self._by_word:
             cuts = _word_cuts(data, bounds)
             words = cut_bytes(data, cuts).dictionary_encode()
-            encoded = self._remembered(words.dictionary.to_numpy(False)).take(words.indices)
+            encoded = self._remembered(words.dictionary).take(words.indices)
         else:
             cuts, encoded = bounds, self._encode_each(cut_bytes(data, bounds).to_pylist())
         ids, offsets = raw_bytes(encoded)
         return ids.view("<u4"), offsets[np.searchsorted(cuts, bounds)] // 4
 
-    def _remembered(self, words: np.ndarray) -> pa.Array:
-        encoded = np.fromiter(map(self._known.get, words), object, len(words))
-        new = np.flatnonzero(~encoded.astype(bool))
-        for some in np.array_split(new, len(new) // 10_000 + 1):
-            encoded[some] = self._encode_each(words[some]).to_numpy(False)
-        if len(self._known) < _REMEMBERED_WORDS:
-            learned = zip(words[new], encoded[new])
-            self._known.update(pair for pair in learned if len(pair[0]) <= 32)
-        return pa.array(encoded, pa.large_binary())
+    def _remembered(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. In Arrow arrays, known ones take a fraction of a dict."""
+        wanted = pc.index_in(self._known_words, value_set=words)
+        is_new = np.ones(len(words), bool)
+        is_new[known := wanted.drop_null().to_numpy()] = False
+        new = words.filter(is_new)
+        lots = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
+        fresh = (self._encode_each(lot.to_pylist()) for lot in lots)
+        encoded = pa.concat_arrays([self._known_ids.filter(wanted.is_valid()), *fresh])
+        if len(self._known_words) < _REMEMBERED_WORDS:
+            short = pc.less_equal(pc.binary_length(new), _LONGEST_REMEMBERED)
+            learned = encoded.slice(len(known)).filter(short)
+            self._known_words = pa.concat_arrays([self._known_words, new.filter(short)])
+            self._known_ids = pa.concat_arrays([self._known_ids, learned])
+        places = np.empty(len(words), np.int64)
+        places[np.concatenate([known, np.flatnonzero(is_new)])] = np.arange(len(words))
+        return encoded.take(places)
 
     def _encode_each(self, texts: Iterable[bytes]) -> pa.Array:
         decoded = [text.decode(errors="replace") for text in texts]
