@@ -135,12 +135,15 @@ def load_exports(
     return exports
 
 
-def store_exports(warehouse: Warehouse, exports: CheckedExports, mode: WriteMode) -> None:
+def store_exports(
+    warehouse: Warehouse, exports: CheckedExports, mode: WriteMode
+) -> DataFrame | None:
     """Replace the exports' table with the accepted rows, or merge them into it.
 
     The table stays as it is when no file is accepted, or when it has just merged these very files.
     Rows with a null in their key replace nothing, so they are taken only the first time that their
     file is merged. A restart thus doubles no row, even if further files have arrived.
+    Returns the rows that a merge has added, or None if there was no merge.
     """
     layout = exports.layout
     table, batch = warehouse.table(layout.table), Batch("exports", exports.fingerprint)
@@ -161,6 +164,8 @@ def store_exports(warehouse: Warehouse, exports: CheckedExports, mode: WriteMode
         rows = rows.selectExpr(layout.stored_columns)
         counts = upsert(table, rows, layout.merge_key, layout.dated_by, batch=batch)
         log.info("%s: %d rows deleted, %d added", layout.table, *counts)
+        return rows
+    return None
 
 
 def append_sheets(

@@ -130,7 +130,8 @@ class ExportTree:
         files = of_kind(self.files, layout.kind)
         listing = loadable_exports(files)
         if self.loaded is not None:
-            listing = listing.join(self.loaded, FILE_VERSION, "left_anti")
+            same = [listing[name].eqNullSafe(self.loaded[name]) for name in FILE_VERSION]
+            listing = listing.join(self.loaded, same, "left_anti")
         if self.files_per_folder is not None:
             _warn_beyond_limit(listing, self.files_per_folder, layout.kind)
             listing = newest_exports(listing, self.files_per_folder)

@@ -4,9 +4,11 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.jobs import ingest
+from tallyhouse.jobs.arrivals import load_arrivals
 from tallyhouse.jobs.ingest import WriteMode
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.overlaps import overlap_groups
@@ -30,6 +32,20 @@ def ingest_run(
     return ingest.ingest_summary(run, data.stores)
 
 
+def incremental_ingest(
+    spark: SparkSession, folder: str, first_run_at: str = "2025-04-15"
+) -> DataFrame:
+    """What two scheduled loads do: one of the exports from before a time, and one of the rest."""
+    data = Context(spark, folder)
+    ingest.adopt_books(data.warehouse, data.books())
+    early = F.col("modified_at") < F.lit(first_run_at).cast("timestamp_ntz")
+    trees = (replace(data.exports, files=data.exports.files.filter(early)), data.exports)
+    return stack([
+        load_arrivals(data.warehouse, tree).select(F.lit(run_no).alias("run_no"), "*")
+        for run_no, tree in enumerate(trees, 1)
+    ])
+
+
 def export_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every export picked for loading. Rejected files are quarantined."""
     checked = _validate_all(Context(spark, folder))

@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 
 from tallyhouse.jobs import ingest
+from tallyhouse.jobs.arrivals import load_arrivals
 from tallyhouse.operators.overlaps import overlap_groups
 from tallyhouse.plans import loading
 from tallyhouse.plans.context import Context
@@ -215,6 +216,33 @@ def test_an_incremental_load_reads_each_accepted_file_once(spark, warehouse, tmp
     assert load("started_over", first, second) == ("ab", [1, 2])
 
 
+def test_scheduled_loads_take_each_file_once_and_survive_a_stop(spark, warehouse, tmp_path):
+    def load(name: str, *files: dict) -> tuple:
+        """Files taken and rejected, rows deleted, added and stored, and the stored amount."""
+        report = load_arrivals(warehouse, tree_of(spark, tmp_path / name, list(files)))
+        return report.filter("kind = 'wallet' AND folder_id = 'A'").first()[2:]
+
+    # These rows have nulls in their key, so loading a file twice would double them.
+    first, bad = statement("a", "1"), statement("c", "x")
+    undated, late = statement("b", "2") | {"modified_at": None}, statement("d", "4")
+    assert load("first", first, bad) == (2, 1, 0, 1, 1, 1)
+    with failing_commits("loaded_files"), pytest.raises(RuntimeError):
+        load("stopped", first, bad, undated)
+    assert load("restarted", first, bad, undated, late) == (2, 0, 0, 1, 3, 7)
+    assert load("idle", first, bad, undated, late) == (0, 0, 0, 0, 3, 7)
+    quarantine = warehouse.table("rejected_files").read()
+    assert quarantine.select("file_path", "verdict").collect() == [(bad["file_path"], "bad_number")]
+
+
+def test_two_scheduled_loads_take_what_one_full_load_does(spark, sample):
+    runs = loading.incremental_ingest(spark, sample).collect()
+    verdicts = loading.export_validation(spark, sample).collect()
+    assert sum(run.files_taken for run in runs) == len(verdicts)
+    assert sum(run.rows_added for run in runs) == sum(file.data_rows or 0 for file in verdicts)
+    assert {run.run_no for run in runs if run.rows_deleted > 0} == {1, 2}
+    assert min(run.rows_deleted for run in runs) >= 0
+
+
 def test_a_dialect_names_the_marketplace_and_its_time_formats(strained, tmp_path):
     times = ["10/03/2024 02:30", "2024-03-10 02:30", "31/02/2024 02:30"]
     grid = export_grid(ORDERS, [{"platform_discount": "1.500", "payment_time": t} for t in times])
