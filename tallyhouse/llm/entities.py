@@ -42,6 +42,7 @@ TITLES = {
 }
 
 _START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
+_IDENTIFIER_SIGN = "[0-9@]"
 _NAME_PART = r"\p{Lu}(?:\p{Ll}{1,30}+|(?='))(?:['-]?\p{Lu}\p{Ll}{1,30}+){0,2}"
 
 
@@ -75,7 +76,14 @@ def person_names(text: Column) -> Column:
 
 def may_hold_entities(text: Column, names: Column) -> Column:
     """A quick test that spares most texts the full pattern: all identifiers need one of these."""
-    return text.rlike("[0-9@]") | (F.size(names) > 0)
+    return text.rlike(_IDENTIFIER_SIGN) | (F.size(names) > 0)
+
+
+def holds_entities(text: Column) -> Column:
+    """Whether the text has an identifier or a name in it. A null text has none."""
+    identifier = f"{_START}(?:{'|'.join(IDENTIFIERS.values())}){_END}"
+    has_identifier = text.rlike(_IDENTIFIER_SIGN) & text.rlike(identifier)
+    return F.coalesce(has_identifier | (F.size(person_names(text)) > 0), F.lit(False))
 
 
 def mention_pattern(names: Column) -> Column:

@@ -37,11 +37,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     text, replacements = F.col("text"), F.col("replacements")
     gaps = F.split(text, entities.mention_pattern(entities.person_names(text)))
     pieces = F.zip_with(gaps, replacements, lambda gap, new: F.concat_ws("", gap, new["surrogate"]))
-    return texts.alias("texts").join(edits.alias("edits"), same, "left").select(
+    # Most texts hold nothing to replace. Searching them again keeps them out of the shuffle.
+    affected = entities.holds_entities(text)
+    rewritten = texts.filter(affected).alias("texts").join(edits.alias("edits"), same, "left").select(
         "texts.doc_id",
         F.when(replacements.isNull(), text).otherwise(F.array_join(pieces, "")).alias("text"),
         F.coalesce(replacements, F.array()).alias("replacements"),
     )
+    return rewritten.union(texts.filter(~affected).select("doc_id", text, F.array()))
 
 
 def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
