@@ -172,7 +172,7 @@ def write_report(warehouse: Warehouse, work: Bookkeeping, labels: RuleBook) -> D
     """Replace the posted lines of the report months that have a monthly journal."""
     table = warehouse.table("journal_report")
     # A row becomes several wider lines, so it goes to its writer first and is posted there.
-    rows = table.arrange(one_per_copy(work.dated), work.hot_orders.crowded)
+    rows = table.arrange(one_per_copy(work.dated, like=work.collected), work.hot_orders.crowded)
     replace_periods(table, journal_report(rows, labels), work.reported_periods, arranged=True)
     return table.read(work.calendar.report_months)
 

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COPIES = "copies"
+# A row with more copies than this is cut into portions, which different tasks make.
+_PORTION = 1024
 
 
 def with_copies(rows: DataFrame) -> DataFrame:
@@ -17,8 +19,16 @@ def with_copies(rows: DataFrame) -> DataFrame:
     return rows if COPIES in rows.columns else rows.selectExpr("*", f"1L AS {COPIES}")
 
 
-def one_per_copy(rows: DataFrame) -> DataFrame:
-    """The rows themselves, for a result that lists them."""
+def one_per_copy(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """The rows themselves, for a result that lists them.
+
+    If some have many copies, all tasks share in making them. Pass as `like` something cheaper to
+    scan than `rows` that holds the same counts.
+    """
+    if not (rows if like is None else like).filter(F.col(COPIES) > _PORTION).isEmpty():
+        left = F.expr(f"explode(sequence({COPIES}, 1, -{_PORTION}))")
+        rows = rows.withColumn(COPIES, left).withColumn(COPIES, F.least(COPIES, F.lit(_PORTION)))
+        rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return rows.withColumn(COPIES, F.expr(f"explode(sequence(1, {COPIES}))")).drop(COPIES)
 
 

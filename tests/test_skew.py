@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import ordered, skew
+from tallyhouse.operators.copies import one_per_copy
 from tallyhouse.operators.ordered import OrderedGroups
 from tests.support.tables import assert_same_rows
 
@@ -124,3 +125,11 @@ def test_a_task_that_gets_its_rows_in_another_order_salts_them_alike(strained):
     hot, salts = skew.hot_keys(rows, ["key"]), strained.range(1000).toDF(skew.SALT)
     arrivals = [rows, strained.createDataFrame(rows.collect()[::-1], rows.schema).coalesce(1)]
     assert_same_rows(*(skew.with_salt(rows, hot).join(salts, skew.SALT) for rows in arrivals))
+
+
+def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
+    counts = {"one": 1, "full portion": 1024, "one more": 1025, None: 200_000}
+    rows = spark.createDataFrame([*counts.items()], "key string, copies bigint").coalesce(1)
+    made = one_per_copy(rows)
+    assert made.columns == ["key"] and dict(made.groupBy("key").count().collect()) == counts
+    assert max(size for _, size in made.groupBy(F.spark_partition_id()).count().collect()) < 30_000
