@@ -51,8 +51,8 @@ def rows_of(result: DataFrame) -> list[dict]:
 
 def run_sql(statement: str, folder: str | Path) -> list[dict]:
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+    for table in Path(folder).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return connection.sql(statement).to_arrow_table().to_pylist()
 
 
