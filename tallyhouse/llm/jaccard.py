@@ -155,7 +155,11 @@ class JaccardJoin:
         )
 
     def _families(self, nodes: DataFrame, members: DataFrame) -> DataFrame | None:
-        """(node, root) of the sets that are connected through leaders of overfull keys, if any."""
+        """(node, root) of the sets that are connected through leaders of overfull keys, if any.
+
+        A root is listed as a member of its own family. In any other group it would lend that group
+        the family's party, and groups of one party are never compared.
+        """
         keyed = nodes.select("node", "load", "centrality", F.explode("keys").alias("key"))
         crowds = keyed.groupBy("key").agg(
             F.max_by("node", "centrality").alias("leader"),
@@ -168,7 +172,8 @@ class JaccardJoin:
         theirs = members.selectExpr("node AS leader", "text AS theirs")
         compared = pairs.join(members, "node").join(theirs, "leader")
         compare = partial(linked_to_leader, width=self.width, percent=self.percent)
-        return component_roots(map_texts(compared, compare, "node bigint, leader bigint"))
+        joined = component_roots(map_texts(compared, compare, "node bigint, leader bigint"))
+        return joined.union(joined.selectExpr("root AS node", "root").distinct())
 
     def _groups(
         self, nodes: DataFrame, members: DataFrame, families: DataFrame | None

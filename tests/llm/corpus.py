@@ -38,6 +38,15 @@ def edited(text: str, seed: object, edits: int) -> str:
     return " ".join(words)
 
 
+def crowd_with_chains(seed: object) -> list[tuple]:
+    """More near copies than a group holds, and edits of edits that have a single link each."""
+    base = prose(seed, 1000)
+    copies = [edited(base, (seed, "copy", n), 1) for n in range(160)]
+    bridges = [edited(base, (seed, "bridge", n), 20) for n in range(6)]
+    outliers = [edited(text, (seed, "outlier", n), 20) for n, text in enumerate(bridges)]
+    return [*enumerate(copies + bridges + outliers)]
+
+
 def odd_rows() -> list[tuple]:
     """Nulls, blanks, unusual spaces, very long texts and words, and repeated rows and ids."""
     twice, long = prose("twice", 70), prose("long", 60_000)

@@ -5,7 +5,7 @@ import pytest
 
 from tallyhouse.llm import documents as common
 from tallyhouse.llm.jaccard import JaccardJoin
-from tests.llm.corpus import documents, edited, fold, odd_rows, prose, words_of
+from tests.llm.corpus import crowd_with_chains, documents, edited, fold, odd_rows, prose, words_of
 
 
 def all_pairs(rows, width, percent):
@@ -48,6 +48,13 @@ def test_classes_equal_brute_force(spark, join):
     assert Counter(map(tuple, result)) == Counter(row[:3] for row in all_pairs(rows, 5, 75))
 
 
+def test_edits_of_edits_join_the_class_of_an_overfull_group(spark):
+    rows = crowd_with_chains("first") + [(1000 + n, text) for n, text in crowd_with_chains("other")]
+    result = JaccardJoin().classes(documents(spark, rows)).drop("row_key").collect()
+    assert {row.component_id for row in result} == {0, 1000}
+    assert Counter(map(tuple, result)) == Counter(row[:3] for row in all_pairs(rows, 5, 75))
+
+
 @pytest.mark.parametrize("width, percent", [(5, 75), (2, 40)])
 def test_every_single_link_is_found(spark, width, percent):
     rows, join = tricky_rows(), JaccardJoin(width, percent, group_tokens=2000)
