@@ -2,7 +2,7 @@ from collections import Counter
 
 import corpus_pipeline
 from tallyhouse.sources.scratch import stage
-from tests.llm.corpus import documents, edited, odd_rows, prose
+from tests.llm.corpus import crowd_with_chains, documents, edited, odd_rows, prose
 
 
 def test_each_stage_takes_effect(spark):
@@ -25,6 +25,12 @@ def test_each_stage_takes_effect(spark):
     assert packed == mixed
 
 
+def test_an_overfull_group_with_chained_variants_leaves_one_document(spark):
+    docs = documents(spark, crowd_with_chains("first"))
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "unused")
+    assert [row.doc_id for row in kept.collect()] == [0]
+
+
 def test_no_rows(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
