@@ -22,7 +22,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep one row: that with the largest doc_id, a null one being the smallest."""
-    return DigestIndex(spark, scratch_path(spark, "digest-index")).new_documents(docs)
+    index = DigestIndex(spark, scratch_path(spark, "digest-index"))
+    return index.new_documents(docs, installments=2)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ class DigestIndex:
 
         A text that the index knows keeps its earlier keep_id. group_size counts this delivery's
         rows. A large one can go in as several `installments`, ranges of doc_id from the top, so
-        that a stop loses only the one under way. That does not change the result.
+        that a stop loses only the one under way. Each is grouped by itself, and the index turns
+        away the texts that an earlier one brought. That does not change the result.
         """
         digests = texts_of(docs).select(
             "doc_id",
@@ -56,16 +57,21 @@ class DigestIndex:
             F.monotonically_increasing_id().alias("row_no"),
         )
         rows = stage(digests, "digests")
-        groups = rows.groupBy("digest").agg(
+        groups = rows.groupBy(_installment(rows, installments).alias("installment"), "digest").agg(
             F.max("doc_id").alias("last_id"),
             F.max_by("row_no", F.coalesce("doc_id", F.lit(_SMALLEST_ID))).alias("last_row"),
-            F.count("*").alias("group_size"),
+            F.count("*").alias("copies"),
         )
         groups = stage(groups, "digest-groups")
+        totals = self._bucketed(groups).groupBy("digest").agg(
+            F.min_by("last_row", "installment").alias("last_row"),
+            F.sum("copies").alias("group_size"),
+        )
         with self._table() as table:
-            for part in _from_the_top(groups, installments):
+            for number in range(installments):
+                part = groups.filter(F.col("installment") == number)
                 self._unseen(part, table).write.insertInto(table)
-            indexed = self._bucketed(groups).join(self.spark.table(table).hint("merge"), "digest")
+            indexed = totals.join(self.spark.table(table).hint("merge"), "digest")
             keepers = stage(indexed, "keepers")
         return rows.join(keepers, "digest").selectExpr(
             "doc_id",
@@ -76,9 +82,9 @@ class DigestIndex:
             "lower(hex(digest)) AS text_sha256",
         )
 
-    def new_documents(self, docs: DataFrame) -> DataFrame:
+    def new_documents(self, docs: DataFrame, installments: int = 1) -> DataFrame:
         """Add a delivery, and return its rows that stay, with all their columns."""
-        return kept_rows(docs, self.admit(docs), once=True)
+        return kept_rows(docs, self.admit(docs, installments), once=True)
 
     @contextmanager
     def _table(self) -> Iterator[str]:
@@ -106,11 +112,10 @@ class DigestIndex:
         return offered.join(self.spark.table(table).hint("merge"), "digest", "left_anti")
 
 
-def _from_the_top(groups: DataFrame, count: int) -> list[DataFrame]:
-    """The groups in `count` equal ranges of their last_id, the highest first."""
+def _installment(rows: DataFrame, count: int) -> Column:
+    """A row's number among `count` equal ranges of doc_id: 0 for the highest, the last for null."""
     if count == 1:
-        return [groups]
-    low, high = (float(end or 0) for end in groups.agg(F.min("last_id"), F.max("last_id")).first())
-    depth = F.try_divide(high - F.col("last_id"), F.lit(high - low))
-    number = F.least(F.floor(depth * count), F.lit(count - 1))
-    return [groups.filter(number == n) for n in range(count)]
+        return F.lit(0)
+    low, high = (float(end or 0) for end in rows.agg(F.min("doc_id"), F.max("doc_id")).first())
+    depth = F.try_divide(high - F.col("doc_id"), F.lit(high - low))
+    return F.least(F.floor(depth * count), F.lit(count - 1))

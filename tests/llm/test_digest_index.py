@@ -22,6 +22,27 @@ def test_installments_give_the_plain_result(spark, tmp_path):
     assert Counter(map(tuple, result.drop("row_key").collect())) == expected
 
 
+def test_the_index_removes_the_copies_that_span_installments(spark, tmp_path, monkeypatch):
+    index, merges = DigestIndex(spark, str(tmp_path)), []
+
+    def watched(groups, table):
+        unseen = DigestIndex._unseen(index, groups, table)
+        merges.append([{row.last_id for row in rows.collect()} for rows in (groups, unseen)])
+        return unseen
+
+    monkeypatch.setattr(index, "_unseen", watched)
+    docs = documents(spark, [(1, "a"), (2, "a"), (3, "b"), (8, "A"), (9, "c")])
+    result = index.admit(docs, installments=2).select("doc_id", "keep_id", "group_size", "kept")
+    assert merges == [[{8, 9}, {8, 9}], [{2, 3}, {3}]]
+    assert sorted(result.collect()) == [
+        (1, 8, 3, False),
+        (2, 8, 3, False),
+        (3, 3, 1, True),
+        (8, 8, 3, True),
+        (9, 9, 1, True),
+    ]
+
+
 def test_the_index_outlives_its_session_and_a_delivery_can_be_repeated(spark, tmp_path):
     first = DigestIndex(spark, str(tmp_path), buckets=2)
     assert verdicts(first, [(1, "a"), (2, "A")]) == [(1, 2, 2, False), (2, 2, 2, True)]
