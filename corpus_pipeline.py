@@ -1,4 +1,4 @@
-"""From raw documents to the manifest of their packed training sequences, in five stages.
+"""From raw documents to their token ids, placed in training sequences, in five stages.
 
 Each stage takes all that the one before it kept, and all but the last return the columns they were
 given, extra ones included. In all of them a null text counts as empty, texts of any length are
@@ -11,7 +11,7 @@ from tallyhouse.llm.digest_index import DigestIndex
 from tallyhouse.llm.documents import read_table
 from tallyhouse.llm.jaccard import JaccardJoin
 from tallyhouse.llm.quality import QualityRules
-from tallyhouse.llm.queries import STANDARD_MIX, packing_manifest
+from tallyhouse.llm.queries import STANDARD_MIX, packed_tokens
 from tallyhouse.sources.scratch import scratch_path, stage
 
 
@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row, copies included, a place in a sequence of 1024 tokens."""
-    return packing_manifest(docs)
+    return packed_tokens(docs)
 
 
 STAGES = [

@@ -45,6 +45,11 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return pack(pieces, SEQUENCE_LENGTH)
 
 
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """Each piece with its ids, their checksum and its place, as `assemble` takes them."""
+    return pack(standard_pieces(docs).withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_LENGTH)
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity. The labels of a fifth of them are held out from training."""
     docs = read_table(spark, folder)

@@ -1,6 +1,11 @@
+import os
 from collections import Counter
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from tallyhouse.llm.packing import assemble
 from tallyhouse.sources.scratch import stage
 from tests.llm.corpus import crowd_with_chains, documents, edited, odd_rows, prose
 
@@ -31,6 +36,19 @@ def test_an_overfull_group_with_chained_variants_leaves_one_document(spark):
     assert [row.doc_id for row in kept.collect()] == [0]
 
 
+def test_the_last_stage_holds_every_token_of_its_sequences(spark):
+    texts = {n: prose(n, 60 * n) for n in range(12)}
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, [*texts.items()]), "unused")
+    sequences = {n: np.frombuffer(ids, "<u4") for n, ids, *_ in assemble(packed).collect()}
+    found = {doc_id: [] for doc_id in texts}
+    for row in packed.orderBy("piece").collect():
+        found[row.doc_id] += sequences[row.sequence_id][row.offset :][: row.length].tolist()
+
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    assert found == {doc_id: [*tokenizer.encode(text).ids, 2] for doc_id, text in texts.items()}
+    assert max(map(len, sequences.values())) == 1024
+
+
 def test_no_rows(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
