@@ -12,7 +12,8 @@ _SCHEMA = pa.schema({"doc_id": pa.int64()} | dict.fromkeys(["text", "lang", "sou
 # Names that the operators use for their own columns.
 CLASHING = (
     "row row_key key kept copies size rate digest shard slot score n_words stratum point place "
-    "mention kind names found path target length tokens toxic"
+    "mention kind names found path target length tokens toxic ids n_tokens task own block phrase "
+    "width count term weight rank"
 ).split()
 
 
