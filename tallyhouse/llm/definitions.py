@@ -1,4 +1,4 @@
-"""What three of the reports return, in the plainest SQL that DuckDB runs over `documents`."""
+"""What some of the reports return, in the plainest SQL that DuckDB runs over the input tables."""
 
 EXACT_DUPLICATES = """
 WITH digests AS (
@@ -56,3 +56,79 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
 FROM documents LEFT JOIN marked USING (doc_id)
 GROUP BY doc_id
 """
+
+TOP_COLLOCATIONS = r"""
+WITH pieces AS MATERIALIZED (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(translate(text,
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents
+    )
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+), counts AS MATERIALIZED (
+    SELECT lang, words, count(*) AS f
+    FROM (
+        SELECT lang, unnest(list_transform(range(len(words) - width + 1),
+            lambda at_word: words[at_word + 1 : at_word + width])) AS words
+        FROM pieces, range(1, 5) AS widths(width)
+    )
+    GROUP BY ALL HAVING f >= 30
+), nested AS (
+    SELECT longer.lang, longer.words[at_word : at_word + width - 1] AS words, max(f) AS longer_f
+    FROM counts longer, range(2, 4) AS widths(width), range(1, 4) AS places(at_word)
+    WHERE width < len(longer.words) AND at_word + width - 1 <= len(longer.words)
+    GROUP BY ALL
+), scored AS (
+    SELECT whole.lang, whole.words, whole.f AS a, head.f AS l, tail.f AS r,
+        (2000000::HUGEINT * whole.f // (head.f + tail.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts) whole
+    JOIN counts head ON head.lang = whole.lang AND head.words = whole.words[:k]
+    JOIN counts tail ON tail.lang = whole.lang AND tail.words = whole.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.words ORDER BY score, k) = 1
+), kept AS (
+    SELECT *, array_to_string(words, ' ') AS phrase
+    FROM scored JOIN totals USING (lang) LEFT JOIN nested USING (lang, words)
+    WHERE 100 * coalesce(longer_f, 0) < 80 * a
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM kept
+QUALIFY rank <= 2000
+"""
+
+BENCHMARK_MATCHES = r"""
+WITH terms AS MATERIALIZED (
+    SELECT is_item, id, term, count(*) AS tf
+    FROM (
+        SELECT is_item, id, unnest(regexp_extract_all(translate(text,
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM (
+            SELECT false AS is_item, doc_id AS id, text FROM documents
+            UNION ALL SELECT true, item_id, text FROM benchmark
+        )
+    )
+    GROUP BY ALL
+), held AS MATERIALIZED (
+    SELECT id AS doc_id, term, tf, count(*) OVER (PARTITION BY term) AS df,
+        sum(tf) OVER (PARTITION BY id) AS length
+    FROM terms WHERE NOT is_item
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS size, sum(tf) AS total_length FROM held
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(
+        floor(1000 * ln((2 * size + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * length * size // total_length)))
+    )::BIGINT AS score
+    FROM (SELECT id, term FROM terms WHERE is_item) JOIN held USING (term), corpus
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+    doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10
+"""

@@ -5,12 +5,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.bpe import BytePairCodec
+from tallyhouse.llm.collocations import best_per_language, collocations
 from tallyhouse.llm.digest_index import DigestIndex
 from tallyhouse.llm.documents import numbered, read_table, texts_of
 from tallyhouse.llm.jaccard import JaccardJoin
 from tallyhouse.llm.mixing import Mix
 from tallyhouse.llm.packing import pack
+from tallyhouse.llm.phrase_counts import PhraseCounter
+from tallyhouse.llm.postings import Bm25
 from tallyhouse.llm.quality import QualityRules
+from tallyhouse.llm.search import SearchIndex
 from tallyhouse.llm.sharding import ShardTree
 from tallyhouse.llm.substrings import remove_repeats
 from tallyhouse.llm.surrogates import replace_personal_data
@@ -33,10 +38,14 @@ def weights_in_turn(sources: DataFrame) -> DataFrame:
 STANDARD_MIX = Mix(weights_in_turn, volume=1.5, max_copies=2)
 
 
+def standard_tokenizer(folder: str | None = None) -> str:
+    """The file of the byte-level BPE tokenizer, by default in the folder TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def standard_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Pieces of byte-level BPE ids. The folder defaults to the variable TOKENIZER_DIR."""
-    file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return cut_pieces(docs, file, SEQUENCE_LENGTH, END_OF_DOCUMENT)
+    """Pieces of the standard tokenizer's ids."""
+    return cut_pieces(docs, standard_tokenizer(tokenizer_folder), SEQUENCE_LENGTH, END_OF_DOCUMENT)
 
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
@@ -110,3 +119,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeats(read_table(spark, folder), width=13).selectExpr(
         "doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256"
     )
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 most cohesive phrases of two to four words, seen 30 times or more."""
+    counts = PhraseCounter(max_width=4, min_count=30).count(read_table(spark, folder))
+    return best_per_language(collocations(counts, nested_percent=80), 2000)
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of tokens, and digests of its ids and of what they decode to."""
+    codec = BytePairCodec(spark, standard_tokenizer())
+    encoded = codec.encode(read_table(spark, folder)).withColumn("ids_sha256", F.sha2("ids", 256))
+    kept = ["doc_id", "n_tokens", "ids_sha256"]
+    return codec.decode(encoded, kept).select(*kept, F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each item of `benchmark` best, by BM25."""
+    index = SearchIndex.build(read_table(spark, folder), Bm25(k1_tenths=8, b_percent=90))
+    return index.search(read_table(spark, folder, "benchmark"), count=10)

@@ -1,17 +1,26 @@
-import duckdb
+from hashlib import sha256
+
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from tallyhouse.llm import definitions, queries
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, run_sql
 
-DEFINED = ["exact_duplicates", "near_duplicate_classes", "repeated_passages"]
+DEFINED = [
+    "exact_duplicates",
+    "near_duplicate_classes",
+    "repeated_passages",
+    "top_collocations",
+    "benchmark_matches",
+]
 
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_a_report_equals_its_definition(spark, sample, name):
-    connection = duckdb.connect()
-    connection.sql(f"CREATE VIEW documents AS FROM '{sample}/documents.parquet'")
-    expected = connection.sql(getattr(definitions, name.upper())).to_arrow_table().to_pylist()
+    expected = run_sql(getattr(definitions, name.upper()), sample)
+    assert expected
     assert_same_rows(getattr(queries, name)(spark, sample), expected)
 
 
@@ -21,3 +30,14 @@ def test_toxicity_is_right_on_held_out_samples(spark, samples):
     judged = scores.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
     [f1] = judged.selectExpr("2 * sum(predicted * toxic) / sum(predicted + toxic)").first()
     assert f1 > 0.85
+
+
+def test_the_token_round_trip_equals_the_tokenizers(spark, samples):
+    folder, tokenizer = samples / "sf0.01", Tokenizer.from_file(queries.standard_tokenizer())
+    expected = []
+    for row in pq.read_table(folder / "documents.parquet").to_pylist():
+        ids = tokenizer.encode(row["text"] or "", add_special_tokens=False).ids
+        decoded = tokenizer.decode(ids, skip_special_tokens=False).encode()
+        digests = (sha256(content).hexdigest() for content in (np.array(ids, "<u4"), decoded))
+        expected.append((row["doc_id"], len(ids), *digests))
+    assert sorted(queries.token_round_trip(spark, str(folder)).collect()) == sorted(expected)
