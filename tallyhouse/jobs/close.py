@@ -120,7 +120,7 @@ def perform_close(
     """The tasks of `close_months`, as part of a run whose tasks `needs` must have succeeded."""
     warehouse = run.warehouse
     given = (Books(*map(extent.narrow, books)), extent.narrow(stores), calendar)
-    fresh = Bookkeeping(*given)
+    fresh = Bookkeeping(*given, part_of=books)
     journals = {
         "order_journal": partial(write_order_journal, warehouse, fresh, extent),
         "order_journal_wide": partial(write_wide_order_journal, warehouse, fresh, labels, extent),
@@ -129,7 +129,9 @@ def perform_close(
     run.perform(journals, needs)
 
     outdated = "order_journal" not in run.results
-    stored = StoredBookkeeping(*given, warehouse=warehouse, extent=extent, outdated=outdated)
+    stored = StoredBookkeeping(
+        *given, part_of=books, warehouse=warehouse, extent=extent, outdated=outdated
+    )
     # The calendar of an append lacks the older orders, so nothing can stand in for their journal.
     posted_from = ["monthly_journal", "order_journal"] if extent.append else ["monthly_journal"]
     run.perform({"journal_report": partial(write_report, warehouse, stored, labels)}, posted_from)

@@ -41,17 +41,20 @@ class Bookkeeping:
     """Every step for a calendar's report months, each worked out at most once and only on demand.
 
     Columns named in `without` are left out of the `history`, and of all that follows from it.
+    Books of some stores only must say which books they are `part_of`: that a store has had no
+    payout yet does not mean that the payouts failed to load.
     """
 
     books: Books
     stores: DataFrame
     calendar: Calendar
     without: Collection[str] = ()
+    part_of: Books | None = None
 
     @once
     def order_scope(self) -> OrderScope:
         days = self.calendar.start_date, self.calendar.run_date
-        return OrderScope.of(self.books, *days, lambda: self.hot_orders)
+        return OrderScope.of(self.books, *days, lambda: self.hot_orders, self.part_of)
 
     @once
     def month_scope(self) -> Books:

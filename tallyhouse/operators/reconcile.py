@@ -104,15 +104,25 @@ class OrderScope:
 
     @classmethod
     def of(
-        cls, books: Books, first_day: date, last_day: date, profile: KeyProfile | None = None
+        cls,
+        books: Books,
+        first_day: date,
+        last_day: date,
+        profile: KeyProfile | None = None,
+        part_of: Books | None = None,
     ) -> "OrderScope":
-        times = ("order_creation_time", "order_creation_time", "transaction_date")
-        sources = [
-            rows.filter(names_an_order() & within_days(time, first_day, last_day))
-            for rows, time in zip(books, times)
-        ]
+        """If the books are `part_of` larger ones, those say whether a source is empty."""
+
+        def in_scope(given: Books) -> list[DataFrame]:
+            times = ("order_creation_time", "order_creation_time", "transaction_date")
+            return [
+                rows.filter(names_an_order() & within_days(time, first_day, last_day))
+                for rows, time in zip(given, times)
+            ]
+
+        sources = in_scope(books)
         profile = profile or partial(HotOrders.of, *sources[1:])
-        probes = [profile, *(rows.isEmpty for rows in sources)]
+        probes = [profile, *(rows.isEmpty for rows in (in_scope(part_of) if part_of else sources))]
         hot, *are_empty = side_by_side(books.wallet.sparkSession, probes)
         empty = tuple(kind for kind, is_empty in zip(KINDS, are_empty) if is_empty)
         lines, income, wallet = (rows.limit(0) if empty else rows for rows in sources)
