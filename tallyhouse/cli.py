@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.periods import Lookback, month_range
 from tallyhouse.jobs import close, ingest, refresh
+from tallyhouse.jobs.arrivals import load_arrivals
 from tallyhouse.jobs.cycle import run_cycle
 from tallyhouse.jobs.runs import DONE, Run, warn_about
 from tallyhouse.operators.stores import invalid_slots
@@ -81,6 +82,12 @@ def _ingest(spark: SparkSession, args: Namespace) -> Run:
     return ingest.ingest(Warehouse(spark, args.warehouse), tree, remote_files, args.mode)
 
 
+def _arrivals(spark: SparkSession, args: Namespace) -> None:
+    """Merge the exports that no earlier run has taken, and report what that did per store."""
+    report = load_arrivals(Warehouse(spark, args.warehouse), _export_tree(spark, args))
+    _deliver(report, args.out)
+
+
 def _preview(spark: SparkSession, args: Namespace) -> None:
     """Show what merging the exports would delete, add and change, without doing it."""
     books = Warehouse(spark, args.warehouse).books()
@@ -196,12 +203,13 @@ def _parameter(text: str) -> tuple[str, str]:
 
 def _parser() -> ArgumentParser:
     shared = (ArgumentParser(add_help=False) for _ in range(7))
-    house, inputs, dialect, picking, mode, dates, out = shared
+    house, inputs, dialect, tree, mode, dates, out = shared
     house.add_argument("--warehouse", required=True, help="folder of the stored tables")
     inputs.add_argument("--inputs", required=True, help="folder of the input tables")
     dialect.add_argument("--marketplace", default=Dialect().marketplace, help="its name in headers")
     dialect.add_argument("--time-format", action="append", default=[], help="such as dd/MM/yyyy")
-    picking.add_argument("--tree", help="folder that holds raw/, instead of the export_files table")
+    tree.add_argument("--tree", help="folder that holds raw/, instead of the export_files table")
+    picking = ArgumentParser(add_help=False, parents=[tree])
     picking.add_argument("--files-per-folder", type=int, help="only the newest; by default, all")
     mode.add_argument(
         "--mode",
@@ -227,6 +235,7 @@ def _parser() -> ArgumentParser:
     command(_adopt, house, inputs)
     loading = command(_ingest, house, inputs, dialect, picking, mode)
     loading.add_argument("--mirror", action="store_true", help="also plan the mirror sync")
+    command(_arrivals, house, inputs, dialect, tree, out).set_defaults(files_per_folder=None)
     command(_preview, house, inputs, dialect, picking, out)
     command(_paste, house, inputs, dialect).add_argument("kind", choices=KINDS)
     closing = command(_close, house, inputs, dates)

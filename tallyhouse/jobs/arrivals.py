@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
-from tallyhouse.jobs.ingest import WriteMode, store_exports
+from tallyhouse.jobs.deliveries import Deliveries
+from tallyhouse.jobs.ingest import merge_deliveries
 from tallyhouse.jobs.runs import Run
 from tallyhouse.operators.frames import stack, tabulate
 from tallyhouse.operators.stores import for_each_store
-from tallyhouse.operators.validation import FILE_VERSION, CheckedExports, ExportTree
+from tallyhouse.operators.validation import CheckedExports, ExportTree
 from tallyhouse.operators.verdicts import is_accepted
 from tallyhouse.sources.layouts import KINDS, LAYOUTS, Layout
 from tallyhouse.sources.warehouse import Warehouse
@@ -22,7 +23,7 @@ def load_arrivals(warehouse: Warehouse, tree: ExportTree) -> DataFrame:
 
     Unlike an incremental `ingest`, this does not try rejected files again: they stay in quarantine
     until a new version arrives. A kind that fails does not stop the others, and is then raised.
-    Files are noted last, so a restart takes them again, which doubles no row.
+    A run that stopped is finished first, as a batch of its own, and its files are reported too.
     """
     run = Run(warehouse, "load_arrivals")
     run.perform({layout.table: partial(_take, warehouse, tree, layout) for layout in LAYOUTS})
@@ -43,14 +44,12 @@ def load_arrivals(warehouse: Warehouse, tree: ExportTree) -> DataFrame:
 
 def _take(warehouse: Warehouse, tree: ExportTree, layout: Layout) -> DataFrame:
     """Load the new exports of one kind, and return its figures by store."""
-    taken, before = warehouse.table("loaded_files"), warehouse.source(layout)
-    earlier = taken.read([layout.kind]) if taken.exists() else None
-    exports = replace(tree, files_per_folder=None, loaded=earlier).check(layout)
-    added = None
-    if not exports.verdicts.isEmpty():
+    deliveries, before = Deliveries(warehouse, layout), warehouse.source(layout)
+    exports = deliveries.take(replace(tree, files_per_folder=None))
+    if deliveries.open_numbers():
         _quarantine(warehouse, exports)
-        added = store_exports(warehouse, exports, WriteMode.INCREMENTAL)
-        taken.append(exports.verdicts.select("kind", *FILE_VERSION))
+    merged = merge_deliveries(warehouse, exports)
+    deliveries.close(exports.verdicts)
 
     def counted(rows: DataFrame, name: str, *more) -> DataFrame:
         return rows.groupBy("folder_id").agg(F.count("*").alias(name), *more)
@@ -60,10 +59,9 @@ def _take(warehouse: Warehouse, tree: ExportTree, layout: Layout) -> DataFrame:
     figures = [
         counted(exports.verdicts, "files_taken", rejected),
         counted(before, "rows_before"),
+        merged.selectExpr("folder_id", "data_rows AS rows_added"),
         counted(warehouse.source(layout), "rows_after", amount),
     ]
-    if added is not None:
-        figures.append(counted(added, "rows_added"))
     return stack(figures).withColumn("kind", F.lit(layout.kind))
 
 

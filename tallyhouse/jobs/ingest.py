@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import replace
 from enum import StrEnum
 from functools import partial
 
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.money import total
+from tallyhouse.jobs.deliveries import Deliveries
 from tallyhouse.jobs.merge import upsert
 from tallyhouse.jobs.runs import Run, warn_about
 from tallyhouse.operators import mirror
@@ -20,7 +20,7 @@ from tallyhouse.operators.previews import merge_effects
 from tallyhouse.operators.sheets import check_sheets
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.stores import for_each_store, with_store_attributes
-from tallyhouse.operators.validation import FILE_VERSION, CheckedExports, ExportTree
+from tallyhouse.operators.validation import FILE_VERSION, CheckedExports, ExportTree, join_versions
 from tallyhouse.operators.verdicts import is_accepted
 from tallyhouse.sources.books import Books, in_layout, with_months
 from tallyhouse.sources.layouts import KINDS, LAYOUTS, Layout
@@ -30,6 +30,8 @@ from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_FEED = "exports"
+
 
 class WriteMode(StrEnum):
     """How the picked exports get into a source table.
@@ -66,15 +68,15 @@ def load_tasks(warehouse: Warehouse, tree: ExportTree, mode: WriteMode) -> dict[
 
 
 def finish_loading(run: Run, mode: WriteMode | str) -> Run:
-    """End a run that performed the `load_tasks`. An incremental one notes the files it loaded.
+    """End a run that performed the `load_tasks`. An incremental one closes its deliveries.
 
-    That comes last, and only if every task succeeded, so a restart finds the same files new.
+    That comes last, and only if every task succeeded, so a restart takes up the same files first.
     Rejected files are never noted: they stay in quarantine until they are mended or removed.
     """
 
     def note_files() -> None:
-        accepted = stack([run.results[layout.table].accepted for layout in LAYOUTS])
-        run.warehouse.table("loaded_files").append(accepted.select("kind", *FILE_VERSION))
+        for layout in LAYOUTS:
+            Deliveries(run.warehouse, layout).close(run.results[layout.table].accepted)
 
     if mode == WriteMode.INCREMENTAL:
         run.perform({"loaded_files": note_files}, needs=[done.task for done in run.outcomes])
@@ -115,9 +117,7 @@ def plan_mirror_sync(warehouse: Warehouse, tree: ExportTree, remote_files: DataF
 
 def validate_exports(warehouse: Warehouse, tree: ExportTree, layout: Layout) -> CheckedExports:
     """Validate one kind of export; its rejected files replace that kind's quarantine."""
-    exports = tree.check(layout)
-    warehouse.table("rejected_files").overwrite_partitions(exports.rejected, [layout.kind])
-    return exports
+    return _quarantined(warehouse, tree.check(layout))
 
 
 def load_exports(
@@ -127,35 +127,48 @@ def load_exports(
     mode: WriteMode | str = WriteMode.REPLACE,
 ) -> CheckedExports:
     """Validate one kind of export and store its accepted rows."""
-    loaded = warehouse.table("loaded_files")
-    if mode == WriteMode.INCREMENTAL and loaded.exists():
-        tree = replace(tree, loaded=loaded.read([layout.kind]))
-    exports = validate_exports(warehouse, tree, layout)
-    store_exports(warehouse, exports, WriteMode(mode))
+    if mode == WriteMode.INCREMENTAL:
+        exports = _quarantined(warehouse, Deliveries(warehouse, layout).take(tree))
+        merge_deliveries(warehouse, exports)
+    else:
+        exports = validate_exports(warehouse, tree, layout)
+        store_exports(warehouse, exports, WriteMode(mode))
     return exports
 
 
-def store_exports(
-    warehouse: Warehouse, exports: CheckedExports, mode: WriteMode
-) -> DataFrame | None:
-    """Replace the exports' table with the accepted rows, or merge them into it.
+def merge_deliveries(warehouse: Warehouse, exports: CheckedExports) -> DataFrame:
+    """Merge what `Deliveries.take` gave, a delivery at a time; return the files merged just now.
+
+    A file that the table holds already, from a run that stopped after its merge, is passed over.
+    """
+    due, numbers = exports.accepted, Deliveries(warehouse, exports.layout).open_numbers()
+    if numbers and (held := _merged_files(warehouse, exports.layout)):
+        due = stage(join_versions(due, held, "left_anti"), "due-files")
+    for number in numbers:
+        delivery = exports.only(due.filter(F.col("delivery") == number))
+        store_exports(warehouse, delivery, WriteMode.INCREMENTAL)
+    return due
+
+
+def store_exports(warehouse: Warehouse, exports: CheckedExports, mode: WriteMode) -> None:
+    """Replace the exports' table with the accepted rows, or merge them into it as one batch.
 
     The table stays as it is when no file is accepted, or when it has just merged these very files.
     Rows with a null in their key replace nothing, so they are taken only the first time that their
-    file is merged. A restart thus doubles no row, even if further files have arrived.
-    Returns the rows that a merge has added, or None if there was no merge.
+    file is merged.
     """
     layout = exports.layout
-    table, batch = warehouse.table(layout.table), Batch("exports", exports.fingerprint)
+    table, batch = warehouse.table(layout.table), Batch(_FEED, exports.fingerprint)
     if exports.fingerprint is None:
-        log.warning("no %s export was accepted; %s is unchanged", layout.kind, layout.table)
+        log.warning("no %s export is to be loaded; %s is unchanged", layout.kind, layout.table)
     elif mode is WriteMode.REPLACE:
-        _forget_loaded_files(warehouse, layout)
+        Deliveries(warehouse, layout).forget()
         _list_files(warehouse, exports, batch, adding=False)
         table.overwrite(exports.records().selectExpr(layout.stored_columns), batch)
     elif not table.has_applied(batch):
         rows = exports.records(_last_seq(table, layout))
-        if earlier := _list_files(warehouse, exports, batch, adding=True):
+        earlier = _list_files(warehouse, exports, batch, adding=True)
+        if earlier and mode is WriteMode.MERGE:
             again = earlier.intersect(exports.accepted.select(FILE_VERSION))
             keyed = " AND ".join(f"{c} IS NOT NULL" for c in [*layout.merge_key, layout.dated_by])
             marks = again.selectExpr("file_path", "true AS again")
@@ -164,8 +177,6 @@ def store_exports(
         rows = rows.selectExpr(layout.stored_columns)
         counts = upsert(table, rows, layout.merge_key, layout.dated_by, batch=batch)
         log.info("%s: %d rows deleted, %d added", layout.table, *counts)
-        return rows
-    return None
 
 
 def append_sheets(
@@ -185,7 +196,7 @@ def append_sheets(
 
 def adopt_table(warehouse: Warehouse, rows: DataFrame, layout: Layout) -> None:
     """Start a source table from rows that are already typed, such as those of an older system."""
-    _forget_loaded_files(warehouse, layout)
+    Deliveries(warehouse, layout).forget()
     warehouse.table(layout.table).overwrite(with_months(in_layout(rows, layout), layout))
 
 
@@ -194,11 +205,18 @@ def adopt_books(warehouse: Warehouse, books: Books) -> None:
     side_by_side(warehouse.spark, copies)
 
 
-def _forget_loaded_files(warehouse: Warehouse, layout: Layout) -> None:
-    """Before a source table starts over, make all its files count as new again."""
-    loaded = warehouse.table("loaded_files")
-    if loaded.exists():
-        loaded.overwrite_partitions(loaded.read().limit(0), [layout.kind])
+def _quarantined(warehouse: Warehouse, exports: CheckedExports) -> CheckedExports:
+    warehouse.table("rejected_files").overwrite_partitions(exports.rejected, [exports.layout.kind])
+    return exports
+
+
+def _merged_files(warehouse: Warehouse, layout: Layout) -> DataFrame | None:
+    """The files whose rows have gone into the source table, if any have."""
+    lists = warehouse.table("merged_files")
+    current = warehouse.table(layout.table).last_batch(_FEED)
+    if current is None or not lists.exists():
+        return None
+    return lists.read([layout.kind]).filter(F.col("batch") == current).select(FILE_VERSION)
 
 
 def _list_files(
@@ -211,10 +229,10 @@ def _list_files(
     lists, kind = warehouse.table("merged_files"), exports.layout.kind
     current = warehouse.table(exports.layout.table).last_batch(batch.feed)
     files = {batch.id: exports.accepted.select(FILE_VERSION)}
-    if current not in (None, batch.id) and lists.exists():
-        files[current] = lists.read([kind]).filter(F.col("batch") == current).select(FILE_VERSION)
+    if current != batch.id and (held := _merged_files(warehouse, exports.layout)):
+        files[current] = held
         if adding:
-            files[batch.id] = files[batch.id].union(files[current]).distinct()
+            files[batch.id] = files[batch.id].union(held).distinct()
     listed = stack([rows.withColumn("batch", F.lit(name)) for name, rows in files.items()])
     lists.overwrite_partitions(listed.withColumn("kind", F.lit(kind)), [kind], arranged=True)
     return files.get(current)

@@ -4,7 +4,7 @@ A file is accepted or rejected whole: half a payout statement would look like mi
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -67,6 +67,10 @@ class CheckedExports:
         columns = ["file_path", "kind", "folder_id", "modified_at", "verdict", "reason"]
         return self.verdicts.filter(~is_accepted()).select(columns)
 
+    def only(self, verdicts: DataFrame) -> "CheckedExports":
+        """The exports behind some of the verdicts. Nothing is decoded again."""
+        return replace(self, verdicts=verdicts)
+
     @cached_property
     def fingerprint(self) -> str | None:
         """The same whenever the same files are accepted and read alike; None if there are none."""
@@ -124,24 +128,33 @@ class ExportTree:
     dialect: Dialect = Dialect()
     loaded: DataFrame | None = None
 
-    def check(self, layout: Layout) -> CheckedExports:
-        """Validate the picked exports of one kind. Only their content is shuffled and decoded."""
-        layout = layout.in_dialect(self.dialect)
-        files = of_kind(self.files, layout.kind)
-        listing = loadable_exports(files)
+    def pick(self, layout: Layout) -> DataFrame:
+        """The exports of one kind that a load takes, with their stores but without content."""
+        listing = loadable_exports(of_kind(self.files, layout.kind))
         if self.loaded is not None:
-            same = [listing[name].eqNullSafe(self.loaded[name]) for name in FILE_VERSION]
-            listing = listing.join(self.loaded, same, "left_anti")
+            listing = join_versions(listing, self.loaded, "left_anti")
         if self.files_per_folder is not None:
             _warn_beyond_limit(listing, self.files_per_folder, layout.kind)
             listing = newest_exports(listing, self.files_per_folder)
-        listing = stage(lookup_join(listing, self.stores, ["folder_id"]), "export-listing")
-        grid = decode_listed(files, listing)
+        return stage(lookup_join(listing, self.stores, ["folder_id"]), "export-listing")
+
+    def check(self, layout: Layout, picked: DataFrame | None = None) -> CheckedExports:
+        """Validate the picked exports of one kind. Only their content is shuffled and decoded."""
+        listing = self.pick(layout) if picked is None else picked
+        layout = layout.in_dialect(self.dialect)
+        grid = decode_listed(of_kind(self.files, layout.kind), listing)
         sheets = stage(_used_sheets(grid, layout), "export-sheets")
         verdicts = stage(_verdicts(listing, grid, sheets, layout), "export-verdicts")
         return CheckedExports(layout, grid, sheets, verdicts)
 
 
+def join_versions(files: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """Join two lists of files on their version. Here an unknown time equals an unknown time."""
+    version = F.struct(*FILE_VERSION).alias("_version")
+    partners = others.select("*", version).drop(*FILE_VERSION)
+    return files.select("*", version).join(partners, "_version", how).drop("_version")
+
+
 def _warn_beyond_limit(listing: DataFrame, limit: int, kind: str) -> None:
     overfull = listing.groupBy(EXPORT_FOLDER).count().filter(F.col("count") > limit)
     if left := overfull.agg(F.sum(F.col("count") - limit)).first()[0]:

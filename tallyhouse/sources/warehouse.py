@@ -20,6 +20,7 @@ TABLES = {
     "journal_report": "report_month",
     "journal_dashboard": "report_month",
     "mirror_plan": None,
+    "pending_files": "kind",
     "loaded_files": "kind",
     "merged_files": "kind",
     "rejected_files": "kind",
