@@ -1,13 +1,16 @@
 """Decodes many export files, of very different sizes, into one grid."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.ordered import OrderedGroups, row_number
-from tallyhouse.sources.decoding import decode_exports
+from tallyhouse.operators.skew import lookup_join
+from tallyhouse.sources import decoding
+from tallyhouse.sources.decoding import CSV, WORKBOOK, of_type
 from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.tables import no_rows
 
 # Decoding is slow, so a task gets far fewer bytes than it would in a scan.
 _BYTES_PER_TASK = 16 * 1024 * 1024
@@ -15,22 +18,37 @@ _BYTES_PER_TASK = 16 * 1024 * 1024
 _ROWS_PER_GRID_FILE = 50_000
 
 
-def decode_listed(
-    files: DataFrame, listing: DataFrame, decode: Callable[[DataFrame], DataFrame] = decode_exports
-) -> DataFrame:
-    """The grid of the listed files, written down so that nothing is decoded twice."""
-    grid = decode(deal_out(files, listing))
-    return stage(grid, "export-grid", rows_per_file=_ROWS_PER_GRID_FILE)
-
+def decode_listed(files: DataFrame, listing: DataFrame) -> DataFrame:
+    """The grid of the listed files, written down so that nothing is decoded twice.
 
-def deal_out(files: DataFrame, listing: DataFrame) -> DataFrame:
+    Workbooks go to their tasks whole, and CSV files in ranges of bytes. Others give no rows.
+    """
+    sizes = (f"sum(size_bytes) FILTER (WHERE endswith(file_path, '{e}'))" for e in (WORKBOOK, CSV))
+    workbook_bytes, csv_bytes = listing.selectExpr(*sizes).first()
+    grids = []
+    if workbook_bytes is not None:
+        workbooks = deal_out(files, of_type(listing, WORKBOOK), workbook_bytes)
+        grids.append(decoding.decode_workbooks(workbooks))
+    if csv_bytes is not None:
+        grids.append(decoding.decode_csv(files.join(listing, "file_path", "left_semi")))
+    if not grids:
+        return no_rows(files.sparkSession, StructType.fromDDL(decoding.GRID_SCHEMA))
+    return stage(stack(grids), "export-grid", rows_per_file=_ROWS_PER_GRID_FILE)
+
+
+def cell_rows(grid: DataFrame) -> DataFrame:
+    """The cell rows of the files that were decoded to their end."""
+    whole = stage(decoding.end_markers(grid).filter("error IS NULL"), "decoded-files")
+    return lookup_join(grid.filter("row_no > 0").drop("error"), whole, ["file_path"], "left_semi")
+
+
+def deal_out(files: DataFrame, listing: DataFrame, total_bytes: int) -> DataFrame:
     """The listed files dealt to the tasks like cards, from the largest to the smallest.
 
     Hashing would now and then give one task several of a large store's files, and leave the
     cluster waiting for it.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    total_bytes = listing.agg(F.sum("size_bytes")).first()[0] or 0
     tasks = max(cores, total_bytes // _BYTES_PER_TASK)
     sizes = listing.selectExpr("file_path", "size_bytes", "true AS listed")
     queue = OrderedGroups.of(sizes, ["listed"], [F.desc("size_bytes"), "file_path"])

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import text_array
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.ordered import OrderedGroups, row_number
 from tallyhouse.operators.skew import hot_keys, lookup_join
@@ -33,6 +34,13 @@ def of_kind(files: DataFrame, kind: str) -> DataFrame:
     return files.filter(F.col("file_path").startswith(f"{EXPORT_ROOT}/{kind}/"))
 
 
+def store_folders(stores: DataFrame) -> DataFrame:
+    """The folder_path of each kind of export, for every store whose id can name a folder."""
+    named = stores.filter(~F.col("folder_id").rlike(r"\A\.{0,2}\z|[/\x00]"))
+    path = F.concat_ws("/", F.lit(EXPORT_ROOT), "kind", "folder_id").alias("folder_path")
+    return named.withColumn("kind", F.explode(text_array(KINDS))).select(path)
+
+
 def loadable_exports(files: DataFrame) -> DataFrame:
     """The files whose place and name make them exports, without their content."""
     named = with_path_parts(with_size(files)).filter(_path_problem().isNull())

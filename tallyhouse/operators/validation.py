@@ -185,7 +185,7 @@ def _verdicts(listing: DataFrame, grid: DataFrame, sheets: DataFrame, layout: La
     )
     rows = check_rows(_data_rows(grid, sheets, layout), ["file_path"], layout)
     facts = (
-        listing.join(decoding.failures(grid), "file_path", "left")
+        listing.join(decoding.end_markers(grid), "file_path", "left")
         .join(columns, "file_path", "left")
         .join(rows, "file_path", "left")
     )

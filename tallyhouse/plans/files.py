@@ -1,7 +1,5 @@
 """The settings, the export tree and its mirror, before anything is loaded."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from tallyhouse.functions import epochs
 from tallyhouse.jobs.ingest import plan_mirror_sync
 from tallyhouse.jobs.runs import warn_about
 from tallyhouse.operators import manifest, mirror, stores
-from tallyhouse.operators.grids import decode_listed
+from tallyhouse.operators.grids import cell_rows, decode_listed
 from tallyhouse.plans.context import Context
 from tallyhouse.settings import FILES_PER_FOLDER
 from tallyhouse.sources import decoding
@@ -78,18 +76,18 @@ def epoch_to_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every workbook as rows of text cells, sheet by sheet. Unreadable ones are logged."""
-    return _decoded(Context(spark, folder), ".xlsx", decoding.decode_workbooks)
+    return _decoded(Context(spark, folder), decoding.WORKBOOK)
 
 
 def csv_export_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every CSV export as numbered rows of text cells. Undecodable ones are logged."""
-    rows = _decoded(Context(spark, folder), ".csv", decoding.decode_csv)
+    rows = _decoded(Context(spark, folder), decoding.CSV)
     return rows.select("file_path", "row_no", "cells")
 
 
-def _decoded(data: Context, ending: str, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    files = data.read("export_files").filter(F.col("file_path").endswith(ending))
+def _decoded(data: Context, ending: str) -> DataFrame:
+    files = decoding.of_type(data.read("export_files"), ending)
     listing = stage(with_size(files).select("file_path", "size_bytes"), "export-listing")
-    grid = decode_listed(files, listing, decode)
-    warn_about(decoding.failures(grid), "files that cannot be decoded")
-    return decoding.cell_rows(grid)
+    grid = decode_listed(files, listing)
+    warn_about(decoding.end_markers(grid).dropna(), "files that cannot be decoded")
+    return cell_rows(grid)

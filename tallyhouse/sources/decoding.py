@@ -1,27 +1,29 @@
-"""Turns export files (file_path, file_bytes) into a grid: rows of text cells, sheet by sheet.
+"""Turns export files into a grid: rows of text cells, sheet by sheet.
 
 A grid holds three sorts of rows:
 
 * cell rows, with row_no from 1;
 * one marker per sheet, with row_no 0, so that an empty sheet is still known to exist;
-* one failure per file that cannot be decoded, with an `error` and nothing else.
+* one end marker per file, without a row_no, which has an `error` if decoding failed.
+
+Damage may show only at a file's end, when its rows have long left their task. So they count only
+if the end marker says so, and no file has to be held back or read twice.
 """
 
-import re
 import sys
-from codecs import BOM_UTF8
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
-from itertools import chain, islice
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import workbook
+from tallyhouse.sources.csv_records import RANGE_BYTES, csv_records
 from tallyhouse.sources.file_tree import with_content
 
+WORKBOOK, CSV = ".xlsx", ".csv"
 GRID_SCHEMA = (
     "file_path string, sheet_no int, sheet_name string, row_no int, cells array<string>, "
     "error string"
@@ -37,23 +39,14 @@ _ARROW_GRID = pa.schema(
     }
 )
 _ROWS_PER_BATCH = 4096
-_BATCHES_HELD = 32
-
-# A CSV field is an optional quoted part followed by plain text. All repetition is possessive,
-# so matching takes linear time and no stack, however long a field or a file is.
-_QUOTED = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = re.compile(rf"{_FIELD}(?:,{_FIELD})*+(?:\r?\n|\Z)".encode())
-_EMPTY_RECORD = re.compile(rb'(?:"")?+(?:,(?:"")?+)*+(?:\r?\n)?')
 
 # The workbook reader travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(workbook)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def decode_exports(files: DataFrame) -> DataFrame:
-    """The grid of all workbooks and CSV files. Files of other types give no rows."""
-    return decode_workbooks(files).unionByName(decode_csv(files))
+def of_type(files: DataFrame, ending: str) -> DataFrame:
+    return files.filter(F.col("file_path").endswith(ending))
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
@@ -62,95 +55,40 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     A workbook is a zip archive and is read by one task; the format limits a sheet to about a
     million rows. The work spreads over the partitions of `files`.
     """
-    workbooks = with_content(files.filter(F.col("file_path").endswith(".xlsx")))
-    return workbooks.mapInArrow(partial(_read_files, rows_of=_workbook_rows), GRID_SCHEMA)
-
-
-def decode_csv(files: DataFrame) -> DataFrame:
-    """The grid of the .csv files, each being one sheet with an empty name.
-
-    Spark's CSV source neither numbers records nor counts empty ones, and the place of the
-    header depends on both. So the task that holds a file only passes on its records, a batch at a
-    time. Splitting them into fields, which is the slow part, is spread over all tasks.
-    """
-    return (
-        with_content(files.filter(F.col("file_path").endswith(".csv")))
-        .mapInArrow(partial(_read_files, rows_of=_csv_records), GRID_SCHEMA)
-        .repartition("file_path", F.expr(f"row_no div {_ROWS_PER_BATCH}"))
-        .withColumn("cells", _csv_cells(F.get("cells", 0)))
-        .withColumn("cells", _without_empty_tail(F.col("cells")))
-    )
-
+    return with_content(of_type(files, WORKBOOK)).mapInArrow(stream_workbooks, GRID_SCHEMA)
 
-def cell_rows(grid: DataFrame) -> DataFrame:
-    return grid.filter("row_no > 0").drop("error")
 
+def decode_csv(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The grid of the .csv files, each being one sheet with an empty name."""
+    records, outcomes = csv_records(of_type(files, CSV), range_bytes)
+    numbers = F.expr("explode(if(error IS NULL, array(0, NULL), array(NULL)))")
+    rows = records.unionByName(outcomes.withColumn("row_no", numbers), allowMissingColumns=True)
+    sheet = ["if(row_no >= 0, 1, NULL) AS sheet_no", "if(row_no >= 0, '', NULL) AS sheet_name"]
+    return rows.selectExpr("file_path", *sheet, "row_no", "cells", "error")
 
-def failures(grid: DataFrame) -> DataFrame:
-    return grid.filter("error IS NOT NULL").select("file_path", "error")
 
+def end_markers(grid: DataFrame) -> DataFrame:
+    """Per file_path, the `error` that ended its decoding; null if it was read to its end."""
+    return grid.filter("row_no IS NULL").select("file_path", "error")
 
-def _csv_cells(record: Column) -> Column:
-    def unquoted(field: Column) -> Column:
-        parts = rf'(?s)\A"({_QUOTED})"(.*)'
-        inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-        return (
-            F.when(field.isin("", '""'), None)
-            .when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2)))
-            .otherwise(field)
-        )
-
-    line = F.concat(F.regexp_replace(record, r"\r?\n\z", ""), F.lit(","))
-    fields = F.regexp_extract_all(line, F.lit(rf"\G({_FIELD}),"), 1)
-    return F.transform(fields, unquoted)
-
-
-def _without_empty_tail(cells: Column) -> Column:
-    width = F.array_max(F.transform(cells, lambda cell, at: F.when(cell.isNotNull(), at + 1)))
-    return F.slice(cells, 1, width)
-
-
-def _read_files(
-    batches: Iterable[pa.RecordBatch], rows_of: Callable[[bytes], Iterator[tuple]]
-) -> Iterator[pa.RecordBatch]:
-    """Damage may show only at a file's end, so nothing leaves before that is reached.
-
-    The rows of a small file are held until then. A large one is read a second time instead.
-    """
 
-    def in_batches(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
-        rows = ((path, *row, None) for row in rows_of(content))
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), schema=_ARROW_GRID)
-
-    for batch in batches:
-        for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
-            try:
-                reading = in_batches(path, content.as_py())
-                decoded = list(islice(reading, _BATCHES_HELD))
-                if sum(map(len, reading)):
-                    decoded = in_batches(path, content.as_py())
-            except MemoryError:
-                raise
-            except Exception as error:
-                failure = {"file_path": path, "error": f"{type(error).__name__}: {error}"}
-                decoded = [pa.RecordBatch.from_pylist([failure], _ARROW_GRID)]
-            yield from decoded
+def stream_workbooks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Within a task: the grid of these files, a few thousand rows at a time as they are read."""
+    files = (pair for b in batches for pair in zip(b["file_path"].to_pylist(), b["file_bytes"]))
+    rows = ((path, *row) for path, content in files for row in _workbook_rows(content.as_py()))
+    for some in batched(rows, _ROWS_PER_BATCH):
+        yield pa.record_batch(list(zip(*some)), schema=_ARROW_GRID)
 
 
 def _workbook_rows(content: bytes) -> Iterator[tuple]:
-    for sheet_no, (name, sheet) in enumerate(workbook.Workbook(content).sheets(), start=1):
-        for row_no, cells in chain([(0, None)], sheet):
-            yield sheet_no, name, row_no, cells
-
-
-def _csv_records(content: bytes) -> Iterator[tuple]:
-    """The sheet's marker, and each record that is not empty as a row of a single cell."""
-    yield 1, "", 0, None
-    position, number = len(BOM_UTF8) * content.startswith(BOM_UTF8), 0
-    while position < len(content):
-        if not (record := _RECORD.match(content, position)):
-            raise ValueError("a quote is never closed")
-        position, number = record.end(), number + 1
-        if not _EMPTY_RECORD.fullmatch(record[0]):
-            yield 1, "", number, [record[0].decode()]
+    damage = None
+    try:
+        for sheet_no, (name, sheet) in enumerate(workbook.Workbook(content).sheets(), start=1):
+            yield sheet_no, name, 0, None, None
+            for row_no, cells in sheet:
+                yield sheet_no, name, row_no, cells, None
+    except MemoryError:
+        raise
+    except Exception as error:
+        damage = f"{type(error).__name__}: {error}"
+    yield None, None, None, None, damage

@@ -5,60 +5,57 @@ Both occur among real exports, so tasks list and read the tree themselves.
 """
 
 import posixpath
+import sys
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_ENTRIES = "file_path string, is_file boolean, modified_at timestamp_ntz, size_bytes bigint"
-# The stores' folders lie this deep, at raw/KIND/FOLDER_ID.
-_STORE_DEPTH = 3
-
+from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.storage import Location
 
-def list_tree(spark: SparkSession, tree: str) -> DataFrame:
-    """Every file below `tree`, an absolute path or a URI, with its path relative to it.
-
-    One task finds the stores' folders, and these are dealt out to all. No content is read.
-    Modification times are in UTC.
+_ENTRIES = "file_path string, is_file boolean, modified_at timestamp_ntz, size_bytes bigint"
+_ARROW_ENTRIES = pa.schema(
+    {
+        "file_path": pa.string(),
+        "is_file": pa.bool_(),
+        "modified_at": pa.timestamp("us"),
+        "size_bytes": pa.int64(),
+    }
+)
+_ENTRIES_PER_BATCH = 10_000
+# Listing a folder means waiting for the file system, so a task gets few of them.
+_FOLDERS_PER_TASK = 500
+
+# What tasks call travels with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def list_tree(spark: SparkSession, tree: str, below: DataFrame | None = None) -> DataFrame:
+    """Every file in `tree`, with its path relative to it. No content is read; times are in UTC.
+
+    The tree is listed a level at a time, and the folders that one level finds are dealt out to all
+    tasks for the next. With `below`, a table of folder_path, only these folders and their
+    subfolders are listed, so that not even the folder above them has to be; those that do not
+    exist are skipped.
     """
-
-    def list_folders(batches: Iterable[pa.RecordBatch], deep: bool) -> Iterator[pa.RecordBatch]:
-        """Replace each folder by what it holds."""
-        system, root = fs.FileSystem.from_uri(tree)
-        for batch in batches:
-            yield batch.filter(batch["is_file"])
-            for entry in batch.to_pylist():
-                if not entry["is_file"]:
-                    folder = posixpath.normpath(posixpath.join(root, entry["file_path"]))
-                    yield describe(system.get_file_info(fs.FileSelector(folder, False, deep)), root)
-
-    def describe(found: list[fs.FileInfo], root: str) -> pa.RecordBatch:
-        micros = [entry.mtime_ns // 1000 if entry.is_file else None for entry in found]
-        return pa.record_batch(
-            {
-                "file_path": pa.array([posixpath.relpath(e.path, root) for e in found], "string"),
-                "is_file": pa.array([entry.is_file for entry in found], "bool"),
-                "modified_at": pa.array(micros, "timestamp[us]"),
-                "size_bytes": pa.array([entry.size for entry in found], "int64"),
-            }
-        )
-
-    def down_to_stores(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        for _ in range(_STORE_DEPTH):
-            batches = list_folders(batches, deep=False)
-        return batches
-
-    return (
-        spark.createDataFrame([(".", False, None, None)], _ENTRIES)
-        .mapInArrow(down_to_stores, _ENTRIES)
-        .repartition(spark.sparkContext.defaultParallelism, "file_path")
-        .mapInArrow(partial(list_folders, deep=True), _ENTRIES)
-        .filter("is_file")
-        .select("file_path", "modified_at", "size_bytes", F.lit(tree).alias("tree"))
-    )
+    uri, cores = Location(spark, tree).uri(), spark.sparkContext.defaultParallelism
+    if not Location(spark, tree).is_folder():
+        raise FileNotFoundError(f"{tree} is not a folder")
+    folders = spark.range(1).select(F.lit("")) if below is None else below.select("folder_path")
+    folders = folders.toDF("file_path").distinct()
+    count, files = folders.count(), None
+    while count or files is None:
+        dealt = folders.repartition(max(min(count, cores), count // _FOLDERS_PER_TASK, 1))
+        entries = stage(dealt.mapInArrow(partial(_list_folders, tree=uri), _ENTRIES), "tree-level")
+        found, folders = entries.filter("is_file"), entries.filter("NOT is_file")
+        count, files = folders.count(), found if files is None else files.union(found)
+    return files.select("file_path", "modified_at", "size_bytes", F.lit(uri).alias("tree"))
 
 
 def with_content(files: DataFrame) -> DataFrame:
@@ -67,13 +64,8 @@ def with_content(files: DataFrame) -> DataFrame:
         return files.select("file_path", "file_bytes")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        systems = {}
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            if file["tree"] not in systems:
-                systems[file["tree"]] = fs.FileSystem.from_uri(file["tree"])
-            system, root = systems[file["tree"]]
-            with system.open_input_file(posixpath.join(root, file["file_path"])) as stream:
-                content = pa.array([stream.read()], "binary")
+        for file, stream in opened(batches):
+            content = pa.array([stream.read()], "binary")
             yield pa.record_batch({"file_path": [file["file_path"]], "file_bytes": content})
 
     return files.select("tree", "file_path").mapInArrow(read, "file_path string, file_bytes binary")
@@ -83,3 +75,39 @@ def with_size(files: DataFrame) -> DataFrame:
     if "size_bytes" in files.columns:
         return files
     return files.selectExpr("*", "cast(length(file_bytes) AS bigint) AS size_bytes")
+
+
+def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pa.NativeFile]]:
+    """Within a task: each row that has a tree and a file_path, with that file open for reading."""
+    systems = {}
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        if file["tree"] not in systems:
+            systems[file["tree"]] = file_system(file["tree"])
+        system, root = systems[file["tree"]]
+        with system.open_input_file(posixpath.join(root, file["file_path"])) as stream:
+            yield file, stream
+
+
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """Within a task: the file system that Spark means by this URI, and the path on it."""
+    scheme, _, rest = uri.partition(":")
+    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+
+
+def _list_folders(batches: Iterable[pa.RecordBatch], tree: str) -> Iterator[pa.RecordBatch]:
+    system, root = file_system(tree)
+
+    def entries(folder: str) -> Iterator[tuple]:
+        try:
+            found = system.get_file_info(fs.FileSelector(posixpath.join(root, folder), True))
+        except NotADirectoryError:
+            return
+        for entry in found:
+            # A link that leads nowhere is neither a file nor a folder.
+            if entry.is_file or entry.type == fs.FileType.Directory:
+                micros = entry.mtime_ns // 1000 if entry.is_file else None
+                yield posixpath.join(folder, entry.base_name), entry.is_file, micros, entry.size
+
+    folders = (folder for batch in batches for folder in batch["file_path"].to_pylist())
+    for rows in batched((row for folder in folders for row in entries(folder)), _ENTRIES_PER_BATCH):
+        yield pa.record_batch(list(zip(*rows)), schema=_ARROW_ENTRIES)

@@ -16,6 +16,13 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
+    def uri(self) -> str:
+        """The path in full, so that a task on any machine takes it as Spark does here."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if it does not exist."""
         if not self._fs.exists(self._path):

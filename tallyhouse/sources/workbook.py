@@ -52,6 +52,8 @@ class Workbook:
         number = 0
         for row in self._elements(part, "row"):
             number = int(row.get("r") or number + 1)
+            if not 0 < number < 2**31:
+                raise ValueError(f"{number} is not a row number")
             texts, column = {}, -1
             for cell in row.findall(self._namespace + "c"):
                 address = cell.get("r")

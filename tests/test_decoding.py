@@ -1,12 +1,15 @@
 import os
 from datetime import datetime
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.grids import deal_out
+from tallyhouse.operators.manifest import store_folders
 from tallyhouse.plans import files
 from tallyhouse.sources import decoding
 from tallyhouse.sources.file_tree import list_tree, with_content, with_size
@@ -31,10 +34,11 @@ def filled_rows(rows) -> dict[int, list]:
 def decode(spark, contents: dict[str, bytes]) -> dict[str, dict | None]:
     """Each file's rows by their number; None for a file that cannot be decoded."""
     table = frame(spark, "export_files", [export_file(*item) for item in contents.items()])
-    decoded = {}
-    for row in rows_of(decoding.decode_exports(table)):
-        rows = decoded.setdefault(row["file_path"], None if row["error"] else {})
-        if row["row_no"]:
+    grid = rows_of(decoding.decode_workbooks(table).union(decoding.decode_csv(table)))
+    ends = (row for row in grid if row["row_no"] is None)
+    decoded = {end["file_path"]: None if end["error"] else {} for end in ends}
+    for row in grid:
+        if row["row_no"] and (rows := decoded[row["file_path"]]) is not None:
             rows[row["row_no"]] = row["cells"]
     return decoded
 
@@ -148,12 +152,29 @@ def test_workbooks_keep_tab_order_and_damaged_ones_give_no_rows(spark, tmp_path,
     assert "cut.xlsx" in caplog.text and "late.xlsx" in caplog.text
 
 
+@pytest.mark.parametrize("ending", ["", "<row>", '<row r="4000000000"/>'])
+def test_a_large_workbook_is_read_once_and_its_rows_leave_before_its_end(ending):
+    # The damaged endings are made up for the test.
+    sheet = "<row><c><v>1</v></c></row>" * 70_000
+    content = raw_workbook({"Income": sheet, "Income - 1": sheet + ending})
+    stored = pa.record_batch({"file_path": ["large.xlsx"], "file_bytes": [content]})
+    cells_read = []
+    with patch.object(Workbook, "_cell_text", lambda _, cell: cells_read.append(1) or "1"):
+        batches = decoding.stream_workbooks([stored])
+        first = next(batches)
+        assert len(cells_read) <= len(first) < 10_000
+        grid = pa.Table.from_batches([first, *batches])
+    assert len(cells_read) == 140_000 == len(grid) - 3
+    (end,) = grid[-1:].to_pylist()
+    assert end["row_no"] is None and bool(end["error"]) == bool(ending)
+
+
 def test_every_task_gets_one_large_file_and_its_share_of_small_ones(spark):
     cores = spark.sparkContext.defaultParallelism
     sizes = [10_000, 100, 100, 0] * cores
     contents = [export_file(str(n), b"x" * size) for n, size in enumerate(sizes)]
     table = frame(spark, "export_files", contents)
-    dealt = with_size(deal_out(table, with_size(table)))
+    dealt = with_size(deal_out(table, with_size(table), sum(sizes)))
     loads = dealt.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("size_bytes")).collect()
     assert [load[1:] for load in loads] == [(4, 10_200)] * cores
 
@@ -175,3 +196,33 @@ def test_a_file_tree_is_listed_and_read_without_skipping_any_file(strained, tmp_
     expected = {(path, written, len(content)) for path, content in contents.items()}
     assert set(listing.select("file_path", "modified_at", "size_bytes").collect()) == expected
     assert dict(with_content(listing).collect()) == contents
+
+
+def test_each_level_of_a_tree_is_listed_by_several_tasks(spark, tmp_path):
+    folders = [f"raw/{kind}/{n}" for kind in ("order", "wallet") for n in range(20)]
+    folders += [f"raw/order/0/archive/{year}" for year in range(20)]
+    for folder in folders:
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "a.csv").touch()
+    (tmp_path / "raw/order/0/broken link.csv").symlink_to("nowhere")
+    listing = list_tree(spark, str(tmp_path))
+    # Each task writes down what it lists in a file of its own.
+    found = listing.select("file_path", F.input_file_name()).collect()
+    assert sorted(path for path, _ in found) == sorted(f"{folder}/a.csv" for folder in folders)
+    for archived in (False, True):
+        tasks = {task for path, task in found if ("archive" in path) == archived}
+        assert len(tasks) >= min(spark.sparkContext.defaultParallelism, 4)
+
+
+def test_only_the_folders_of_known_stores_need_listing(spark, tmp_path):
+    tree = tmp_path / "the tree é"
+    wanted = ["raw/income/A/old/b.csv", "raw/order/A/a.csv"]
+    for path in [*wanted, "raw/order/unknown/a.csv", "raw/wallet/A", "raw/stray.csv"]:
+        (tree / path).parent.mkdir(parents=True, exist_ok=True)
+        (tree / path).touch()
+    stores = spark.createDataFrame([("A",), ("no folder yet",), ("..",), ("",)], "folder_id string")
+    listing = list_tree(spark, str(tree), below=store_folders(stores))
+    assert sorted(row.file_path for row in listing.collect()) == wanted
+    assert list_tree(spark, str(tree), below=store_folders(stores.limit(0))).collect() == []
+    with pytest.raises(FileNotFoundError):
+        list_tree(spark, str(tmp_path / "mistyped"))
