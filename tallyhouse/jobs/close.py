@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import once
 from tallyhouse.functions.money import total
-from tallyhouse.jobs.merge import replace_periods, replace_stores, upsert
+from tallyhouse.jobs.merge import buckets_of, replace_periods, replace_stores, upsert
 from tallyhouse.jobs.runs import Run, warn_about
 from tallyhouse.operators.bookkeeping import Bookkeeping
 from tallyhouse.operators.categories import RuleBook
@@ -54,6 +54,10 @@ class Extent:
             return rows
         return lookup_join(rows, self.stores, ["folder_id"], "left_semi").select(rows.columns)
 
+    def read(self, table: Table) -> DataFrame:
+        """The stores' rows in a table, from their buckets alone."""
+        return self.narrow(table.read(self.stores and buckets_of(table, self.stores)))
+
 
 @dataclass(frozen=True)
 class StoredBookkeeping(Bookkeeping):
@@ -70,7 +74,9 @@ class StoredBookkeeping(Bookkeeping):
     @once
     def order_journal(self) -> DataFrame:
         table = self.warehouse.table("order_journal")
-        return table.read() if table.exists() and not self.outdated else super().order_journal
+        if self.outdated or not table.exists():
+            return super().order_journal
+        return self.extent.read(table)
 
     @once
     def order_dates(self) -> DataFrame:
@@ -79,7 +85,7 @@ class StoredBookkeeping(Bookkeeping):
     @once
     def history(self) -> DataFrame:
         in_reach = F.col("report_month").between(*self.calendar.months_in_reach)
-        return self.extent.narrow(self.warehouse.table("monthly_journal").read().filter(in_reach))
+        return self.extent.read(self.warehouse.table("monthly_journal")).filter(in_reach)
 
     @once
     def reported(self) -> DataFrame:

@@ -34,6 +34,9 @@ def upsert(
 
     With `day_of`, the calendar day of that time must match as well, and the table must be
     partitioned by its month. Pass `replacing` to take the keys from other rows than those added.
+
+    Only the buckets, and with `day_of` the months, that can hold these keys are read. The rows that
+    stay are written by the tasks that read them, so the shuffle follows the size of the batch.
     """
     if table.has_applied(batch):
         return MergeCounts(0, 0)
@@ -42,11 +45,16 @@ def upsert(
     if not table.exists():
         table.overwrite(rows, batch)
         return MergeCounts(0, sum(added.values()))
-    keys = KeySet.ignoring_case(rows if replacing is None else replacing, key, day_of)
-    candidates = table.read(added if day_of else None)
-    deleted = _rows_per_partition(table, keys.among(candidates))
-    kept = keys.apart_from(table.read(deleted))
-    table.overwrite_partitions(kept.unionByName(rows), deleted, batch)
+    replacing = rows if replacing is None else replacing
+    if day_of:
+        in_reach = added
+    else:
+        in_reach = buckets_of(table, replacing) if set(table.bucket_by) <= set(key) else None
+    keys = KeySet.ignoring_case(replacing, key, day_of)
+    deleted = _rows_per_partition(table, keys.among(table.read(in_reach)))
+    in_place, shuffled = keys.apart_from(table.read(deleted))
+    together = in_place.unionByName(table.arrange(shuffled.unionByName(rows)))
+    table.overwrite_partitions(together, deleted, batch, arranged=True)
     return MergeCounts(sum(deleted.values()), sum(added.values()))
 
 

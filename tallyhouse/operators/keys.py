@@ -5,16 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.concurrency import once
+from tallyhouse.operators.bloom import BloomFilter
+from tallyhouse.operators.skew import fits_broadcast, lookup_join
 
 
 class KeySet:
-    """The distinct values that some expressions take on a set of rows. Null matches nothing."""
+    """The distinct values that some expressions take on a set of rows. Null matches nothing.
+
+    A set that is small enough is broadcast. A larger one has to be joined by shuffle, so a Bloom
+    filter of it goes to the scan first, and only the rows that pass are shuffled.
+    """
 
     def __init__(self, rows: DataFrame, parts: Sequence[Column]):
         self._names = [f"_key{n}" for n in range(len(parts))]
         self._columns = [part.alias(name) for part, name in zip(parts, self._names)]
-        self._values = rows.select(self._columns).distinct()
+        self._values = rows.select(self._columns).dropna()
 
     @classmethod
     def ignoring_case(
@@ -25,11 +31,23 @@ class KeySet:
         return cls(rows, [*map(F.upper, key), *day])
 
     def among(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows, "left_semi")
-
-    def apart_from(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows, "left_anti")
+        keyed = rows.select("*", *self._columns)
+        suspects = self._filter.sift(keyed, self._names)[0] if self._filter else keyed
+        return self._join(suspects, "left_semi")
 
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+    def apart_from(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The other rows: those that stay in the task that reads them, and those shuffled."""
         keyed = rows.select("*", *self._columns)
-        return lookup_join(keyed, self._values, self._names, how).drop(*self._names)
+        if not self._filter:
+            return self._join(keyed, "left_anti"), rows.limit(0)
+        suspects, cleared = self._filter.sift(keyed, self._names)
+        return cleared.drop(*self._names), self._join(suspects, "left_anti")
+
+    @once
+    def _filter(self) -> BloomFilter | None:
+        if fits_broadcast(self._values):
+            return None
+        return BloomFilter.of(self._values, self._values.count())
+
+    def _join(self, keyed: DataFrame, how: str) -> DataFrame:
+        return lookup_join(keyed, self._values.distinct(), self._names, how).drop(*self._names)

@@ -105,7 +105,7 @@ def lookup_join(
     are: there are at most `_MAX_SHARES` such keys, and their many partners then stay where they
     are. Pass as `like` something cheaper to scan than `rows` in which the same keys are hot.
     """
-    hot = None if _fits_broadcast(table) else hot_keys(rows if like is None else like, keys)
+    hot = None if fits_broadcast(table) else hot_keys(rows if like is None else like, keys)
     if not hot:
         return rows.join(table, keys, how)
     crowded = rows.filter(hot.matches).join(F.broadcast(table.filter(hot.matches)), keys, how)
@@ -167,7 +167,7 @@ def full_join(
     return stack([_full_join(sides, keys), *parts])
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark finds the table to be within spark.sql.autoBroadcastJoinThreshold."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
