@@ -22,6 +22,7 @@ from tallyhouse.operators.skew import lookup_join
 from tallyhouse.operators.stores import for_each_store, with_store_attributes
 from tallyhouse.operators.validation import FILE_VERSION, CheckedExports, ExportTree, join_versions
 from tallyhouse.operators.verdicts import is_accepted
+from tallyhouse.sources import footers
 from tallyhouse.sources.books import Books, in_layout, with_months
 from tallyhouse.sources.layouts import KINDS, LAYOUTS, Layout
 from tallyhouse.sources.scratch import stage
@@ -241,4 +242,4 @@ def _list_files(
 def _last_seq(table: Table, layout: Layout) -> int:
     if not (layout.sequenced and table.exists()):
         return 0
-    return table.read().agg(F.max("txn_seq")).first()[0] or 0
+    return footers.largest(table, "txn_seq") or 0
