@@ -12,6 +12,7 @@ from tallyhouse.functions.money import TOTAL, row_sum, total
 from tallyhouse.functions.wording import names_an_order, wording_of
 from tallyhouse.operators.categories import RuleBook
 from tallyhouse.operators.frames import stack
+from tallyhouse.operators.tallies import Tally
 from tallyhouse.sources.books import ORDER_KEY
 from tallyhouse.sources.scratch import stage
 
@@ -76,8 +77,7 @@ def wallet_by_seen_category(wallet: DataFrame, rules: RuleBook) -> DataFrame:
 def control_totals(wallet: DataFrame, pivot: DataFrame) -> DataFrame:
     """Each store's total before and after the pivot, and the rows that the pivot does not take."""
     before = wallet.select("folder_id", "amount", (~_belongs_to_an_order()).alias("dropped"))
-    amounts = [name for name in pivot.columns if name not in (*_KEYS, UNMATCHED_AMOUNTS)]
-    after = pivot.selectExpr("folder_id", f"{row_sum(amounts)} AS spread")
+    after = pivot.selectExpr("folder_id", f"{_spread_total(pivot)} AS spread")
     return (
         stack([before, after])
         .groupBy("folder_id")
@@ -92,9 +92,18 @@ def control_totals(wallet: DataFrame, pivot: DataFrame) -> DataFrame:
 
 
 def checked_wallet_by_order(wallet: DataFrame, rules: RuleBook) -> DataFrame:
-    """`wallet_by_order`, with a warning in the log if it does not keep some store's total."""
-    pivot = stage(wallet_by_order(wallet, rules), "wallet-by-order")
-    warn_if_total_changed(wallet.filter(_belongs_to_an_order()), pivot)
+    """`wallet_by_order`, with a warning in the log if it does not keep some store's total.
+
+    The totals on both sides are taken while the pivot is written. The wallet is read again only if
+    they differ, to find out by how much.
+    """
+    movements = wallet.filter(_belongs_to_an_order()).select(*_KEYS, "description", "amount")
+    before = Tally(movements, "amount")
+    spread = wallet_by_order(before.rows, rules)
+    after = Tally(spread, _spread_total(spread))
+    pivot = stage(after.rows, "wallet-by-order")
+    if not before.agrees_with(after):
+        warn_if_total_changed(movements, pivot)
     return pivot
 
 
@@ -109,6 +118,10 @@ def _belongs_to_an_order() -> Column:
     return F.col("transaction_date").isNotNull() & names_an_order()
 
 
+def _spread_total(pivot: DataFrame) -> str:
+    return row_sum(name for name in pivot.columns if name not in (*_KEYS, UNMATCHED_AMOUNTS))
+
+
 def _spread(
     movements: DataFrame, columns: dict[str, str], wording: Column | None = None
 ) -> DataFrame:
