@@ -92,7 +92,7 @@ def dashboard_export(
     data = Context(spark, folder)
     lines = data.bookkeeping(calendar, without=INCOME_TEXTS).lines(data.labels)
     export = CsvExport(spark, destination or scratch_path(spark, "dashboard-export"))
-    export.overwrite(dashboard(lines))
+    export.publish(dashboard(lines), replace=True)
     return export.read().drop(*_PRO_RATA_AMOUNTS)
 
 

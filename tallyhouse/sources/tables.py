@@ -13,7 +13,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -109,7 +109,7 @@ class Table:
         if not paths:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return self._load(reader, paths).selectExpr(*(f"`{name}`" for name in schema.names))
+        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in schema.names))
 
     def arrange(self, rows: DataFrame, crowded: Column | None = None) -> DataFrame:
         """Shuffle rows so that files are well sized, and a large month is written by many tasks.
@@ -180,9 +180,6 @@ class Table:
         folders = (folder for write in writes for folder in self._folders_of(write))
         return [f"{self.path}/data/{folder}" for folder in folders if folder not in live]
 
-    def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
-        return reader.parquet(*paths)
-
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)
 
@@ -190,7 +187,7 @@ class Table:
         self, rows: DataFrame, batch: Batch | None, keep: Callable[[_Commit], _Commit]
     ) -> None:
         """Write the rows, then commit them on top of what `keep` leaves of the table."""
-        write, levels, buckets = self._new_write(), self._levels(), self.buckets()
+        write, levels, buckets = f"write_id=w{uuid.uuid4().hex}", self._levels(), self.buckets()
         writer = (rows.withColumn(_BUCKET, self.bucket()) if buckets > 1 else rows).write
         self._save(writer.partitionBy(levels) if levels else writer, f"{self.path}/data/{write}")
         added = self._folders_of(write)
@@ -205,9 +202,6 @@ class Table:
             )
             self._commit_file(after.version).create_text(json.dumps(asdict(after)))
 
-    def _new_write(self) -> str:
-        return f"write_id=w{uuid.uuid4().hex}"
-
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/commits/{version:010d}.json")
 

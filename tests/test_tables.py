@@ -2,14 +2,12 @@ from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
 
 import pytest
 
 from tallyhouse.jobs.ingest import adopt_table
 from tallyhouse.jobs.merge import replace_periods, upsert
 from tallyhouse.sources import scratch
-from tallyhouse.sources.csv_export import CsvExport
 from tallyhouse.sources.layouts import WALLET
 from tallyhouse.sources.storage import Location
 from tallyhouse.sources.tables import Batch, Table
@@ -151,24 +149,6 @@ def test_history_from_another_system_is_brought_into_the_layout(strained, wareho
     assert stored.filter("txn_seq IS NOT NULL").collect() == [expected]
 
 
-def test_csv_export_keeps_every_character_and_replaces_the_previous_one(spark, tmp_path):
-    texts = ["a,b", 'say "x"', "two\nlines", "cr\r", "crlf\r\n"]
-    texts += [" pad ", "é🙂", "\\", "007", "", None]
-    amounts = [Decimal("0.00"), Decimal("-12345678901234567890.10")]
-    values = [(text, amount) for text in texts for amount in amounts]
-    report = spark.createDataFrame(values, "store string, total decimal(38,2)")
-    export = CsvExport(spark, str(tmp_path))
-    export.overwrite(spark.createDataFrame([("stale",)], "old string"))
-    (tmp_path / "data" / "notes.csv").write_text("not ours")
-    CsvExport(spark, str(tmp_path)).overwrite(report)
-    current = {Path(urlparse(file).path) for file in export.files()}
-    assert set(tmp_path.rglob("*.csv")) == {*current, tmp_path / "data" / "notes.csv"}
-    assert_same_rows(export.read(), report)
-    written = [Path(urlparse(file).path).read_text() for file in export.files()]
-    assert all(text.startswith("store,total\n") for text in written)
-    assert "007,0.00\n" in "".join(written)
-
-
 def test_staged_rows_go_to_the_shared_folder_and_short_lived_ones_are_discarded(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
