@@ -52,6 +52,16 @@ class RuleBook:
             raise ValueError(f"a rule book holds at most {MAX_RULES} rules")
         return cls(Rule(*row) for row in rows)
 
+    @classmethod
+    def in_order(cls, labelled_phrases: Iterable[tuple[str, str]]) -> "RuleBook":
+        """Rules from pairs of a phrase and its simple label, the first going first."""
+        return cls(Rule(number, *pair) for number, pair in enumerate(labelled_phrases, 1))
+
+    def covers(self, description: str, match: Match = Match.FLEXIBLE) -> Column:
+        """Whether any rule matches the named column; never null."""
+        tests = (f"({rule.condition(f'lower({description})', match)})" for rule in self.rules)
+        return F.expr(f"({' OR '.join(tests) or 'false'}) IS TRUE")
+
     def categorize(
         self, rows: DataFrame, description: str = "description", match: Match = Match.FLEXIBLE
     ) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import sql_text, text_array
@@ -20,6 +20,7 @@ LINE_COLUMNS = [*PERIOD_KEY, "order_number", "sort_index", "category_1", *VALUES
 
 # Order income is posted from the order and its payout, so not again from the wallet.
 _ORDER_INCOME_LABEL = "Penghasilan Dari Pesanan"
+_WALLET_CATEGORY = "simple_label || ' (W)'"
 _ORIGINS = ["this_month", "carried_payout", "carried_movement"]
 
 
@@ -150,7 +151,7 @@ def post(
         if labels is None:
             raise ValueError("posting wallet movements needs a rule book for their labels")
         rows = labels.categorize(rows, "w_description")
-        label = F.when(F.col("_rule").isin(by_label), F.expr("simple_label || ' (W)'"))
+        label = F.when(F.col("_rule").isin(by_label), F.expr(_WALLET_CATEGORY))
         category = F.concat_ws("", category, label)
     amounts = ", ".join(rule.amount_sql for rule in rules)
     sort_indexes = ", ".join(str(rule.sort_index) for rule in rules)
@@ -170,3 +171,18 @@ def post(
         )
         .drop("_rule", "_amount", "rule_no", *LABELS, *_ORIGINS)
     )
+
+
+def is_wallet_line() -> Column:
+    return F.col("sort_index").isin([rule.sort_index for rule in WALLET_RULES])
+
+
+def relabel(wallet_lines: DataFrame, labels: RuleBook) -> DataFrame:
+    """The lines with the category_1 that these rules give, without those that are order income."""
+    prefixes = (F.when(F.col("sort_index") == r.sort_index, r.category) for r in WALLET_RULES)
+    return (
+        labels.categorize(wallet_lines, "w_description")
+        .filter(F.col("simple_label") != _ORDER_INCOME_LABEL)
+        .withColumn("category_1", F.concat(F.coalesce(*prefixes), F.expr(_WALLET_CATEGORY)))
+        .drop("rule_no", *LABELS)
+    )

@@ -27,8 +27,13 @@ def journal_report(rows: DataFrame, labels: RuleBook) -> DataFrame:
 
     The report lists every line, so the rows must come `one_per_copy`.
     """
-    lines = classify(post(rows, labels=labels))
-    return spread_accounts(lines).selectExpr(*MONTHLY_JOURNAL_COLUMNS, *POSTED_COLUMNS)
+    return as_report(post(rows, labels=labels))
+
+
+def as_report(lines: DataFrame) -> DataFrame:
+    """Posted lines in the report's columns, booked to the accounts that their category_1 says."""
+    booked = spread_accounts(classify(lines.drop(*ACCOUNT_COLUMNS)))
+    return booked.selectExpr(*MONTHLY_JOURNAL_COLUMNS, *POSTED_COLUMNS)
 
 
 def fill_dates(
