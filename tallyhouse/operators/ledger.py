@@ -1,14 +1,22 @@
 """A store's whole wallet history in order: running totals, breaks and first-in, first-out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import TOTAL, or_zero
-from tallyhouse.functions.wording import is_withdrawal
+from tallyhouse.functions.money import TOTAL, or_zero, total
+from tallyhouse.functions.wording import is_order_credit, is_withdrawal
 from tallyhouse.operators import ordered
 from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.operators.skew import hot_keys
-from tallyhouse.operators.withdrawals import LEDGER_ORDER, dated, dedupe_withdrawals
+from tallyhouse.operators.withdrawals import (
+    LEDGER_ORDER,
+    LEDGER_PLACE,
+    WALLET_MONTH,
+    dated,
+    dedupe_withdrawals,
+)
+from tallyhouse.sources.books import with_months
+from tallyhouse.sources.layouts import WALLET
 
 _STORE = ["folder_id"]
 
@@ -52,6 +60,44 @@ def balance_breaks(wallet: DataFrame) -> DataFrame:
     )
 
 
+def cash_flow_statement(wallet: DataFrame) -> DataFrame:
+    """Each store's active months from opening to closing balance, without repeated withdrawals.
+
+    A month closes with the newest balance that has been reported so far, and opens with that of the
+    month before. What the month's movements leave of the change is `unexplained`.
+    """
+    flow = (
+        F.when(is_withdrawal(), "withdrawals")
+        .when(is_order_credit(), "order_income")
+        .when(F.col("amount") > 0, "other_in")
+        .otherwise("other_out")
+    )
+    flows = ["order_income", "other_in", "other_out", "withdrawals"]
+    newest = f"max_by(ending_balance, {LEDGER_PLACE}) FILTER (WHERE ending_balance IS NOT NULL)"
+    months = (
+        with_months(dedupe_withdrawals(wallet), WALLET)
+        .withColumn("flow", flow)
+        .groupBy(WALLET_MONTH)
+        .agg(
+            *(total("amount", f"flow = '{name}'").alias(name) for name in flows),
+            F.expr(f"{newest} AS reported"),
+        )
+    )
+    # The window sees one row per month of a store, however many movements that store has.
+    so_far = Window.partitionBy(_STORE).orderBy("month_wallet")
+    return (
+        months.withColumn("closing_balance", F.last("reported", ignorenulls=True).over(so_far))
+        .withColumn("opening_balance", F.lag("closing_balance").over(so_far))
+        .selectExpr(
+            *WALLET_MONTH,
+            "opening_balance",
+            *flows,
+            "closing_balance",
+            f"closing_balance - opening_balance - {' - '.join(flows)} AS unexplained",
+        )
+    )
+
+
 def allocate_withdrawals(wallet: DataFrame) -> DataFrame:
     """Which credits paid for which debits, first in, first out.
 

@@ -39,6 +39,11 @@ def balance_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.balance_breaks(_wallet(spark, folder))
 
 
+def cash_flow_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's monthly cash statement, with the change in balance that no movement explains."""
+    return ledger.cash_flow_statement(_wallet(spark, folder))
+
+
 def withdrawal_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """Which credits paid for each withdrawal or charge, first in, first out."""
     return ledger.allocate_withdrawals(_wallet(spark, folder))

@@ -236,3 +236,24 @@ def test_a_new_status_alone_makes_a_merge_a_change(spark):
     tables = (with_months(frame(spark, ORDERS.table, rows), ORDERS) for rows in (stored, arriving))
     effects = merge_effects(*tables, ORDERS).select("effect", "rows_added", "amount_change")
     assert sorted(effects.collect()) == [("changed", 1, 0), ("same", 2, 0)]
+
+
+def test_cash_flow_statement(answer):
+    wallet = [
+        move(7, None),
+        move(100, time=FEB, ending_balance=150),
+        move(-30, f"{CREDIT}: {WITHDRAWAL}", time=FEB, ending_balance=120),
+        move(-30, WITHDRAWAL, time=FEB, ending_balance=90, transaction_type=WITHDRAWAL),
+        move(None, time=FEB),
+        move(-5, "Iklan", time=MAR),
+        move(20, "KOMPENSASI KEHILANGAN", time=datetime(2024, 6, 1), ending_balance=139),
+        move(1000, time=None, ending_balance=1),
+    ]
+    flows = "order_income", "other_in", "other_out", "withdrawals"
+    shown = "month_wallet", "opening_balance", *flows, "closing_balance", "unexplained"
+    assert answer("cash_flow_statement", *shown, wallet=wallet) == [
+        ("202401", None, 0, 7, 0, 0, None, None),
+        ("202402", None, 100, 0, 0, -30, 120, None),
+        ("202403", 120, 0, 0, -5, 0, 120, 5),
+        ("202406", 120, 20, 0, 0, 0, 139, -1),
+    ]
