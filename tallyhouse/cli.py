@@ -4,7 +4,6 @@ import argparse
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,10 @@ from tallyhouse.functions.periods import Lookback, month_range
 from tallyhouse.jobs import close, ingest, refresh
 from tallyhouse.jobs.arrivals import load_arrivals
 from tallyhouse.jobs.cycle import run_cycle
+from tallyhouse.jobs.reclassify import reclassify
 from tallyhouse.jobs.runs import DONE, Run, warn_about
+from tallyhouse.operators.categories import RuleBook
+from tallyhouse.operators.manifest import store_folders
 from tallyhouse.operators.stores import invalid_slots
 from tallyhouse.operators.validation import ExportTree
 from tallyhouse.plans.catalog import catalog
@@ -75,9 +77,7 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> Run:
     """Validate and load the exports of all stores, or of those named."""
-    tree = _export_tree(spark, args)
-    if args.store:
-        tree = replace(tree, stores=_named(tree.stores, args.store))
+    tree = _export_tree(spark, args, args.store)
     remote_files = Context(spark, args.inputs).read("remote_files") if args.mirror else None
     return ingest.ingest(Warehouse(spark, args.warehouse), tree, remote_files, args.mode)
 
@@ -128,11 +128,19 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     _STREAMS[args.table](Warehouse(spark, args.warehouse), data, args).awaitTermination()
 
 
+def _reclassify(spark: SparkSession, args: Namespace) -> None:
+    """Put new wallet rules before all others in the closed books, and show what moved."""
+    house, data = Warehouse(spark, args.warehouse), Context(spark, args.inputs)
+    work = close.StoredBookkeeping(house.books(), data.stores, _calendar(args), warehouse=house)
+    _deliver(reclassify(house, work, RuleBook.in_order(args.rule)).summary(), args.out)
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Export a table as CSV in place of its previous export, and list the new files."""
-    export = CsvExport(spark, args.to)
-    export.overwrite(Warehouse(spark, args.warehouse).table(args.table).read())
-    print(*export.files(), sep="\n")
+    """Publish a table as CSV files, and list them."""
+    export = CsvExport(spark, args.to, args.split_by)
+    export.publish(Warehouse(spark, args.warehouse).table(args.table).read(), args.replace)
+    for file in export.files().filter("line_count > 0").orderBy("file_path").toLocalIterator():
+        print(f"{export.folder}/{file.file_path}")
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -164,11 +172,16 @@ def _deliver(rows: DataFrame, path: str | None) -> None:
         rows.show(truncate=False)
 
 
-def _export_tree(spark: SparkSession, args: Namespace) -> ExportTree:
+def _export_tree(spark: SparkSession, args: Namespace, only: Sequence[str] = ()) -> ExportTree:
+    """The exports of all stores, or of those named. No other folder of a tree is listed."""
     data = Context(spark, args.inputs)
     warn_about(invalid_slots(data.read("store_config")).select("slot_no"), "invalid settings slots")
-    files = stage(list_tree(spark, args.tree), "tree") if args.tree else data.read("export_files")
-    return ExportTree(files, data.stores, args.files_per_folder, _dialect(args))
+    stores = _named(data.stores, only) if only else data.stores
+    if args.tree:
+        files = list_tree(spark, args.tree, below=store_folders(stores))
+    else:
+        files = data.read("export_files")
+    return ExportTree(files, stores, args.files_per_folder, _dialect(args))
 
 
 def _named(stores: DataFrame, folder_ids: Sequence[str]) -> DataFrame:
@@ -244,6 +257,9 @@ def _parser() -> ArgumentParser:
         scoped.add_argument("--store", action="append", metavar="FOLDER_ID", help="by default, all")
     command(_cycle, house, inputs, dialect, picking, mode, dates)
     command(_refresh, house, inputs, dialect, picking, mode, dates)
+    command(_reclassify, house, inputs, dates, out).add_argument(
+        "--rule", type=_parameter, action="append", required=True, metavar="PHRASE=LABEL"
+    )
     following = command(_follow, house, inputs, dialect)
     following.add_argument("table", choices=list(_STREAMS))
     following.add_argument("--every", help="such as '1 minute'; by default, stop when caught up")
@@ -252,6 +268,8 @@ def _parser() -> ArgumentParser:
     publishing = command(_publish, house)
     publishing.add_argument("table", choices=list(TABLES), metavar="TABLE")
     publishing.add_argument("--to", required=True, help="folder of the export")
+    publishing.add_argument("--replace", action="store_true", help="what earlier runs published")
+    publishing.add_argument("--split-by", action="append", default=[], metavar="COLUMN")
     compacting = command(_compact, house)
     compacting.add_argument("table", choices=list(TABLES), metavar="TABLE")
     compacting.add_argument("--months", type=_months, help="by default, the whole table")

@@ -1,5 +1,4 @@
 import csv
-from urllib.parse import urlparse
 
 import pytest
 
@@ -52,10 +51,16 @@ def test_from_files_on_disk_to_a_published_dashboard(spark, tmp_path, capsys):
 
     assert main(["publish", *house, "journal_dashboard", "--to", str(tmp_path / "export")]) == 0
     (file,) = capsys.readouterr().out.split()
-    with open(urlparse(file).path, newline="") as published:
+    with open(file, newline="") as published:
         lines = {row["category_3"]: row["value_total"] for row in csv.DictReader(published)}
     assert lines == {"Total Penjualan": "50000.00", "Piutang": "-50000.00"}
 
+    assert main(["arrivals", *house, *inputs, *tree, "--out", str(tmp_path / "arrivals")]) == 0
+    arrivals = spark.read.parquet(str(tmp_path / "arrivals")).select("files_taken", "rows_after")
+    assert arrivals.collect() == [(0, 1)] * 3
+    assert main(["reclassify", *house, *inputs, *dates, "--rule", "iklan=Saldo Iklan"]) == 0
+    assert "|Total Penjualan|false" in capsys.readouterr().out
+
 
 def test_a_ready_made_query_is_written_whole(spark, sample, tmp_path):
     assert main(["query", "order_totals", "--inputs", sample, "--out", str(tmp_path / "out")]) == 0
