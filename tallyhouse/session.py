@@ -16,6 +16,10 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "3000",
     # Recording a Python call site per expression dominates the time to plan a wide journal.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every change to a running plan is described anew for the web page, even while that is off.
+    "spark.sql.ui.explainMode": "simple",
+    # No job adds classes of its own, so all sessions and streams can share what has been compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Worth giving to the executors' JVMs: wide journals make Spark generate much and long code.
