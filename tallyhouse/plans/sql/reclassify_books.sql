@@ -25,10 +25,12 @@ WITH new_rules(place, phrase, label) AS (
         true AS was, sort_index NOT IN (9, 19) AS is_now
     FROM classified_lines
     UNION ALL
-    SELECT folder_id, report_month, if(carried, 'Previous Month - ', '') || new_label || ' (W)',
+    SELECT folder_id, report_month,
+        if(carried, 'Previous Month - ', '') || new_label || ' (W)' AS category,
         CASE
-            WHEN new_label = 'Saldo Iklan' OR (new_label = 'Penarikan Dana' AND NOT carried)
-                THEN new_label
+            WHEN category IN ('Saldo Iklan (W)', 'Previous Month - Saldo Iklan (W)')
+                THEN 'Saldo Iklan'
+            WHEN category = 'Penarikan Dana (W)' THEN 'Penarikan Dana'
             WHEN w_amount > 0 THEN 'Other Wallet Income'
             ELSE 'Other Wallet Expense'
         END,
