@@ -30,6 +30,11 @@ class Context(Inputs):
     def exports(self) -> ExportTree:
         return ExportTree(self.read("export_files"), self.stores, FILES_PER_FOLDER)
 
+    @once
+    def all_exports(self) -> ExportTree:
+        """As `exports`, however many files a folder holds."""
+        return ExportTree(self.read("export_files"), self.stores)
+
     @once
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, scratch_path(self.spark, "warehouse"))

@@ -12,7 +12,7 @@ from tallyhouse.jobs.arrivals import load_arrivals
 from tallyhouse.jobs.ingest import WriteMode
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.overlaps import overlap_groups
-from tallyhouse.operators.validation import VERDICT_COLUMNS, CheckedExports
+from tallyhouse.operators.validation import VERDICT_COLUMNS, CheckedExports, ExportTree
 from tallyhouse.plans.context import Context
 from tallyhouse.settings import FILES_PER_FOLDER
 from tallyhouse.sources.layouts import INCOME, LAYOUTS, ORDERS, WALLET, Layout
@@ -48,14 +48,15 @@ def incremental_ingest(
 
 def export_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every export picked for loading. Rejected files are quarantined."""
-    checked = _validate_all(Context(spark, folder))
+    data = Context(spark, folder)
+    checked = _validate_all(data, data.exports)
     return stack([exports.verdicts.select(VERDICT_COLUMNS) for exports in checked])
 
 
 def rejected_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine: each rejected export, with the header, cell or damage that rejected it."""
     data = Context(spark, folder)
-    _validate_all(data)
+    _validate_all(data, data.all_exports)
     return data.warehouse.table("rejected_files").read()
 
 
@@ -89,7 +90,7 @@ def load_wallet(spark: SparkSession, folder: str) -> DataFrame:
 def merge_preview(spark: SparkSession, folder: str) -> DataFrame:
     """What merging the exports would delete, add and change in each store-month of the sources."""
     data = Context(spark, folder)
-    return ingest.preview_merge(data.books(), data.exports)
+    return ingest.preview_merge(data.books(), data.all_exports)
 
 
 def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,8 +108,8 @@ def upsert_wallet(spark: SparkSession, folder: str) -> DataFrame:
     return _merge(Context(spark, folder), WALLET)
 
 
-def _validate_all(data: Context) -> list[CheckedExports]:
-    validate = partial(ingest.validate_exports, data.warehouse, data.exports)
+def _validate_all(data: Context, tree: ExportTree) -> list[CheckedExports]:
+    validate = partial(ingest.validate_exports, data.warehouse, tree)
     return side_by_side(data.spark, [partial(validate, layout) for layout in LAYOUTS])
 
 
