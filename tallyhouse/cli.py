@@ -105,8 +105,7 @@ def _close(spark: SparkSession, args: Namespace) -> Run:
     """Rebuild the order journals, and the journal, report and dashboard of some months."""
     house, data = Warehouse(spark, args.warehouse), Context(spark, args.inputs)
     extent = close.Extent(_named(data.stores, args.store) if args.store else None, args.append)
-    books, calendar = house.books(), _calendar(args)
-    return close.close_months(house, books, data.stores, data.labels, calendar, extent)
+    return close.close_months(house, None, data.stores, data.labels, _calendar(args), extent)
 
 
 def _cycle(spark: SparkSession, args: Namespace) -> Run:

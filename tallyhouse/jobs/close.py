@@ -22,6 +22,7 @@ from tallyhouse.operators.report import dashboard, journal_report
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.settings import Calendar
 from tallyhouse.sources.books import ORDER_KEY, PERIOD_KEY, Books
+from tallyhouse.sources.layouts import LAYOUTS, Layout
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import Batch, Table
 from tallyhouse.sources.warehouse import Warehouse
@@ -58,6 +59,10 @@ class Extent:
         """The stores' rows in a table, from their buckets alone."""
         return self.narrow(table.read(self.stores and buckets_of(table, self.stores)))
 
+    def source(self, warehouse: Warehouse, layout: Layout) -> DataFrame:
+        table = warehouse.table(layout.table)
+        return self.read(table) if table.exists() else warehouse.source(layout)
+
 
 @dataclass(frozen=True)
 class StoredBookkeeping(Bookkeeping):
@@ -98,7 +103,7 @@ class StoredBookkeeping(Bookkeeping):
 
 def close_months(
     warehouse: Warehouse,
-    books: Books,
+    books: Books | None,
     stores: DataFrame,
     labels: RuleBook,
     calendar: Calendar,
@@ -107,7 +112,8 @@ def close_months(
     """Rebuild both order journals, and the calendar's report months in the other three tables.
 
     Other months stay as they are; open items are carried from those already stored. Every write
-    replaces whole slices, so the run can be repeated or restarted at any point.
+    replaces whole slices, so the run can be repeated or restarted at any point. Without `books`,
+    the warehouse's own sources are closed, of which only the extent's buckets have to be read.
     """
     run = Run(warehouse, "close")
     perform_close(run, books, stores, labels, calendar, extent=extent)
@@ -116,7 +122,7 @@ def close_months(
 
 def perform_close(
     run: Run,
-    books: Books,
+    books: Books | None,
     stores: DataFrame,
     labels: RuleBook,
     calendar: Calendar,
@@ -125,7 +131,11 @@ def perform_close(
 ) -> None:
     """The tasks of `close_months`, as part of a run whose tasks `needs` must have succeeded."""
     warehouse = run.warehouse
-    given = (Books(*map(extent.narrow, books)), extent.narrow(stores), calendar)
+    if books is None:
+        books, chosen = warehouse.books(), (extent.source(warehouse, layout) for layout in LAYOUTS)
+    else:
+        chosen = map(extent.narrow, books)
+    given = (Books(*chosen), extent.narrow(stores), calendar)
     fresh = Bookkeeping(*given, part_of=books)
     journals = {
         "order_journal": partial(write_order_journal, warehouse, fresh, extent),

@@ -28,5 +28,5 @@ def run_cycle(
     tree = replace(tree, stores=extent.narrow(tree.stores))
     merges = load_tasks(warehouse, tree, WriteMode(mode))
     run.perform(merges)
-    perform_close(run, warehouse.books(), tree.stores, labels, calendar, merges, extent)
+    perform_close(run, None, tree.stores, labels, calendar, merges, extent)
     return finish_loading(run, mode)

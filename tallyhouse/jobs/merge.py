@@ -80,7 +80,8 @@ def replace_stores(table: Table, rows: DataFrame, stores: DataFrame) -> None:
     """Replace all rows of these stores in a table that has been written before."""
     buckets = buckets_of(table, stores)
     kept = lookup_join(table.read(buckets), stores, ["folder_id"], "left_anti")
-    table.overwrite_partitions(kept.unionByName(table.conform(rows)), buckets)
+    together = kept.unionByName(table.arrange(table.conform(rows)))
+    table.overwrite_partitions(together, buckets, arranged=True)
 
 
 def fold_in(
