@@ -9,18 +9,18 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import texts_of
-from tallyhouse.llm.toxicity_model import WITNESSES, Reading, ToxicityModel
+from tallyhouse.llm.gru import sigmoid
+from tallyhouse.llm.toxicity_model import TABLE_SIZE, WITNESSES, Reading, ToxicityModel
 from tallyhouse.llm.words import Words, offsets_of, ranges, run_starts, small_batches
 from tallyhouse.sources.scratch import short_lived_scratch, stage
 
-# The likelihood-ratio statistic from which a feature counts as tied to the label (p < 0.0001).
-_SIGNIFICANT = 15.1
+# Before any example is seen: the log odds that a word or gram has to do with the label at all.
+_RELEVANCE = -12.0
 _WITNESSED = "toxic int, least bigint, witnesses array<struct<text: string, overlap: bigint>>"
 
 
@@ -28,7 +28,6 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     examples_per_class: int = 3000,
-    max_features: int = 4096,
     refinements: int = 3,
     steps: int = 100,
 ) -> ToxicityModel:
@@ -43,8 +42,8 @@ def train_toxicity(
         examples = stage(_examples(docs, labels, examples_per_class), "toxicity-examples")
         sizes = dict(examples.groupBy("toxic").count().collect())
         if len(sizes) < 2:
-            return ToxicityModel.untrained(np.zeros(0, np.int64), np.zeros(0))
-        model = ToxicityModel.untrained(*_telling_features(examples, sizes, max_features))
+            return ToxicityModel.untrained(*np.zeros((3, 0), int))
+        model = ToxicityModel.untrained(*_evidence(examples, sizes))
         for refinement in range(refinements):
             pick = partial(_suspect_windows, model=model, trained=refinement > 0)
             picked = examples.mapInArrow(pick, _WITNESSED).toArrow()
@@ -109,41 +108,45 @@ def _with_least_shingle(batches: Iterable) -> Iterator:
         yield marked.filter(pa.array(Reading(batch["text"]).words.counts > 0))
 
 
-def _telling_features(examples: DataFrame, sizes: dict[int, int], limit: int) -> tuple:
-    """The words and grams most clearly tied to the label, by a G-test, and their log odds."""
+def _evidence(examples: DataFrame, sizes: dict[int, int]) -> tuple[np.ndarray, ...]:
+    """The table rows that the examples use, how often, and their evidence. The table bounds it."""
     counts = (
-        examples.mapInArrow(_count_features, "feature bigint, toxic bigint, clean bigint")
+        examples.mapInArrow(_count_features, "feature int, toxic int, clean int")
         .groupBy("feature")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .agg(*(F.sum(name).cast("int").alias(name) for name in ("toxic", "clean")))
+        .toArrow()
     )
+    features, toxic, clean = (column.to_numpy() for column in counts.columns)
+    return features, toxic + clean, expected_log_odds(toxic, clean, sizes[1], sizes[0])
 
-    def fit(toxic: Column, clean: Column) -> Column:
-        terms = (F.when(n > 0, n * F.log(n / (toxic + clean))).otherwise(0) for n in (toxic, clean))
-        return sum(terms)
 
-    toxic, clean = F.col("toxic"), F.col("clean")
-    split = fit(toxic, clean) + fit(sizes[1] - toxic, sizes[0] - clean)
-    statistic = 2 * (split - fit(F.lit(sizes[1]), F.lit(sizes[0])))
-    prior = 1 / (sizes[0] + sizes[1])
-    evidence = F.log((toxic / sizes[1] + prior) / (clean / sizes[0] + prior))
-    best = counts.filter(statistic >= _SIGNIFICANT).orderBy(statistic.desc(), "feature")
-    table = best.limit(limit).select("feature", evidence.alias("evidence")).toArrow()
-    return table["feature"].to_numpy(), table["evidence"].to_numpy()
+def expected_log_odds(toxic: np.ndarray, clean: np.ndarray, of_toxic: int, of_clean: int):
+    """The log odds of features that so many texts hold, times the chance that they are no fluke."""
+
+    def fit(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:
+        both = np.maximum(ones + zeros, 1)
+        return sum(n * np.log(np.maximum(n, 1) / both) for n in (ones, zeros))
+
+    gain = fit(toxic, clean) + fit(of_toxic - toxic, of_clean - clean) - fit(of_toxic, of_clean)
+    prior = 1 / (of_toxic + of_clean)
+    odds = (toxic / of_toxic + prior) / (clean / of_clean + prior)
+    return np.log(odds) * sigmoid(gain + _RELEVANCE)
 
 
 def _count_features(batches: Iterable) -> Iterator:
-    """Per batch, in how many toxic and clean texts each word and each gram occurs."""
+    """Per task, in how many toxic and clean texts each embedding is used."""
+    tally = np.zeros((TABLE_SIZE, 2), np.int32)
     for batch in small_batches(batches):
         reading, size = Reading(batch["text"]), len(batch)
-        grams, owners = reading.grams()
-        owners = np.concatenate([np.arange(len(reading.hashes)), owners])
-        numbers, features = pd.factorize(np.concatenate([reading.hashes, grams]))
-        numbers, counts = numbers[np.argsort(owners)], np.bincount(owners)
+        features, slots = reading.features()
+        features = features[np.argsort(slots)].ravel().astype(np.int64)
+        counts = 2 * np.bincount(slots // 2)
         words, rows = _distinct_pairs(reading.codes, reading.words.text_numbers(), size)
-        held = numbers[ranges(offsets_of(counts)[words], counts[words])]
+        held = features[ranges(offsets_of(counts)[words], counts[words])]
         held, rows = _distinct_pairs(held, np.repeat(rows, counts[words]), size)
-        tally = np.bincount(2 * held + batch["toxic"].to_numpy()[rows], minlength=2 * len(features))
-        yield pa.record_batch({"feature": features, "toxic": tally[1::2], "clean": tally[::2]})
+        np.add.at(tally.ravel(), 2 * held + batch["toxic"].to_numpy()[rows], np.int32(1))
+    used = np.flatnonzero(tally.any(axis=1)).astype(np.int32)
+    yield pa.record_batch({"feature": used, "toxic": tally[used, 1], "clean": tally[used, 0]})
 
 
 def _distinct_pairs(values: np.ndarray, rows: np.ndarray, size: int) -> tuple:

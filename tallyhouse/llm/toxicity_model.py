@@ -7,17 +7,21 @@ import pandas as pd
 import pyarrow as pa
 
 from tallyhouse.llm.gru import Adam, Pass, Weights, initial_weights, sigmoid
-from tallyhouse.llm.words import BYTE_MASKS, WHITESPACE, Words, offsets_of, ranges
+from tallyhouse.llm.words import BYTE_MASKS, WHITESPACE, Words, offsets_of, ranges, scrambled
 
 WINDOW, STRIDE = 40, 32
 # A document is judged by the sum of the evidence in this many of its worst windows.
 WITNESSES = 4
 _SEPARATORS = WHITESPACE + b'.,;:!?"()[]{}'
 # Lengths, in UTF-8 bytes, of the character grams of a word with a blank on either side.
-_GRAM_BYTES = (4, 5, 6)
-_DIMENSIONS, _HIDDEN = 8, 12
+_GRAM_BYTES = (5, 6, 7, 8)
+# However many grams a word has, together they weigh no more than this many.
+_FULL_GRAMS = 32
+# Every word and every gram is hashed to two of this many embeddings.
+TABLE_SIZE = 1 << 21
+_DIMENSIONS, _HIDDEN = 4, 12
 _SCORING_BATCH, _TRAINING_BATCH = 512, 32
-_LEARNING_RATE, _DROPOUT, _DECAY = 0.03, 0.1, 0.01
+_LEARNING_RATE, _EMBEDDING_RATE, _DROPOUT = 0.03, 0.01, 0.1
 
 
 class Reading:
@@ -35,8 +39,11 @@ class Reading:
         self.starts = words.first[self.rows] + places
         self.overlaps = np.append(0, (self.starts + self.lengths))[:-1] - self.starts
 
-    def grams(self) -> tuple[np.ndarray, np.ndarray]:
-        """The character grams of the distinct words, as numbers, and the word of each."""
+    def features(self) -> tuple[np.ndarray, np.ndarray]:
+        """The two table rows of each distinct word and each of its grams, and the input it feeds.
+
+        That is input 2w for word w itself, and 2w + 1 for its grams.
+        """
         example = np.empty(len(self.hashes), np.int64)
         example[self.codes] = np.arange(len(self.codes))
         starts, spans = self.words.starts[example] - 1, self.words.lengths[example] + 2
@@ -44,8 +51,10 @@ class Reading:
         positions, owners = ranges(starts, counts), np.repeat(np.arange(len(example)), counts)
         ahead, room = self.words.eight_bytes(positions), (starts + spans)[owners] - positions
         grams = [ahead[room >= size] & BYTE_MASKS[size] for size in _GRAM_BYTES]
-        owners = [owners[room >= size] for size in _GRAM_BYTES]
-        return np.concatenate(grams).view(np.int64), np.concatenate(owners)
+        slots = [2 * owners[room >= size] + 1 for size in _GRAM_BYTES]
+        halves = scrambled(np.concatenate([self.hashes.view(np.uint64), *grams])).view(np.int32)
+        rows = (halves & TABLE_SIZE - 1).reshape(-1, 2)
+        return rows, np.concatenate([2 * np.arange(len(example)), *slots])
 
     def windows(self, chosen: slice) -> tuple[np.ndarray, np.ndarray]:
         """The distinct word at each step of these windows (-1 for padding), and whether it votes.
@@ -69,28 +78,29 @@ class Reading:
 
 @dataclass
 class ToxicityModel:
-    """Embeddings of the known words and character grams (`features`), and the network above them.
+    """A hashed table of embeddings for all words and character grams, and the network above it.
 
     A word's input is its own embedding next to the squashed sum of its grams' embeddings, so
-    unseen spellings are judged by their parts. `evidence` is each feature's log odds ratio.
+    unseen spellings are judged by their parts. Of its two rows, a word or gram takes the one with
+    less `usage` among the examples, so that sharing a row with an insult does not make it one.
     """
 
-    features: np.ndarray
-    evidence: np.ndarray
     embeddings: np.ndarray
+    usage: np.ndarray
     network: Weights
 
     @classmethod
-    def untrained(cls, features: np.ndarray, evidence: np.ndarray) -> "ToxicityModel":
-        random = np.random.default_rng(0)
-        embeddings = random.normal(0, 0.02, (len(features), _DIMENSIONS)).astype(np.float32)
-        embeddings[:, 0] += 0.1 * evidence
-        network = initial_weights(2 * _DIMENSIONS, _HIDDEN, random)
-        return cls(features, evidence, embeddings, network | {"hurdle": np.full(1, 4, np.float32)})
+    def untrained(cls, rows: np.ndarray, uses: np.ndarray, evidence: np.ndarray) -> "ToxicityModel":
+        """These rows start from their `evidence`: log odds that they speak for a toxic text."""
+        embeddings = np.zeros((TABLE_SIZE, _DIMENSIONS), np.float32)
+        embeddings[rows, 0], embeddings[rows, 1] = 0.1 * evidence, 0.02 * evidence
+        usage = np.bincount(rows, uses, TABLE_SIZE).astype(np.int32)
+        network = initial_weights(2 * _DIMENSIONS, _HIDDEN, np.random.default_rng(0))
+        return cls(embeddings, usage, network | {"hurdle": np.full(1, 4, np.float32)})
 
     def logits(self, reading: Reading) -> np.ndarray:
         """The network's verdict on every window."""
-        inputs = self._inputs(reading, *self._known(reading))
+        inputs = self._inputs(reading, *self._features(reading))
         logits = np.empty(len(reading.rows))
         for first in range(0, len(logits), _SCORING_BATCH):
             some = slice(first, first + _SCORING_BATCH)
@@ -104,16 +114,16 @@ class ToxicityModel:
 
     def first_guess(self, reading: Reading) -> np.ndarray:
         """For every window, how strongly its words go with toxic documents, before any training."""
-        features, slots = self._known(reading)
-        strongest = np.zeros(len(reading.hashes))
-        np.maximum.at(strongest, slots // 2, self.evidence[features])
-        totals = np.concatenate([[0], np.cumsum(strongest[reading.codes] ** 4)])
+        features, slots = self._features(reading)
+        strongest = np.zeros(len(reading.hashes), np.float32)
+        np.maximum.at(strongest, slots // 2, self.embeddings[features, 0])
+        totals = np.concatenate([[0], np.cumsum(strongest[reading.codes] ** 4, dtype=float)])
         return totals[reading.starts + reading.lengths] - totals[reading.starts]
 
     def learn(self, witnesses: pa.ListArray, labels: np.ndarray, steps: int) -> None:
         """Lower the cross-entropy on documents given as their witnesses (text, overlap)."""
         random = np.random.default_rng(len(labels))
-        optimiser = Adam(self.network | {"embeddings": self.embeddings}, _LEARNING_RATE, steps)
+        optimiser = Adam(self.network, _LEARNING_RATE, steps)
         # The rarer class is drawn more often than its share, though not as often as the other.
         odds = np.bincount(labels)[labels] ** -0.5
         for chosen in random.choice(len(labels), (steps, _TRAINING_BATCH), p=odds / odds.sum()):
@@ -121,7 +131,7 @@ class ToxicityModel:
             rows, (texts, overlaps) = batch.value_parent_indices(), batch.flatten().flatten()
             reading = Reading(texts)
             reading.overlaps = overlaps.to_numpy()
-            features, slots = self._known(reading)
+            features, slots = self._features(reading)
             # Dropping a word's two inputs separately makes each of them carry the signal alone.
             heard = (random.random(2 * len(reading.hashes)) > _DROPOUT)[slots]
             features, slots = features[heard], slots[heard]
@@ -131,23 +141,26 @@ class ToxicityModel:
             errors = (self.scores(run.logits, rows, len(batch)) - labels[chosen]) / len(batch)
             grads, d_steps = run.gradients(errors.astype(np.float32)[rows] * sigmoid(run.logits))
             d_inputs = _sums(codes[codes >= 0], d_steps[codes >= 0], len(inputs)) * (1 - inputs**2)
-            d_slots = d_inputs.reshape(-1, _DIMENSIONS)[slots]
-            d_embeddings = _sums(features, d_slots, len(self.features)) + _DECAY * self.embeddings
-            optimiser.step(grads | {"embeddings": d_embeddings})
+            d_slots = d_inputs.reshape(-1, _DIMENSIONS)[slots] * _shares(slots)
+            optimiser.step(grads)
+            # Adam would move a word that it meets once as far as a common one, and so memorise.
+            np.subtract.at(self.embeddings, features, _EMBEDDING_RATE * d_slots)
 
-    def _known(self, reading: Reading) -> tuple[np.ndarray, np.ndarray]:
-        """The features in a reading, and their slots: 2w for word w, 2w + 1 for its grams."""
-        grams, owners = reading.grams()
-        features = pd.Index(self.features).get_indexer(np.concatenate([reading.hashes, grams]))
-        slots = np.concatenate([2 * np.arange(len(reading.hashes)), 2 * owners + 1])
-        return features[features >= 0], slots[features >= 0]
+    def _features(self, reading: Reading) -> tuple[np.ndarray, np.ndarray]:
+        rows, slots = reading.features()
+        return np.where(np.less_equal(*self.usage[rows].T), *rows.T), slots
 
     def _inputs(self, reading: Reading, features: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """A row per distinct word, and a last one of zeros for padding."""
-        sums = _sums(slots, self.embeddings[features], 2 * len(reading.hashes) + 2)
+        sums = _sums(slots, self.embeddings[features] * _shares(slots), 2 * len(reading.hashes) + 2)
         return np.tanh(sums).reshape(-1, 2 * _DIMENSIONS)
 
 
+def _shares(slots: np.ndarray) -> np.ndarray:
+    """The weight of each feature in its input, lest the noise of a very long word add up."""
+    return np.minimum(_FULL_GRAMS / np.bincount(slots)[slots], 1).astype(np.float32)[:, None]
+
+
 def _sums(groups: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     width = rows.shape[1]
     sums = np.zeros(count * width, np.float32)

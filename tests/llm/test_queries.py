@@ -28,8 +28,9 @@ def test_toxicity_is_right_on_held_out_samples(spark, samples):
     folder = str(samples / "sf0.1")
     scores = queries.toxicity_scores(spark, folder).filter("held_out")
     judged = scores.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
-    [f1] = judged.selectExpr("2 * sum(predicted * toxic) / sum(predicted + toxic)").first()
-    assert f1 > 0.85
+    found = "sum(predicted * toxic)"
+    recall_and_precision = judged.selectExpr(f"{found} / sum(toxic)", f"{found} / sum(predicted)")
+    assert min(recall_and_precision.first()) >= 0.9
 
 
 def test_the_token_round_trip_equals_the_tokenizers(spark, samples):

@@ -42,6 +42,29 @@ def test_gradients_equal_finite_differences():
         assert change == pytest.approx((grad * nudge).sum(), rel=1e-3)
 
 
+def test_the_network_equals_a_plain_forward_pass():
+    random = np.random.default_rng(1)
+    weights = {name: random.normal(w) for name, w in initial_weights(3, 4, random).items()}
+    inputs, voting = random.normal(size=(6, 1, 3)), np.arange(6)[:, None] >= 2
+    read_outs = np.zeros((6, 2))
+    for direction, steps in enumerate([range(6), range(5, -1, -1)]):
+        state, bias = np.zeros(4), weights["gate_bias"][direction, :, 0]
+        for step in steps:
+            fed = weights["input"][direction] @ inputs[step, 0] + bias
+            recalled = weights["recurrent"][direction] @ state
+            reset, update = np.split(1 / (1 + np.exp(-fed[4:] - recalled[4:])), 2)
+            state = (1 - update) * state + update * np.tanh(fed[:4] + reset * recalled[:4])
+            read_outs[step] += weights["heads"][direction] @ state
+    claims, votes = read_outs[2:].T
+    expected = np.average(votes, weights=np.exp(claims)) + weights["bias"]
+    assert Pass(weights, inputs, voting).logits == pytest.approx(expected)
+
+
+def test_of_windows_that_tie_the_first_is_the_strongest():
+    reading = Reading(pa.array(["word " * 200] * 2))
+    assert reading.strongest(np.zeros(len(reading.rows)), 1).tolist() == [0, len(reading.rows) // 2]
+
+
 def test_windows_overlap_and_every_word_votes_once():
     lengths = [0, 1, WINDOW, WINDOW + 1, 0, WINDOW + STRIDE, 333]
     texts = [" ".join(f"t{t}w{n}" for n in range(length)) for t, length in enumerate(lengths)]
