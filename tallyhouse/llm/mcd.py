@@ -5,10 +5,11 @@ covariance, which lowers the determinant. Here it is one aggregate: rows are sum
 of equal distance, and a stratum's few hundred shells are added up from the inside. No stratum is
 ever sorted or gathered, however large it is.
 
-Coordinates are given in units of a difference too small to matter. That unit is added to every
-covariance, which keeps it regular where most rows have the same value.
+All scales come from the data. A stratum that is too small or too uniform to tell its own spread
+leans on the covariance that is pooled from the estimates of all strata.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import combinations_with_replacement
 from statistics import NormalDist
@@ -18,17 +19,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.scratch import stage
 
 _ESTIMATE = (
-    "stratum string, start int, size bigint, log_det double, "
-    "centre array<double>, precision array<double>"
+    "stratum string, start int, size bigint, log_det double, gain double, "
+    "centre array<double>, covariance array<double>, precision array<double>"
 )
+# On a binary grid of this many steps to 1, sums are exact in any order, so that runs agree.
+GRID = 1024
 _SHELLS_PER_DOUBLING = 16
-_MAX_STEPS, _SETTLED = 25, 0.01
-# A stratum of n rows has its unit widened by this many n-ths, for its estimate is less sure.
-_DOUBT = 10
+# An estimate has settled when a step takes less than this off the logarithm of its determinant.
+_SETTLED = 0.01
+# Keeps every covariance regular. It also bounds the determinant, so concentration must end.
+_RIDGE = 1e-8
+# The pooled covariance counts as this many rows of a stratum, and never for less than this share.
+_BORROWED_ROWS, _BORROWED_SHARE = 20, 0.2
 _REWEIGHTING = 0.975
 
 
@@ -47,43 +54,82 @@ def squared_distance(dimensions: int) -> Column:
     return F.expr(f"greatest({' + '.join(terms)}, 0D)")
 
 
+def squared_limit(tail: float, dimensions: int) -> Column:
+    """The squared distance that a normal law passes with probability `tail`.
+
+    An estimate from few rows is less sure, so the limit widens as Hotelling's does when the row's
+    degrees of `freedom` fall.
+    """
+    quantile, freedom = chi_square_quantile(1 - tail, dimensions), F.col("freedom")
+    return freedom * F.expm1(quantile / (freedom + dimensions / 2 - 1))
+
+
 def robust_estimates(points: DataFrame, dimensions: int, support: float) -> DataFrame:
-    """The centre and precision matrix of each stratum of `points` (stratum, point).
+    """The centre, precision matrix and degrees of freedom of each stratum of `points`.
+
+    The `raw_estimates` are reweighted: taken again from all rows that they do not find outlying.
+    """
+    raw = _with_pooled(raw_estimates(points, dimensions, support), dimensions)
+    inside = squared_distance(dimensions) <= squared_limit(1 - _REWEIGHTING, dimensions)
+    inliers = lookup_join(points, raw, ["stratum"]).filter(inside)
+    return _with_pooled(stage(_refit(inliers, dimensions, 1.0, _REWEIGHTING), "mcd"), dimensions)
 
-    Concentration on the share `support` of the rows runs from two starts, the medians and the
-    means. The one that ends with the lower determinant is then reweighted: taken again from all
-    rows that it does not find outlying.
+
+def raw_estimates(points: DataFrame, dimensions: int, support: float) -> DataFrame:
+    """Per stratum of `points` (stratum, point): the estimate from its tightest share `support`.
+
+    Concentration runs from two starts, the medians and the means, and each goes on in each stratum
+    until it has settled there. The one that ends with the lower determinant counts.
     """
-    estimates, log_det = stage(_starts(points, dimensions), "mcd-starts"), np.inf
-    for _ in range(_MAX_STEPS):
-        placed = lookup_join(points, estimates, ["stratum"])
-        estimates = stage(_refit(placed, dimensions, support, support), "mcd-step")
-        mean = F.try_divide(F.sum(F.col("size") * F.col("log_det")), F.sum("size"))
-        before, log_det = log_det, estimates.agg(mean).first()[0] or 0.0
-        if before - log_det < _SETTLED:
-            break
+    moving, settled = stage(_starts(points, dimensions), "mcd-starts"), []
+    while not settled or not moving.isEmpty():
+        placed = lookup_join(points, moving, ["stratum"])
+        step = stage(_refit(placed, dimensions, support, support), "mcd-step")
+        moving = step.filter(F.col("gain") >= _SETTLED)
+        settled.append(step.filter(F.col("gain") < _SETTLED))
     lowest = F.min_by(F.struct("*"), F.struct("log_det", "start")).alias("best")
-    best = stage(estimates.groupBy("stratum").agg(lowest).select("best.*"), "mcd-raw")
-    inside = squared_distance(dimensions) <= chi_square_quantile(_REWEIGHTING, dimensions)
-    inliers = lookup_join(points, best, ["stratum"]).filter(inside)
-    return stage(_refit(inliers, dimensions, 1.0, _REWEIGHTING), "mcd")
+    return stage(stack(settled).groupBy("stratum").agg(lowest).select("best.*"), "mcd-raw")
+
+
+def _with_pooled(estimates: DataFrame, dimensions: int) -> DataFrame:
+    """The estimates with their covariance drawn towards the mean of all, weighed by size."""
+    cells = ", ".join(f"sum((size - 1) * covariance[{n}])" for n in range(dimensions**2))
+    rows, sums = estimates.selectExpr("sum(size - 1)", f"array({cells})").first()
+    pooled = np.round(np.divide(sums, rows), 12) if rows else _RIDGE * np.eye(dimensions).ravel()
+
+    def shrink(batches: Iterable) -> Iterator:
+        for batch in batches:
+            sizes, own = batch["size"].to_numpy(), np.array(batch["covariance"].to_pylist())
+            share = np.maximum(_BORROWED_ROWS / (sizes + _BORROWED_ROWS), _BORROWED_SHARE)[:, None]
+            mixed = (own + share * (pooled - own)).reshape(-1, dimensions, dimensions)
+            precision = pa.array([*np.linalg.inv(mixed).reshape(len(batch), -1)])
+            freedom = np.maximum(np.minimum(sizes + _BORROWED_ROWS, rows) - dimensions, 1)
+            yield pa.record_batch([*batch.columns, precision, freedom], names)
+
+    names = ["stratum", "start", "size", "log_det", "centre", "covariance", "precision", "freedom"]
+    given = estimates.select(names[:-2])
+    schema = f"{given.schema.toDDL()}, precision array<double>, freedom bigint"
+    return stage(given.mapInArrow(shrink, schema), "mcd-pooled")
 
 
 def _starts(points: DataFrame, dimensions: int) -> DataFrame:
     """Medians with quartile ranges, and means with variances. Rounding bounds the values held."""
     axes = [f"point[{i}]" for i in range(dimensions)]
-    quartiles = ", ".join(f"percentile(rint({x} * 2) / 2, array(0.25, 0.5, 0.75))" for x in axes)
+    rounded = (f"rint({x} * {GRID}) / {GRID}" for x in axes)
+    quartiles = ", ".join(f"percentile({x}, array(0.25, 0.5, 0.75))" for x in rounded)
     moments = ", ".join(f"array(avg({x}), var_pop({x}))" for x in axes)
     summary = points.groupBy("stratum").agg(
         F.expr(f"array({quartiles}) AS quartiles"), F.expr(f"array({moments}) AS moments")
     )
     robust = "transform(quartiles, q -> array(q[1], pow((q[2] - q[0]) / 1.349, 2)))"
-    diagonal = "(a, i) -> transform(axes, (b, j) -> if(i = j, 1 / (round(a[1], 6) + 1), 0D))"
+    inverse = f"1 / (round(a[1], 8) + {_RIDGE})"
+    diagonal = f"(a, i) -> transform(axes, (b, j) -> if(i = j, {inverse}, 0D))"
     return summary.selectExpr(
         "stratum", f"posexplode(array({robust}, moments)) AS (start, axes)"
     ).selectExpr(
         "stratum",
         "start",
+        "double('inf') AS log_det",
         "transform(axes, a -> a[0]) AS centre",
         f"flatten(transform(axes, {diagonal})) AS precision",
     )
@@ -94,7 +140,7 @@ def _refit(placed: DataFrame, dimensions: int, share: float, coverage: float) ->
     shell = F.floor(F.log2(1 + squared_distance(dimensions)) * _SHELLS_PER_DOUBLING)
     factors = ["1D", *(f"point[{i}]" for i in range(dimensions))]
     sums = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(factors, 2))
-    shells = placed.groupBy("stratum", "start", shell.alias("shell")).agg(
+    shells = placed.groupBy("stratum", "start", "log_det", shell.alias("shell")).agg(
         F.expr(f"array({sums}) AS sums")
     )
     radius = chi_square_quantile(coverage, dimensions)
@@ -113,13 +159,16 @@ def _add_up(shells: pa.Table, dimensions: int, share: float, scale: float) -> pa
     moments[upper] = moments.T[upper] = taken @ sums / (taken @ counts)
     centre = moments[0, 1:]
     scatter = scale * (moments[1:, 1:] - np.outer(centre, centre))
-    covariance = scatter + (1 + _DOUBT / size) * np.eye(dimensions)
+    covariance = scatter + _RIDGE * np.eye(dimensions)
+    log_det = np.linalg.slogdet(covariance).logabsdet
     return pa.table({
         "stratum": shells["stratum"][:1],
         "start": shells["start"][:1],
         "size": [int(size)],
-        "log_det": [np.linalg.slogdet(covariance).logabsdet],
+        "log_det": [log_det],
+        "gain": [shells["log_det"][0].as_py() - log_det],
         "centre": [centre],
+        "covariance": [covariance.ravel()],
         "precision": [np.linalg.inv(covariance).ravel()],
     })
 

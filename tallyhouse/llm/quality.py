@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import group_key, kept_rows, map_texts, row_key, text_or_empty
-from tallyhouse.llm.mcd import chi_square_quantile, robust_estimates, squared_distance
+from tallyhouse.llm.mcd import GRID, robust_estimates, squared_distance, squared_limit
 from tallyhouse.llm.words import WHITESPACE, Words, offsets_of, raw_bytes, small_batches
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.scratch import stage
@@ -18,14 +18,25 @@ from tallyhouse.sources.scratch import stage
 SYMBOLS = b"#*$%&|<>"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 _REPEAT_WIDTH = 3
-# The coordinates of a document, each with a difference in it that is too small to matter.
-# Logarithms and roots even out the spread of the ratios. Length is left out: long is not bad.
-_COORDINATES = {
-    "ln(word_chars / n_words)": 0.05,
-    "sqrt(n_symbols / word_chars)": 0.03,
-    "sqrt(n_dup_lines / n_lines)": 0.15,
-    "sqrt(n_repeat_words / n_words)": 0.2,
-}
+
+
+def _rate(count: str, among: str, step: int = 1) -> str:
+    """SQL for the cube root of a rate, which is close to normal where the rate itself is skewed.
+
+    Most texts have a count of 0, and a determinant would collapse on them. So a hash of the text
+    spreads each count evenly over the `step` to the next one that can occur.
+    """
+    fraction = f"pmod(xxhash64(row_key, '{count}'), 1024) / 1024"
+    return f"cbrt(({count} + {step} * {fraction}) / ({among} + {step}))"
+
+
+# The coordinates of a document. Length is left out: long is not bad.
+_COORDINATES = (
+    "ln(word_chars / n_words)",
+    _rate("n_symbols", "word_chars"),
+    _rate("n_dup_lines", "n_lines"),
+    _rate("n_repeat_words", "n_words", step=2 * _REPEAT_WIDTH),
+)
 
 
 @dataclass(frozen=True)
@@ -39,15 +50,15 @@ class QualityRules:
 
     A null or empty text has no words and fails; a text of any length is measured whole. A null
     language or source is a value of its own, and a document alone in its stratum is its centre.
-    Repeated rows all count and get the same verdict, and doc_id plays no part. Other columns
-    are ignored, and no rows give no rows.
+    Equal texts in a stratum shape it once and get the same verdict, and doc_id plays no part. One
+    that lies exactly on the limit stays. Other columns are ignored, and no rows give no rows.
     """
 
     strata: tuple[str, ...] = ("lang", "source")
     min_words: int = 50
     max_repeat_percent: int = 50
     support: float = 0.75
-    tail: float = 1e-5
+    tail: float = 1e-9
 
     def __post_init__(self):
         if self.min_words < 1 or not 0.5 <= self.support < 1:
@@ -66,18 +77,18 @@ class QualityRules:
             f"n_words < {self.min_words} "
             f"OR 100 * n_repeat_words > {self.max_repeat_percent} * n_words"
         )
-        # On a binary grid, sums are exact in any order, so that every run gives the same verdicts.
-        axes = (F.expr(f"rint({axis} / {unit} * 16) / 16") for axis, unit in _COORDINATES.items())
+        axes = (F.expr(f"rint({axis} * {GRID}) / {GRID}") for axis in _COORDINATES)
         measured = map_texts(texts, _measure, ", ".join(schema)).withColumns(
             {"base_failed": failed, "point": F.when(~failed, F.array(*axes))}
         )
         measured = stage(measured, "text-statistics")
 
         dimensions = len(_COORDINATES)
-        points = measured.filter("NOT base_failed").select("stratum", "point")
+        points = measured.filter("NOT base_failed").select("row_key", "stratum", "point")
+        points = stage(points.distinct().drop("row_key"), "quality-points")
         estimates = robust_estimates(points, dimensions, self.support)
         distance = F.when(~F.col("base_failed"), F.sqrt(squared_distance(dimensions)))
-        limit = chi_square_quantile(1 - self.tail, dimensions) ** 0.5
+        limit = F.sqrt(squared_limit(self.tail, dimensions))
         return lookup_join(measured, estimates, ["stratum"], "left").select(
             "doc_id",
             "row_key",

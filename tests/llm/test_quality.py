@@ -1,10 +1,12 @@
+import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from tallyhouse.llm.mcd import robust_estimates
+from tallyhouse.llm.mcd import raw_estimates, robust_estimates
 from tallyhouse.llm.quality import STATISTICS, QualityRules
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 
@@ -59,5 +61,45 @@ def test_a_fifth_of_outliers_leaves_the_estimate_at_that_of_the_clean_rows(spark
     assert covariance == pytest.approx(np.cov(clean.T), rel=0.1)
 
 
+def test_a_text_that_is_ordinary_on_every_axis_can_break_their_correlation(spark):
+    def text(seed, word_length, symbol_rate):
+        chance = random.Random(seed)
+        signs = chance.choices("abcdefghij#", [1 - symbol_rate] * 10 + [10 * symbol_rate], k=12_000)
+        cuts = [round(n * word_length) for n in range(int(len(signs) / word_length))]
+        return " ".join("".join(signs[a:b]) for a, b in zip(cuts, cuts[1:]))
+
+    def along(place):
+        return 4 * 4**place, (0.3 + 0.4 * place) ** 3
+
+    # The longer the words, the more symbols. The last text has short words and many symbols, but
+    # others go further on either axis, so no diagonal covariance could reject it alone.
+    rows = [(n, text(n, *along(n / 149))) for n in range(150)]
+    rows.append((150, text(150, along(0.2)[0], along(0.8)[1])))
+    rejected = QualityRules().judge(documents(spark, rows)).filter("NOT kept")
+    assert [row.doc_id for row in rejected.collect()] == [150]
+
+
+def test_a_mass_of_copies_does_not_make_all_other_texts_outliers(spark):
+    rows = [(n, prose(min(n, 60), 60 + 5 * min(n, 60))) for n in range(1000)]
+    judged = QualityRules().judge(documents(spark, rows)).collect()
+    assert all(row.kept for row in judged)
+    assert len({row.distance for row in judged if row.doc_id >= 60}) == 1
+
+
+def test_tiny_strata_get_the_subset_that_an_exhaustive_search_finds(spark):
+    chance, strata = np.random.default_rng(1), {}
+    for name in "abcdef":
+        bulk = chance.multivariate_normal([0, 0], [[1, 0.8], [0.8, 1]], 9)
+        strata[name] = np.vstack([bulk, chance.normal([6, -6], 2, (3, 2))])
+    rows = [(name, point) for name, points in strata.items() for point in points.tolist()]
+    rows += [("large", point) for point in chance.normal(size=(3000, 2)).tolist()]
+    points = spark.createDataFrame(rows, "stratum string, point array<double>").coalesce(2).cache()
+    centres = dict(raw_estimates(points, 2, support=0.75).select("stratum", "centre").collect())
+    for name, points in strata.items():
+        subsets = map(np.array, combinations(points, 9))
+        tightest = min(subsets, key=lambda subset: np.linalg.det(np.cov(subset.T)))
+        assert centres[name] == pytest.approx(tightest.mean(axis=0))
+
+
 def test_no_rows(spark):
     assert QualityRules().judge(documents(spark, [])).collect() == []
