@@ -23,7 +23,7 @@ from tallyhouse.llm.rounding import copies, with_rounding
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.scratch import stage
 
-_MAX_ITERATIONS, _TOLERANCE = 30, 1e-5
+_MAX_ITERATIONS, _TOLERANCE = 100, 1e-5
 # Traits yield to this penalty on their slopes, so that the sources' targets can always be met.
 _RIDGE = 1e-3
 # A tilt at which every document of a source has the highest rate.
@@ -42,7 +42,8 @@ class Mix:
     A null or empty text has size 0, and a text of any length is counted whole. A null source is
     one of its own; a null weight, prior or trait counts as 0. Rows that agree in doc_id (null
     included), source and size are rounded the same way. Other columns never clash with the
-    results, and no rows give no rows. Runs with the same `seed` agree.
+    results, and no rows give no rows. Runs with the same `seed` agree. Targets that no rates can
+    meet, as when the prior rules out most of a source, raise an ArithmeticError.
     """
 
     weigh: Callable[[DataFrame], DataFrame]
@@ -115,6 +116,7 @@ class Mix:
         )
         fixed = ["key", "source_size", "target"]
         sources, slopes = sources.selectExpr(*fixed, first_tilt), np.zeros(len(traits))
+        errors, stride = [np.inf] * 2, 1.0
         for _ in range(_MAX_ITERATIONS):
             rate = self._rate(slopes, traits)
             words = F.col("size") * rate
@@ -130,14 +132,17 @@ class Mix:
             sums = stage(sums, "mix-newton")
             step, error = _newton_step(sums, slopes)
             if error < _TOLERANCE:
-                break
+                return sources, rate
+            # Full steps can jump to and fro across the kink where rates meet their cap.
+            stride = max(stride / 2, 1 / 16) if error >= errors[-2] else min(stride * 1.25, 1.0)
+            errors.append(error)
             coupled = _dot(step, [F.col("coupling")[i] for i in range(len(traits))])
             change = (F.col("excess") - coupled) / F.col("curvature")
-            damped = F.greatest(F.lit(-1.0), F.least(change, F.lit(1.0)))
+            damped = stride * F.greatest(F.lit(-1.0), F.least(change, F.lit(1.0)))
             # Rounding keeps the order in which sums were added up out of the result.
             sources = sums.select(*fixed, F.round(F.col("tilt") - damped, 8).alias("tilt"))
-            slopes = np.round(slopes - step, 8)
-        return sources, self._rate(slopes, traits)
+            slopes = np.round(slopes - stride * step, 8)
+        raise ArithmeticError(f"no rates were found that meet the targets; {error:.2%} is missing")
 
     def _rate(self, slopes: np.ndarray, traits: list[Column]) -> Column:
         tilted = F.col("prior") * F.exp(F.col("tilt") + _dot(slopes, traits))

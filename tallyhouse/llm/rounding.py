@@ -13,7 +13,7 @@ from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.scratch import stage
 
 _TICKET_BITS, _DIGIT_BITS = 48, 8
-_CLOSERS = 64
+_TICKETS_PER_PASS = 256
 
 
 def copies() -> Column:
@@ -51,7 +51,8 @@ def with_rounding(units: DataFrame, sources: DataFrame, rate: Column) -> DataFra
             break
 
     waiting = rated(state).filter("ticket >= cut AND size > 0 AND size < 2 * gap")
-    return stage(state.join(_closers(waiting), "key", "left"), "mix-plan")
+    tickets = waiting.groupBy("key", "ticket").agg(F.sum("size").alias("words"))
+    return stage(_close_gaps(state, stage(tickets, "mix-tickets")), "mix-plan")
 
 
 def _ticket() -> Column:
@@ -61,24 +62,32 @@ def _ticket() -> Column:
     return F.when(fraction > 1e-12, F.floor(position * float((1 << _TICKET_BITS) - 1)))
 
 
-def _closers(waiting: DataFrame) -> DataFrame:
-    """Per source, the next tickets that fit its gap, and the smallest other if it comes nearer."""
-    tickets = waiting.groupBy("key", "gap", "ticket").agg(F.sum("size").alias("words"))
-    place = F.row_number().over(Window.partitionBy("key").orderBy("ticket"))
-    queues = (
-        tickets.withColumn("place", place)
-        .filter(F.col("place") <= _CLOSERS)
-        .groupBy("key", "gap")
-        .agg(F.expr("array_sort(collect_list(struct(ticket, words))) AS queue"))
-    )
-    walk = """aggregate(queue, named_struct('gap', gap, 'served', cast(array() AS array<bigint>)),
+def _close_gaps(state: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Add each source's `closers`: all tickets, in order, that still fit its gap.
+
+    A pass walks the next few that fit, and passes go on until none does. The smallest ticket left
+    is then served too, if that comes nearer to the target.
+    """
+
+    def unserved(limit: str) -> DataFrame:
+        offered = lookup_join(tickets, state.select("key", "gap", "closers"), ["key"])
+        return offered.filter(f"words {limit} AND NOT array_contains(closers, ticket)")
+
+    walk = """aggregate(coalesce(queue, array()), struct(gap, closers),
         (done, next) -> if(next.words > done.gap, done, named_struct(
-            'gap', done.gap - next.words, 'served', array_append(done.served, next.ticket))))"""
-    smallest = """array_min(transform(filter(queue, t -> NOT array_contains(done.served, t.ticket)),
-        t -> named_struct('words', t.words, 'ticket', t.ticket)))"""
-    closers = "if(last.words < 2 * done.gap, array_append(done.served, last.ticket), done.served)"
-    return (
-        queues.withColumn("done", F.expr(walk))
-        .withColumn("last", F.expr(smallest))
-        .selectExpr("key", f"{closers} AS closers")
-    )
+            'gap', done.gap - next.words, 'closers', array_append(done.closers, next.ticket))))"""
+    place = F.row_number().over(Window.partitionBy("key").orderBy("ticket"))
+    state = state.withColumn("closers", F.array().cast("array<bigint>"))
+    while not (fitting := unserved("<= gap")).isEmpty():
+        queues = (
+            fitting.withColumn("place", place)
+            .filter(F.col("place") <= _TICKETS_PER_PASS)
+            .groupBy("key")
+            .agg(F.expr("array_sort(collect_list(struct(ticket, words))) AS queue"))
+        )
+        walked = state.join(queues, "key", "left").withColumn("done", F.expr(walk))
+        walked = walked.selectExpr("* EXCEPT (gap, closers, queue, done)", "done.*")
+        state = stage(walked, "mix-gaps")
+    smallest = F.min_by("ticket", F.struct("words", "ticket")).alias("last")
+    closed = state.join(unserved("< 2 * gap").groupBy("key").agg(smallest), "key", "left")
+    return closed.withColumn("closers", F.expr("array_compact(array_append(closers, last))"))

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import mixing, rounding
 from tallyhouse.llm.mixing import Mix
 from tallyhouse.llm.queries import STANDARD_MIX, weights_in_turn
 from tests.llm.corpus import documents, odd_rows, words_of
@@ -62,5 +63,26 @@ def test_the_mix_repeats_whole_rows_as_allotted(spark):
     assert Counter((row.doc_id, len(words_of(row.text))) for row in mixed.collect()) == expected
 
 
+def test_rounding_equals_serving_every_ticket_in_turn(spark):
+    # All rates are a half, so luck is the order. A long text at the cut leaves a wide gap.
+    sizes = [5, 9000, *(1 + n % 7 for n in range(900))]
+    rows = [("only", size, (n + 1) / 1000) for n, size in enumerate(sizes)]
+    units = spark.createDataFrame(rows, "key string, size bigint, luck double").coalesce(2).cache()
+    plan = rounding.with_rounding(units, spark.sql("SELECT 'only' key, 2500D target"), F.lit(0.5))
+    rounded = units.join(plan, "key").withColumn("rate", F.lit(0.5)).orderBy("luck")
+    gap, expected = 2500, []
+    for size in sizes:
+        expected.append(int(size <= gap))
+        gap -= size * expected[-1]
+    assert [row[0] for row in rounded.select(rounding.copies()).collect()] == expected and gap == 0
+
+
+def test_targets_that_cannot_be_met_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_MAX_ITERATIONS", 4)
+    only_the_first = (F.col("doc_id") == 0).cast("double")
+    with pytest.raises(ArithmeticError):
+        Mix(weights_in_turn, prior=only_the_first).allot(documents(spark, corpus({"a": 2000})))
+
+
 def test_no_rows(spark):
     assert STANDARD_MIX.allot(documents(spark, [])).collect() == []
