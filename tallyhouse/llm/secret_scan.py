@@ -5,25 +5,28 @@ scan runs on built-in functions alone.
 """
 
 import string
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import computed_once, sql_text
+from tallyhouse.functions.columns import computed_once, sql_text, text_array
 from tallyhouse.llm.documents import texts_of
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.scratch import scratch_path, short_lived_scratch, stage
 
-_ASSIGNMENT = r"""[=:] ?["']?"""
+_ASSIGNMENT = r"""[=:][ \t]*+["']?"""
 _KEY_LINE = r"-----{} [A-Z ]{{0,20}}PRIVATE KEY-----"
-# A private key block, any long token, or a value of six characters or more after = or a colon.
+# A private key block, any long token, the password in an address, or a value of six characters or
+# more after = or a colon, in quotes or not.
 CANDIDATE = "|".join([
     _KEY_LINE.format("BEGIN") + r"[\w+/=\s]++" + _KEY_LINE.format("END"),
     r"(?<![\w+/-])[\w+/-]{20,}+(?:\.[\w-]{16,}+){0,2}(?:={1,2}+(?![\"']?\w))?",
-    _ASSIGNMENT + r"""(?!//)[^\s"',;@]{6,}+""",
+    r""":(?<=://[^\s:/@]{1,64}:)[^\s"'/]{6,}(?=@)""",
+    r"""[=:][ \t]*+(?:"[^\s"]{6,}+(?=")|'[^\s']{6,}+(?='))""",
+    _ASSIGNMENT + r"""(?!//)[^\s"',;]{6,}+""",
 ])
 _CONTEXT_CHARACTERS, _NEIGHBOURS = 60, 3
 _SHORTEST_WORD, _LONGEST_WORD = 3, 10
@@ -32,16 +35,18 @@ _CODE_WORDS = (
     "access account api auth change client config default dummy example false here insert key "
     "name none null password redacted replace sample secret string test token true user value your"
 ).split()
-_MAX_CUES = 500
+# A word is in the dictionary if it is this many times as common as random letters would make it.
+_BEYOND_CHANCE = 10
+_TRAINING_TASKS = 4
+_CONTEXT = ["before", "after", "path"]
 
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """A fitted scanner: known words, words that raise or lower suspicion, and the forest."""
+    """A fitted scanner: tables of known words and of cues (word, alarm), and the forest."""
 
-    dictionary: Sequence[str]
-    alarming: Sequence[str]
-    calming: Sequence[str]
+    dictionary: DataFrame
+    cues: DataFrame
     forest: str = "1D"
 
     def scan(self, docs: DataFrame, path: str = "source", threshold: float = 0.5) -> DataFrame:
@@ -59,22 +64,22 @@ class SecretScanner:
 
     def score(self, found: DataFrame) -> DataFrame:
         """Add the forest's probability to rows of (candidate, before, after, path)."""
-        described = found.withColumn("f", computed_once(self._features()))
-        return described.withColumn("probability", computed_once(self.forest)).drop("f")
+        return self.describe(found).withColumn("probability", computed_once(self.forest)).drop("f")
 
-    def _features(self) -> Column:
-        """An array of numbers that describe a candidate and its surroundings."""
+    def describe(self, found: DataFrame) -> DataFrame:
+        """Add `f`, an array of numbers about each candidate and its surroundings.
+
+        A credential may stand in any number of documents, so words are looked up once for each
+        distinct case. The rows are kept in scratch space until the application ends.
+        """
+        case = F.xxhash64(F.to_json(F.array("candidate", *_CONTEXT)))
+        found = stage(found.withColumn("_case", case), "candidates")
+        cases = found.select("_case", "candidate", *_CONTEXT).distinct()
+        looked_up = self._coverage(cases).join(self._alarms(cases), "_case", "full")
         shape = (
             f"translate(candidate, '{string.ascii_letters}{string.digits}', "
             f"'{'a' * 26}{'A' * 26}{'0' * 10}')"
         )
-        # The letters from each position on, and the longest known word that starts there.
-        ahead = f"regexp_extract_all(lower(candidate), '(?s)(?=([a-z]{{0,{_LONGEST_WORD}}})).', 1)"
-        longest = f"""transform({ahead}, letters -> if(length(letters) < {_SHORTEST_WORD}, 0,
-            coalesce(array_max(filter(sequence({_SHORTEST_WORD}, length(letters)),
-                n -> {_among("left(letters, n)", self.dictionary)})), 0)))"""
-        covered = f"""aggregate({longest}, array(0, 0),
-            (seen, n) -> array(greatest(seen[0], n, 1) - 1, seen[1] + int(seen[0] + n > 0)))[1]"""
         per_character = [
             f"regexp_count({shape}, 'a+|A+|0+|[^aA0]+') - 1",
             "regexp_count(candidate, '[0-9]')",
@@ -82,21 +87,44 @@ class SecretScanner:
             "regexp_count(candidate, '[^A-Za-z0-9]')",
             "regexp_count(candidate, '[0-9a-fA-F]')",
             r"regexp_count(candidate, r'(.)(?=\1)')",
-            covered,
+            "coalesce(_covered, 0)",
         ]
-        contexts = (_WORDS_BEFORE, f"slice({_WORDS_BEFORE}, 1, 1)", _WORDS_AFTER, _PATH_WORDS)
-        cues = (
-            f"size(filter({words}, word -> {_among('word', listed)}))"
-            for words in contexts
-            for listed in (self.alarming, self.calming)
-        )
         features = [
             "length(candidate)",
             *(f"({count}) / greatest(length(candidate), 1)" for count in per_character),
             f"int(coalesce(before, '') RLIKE {sql_text(_ASSIGNMENT + '$')})",
-            *cues,
+            *(f"coalesce(_alarms[{n}], 0)" for n in range(2 * len(_SURROUNDINGS))),
         ]
-        return F.expr(f"cast(array({', '.join(features)}) AS array<double>)")
+        return (
+            lookup_join(found, stage(looked_up, "looked-up"), ["_case"], "left")
+            .withColumn("f", computed_once(f"cast(array({', '.join(features)}) AS array<double>)"))
+            .drop(*looked_up.columns)
+        )
+
+    def _coverage(self, cases: DataFrame) -> DataFrame:
+        """Per case, how many characters of its candidate lie within words of the dictionary."""
+        ahead = f"regexp_extract_all(lower(candidate), '(?s)(?=([a-z]{{0,{_LONGEST_WORD}}})).', 1)"
+        parts = (
+            cases.selectExpr("_case", f"posexplode({ahead}) AS (start, letters)")
+            .filter(F.length("letters") >= _SHORTEST_WORD)
+            .withColumn("size", F.expr(f"explode(sequence({_SHORTEST_WORD}, length(letters)))"))
+            .withColumn("word", F.left("letters", "size"))
+        )
+        known = lookup_join(parts, self.dictionary, ["word"], "left_semi")
+        places = known.selectExpr("_case", "explode(sequence(start, start + size - 1)) AS place")
+        return places.groupBy("_case").agg(F.count_distinct("place").alias("_covered"))
+
+    def _alarms(self, cases: DataFrame) -> DataFrame:
+        """Per case, the most and the least alarming word in each of its surroundings."""
+        sides = cases.selectExpr("_case", f"posexplode(array({', '.join(_SURROUNDINGS)}))")
+        words = sides.selectExpr("_case", "pos AS side", "explode(col) AS word")
+        extremes = (
+            fold(F.when(F.col("side") == side, F.col("alarm")))
+            for side in range(len(_SURROUNDINGS))
+            for fold in (F.max, F.min)
+        )
+        rated = lookup_join(words, self.cues, ["word"])
+        return rated.groupBy("_case").agg(F.array(*extremes).alias("_alarms"))
 
 
 def _words(column: str) -> str:
@@ -108,6 +136,7 @@ def _words(column: str) -> str:
 _WORDS_BEFORE = f"slice(reverse({_words('before')}), 1, {_NEIGHBOURS})"
 _WORDS_AFTER = f"slice({_words('after')}, 1, {_NEIGHBOURS})"
 _PATH_WORDS = f"transform({_words('path')}, word -> '/' || word)"
+_SURROUNDINGS = (_WORDS_BEFORE, f"slice({_WORDS_BEFORE}, 1, 1)", _WORDS_AFTER, _PATH_WORDS)
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
@@ -141,18 +170,23 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     )
 
 
-def common_words(docs: DataFrame, size: int = 5000) -> list[str]:
-    """The dictionary of a corpus: its `size` most frequent words of the letters a to z."""
-    word = rf"(?<![A-Za-z])[A-Za-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}+(?![A-Za-z])"
+def corpus_words(docs: DataFrame) -> DataFrame:
+    """The dictionary of a corpus, of any size: each `word` of the letters a to z, and its count.
+
+    A large corpus holds every short string somewhere, so only those are words that are clearly
+    more common than chance. Letters within a longer token, such as a key, are none.
+    """
+    word = rf"(?<![\w+/=])[A-Za-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}+(?![\w+/])"
     words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(word), 0)).alias("word"))
-    counts = words.groupBy(F.lower("word").alias("word")).count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").take(size)]
+    counts = stage(words.groupBy(F.lower("word").alias("word")).count(), "word-counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return counts.filter(F.col("count") >= _BEYOND_CHANCE * total / F.pow(26.0, F.length("word")))
 
 
 def train_scanner(
     findings: DataFrame,
-    dictionary: Sequence[str],
-    max_examples: int = 10_000,
+    dictionary: DataFrame,
+    max_examples: int = 20_000,
     trees: int = 15,
     depth: int = 7,
 ) -> SecretScanner:
@@ -160,50 +194,48 @@ def train_scanner(
 
     At most `max_examples` distinct findings are used, picked by hash. Those without a candidate or
     a verdict are left out. Unless both verdicts occur, the scanner reports every candidate.
+
+    Half of the findings rate the words around them, and the forest learns from the other half, so
+    that it sees how little the rating of a rare word is worth.
     """
-    columns = ["candidate", "before", "after", "path", "is_secret"]
+    spark, columns = findings.sparkSession, ["candidate", *_CONTEXT, "is_secret"]
     reviewed = findings.select(columns).dropna(subset=["candidate", "is_secret"]).distinct()
-    with short_lived_scratch(findings.sparkSession):
-        examples = stage(reviewed.orderBy(F.xxhash64(*columns)).limit(max_examples), "findings")
-        share = examples.agg(F.avg(F.col("is_secret").cast("int"))).first()[0]
-        known = [*dictionary, *_CODE_WORDS]
-        if share in (None, 0, 1):
-            return SecretScanner(known, [], [])
-        scanner = SecretScanner(known, *_cue_words(examples, share))
-        label = F.col("is_secret").cast("double").alias("label")
-        described = stage(examples.select(scanner._features().alias("f"), label), "features")
-        return replace(scanner, forest=_fit_forest(described, trees, depth))
-
-
-def _among(value: str, words: Sequence[str]) -> str:
-    return f"{value} IN ({', '.join(map(sql_text, words))})" if words else "false"
-
-
-def _cue_words(examples: DataFrame, share: float) -> tuple[list[str], list[str]]:
-    """The context words near which secrets are clearly more, and clearly less, common."""
-    context = f"array_distinct(concat({_WORDS_BEFORE}, {_WORDS_AFTER}, {_PATH_WORDS}))"
-    expected = share * F.count("*")
-    surprise = (F.count_if("is_secret") - expected) / F.sqrt(expected * (1 - share))
-    cues = (
-        examples.selectExpr(f"explode({context}) AS word", "is_secret")
-        .groupBy("word")
-        .agg(surprise.alias("surprise"))
-        .filter("abs(surprise) > 3.5")
-        .orderBy(F.abs("surprise").desc(), "word")
-        .take(_MAX_CUES)
-    )
-    return [word for word, z in cues if z > 0], [word for word, z in cues if z < 0]
-
-
-def _fit_forest(examples: DataFrame, trees: int, depth: int) -> str:
-    """The mean vote of a random forest, as a SQL expression over the feature array `f`."""
+    examples = stage(reviewed.orderBy(F.xxhash64(*columns)).limit(max_examples), "findings")
+    share = examples.agg(F.avg(F.col("is_secret").cast("int"))).first()[0] or 0
+    for_cues = F.xxhash64(*columns) % 2 == 0
+    code_words = spark.range(1).select(F.explode(text_array(_CODE_WORDS)))
+    cues = stage(_cues(examples.filter(for_cues), share), "cues")
+    scanner = SecretScanner(dictionary.select("word").union(code_words), cues)
+    if share in (0, 1) or (lessons := examples.filter(~for_cues)).isEmpty():
+        return scanner
+    with short_lived_scratch(spark):
+        model = fit_forest(stage(scanner.describe(lessons), "features"), trees, depth)
+        return replace(scanner, forest=forest_as_sql(spark, model))
+
+
+def _cues(examples: DataFrame, share: float) -> DataFrame:
+    """Every word of the surroundings, with how clearly secrets are more common near it."""
+    words = f"explode(array_distinct(concat({', '.join(_SURROUNDINGS)}))) AS word"
+    surplus = F.count_if("is_secret") - share * F.count("*")
+    alarm = (surplus / F.sqrt(F.count("*"))).alias("alarm")
+    return examples.selectExpr(words, "is_secret").groupBy("word").agg(alarm)
+
+
+def fit_forest(described: DataFrame, trees: int, depth: int) -> RandomForestClassificationModel:
+    """A forest that tells `is_secret` from `f`, the same in whatever order the rows come."""
     learner = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, minInstancesPerNode=2, featureSubsetStrategy="0.4", seed=0
     )
-    model = learner.fit(examples.withColumn("features", array_to_vector("f")))
-    path = scratch_path(examples.sparkSession, "forest")
+    in_order = described.repartition(_TRAINING_TASKS, "f").sortWithinPartitions("f", "is_secret")
+    label = F.col("is_secret").cast("double").alias("label")
+    return learner.fit(in_order.select(array_to_vector("f").alias("features"), label))
+
+
+def forest_as_sql(spark: SparkSession, model: RandomForestClassificationModel) -> str:
+    """The forest's mean vote, as a SQL expression over the feature array `f`."""
+    path, trees = scratch_path(spark, "forest"), model.getNumTrees
     model.save(path)
-    saved = examples.sparkSession.read.parquet(f"{path}/data").collect()
+    saved = spark.read.parquet(f"{path}/data").collect()
     nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in saved}
 
     def vote(tree: int, number: int) -> str:

@@ -3,10 +3,13 @@
 import random
 import string
 from collections import Counter
+from itertools import product
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 
-from tallyhouse.llm.secret_scan import candidates, common_words, train_scanner
+from tallyhouse.llm import secret_scan
+from tallyhouse.llm.secret_scan import candidates, corpus_words, train_scanner
 from tests.llm.corpus import documents, odd_rows, prose
 
 FINDINGS = "candidate string, before string, after string, path string, is_secret boolean"
@@ -36,7 +39,8 @@ def findings(seed, count):
 @pytest.fixture(scope="module")
 def scanner(spark):
     rows = [*findings(1, 900), (None, None, None, None, True), ("unreviewed", "", "", "", None)]
-    return train_scanner(spark.createDataFrame(rows, FINDINGS), WORDS)
+    dictionary = corpus_words(documents(spark, [*enumerate(WORDS)]))
+    return train_scanner(spark.createDataFrame(rows, FINDINGS), dictionary)
 
 
 def test_held_out_findings_are_judged_right(spark, scanner):
@@ -66,11 +70,36 @@ def test_what_counts_as_a_candidate(spark):
 
 
 def test_the_dictionary_counts_all_documents(spark):
-    docs = documents(spark, [(1, "Beta alpha to to"), (2, None), (3, "beta gamma")])
-    assert common_words(docs, size=2) == ["beta", "alpha"]
+    rare = ["".join(letters) for letters in product("abcdefghij", repeat=4)]
+    texts = ["Beta alpha to to", None, "beta gamma key9inside xqz", " ".join(rare)]
+    expected = dict.fromkeys([*rare, "alpha", "gamma"], 1) | {"beta": 2}
+    assert dict(corpus_words(documents(spark, [*enumerate(texts)])).collect()) == expected
+
+
+def test_passwords_are_candidates_whole_however_they_are_set(spark):
+    settings = {
+        "password={}": "Xk7@q9Zr2LmP4",
+        "password:  {}, next": "Xk7q9Zr2@LmP4",
+        "password\t=\t{}": "Xk7q9Zr2LmP4",
+        'password = "{}";': "Xk7,q9;Z'r2",
+        "https://user:{}@host.example/path": "Xk7@q9Zr2",
+    }
+    rows = [(n, line.format(value)) for n, (line, value) in enumerate(settings.items())]
+    found = candidates(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [row.candidate for row in found] == [*settings.values()]
+
+
+def test_the_forest_in_sql_equals_the_fitted_model(spark, scanner):
+    rows = [(*row[:-1], row[-1] != (n % 9 == 0)) for n, row in enumerate(findings(3, 400))]
+    described = scanner.describe(spark.createDataFrame(rows, FINDINGS))
+    model = secret_scan.fit_forest(described, trees=5, depth=6)
+    both = model.transform(described.withColumn("features", array_to_vector("f")))
+    pairs = both.selectExpr("probability", secret_scan.forest_as_sql(spark, model)).collect()
+    assert [in_sql for _, in_sql in pairs] == pytest.approx([fitted[1] for fitted, _ in pairs])
+    assert len({in_sql for _, in_sql in pairs}) > 20
 
 
 def test_without_findings_every_candidate_is_reported(spark):
-    blank = train_scanner(spark.createDataFrame([], FINDINGS), [])
+    blank = train_scanner(spark.createDataFrame([], FINDINGS), corpus_words(documents(spark, [])))
     assert blank.scan(documents(spark, [(1, "name=anything")])).count() == 1
     assert blank.scan(documents(spark, [])).collect() == []
