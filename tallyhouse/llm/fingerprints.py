@@ -1,6 +1,6 @@
 """The n-grams of a block of texts as Rabin-Karp fingerprints with pointers back into the block."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,8 +32,10 @@ class Sightings(NamedTuple):
     @classmethod
     def merged(cls, parts: Iterable["Sightings"]) -> "Sightings":
         """All of them, in the order of their fingerprints."""
-        whole = cls(*map(np.concatenate, zip(*parts)))
-        return whole.take(np.argsort(whole.fingerprint))
+        columns = [*zip(*parts)]
+        order = np.argsort(np.concatenate(columns[0]))
+        # One column at a time, so that the parts and the whole are never both held in full.
+        return cls(*(np.concatenate(columns.pop(0))[order] for _ in cls._fields))
 
     @classmethod
     def unpacked(cls, parcel: bytes) -> "Sightings":
@@ -59,10 +61,11 @@ class Block:
     def __init__(self, batch: pa.RecordBatch):
         lowered = pc.ascii_lower(batch["text"])
         self.words = words = Words(lowered, BREAKS + BLANKS)
-        self.langs, self.rows = batch["lang"].dictionary_encode(), words.text_numbers()
+        self.langs = batch["lang"].dictionary_encode()
+        self.rows = words.text_numbers().astype(np.int32)
         self._data, bounds = raw_bytes(lowered)
         # `Words` puts a blank before each text.
-        self._offsets = words.starts - self.rows - 1
+        self._offsets = (words.starts - self.rows - 1).astype(np.int32)
         self.is_own = self._offsets < (bounds[:-1] + batch["own"].to_numpy())[self.rows]
 
     def word_counts(self) -> list[tuple[str, int]]:
@@ -70,32 +73,30 @@ class Block:
         counts = np.bincount(self._lang_numbers()[self.is_own])
         return [*zip(self.langs.dictionary.to_pylist(), counts.tolist())]
 
-    def sightings(self, number: int, max_width: int, bits: int) -> Sightings:
-        """Every n-gram of up to `max_width` words, counted, under a fingerprint of `bits` bits.
+    def sightings(self, number: int, max_width: int, bits: int) -> Iterator[Sightings]:
+        """For each width up to `max_width`: all n-grams, counted, under fingerprints of `bits`.
 
         With the prefix polynomial P(i) = sum of word j times B**j for j < i, the n words from i on
         have the fingerprint (P(i + n) - P(i)) / B**i. Occurrences with the same fingerprint are
         counted together only if their words are the same.
         """
         size, langs = len(self.rows), self._lang_numbers()
-        powers, inverses = (np.cumprod(np.full(size, b, np.uint64)) for b in (_BASE, _INVERSE))
-        prefixes = np.append(np.uint64(0), np.cumsum(self.words.hashes() * powers))
+        prefixes = np.append(np.uint64(0), np.cumsum(self.words.hashes() * _powers(_BASE, size)))
         names = self.langs.dictionary.cast(pa.binary()).to_pylist()
-        salts = np.array([*map(xxhash.xxh3_64_intdigest, names)], np.uint64)[langs]
+        salts = np.array([*map(xxhash.xxh3_64_intdigest, names)], np.uint64)
         spellings = self.words.take(np.arange(size)).dictionary_encode().indices.to_numpy()
-        room, parts = self._room(), []
+        room, inverses = self._room(), _powers(_INVERSE, size)
         for width in range(1, max_width + 1):
             at = np.flatnonzero(self.is_own & (room >= width))
-            polynomials = (prefixes[at + width] - prefixes[at]) * inverses[at]
-            fingerprints = scrambled(polynomials ^ salts[at]) >> np.uint64(64 - bits)
+            fingerprints = (prefixes[at + width] - prefixes[at]) * inverses[at]
+            fingerprints = scrambled(fingerprints ^ salts[langs[at]]) >> np.uint64(64 - bits)
             order = np.argsort(fingerprints)
             at = at[order]
             firsts = run_starts(langs[at], *(spellings[at + ahead] for ahead in range(width)))
             places = (at[firsts] << _WIDTH_BITS | width - 1).astype(np.int32)
             counts = np.diff(firsts, append=len(at)).astype(np.int32)
-            blocks = np.full(len(firsts), number)
-            parts.append(Sightings(fingerprints[order[firsts]], blocks, places, counts))
-        return Sightings.merged(parts)
+            blocks = np.broadcast_to(number, len(firsts))
+            yield Sightings(fingerprints[order[firsts]], blocks, places, counts)
 
     def phrases(self, places: np.ndarray) -> pa.RecordBatch:
         """The lang, phrase and width that stand at these places."""
@@ -110,10 +111,15 @@ class Block:
         return self.langs.indices.to_numpy()[self.rows]
 
     def _room(self) -> np.ndarray:
-        """For each word, how many follow it without a break, itself included."""
+        """For each word, the width of the longest n-gram that can begin with it."""
         is_break = bytes(byte in BREAKS for byte in range(256))
         breaks = np.flatnonzero(np.frombuffer(self._data.tobytes().translate(is_break), bool))
         begins = np.zeros(len(self.rows) + 1, bool)
         begins[np.searchsorted(self._offsets, breaks)] = begins[self.words.first] = True
         bounds = np.flatnonzero(begins)
-        return np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(self.rows))
+        room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(self.rows))
+        return np.minimum(room, MAX_WIDTH).astype(np.int8)
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.broadcast_to(np.uint64(base), count))

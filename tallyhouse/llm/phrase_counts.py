@@ -143,7 +143,7 @@ def _addressed(home: bool, addresses: np.ndarray, contents: pa.Array) -> pa.Reco
 
 def _cut_blocks(batches: Iterable, block_bytes: int, overlap: int) -> Iterator:
     cut = (s for batch in batches for s in stretches(batch, BREAKS + BLANKS, block_bytes, overlap))
-    compressed = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    compressed = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 4), use_threads=False)
     for number, batch in enumerate(even_batches(cut, block_bytes)):
         content = pa.BufferOutputStream()
         with pa.ipc.new_stream(content, batch.schema, options=compressed) as writer:
@@ -166,7 +166,7 @@ def _send(batches: Iterable, network: _Network, max_width: int) -> Iterator:
         senders = scrambled(numbers.astype(np.uint64)).tolist()
         for number, sender, content in zip(numbers, senders, batch["content"]):
             sightings = _opened(content).sightings(number, max_width, network.fingerprint_bits)
-            yield network.parcels(sightings, sender, 1)
+            yield network.parcels(Sightings.merged(sightings), sender, 1)
 
 
 def _add_up(batches: Iterable, network: _Network, level: int, min_count: int) -> Iterator:
