@@ -20,6 +20,7 @@ _FULL_GRAMS = 32
 # Every word and every gram is hashed to two of this many embeddings.
 TABLE_SIZE = 1 << 21
 _DIMENSIONS, _HIDDEN = 4, 12
+_FIXED_POINT = 4096
 _SCORING_BATCH, _TRAINING_BATCH = 512, 32
 _LEARNING_RATE, _EMBEDDING_RATE, _DROPOUT = 0.03, 0.01, 0.1
 
@@ -98,6 +99,20 @@ class ToxicityModel:
         network = initial_weights(2 * _DIMENSIONS, _HIDDEN, np.random.default_rng(0))
         return cls(embeddings, usage, network | {"hurdle": np.full(1, 4, np.float32)})
 
+    def __getstate__(self) -> tuple:
+        """In 16-bit fixed point the tables compress well, and tasks get a few megabytes."""
+        scaled = np.rint(self.embeddings.T * _FIXED_POINT)
+        tables = np.vstack([scaled, self.usage], dtype=np.float32)
+        whole = np.clip(tables, -(2**15), 2**15 - 1, out=tables).astype(np.int16, order="C")
+        return pa.compress(whole, "zstd", asbytes=True), self.network
+
+    def __setstate__(self, state: tuple) -> None:
+        packed, self.network = state
+        unpacked = pa.decompress(packed, 2 * TABLE_SIZE * (_DIMENSIONS + 1), "zstd", asbytes=True)
+        tables = np.frombuffer(unpacked, np.int16).reshape(-1, TABLE_SIZE)
+        self.embeddings, self.usage = tables[:-1].T.astype(np.float32, order="C"), tables[-1].copy()
+        self.embeddings /= _FIXED_POINT
+
     def logits(self, reading: Reading) -> np.ndarray:
         """The network's verdict on every window."""
         inputs = self._inputs(reading, *self._features(reading))
