@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.byte_pairs import Vocabulary
@@ -25,9 +25,8 @@ class BytePairCodec:
     named in `keep` are passed on, nulls and all.
     """
 
-    def __init__(self, spark: SparkSession, tokenizer_file: str):
-        definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._vocabulary = spark.sparkContext.broadcast(Vocabulary(definition))
+    def __init__(self, tokenizer_file: str):
+        self._vocabulary = Vocabulary(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def encode(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The `ids` of each text (little-endian 32-bit, as binary) and their number, `n_tokens`.
@@ -54,7 +53,7 @@ class BytePairCodec:
         def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 *kept, values = batch.columns
-                yield pa.record_batch([*kept, convert(vocabulary.value, values)], [*keep, name])
+                yield pa.record_batch([*kept, convert(vocabulary, values)], [*keep, name])
 
         values = F.coalesce(F.col(given).cast("binary"), F.lit(b"")).alias(name)
         schema = filter(None, [rows.select(*keep).schema.toDDL(), result])

@@ -129,7 +129,7 @@ def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of what they decode to."""
-    codec = BytePairCodec(spark, standard_tokenizer())
+    codec = BytePairCodec(standard_tokenizer())
     encoded = codec.encode(read_table(spark, folder)).withColumn("ids_sha256", F.sha2("ids", 256))
     kept = ["doc_id", "n_tokens", "ids_sha256"]
     return codec.decode(encoded, kept).select(*kept, F.sha2("text", 256).alias("decoded_sha256"))

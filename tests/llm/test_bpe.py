@@ -1,5 +1,7 @@
 import os
 import random
+import subprocess
+import sys
 from pathlib import Path
 
 import numpy as np
@@ -7,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.bpe import BytePairCodec
@@ -70,7 +73,7 @@ def test_a_word_is_cut_exactly_where_no_token_holds_both_bytes(vocabulary):
 
 
 def test_odd_rows_go_there_and_back(spark, tokenizer):
-    codec, rows = BytePairCodec(spark, standard_tokenizer()), odd_rows()
+    codec, rows = BytePairCodec(standard_tokenizer()), odd_rows()
     encoded = codec.encode(documents(spark, rows), ["doc_id", "lang"])
     decoded = codec.decode(encoded, ["doc_id", "lang", "ids", "n_tokens"])
     expected = [(n, lang, ids_of(tokenizer, text), text or "") for n, text, lang, _ in rows]
@@ -84,11 +87,17 @@ def test_any_ids_decode_as_the_tokenizer_decodes_them(spark, tokenizer):
     pool = [*range(100, 256), *range(50_250, 50_260)]
     lists = [chance.choices(pool, k=length) for length in range(200)]
     rows = spark.createDataFrame([*enumerate(map(packed, lists)), (-1, None)], "n int, ids binary")
-    decoded = BytePairCodec(spark, standard_tokenizer()).decode(rows, ["n"])
+    decoded = BytePairCodec(standard_tokenizer()).decode(rows, ["n"])
     expected = [tokenizer.decode(ids, skip_special_tokens=False) for ids in lists]
     assert dict(decoded.collect()) == dict(enumerate(expected)) | {-1: ""}
 
 
-def test_another_sort_of_tokenizer_is_refused(spark):
+def test_the_vocabulary_works_where_the_library_is_not_installed(vocabulary, tmp_path):
+    task = cloudpickle.dumps(lambda: vocabulary.decode(vocabulary.encode(pa.array(["né 1"]))))
+    worker = "import pickle, sys; sys.modules['tallyhouse'] = None; pickle.load(sys.stdin.buffer)()"
+    subprocess.run([sys.executable, "-c", worker], input=task, cwd=tmp_path, check=True, timeout=60)
+
+
+def test_another_sort_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
-        BytePairCodec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        BytePairCodec(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
