@@ -8,7 +8,7 @@ sequences are exactly as full as if the pieces had been placed one by one.
 """
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -80,15 +80,15 @@ def best_fit_decreasing(counts: Mapping[int, int], capacity: int) -> Iterator[Pl
             left, opened = left - each * len(used), max(opened, used.stop)
 
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, order: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
     """Add sequence_id (from 0) and offset (gapless from 0) to pieces (doc_id, piece, length).
 
     Further columns come along; those named like the results are replaced. Pieces of one length
-    are placed in order of doc_id (null first) and piece, and repeated rows get a place each.
+    are placed in the `order` of these columns, null first, and repeated rows get a place each.
     No rows give no rows. A length that is null or not from 1 to `capacity` is refused.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    pieces = stage(pieces.select("doc_id", "piece", "length", F.struct("*").alias("row")), "pieces")
+    pieces = stage(pieces.select(*order, "length", F.struct("*").alias("row")), "pieces")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(pieces.groupBy(fitting).count().collect())
     if None in counts:
@@ -100,7 +100,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     parsed = F.from_json(F.lit(steps), f"array<struct<{fields}>>")
     plan = pieces.sparkSession.range(1).select(F.inline(parsed))
     return (
-        numbered(pieces, "rank", "length", ["doc_id", "piece"])
+        numbered(pieces, "rank", "length", order)
         .join(F.broadcast(plan), "length")
         .filter("rank >= first_rank AND rank < first_rank + sequences * each")
         .selectExpr(
@@ -111,6 +111,20 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def pack_shuffled(pieces: DataFrame, capacity: int) -> DataFrame:
+    """As `pack`, for pieces with their ids, which wait in a table while their lengths are placed.
+
+    Pieces of one length are placed by a hash of their position in that table, so the copies of a
+    document meet in a sequence only by chance.
+    """
+    # On 64-bit numbers this hash is one-to-one, so no two pieces draw the same lot.
+    lot = F.xxhash64(F.monotonically_increasing_id()).alias("lot")
+    whole = F.struct(*pieces.drop("sequence_id", "offset").columns).alias("whole")
+    waiting = stage(pieces.select(lot, "length", whole), "whole-pieces")
+    places = pack(waiting.drop("whole"), capacity, order=["lot"])
+    return waiting.join(places, "lot").select("whole.*", "sequence_id", "offset")
+
+
 def assemble(packed: DataFrame) -> DataFrame:
     """Per sequence: sequence_id, its ids as binary, and the doc_ids and lengths of its pieces."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))

@@ -11,7 +11,7 @@ from tallyhouse.llm.digest_index import DigestIndex
 from tallyhouse.llm.documents import numbered, read_table, texts_of
 from tallyhouse.llm.jaccard import JaccardJoin
 from tallyhouse.llm.mixing import Mix
-from tallyhouse.llm.packing import pack
+from tallyhouse.llm.packing import pack, pack_shuffled
 from tallyhouse.llm.phrase_counts import PhraseCounter
 from tallyhouse.llm.postings import Bm25
 from tallyhouse.llm.quality import QualityRules
@@ -56,7 +56,8 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
 
 def packed_tokens(docs: DataFrame) -> DataFrame:
     """Each piece with its ids, their checksum and its place, as `assemble` takes them."""
-    return pack(standard_pieces(docs).withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_LENGTH)
+    pieces = standard_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_shuffled(pieces, SEQUENCE_LENGTH)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

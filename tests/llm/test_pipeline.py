@@ -49,6 +49,13 @@ def test_the_last_stage_holds_every_token_of_its_sequences(spark):
     assert max(map(len, sequences.values())) == 1024
 
 
+def test_copies_and_empty_texts_are_packed_apart(spark):
+    rows = [(n, "a " * 500) for n in range(300)] * 2 + [(300, None), (301, "")]
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, rows), "unused").collect()
+    assert Counter(row.doc_id for row in packed) == Counter(row[0] for row in rows)
+    assert len({(row.doc_id, row.sequence_id) for row in packed}) > len(rows) - 6
+
+
 def test_no_rows(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
