@@ -107,8 +107,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot among 40 shards, and its shard once a 41st is added."""
-    tree = ShardTree.even(40, regions=2, racks_per_region=4)
-    grown = tree.grown("region-0", "rack-0").locate(F.col("doc_id"))["number"]
+    tree, grown = ShardTree.even(40), ShardTree.even(41).locate(F.col("doc_id"))["number"]
     records = texts_of(read_table(spark, folder)).selectExpr(
         "doc_id", "octet_length(text) + 16L AS size", "crc32(text) AS text_crc32", "'key' AS law"
     )

@@ -1,12 +1,15 @@
 """Places documents on shards by descending a weighted tree of regions, racks and shards.
 
-At each level every child draws ln(u) / weight, where u is a hash of the doc_id and the child's
-name, and the highest draw wins. A child thus wins in proportion to its weight, and its draw
-depends on no sibling. So when weights change, documents move only into or out of the subtrees
-whose weight changed.
-
-Capacity that is added later forms a new generation, with subtrees of its own. It changes no
-existing weight, so it takes its fair share from all shards and moves nothing between them.
+At each level every child draws a waiting time, -ln(u) / weight, where u is a hash of the doc_id
+and the child's name, and the shortest wait wins. A child thus wins in proportion to its weight,
+and its draw depends on no sibling. So when weights change, documents move only into or out of the
+subtrees whose weight changed.
+
+A region may be planned with shards that are not in service. It draws with its planned weight, and
+then waits on for as long as its first shard in service comes after its first shard of all. Such
+waits have no memory, so all shares stay fair. A shard that enters service takes documents only
+into itself, one that leaves it gives up only its own, and a complete subtree is never looked into
+unless it wins.
 """
 
 import json
@@ -19,9 +22,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import numbered
 
-_LEVELS = (("generation", "region"), ("rack",), ("number",))
-_LEAVES = "array<struct<name: string, weight: double, region: string, rack: string, number: int>>"
-_BRANCHES = "array<struct<name: string, weight: double, children: {}>>"
+_LEVELS = ("region", "rack", "number")
+_NODES = "array<struct<name: string, weight: double, in_service: boolean, complete: boolean, {}>>"
+_SHARDS = _NODES.format("region: string, rack: string, number: int")
+_REGIONS = _NODES.format("children: " + _NODES.format("children: " + _SHARDS))
 
 
 @dataclass(frozen=True)
@@ -30,7 +34,7 @@ class Shard:
     region: str
     rack: str
     weight: float = 1.0
-    generation: int = 0
+    in_service: bool = True
 
 
 @dataclass(frozen=True)
@@ -38,45 +42,49 @@ class ShardTree:
     """A layout of shards. Only it and the doc_id decide where a document goes.
 
     Texts play no part, so null, empty and very long ones are placed like any other. Rows that
-    share a doc_id, or lack one, go to the same shard and get a slot each. A shard of weight 0 is
-    drained. Input columns named like the results are replaced, and no rows give no rows.
+    share a doc_id, or lack one, go to the same shard and get a slot each, in the order of a hash
+    of their values. A shard of weight 0 is drained. Input columns named like the results are
+    replaced, and no rows give no rows.
     """
 
     shards: tuple[Shard, ...]
 
     def __post_init__(self):
-        weights = [shard.weight for shard in self.shards]
         if len({shard.number for shard in self.shards}) < len(self.shards):
             raise ValueError("shard numbers must be distinct")
-        if not any(weights) or min(weights) < 0:
-            raise ValueError("weights must not be negative, and one must be positive")
+        if any(shard.weight < 0 for shard in self.shards):
+            raise ValueError("weights must not be negative")
+        if not any(shard.weight and shard.in_service for shard in self.shards):
+            raise ValueError("a shard of positive weight must be in service")
 
     @classmethod
-    def even(cls, shards: int, regions: int, racks_per_region: int) -> "ShardTree":
-        """Shards of equal weight, dealt out over the regions and their racks in turn."""
-        places = ((n, n % regions, n // regions % racks_per_region) for n in range(shards))
-        named = (Shard(n, f"region-{region}", f"rack-{rack}") for n, region, rack in places)
-        return cls(tuple(named))
-
-    def grown(self, region: str, rack: str, weights: Sequence[float] = (1.0,)) -> "ShardTree":
-        """This layout with a new generation: one further shard for each weight."""
-        first = max(shard.number for shard in self.shards) + 1
-        generation = max(shard.generation for shard in self.shards) + 1
-        added = (Shard(n, region, rack, w, generation) for n, w in enumerate(weights, first))
-        return ShardTree((*self.shards, *added))
+    def even(cls, count: int, racks_per_region: int = 4, shards_per_rack: int = 5) -> "ShardTree":
+        """`count` shards of equal weight, which fill one rack and one region after another.
+
+        The rest of the last region is planned. So the layout for one more shard differs only in
+        that shard, and the count alone decides, however it was reached.
+        """
+        per_region = racks_per_region * shards_per_rack
+
+        def shard(number: int) -> Shard:
+            region, rack = divmod(number // shards_per_rack, racks_per_region)
+            return Shard(number, f"region-{region}", f"rack-{rack}", in_service=number < count)
+
+        return cls(tuple(map(shard, range(-(-count // per_region) * per_region))))
 
     def locate(self, doc_id: Column) -> Column:
         """A struct with the region, rack and number of the document's shard."""
         tree = _subtrees([shard for shard in self.shards if shard.weight], "", _LEVELS)
-        regions = F.from_json(F.lit(json.dumps(tree)), _BRANCHES.format(_BRANCHES.format(_LEAVES)))
-        racks = _winner(regions, doc_id)["children"]
-        return _winner(_winner(racks, doc_id)["children"], doc_id)
+        region = _winner(F.from_json(F.lit(json.dumps(tree)), _REGIONS), doc_id, height=2)
+        rack = _winner(region["children"], doc_id, height=1)
+        return _winner(rack["children"], doc_id, height=0)
 
     def assign(self, docs: DataFrame) -> DataFrame:
         """Add shard and slot, the row's place in its shard: from 0, in order of doc_id."""
         placed = docs.withColumn("shard", self.locate(F.col("doc_id"))["number"]).drop("slot")
         wrapped = placed.select("shard", "doc_id", F.struct("*").alias("row"))
-        return numbered(wrapped, "slot", "shard", ["doc_id"]).select("row.*", "slot")
+        wrapped = wrapped.withColumn("tie", F.xxhash64(F.to_json("row")))
+        return numbered(wrapped, "slot", "shard", ["doc_id", "tie"]).select("row.*", "slot")
 
     def write(self, docs: DataFrame, path: str) -> None:
         """Write the documents to a new folder, as Parquet under region=/rack=/shard=."""
@@ -85,22 +93,43 @@ class ShardTree:
         docs.withColumns(place).hint("rebalance", "shard").write.partitionBy(*place).parquet(path)
 
 
-def _subtrees(shards: list[Shard], parent: str, levels: Sequence[tuple[str, ...]]) -> list[dict]:
+def _subtrees(shards: list[Shard], parent: str, levels: Sequence[str]) -> list[dict]:
     members = defaultdict(list)
     for shard in shards:
-        path = [parent, *(str(getattr(shard, field)) for field in levels[0])]
-        members["/".join(path)].append(shard)
+        members[f"{parent}/{getattr(shard, levels[0])}"].append(shard)
     return [
-        {"name": name, "weight": sum(shard.weight for shard in below)}
+        {
+            "name": name,
+            "weight": sum(shard.weight for shard in below),
+            "in_service": any(shard.in_service for shard in below),
+            "complete": all(shard.in_service for shard in below),
+        }
         | ({"children": _subtrees(below, name, levels[1:])} if levels[1:] else vars(below[0]))
         for name, below in members.items()
     ]
 
 
-def _winner(children: Column, doc_id: Column) -> Column:
-    def with_draw(child: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(doc_id.cast("bigint"), child["name"]), 12)
-        draw = F.log((bits + 0.5) / 2.0**52) / child["weight"]
-        return F.struct(draw.alias("draw"), child.alias("child"))
+def _draw(node: Column, doc_id: Column) -> Column:
+    bits = F.shiftrightunsigned(F.xxhash64(doc_id.cast("bigint"), node["name"]), 12)
+    return -F.log((bits + 0.5) / 2.0**52) / node["weight"]
+
+
+def _wait(node: Column, doc_id: Column, height: int) -> Column:
+    """How long the document waits for a shard in service below this node."""
+    if not height:
+        return _draw(node, doc_id)
+    planned = F.transform(node["children"], lambda child: _draw(child, doc_id))
+    served = F.transform(_serving(node["children"]), lambda child: _wait(child, doc_id, height - 1))
+    delay = F.when(node["complete"], 0.0).otherwise(F.array_min(served) - F.array_min(planned))
+    return _draw(node, doc_id) + delay
+
+
+def _serving(nodes: Column) -> Column:
+    return F.filter(nodes, lambda node: node["in_service"])
+
+
+def _winner(nodes: Column, doc_id: Column, height: int) -> Column:
+    def with_wait(node: Column) -> Column:
+        return F.struct(_wait(node, doc_id, height).alias("wait"), node.alias("node"))
 
-    return F.array_max(F.transform(children, with_draw))["child"]
+    return F.array_min(F.transform(_serving(nodes), with_wait))["node"]

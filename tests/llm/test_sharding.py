@@ -1,5 +1,7 @@
+import math
 from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.sharding import Shard, ShardTree
 from tests.llm.corpus import documents, odd_rows
 
-TREE = ShardTree.even(12, regions=3, racks_per_region=2)
+TREE = ShardTree.even(12, racks_per_region=2, shards_per_rack=2)
 
 
 def moves(spark, other):
@@ -18,11 +20,52 @@ def moves(spark, other):
 
 
 def test_a_new_shard_takes_its_share_from_all_and_nothing_else_moves(spark):
-    counts = moves(spark, TREE.grown("region-0", "rack-0"))
+    counts = moves(spark, ShardTree.even(13, racks_per_region=2, shards_per_rack=2))
     assert set(counts) == {(old, new) for old in range(12) for new in (old, 12)}
     assert all(counts[n, n] == pytest.approx(60_000 / 13, rel=0.06) for n in range(12))
 
 
+def test_every_further_shard_takes_documents_only_into_itself(spark):
+    places = [ShardTree.even(count).locate(F.col("id"))["number"] for count in range(1, 66)]
+    histories = [row[0] for row in spark.range(2000).select(F.array(*places).alias("at")).collect()]
+    for history in histories:
+        assert all(new in (old, added) for added, (old, new) in enumerate(pairwise(history), 1))
+    assert all(set(used) == set(range(count)) for count, used in enumerate(zip(*histories), 1))
+
+
+def test_a_shard_that_leaves_service_shares_out_only_its_own_documents(spark):
+    reduced = ShardTree((replace(TREE.shards[0], in_service=False), *TREE.shards[1:]))
+    counts = moves(spark, reduced)
+    assert set(counts) == {(old, new) for new in range(1, 12) for old in (0, new)}
+    sizes = [counts[0, n] + counts[n, n] for n in range(1, 12)]
+    assert sizes == pytest.approx([60_000 / 11] * 11, rel=0.06)
+
+
+def test_the_descent_finds_the_shortest_wait_of_all_shards(spark):
+    shards = [replace(s, weight=1 + s.number % 3, in_service=s.number % 7 > 1) for s in TREE.shards]
+    paths = {shard: (shard.region, shard.rack, str(shard.number)) for shard in shards}
+    weights = Counter()
+    for shard, path in paths.items():
+        weights.update({path[:depth]: shard.weight for depth in (1, 2, 3)})
+    hashes = F.array(*(F.xxhash64("id", F.lit("/" + "/".join(node))) for node in weights))
+    located = ShardTree(tuple(shards)).locate(F.col("id"))["number"]
+    for number, hashed in spark.range(500).select(located, hashes).collect():
+        uniform = (((value % 2**64 >> 12) + 0.5) / 2**52 for value in hashed)
+        draws = {node: -math.log(u) / weights[node] for node, u in zip(weights, uniform)}
+        behind = {n: draws[n] - min(draws[m] for m in draws if m[:-1] == n[:-1]) for n in draws}
+        waits = {s: behind[p[:1]] + behind[p[:2]] + behind[p] for s, p in paths.items()}
+        assert number == min((s for s in shards if s.in_service), key=waits.get).number
+
+
+def test_rows_of_one_id_get_the_same_slots_in_any_order(spark):
+    rows = [(7, f"version {n}") for n in range(30)]
+    first, second = (
+        dict(TREE.assign(documents(spark, some)).select("text", "slot").collect())
+        for some in (rows, rows[::-1])
+    )
+    assert first == second and sorted(first.values()) == [*range(30)]
+
+
 def test_a_changed_weight_moves_documents_only_into_its_subtree(spark):
     heavier = ShardTree((replace(TREE.shards[0], weight=4), *TREE.shards[1:]))
     counts, sizes = moves(spark, heavier), Counter()
