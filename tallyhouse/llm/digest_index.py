@@ -13,6 +13,8 @@ from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.storage import Location
 
 _SMALLEST_ID = -(2**63)
+TEXTS_PER_BUCKET = 20_000_000
+_ROOM_TO_GROW = 4
 
 
 def text_digest(text: Column) -> Column:
@@ -28,7 +30,8 @@ class DigestIndex:
     The index is never shuffled or rewritten: a delivery is brought to its buckets, merged against
     them, and its unseen digests are appended. Delivering the same rows again, as after a stop,
     appends only what is missing and gives the same verdicts. `buckets` counts only when the
-    index is created; allow one per 20 million texts that it will come to hold.
+    first delivery creates the index; allow one per 20 million texts that it will come to hold.
+    By default there is room for four such deliveries, and at least a bucket per shuffle partition.
 
     Texts are equal if they differ only in the case of A-Z, at any length; null counts as empty.
     Within a delivery the largest doc_id stays, a null one being the smallest, and of repeated rows
@@ -37,10 +40,8 @@ class DigestIndex:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark, self.path = spark, path
-        layout = Location(spark, f"{path}/buckets")
-        if not layout.is_file():
-            layout.create_text(str(buckets or spark.conf.get("spark.sql.shuffle.partitions")))
-        self.buckets = int(layout.read_text())
+        self._layout = Location(spark, f"{path}/buckets")
+        self.buckets = int(self._layout.read_text()) if self._layout.is_file() else buckets
 
     def admit(self, docs: DataFrame, installments: int = 1) -> DataFrame:
         """Add a delivery. Per row: doc_id, row_key, keep_id, group_size, kept and text_sha256.
@@ -57,6 +58,7 @@ class DigestIndex:
             F.monotonically_increasing_id().alias("row_no"),
         )
         rows = stage(digests, "digests")
+        self._settle_buckets(rows)
         groups = rows.groupBy(_installment(rows, installments).alias("installment"), "digest").agg(
             F.max("doc_id").alias("last_id"),
             F.max_by("row_no", F.coalesce("doc_id", F.lit(_SMALLEST_ID))).alias("last_row"),
@@ -86,6 +88,13 @@ class DigestIndex:
         """Add a delivery, and return its rows that stay, with all their columns."""
         return kept_rows(docs, self.admit(docs, installments), once=True)
 
+    def _settle_buckets(self, delivery: DataFrame) -> None:
+        if not self._layout.is_file():
+            needed = -(-delivery.count() * _ROOM_TO_GROW // TEXTS_PER_BUCKET)
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            self._layout.create_text(str(self.buckets or max(needed, tasks)))
+        self.buckets = int(self._layout.read_text())
+
     @contextmanager
     def _table(self) -> Iterator[str]:
         """Spark knows of buckets only through its catalog, so the folder is entered for a while.

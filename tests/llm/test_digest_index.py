@@ -1,6 +1,7 @@
 import hashlib
 from collections import Counter
 
+from tallyhouse.llm import digest_index
 from tallyhouse.llm.digest_index import DigestIndex
 from tests.llm.corpus import documents, fold, odd_rows
 
@@ -53,6 +54,15 @@ def test_the_index_outlives_its_session_and_a_delivery_can_be_repeated(spark, tm
     assert later.buckets == 2 and spark.read.parquet(f"{tmp_path}/digests").count() == 2
 
 
+def test_the_first_delivery_decides_the_number_of_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(digest_index, "TEXTS_PER_BUCKET", 10)
+    first, later = (DigestIndex(spark, str(tmp_path)) for _ in range(2))
+    verdicts(first, [(n, f"text {n}") for n in range(20)])
+    again = verdicts(later, [(100 + n, f"text {n}") for n in range(50)])
+    assert first.buckets == later.buckets == 8
+    assert [row.kept for row in again] == [False] * 20 + [True] * 30
+
+
 def test_the_index_is_merged_against_without_being_shuffled(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path))
     verdicts(index, [(1, "a")])
