@@ -1,64 +1,18 @@
-"""The FM-index of one shard of passages. All searches of a batch advance in step."""
+"""The compressed FM-index of one shard of passages. All searches of a batch advance in step."""
 
 import numpy as np
 
+from tallyhouse.llm.succinct import RangeMinimum, WaveletTree, huffman_code
 from tallyhouse.llm.words import offsets_of, ranges
 
 
-class WaveletTree:
-    """A sequence in log2(alphabet) packed bits per symbol, the nodes of each level side by side.
-
-    Levels split by the lowest bit first, so the leaves are the sequence in stable sorted order.
-    """
-
-    def __init__(self, symbols: np.ndarray, alphabet: int):
-        self.levels = []
-        for level in range(alphabet.bit_length()):
-            bits = (symbols & (1 << level)) > 0
-            padded = np.append(bits, np.zeros(32 - len(bits) % 32, bool))
-            blocks = np.packbits(padded, bitorder="little").view("<i4")
-            ones_before = offsets_of(np.bitwise_count(blocks.view("<u4"))).astype(np.int32)
-            self.levels.append((blocks, ones_before, len(bits) - int(ones_before[-1])))
-            symbols = np.concatenate([symbols.compress(~bits), symbols.compress(bits)])
-
-    def sorted_rank(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """The count of all smaller symbols, plus that of equal ones before the position."""
-        for level, (blocks, ones_before, zeros) in enumerate(self.levels):
-            block = (positions >> 5).astype(np.intp)
-            ones = ones_before.take(block)
-            ones += np.bitwise_count(blocks.take(block) & ~(-1 << (positions & 31)))
-            positions = positions - ones
-            positions += (symbols >> level & 1) * (zeros + ones - positions)
-        return positions
-
-
-class RangeMinimum:
-    """A segment tree that gives the least value in each of many half-open ranges."""
-
-    def __init__(self, values: np.ndarray):
-        self.levels = [values]
-        while len(values) > 1:
-            values = np.minimum(values[:-1:2], values[1::2])
-            self.levels.append(values)
-
-    def __call__(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        least = np.full(len(low), np.iinfo(np.int64).max)
-        lanes = np.arange(len(low))
-        for values in self.levels:
-            unfinished = np.flatnonzero(low < high)
-            if not len(unfinished):
-                break
-            lanes, low, high = lanes[unfinished], low[unfinished], high[unfinished]
-            least[lanes] = np.minimum(least[lanes], np.minimum(values[low], values[high - 1]))
-            low, high = (low + 1) >> 1, high >> 1
-        return least
-
-
 class FMIndex:
     """Passages of symbols from 1 to `alphabet`, each with the id of the first document to hold it.
 
-    Only their Burrows-Wheeler transform is kept, as a wavelet tree, and the holders in suffix
-    order. A separator follows each passage, so that no match spans two.
+    Only their Burrows-Wheeler transform is kept, as a Huffman-shaped wavelet tree, and the ranks
+    of the holders in suffix order. A separator follows each passage, so that no match spans two.
+    Suffixes sort in the order of the tree's leaves, turned to start at the separator's. A place
+    among the leaves is then one among the suffixes, without a table of counts.
     """
 
     def __init__(
@@ -67,10 +21,19 @@ class FMIndex:
         bounds = offsets_of(lengths + 1)
         text = np.zeros(bounds[-1], np.int32)
         text[ranges(bounds[:-1], lengths)] = symbols
-        suffixes = _suffix_array(text)
-        self.size = len(text)
-        self.transform = WaveletTree(text[suffixes - 1], alphabet)
-        self.first_holder = RangeMinimum(np.repeat(holders, lengths + 1)[suffixes])
+        counts = np.bincount(text, minlength=alphabet + 1)
+        codes, leaves = huffman_code(counts)
+        order = np.argsort(leaves)
+        suffixes = _suffix_array(((order - order[0]) % len(order))[text])
+        self.size, self.turn = len(text), counts[leaves[: order[0]]].sum()
+        self.transform = WaveletTree(text[suffixes - 1], codes)
+        self.holders, ranks = np.unique(holders, return_inverse=True)
+        self.first_holder = RangeMinimum(np.repeat(ranks, lengths + 1)[suffixes])
+
+    @property
+    def nbytes(self) -> int:
+        """The size of everything that a search reads."""
+        return self.transform.nbytes + self.holders.nbytes + self.first_holder.nbytes
 
     def matching_statistics(
         self, stream: np.ndarray, starts: np.ndarray, ends: np.ndarray, before: np.ndarray
@@ -78,12 +41,13 @@ class FMIndex:
         """The length of the longest suffix of each `stream[start:end]` held by an id < `before`."""
         matched = np.zeros(len(ends), np.int64)
         lanes = np.flatnonzero(starts < ends)
-        interval = np.repeat(np.array([[0], [self.size]], np.int32), len(lanes), axis=1)
-        length = 0
+        interval = np.repeat(np.array([[0], [self.size]], np.int64), len(lanes), axis=1)
+        length, before = 0, np.searchsorted(self.holders, before)
         while len(lanes):
             length += 1
             position = ends[lanes] - length
-            interval = self.transform.sorted_rank(stream[position], interval)
+            interval = self.transform.leaf_rank(stream[position], interval) - self.turn
+            interval += (interval <= 0) * self.size
             found = self.first_holder(*interval) < before[lanes]
             matched[lanes[found]] = length
             onward = np.flatnonzero(found & (position > starts[lanes]))
@@ -91,6 +55,24 @@ class FMIndex:
         return matched
 
 
+def _huffman_lengths(weights: np.ndarray) -> np.ndarray:
+    """Optimal code lengths. Each pass pairs all nodes that are no heavier than the next parent."""
+    symbols = made = len(weights)
+    nodes, merges = np.arange(symbols), []
+    while len(nodes) > 1:
+        order = np.argsort(weights, kind="stable")
+        nodes, weights = nodes[order], weights[order]
+        paired = np.searchsorted(weights, weights[0] + weights[1], "right") // 2 * 2
+        parents = made + np.arange(paired // 2)
+        merges.append((nodes[:paired], np.repeat(parents, 2)))
+        nodes, made = np.concatenate([nodes[paired:], parents]), made + len(parents)
+        weights = np.concatenate([weights[paired:], weights[:paired:2] + weights[1:paired:2]])
+    depths = np.zeros(made, np.uint8)
+    for children, parents in reversed(merges):
+        depths[children] = depths[parents] + 1
+    return depths[:symbols].copy()
+
+
 def _suffix_array(text: np.ndarray) -> np.ndarray:
     """Prefix doubling over the suffixes still tied. Separators (0) sort first, by position."""
     size = len(text)

@@ -2,12 +2,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm.fm_index import FMIndex
 from tallyhouse.llm.substrings import remove_repeats
+from tallyhouse.llm.succinct import RangeMinimum, WaveletTree, huffman_code
 from tests.llm.corpus import documents, edited, odd_rows, prose, words_of
 
 SYMBOLS = st.lists(st.integers(1, 3), min_size=1, max_size=40)
@@ -25,6 +27,39 @@ def test_matching_statistics_equal_a_plain_search(passages, stream, before):
     assert [*index.matching_statistics(stream, 0 * ends, ends, 0 * ends + before)] == expected
 
 
+def test_ranks_in_a_skewed_sequence_equal_plain_counts():
+    chance = np.random.default_rng(3)
+    symbols = chance.zipf(1.4, 200_000) % 300
+    codes, leaves = huffman_code(np.bincount(symbols, minlength=320))
+    order = np.argsort(leaves)
+    asked, positions = chance.integers(0, 320, 300), chance.integers(0, len(symbols) + 1, (2, 300))
+    ranked = order[symbols]
+    expected = [
+        [(ranked < leaf).sum() + (ranked[:at] == leaf).sum() for leaf, at in zip(order[asked], row)]
+        for row in positions
+    ]
+    assert WaveletTree(symbols, codes).leaf_rank(asked, positions).tolist() == expected
+
+
+@pytest.mark.parametrize("size", [1, 15, 16, 17, 256, 5000])
+def test_range_minima_equal_plain_ones(size):
+    chance = np.random.default_rng(size)
+    values = chance.integers(0, 2**16, size, np.uint16)
+    low, last = np.sort(np.append(chance.integers(0, size, (2, 500)), [[0], [size - 1]], 1), 0)
+    expected = [values[a : b + 1].min() for a, b in zip(low, last)]
+    assert RangeMinimum(values)(low, last + 1).tolist() == expected
+
+
+def test_the_index_is_smaller_than_its_text(samples):
+    texts = pq.read_table(samples / "sf0.01" / "documents.parquet")["text"].to_pylist()
+    split = [words_of(text) for text in texts]
+    words = [word for text in split for word in text]
+    numbers = {word: number for number, word in enumerate(dict.fromkeys(words), 1)}
+    symbols, lengths = np.array([*map(numbers.get, words)]), np.array([*map(len, split)])
+    index = FMIndex(symbols, lengths, np.arange(len(texts)) << 40, len(numbers))
+    assert index.nbytes + len(" ".join(numbers).encode()) < len(" ".join(words).encode())
+
+
 def plainly_removed(rows, width):
     def windows(text):
         words = words_of(text)
