@@ -1,113 +1,97 @@
-"""Finds personal data in texts, and says which mentions mean the same thing."""
+"""The written forms of personal data, and which mentions mean the same thing."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Thai, Lao, Chinese, Japanese and Korean letters, which touch numbers and foreign words.
+_UNSPACED = r"฀-໿⺀-힯"
+_SPACED = rf"[[\p{{L}}\p{{M}}\p{{N}}_]&&[^{_UNSPACED}]]"
+_UNSPACED_LETTER = rf"[\p{{L}}&&[{_UNSPACED}]]"
+START, END = f"(?<!{_SPACED})", f"(?!{_SPACED})"
+CAPITALISED = r"(?:\p{Lu}['’])?(?:(?:\p{Lu}[\p{Ll}\p{M}]{1,30}+){1,3}|\p{Lu}{2,30}+)"
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_LABEL = r"[\p{L}\p{N}-]{1,63}+"
+_HEXTET = r"\p{XDigit}{1,4}+"
+_LABEL = f"[{_SPACED}-]{{1,63}}+"
+_MAILBOX = rf"{_SPACED}[{_SPACED}.%+-]{{0,63}}+|{_UNSPACED_LETTER}{{1,8}}+"
+_DOMAIN = (
+    rf"{_LABEL}(?:\.{_LABEL}){{1,8}}"
+    rf"|{_UNSPACED_LETTER}{{1,20}}+\.(?:{_LABEL}|{_UNSPACED_LETTER}{{2,3}})"
+)
 # The written forms of identifiers. Where two fit, the first counts.
 IDENTIFIERS = {
-    "email": rf"[\p{{L}}\p{{N}}_][\p{{L}}\p{{N}}._%+-]{{0,63}}+@{_LABEL}(?:\.{_LABEL}){{1,8}}",
+    "email": f"(?:{_MAILBOX})@(?:{_DOMAIN})",
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?",
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
-    "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
+    "ipv6": (
+        rf"[23fF]\p{{XDigit}}{{3}}(?:(?::{_HEXTET}){{7}}"
+        rf"|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})"
+    ),
+    "card": r"[2-6]\d{12,18}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": (
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|\+\d(?:[ .-]?\d){7,14}|0\d{2,4}[ -]\d{3,4}[ -]?\d{4}"
     ),
 }
-
-# Common given names, and the titles that announce a person, by gender.
-GIVEN_NAMES = {
-    "female": (
-        "Alice Amanda Amy Ana Angela Anna Barbara Camille Carmen Catherine Charlotte Claire "
-        "Claudia Dewi Elena Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane Jennifer Jessica "
-        "Julia Karen Laura Linda Lisa Lucía Margaret Maria María Marie Mary Michelle Monika Nancy "
-        "Nathalie Olivia Patricia Petra Priya Putri Sabine Sandra Sarah Siti Sofia Sophie Susan "
-        "Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна Αικατερίνη Ελένη Μαρία Σοφία"
-    ).split(),
-    "male": (
-        "Agus Ahmed Alexander Andreas Andrew Anthony Antonio Bob Brian Budi Carlos Charles "
-        "Christopher Daniel David Edward François George Hans Henry Jacques James Javier Jean John "
-        "José Joseph Juan Jürgen Kevin Klaus Luis Manuel Matthew Michael Miguel Mohammed Nicolas "
-        "Paul Peter Philippe Pierre Richard Robert Stefan Steven Thomas William Wolfgang "
-        "Александр Алексей Андрей Дмитрий Иван Михаил Сергей Γεώργιος Δημήτρης Ιωάννης Νίκος"
-    ).split(),
-}
-TITLES = {
-    "female": "Mrs Ms Miss Frau Madame Mme Señora Sra Ibu".split(),
-    "male": "Mr Herr Monsieur Señor Sr Bapak".split(),
-    "given": "Dr Prof".split(),
-}
-
-_START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
+# Dialling codes of one and two digits; all others have three.
+_COUNTRY = r"^\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 _IDENTIFIER_SIGN = "[0-9@]"
-_NAME_PART = r"\p{Lu}(?:\p{Ll}{1,30}+|(?='))(?:['-]?\p{Lu}\p{Ll}{1,30}+){0,2}"
-
-
-def person_names(text: Column) -> Column:
-    """The distinct (part, kind) of the names that start with a title or a known given name."""
-    titles, given = (
-        "|".join(word for words in lists.values() for word in words)
-        for lists in (TITLES, GIVEN_NAMES)
-    )
-    pattern = (
-        rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}"
-        rf"(?:(?:{titles})\.?(?: {_NAME_PART}){{1,2}}|(?:(?:{given}) ){{1,2}}{_NAME_PART}){_END}"
-    )
-
-    def parts(words: Column) -> Column:
-        titled = _listed(F.replace(words[0], F.lit(".")), TITLES)
 
-        def described(part: Column, place: Column) -> Column:
-            kind = (
-                F.when(place == F.size(words) - 1, "surname")
-                .when(place == 0, _listed(part, GIVEN_NAMES))
-                .otherwise(F.coalesce(_listed(part, GIVEN_NAMES), titled))
-            )
-            return F.struct(part.alias("part"), kind.alias("kind"))
+# Common Chinese surnames. A name follows "contact", "my name is" or "name", or has a title after it.
+HAN_SURNAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林高罗郑梁谢宋唐许韩邓冯曹"
+_HAN_NAME = (
+    rf"(?=[{HAN_SURNAMES}])(?:\p{{IsHan}}{{1,3}}?(?=先生|女士|小姐)"
+    rf"|(?<=联系|我叫|联系人[:：]|姓名[:：])\p{{IsHan}}{{2,3}})"
+)
+_IDENTIFIER = f"{START}(?:{'|'.join(IDENTIFIERS.values())}){END}"
+# Everything that may have to be replaced. Which capitalised words are names is decided elsewhere.
+MENTION = f"{START}(?:{'|'.join(IDENTIFIERS.values())}|{CAPITALISED}){END}|{_HAN_NAME}"
 
-        return F.filter(F.transform(words, described), lambda name: name["kind"].isNotNull())
 
-    names = F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), lambda n: F.split(n, " "))
-    return F.array_distinct(F.flatten(F.transform(names, parts)))
+def holds_written_form(text: Column) -> Column:
+    """Whether the text has an identifier or a Chinese name. Quick tests spare most the patterns."""
+    has_identifier = text.rlike(_IDENTIFIER_SIGN) & text.rlike(_IDENTIFIER)
+    return has_identifier | (text.rlike(f"[{_UNSPACED}]") & text.rlike(_HAN_NAME))
 
 
-def may_hold_entities(text: Column, names: Column) -> Column:
-    """A quick test that spares most texts the full pattern: all identifiers need one of these."""
-    return text.rlike(_IDENTIFIER_SIGN) | (F.size(names) > 0)
-
-
-def holds_entities(text: Column) -> Column:
-    """Whether the text has an identifier or a name in it. A null text has none."""
-    identifier = f"{_START}(?:{'|'.join(IDENTIFIERS.values())}){_END}"
-    has_identifier = text.rlike(_IDENTIFIER_SIGN) & text.rlike(identifier)
-    return F.coalesce(has_identifier | (F.size(person_names(text)) > 0), F.lit(False))
-
-
-def mention_pattern(names: Column) -> Column:
-    """Matches every identifier, and every part of these names, also where it stands alone."""
-    parts = F.transform(names, lambda name: F.concat_ws("|", name["part"], F.upper(name["part"])))
-    choices = F.concat_ws("|", F.lit("|".join(IDENTIFIERS.values())), parts)
-    return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
+def kind_of(mention: Column) -> Column:
+    """The kind that the form alone tells; null for a word, or a long number that is no card."""
+    forms = (F.when(mention.rlike(f"^(?:{form})$"), kind) for kind, form in IDENTIFIERS.items())
+    checked = with_luhn_digit(F.left(mention, F.length(mention) - 1))
+    return (
+        F.when(mention.rlike(r"^\d+$"), F.when(mention == checked, "card"))
+        .when(mention.rlike(_IDENTIFIER_SIGN), F.coalesce(*forms))
+        .when(mention.rlike(f"^[{HAN_SURNAMES}]"), "person")
+    )
 
 
-def kind_of(mention: Column, names: Column) -> Column:
-    forms = (F.when(mention.rlike(f"^(?:{form})$"), kind) for kind, form in IDENTIFIERS.items())
-    meant = F.filter(names, lambda name: F.upper(name["part"]) == F.upper(mention))
-    return F.coalesce(*forms, F.get(meant, 0)["kind"])
+def country_of(mention: Column) -> Column:
+    """The dialling code of a phone number, or the empty text."""
+    return F.regexp_extract(mention, _COUNTRY, 1)
 
 
 def identity(mention: Column, kind: Column) -> Column:
-    """What all spellings of an entity share: no case, no grouping, no dialling prefix."""
-    national = F.regexp_replace(mention, r"^\+\d{1,3}(?=\D)|^0|\D", "")
+    """What all spellings of an entity share: no case, grouping, padding or dialling prefix."""
     return (
-        F.when(kind == "phone", F.right(national, F.lit(10)))
+        F.when(kind == "phone", F.regexp_replace(mention, rf"{_COUNTRY}|^0|\D", ""))
+        .when(kind == "ipv6", _all_hextets(F.lower(mention)))
         .when(kind.isin("iban", "card", "ssn"), F.lower(F.regexp_replace(mention, "[ -]", "")))
         .otherwise(F.lower(mention))
     )
 
 
-def _listed(word: Column, lists: dict[str, list[str]]) -> Column:
-    return F.coalesce(*(F.when(word.isin(words), kind) for kind, words in lists.items()))
+def with_luhn_digit(digits: Column) -> Column:
+    def term(digit: Column, place: Column) -> Column:
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.when(place % 2 == 0, doubled).otherwise(digit).try_cast("int")
+
+    terms = F.transform(F.split(F.reverse(digits), ""), term)
+    total = F.aggregate(terms, F.lit(0), lambda so_far, more: so_far + more)
+    return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
+
+
+def _all_hextets(address: Column) -> Column:
+    """Eight groups without their leading zeros, so that a group of zeros is empty."""
+    colons = F.repeat(F.lit(":"), 9 - F.regexp_count(address, F.lit(":")))
+    return F.regexp_replace(F.replace(address, F.lit("::"), colons), ":0+", ":")

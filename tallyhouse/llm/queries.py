@@ -1,6 +1,7 @@
 """Ready-made reports over the `documents` of an input folder, one for each operator."""
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,8 +89,10 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data replaced, and the number of replacements."""
-    key = spark.conf.get(SURROGATE_SECRET, "trial key")
-    rewritten = replace_personal_data(read_table(spark, folder), key)
+    key = spark.conf.get(SURROGATE_SECRET, None)
+    if not key:
+        warnings.warn(f"{SURROGATE_SECRET} is not set, so a public key is used", stacklevel=2)
+    rewritten = replace_personal_data(read_table(spark, folder), key or "trial key")
     return rewritten.select("doc_id", "text", F.size("replacements").alias("n_replaced"))
 
 

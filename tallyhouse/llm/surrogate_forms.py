@@ -7,12 +7,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import text_array
-from tallyhouse.llm.entities import IDENTIFIERS
+from tallyhouse.llm.entities import HAN_SURNAMES, IDENTIFIERS, with_luhn_digit
 
 # After this many collisions an entity's format counts as used up, and its surrogates grow longer.
 _ATTEMPTS_IN_FORMAT = 8
 _DIGITS = "0123456789"
-_PUNCTUATION = r"[^\p{L}\p{N}]"
+_PUNCTUATION = r"[^\p{L}\p{M}\p{N}]"
 
 
 class _Script(NamedTuple):
@@ -38,6 +38,17 @@ _SCRIPTS = {
         "bdfgklmnprstv", "aeiou", "lina bella nette", "bert mund rico", "ley ryn", "son ton ford"
     ),
 }
+# Letters to draw from in scripts that have no capitals.
+_OTHER_LETTERS = {
+    "Arabic": "بتجدرسفكلمن",
+    "Devanagari": "कगतदनपबमरलस",
+    "Han": "伟芳敏静丽强磊洋勇杰涛明超霞平刚华文玉兰",
+    "Hangul": "민서준지현수영은진호",
+    "Hebrew": "בגדהלמנסרשת",
+    "Hiragana": "かきさしたなはまやら",
+    "Katakana": "カキサシタナハマヤラ",
+    "Thai": "กจดตนบปมรลส",
+}
 _FEMALE_SURNAME = "(?:а|ая|ου|[ηήα])$"
 
 
@@ -51,25 +62,32 @@ def proposal(kind: Column, value: Column, seed: Column, attempt: int) -> Column:
     identifier = (
         F.when(kind == "email", email)
         .when(kind == "ipv4", _address(value, seed))
-        .when(kind == "card", _with_luhn_digit(F.left(number, F.length(value) - 1)))
+        .when(kind == "ipv6", _hexadecimal(value, seed))
+        .when(kind == "card", with_luhn_digit(F.left(number, F.length(value) - 1)))
         .when(kind == "iban", _iban(F.left(value, F.lit(2)), F.substr(swapped, F.lit(5))))
         .otherwise(number)
     )
     overflow = (_pick(_DIGITS, seed, f"more {n}") for n in range(_ATTEMPTS_IN_FORMAT, attempt + 1))
-    return F.when(kind.isin(*IDENTIFIERS), F.concat(identifier, *overflow)).otherwise(
-        _name(kind, value, seed, syllables=2 + attempt // 2)
+    return (
+        F.when(kind.isin(*IDENTIFIERS), F.concat(identifier, *overflow))
+        .when(kind == "person", _han_name(value, seed, longer=attempt // _ATTEMPTS_IN_FORMAT))
+        .otherwise(_name(kind, value, seed, syllables=2 + attempt // 2))
     )
 
 
 def written_like(mention: Column, kind: Column, value: Column, surrogate: Column) -> Column:
     """The surrogate in the case and grouping of this mention, after the same dialling prefix."""
     length, fresh = F.length(_bare(value)), _bare(surrogate)
+    # The zeros that pad a group of an IPv6 address stay, like punctuation.
+    unpadded = F.regexp_replace(mention, "(?<=:0{0,3})0", ":")
+    layout = F.when(kind == "ipv6", unpadded).otherwise(mention)
 
     def replaced(character: Column, place: Column) -> Column:
-        position = length - F.length(_bare(F.substr(mention, place + 2)))
+        position = length - F.length(_bare(F.substr(layout, place + 2)))
         new = F.substr(fresh, position, F.lit(1))
+        is_punctuation = F.substr(layout, place + 1, F.lit(1)).rlike(_PUNCTUATION)
         return (
-            F.when(character.rlike(_PUNCTUATION) | (position < 1), character)
+            F.when(is_punctuation | (position < 1), character)
             .when(character != F.lower(character), F.upper(new))
             .otherwise(new)
         )
@@ -101,6 +119,7 @@ def _swap_characters(value: Column, seed: Column) -> Column:
         classes = {r"\p{N}": _DIGITS}
         for name, script in _SCRIPTS.items():
             classes |= {f"[{script.vowels}]": script.vowels, rf"\p{{Is{name}}}": script.consonants}
+        classes |= {rf"\p{{Is{name}}}": letters for name, letters in _OTHER_LETTERS.items()}
         classes[r"\p{L}"] = _SCRIPTS["Latin"].consonants
         swaps = (F.when(character.rlike(c), _pick(to, seed, place)) for c, to in classes.items())
         return F.coalesce(*swaps, character)
@@ -119,14 +138,22 @@ def _address(value: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), octet), ".")
 
 
-def _with_luhn_digit(digits: Column) -> Column:
-    def term(digit: Column, place: Column) -> Column:
-        doubled = F.translate(digit, _DIGITS, "0246813579")
-        return F.when(place % 2 == 0, doubled).otherwise(digit).cast("int")
+def _hexadecimal(value: Column, seed: Column) -> Column:
+    """Digits for digits and letters for letters, never a zero. The first tells the network type."""
+
+    def swap(character: Column, place: Column) -> Column:
+        return (
+            F.when((character == ":") | (place == 0), character)
+            .when(character <= "9", _pick(_DIGITS[1:], seed, place))
+            .otherwise(_pick("abcdef", seed, place))
+        )
+
+    return F.array_join(F.transform(F.split(value, ""), swap), "")
+
 
-    terms = F.transform(F.split(F.reverse(digits), ""), term)
-    total = F.aggregate(terms, F.lit(0), lambda so_far, more: so_far + more)
-    return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
+def _han_name(value: Column, seed: Column, longer: int) -> Column:
+    given = (_pick(_OTHER_LETTERS["Han"], seed, f"letter {n}") for n in range(2 + longer))
+    return F.left(F.concat(_pick(HAN_SURNAMES, seed, "surname"), *given), F.length(value) + longer)
 
 
 def _iban(country: Column, account: Column) -> Column:

@@ -14,17 +14,20 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import computed_once
 from tallyhouse.llm import entities
 from tallyhouse.llm.documents import row_key
+from tallyhouse.llm.names import candidate_runs, name_parts
 from tallyhouse.llm.surrogate_forms import proposal, written_like
 from tallyhouse.operators.frames import stack
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.scratch import stage, stage_outcome
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Per row: doc_id, the rewritten text, and `replacements`, the (kind, surrogate) in order.
 
-    It finds e-mail and IPv4 addresses, phone, card, IBAN and social security numbers, and names
-    that follow a title or start with a known given name. Parts of such a name are replaced
-    wherever else they stand in that document. Check digits of surrogates are valid.
+    It finds e-mail and IP addresses, phone, card, IBAN and social security numbers, and `names`,
+    whose parts are replaced wherever else they stand in that document. A Chinese name is replaced
+    only where a cue stands beside it. Check digits of surrogates are valid. A phone number without
+    a country is taken for the same number with one; if there are several, for the first.
 
     A null text stays null, and an empty one empty; a text of any length is read whole. Repeated
     rows, rows that share a doc_id and rows without one are each rewritten by their own text.
@@ -34,15 +37,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     texts = docs.select("doc_id", row_key("text"), "text")
     edits = stage_outcome(docs.sparkSession, "surrogates", lambda: _edits(texts, key))
     same = F.expr("texts.doc_id <=> edits.doc_id AND texts.row_key = edits.row_key")
-    text, replacements = F.col("text"), F.col("replacements")
-    gaps = F.split(text, entities.mention_pattern(entities.person_names(text)))
-    pieces = F.zip_with(gaps, replacements, lambda gap, new: F.concat_ws("", gap, new["surrogate"]))
+    text, changes = F.col("text"), F.col("changes")
     # Most texts hold nothing to replace. Searching them again keeps them out of the shuffle.
-    affected = entities.holds_entities(text)
+    affected = F.coalesce(entities.holds_written_form(text) | _may_name(text), F.lit(False))
     rewritten = texts.filter(affected).alias("texts").join(edits.alias("edits"), same, "left").select(
         "texts.doc_id",
-        F.when(replacements.isNull(), text).otherwise(F.array_join(pieces, "")).alias("text"),
-        F.coalesce(replacements, F.array()).alias("replacements"),
+        F.when(changes.isNull(), text).otherwise(_edited(text, changes)).alias("text"),
+        F.coalesce(changes["new"], F.array()).alias("replacements"),
     )
     return rewritten.union(texts.filter(~affected).select("doc_id", text, F.array()))
 
@@ -51,14 +52,16 @@ def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
     """(kind, value, surrogate) for each distinct entity (kind, value).
 
     All entities propose at once. A proposal stands if it is no real value, is not yet given out,
-    and no entity that sorts earlier made it too. The rest try again with a new seed.
+    and no entity that sorts earlier made it too. The rest try again with a new seed. What a value
+    has before a space, as a phone number its country, tells entities apart but is not replaced.
     """
     waiting = stage(found.select("kind", "value").distinct(), "entities")
-    real, settled = waiting.selectExpr("value AS surrogate"), []
     kind, value = F.col("kind"), F.col("value")
+    replaced = F.substring_index(value, " ", -1)
+    real, settled = waiting.select(replaced.alias("surrogate")), []
     for attempt in count():
         seeded = waiting.withColumn("seed", computed_once(_seed(key, attempt)))
-        surrogate = computed_once(proposal(kind, value, F.col("seed"), attempt))
+        surrogate = computed_once(proposal(kind, replaced, F.col("seed"), attempt))
         proposed = seeded.select(kind, value, surrogate.alias("surrogate"))
         taken = stack([real, *settled]).select("surrogate", F.lit(True).alias("taken")).distinct()
         first = F.row_number().over(Window.partitionBy("surrogate").orderBy(kind, value)) == 1
@@ -79,22 +82,63 @@ def _seed(key: str, attempt: int) -> Column:
     return F.sha2(F.concat(F.lit(outer), F.sha2(message, 256)), 256)
 
 
-def _edits(texts: DataFrame, key: str) -> DataFrame:
-    """The replacements of each distinct row that has any."""
-    text, names, mention, kind = map(F.col, ("text", "names", "mention", "kind"))
-    matches = F.regexp_extract_all(text, entities.mention_pattern(names), 0)
-    found = F.posexplode(F.when(entities.may_hold_entities(text, names), matches))
-    mentions = (
-        texts.withColumn("names", computed_once(entities.person_names(text)))
-        .select("doc_id", "row_key", "names", found.alias("place", "mention"))
-        .withColumn("kind", entities.kind_of(mention, names))
-        .withColumn("value", entities.identity(mention, kind))
+def _may_name(text: Column) -> Column:
+    return F.size(candidate_runs(text)) > 0
+
+
+def _mentions(texts: DataFrame) -> DataFrame:
+    """The personal data of each distinct row, with its place among the matches of MENTION."""
+    text, mention = F.col("text"), F.col("mention")
+    searched = F.col("may_name") | entities.holds_written_form(text)
+    matches = F.posexplode(F.when(searched, F.regexp_extract_all(text, F.lit(entities.MENTION), 0)))
+    found = (
+        texts.withColumn("may_name", computed_once(_may_name(text)))
+        .select("doc_id", "row_key", "may_name", matches.alias("place", "mention"))
+        .withColumn("form", computed_once(entities.kind_of(mention)))
+        .filter("may_name OR form IS NOT NULL")
+        .distinct()
+    )
+    named = F.expr(
+        "found.doc_id <=> names.doc_id AND found.row_key = names.row_key AND lower(mention) = value"
     )
-    mentions = stage(mentions.drop("names").distinct(), "mentions")
-    surrogate = written_like(mention, kind, F.col("value"), F.col("surrogate"))
-    edit = F.struct("place", F.struct(kind, surrogate.alias("surrogate")).alias("new"))
     return (
-        mentions.join(assign_surrogates(mentions, key), ["kind", "value"])
+        found.alias("found")
+        .join(stage(name_parts(texts), "name-parts").alias("names"), named, "left")
+        .selectExpr("found.doc_id", "found.row_key", "place", "mention", "nvl(form, kind) AS kind")
+        .filter("kind IS NOT NULL")
+        .withColumn("value", entities.identity(mention, F.col("kind")))
+        .withColumn("country", entities.country_of(mention))
+    )
+
+
+def _edits(texts: DataFrame, key: str) -> DataFrame:
+    """The `changes` of each distinct row that has any: (place, new), in order."""
+    mentions, spelling = stage(_mentions(texts), "mentions"), ["kind", "value", "country"]
+    stated = F.nullif("country", F.lit(""))
+    country = F.coalesce(stated, F.min(stated).over(Window.partitionBy("kind", "value")))
+    meant = mentions.select(spelling).distinct()
+    meant = meant.withColumn("entity", F.concat_ws(" ", country, "value"))
+    assigned = assign_surrogates(meant.selectExpr("kind", "entity AS value"), key)
+    chosen = meant.join(assigned.withColumnRenamed("value", "entity"), ["kind", "entity"])
+    surrogate = written_like(*map(F.col, ("mention", "kind", "value", "surrogate")))
+    change = F.struct("place", F.struct("kind", surrogate.alias("surrogate")).alias("new"))
+    return (
+        lookup_join(mentions, stage(chosen.drop("entity"), "chosen"), spelling)
         .groupBy("doc_id", "row_key")
-        .agg(F.sort_array(F.collect_list(edit))["new"].alias("replacements"))
+        .agg(F.sort_array(F.collect_list(change)).alias("changes"))
     )
+
+
+def _edited(text: Column, changes: Column) -> Column:
+    """The text with these changes made to the matches of MENTION, in time linear in its length."""
+
+    def padded(change: Column, number: Column) -> Column:
+        skipped = change["place"] - F.coalesce(F.get(changes, number - 1)["place"] + 1, F.lit(0))
+        unchanged = F.array_repeat(F.lit(None).cast("string"), skipped)
+        return F.array_append(unchanged, change["new"]["surrogate"])
+
+    matches = F.regexp_extract_all(text, F.lit(entities.MENTION), 0)
+    surrogates = F.flatten(F.transform(changes, padded))
+    written = F.zip_with(surrogates, matches, lambda new, old: F.coalesce(new, old))
+    gaps = F.split(text, entities.MENTION)
+    return F.array_join(F.zip_with(gaps, written, lambda gap, new: F.concat_ws("", gap, new)), "")

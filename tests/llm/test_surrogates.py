@@ -1,5 +1,6 @@
 """All people, addresses and numbers here are made up for the test."""
 
+import ipaddress
 import re
 from collections import Counter
 
@@ -17,11 +18,28 @@ TEXTS = {
     6: "Анна Тестова и Иван Тестов",
     7: prose("long", 50_000) + " 192.0.2.14",
 }
+# Texts with braces around just what must be replaced.
+MARKED = [
+    "{Mary} {Ann} {Quimby} met Mr. {Ludwig} van {Quimby}.",
+    "Yesterday {Hiroshi} {Tanaka} met {Aisha} {Okafor}. {Tanaka}'s dog barked. It was tired.",
+    "{Quimby}, {Mary}",
+    "signed {JOHN} {TESTER} under CC BY terms",
+    "{2001:db8::1} is {2001:0DB8:0000:0000:0000:0000:0000:0001}, not {2001:db8:1::1} or std::map",
+    "请拨打{988-555-0142}联系{王伟}",
+    "{محمد@example.com}",
+    "{+44 207 946 0958} or {+1 207 946 0958} or {+442079460958}",
+    "at 1700000000000, order 5500000000000005",
+    "Dear {Okafor}, ask {Ngozi} J. {Eze}-{Bello}. {Mbeki} said so. Everyone said so.",
+    "Ripe Apples are under the Apache License, Version 2.0. Dr. {Green} is not.",
+    "everyone ate ripe green apples yesterday, {hiroshi.tanaka@example.com} too",
+    "请写信给{jo@example.com}谢谢",
+]
+MARKED_ROWS = [(100 + n, re.sub("[{}]", "", text)) for n, text in enumerate(MARKED)]
 
 
 @pytest.fixture(scope="module")
 def rewritten(spark):
-    rows = [*TEXTS.items(), (4, TEXTS[4]), (None, TEXTS[4]), *odd_rows()]
+    rows = [*TEXTS.items(), (4, TEXTS[4]), (None, TEXTS[4]), *MARKED_ROWS, *odd_rows()]
     return replace_personal_data(documents(spark, rows), "test key").collect()
 
 
@@ -64,9 +82,38 @@ def test_names_keep_gender_script_and_coreference(new):
     assert re.fullmatch("([А-Я][а-я]+а ){2}([А-Я][а-я]+[б-я] ){2}", " ".join(new[6]) + " ")
 
 
+@pytest.mark.parametrize("number", range(len(MARKED)))
+def test_just_the_marked_mentions_are_replaced(rewritten, new, number):
+    (text,) = (row.text for row in rewritten if row.doc_id == 100 + number)
+    real, surrogates = re.findall("{(.*?)}", MARKED[number]), new[100 + number]
+    assert len(surrogates) == len(real) and not set(surrogates) & set(real)
+    assert text == re.sub("{.*?}", "{}", MARKED[number]).format(*surrogates)
+
+
+def test_a_name_is_the_same_in_any_order_and_document(new):
+    mary, _, quimby, ludwig, again = new[100]
+    assert new[102] == [quimby, mary] and again == quimby and new[5][:2] == [mary, quimby]
+    assert ludwig.endswith(("bert", "mund", "rico"))
+    assert new[101][1] == new[101][4] and new[101][3] == new[109][0]
+    assert new[103][0] == new[5][2].upper()
+
+
+def test_addresses_and_countries_are_told_apart_by_value(new):
+    short, padded, other = map(ipaddress.IPv6Address, new[104])
+    assert short == padded != other
+    british, american, compact = new[107]
+    assert british.startswith("+44 ") and american.startswith("+1 ")
+    assert british[4:] != american[3:] and compact == british.replace(" ", "")
+
+
+def test_scripts_without_capitals_are_kept(new):
+    assert re.fullmatch("[一-鿿]{2}", new[105][1])
+    assert re.fullmatch("[ء-ي]{4}@[a-z]{7}.com", new[106][0])
+
+
 def test_other_rows_stay_as_they_are(rewritten):
     untouched = Counter(row[:2] for row in rewritten if not row.replacements)
-    assert untouched == Counter(row[:2] for row in odd_rows())
+    assert untouched == Counter(row[:2] for row in [*odd_rows(), MARKED_ROWS[8]])
     copies = [row.text for row in rewritten if row.doc_id in (4, None) and row.replacements]
     assert len(copies) == 3 and len(set(copies)) == 1
 
