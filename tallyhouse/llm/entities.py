@@ -41,12 +41,14 @@ _IDENTIFIER_SIGN = "[0-9@]"
 # Common Chinese surnames. A name follows "contact", "my name is" or "name", or has a title after it.
 HAN_SURNAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林高罗郑梁谢宋唐许韩邓冯曹"
 _HAN_NAME = (
-    rf"(?=[{HAN_SURNAMES}])(?:\p{{IsHan}}{{1,3}}?(?=先生|女士|小姐)"
+    rf"(?=[[一-鿿]&&[{HAN_SURNAMES}]])(?:\p{{IsHan}}{{1,3}}?(?=先生|女士|小姐)"
     rf"|(?<=联系|我叫|联系人[:：]|姓名[:：])\p{{IsHan}}{{2,3}})"
 )
-_IDENTIFIER = f"{START}(?:{'|'.join(IDENTIFIERS.values())}){END}"
+# Rules out plain lower-case words, and so most places of a text, before any costly class is tried.
+_OPENING = rf"(?<![a-z])(?![a-z][^\s@]{{0,63}}+(?!@)){START}"
+_IDENTIFIER = f"{_OPENING}(?:{'|'.join(IDENTIFIERS.values())}){END}"
 # Everything that may have to be replaced. Which capitalised words are names is decided elsewhere.
-MENTION = f"{START}(?:{'|'.join(IDENTIFIERS.values())}|{CAPITALISED}){END}|{_HAN_NAME}"
+MENTION = f"{_OPENING}(?:{'|'.join(IDENTIFIERS.values())}|{CAPITALISED}){END}|{_HAN_NAME}"
 
 
 def holds_written_form(text: Column) -> Column:

@@ -62,13 +62,14 @@ def _one_of(words: Iterable[str]) -> str:
 
 
 _JOINT = rf"(?:-|(?: {_one_of(_PARTICLES)}){{0,2}} (?:\p{{Lu}}\. ){{0,2}})"
+_GOES_ON = rf"(?=\p{{Lu}}\S{{0,99}}+ (?:\p{{Lu}}|{'|'.join(_PARTICLES + _VERBS_OF_SPEECH)}))"
 _RUN = (
-    rf"(?=\p{{Lu}}){START}(?:{_one_of(_GREETINGS)},? )?(?:{_one_of(_ALL_TITLES)}\.? ){{0,3}}"
+    rf"{_GOES_ON}{START}(?:{_one_of(_GREETINGS)},? )?(?:{_one_of(_ALL_TITLES)}\.? ){{0,3}}"
     rf"{CAPITALISED}(?:, {_one_of(_ALL_GIVEN)})?(?:{_JOINT}{CAPITALISED}){{0,7}}"
     rf"(?: {_one_of(_VERBS_OF_SPEECH)})?{END}"
 )
 # Only words that stand free count as uses: addresses and paths spell names in lower case too.
-_FREE_WORD = r"(?<!\S)\p{L}++(?=[.,;:!?]?(?!\S))"
+_FREE_WORD = r"\p{L}(?<!\S.)\p{L}*+(?=[.,;:!?]?(?!\S))"
 
 
 def candidate_runs(text: Column) -> Column:
