@@ -62,13 +62,18 @@ def map_texts(texts: DataFrame, function: Callable[[Iterable], Iterator], schema
 
     def task(batches: Iterable) -> Iterator:
         yield from function(batches)
-        pa.default_memory_pool().release_unused()
-        if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
-            libc.malloc_trim(0)
+        release_memory()
 
     return texts.mapInArrow(task, schema)
 
 
+def release_memory() -> None:
+    """Hand back to the system what this Python worker has freed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def part_count(docs: DataFrame) -> int:
     """Into how many parts to hash work that grows with the texts, so that each fits in memory."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

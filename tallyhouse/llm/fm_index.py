@@ -5,6 +5,8 @@ import numpy as np
 from tallyhouse.llm.succinct import RangeMinimum, WaveletTree, huffman_code
 from tallyhouse.llm.words import offsets_of, ranges
 
+_SEARCHES_AT_ONCE = 1 << 15
+
 
 class FMIndex:
     """Passages of symbols from 1 to `alphabet`, each with the id of the first document to hold it.
@@ -28,6 +30,7 @@ class FMIndex:
         self.size, self.turn = len(text), counts[leaves[: order[0]]].sum()
         self.transform = WaveletTree(text[suffixes - 1], codes)
         self.holders, ranks = np.unique(holders, return_inverse=True)
+        ranks = ranks.astype(np.min_scalar_type(len(self.holders)))
         self.first_holder = RangeMinimum(np.repeat(ranks, lengths + 1)[suffixes])
 
     @property
@@ -39,10 +42,17 @@ class FMIndex:
         self, stream: np.ndarray, starts: np.ndarray, ends: np.ndarray, before: np.ndarray
     ) -> np.ndarray:
         """The length of the longest suffix of each `stream[start:end]` held by an id < `before`."""
+        searches = np.stack([starts, ends, np.searchsorted(self.holders, before)])
+        batches = np.array_split(searches, len(ends) // _SEARCHES_AT_ONCE + 1, axis=1)
+        return np.concatenate([self._search(stream, *batch) for batch in batches])
+
+    def _search(
+        self, stream: np.ndarray, starts: np.ndarray, ends: np.ndarray, before: np.ndarray
+    ) -> np.ndarray:
         matched = np.zeros(len(ends), np.int64)
         lanes = np.flatnonzero(starts < ends)
         interval = np.repeat(np.array([[0], [self.size]], np.int64), len(lanes), axis=1)
-        length, before = 0, np.searchsorted(self.holders, before)
+        length = 0
         while len(lanes):
             length += 1
             position = ends[lanes] - length

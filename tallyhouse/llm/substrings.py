@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.llm.documents import part_count, texts_of
+from tallyhouse.llm.documents import map_texts, part_count, release_memory, texts_of
 from tallyhouse.llm.fm_index import FMIndex
 from tallyhouse.llm.repeats import repeated_fingerprints
 from tallyhouse.llm.words import Words, ranges, run_starts, scrambled, small_batches
@@ -63,11 +63,15 @@ def remove_repeats(
     cut, schema = partial(_cut_passages, width=width, shards=shards), from_arrow_schema(_STRETCH)
 
     def search(stretches: DataFrame, last: bool) -> DataFrame:
-        by_shard = stretches.groupBy("shard")
-        return by_shard.applyInArrow(lambda shard: _search_shard(shard, width, last), schema)
+        def task(shard: pa.Table) -> pa.Table:
+            found = _search_shard(shard, width, last)
+            release_memory()
+            return found
+
+        return stretches.groupBy("shard").applyInArrow(task, schema)
 
     holders = shards
-    stretches = search(known.join(routes, "doc_id").mapInArrow(cut, schema), last=holders == 1)
+    stretches = search(map_texts(known.join(routes, "doc_id"), cut, schema), last=holders == 1)
     while holders > 1:
         holders = -(-holders // fan_in)
         gathered = stretches.withColumn("shard", _next_shard(holders, shards))
@@ -76,14 +80,12 @@ def remove_repeats(
     found = stretches.groupBy("doc_id").agg(
         F.collect_list(F.struct("version", "start", "end")).alias("found")
     )
-    return (
-        known.join(found, "doc_id", "left")
-        .unionByName(texts.filter("doc_id IS NULL"), allowMissingColumns=True)
-        .mapInArrow(
-            _strike_out,
-            "doc_id bigint, n_words bigint, n_removed bigint, "
-            "removed array<struct<start: bigint, end: bigint>>, text string",
-        )
+    marked = known.join(found, "doc_id", "left")
+    return map_texts(
+        marked.unionByName(texts.filter("doc_id IS NULL"), allowMissingColumns=True),
+        _strike_out,
+        "doc_id bigint, n_words bigint, n_removed bigint, "
+        "removed array<struct<start: bigint, end: bigint>>, text string",
     )
 
 
