@@ -1,4 +1,7 @@
+import re
+from collections import Counter
 from hashlib import sha256
+from zlib import crc32
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -6,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import definitions, queries
+from tests.llm.corpus import words_of
 from tests.support.tables import assert_same_rows, run_sql
 
 DEFINED = [
@@ -42,3 +46,64 @@ def test_the_token_round_trip_equals_the_tokenizers(spark, samples):
         digests = (sha256(content).hexdigest() for content in (np.array(ids, "<u4"), decoded))
         expected.append((row["doc_id"], len(ids), *digests))
     assert sorted(queries.token_round_trip(spark, str(folder)).collect()) == sorted(expected)
+
+
+@pytest.fixture(scope="module")
+def sample_rows(sample) -> dict[int, dict]:
+    rows = pq.read_table(f"{sample}/documents.parquet").to_pylist()
+    return {row["doc_id"]: row | {"text": row["text"] or ""} for row in rows}
+
+
+def test_the_shard_placement_describes_every_document(spark, sample, sample_rows):
+    placed = queries.shard_placement(spark, sample).collect()
+    texts = {doc_id: row["text"].encode() for doc_id, row in sample_rows.items()}
+    expected = [(doc_id, len(text) + 16, crc32(text), "key") for doc_id, text in texts.items()]
+    assert sorted(row[:4] for row in placed) == sorted(expected)
+    assert all(0 <= row.shard < 40 and row.grown_shard in (row.shard, 40) for row in placed)
+    sizes = Counter(row.shard for row in placed)
+    slots = {(shard, slot) for shard, size in sizes.items() for slot in range(size)}
+    assert {(row.shard, row.slot) for row in placed} == slots
+
+
+def test_packed_pieces_hold_the_tokenizers_ids(spark, sample, sample_rows):
+    tokenizer, lengths = Tokenizer.from_file(queries.standard_tokenizer()), Counter()
+    ids = {
+        doc_id: np.array([*tokenizer.encode(row["text"], add_special_tokens=False).ids, 2], "<u4")
+        for doc_id, row in sample_rows.items()
+    }
+    for row in queries.packed_pieces(spark, sample).collect():
+        assert row.ids_crc32 == crc32(ids[row.doc_id][row.start : row.start + row.length])
+        assert row.offset + row.length <= 1024
+        lengths[row.doc_id] += row.length
+    assert lengths == {doc_id: len(own) for doc_id, own in ids.items()}
+
+
+def test_the_mix_takes_whole_copies_near_each_target(spark, sample, sample_rows):
+    mixed, taken, targets = queries.source_mix(spark, sample).collect(), Counter(), {}
+    for row in mixed:
+        text, source = (sample_rows[row.doc_id][name] for name in ("text", "source"))
+        assert row.size == len(words_of(text)) and row.taken in (0, row.size, 2 * row.size)
+        taken[source], targets[source] = taken[source] + row.taken, row.target
+    assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in mixed))
+    for source, target in targets.items():
+        sizes = (row.size for row in mixed if sample_rows[row.doc_id]["source"] == source)
+        assert abs(taken[source] - target) <= max(sizes)
+
+
+def fails_card_check(value: str) -> bool:
+    weighted = (int(digit) << place % 2 for place, digit in enumerate(value[::-1]))
+    return value.isdigit() and sum(sum(divmod(term, 10)) for term in weighted) % 10 > 0
+
+
+def test_surrogates_warn_of_the_public_key_and_spare_plain_prose(spark, samples):
+    folder, personal = samples / "sf0.01", re.compile(r"\S+@\S+|\d{16}|555-\d{4}|\d+(?:\.\d+){3}")
+    with pytest.warns(UserWarning, match="public key"):
+        new = dict(queries.surrogate_texts(spark, str(folder)).drop("n_replaced").collect())
+    unchanged = []
+    for row in pq.read_table(folder / "documents.parquet").to_pylist():
+        old, text = row["text"], new[row["doc_id"]]
+        if values := personal.findall(old or ""):
+            assert all((value in text) == fails_card_check(value) for value in values)
+        else:
+            unchanged.append(text == old)
+    assert np.mean(unchanged) >= 0.98
