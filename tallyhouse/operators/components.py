@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.scratch import stage, stage_outcome
 
 
@@ -20,11 +21,9 @@ def _contract(links: DataFrame) -> DataFrame:
     edges = stage(_downhill(links), "edges")
     while not _are_stars(edges):
         parents = stage(edges.groupBy("node").agg(F.min("root").alias("parent")), "parents")
-        moved = (
-            edges.join(parents, "node")
-            .join(parents.toDF("root", "above"), "root", "left")
-            .selectExpr("if(root = parent, node, parent) AS a", "coalesce(above, root) AS b")
-        )
+        hooked = lookup_join(edges, parents, ["node"])
+        lifted = lookup_join(hooked, parents.toDF("root", "above"), ["root"], "left", like=edges)
+        moved = lifted.selectExpr("if(root = parent, node, parent) AS a", "nvl(above, root) AS b")
         edges = stage(_downhill(moved), "edges")
     return edges
 
