@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import kept_rows, texts_of
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.storage import Location
 
@@ -75,7 +76,7 @@ class DigestIndex:
                 self._unseen(part, table).write.insertInto(table)
             indexed = totals.join(self.spark.table(table).hint("merge"), "digest")
             keepers = stage(indexed, "keepers")
-        return rows.join(keepers, "digest").selectExpr(
+        return lookup_join(rows, keepers, ["digest"]).selectExpr(
             "doc_id",
             "row_key",
             "keep_id",
