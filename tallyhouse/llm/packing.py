@@ -84,8 +84,9 @@ def pack(pieces: DataFrame, capacity: int, order: Sequence[str] = ("doc_id", "pi
     """Add sequence_id (from 0) and offset (gapless from 0) to pieces (doc_id, piece, length).
 
     Further columns come along; those named like the results are replaced. Pieces of one length
-    are placed in the `order` of these columns, null first, and repeated rows get a place each.
-    No rows give no rows. A length that is null or not from 1 to `capacity` is refused.
+    are placed in the `order` of these columns, null first, and then by a hash of all their values.
+    Repeated rows get a place each, and no rows give no rows. A length that is null or not from 1
+    to `capacity` is refused.
     """
     pieces = pieces.drop("sequence_id", "offset")
     pieces = stage(pieces.select(*order, "length", F.struct("*").alias("row")), "pieces")
@@ -100,7 +101,7 @@ def pack(pieces: DataFrame, capacity: int, order: Sequence[str] = ("doc_id", "pi
     parsed = F.from_json(F.lit(steps), f"array<struct<{fields}>>")
     plan = pieces.sparkSession.range(1).select(F.inline(parsed))
     return (
-        numbered(pieces, "rank", "length", order)
+        numbered(pieces, "rank", "length", [*order, F.xxhash64(F.to_json("row"))])
         .join(F.broadcast(plan), "length")
         .filter("rank >= first_rank AND rank < first_rank + sequences * each")
         .selectExpr(

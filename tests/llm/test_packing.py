@@ -85,3 +85,10 @@ def test_no_rows(spark):
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="1 pieces"):
         pack(spark.sql("SELECT 1L AS doc_id, 0 AS piece, 65L AS length"), 64)
+
+
+def test_pieces_that_share_a_doc_id_are_placed_alike_in_any_order(spark):
+    pieces = spark.range(12).selectExpr("7L AS doc_id", "0 AS piece", "4L AS length", "id")
+    places = [sorted(pack(pieces.orderBy("id", ascending=up), 8).collect()) for up in (True, False)]
+    assert places[0] == places[1]
+    assert len({(row.sequence_id, row.offset) for row in places[0]}) == 12
