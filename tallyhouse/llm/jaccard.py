@@ -1,11 +1,11 @@
 """An exact Jaccard self-join over word shingles, through a token-group matrix.
 
 1. Equal sets become one node. Sets with too many tokens that nobody else holds drop out.
-2. Similar sets are partitioned into groups of bounded size, by their least repeated token.
+2. Similar sets are partitioned into groups of bounded size, by hashes of their repeated tokens.
 3. Each group stores the union of its members' tokens: its column of the token-group matrix.
 4. The matrix is looked up by each set's rarest tokens, which names every group that may qualify.
-5. A set's overlap with a group's union bounds its overlap with all members. Only a group whose
-   bound reaches the threshold is opened and compared member by member.
+5. A set's overlap with a group's union bounds its overlap with all members. Only a set whose
+   bound reaches the threshold is sent to that group and compared member by member.
 
 A mass of near copies would fill many groups that all qualify for each other. So sets that
 overflow a group are first compared with one central set among them. Those that link form a
@@ -19,23 +19,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import broadcast_if_short, kept_rows, map_texts, part_count, texts_of
+from tallyhouse.llm.group_matrix import GroupMatrix, meet_in_blocks
 from tallyhouse.llm.repeats import repeated_fingerprints
 from tallyhouse.llm.token_groups import (
     GROUP_CONTENT,
     GROUP_SCHEMA,
+    LINK_SCHEMA,
     build_group,
     describe_sets,
     linked_to_leader,
-    open_groups,
-    prefix_tokens,
+    links_to_host,
+    links_within,
     probed_tokens,
 )
 from tallyhouse.operators.components import component_roots
+from tallyhouse.operators.ordered import OrderedGroups, running_sum
+from tallyhouse.operators.skew import hot_keys, lookup_join, salted_join
 from tallyhouse.sources.scratch import stage, stage_outcome
 
 _SET_SCHEMA = "doc_id bigint, row_key bigint, n_shingles bigint, n_probed bigint, digest binary"
 _MEMBERS_PER_GROUP = 512
 _KEYS_PER_SET = 3
+# The leaders' texts are broadcast if they have no more bytes than this in all.
+BROADCAST_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -83,7 +89,7 @@ class JaccardJoin:
             docs.sparkSession, "set-classes", lambda: self._classify(known, sets, count_links)
         )
         n_links = F.when(linkable, F.col("n_links")).otherwise(0).alias("n_links")
-        return rows.join(classes, "digest", "left").select(
+        return lookup_join(rows, classes, ["digest"], "left").select(
             "doc_id",
             "row_key",
             "n_shingles",
@@ -99,14 +105,14 @@ class JaccardJoin:
     def _classify(self, texts: DataFrame, sets: DataFrame, count_links: bool) -> DataFrame:
         """Per distinct set: digest, least_id of its component, and n_links of each copy."""
         nodes = stage(self._contenders(texts, sets), "nodes")
-        wanted = broadcast_if_short(nodes.select("doc_id", "row_key", "node", "copies"))
-        members = texts.join(wanted, ["doc_id", "row_key"]).select("node", "copies", "text")
+        wanted = broadcast_if_short(nodes.select("doc_id", "row_key", "node", "copies", "load"))
+        members = texts.join(wanted, ["doc_id", "row_key"]).drop("doc_id", "row_key")
         members = stage(members.dropDuplicates(["node"]), "node-texts")
 
         families = None if count_links else self._families(nodes, members)
         groups = stage(self._groups(nodes, members, families), "groups")
-        candidates = stage(self._candidates(groups), "group-pairs")
-        opened = stage(self._open(groups, candidates), "links")
+        visits = stage(GroupMatrix.of(groups, self.percent).visits(self.group_tokens), "visits")
+        opened = stage(self._open(groups, lookup_join(visits, members, ["node"])), "links")
         links = opened.select("node", "reached")
         roots = component_roots(links if families is None else links.union(families))
 
@@ -114,7 +120,8 @@ class JaccardJoin:
         placed = nodes.join(roots, "node", "left").join(partners, "node", "left")
         placed = placed.withColumn("root", F.coalesce("root", "node"))
         least = stage(placed.groupBy("root").agg(F.min("doc_id").alias("least_id")), "least-ids")
-        linked = placed.join(least, "root").select("digest", "least_id", "partners")
+        linked = lookup_join(placed, least, ["root"], like=roots)
+        linked = linked.select("digest", "least_id", "partners")
         return sets.join(linked, "digest", "left").selectExpr(
             "digest",
             "coalesce(least_id, doc_id) AS least_id",
@@ -168,9 +175,16 @@ class JaccardJoin:
         leaders = stage(crowds.filter("overfull"), "leaders")
         if leaders.isEmpty():
             return None
-        pairs = keyed.join(leaders, "key").select("node", "leader").distinct()
-        theirs = members.selectExpr("node AS leader", "text AS theirs")
-        compared = pairs.join(members, "node").join(theirs, "leader")
+        pairs = lookup_join(keyed, leaders, ["key"]).select("node", "leader").distinct()
+        chosen = broadcast_if_short(leaders.selectExpr("leader AS node"))
+        theirs = members.join(chosen, "node", "left_semi").select("node", "text")
+        theirs = stage(theirs.toDF("leader", "theirs"), "leader-texts")
+        followers = pairs.join(members, "node")
+        if theirs.agg(F.sum(F.octet_length("theirs") + 32)).first()[0] <= BROADCAST_BYTES:
+            compared = followers.join(F.broadcast(theirs), "leader")
+        else:
+            hot = hot_keys(pairs, ["leader"], _MEMBERS_PER_GROUP)
+            compared = salted_join(followers, theirs, ["leader"], "inner", hot)
         compare = partial(linked_to_leader, width=self.width, percent=self.percent)
         joined = component_roots(map_texts(compared, compare, "node bigint, leader bigint"))
         return joined.union(joined.selectExpr("root AS node", "root").distinct())
@@ -178,71 +192,31 @@ class JaccardJoin:
     def _groups(
         self, nodes: DataFrame, members: DataFrame, families: DataFrame | None
     ) -> DataFrame:
-        """Pool the sets by family, or else by key, and cut each pool into groups."""
+        """Pool the sets by family, or else by key, and cut each pool into groups.
+
+        A pool is cut in the order of the further keys, which keeps the unions of its groups small.
+        """
         if families is None:
             nodes = nodes.withColumn("family", F.lit(None).cast("bigint"))
         else:
             nodes = nodes.join(families.toDF("node", "family"), "node", "left")
-        pooled = nodes.selectExpr("node", "load", "family", "coalesce(family, keys[0]) AS pool")
-        slices = F.ceil(F.sum("load") / self.group_tokens).alias("slices")
-        seats = pooled.join(stage(pooled.groupBy("pool").agg(slices), "pools"), "pool").selectExpr(
-            "node", "family", "pool", "pmod(xxhash64(node), slices) AS slice"
+        pooled = nodes.selectExpr(
+            "node", "load", "family", "keys", "coalesce(family, keys[0]) AS pool"
+        )
+        hot = hot_keys(pooled, ["pool"], _MEMBERS_PER_GROUP)
+        queued = OrderedGroups.of(pooled, ["pool"], ["keys", "node"], hot)
+        seats = queued.scan(reach=running_sum("load")).rows.selectExpr(
+            "node", "family", "pool", f"(reach - load) DIV {self.group_tokens} AS slice"
         )
         width = self.width
         seated = members.join(seats, "node").groupBy("family", "pool", "slice")
         return seated.applyInArrow(lambda group: build_group(group, width), GROUP_SCHEMA)
 
-    def _candidates(self, groups: DataFrame) -> DataFrame:
-        """The pairs of groups that meet in the matrix on a rare token; the lighter is the guest."""
-        matrix = groups.select("group", "party", F.posexplode("tokens").alias("column", "token"))
-        frequencies = matrix.groupBy("token").agg(
-            F.count("*").alias("holders"), (F.min("party") < F.max("party")).alias("is_shared")
-        )
-        shared = (
-            matrix.join(stage(frequencies.filter("is_shared"), "shared-tokens"), "token")
-            .groupBy("group")
-            .agg(F.collect_list(F.struct("column", "holders")).alias("shared"))
-        )
-        described = groups.join(shared, "group").select(
-            "group",
-            "party",
-            F.array_min("sizes").alias("smallest"),
-            F.array_max("sizes").alias("largest"),
-            F.size("cells").alias("weight"),
-            F.struct(*GROUP_CONTENT).alias("content"),
-            "shared",
-        )
-        prefixes = map_texts(
-            described,
-            partial(prefix_tokens, percent=self.percent),
-            "group bigint, party bigint, smallest bigint, largest bigint, weight int, "
-            "token bigint, asks boolean",
-        )
-        prefixes = stage(prefixes, "prefixes")
-        may_link = F.expr(
-            "a.token = b.token AND a.party != b.party AND a.smallest <= b.largest "
-            f"AND 100 * a.largest >= {self.percent} * b.smallest"
-        )
-        ends = [F.struct(f"{side}.weight", f"{side}.group") for side in "ab"]
-        return (
-            prefixes.filter("asks")
-            .alias("a")
-            .join(prefixes.alias("b"), may_link)
-            .select(F.least(*ends)["group"], F.greatest(*ends)["group"])
-            .toDF("guest_id", "host_id")
-            .distinct()
-        )
-
-    def _open(self, groups: DataFrame, candidates: DataFrame) -> DataFrame:
-        content = F.struct(*GROUP_CONTENT)
-        named = candidates.selectExpr("stack(2, guest_id, host_id) AS group")
-        visited = groups.join(broadcast_if_short(named), "group", "left_semi")
-        contents = visited.select("group", content)
-        visits = candidates.join(contents.toDF("guest_id", "guest"), "guest_id")
-        between = visits.join(contents.toDF("host_id", "host"), "host_id").select("guest", "host")
-        within = groups.filter("NOT connected").select(content, content)
-        return map_texts(
-            between.union(within),
-            partial(open_groups, percent=self.percent),
-            "node bigint, reached bigint, partners bigint",
-        )
+    def _open(self, groups: DataFrame, visitors: DataFrame) -> DataFrame:
+        """Compare the members of each group with its visitors, and with each other."""
+        content = F.struct(*GROUP_CONTENT).alias("content")
+        compare = partial(links_to_host, width=self.width, percent=self.percent)
+        hosts, loose = groups.select("group", content), groups.filter("NOT connected")
+        between = meet_in_blocks(visitors, hosts, "node", self.group_tokens, compare, LINK_SCHEMA)
+        within = partial(links_within, percent=self.percent)
+        return between.union(map_texts(loose.select(content), within, LINK_SCHEMA))

@@ -15,6 +15,14 @@ GROUP_SCHEMA = (
     "sizes array<bigint>, tokens array<bigint>, cells array<int>"
 )
 GROUP_CONTENT = ("nodes", "copies", "sizes", "tokens", "cells")
+# Member `rows[i]` of a group holds `counts[i]` tokens of the pattern `patterns[columns[i]]`.
+OUTLINE_SCHEMA = (
+    "group bigint, party bigint, smallest bigint, largest bigint, nodes array<bigint>, "
+    "sizes array<bigint>, patterns array<bigint>, offered array<bigint>, asked array<bigint>, "
+    "rows array<int>, columns array<int>, counts array<int>"
+)
+QUALIFIED_SCHEMA = "guest bigint, host bigint, load bigint, nodes array<bigint>"
+LINK_SCHEMA = "node bigint, reached bigint, partners bigint"
 _DENSE_COLUMNS = 4096
 
 
@@ -85,74 +93,123 @@ def linked_to_leader(batches: Iterable, width: int, percent: int) -> Iterator:
 
 def build_group(members: pa.Table, width: int) -> pa.Table:
     """One row: the members' token union, and their sets as positions in it."""
-    sets, offsets = shingle_sets(members["text"].combine_chunks(), width)
-    tokens, cells = np.unique(sets, return_inverse=True)
-    nodes, family = members["node"].to_numpy(), members["family"][0].as_py()
+    group, family = _Group.of_texts(members, width), members["family"][0].as_py()
     return pa.table({
-        "group": [nodes.min()],
-        "party": [nodes.min() if family is None else family],
-        "connected": [family is not None or len(nodes) == 1],
-        "nodes": [nodes],
-        "copies": [members["copies"].to_numpy()],
-        "sizes": [np.diff(offsets)],
-        "tokens": [tokens],
-        "cells": [cells.astype(np.int32)],
+        "group": [group.nodes.min()],
+        "party": [group.nodes.min() if family is None else family],
+        "connected": [family is not None or len(group.nodes) == 1],
+        **{name: [getattr(group, name)] for name in GROUP_CONTENT},
     })
 
 
-def prefix_tokens(batches: Iterable, percent: int) -> Iterator:
-    """Of each group's shared tokens, those that are among the rarest of some member.
+def outline_groups(batches: Iterable, percent: int) -> Iterator:
+    """Each group's column of the matrix, and how many tokens of each pattern its members hold.
 
-    Order all tokens by how many groups hold them. If a set links with one at least as large,
-    its first (1 - t) / (1 + t) tokens (`asks`) meet the first 1 - t of the other.
+    Order all tokens by how many groups hold them. If a set links with one at least as large, its
+    first (1 - t) / (1 + t) tokens, which are `asked` for, meet the 1 - t that the other `offered`.
     """
     for batch in batches:
-        pieces = []
-        for row, (content, shared) in enumerate(zip(batch["content"], batch["shared"])):
-            group = _Group(content)
-            columns, holders = (field.to_numpy() for field in shared.values.flatten())
-            frequency = np.zeros(len(group.tokens), np.int64)
-            frequency[columns] = holders
-            cells = group.cells[np.lexsort((frequency[group.cells], group.rows))]
-            size = group.sizes[group.rows]
-            remaining = size - ranges(0, group.sizes)
-            offered = np.unique(cells[(100 * remaining >= percent * size) & (frequency[cells] > 0)])
-            asks = np.isin(offered, cells[is_link(remaining, size, size, percent)])
-            pieces.append((np.full(len(offered), row), group.tokens[offered], asks))
-        rows, tokens, asks = map(np.concatenate, zip(*pieces))
-        owners = batch.select(["group", "party", "smallest", "largest", "weight"]).take(rows)
-        yield owners.append_column("token", pa.array(tokens)).append_column("asks", pa.array(asks))
-
-
-def open_groups(batches: Iterable, percent: int) -> Iterator:
-    """For the linked sets of each pair of groups: the least node they reach, and their partners.
-
-    That is a row per set, however many links there are between the two groups.
+        outlines = [
+            _outline(_Group.of_row(content), shared, percent)
+            for content, shared in zip(batch["content"], batch["shared"])
+        ]
+        named = batch.select(["group", "party", "smallest", "largest"])
+        for name in outlines[0]:
+            named = named.append_column(name, pa.array([row[name] for row in outlines]))
+        yield named
+
+
+def _outline(group: "_Group", shared: pa.ListScalar, percent: int) -> dict[str, np.ndarray]:
+    columns, holders, marks = (field.to_numpy() for field in shared.values.flatten())
+    frequency, pattern = np.zeros((2, len(group.tokens)), np.int64)
+    frequency[columns] = holders
+    patterns, pattern[columns] = np.unique(marks, return_inverse=True)
+
+    rows = group.rows
+    cells = group.cells[np.lexsort((pattern[group.cells], frequency[group.cells], rows))]
+    size, is_shared, held = group.sizes[rows], frequency[cells] > 0, pattern[cells]
+    remaining = size - ranges(0, group.sizes)
+    entries, counts = np.unique((rows * len(patterns) + held)[is_shared], return_counts=True)
+    return {
+        "nodes": group.nodes,
+        "sizes": group.sizes,
+        "patterns": patterns,
+        "offered": patterns[np.unique(held[is_shared & (100 * remaining >= percent * size)])],
+        "asked": patterns[np.unique(held[is_shared & is_link(remaining, size, size, percent)])],
+        "rows": (entries // len(patterns)).astype(np.int32),
+        "columns": (entries % len(patterns)).astype(np.int32),
+        "counts": counts.astype(np.int32),
+    }
+
+
+def qualifying_sets(hosts: pa.Table, guest: pa.Table, percent: int) -> pa.Table:
+    """Per host, the sets of the one guest that have enough in common with its union, if any."""
+    nodes, sizes, patterns, rows, columns, counts = (
+        guest[name][0].values.to_numpy()
+        for name in ("nodes", "sizes", "patterns", "rows", "columns", "counts")
+    )
+    limits = zip(hosts["smallest"].to_numpy(), hosts["largest"].to_numpy())
+    chosen = []
+    for theirs, (smallest, largest) in zip(hosts["patterns"], limits):
+        in_union = _find(patterns, theirs.values.to_numpy())[1]
+        overlap = np.bincount(rows, counts * in_union[columns], len(sizes)).astype(np.int64)
+        # A set has no more in common with any member than with their union.
+        bound = np.minimum(overlap, largest)
+        chosen.append(np.flatnonzero(is_link(bound, sizes, np.maximum(bound, smallest), percent)))
+    return pa.table({
+        "guest": hosts["group"],
+        "host": hosts["host"],
+        "load": [sizes[some].sum() for some in chosen],
+        "nodes": pa.array([nodes[some] for some in chosen], pa.list_(pa.int64())),
+    }).filter(pa.array([len(some) > 0 for some in chosen]))
+
+
+def links_to_host(visitors: pa.Table, host: pa.Table, width: int, percent: int) -> pa.Table:
+    """For a group's visitors and members that link: the least node reached, and their partners.
+
+    That is a row per set, however many links there are between the two.
     """
+    guest, opened = _Group.of_texts(visitors, width), _Group.of_row(host["content"][0])
+    links = _links(guest, opened, percent)
+    own, theirs = _least_reached(links, guest.nodes, opened.nodes)
+    return pa.Table.from_batches([
+        _linked_rows(guest.nodes, own, links @ opened.copies),
+        _linked_rows(opened.nodes, theirs, guest.copies @ links),
+    ])
+
+
+def links_within(batches: Iterable, percent: int) -> Iterator:
+    """As `links_to_host`, among the members of each group."""
     for batch in batches:
         found = []
-        for guest, host in zip(map(_Group, batch["guest"]), map(_Group, batch["host"])):
-            queries, links = _links(guest, host, percent)
-            if not links.any():
-                continue
-            own, theirs = _least_reached(links, guest.nodes[queries], host.nodes)
-            partners = links @ host.copies
-            if guest.nodes[0] == host.nodes[0]:
-                partners -= guest.copies[queries]
-            else:
-                found.append((host.nodes, theirs, guest.copies[queries] @ links))
-            found.append((guest.nodes[queries], own, partners))
-        if found:
-            columns = dict(zip(["node", "reached", "partners"], map(np.concatenate, zip(*found))))
-            yield pa.record_batch(columns).filter(pa.array(columns["partners"] > 0))
+        for group in map(_Group.of_row, batch["content"]):
+            links = _links(group, group, percent)
+            reached = _least_reached(links, group.nodes, group.nodes)[0]
+            found.append((group.nodes, reached, links @ group.copies - group.copies))
+        yield _linked_rows(*map(np.concatenate, zip(*found)))
+
+
+def _linked_rows(nodes: np.ndarray, reached: np.ndarray, partners: np.ndarray) -> pa.RecordBatch:
+    columns = {"node": nodes, "reached": reached, "partners": partners}
+    return pa.record_batch({name: values[partners > 0] for name, values in columns.items()})
 
 
 class _Group:
     """Member `rows[i]` holds token `tokens[cells[i]]`."""
 
-    def __init__(self, content: pa.StructScalar):
-        arrays = (content[name].values.to_numpy() for name in GROUP_CONTENT)
-        self.nodes, self.copies, self.sizes, self.tokens, self.cells = arrays
+    def __init__(self, *content: np.ndarray):
+        self.nodes, self.copies, self.sizes, self.tokens, self.cells = content
+
+    @classmethod
+    def of_row(cls, content: pa.StructScalar) -> "_Group":
+        return cls(*(content[name].values.to_numpy() for name in GROUP_CONTENT))
+
+    @classmethod
+    def of_texts(cls, members: pa.Table, width: int) -> "_Group":
+        sets, offsets = shingle_sets(members["text"].combine_chunks(), width)
+        tokens, cells = np.unique(sets, return_inverse=True)
+        nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
+        return cls(nodes, copies, np.diff(offsets), tokens, cells.astype(np.int32))
 
     @property
     def rows(self) -> np.ndarray:
@@ -167,21 +224,20 @@ class _Group:
         return matrix[:, :-1]
 
 
-def _links(guest: _Group, host: _Group, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The guest's sets for which the host qualifies, and their links to each of its members."""
-    position = np.searchsorted(host.tokens, guest.tokens)
-    in_union = host.tokens.take(position, mode="clip") == guest.tokens
-    # A query has no more in common with any member than with their union.
-    bound = np.bincount(guest.rows[in_union[guest.cells]], minlength=len(guest.sizes))
-    best_size = np.maximum(bound, host.sizes.min())
-    queries = np.flatnonzero(is_link(bound, guest.sizes, best_size, percent))
-    common = np.zeros((len(queries), len(host.sizes)), np.int64)
-    if len(queries):
-        columns = np.flatnonzero(in_union)
-        for some in np.array_split(columns, len(columns) // _DENSE_COLUMNS + 1):
-            product = guest.incidence(some)[queries] @ host.incidence(position[some]).T
-            common += product.astype(np.int64)
-    return queries, is_link(common, guest.sizes[queries, None], host.sizes, percent)
+def _find(values: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value belongs in a sorted array, and whether it is there."""
+    position = np.searchsorted(ordered, values)
+    return position, ordered.take(position, mode="clip") == values
+
+
+def _links(guest: _Group, host: _Group, percent: int) -> np.ndarray:
+    """Which of the guest's members link with which of the host's."""
+    position, in_union = _find(guest.tokens, host.tokens)
+    columns = np.flatnonzero(in_union)
+    common = np.zeros((len(guest.sizes), len(host.sizes)), np.int64)
+    for some in np.array_split(columns, len(columns) // _DENSE_COLUMNS + 1):
+        common += (guest.incidence(some) @ host.incidence(position[some]).T).astype(np.int64)
+    return is_link(common, guest.sizes[:, None], host.sizes, percent)
 
 
 def _least_reached(links: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple:

@@ -4,6 +4,8 @@ from collections import Counter
 import pytest
 
 from tallyhouse.llm import documents as common
+from tallyhouse.llm import group_matrix, jaccard
+from tallyhouse.llm.group_matrix import GroupMatrix
 from tallyhouse.llm.jaccard import JaccardJoin
 from tests.llm.corpus import crowd_with_chains, documents, edited, fold, odd_rows, prose, words_of
 
@@ -71,5 +73,30 @@ def test_one_row_of_each_class_stays_also_without_broadcasts(spark, monkeypatch)
     assert Counter(row.doc_id for row in kept.collect()) == Counter(expected)
 
 
+def test_texts_of_shared_paragraphs_visit_few_groups(spark, monkeypatch):
+    chance, paragraphs = random.Random(4), [prose(("paragraph", n), 40) for n in range(60)]
+    texts = [" ".join(chance.sample(paragraphs, 10)) for _ in range(300)]
+    rows = [*enumerate(texts + [edited(text, text, 9) for text in texts[:40]])]
+    choose, shares = GroupMatrix.visits, []
+
+    def counted(matrix, block_load):
+        visits = choose(matrix, block_load)
+        shares.append(visits.count() / (len(rows) * matrix.outlines.count() / 2))
+        return visits
+
+    monkeypatch.setattr(GroupMatrix, "visits", counted)
+    result = JaccardJoin(group_tokens=2000).classes(documents(spark, rows), count_links=True)
+    assert Counter(map(tuple, result.drop("row_key").collect())) == Counter(all_pairs(rows, 5, 75))
+    assert 0 < shares[0] < 0.1
+
+
+def test_a_crowd_is_split_when_nothing_may_be_broadcast(outgrown, monkeypatch):
+    monkeypatch.setattr(jaccard, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(group_matrix, "_SPLIT_PATTERNS_ABOVE", 0)
+    rows = [(n, edited(prose("crowd", 70), n, 1 + (n % 50 == 0))) for n in range(700)]
+    result = JaccardJoin().classes(documents(outgrown, rows)).drop("row_key").collect()
+    assert Counter(map(tuple, result)) == Counter(row[:3] for row in all_pairs(rows, 5, 75))
+
+
 def test_no_rows(spark):
     assert JaccardJoin().classes(documents(spark, [])).collect() == []
