@@ -1,9 +1,10 @@
 """What writing the books does not have to shuffle or sort."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.jobs.merge import replace_periods
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import OPEN_FILES, Table
 from tests.support.plans import recorded_writes
 
 
@@ -21,3 +22,15 @@ def test_store_months_that_stay_are_not_shuffled(request, tmp_path, session):
         replace_periods(table, new, new.drop("version"), arranged=True)
     assert dict(table.read().groupBy("version").count().collect()) == {1: 130, 2: 2}
     assert "Rebalance" not in plans["books"].partition("] parquet")[0]
+
+
+@pytest.mark.parametrize("chosen, used", [(None, "24"), ("0", "0")])
+def test_writes_need_no_sort_unless_the_session_says_so(spark, tmp_path, chosen, used):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(OPEN_FILES, chosen)
+    table = Table(session, str(tmp_path), "report_month")
+    table.overwrite(entries(session, 150), arranged=True)
+    assert session.conf.get(OPEN_FILES) == used and table.read().count() == 150
+    footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    assert [footer.row_group(0).column(0).compression for footer in footers] == ["ZSTD"] * 6
