@@ -1,11 +1,20 @@
 """What writing the books does not have to shuffle or sort."""
 
+from unittest.mock import patch
+
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.jobs.close import close_months
+from tallyhouse.jobs.ingest import adopt_books
 from tallyhouse.jobs.merge import replace_periods
+from tallyhouse.plans.context import Context
+from tallyhouse.settings import DEFAULT_CALENDAR
+from tallyhouse.sources import tables
+from tallyhouse.sources.layouts import LAYOUTS
 from tallyhouse.sources.tables import OPEN_FILES, Table
-from tests.support.plans import recorded_writes
+from tests.support.plans import logical_plan, recorded_writes
+from tests.support.tables import assert_same_rows
 
 
 def entries(spark, count: int, version: int = 1):
@@ -13,6 +22,17 @@ def entries(spark, count: int, version: int = 1):
     return spark.range(count, numPartitions=2).selectExpr(*columns, f"{version} AS version")
 
 
+@pytest.fixture(scope="module")
+def closed(spark, sample) -> tuple[Context, dict[str, str]]:
+    """The sample, stored and closed as if it were large, and the plans of the writes."""
+    data = Context(spark, sample)
+    with patch.object(tables, "_BYTES_TO_WRITE_IN_PLACE", 1), recorded_writes() as plans:
+        adopt_books(data.warehouse, data.books())
+        run = close_months(data.warehouse, None, data.stores, data.labels, DEFAULT_CALENDAR)
+    run.raise_if_failed()
+    return data, plans
+
+
 @pytest.mark.parametrize("session", ["spark", "outgrown"])
 def test_store_months_that_stay_are_not_shuffled(request, tmp_path, session):
     spark = request.getfixturevalue(session)
@@ -34,3 +54,17 @@ def test_writes_need_no_sort_unless_the_session_says_so(spark, tmp_path, chosen,
     assert session.conf.get(OPEN_FILES) == used and table.read().count() == 150
     footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
     assert [footer.row_group(0).column(0).compression for footer in footers] == ["ZSTD"] * 6
+
+
+def test_only_large_and_uncrowded_rows_are_written_where_they_are(spark, tmp_path):
+    table, rows = Table(spark, str(tmp_path), "report_month"), entries(spark, 9)
+    assert table.arrange(rows, size=1 << 40) is rows
+    assert "Rebalance" in logical_plan(table.arrange(rows, size=1 << 20))
+    assert "Rebalance" in logical_plan(table.arrange(rows, rows.version == 1, 1 << 40))
+
+
+def test_large_sources_are_stored_without_a_shuffle(closed):
+    data, plans = closed
+    for layout, rows in zip(LAYOUTS, data.books()):
+        assert "Rebalance" not in plans[layout.table]
+        assert_same_rows(data.warehouse.source(layout), rows)
