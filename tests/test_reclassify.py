@@ -8,6 +8,7 @@ from tallyhouse.operators.categories import RuleBook
 from tallyhouse.plans.context import Context
 from tallyhouse.settings import DEFAULT_CALENDAR
 from tests.support.failures import failing_commits
+from tests.support.plans import recorded_writes
 from tests.support.tables import assert_same_rows, defined, read_inputs, write_inputs
 
 TABLES = {"journal_report": 89, "journal_dashboard": 62}
@@ -51,3 +52,13 @@ def test_lines_move_come_and_go_even_if_the_run_stops(spark, warehouse, sample,
     files = [warehouse.table(name).read().inputFiles() for name in TABLES]
     assert reclassify(warehouse, work, rules).restated.isEmpty()
     assert [warehouse.table(name).read().inputFiles() for name in TABLES] == files
+
+
+def test_lines_that_no_new_rule_covers_are_neither_joined_nor_shuffled(spark, warehouse, sample):
+    data = Context(spark, sample)
+    work = data.bookkeeping(DEFAULT_CALENDAR)
+    close.write_report(warehouse, work, data.labels)
+    with recorded_writes() as plans:
+        reclassify(warehouse, work, RuleBook.in_order(NEW_RULES))
+    above_first_scan = plans["journal_report"].partition("] parquet")[0]
+    assert "Rebalance" not in above_first_scan and "Join" not in above_first_scan
