@@ -68,3 +68,9 @@ def test_large_sources_are_stored_without_a_shuffle(closed):
     for layout, rows in zip(LAYOUTS, data.books()):
         assert "Rebalance" not in plans[layout.table]
         assert_same_rows(data.warehouse.source(layout), rows)
+
+
+def test_fully_dated_rows_go_around_the_join_that_fills_dates(spark, sample):
+    plan = logical_plan(Context(spark, sample).bookkeeping(DEFAULT_CALENDAR).dated)
+    last_branch = plan.rpartition("\n+- ")[2]
+    assert plan.startswith("Union") and "Join" not in last_branch
