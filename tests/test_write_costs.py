@@ -14,7 +14,7 @@ from tallyhouse.sources import tables
 from tallyhouse.sources.layouts import LAYOUTS
 from tallyhouse.sources.tables import OPEN_FILES, Table
 from tests.support.plans import logical_plan, recorded_writes
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, defined
 
 
 def entries(spark, count: int, version: int = 1):
@@ -74,3 +74,14 @@ def test_fully_dated_rows_go_around_the_join_that_fills_dates(spark, sample):
     plan = logical_plan(Context(spark, sample).bookkeeping(DEFAULT_CALENDAR).dated)
     last_branch = plan.rpartition("\n+- ")[2]
     assert plan.startswith("Union") and "Join" not in last_branch
+
+
+def assert_written_in_place(name: str, data: Context, plans: dict[str, str]) -> None:
+    assert "Rebalance" not in plans[name]
+    expected = defined(name, data.folder)
+    assert_same_rows(data.warehouse.table(name).read().select(*expected[0]), expected)
+
+
+@pytest.mark.parametrize("name", ["order_journal", "order_journal_wide"])
+def test_large_order_journals_are_written_by_the_tasks_that_match_them(closed, name):
+    assert_written_in_place(name, *closed)
