@@ -1,11 +1,13 @@
 """The dashboard's wide partial sums are shuffled only where they are fewer than its lines."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from tallyhouse.operators.report import has_small_periods
 from tallyhouse.plans import accounting
+from tallyhouse.sources.csv_export import CsvExport
 from tests.support.tables import assert_same_rows, defined
 
 
@@ -28,3 +30,10 @@ def test_small_store_months_are_summed_in_one_step(spark, sample, capsys):
     sums = accounting.complete_dashboard(spark, sample)
     assert not shuffles_partial_sums(sums, capsys)
     assert_same_rows(sums, defined("complete_dashboard", sample))
+
+
+def test_the_exported_dashboard_is_summed_in_one_step(spark, sample, capsys):
+    with patch.object(CsvExport, "publish", autospec=True, side_effect=CsvExport.publish) as spy:
+        exported = accounting.dashboard_export(spark, sample)
+    assert not shuffles_partial_sums(spy.call_args.args[1], capsys)
+    assert_same_rows(exported, defined("journal_dashboard", sample))
