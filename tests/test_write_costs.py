@@ -85,3 +85,7 @@ def assert_written_in_place(name: str, data: Context, plans: dict[str, str]) ->
 @pytest.mark.parametrize("name", ["order_journal", "order_journal_wide"])
 def test_large_order_journals_are_written_by_the_tasks_that_match_them(closed, name):
     assert_written_in_place(name, *closed)
+
+
+def test_a_large_monthly_journal_is_written_by_the_tasks_that_match_it(closed):
+    assert_written_in_place("monthly_journal", *closed)
