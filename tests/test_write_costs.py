@@ -8,6 +8,7 @@ import pytest
 from tallyhouse.jobs.close import close_months
 from tallyhouse.jobs.ingest import adopt_books
 from tallyhouse.jobs.merge import replace_periods
+from tallyhouse.jobs.refresh import restate_periods
 from tallyhouse.plans.context import Context
 from tallyhouse.settings import DEFAULT_CALENDAR
 from tallyhouse.sources import tables
@@ -89,3 +90,11 @@ def test_large_order_journals_are_written_by_the_tasks_that_match_them(closed, n
 
 def test_a_large_monthly_journal_is_written_by_the_tasks_that_match_it(closed):
     assert_written_in_place("monthly_journal", *closed)
+
+
+def test_restating_a_large_journal_rearranges_neither_old_nor_new_rows(closed):
+    data, _ = closed
+    months = DEFAULT_CALENDAR.report_months[-2:]
+    with patch.object(tables, "_BYTES_TO_WRITE_IN_PLACE", 1), recorded_writes() as plans:
+        assert not restate_periods(data.warehouse, data.books(), data.stores, months).isEmpty()
+    assert_written_in_place("monthly_journal", data, plans)
