@@ -98,3 +98,7 @@ def test_restating_a_large_journal_rearranges_neither_old_nor_new_rows(closed):
     with patch.object(tables, "_BYTES_TO_WRITE_IN_PLACE", 1), recorded_writes() as plans:
         assert not restate_periods(data.warehouse, data.books(), data.stores, months).isEmpty()
     assert_written_in_place("monthly_journal", data, plans)
+
+
+def test_a_large_dashboard_is_written_by_the_tasks_that_sum_it(closed):
+    assert_written_in_place("journal_dashboard", *closed)
