@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -11,12 +12,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.documents import map_texts, texts_of
 from tallyhouse.llm.words import cut_bytes, offsets_of, ranges, raw_bytes, small_batches
 
 _REMEMBERED_WORDS, _LONGEST_REMEMBERED = 500_000, 32
-_WORDS_PER_CALL = 2000
+_WORDS_PER_CALL, _WORDS_PER_TEXT = 2000, 100
 # First bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -69,7 +71,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _starts_tokens_at_blanks(json.loads(definition))
+        settings = json.loads(definition)
+        self._by_word = _starts_tokens_at_blanks(settings)
+        self._widths = _token_widths(self._tokenizer, settings["model"]) if self._by_word else None
         self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +95,7 @@ class Encoder:
         is_new[known := wanted.drop_null().to_numpy()] = False
         new = words.filter(is_new)
         lots = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
-        fresh = (self._encode_each(lot.to_pylist()) for lot in lots)
+        fresh = map(self._encode_words, lots)
         encoded = pa.concat_arrays([self._known_ids.filter(wanted.is_valid()), *fresh])
         if len(self._known_words) < _REMEMBERED_WORDS:
             short = pc.less_equal(pc.binary_length(new), _LONGEST_REMEMBERED)
@@ -102,11 +106,41 @@ class Encoder:
         places[np.concatenate([known, np.flatnonzero(is_new)])] = np.arange(len(words))
         return encoded.take(places)
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each text costs the tokenizer more than a word does, so words go to it strung together.
+
+        They are joined only where a text could be cut, and told apart by their tokens' widths.
+        """
+        if self._widths is not None:
+            data, bounds = raw_bytes(words)
+            apart = ~np.isin(bounds, _word_cuts(data, bounds[:0]))
+            apart[::_WORDS_PER_TEXT] = True
+            ids, _ = raw_bytes(self._encode_each(cut_bytes(data, bounds[apart]).to_pylist()))
+            starts = offsets_of(self._widths[ids.view("<u4")])
+            # Broken characters are replaced by wider ones.
+            if starts[-1] == len(data):
+                return cut_bytes(ids, np.searchsorted(starts, bounds) * 4)
+        return self._encode_each(words.to_pylist())
+
     def _encode_each(self, texts: Iterable[bytes]) -> pa.Array:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
-        return cut_bytes(ids, offsets_of(np.fromiter(map(len, encodings), np.int64)) * 4)
+        # One at a time, an encoding is freed while its memory is still in the processor's cache.
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encoded = [encode([text.decode(errors="replace")])[0].ids for text in texts]
+        ids = np.fromiter(chain.from_iterable(encoded), "<u4")
+        return cut_bytes(ids, offsets_of(np.fromiter(map(len, encoded), np.int64)) * 4)
+
+
+def _token_widths(tokenizer: Tokenizer, model: dict) -> np.ndarray | None:
+    """By id, the bytes of text in a byte-level token; None if tokens do not spell out the text."""
+    ids = tokenizer.get_vocab()
+    marked = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    spelt_out = ids.keys() >= set(ByteLevel.alphabet()) and all(map(str.isascii, added))
+    if model.get("type") != "BPE" or marked or not spelt_out:
+        return None
+    widths = np.zeros(max(ids.values()) + 1, np.int64)
+    widths[list(ids.values())] = list(map(len, ids))
+    return widths
 
 
 def _starts_tokens_at_blanks(definition: dict) -> bool:

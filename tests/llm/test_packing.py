@@ -2,6 +2,7 @@ import os
 from collections import Counter
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,24 @@ def test_encoding_by_word_gives_the_tokenizers_ids(name, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_new_words_reach_the_tokenizer_strung_together():
+    encoder, tokenizer = tokenizers("byte_bpe_50k.json")
+    text = " ".join(f"wört{n}" for n in range(5000))
+    with patch.object(encoder, "_encode_each", wraps=encoder._encode_each) as spy:
+        ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum(len(call.args[0]) for call in spy.call_args_list) < 100
+
+
+def test_a_broken_character_does_not_shift_the_words_after_it():
+    encoder, tokenizer = tokenizers("byte_bpe_50k.json")
+    # Corrupted text, made up for the test.
+    texts = [b"one b\xffd word", b" two more"]
+    ids, bounds = encoder.encode(pa.array(texts))
+    expected = [tokenizer.encode(text.decode(errors="replace")).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
 @given(st.lists(st.integers(1, 20), max_size=120))
 def test_placing_runs_fills_sequences_like_placing_pieces_one_by_one(lengths):
     expected = []
