reclassify_books: find the wallet lines once and change only those

Symptom: Relabelling 6,699 lines scanned the 1.5 million line report six times and wrote all of it again.
Evidence: On the large input, the profiler counted 30,646,977 rows read. Beside the report's scans, looking for unposted movements read the monthly journal three times and shuffled every payout, to find none.
Fix: One scan keeps the wallet lines with their places. Changed lines are struck out and added anew, only the dashboard's wallet rows are summed again, and the summary reads one version of the report. Payouts are read only if there is a movement to post.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4657 -> 3541 s, shuffle 10.82 -> 9.05 GB, spill 0.00 -> 0.00 GB, read 9.40 -> 5.82 GB, longest task 80 -> 25 s, peak JVM execution memory of a task 554 -> 554 MB; at 6 GB of input CPU 19128 -> 14397 s, shuffle 81.22 -> 69.65 GB, spill 3.90 -> 3.89 GB, read 73.19 -> 49.19 GB, longest task 113 -> 50 s, peak JVM execution memory of a task 1141 -> 1117 MB; with hot keys, at 1 GB of input CPU 4584 -> 3586 s, shuffle 11.85 -> 10.02 GB, spill 0.50 -> 0.16 GB, read 10.33 -> 7.05 GB, longest task 119 -> 39 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -5,10 +5,10 @@ the others, the rows are struck out. A key is no uniqueness rule: repeats among
 among the stored rows that are not replaced, all stay. A null in a key never matches.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keys import KeySet
@@ -137,6 +137,33 @@ def buckets_of(table: Table, rows: DataFrame) -> list[int]:
     return [bucket for (bucket,) in rows.select(table.bucket()).distinct().collect()]
 
 
+def in_cells(table: Table, cells: Iterable[Cell]) -> Column:
+    """Whether a row belongs to one of these cells of the table."""
+    names = [str(bucket) if value is None else f"{bucket}/{value}" for value, bucket in cells]
+    return F.concat_ws("/", table.bucket(), F.expr(table.partition_by or "NULL")).isin(names)
+
+
+def plan_removal(table: Table, rows: DataFrame) -> tuple[dict[Cell, int], Strike | None]:
+    """The cells to rewrite and what to strike out of the others, for rows read with their PLACE.
+
+    The table is not read again. A file reaches at least to the last of these places in it, and
+    taking a cell for smaller than it is can only get it rewritten.
+    """
+    cell = F.expr(table.partition_by or "NULL").alias("value"), table.bucket().alias("bucket")
+    files = rows.select(*cell, *PLACE).groupBy("value", "bucket", "_file").agg(
+        F.count("*").alias("lost"), (F.max("_row") + 1).alias("held")
+    )
+    cells = files.groupBy("value", "bucket").sum("lost", "held").collect()
+    rewritten, spared = {(value, bucket): lost for value, bucket, lost, _ in cells}, {}
+    struck = table.struck_rows()
+    room = _MAX_STRUCK_ROWS - sum(struck.values()) if _is_large(table, rewritten) else 0
+    for value, bucket, lost, held in cells:
+        if lost <= room and struck[value, bucket] + lost <= _MAX_STRUCK_SHARE * held:
+            spared[value, bucket] = rewritten.pop((value, bucket))
+            room -= lost
+    return rewritten, Strike(rows.filter(in_cells(table, spared)), spared) if spared else None
+
+
 def _is_large(table: Table, partitions: Partitions) -> bool:
     return known_size(table.read(partitions)) >= _BYTES_WORTH_SPARING
 

@@ -5,41 +5,50 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import total
-from tallyhouse.jobs.merge import partitions_of, replace_periods
+from tallyhouse.functions.money import totals
+from tallyhouse.functions.wording import is_withdrawal
+from tallyhouse.jobs.merge import in_cells, partitions_of, plan_removal, replace_periods
 from tallyhouse.operators import postings
 from tallyhouse.operators.bookkeeping import Bookkeeping
+from tallyhouse.operators.carry import released_movements
 from tallyhouse.operators.categories import RuleBook
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.report import as_report, dashboard, fill_dates
+from tallyhouse.operators.report import ON_DASHBOARD, as_report, dashboard, fill_dates
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.sources.books import PERIOD_KEY
 from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.tables import PLACE
 from tallyhouse.sources.warehouse import Warehouse
 
 _ACCOUNT = [*PERIOD_KEY, "category_1", "category_3"]
 
 
 class Reclassification(NamedTuple):
-    """The stored report before and after, and the store-months in which the two differ."""
+    """The stored report before and after, and the store-months and lines in which they differ."""
 
     before: DataFrame
     after: DataFrame
     restated: DataFrame
+    removed: DataFrame
+    added: DataFrame
 
     def summary(self) -> DataFrame:
-        """Per store-month, category and account: the number and sum of its lines in both."""
-        versions = {"before": self.before, "after": self.after}
+        """Per store-month, category and account: the number and sum of its lines in both.
+
+        Only the new report is read. Undoing the change gives the figures of the old one.
+        """
+        counts, sums = ["lines_before", "lines_after"], ["total_before", "total_after"]
+        in_before = ["1 AS lines_before", "value_total AS total_before"]
+        in_after = ["1 AS lines_after", "value_total AS total_after"]
+        undone = ["-1 AS lines_before", "-value_total AS total_before"]
         lines = stack([
-            rows.selectExpr(*_ACCOUNT, "value_total", f"'{name}' AS version")
-            for name, rows in versions.items()
+            self.after.selectExpr(*_ACCOUNT, *in_before, *in_after),
+            self.removed.selectExpr(*_ACCOUNT, *in_before, "0 AS lines_after"),
+            self.added.selectExpr(*_ACCOUNT, *undone, "0 AS lines_after"),
         ])
-        counts = {f"lines_{v}": F.count_if(F.col("version") == v) for v in versions}
-        sums = {f"total_{v}": total("value_total", f"version = '{v}'") for v in versions}
-        figures = counts | sums
-        accounts = lines.groupBy(_ACCOUNT).agg(*(f.alias(name) for name, f in figures.items()))
+        accounts = lines.groupBy(_ACCOUNT).agg(*(F.sum(c).alias(c) for c in counts), *totals(sums))
         marked = accounts.join(self.restated.withColumn("changed", F.lit(True)), PERIOD_KEY, "left")
-        return marked.selectExpr(*_ACCOUNT, "changed IS NOT NULL AS restated", *figures)
+        return marked.selectExpr(*_ACCOUNT, "changed IS NOT NULL AS restated", *counts, *sums)
 
 
 def reclassify(warehouse: Warehouse, work: Bookkeeping, new_rules: RuleBook) -> Reclassification:
@@ -47,7 +56,8 @@ def reclassify(warehouse: Warehouse, work: Bookkeeping, new_rules: RuleBook) ->
 
     Lines take their new label where they stand, so nothing else that has happened since the close
     gets into the books. Only movements that counted as order income have no line to relabel. If a
-    new rule says otherwise, they are posted from the journals of `work`.
+    new rule says otherwise, they are posted from the journals of `work`. The dashboard's wallet
+    rows are summed anew, and its other rows keep the sums of the close.
 
     The report is written last, since it tells what is left to do. So a restart completes the run,
     and a repeat writes nothing. Put the rules into wallet_rules as well, or a later close of the
@@ -56,32 +66,56 @@ def reclassify(warehouse: Warehouse, work: Bookkeeping, new_rules: RuleBook) ->
     report, summed = warehouse.table("journal_report"), warehouse.table("journal_dashboard")
     before = report.read()
     covered = postings.is_wallet_line() & new_rules.covers("w_description")
-    old = stage(before.filter(covered), "covered-lines")
+    # Other wallet lines matter where they may share a dashboard row with a covered one.
+    needed = covered | (postings.is_wallet_line() & F.expr(ON_DASHBOARD))
+    wallet_lines = stage(report.read(placed=True).filter(needed), "wallet-lines")
+    old = wallet_lines.filter(covered)
     relabelled = as_report(postings.relabel(old, new_rules))
     new = stage(relabelled.unionByName(_newly_posted(work, new_rules, old)), "relabelled-lines")
 
     restated = stage(_changed_periods(old, new), "restated-periods")
-    if cells := partitions_of(report, restated):
-        stored = report.read(cells)
-        unaffected = stored.filter(~covered)
-        lines = lookup_join(unaffected.unionByName(new), restated, PERIOD_KEY, "left_semi")
-        replace_periods(summed, dashboard(lines), restated)
+    removed, added = _within(restated, old), _within(restated, new)
+    if cells := partitions_of(summed, restated):
+        if summed.exists():
+            order_sums = summed.read(cells).filter(~postings.has_wallet_category())
+        else:
+            order_sums = dashboard(before.filter(~postings.is_wallet_line()))
+        lines = _within(restated, wallet_lines.filter(~covered).drop(*PLACE).unionByName(new))
+        sums = dashboard(lines).unionByName(_within(restated, order_sums))
+        replace_periods(summed, sums, restated)
+
+        rewritten, strike = plan_removal(report, removed)
         # Lines that no new rule covers stay, restated or not, so they need no join and no shuffle.
-        kept = lookup_join(stored.filter(covered), restated, PERIOD_KEY, "left_anti")
-        moved = kept.unionByName(lookup_join(new, restated, PERIOD_KEY, "left_semi"))
-        together = unaffected.unionByName(report.arrange(moved))
-        report.overwrite_partitions(together, cells, arranged=True)
-    return Reclassification(before, report.read(), restated)
+        unaffected = report.read(rewritten).filter(~covered)
+        displaced = old.filter(in_cells(report, rewritten)).drop(*PLACE)
+        kept = lookup_join(displaced, restated, PERIOD_KEY, "left_anti")
+        together = unaffected.unionByName(report.arrange(kept.unionByName(added)))
+        report.overwrite_partitions(together, rewritten, arranged=True, strike=strike)
+    return Reclassification(before, report.read(), restated, removed, added)
+
+
+def _within(periods: DataFrame, rows: DataFrame) -> DataFrame:
+    return lookup_join(rows, periods, PERIOD_KEY, "left_semi")
 
 
 def _newly_posted(work: Bookkeeping, rules: RuleBook, stored: DataFrame) -> DataFrame:
     """Lines for the movements that the rules cover, but whose description has no stored line."""
-    wording = [*PERIOD_KEY, "w_description"]
-    rows = postings.postable_rows(work.reported, released=work.released)
+    wording, covered = [*PERIOD_KEY, "w_description"], rules.covers("w_description")
+    # Withdrawals decide which months release a movement.
+    journal = stage(work.history.filter(covered | is_withdrawal("w_description")), "movements")
+    reported = journal.filter(F.col("report_month").isin(*work.calendar.report_months))
     posted = stage(stored.select(wording).distinct(), "posted-wordings")
-    unposted = lookup_join(rows.filter(rules.covers("w_description")), posted, wording, "left_anti")
-    lines = stage(postings.post(unposted, postings.WALLET_RULES, rules), "new-lines")
+
+    def post_with(income: DataFrame) -> DataFrame:
+        released = released_movements(journal, income, work.carry_months, work.hot_orders)
+        rows = postings.postable_rows(reported, released=released).filter(covered)
+        unposted = lookup_join(rows, posted, wording, "left_anti")
+        return postings.post(unposted, postings.WALLET_RULES, rules)
+
+    # A movement is posted with or without a payout, so those are read only if there are lines.
+    lines = stage(post_with(work.books.income.limit(0)), "new-lines")
     if not lines.isEmpty():
+        lines = post_with(work.books.income)
         lines = fill_dates(lines, work.order_dates, work.hot_orders, work.calendar.lookback)
     return as_report(lines)
 

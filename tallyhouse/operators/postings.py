@@ -177,6 +177,11 @@ def is_wallet_line() -> Column:
     return F.col("sort_index").isin([rule.sort_index for rule in WALLET_RULES])
 
 
+def has_wallet_category() -> Column:
+    """As `is_wallet_line`, for sums of lines, which have no sort_index."""
+    return F.col("category_1").endswith(" (W)")
+
+
 def relabel(wallet_lines: DataFrame, labels: RuleBook) -> DataFrame:
     """The lines with the category_1 that these rules give, without those that are order income."""
     prefixes = (F.when(F.col("sort_index") == r.sort_index, r.category) for r in WALLET_RULES)

@@ -3,7 +3,8 @@
 from contextlib import contextmanager
 from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from tallyhouse.sources.tables import Table
 
@@ -12,6 +13,33 @@ def logical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().optimizedPlan().toString()
 
 
+@contextmanager
+def recorded_scans():
+    """Yields a list that gathers the first path of each file scan in a write or a collect."""
+    paths = []
+
+    def record(rows: DataFrame) -> None:
+        leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName().startswith("Scan parquet"):
+                paths.append(leaf.relation().location().rootPaths().head().toString())
+
+    def record_and_write(writer: DataFrameWriter, *arguments, **named) -> None:
+        record(writer._df)
+        write(writer, *arguments, **named)
+
+    def record_and_collect(rows: DataFrame) -> list:
+        record(rows)
+        return collect(rows)
+
+    write, collect = DataFrameWriter.parquet, ClassicDataFrame.collect
+    with (
+        patch.object(DataFrameWriter, "parquet", record_and_write),
+        patch.object(ClassicDataFrame, "collect", record_and_collect),
+    ):
+        yield paths
+
+
 @contextmanager
 def recorded_writes():
     """Yields a dict that gathers, by table name, the plan of the last write to each table."""

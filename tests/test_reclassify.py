@@ -2,16 +2,19 @@
 
 import pytest
 
-from tallyhouse.jobs import close
+from tallyhouse.jobs import close, merge
 from tallyhouse.jobs.reclassify import reclassify
 from tallyhouse.operators.categories import RuleBook
 from tallyhouse.plans.context import Context
 from tallyhouse.settings import DEFAULT_CALENDAR
+from tallyhouse.sources.tables import BUCKETS
+from tallyhouse.sources.warehouse import Warehouse
 from tests.support.failures import failing_commits
-from tests.support.plans import recorded_writes
-from tests.support.tables import assert_same_rows, defined, read_inputs, write_inputs
+from tests.support.plans import recorded_scans, recorded_writes
+from tests.support.tables import assert_same_rows, defined, read_inputs, rows_of, write_inputs
 
 TABLES = {"journal_report": 89, "journal_dashboard": 62}
+ACCOUNT = ["folder_id", "report_month", "category_1", "category_3"]
 # Some order income becomes a line of its own, and advertising becomes order income, which has none.
 NEW_RULES = [
     ("penghasilan pesanan 77", "Bonus"),
@@ -62,3 +65,52 @@ def test_lines_that_no_new_rule_covers_are_neither_joined_nor_shuffled(spark, wa
         reclassify(warehouse, work, RuleBook.in_order(NEW_RULES))
     above_first_scan = plans["journal_report"].partition("] parquet")[0]
     assert "Rebalance" not in above_first_scan and "Join" not in above_first_scan
+
+
+def account_figures(lines: list[dict]) -> dict[tuple, tuple]:
+    amounts = {}
+    for line in lines:
+        amounts.setdefault(tuple(line[name] for name in ACCOUNT), []).append(line["value_total"])
+    return {account: (len(values), sum(values)) for account, values in amounts.items()}
+
+
+def test_a_large_report_with_nulls_and_repeats_is_read_once_and_not_copied(
+    spark, tangled, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(merge, "_BYTES_WORTH_SPARING", 0)
+    monkeypatch.setattr(merge, "_MAX_STRUCK_SHARE", 1)
+    session = spark.newSession()
+    session.conf.set(BUCKETS, "2")
+    data, warehouse = Context(session, tangled), Warehouse(session, str(tmp_path / "warehouse"))
+    work, rules = data.bookkeeping(DEFAULT_CALENDAR), RuleBook.in_order([("penarikan", "Bank")])
+    close.write_dashboard(warehouse, work, close.write_report(warehouse, work, data.labels))
+    with recorded_scans() as scans:
+        outcome = reclassify(warehouse, work, rules)
+    assert sum("journal_report/data/write" in path for path in scans) == 1
+    assert not any("income_released" in path for path in scans)
+    assert set(outcome.before.inputFiles()) < set(outcome.after.inputFiles())
+    with recorded_scans() as scans:
+        summary = outcome.summary().collect()
+    assert sum("journal_report/data/write" in path for path in scans) == 1
+
+    tables = read_inputs(tangled)
+    tables["wallet_rules"].append(rules.rules[0]._asdict() | {"rule_no": -100})
+    enlarged = write_inputs(tmp_path / "enlarged", **tables)
+    for name in TABLES:
+        expected = defined(name, enlarged)
+        assert_same_rows(warehouse.table(name).read().select(*expected[0]), expected)
+    for version, folder in {"before": tangled, "after": enlarged}.items():
+        figures = {row[:4]: (row[f"lines_{version}"], row[f"total_{version}"]) for row in summary}
+        expected = account_figures(defined("journal_report", folder))
+        assert figures == dict.fromkeys(figures, (0, 0)) | expected
+
+
+def test_placed_rows_are_struck_out_only_where_they_are_few(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(merge, "_BYTES_WORTH_SPARING", 0)
+    table = warehouse.table("journal_report")
+    month = "if(id < 100, NULL, '202402') AS report_month"
+    table.overwrite(spark.range(0, 200, 1, 1).selectExpr("id", "'S' AS folder_id", month))
+    gone = table.read(placed=True).filter("id = 50 OR id >= 150")
+    rewritten, strike = merge.plan_removal(table, gone)
+    assert [(month, count) for (month, _), count in rewritten.items()] == [("202402", 50)]
+    assert rows_of(strike.rows.select("id")) == [{"id": 50}]
