@@ -2,7 +2,9 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import patch
 
+from tallyhouse.operators import withdrawals
 from tallyhouse.operators.bookkeeping import FullBookkeeping, not_needed_for
 from tallyhouse.operators.withdrawals import dedupe_withdrawals, withdrawal_rivals
 from tallyhouse.plans import accounting
@@ -19,6 +21,13 @@ def test_the_report_looks_for_repeated_withdrawals_once(spark, tangled):
     assert_same_rows(report, defined("journal_report", tangled))
 
 
+def test_the_export_looks_for_them_once_with_hot_keys_and_no_broadcast(outgrown, tangled):
+    with patch.object(withdrawals, "lookup_join", wraps=withdrawals.lookup_join) as search:
+        exported = accounting.dashboard_export(outgrown, tangled)
+    assert search.call_count == 1
+    assert_same_rows(exported, defined("journal_dashboard", tangled))
+
+
 def test_shared_rivals_serve_any_selection_of_a_ledger_with_nulls_and_repeats(spark):
     names = ["txn_seq", "folder_id", "transaction_date", "transaction_type", "amount"]
     noon, amount = datetime(2024, 3, 1, 12), Decimal(-5)
