reclassify_books: stop repeating the posting steps and the period join

Symptom: The query still searched for repeated withdrawals three times, and picked the lines of the restated store-months anew for every write.
Evidence: The event log of the profiler on the large input shows 15 scans of the wallet ledger and six joins of wallet lines to the restated store-months.
Fix: The books are posted through FullBookkeeping, and the wallet lines of the restated store-months are picked once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4657 -> 3541 s, shuffle 10.82 -> 9.05 GB, spill 0.00 -> 0.00 GB, read 9.40 -> 5.82 GB, longest task 80 -> 25 s, peak JVM execution memory of a task 554 -> 554 MB; at 6 GB of input CPU 19128 -> 14397 s, shuffle 81.22 -> 69.65 GB, spill 3.90 -> 3.89 GB, read 73.19 -> 49.19 GB, longest task 113 -> 50 s, peak JVM execution memory of a task 1141 -> 1117 MB; with hot keys, at 1 GB of input CPU 4584 -> 3586 s, shuffle 11.85 -> 10.02 GB, spill 0.50 -> 0.16 GB, read 10.33 -> 7.05 GB, longest task 119 -> 39 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -71,18 +71,19 @@ def reclassify(warehouse: Warehouse, work: Bookkeeping, new_rules: RuleBook) ->
     wallet_lines = stage(report.read(placed=True).filter(needed), "wallet-lines")
     old = wallet_lines.filter(covered)
     relabelled = as_report(postings.relabel(old, new_rules))
-    new = stage(relabelled.unionByName(_newly_posted(work, new_rules, old)), "relabelled-lines")
+    new = relabelled.unionByName(_newly_posted(work, new_rules, old))
 
     restated = stage(_changed_periods(old, new), "restated-periods")
-    removed, added = _within(restated, old), _within(restated, new)
+    lines = stage(_within(restated, stack([wallet_lines, new])), "restated-lines")
+    stored = F.col(PLACE[0]).isNotNull()
+    removed, added = lines.filter(stored & covered), lines.filter(~stored).drop(*PLACE)
     if cells := partitions_of(summed, restated):
         if summed.exists():
             order_sums = summed.read(cells).filter(~postings.has_wallet_category())
         else:
             order_sums = dashboard(before.filter(~postings.is_wallet_line()))
-        lines = _within(restated, wallet_lines.filter(~covered).drop(*PLACE).unionByName(new))
-        sums = dashboard(lines).unionByName(_within(restated, order_sums))
-        replace_periods(summed, sums, restated)
+        wallet_sums = dashboard(lines.filter(~(stored & covered)))
+        replace_periods(summed, wallet_sums.unionByName(_within(restated, order_sums)), restated)
 
         rewritten, strike = plan_removal(report, removed)
         # Lines that no new rule covers stay, restated or not, so they need no join and no shuffle.
@@ -113,11 +114,12 @@ def _newly_posted(work: Bookkeeping, rules: RuleBook, stored: DataFrame) -> Data
         return postings.post(unposted, postings.WALLET_RULES, rules)
 
     # A movement is posted with or without a payout, so those are read only if there are lines.
-    lines = stage(post_with(work.books.income.limit(0)), "new-lines")
-    if not lines.isEmpty():
-        lines = post_with(work.books.income)
-        lines = fill_dates(lines, work.order_dates, work.hot_orders, work.calendar.lookback)
-    return as_report(lines)
+    lines = post_with(work.books.income.limit(0))
+    if lines.isEmpty():
+        return as_report(lines.limit(0))
+    lines = post_with(work.books.income)
+    dated = fill_dates(lines, work.order_dates, work.hot_orders, work.calendar.lookback)
+    return stage(as_report(dated), "new-lines")
 
 
 def _changed_periods(old: DataFrame, new: DataFrame) -> DataFrame:

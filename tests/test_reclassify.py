@@ -4,6 +4,7 @@ import pytest
 
 from tallyhouse.jobs import close, merge
 from tallyhouse.jobs.reclassify import reclassify
+from tallyhouse.operators.bookkeeping import FullBookkeeping
 from tallyhouse.operators.categories import RuleBook
 from tallyhouse.plans.context import Context
 from tallyhouse.settings import DEFAULT_CALENDAR
@@ -82,7 +83,8 @@ def test_a_large_report_with_nulls_and_repeats_is_read_once_and_not_copied(
     session = spark.newSession()
     session.conf.set(BUCKETS, "2")
     data, warehouse = Context(session, tangled), Warehouse(session, str(tmp_path / "warehouse"))
-    work, rules = data.bookkeeping(DEFAULT_CALENDAR), RuleBook.in_order([("penarikan", "Bank")])
+    work = FullBookkeeping.of(data.bookkeeping(DEFAULT_CALENDAR))
+    rules = RuleBook.in_order([("penarikan", "Bank")])
     close.write_dashboard(warehouse, work, close.write_report(warehouse, work, data.labels))
     with recorded_scans() as scans:
         outcome = reclassify(warehouse, work, rules)
@@ -92,6 +94,7 @@ def test_a_large_report_with_nulls_and_repeats_is_read_once_and_not_copied(
     with recorded_scans() as scans:
         summary = outcome.summary().collect()
     assert sum("journal_report/data/write" in path for path in scans) == 1
+    assert sum("restated-periods" in path for path in scans) == 1
 
     tables = read_inputs(tangled)
     tables["wallet_rules"].append(rules.rules[0]._asdict() | {"rule_no": -100})
